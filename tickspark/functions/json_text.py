@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.functions import as_column
@@ -20,20 +20,17 @@ def _in_envelope(text: Column, fields: str) -> Column:
     return F.from_json(wrapped, f"items array<struct<{fields}>>, complete boolean, unparsed string", _STRICT)
 
 
-def parse_object(text: Column | str, fields: str) -> Column:
-    """Parse a text into a struct of the declared fields; null unless it is one complete JSON object.
+def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add a text parsed into a struct of the declared fields; null unless it is one complete JSON object.
 
     Keys are case-sensitive. A field of another JSON kind than declared is null and leaves the others
     intact. Spark reports that like a syntax error, so such a text is parsed again without fields to
     tell the two apart.
     """
-    text = as_column(text)
-
-    def sole_object(parsed: Column) -> Column:
-        well_formed = parsed["unparsed"].isNull() | _in_envelope(text, "_: string")["unparsed"].isNull()
-        return F.when(parsed["complete"] & (F.size(parsed["items"]) == 1) & well_formed, F.get(parsed["items"], 0))
-
-    return F.transform(F.array(_in_envelope(text, fields)), sole_object)[0]
+    parsed = F.col(name)
+    well_formed = parsed["unparsed"].isNull() | _in_envelope(text, "_: string")["unparsed"].isNull()
+    sole_object = F.when(parsed["complete"] & (F.size(parsed["items"]) == 1) & well_formed, F.get(parsed["items"], 0))
+    return rows.withColumn(name, _in_envelope(text, fields)).withColumn(name, sole_object)
 
 
 def quoted_text(value: Column | str) -> Column:
@@ -42,6 +39,6 @@ def quoted_text(value: Column | str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def evaluated_once(value: Column) -> Column:
-    """Keep a costly expression from being copied into later filters, which cannot pass a generator."""
-    return F.explode(F.array(value))
+def evaluated_once(fields: Column) -> Column:
+    """A struct's fields as columns that later filters cannot pass, so they don't parse the text again."""
+    return F.inline(F.array(fields))

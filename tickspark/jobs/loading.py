@@ -42,4 +42,5 @@ def load_table(store: Store, table: Table, rows: DataFrame) -> int:
 
 def quarantine(store: Store, source: Table, screened: DataFrame, *, known_new: bool = False) -> int:
     """Keep the rows of a source table that have a ``reject_reason``. Return how many were added."""
-    return store.append(quarantine_of(source), rejected(screened), known_new=known_new)
+    # Rejects are a sliver of each task's rows, so they are gathered lest every task write a tiny file.
+    return store.append(quarantine_of(source), rejected(screened).hint("rebalance"), known_new=known_new)

@@ -6,15 +6,15 @@ are free of a symbol's scale, so one model serves all symbols, and they read ear
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import as_double, difference
-from tickspark.functions.clock import MINUTE, elapsed
+from tickspark.functions.clock import MINUTE, WEEK, elapsed
 from tickspark.functions.scores import exceeds, z_score
 from tickspark.learning import Outcome
 from tickspark.operators.detector import DEFAULT_RULE, Rule, scorable, with_offsets
@@ -39,8 +39,13 @@ def _split(candles: DataFrame, examples: DataFrame) -> tuple[DataFrame, DataFram
         lambda: exact_percentiles(minutes, ["all"], "start", {"cut": TRAINING_PERCENT}).collect(),
     )
     is_training = F.unix_micros("window_start") <= (cuts[0].cut if cuts else 0)
-    stored = stored.withColumn("features", array_to_vector("features"))
-    return stored.where(is_training), stored.where(~is_training)
+    return stored.where(is_training).withColumn("features", array_to_vector("features")), stored.where(~is_training)
+
+
+def _linear(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model's linear predictor as a column expression, which needs no vectors."""
+    terms = (F.col("features")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    return sum(terms, F.lit(model.intercept))
 
 
 def _log_gap(series: Series) -> Column:
@@ -49,7 +54,7 @@ def _log_gap(series: Series) -> Column:
 
 def _volume_examples(candles: DataFrame) -> DataFrame:
     volumes = candles.where(F.col("volume") > 0).select(*CANDLE_KEY, F.log(as_double("volume")).alias("actual"))
-    series = Series.of_minutes(volumes)
+    series = Series.of_minutes(volumes, width=WEEK)
     means = {f"mean_{count}": F.avg("actual").over(series.window.rowsBetween(-count, -1)) for count in VOLUME_MEMORY}
     has_history = F.lag("actual", MIN_EARLIER_CANDLES).over(series.window).isNotNull()
     rows = series.with_lead_in(max(VOLUME_MEMORY)).withColumns({**means, "log_gap": _log_gap(series), "has_history": has_history})
@@ -75,7 +80,7 @@ def forecast_volume(candles: DataFrame, model_path: str) -> Outcome:
     else:
         model = LinearRegression(regParam=RIDGE, solver="normal").fit(training)
         model.save(model_path)
-        later = model.transform(later)
+        later = later.withColumn("prediction", _linear(model))
     forecasts = later.select(*CANDLE_KEY, "actual", "naive", (F.col("level") + F.col("prediction")).alias("predicted"))
     errors = {f"{name}_rmse": F.sqrt(F.avg((F.col(name) - F.col("actual")) ** 2)) for name in ("predicted", "naive")}
     return Outcome(*materialize_measured(forecasts, **errors))
@@ -137,7 +142,7 @@ def warn_of_anomalies(candles: DataFrame, model_path: str, rule: Rule = DEFAULT_
     if 0 < flagged < total:
         model = LogisticRegression(regParam=RIDGE, family="binomial", maxIter=25, tol=1e-4).fit(training)
         model.save(model_path)
-        later = model.transform(later).withColumn("probability", vector_to_array("probability")[1])
+        later = later.withColumn("probability", 1 / (1 + F.exp(-_linear(model))))
     else:
         later = later.withColumn("probability", F.lit((flagged + 1) / (total + 2)))
     warnings, classes = materialize_measured(

@@ -73,28 +73,26 @@ def with_offsets(rows: DataFrame, group: WindowSpec) -> DataFrame:
     )
 
 
-def baseline_aggregates(frame: WindowSpec | None = None, suffix: str = "") -> dict[str, Column]:
+def baseline_aggregates(frame: WindowSpec | None = None) -> dict[str, Column]:
     """Size of a baseline, and per type the mean (``centre``) and population deviation of its offsets."""
     aggregates = {"candle_count": F.count("*")}
     for kind in METRICS:
         aggregates[f"{kind}_centre"] = F.avg(f"{kind}_offset")
         aggregates[f"{kind}_deviation"] = F.stddev_pop(f"{kind}_offset")
-    return {name + suffix: value if frame is None else value.over(frame) for name, value in aggregates.items()}
+    return {name: value if frame is None else value.over(frame) for name, value in aggregates.items()}
 
 
-def _score(kind: str, offset: Column, rule: Rule, suffix: str = "") -> Column:
-    distance = offset - F.col(f"{kind}_centre{suffix}")
-    return z_score(distance, f"{kind}_deviation{suffix}", f"candle_count{suffix}", rule.min_history)
+def _score(kind: str, offset: Column, rule: Rule) -> Column:
+    return z_score(offset - F.col(f"{kind}_centre"), f"{kind}_deviation", "candle_count", rule.min_history)
 
 
-def rolling_scores(candles: DataFrame, rule: Rule = DEFAULT_RULE, keep: Sequence[str] = ()) -> DataFrame:
+def rolling_scores(candles: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Two rows per scorable candle: its value, rolling baseline and ``z_score``, null if there is none."""
-    series = Series.of_minutes(scorable(candles, *keep))
+    series = Series.of_minutes(scorable(candles))
     rows = with_offsets(series.with_lead_in(rule.lookback - 1), series.window)
     rows = series.own_rows(rows.withColumns(baseline_aggregates(series.window.rowsBetween(1 - rule.lookback, 0))))
     return rows.select(
         *CANDLE_KEY,
-        *keep,
         per_metric(
             metric_value=lambda kind, value: F.col(value),
             candle_count=lambda kind, value: F.col("candle_count").cast("int"),
@@ -155,61 +153,3 @@ def anomalies(scores: DataFrame, rule: Rule = DEFAULT_RULE, keep: Sequence[str]
 def rolling_anomalies(candles: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Anomalies by the rolling baseline."""
     return anomalies(rolling_scores(candles, rule), rule)
-
-
-def sweep_rules(
-    candles: DataFrame,
-    lookbacks: Sequence[int] = (10, 20, 50, 100),
-    thresholds: Sequence[float] = (2.0, 2.5, 3.0, 4.0),
-    min_history: int = DEFAULT_RULE.min_history,
-) -> DataFrame:
-    """For each lookback, threshold and type: candles scored, candles flagged and symbols flagged.
-
-    All lookbacks share one shuffle and one sort, and thresholds are counted side by side.
-    """
-    series = Series.of_minutes(scorable(candles))
-    rows = with_offsets(series.with_lead_in(max(lookbacks) - 1), series.window)
-    baselines = {}
-    for lookback in lookbacks:
-        baselines |= baseline_aggregates(series.window.rowsBetween(1 - lookback, 0), f"_{lookback}")
-    rule = Rule(min_history=min_history)
-    scores = F.array(
-        *(
-            F.struct(
-                F.lit(lookback).alias("lookback"),
-                F.lit(kind).alias("anomaly_type"),
-                _score(kind, F.col(f"{kind}_offset"), rule, f"_{lookback}").alias("z_score"),
-            )
-            for lookback in lookbacks
-            for kind in METRICS
-        )
-    )
-    per_symbol = (
-        series.own_rows(rows.withColumns(baselines))
-        .select("symbol", F.inline(scores))
-        .groupBy("symbol", "lookback", "anomaly_type")
-        .agg(
-            F.count("z_score").alias("scored"),
-            F.array(*(F.count_if(exceeds("z_score", threshold)) for threshold in thresholds)).alias("flags"),
-        )
-        .select("lookback", "anomaly_type", "scored", F.posexplode("flags").alias("level", "flagged"))
-    )
-    # A zero row for every combination keeps it in the result when nothing can be scored.
-    zeros = F.array(
-        *(
-            F.struct(F.lit(lookback), F.lit(kind), F.lit(0), F.lit(level), F.lit(0))
-            for lookback in lookbacks
-            for kind in METRICS
-            for level in range(len(thresholds))
-        )
-    )
-    threshold = F.lit(list(thresholds))[F.col("level")].cast("decimal(3,1)").alias("threshold")
-    return (
-        per_symbol.union(candles.sparkSession.range(1, numPartitions=1).select(F.inline(zeros)))
-        .groupBy("lookback", threshold, "anomaly_type")
-        .agg(
-            F.sum("scored").alias("scored"),
-            F.sum("flagged").alias("flagged"),
-            F.count_if(F.col("flagged") > 0).alias("symbols_flagged"),
-        )
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import parse_amount
 from tickspark.functions.clock import from_epoch_millis
-from tickspark.functions.json_text import evaluated_once, parse_object, quoted_text
+from tickspark.functions.json_text import evaluated_once, quoted_text, with_object
 from tickspark.operators.messages import encode_message
 
 # The exchange's one-letter keys under "data", with the name and type each gets here.
@@ -24,17 +24,20 @@ FRAME_KEYS = {
     "m": ("buyer_is_maker", "boolean"),
 }
 TRADE_EVENT = "trade"
+_AS_PARSED = ("trade_id", "buyer_order_id", "seller_order_id", "trade_millis", "buyer_is_maker")
 
 
-def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add each frame's ``status`` and, for trades, its typed fields. A bad field is null on its own.
+def parse_frames(frames: DataFrame, *wanted: str) -> DataFrame:
+    """Add each frame's ``status`` and, for trades, its typed fields: all, or the wanted ones.
 
-    ``price_text``, ``quantity_text`` and ``trade_millis`` keep what the exchange wrote.
+    A bad field is null on its own. ``price_text``, ``quantity_text`` and ``trade_millis`` keep what the
+    exchange wrote.
     """
     by_key = ", ".join(f"{key}: {kind}" for key, (_, kind) in FRAME_KEYS.items())
     by_name = ", ".join(f"{name}: {kind}" for name, kind in FRAME_KEYS.values())
     # Column names ignore case and the keys don't, so a cast renames the fields by position.
-    parsed = parse_object("frame", f"data: struct<{by_key}>").cast(f"struct<data: struct<{by_name}>>")
+    parsed = with_object(frames, "_frame", F.col("frame"), f"data: struct<{by_key}>")
+    parsed = parsed.withColumn("_frame", F.col("_frame").cast(f"struct<data: struct<{by_name}>>"))
     data = F.col("_frame.data")
     status = (
         F.when(F.col("_frame").isNull(), "malformed_json")
@@ -42,26 +45,22 @@ def parse_frames(frames: DataFrame) -> DataFrame:
         .when(data["event"] == TRADE_EVENT, TRADE_EVENT)
         .otherwise("other_event")
     )
-    texts = F.struct(*(quoted_text(data[name]).alias(name) for name in ("symbol", "price", "quantity")))
-    fields = {
-        "symbol": F.col("_texts.symbol"),
-        "price_text": F.col("_texts.price"),
-        "quantity_text": F.col("_texts.quantity"),
-        "price": parse_amount("_texts.price"),
-        "quantity": parse_amount("_texts.quantity"),
-        "trade_time": from_epoch_millis(data["trade_millis"]),
-        "event_time": from_epoch_millis(data["event_millis"]),
-        **{name: data[name] for name in ("trade_id", "buyer_order_id", "seller_order_id", "trade_millis", "buyer_is_maker")},
+    trade = F.col("_trade")
+    texts = {f"{name}_text": quoted_text(trade[name]) for name in ("symbol", "price", "quantity")}
+    typed = {
+        "symbol": F.col("symbol_text"),
+        "price": parse_amount("price_text"),
+        "quantity": parse_amount("quantity_text"),
+        "trade_time": from_epoch_millis(trade["trade_millis"]),
+        "event_time": from_epoch_millis(trade["event_millis"]),
+        **{name: F.col(name) for name in ("price_text", "quantity_text")},
+        **{name: trade[name] for name in _AS_PARSED},
     }
+    fields = F.struct("status", *(typed[name].alias(name) for name in wanted or typed))
     return (
-        frames.withColumn("_frame", evaluated_once(parsed))
-        .withColumn("_texts", evaluated_once(texts))
-        .withColumn("status", status)
-        .select(
-            *frames.columns,
-            "status",
-            *(F.when(F.col("status") == TRADE_EVENT, value).alias(name) for name, value in fields.items()),
-        )
+        parsed.withColumns({"status": status, "_trade": F.when(data["event"] == TRADE_EVENT, data)})
+        .withColumns(texts)
+        .select(*frames.columns, evaluated_once(fields))
     )
 
 
@@ -75,7 +74,8 @@ def _screened(frames: DataFrame, pairs: DataFrame, price: str, quantity: str, ti
         .when(F.col("subscribed").isNull(), "not_subscribed")
     )
     subscription = pairs.where("subscribed").select("symbol", "subscribed")
-    return parse_frames(frames).join(subscription, "symbol", "left").withColumn("reject_reason", reason)
+    parsed = parse_frames(frames, "symbol", price, quantity, time)
+    return parsed.join(subscription, "symbol", "left").withColumn("reject_reason", reason)
 
 
 def frames_to_messages(frames: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -116,9 +116,9 @@ def _frame_if_rejected() -> Column:
 
 def frame_trades(frames: DataFrame, *required: str) -> DataFrame:
     """Trade frames with an id, a time, positive amounts and any further required fields. Repeats stay."""
-    complete = parse_frames(frames).dropna(subset=["symbol", "trade_id", "trade_time", *required])
-    positive = complete.where((F.col("price") > 0) & (F.col("quantity") > 0))
-    return positive.select("symbol", "trade_id", "frame_id", "price", "quantity", "trade_time", *required)
+    fields = ["symbol", "trade_id", "price", "quantity", "trade_time", *required]
+    complete = parse_frames(frames, *fields).dropna(subset=fields)
+    return complete.where((F.col("price") > 0) & (F.col("quantity") > 0)).select("frame_id", *fields)
 
 
 def first_copies(trades: DataFrame, *extra: Column) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.functions import as_column
-from tickspark.functions.amounts import parse_amount, plain_text
+from tickspark.functions.amounts import AMOUNT, parse_amount, plain_text
 from tickspark.functions.clock import MILLISECOND, bucket_number, from_epoch_millis
-from tickspark.functions.json_text import evaluated_once, parse_object, quoted_text
+from tickspark.functions.json_text import evaluated_once, quoted_text, with_object
 from tickspark.sources.tables import TOPIC_POSITION
 
-# Amounts are declared as text, which takes them quoted or not and keeps every digit.
-MESSAGE_FIELDS = "symbol variant, price string, quantity string, timestamp bigint"
+# A variant remembers whether its value was quoted, and keeps every digit of one that was not.
+MESSAGE_FIELDS = "symbol variant, price variant, quantity variant, timestamp bigint"
 TRADE_COLUMNS = ("symbol", "price", "quantity", "trade_timestamp")
 
 # Messages carry no trade id, so their position in the topic breaks ties in time.
@@ -20,36 +20,56 @@ MESSAGE_ORDER = ("trade_timestamp", *TOPIC_POSITION)
 
 _OFFSET_BITS = 48
 
+# Nearly all payloads are laid out as the publisher writes them. Those are valid by their shape alone, and
+# cutting them at their quotes is several times faster than parsing them.
+_AMOUNT_TEXT = r'"\d{1,20}\.\d{1,8}"'
+_USUAL_LAYOUT = (
+    rf'^\{{"symbol": ?"[^"\\\x00-\x1f]*", ?"price": ?{_AMOUNT_TEXT}, ?"quantity": ?{_AMOUNT_TEXT}, ?'
+    r'"timestamp": ?[1-9]\d{0,13}\}\z'
+)
+
+
+def _cut_at_quotes(payload: Column) -> list[Column]:
+    symbol, price, quantity = (F.substring_index(F.substring_index(payload, '"', end), '"', -1) for end in (4, 8, 12))
+    millis = F.substring_index(F.substring_index(payload, ":", -1), "}", 1).cast("bigint")
+    return [symbol, price.cast(AMOUNT), quantity.cast(AMOUNT), F.timestamp_millis(millis)]
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the typed trade of each ``payload``, or else a ``reject_reason``. No payload makes this fail."""
-    message = F.col("_message")
-    typed = F.struct(
-        quoted_text(message["symbol"]).alias("symbol"),
-        parse_amount(message["price"]).alias("price"),
-        parse_amount(message["quantity"]).alias("quantity"),
-        from_epoch_millis(message["timestamp"]).alias("trade_timestamp"),
-    )
-    trade = F.col("_trade")
+    payload, usual, message = F.col("payload"), F.col("_usual"), F.col("_message")
+    parsed = [
+        quoted_text(message["symbol"]),
+        parse_amount(message["price"].cast("string")),
+        parse_amount(message["quantity"].cast("string")),
+        from_epoch_millis(message["timestamp"]),
+    ]
+    values = {
+        name: F.when(usual, quick).otherwise(careful)
+        for name, quick, careful in zip(TRADE_COLUMNS, _cut_at_quotes(payload), parsed)
+    }
     reason = (
-        F.when(message.isNull(), "malformed_json")
-        .when(trade["symbol"].isNull(), "missing_symbol")
-        .when(trade["price"].isNull(), "bad_price")
-        .when(trade["quantity"].isNull(), "bad_quantity")
-        .when(trade["trade_timestamp"].isNull(), "bad_timestamp")
+        F.when(~usual & message.isNull(), "malformed_json")
+        .when(F.col("symbol").isNull(), "missing_symbol")
+        .when(F.col("price").isNull(), "bad_price")
+        .when(F.col("quantity").isNull(), "bad_quantity")
+        .when(F.col("trade_timestamp").isNull(), "bad_timestamp")
     )
+    trade = (F.when(F.col("reject_reason").isNull(), F.col(name)).alias(name) for name in TRADE_COLUMNS)
+    sorted_out = messages.withColumn("_usual", F.coalesce(payload.rlike(_USUAL_LAYOUT), F.lit(False)))
     return (
-        messages.withColumn("_message", evaluated_once(parse_object("payload", MESSAGE_FIELDS)))
-        .withColumn("_trade", evaluated_once(typed))
+        with_object(sorted_out, "_message", F.when(~usual, payload), MESSAGE_FIELDS)
+        .withColumns(values)
         .withColumn("reject_reason", reason)
-        .select(
-            *messages.columns,
-            *(F.when(F.col("reject_reason").isNull(), trade[name]).alias(name) for name in TRADE_COLUMNS),
-            "reject_reason",
-        )
+        .select(*messages.columns, evaluated_once(F.struct(*trade, "reject_reason")))
     )
 
 
+def invalid_messages(messages: DataFrame) -> DataFrame:
+    """The rejects of :func:`decode_messages`, found without decoding the payloads of the usual layout."""
+    return rejected(decode_messages(messages.where(F.col("payload").isNull() | ~F.col("payload").rlike(_USUAL_LAYOUT))))
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows without a ``reject_reason``."""
     return rows.where(F.col("reject_reason").isNull()).drop("reject_reason")

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.operators.detector import (
@@ -31,10 +31,15 @@ from tickspark.operators.series import first_rows
 STRETCH_BITS = 10
 
 
+def _for_tasks(candles: DataFrame, *extra: Column | str) -> DataFrame:
+    """What a replaying task needs of a candle, with its start as a plain number."""
+    return candles.select(*SCORED_COLUMNS, *extra).withColumn("window_start", F.unix_micros("window_start"))
+
+
 def _newest_after_each_step(table: pa.Table, step: str, lookback: int) -> Iterator[tuple[int, list[int]]]:
     """For rows sorted by step: each step's first row, and the rows that are the newest candles after it."""
     steps = table[step].to_pylist()
-    starts = table["window_start"].cast(pa.int64()).to_pylist()
+    starts = table["window_start"].to_pylist()
     newest: dict[int, int] = {}
     first = 0
     for row, start in enumerate(starts):
@@ -77,12 +82,11 @@ def revision_anomalies(updates: DataFrame, stored: DataFrame, rule: Rule = DEFAU
     """Anomalies among candle updates, each judged by the table as it stood after the update's batch."""
     revisions = scorable(updates, "batch_id", F.col("batch_time").alias("detected_at")).distinct()
     # Only a batch's newest candles can enter a baseline, which bounds the size of a stretch.
-    relevant = first_rows(revisions, ["symbol", "batch_id"], [F.desc("window_start")], rule.lookback).select(
-        *SCORED_COLUMNS, "batch_id", F.shiftright("batch_id", STRETCH_BITS).alias("stretch")
-    )
+    relevant = first_rows(revisions, ["symbol", "batch_id"], [F.desc("window_start")], rule.lookback)
+    relevant = _for_tasks(relevant, "batch_id", F.shiftright("batch_id", STRETCH_BITS).alias("stretch"))
     age = F.dense_rank().over(Window.partitionBy("symbol", "stretch").orderBy(F.desc("window_start")))
     summaries = relevant.withColumn("age", age).where(F.col("age") <= rule.lookback).drop("age")
-    initial = newest_candles(scorable(stored), rule.lookback).drop("recency")
+    initial = _for_tasks(newest_candles(scorable(stored), rule.lookback))
     chain = summaries.unionByName(initial, allowMissingColumns=True)
     starting_points = chain.groupBy("symbol").applyInArrow(
         lambda table: _starting_points(table, rule.lookback), chain.select(*SCORED_COLUMNS, "stretch").schema

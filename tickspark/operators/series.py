@@ -90,14 +90,12 @@ class Series:
             return rows
         tails = first_rows(self.rows, self.group, [F.desc(name) for name in self.order], count).drop("place")
         outer = Series(tails, self.keys, self.order, self.slices[:-1])
-        origin = F.struct(self.slices[-1], BORROWED)
-        values = F.struct(*(name for name in self.rows.columns if name not in self.group))
-        chained = outer.with_lead_in(count).select(
-            *self.group,
-            (~F.col(BORROWED) & ~F.lag(origin).over(outer.window).eqNullSafe(origin)).alias("opens_slice"),
-            F.collect_list(values).over(outer.window.rowsBetween(-count, -1)).alias("lead_in"),
-        )
-        borrowed = chained.where("opens_slice").select(*self.group, F.inline("lead_in"), F.lit(True).alias(BORROWED))
+        entry = F.struct(*dict.fromkeys(name for name in (*self.order, *self.rows.columns) if name not in self.group))
+        packed = outer.with_lead_in(count).groupBy(*self.group, BORROWED).agg(F.sort_array(F.collect_list(entry)).alias("tail"))
+        earlier = Window.partitionBy(*outer.group).orderBy(F.col("tail")[0]).rowsBetween(-count, -1)
+        chained = self.own_rows(packed.withColumn("earlier", F.flatten(F.collect_list("tail").over(earlier))))
+        lead_in = F.slice("earlier", F.greatest(F.size("earlier") - (count - 1), F.lit(1)), count)
+        borrowed = chained.select(*self.group, F.inline(lead_in), F.lit(True).alias(BORROWED))
         return rows.unionByName(borrowed)
 
     def own_rows(self, rows: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def trade_size_quantiles(ticks: DataFrame) -> DataFrame:
 def daily_order_sketches(frames: DataFrame) -> DataFrame:
     """Per symbol and UTC day: the number of trade frames and a HyperLogLog sketch of their order ids."""
     orders = ["buyer_order_id", "seller_order_id"]
-    trades = parse_frames(frames).dropna(subset=["symbol", "trade_time", *orders])
+    fields = ["symbol", "trade_time", *orders]
+    trades = parse_frames(frames, *fields).dropna(subset=fields)
     buyers, sellers = (F.hll_sketch_agg(name, REGISTER_BITS) for name in orders)
     return trades.groupBy("symbol", utc_day("trade_time").alias("trade_day")).agg(
         F.count("*").alias("frame_count"), F.hll_union(buyers, sellers).alias("orders")

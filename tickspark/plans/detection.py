@@ -8,7 +8,7 @@ from tickspark.jobs import backfill
 from tickspark.jobs.anomaly_log import AnomalyLog
 from tickspark.jobs.loading import quarantine
 from tickspark.jobs.outbox import Outbox
-from tickspark.operators import detector, indicators, outliers
+from tickspark.operators import detector, indicators, outliers, tuning
 from tickspark.operators.alerts import body_content, screen_anomalies
 from tickspark.operators.messages import accepted
 from tickspark.operators.revision_scores import revision_anomalies
@@ -37,7 +37,7 @@ def rolling_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts other lookbacks and thresholds would have raised over the whole history."""
-    return detector.sweep_rules(read_table(spark, data_dir, STORED_CANDLES))
+    return tuning.sweep_rules(read_table(spark, data_dir, STORED_CANDLES))
 
 
 def score_candle_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tickspark.functions.clock import utc_day
 from tickspark.jobs.loading import quarantine
 from tickspark.operators.frames import parse_frames
-from tickspark.operators.messages import decode_messages, encode_ticks
+from tickspark.operators.messages import decode_messages, encode_ticks, invalid_messages
 from tickspark.operators.ticks import complete_ticks, screen_ticks
-from tickspark.session import concurrently, materialize, new_folder
+from tickspark.session import concurrently, new_folder
 from tickspark.sources.recording import read_table
 from tickspark.sources.sinks import job_store
 from tickspark.sources.tables import FEED_FRAMES, RAW_TICKS, TOPIC_POSITION, TRADE_MESSAGES, TRADING_PAIRS
@@ -24,15 +24,15 @@ TOPIC_FOLDER = "trade_topic"
 def parse_exchange_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every frame's status and, for trades, its typed fields, including the ids and side that messages drop."""
     trade = ("symbol", "trade_id", "price", "quantity", "buyer_order_id", "seller_order_id", "trade_time", "event_time")
-    return parse_frames(read_table(spark, data_dir, FEED_FRAMES)).select("frame_id", "status", *trade, "buyer_is_maker")
+    return parse_frames(read_table(spark, data_dir, FEED_FRAMES), *trade, "buyer_is_maker").drop("received_at", "frame")
 
 
 def decode_trade_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every topic message as a typed trade, or with the reason it is none. Rejects go to the quarantine."""
-    decoded = materialize(decode_messages(read_table(spark, data_dir, TRADE_MESSAGES)))
-    quarantine(job_store(spark, out_dir), TRADE_MESSAGES, decoded)
+    messages = read_table(spark, data_dir, TRADE_MESSAGES)
+    quarantine(job_store(spark, out_dir), TRADE_MESSAGES, invalid_messages(messages))
     trade_time = F.col("trade_timestamp").alias("trade_time")
-    return decoded.select(*TOPIC_POSITION, "symbol", "price", "quantity", trade_time, "reject_reason")
+    return decode_messages(messages).select(*TOPIC_POSITION, "symbol", "price", "quantity", trade_time, "reject_reason")
 
 
 def publish_trade_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:

@@ -26,3 +26,8 @@ def specification(name: str) -> str:
     """The named query as one self-contained statement."""
     relations = ",\n".join(f"{relation} AS MATERIALIZED (\n{_text(relation)})" for relation in _relations(name))
     return f"WITH {relations}\nSELECT * FROM (\n{_text(name)})" if relations else _text(name)
+
+
+def specification_names() -> set[str]:
+    """The names of all queries, shared relations included."""
+    return {file.name.removesuffix(".sql") for file in (resources.files(__package__) / "sql").iterdir()}

@@ -21,6 +21,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One micro-batch compiles more code than the default cache holds, and the next one needs it again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting each column's Python call site makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -25,9 +25,10 @@ FORMAT_OPTIONS = {
 class FileStore(Store):
     """Tables as files under a root folder.
 
-    An upsert rewrites only the days it touches. Spark stages the new files and swaps them in once all
-    tasks have succeeded, so a failed write leaves the table as it was. The swap itself is not atomic:
-    use a database where readers must never see it.
+    An append writes its rows where they are, without a shuffle. An upsert rewrites only the days it
+    touches. Spark stages the new files and swaps them in once all tasks have succeeded, so a failed
+    upsert leaves the table as it was. The swap itself is not atomic: use a database where readers must
+    never see it.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
@@ -43,45 +44,57 @@ class FileStore(Store):
         Folder(self.spark, self.path(table)).create()
 
     def read(self, table: Table, days: Sequence[str] | None = None) -> DataFrame:
-        paths = [self.path(table)]
-        if days is not None:
-            present = set(Folder(self.spark, self.path(table)).names(PARTITION))
-            paths = [f"{self.path(table)}/{PARTITION}={day}" for day in days if f"{PARTITION}={day}" in present]
-            if not paths:
-                return table.empty(self.spark)
+        if days is None:
+            paths = [self.path(table)]
+        else:
+            paths = [f"{self.path(table)}/{PARTITION}={day}" for day in sorted(self._days(table).intersection(days))]
+        if not paths:
+            return table.empty(self.spark)
         reader = self.spark.read.format(self._format).options(**self._options, recursiveFileLookup="true")
         return reader.schema(table.schema).load(paths)
 
+    def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
+        return super().read_matching(table, rows) if self._days(table) else table.empty(self.spark)
+
     def upsert(self, table: Table, rows: DataFrame) -> int:
         if table.time_column is not None and table.time_column not in table.key:
             raise ValueError(f"Rows of {table.name} could move between days; its key must include its time.")
         rows = table.conform(rows)
+        if not self._days(table):
+            return self._add(table, self._clustered(table, rows))
         counts = rows_per_day(rows, table.time_column) if table.time_column else {UNDATED: rows.count()}
         days = [day for day, count in counts.items() if count]
         self.replace(table, without_keys(self.read(table, days), rows, table.key).unionByName(rows), days)
         return sum(counts.values())
 
     def append(self, table: Table, rows: DataFrame, *, known_new: bool = False) -> int:
-        self.create(table)
         rows = table.conform(rows)
-        written = Observation()
-        laid_out = self._laid_out(table, rows if known_new else self.missing(table, rows))
-        self._write(table, laid_out.observe(written, F.count("*").alias("rows")), mode="append")
-        return written.get["rows"]
+        if not known_new and self._days(table):
+            rows = self.missing(table, rows)
+        return self._add(table, self._dated(table, rows))
 
     def replace(self, table: Table, rows: DataFrame, days: Sequence[str] | None = None) -> None:
-        self.create(table)
         if days is None or days:
             scope = "static" if days is None else "dynamic"
-            self._write(table, self._laid_out(table, table.conform(rows)), "overwrite", partitionOverwriteMode=scope)
+            self._write(table, self._clustered(table, table.conform(rows)), "overwrite", partitionOverwriteMode=scope)
+
+    def _days(self, table: Table) -> set[str]:
+        prefix = f"{PARTITION}="
+        return {name.removeprefix(prefix) for name in Folder(self.spark, self.path(table)).names(prefix)}
 
     @staticmethod
-    def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    def _dated(table: Table, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PARTITION, utc_day(table.time_column) if table.time_column else F.lit(UNDATED))
+
+    def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet day one file and spreads a busy one over as many tasks as it needs.
-        day = utc_day(table.time_column).cast("string") if table.time_column else F.lit(UNDATED)
-        dated = rows.withColumn(PARTITION, day)
-        return dated.hint("rebalance", PARTITION) if table.time_column else dated.hint("rebalance")
+        return self._dated(table, rows).hint("rebalance", *([PARTITION] if table.time_column else []))
+
+    def _add(self, table: Table, dated: DataFrame) -> int:
+        written = Observation()
+        self._write(table, dated.observe(written, F.expr("count(*) AS added")), "append")
+        return written.get["added"]
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = rows.write.format(self._format).options(**self._options, **options)
+    def _write(self, table: Table, dated: DataFrame, mode: str, **options: str) -> None:
+        writer = dated.write.format(self._format).options(**self._options, **options)
         writer.mode(mode).partitionBy(PARTITION).save(self.path(table))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -69,6 +67,5 @@ def rows_per_day(rows: DataFrame, time_column: str) -> dict[str, int]:
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those of the rows whose key does not occur in the others. Null equals null."""
-    taken = others.select(*(F.col(name).alias(f"taken_{name}") for name in key))
-    same_key = functools.reduce(operator.and_, (F.col(name).eqNullSafe(F.col(f"taken_{name}")) for name in key))
-    return rows.join(taken, same_key, "left_anti")
+    taken = others.selectExpr(*(f"`{name}` AS `taken_{name}`" for name in key))
+    return rows.join(taken, F.expr(" AND ".join(f"`{name}` <=> `taken_{name}`" for name in key)), "left_anti")

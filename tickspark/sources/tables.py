@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import AMOUNT, TOTAL
 
@@ -45,11 +44,11 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns from rows, in order and with their declared types."""
-        return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in self.columns.items()))
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        columns = (F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items())
-        return spark.range(1).select(*columns).limit(0)
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
 CANDLE_KEY = ("symbol", "window_start")

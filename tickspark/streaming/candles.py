@@ -14,10 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickspark.jobs.loading import quarantine
 from tickspark.operators.candles import build_candles
-from tickspark.operators.messages import MESSAGE_ORDER, accepted, decode_messages, rejected
+from tickspark.operators.messages import MESSAGE_ORDER, accepted, decode_messages, invalid_messages
+from tickspark.session import materialize
+from tickspark.sources.folders import Folder
 from tickspark.sources.store import Store
 from tickspark.sources.tables import CANDLE_KEY, CANDLES, TRADE_MESSAGES, Table
-from tickspark.streaming.runner import Batch, Step, StreamJob
+from tickspark.streaming.runner import Batch, Step, StreamJob, side_by_side
 
 COUNTED_CANDLES = CANDLES.with_columns(trade_count="bigint")
 CLOSED_CANDLES = COUNTED_CANDLES.named("closed_candles")
@@ -70,13 +72,11 @@ def quarantine_step(store: Store) -> Step:
     return lambda batch: {"rejected": quarantine(store, TRADE_MESSAGES, batch.rows, known_new=batch.is_new)}
 
 
-def candle_job(
-    messages: DataFrame, store: Store, progress: str, *later_steps: Step, table: Table = CANDLES, lateness: str | None = None
-) -> StreamJob:
-    """Keep the candle table current, quarantine invalid messages, then run any later steps on each batch."""
+def candle_job(messages: DataFrame, store: Store, progress: str, *later_steps: Step, lateness: str | None = None) -> StreamJob:
+    """Keep the candle table current. After each upsert, quarantine invalid messages and run any later steps."""
     candles = running_candles(messages, lateness).withColumn("batch_time", F.current_timestamp())
-    stream = with_messages(candles, rejected(decode_messages(messages)))
-    return StreamJob(stream, progress, upsert_step(store, table), quarantine_step(store), *later_steps, mode="update")
+    stream = with_messages(candles, invalid_messages(messages))
+    return StreamJob(stream, progress, upsert_step(store), side_by_side(quarantine_step(store), *later_steps), mode="update")
 
 
 def revision_logger(messages: DataFrame, store: Store, progress: str) -> StreamJob:
@@ -109,31 +109,45 @@ def dropped_as_late(queries: Iterable[StreamingQuery]) -> int:
     )
 
 
-def audited_candle_job(messages: DataFrame, store: Store, progress: str, *later_steps: Step) -> StreamJob:
-    """The candle job, with one row per batch in an audit table.
+class _AuditStep:
+    """Append one row per batch with what it read and wrote.
 
-    The row is written before the upsert, while new candles can still be told from stored ones, and a
-    replay keeps it. Its ``table_rows`` stays null until the upsert is done.
+    New candles are counted as the table's growth since the batch before, which a replay does not change.
+    The size before the first batch is kept with the progress.
     """
-    store.create(BATCH_AUDIT)
-    upsert = upsert_step(store)
-
-    def audited_upsert(batch: Batch) -> dict[str, int]:
-        read = batch.rows.agg(
-            F.max("appended_at").alias("last_appended_at"),
-            F.count("appended_at").alias("message_count"),
-            F.count("reject_reason").alias("rejected"),
-            F.count("window_start").alias("candles_written"),
-        ).where(F.col("message_count") > 0)
-        this_batch = {"progress": F.lit(progress), "batch": F.lit(batch.number)}
-        opened = read.withColumns(
-            {**this_batch, "candles_inserted": F.lit(store.missing(CANDLES, candles_of(batch)).count()), "table_rows": F.lit(None)}
+
+    def __init__(self, store: Store, progress: str):
+        self._store = store
+        self._progress = progress
+        self._opening = Folder(store.spark, progress) / "opening_size"
+        self._table_rows = 0
+        store.create(BATCH_AUDIT)
+        if not (self._opening / "_SUCCESS").exists():
+            materialize(store.read(CANDLES).agg(F.count("*").alias("table_rows")), self._opening.path)
+
+    def __call__(self, batch: Batch) -> dict[str, int]:
+        before = self._table_rows if batch.is_new else self._size_before(batch)
+        self._table_rows = self._store.count(CANDLES)
+        entry = batch.rows.selectExpr(
+            "max(appended_at) AS last_appended_at",
+            "count(appended_at) AS message_count",
+            "count(reject_reason) AS rejected",
+            "count(window_start) AS candles_written",
+            f"{self._table_rows - before} AS candles_inserted",
+            f"{self._table_rows} AS table_rows",
+            f"{batch.number} AS batch",
         )
-        store.append(BATCH_AUDIT, opened, known_new=batch.is_new)
-        counts = upsert(batch)
-        kept = store.read_matching(BATCH_AUDIT, opened).where((F.col("progress") == progress) & (F.col("batch") == batch.number))
-        store.upsert(BATCH_AUDIT, kept.withColumn("table_rows", F.lit(store.count(CANDLES))))
-        return counts
-
-    stream = with_messages(running_candles(messages), decode_messages(messages))
-    return StreamJob(stream, progress, audited_upsert, quarantine_step(store), *later_steps, mode="update")
+        entry = entry.where("message_count > 0").withColumn("progress", F.lit(self._progress))
+        self._store.append(BATCH_AUDIT, entry, known_new=batch.is_new)
+        return {"inserted": self._table_rows - before}
+
+    def _size_before(self, batch: Batch) -> int:
+        earlier = self._store.read(BATCH_AUDIT).where((F.col("progress") == self._progress) & (F.col("batch") < batch.number))
+        opening = self._store.spark.read.schema("table_rows bigint").parquet(self._opening.path)
+        return earlier.select("table_rows").union(opening).agg(F.max("table_rows")).first()[0]
+
+
+def audited_candle_job(messages: DataFrame, store: Store, progress: str, *later_steps: Step) -> StreamJob:
+    """The candle job, with one row per batch in an audit table."""
+    steps = (upsert_step(store), side_by_side(quarantine_step(store), _AuditStep(store, progress)), *later_steps)
+    return StreamJob(with_messages(running_candles(messages), decode_messages(messages)), progress, *steps, mode="update")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tickspark.functions.amounts import AMOUNT
 from tickspark.jobs.loading import quarantine
 from tickspark.operators.frames import first_copies, frame_trades, frames_to_messages
-from tickspark.operators.messages import accepted, decode_messages, tick_id
+from tickspark.operators.messages import accepted, decode_messages, invalid_messages, tick_id
+from tickspark.session import concurrently
 from tickspark.sources.store import Store
 from tickspark.sources.tables import FEED_FRAMES, RAW_TICKS, TOPIC_POSITION, TRADE_MESSAGES, Table
 from tickspark.sources.topics import Topic
@@ -39,14 +40,15 @@ def tick_archiver(messages: DataFrame, store: Store, progress: str) -> StreamJob
     store.create(ARCHIVED_TICKS)
 
     def write(batch: Batch) -> dict[str, int]:
-        ticks = accepted(batch.rows).withColumn("id", tick_id())
-        return {
-            "ticks": store.append(ARCHIVED_TICKS, ticks, known_new=batch.is_new),
-            "rejected": quarantine(store, TRADE_MESSAGES, batch.rows, known_new=batch.is_new),
-        }
+        ticks = accepted(decode_messages(batch.rows)).withColumn("id", tick_id())
+        logged, set_aside = concurrently(
+            batch.rows.sparkSession,
+            lambda: store.append(ARCHIVED_TICKS, ticks, known_new=batch.is_new),
+            lambda: quarantine(store, TRADE_MESSAGES, invalid_messages(batch.rows), known_new=batch.is_new),
+        )
+        return {"ticks": logged, "rejected": set_aside}
 
-    decoded = decode_messages(messages).withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))
-    return StreamJob(decoded, progress, write)
+    return StreamJob(messages, progress, write, cache=False)
 
 
 def deduplicator(frames: DataFrame, store: Store, progress: str) -> StreamJob:
@@ -56,8 +58,8 @@ def deduplicator(frames: DataFrame, store: Store, progress: str) -> StreamJob:
     frame, and a trade is new exactly if all its sightings carry one batch's time.
     """
     store.create(UNIQUE_TRADES)
-    batch_time = F.current_timestamp()
-    trades = first_copies(frame_trades(frames), (F.min(batch_time) == F.max(batch_time)).alias("is_first"))
+    sightings = frame_trades(frames).withColumn("batch_time", F.current_timestamp())
+    trades = first_copies(sightings, (F.min("batch_time") == F.max("batch_time")).alias("is_first"))
 
     def write(batch: Batch) -> dict[str, int]:
         return {"trades": store.append(UNIQUE_TRADES, batch.rows, known_new=batch.is_new)}

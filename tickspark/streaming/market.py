@@ -9,6 +9,7 @@ from tickspark.functions.amounts import AMOUNT, TOTAL, notional, ratio
 from tickspark.functions.clock import DAY, SECOND, bucket_number, utc_day
 from tickspark.operators.runs import across_days, daily_runs, near_midnight
 from tickspark.operators.ticks import TICK_ORDER, complete_ticks, positive_ticks
+from tickspark.session import materialize, new_folder
 from tickspark.sources.store import Store, rows_per_day
 from tickspark.sources.tables import CANDLE_KEY, Table
 from tickspark.streaming.runner import Batch, StreamJob
@@ -60,15 +61,16 @@ def sliding_vwap_job(
     windows = trades.groupBy("symbol", F.window("trade_timestamp", width, slide)).agg(
         F.count("*").alias("trade_count"), F.sum("quantity").alias("volume"), ratio(F.sum("value"), F.sum("quantity")).alias("vwap")
     )
-    stream = SLIDING_VWAP.conform(windows.withColumn("window_start", F.col("window.start")))
+    stream = windows.withColumn("window_start", F.col("window.start")).drop("window")
     return StreamJob(stream, progress, lambda batch: {"windows": store.upsert(SLIDING_VWAP, batch.rows)}, mode="update")
 
 
 def ticker_job(ticks: DataFrame, store: Store, progress: str) -> StreamJob:
     """Keep one row per symbol with its last trade and that UTC day's figures. An earlier day never replaces it."""
     store.create(TICKER)
+    scratch = new_folder(store.spark, "ticker")
     position = F.struct(*TICK_ORDER)
-    days = complete_ticks(ticks).groupBy("symbol", utc_day("trade_timestamp")).agg(
+    days = complete_ticks(ticks).groupBy("symbol", utc_day("trade_timestamp").alias("day")).agg(
         F.max("trade_timestamp").alias("last_at"),
         F.max_by("price", position).alias("last_price"),
         F.max_by("quantity", position).alias("last_quantity"),
@@ -83,9 +85,10 @@ def ticker_job(ticks: DataFrame, store: Store, progress: str) -> StreamJob:
         figures = (F.max_by(name, "last_at").alias(name) for name in TICKER.columns if name != "symbol")
         shown = store.read(TICKER).select("symbol", F.col("last_at").alias("shown_at"))
         latest = batch.rows.groupBy("symbol").agg(*figures).join(shown, "symbol", "left")
-        return {"symbols": store.upsert(TICKER, latest.where(F.col("shown_at").isNull() | (F.col("last_at") >= F.col("shown_at"))))}
+        current = latest.where(F.col("shown_at").isNull() | (F.col("last_at") >= F.col("shown_at")))
+        return {"symbols": store.upsert(TICKER, materialize(current, scratch))}
 
-    return StreamJob(TICKER.conform(days), progress, write, mode="update")
+    return StreamJob(days, progress, write, mode="update", cache=False)
 
 
 def burst_job(ticks: DataFrame, store: Store, progress: str, pause: int = BURST_PAUSE) -> StreamJob:

@@ -13,6 +13,11 @@ from tickspark.sources.tables import Table
 from tickspark.sources.topics import follow_folder
 from tickspark.streaming.runner import StreamJob
 
+# A task reads whole row groups, so a small recording is cut into enough files to occupy all cores.
+FILES_PER_CORE = 4
+SMALLEST_FILE_ROWS = 25_000
+LARGEST_FILE_ROWS = 5_000_000
+
 _PREFIX = "delivery="
 
 
@@ -27,7 +32,9 @@ class Replay:
         self._table = table
         self._staged = Folder(self._spark, new_folder(self._spark, "replay"))
         numbered = rows.select(*table.columns, delivery.cast("bigint").alias("delivery"))
-        numbered.write.partitionBy("delivery").parquet(self._staged.path)
+        share = rows.count() // (FILES_PER_CORE * self._spark.sparkContext.defaultParallelism)
+        file_rows = min(max(share, SMALLEST_FILE_ROWS), LARGEST_FILE_ROWS)
+        numbered.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery").parquet(self._staged.path)
         self.waiting = sorted(int(name.removeprefix(_PREFIX)) for name in self._staged.names(_PREFIX))
         self.follow_anew()
 

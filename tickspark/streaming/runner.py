@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections import deque
+from collections import ChainMap, deque
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickspark.session import cached, materialize, overridden
+from tickspark.session import cached, concurrently, materialize, overridden
 from tickspark.sources.folders import Folder
 from tickspark.sources.tables import Table
 
@@ -46,6 +47,15 @@ class Batch:
 Step = Callable[[Batch], Mapping[str, int]]
 
 
+def side_by_side(*steps: Step) -> Step:
+    """One step that runs independent steps at the same time."""
+
+    def run(batch: Batch) -> Mapping[str, int]:
+        return ChainMap(*concurrently(batch.rows.sparkSession, *(partial(step, batch) for step in steps)))
+
+    return run
+
+
 class StreamJob:
     """A stream whose batches pass through steps, in order, each of which writes and returns its counts.
 
@@ -91,7 +101,7 @@ class StreamJob:
         with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             with cached(rows) if self._cache else nullcontext():
                 for step in self._steps:
-                    report |= step(batch)
+                    report.update(step(batch))
         self._next_number = number + 1
         self.reports.append(report)
         _log.info("%s", report)
