@@ -93,8 +93,7 @@ def test_scores(last_scores, baseline, name):
 
 def test_a_late_candle_is_judged_by_its_future_only_by_the_latest_baseline(spark):
     candles = frame(spark, STORED_CANDLES, flat_candles("AAA", [50] + [9, 11] * 10))
-    latest = detector.score_against(detector.scorable(candles), detector.latest_baselines(detector.newest_candles(candles)))
-    assert rows_of(detector.anomalies(latest)) == [("AAA", at(0), "price", pytest.approx(40.0))]
+    assert rows_of(detector.latest_anomalies(candles)) == [("AAA", at(0), "price", pytest.approx(40.0))]
     assert rows_of(detector.rolling_anomalies(candles)) == []
 
 

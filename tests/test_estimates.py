@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, flat_candles, frame, query_recording, rows_of, write_recording
-from tickspark.operators import comovement, patterns, sketches
+from tickspark.operators import comovement, factor, patterns, sketches
 from tickspark.plans import cross_market, detection, learning, trading
 from tickspark.plans.specifications import specification
 from tickspark.sources.recording import read_table
@@ -74,9 +74,14 @@ def returns_by_symbol(data_dir: str) -> dict[str, tuple[list, np.ndarray]]:
     return {symbol: ([row["at"] for row in rows], np.array([row["r"] for row in rows])) for (symbol,), rows in pairs.items()}
 
 
-@pytest.mark.parametrize("block", [3, 48])
-def test_the_leading_factor_is_the_first_eigenvector(spark, data_dir, block, monkeypatch):
-    monkeypatch.setattr(comovement, "FACTOR_BLOCK", block)
+@pytest.mark.parametrize(
+    ("recording", "limits"),
+    [("sample_dir", {}), ("sample_dir", {"BLOCK_WIDTH": 3}), ("awkward_dir", {}), ("awkward_dir", {"IN_MEMORY_SYMBOLS": 0})],
+)
+def test_the_leading_factor_is_the_first_eigenvector(spark, request, monkeypatch, recording, limits):
+    data_dir = request.getfixturevalue(recording)
+    for name, limit in limits.items():
+        monkeypatch.setattr(factor, name, limit)
     used = {symbol: series for symbol, series in sorted(returns_by_symbol(data_dir).items()) if len(series[1]) >= 20 and np.ptp(series[1])}
     minutes = sorted({minute for times, _ in used.values() for minute in times})
     scores = np.zeros((len(used), len(minutes)))

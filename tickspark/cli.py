@@ -18,7 +18,7 @@ from tickspark.jobs import backfill, loading, models
 from tickspark.jobs.chain import run_chain
 from tickspark.jobs.outbox import Outbox
 from tickspark.operators.detector import DEFAULT_RULE, Rule
-from tickspark.operators.messages import encode_ticks
+from tickspark.operators.messages import APPEND_ORDER, MESSAGE_ORDER, encode_ticks
 from tickspark.operators.ticks import complete_ticks, screen_ticks
 from tickspark.plans.catalog import all_plans
 from tickspark.session import build_session
@@ -97,6 +97,7 @@ def stream(spark: SparkSession, options: Options) -> None:
         _store(spark, options),
         _progress(spark, options),
         options.lateness,
+        APPEND_ORDER if options.arrival_order else MESSAGE_ORDER,
         transport=_transport(spark),
         rule=_rule(options),
         once_per_candle=options.once_per_candle,
@@ -204,6 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("publish", publish, "feed", "topic", "store", "stream")
     streaming = command("stream", stream, "topic", "store", "stream", "rule")
     streaming.add_argument("--lateness", help='how late a trade may be, like "1 hour"; bounds the state')
+    streaming.add_argument("--arrival-order", action="store_true", help="open and close by arrival, not trade time")
     streaming.add_argument("--once-per-candle", action="store_true", help="don't alert again on a candle's revisions")
     command("archive", archive, "topic", "store", "stream")
     command("models", run_models, "store").add_argument("action", choices=["build", "test", "all"])

@@ -40,11 +40,11 @@ class AnomalyLog:
         store.create(ANOMALIES)
 
     def record(
-        self, found: DataFrame, same: Sequence[str] = DETECTION, *, known_new: bool = False, path: str | None = None
+        self, found: DataFrame, same: Sequence[str] = DETECTION, *, known_new: bool = False, slot: str | None = None
     ) -> Recorded:
         """Append the anomalies that equal no logged one in the ``same`` columns.
 
-        ``known_new`` promises that none does. The entries are kept at ``path``, or else in a new folder.
+        ``known_new`` promises that none does. The entries are materialized, in ``slot`` if one is named.
         """
         if self._last_id is None:
             self._last_id = self._store.read(ANOMALIES).agg(F.max("id")).first()[0] or 0
@@ -59,7 +59,7 @@ class AnomalyLog:
         turn = F.row_number().over(Window.partitionBy(lane).orderBy(logged, *found.columns)).cast("bigint")
         entries, totals = materialize_measured(
             matched.withColumns({"already_logged": logged, "id": F.coalesce("id", self._last_id + (turn - 1) * ID_LANES + lane + 1)}),
-            path,
+            slot,
             last_id=F.max("id"),
             added=F.count_if(~F.col("already_logged")),
         )

@@ -51,9 +51,9 @@ class Outbox:
         alerts = self._store.read(OUTBOX, days).select(*OUTBOX.key, "body")
         return without_keys(alerts, self._store.read(DELIVERIES, days), OUTBOX.key)
 
-    def deliver(self, transport: Transport, days: Sequence[str] | None = None, path: str | None = None) -> Dispatch:
+    def deliver(self, transport: Transport, days: Sequence[str] | None = None, slot: str | None = None) -> Dispatch:
         """Send the pending alerts and record those that were accepted. The rest wait for the next attempt."""
-        alerts, size = materialize_measured(self.pending(days), path, count=F.count("*"))
+        alerts, size = materialize_measured(self.pending(days), slot, count=F.count("*"))
         delivered = 0
         if size["count"]:
             receipts = transport.send(alerts).withColumn("delivered_at", F.current_timestamp())

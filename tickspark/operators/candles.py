@@ -56,6 +56,20 @@ def hourly_candles(candles: DataFrame, *extra: Column) -> DataFrame:
     return candles.groupBy("symbol", hour).agg(*ohlcv_of_candles("window_start"), *extra)
 
 
+def hour_positions(candles: DataFrame) -> DataFrame:
+    """Each candle's place in its UTC hour from the start and from the end. Place 1 gives the hour's open or close."""
+    hour = Window.partitionBy("symbol", "hour_start").orderBy("window_start")
+    size = F.count("*").over(hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return candles.withColumn("hour_start", bucket_start("window_start", HOUR)).select(
+        *CANDLE_KEY,
+        "hour_start",
+        F.row_number().over(hour).alias("from_start"),
+        (size + 1 - F.row_number().over(hour)).cast("int").alias("from_end"),
+        "open_price",
+        "close_price",
+    )
+
+
 def candles_at_widths(candles: DataFrame, widths: Sequence[int] = CHART_WIDTHS) -> DataFrame:
     """Roll minute candles up to several widths in minutes, all multiples of the smallest.
 

@@ -1,9 +1,8 @@
-"""How symbols move together: pairwise correlations, groups and the leading common factor."""
+"""How symbols move together: pairwise correlations and the groups they form."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +13,7 @@ from pyspark.sql import functions as F
 from tickspark.functions.clock import DAY, bucket_number
 from tickspark.functions.scores import COMPARED_DECIMALS
 from tickspark.operators.components import smallest_members
-from tickspark.operators.lookup import Lookup
-from tickspark.operators.returns import minute_returns, return_statistics, standardised_return
+from tickspark.operators.returns import minute_returns
 from tickspark.session import materialize
 
 # A task multiplies the returns of two tiles of symbols over one span, so many minutes at a time.
@@ -25,7 +23,6 @@ MINUTES_PER_PRODUCT = 2_048
 
 # Returns whose variance is this small a part of their mean square are equal but for rounding.
 FLAT_VARIANCE = 1e-12
-FACTOR_BLOCK = 48
 
 _SUMS = ("count", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 
@@ -108,50 +105,3 @@ def comoving_groups(candles: DataFrame, min_correlation: float = 0.7) -> DataFra
         .join(link_counts, "symbol", "left")
         .select("symbol", "group_symbol", "group_size", F.coalesce("count", F.lit(0)).alias("link_count"))
     )
-
-
-def _leading_eigenpair(multiply: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[float, np.ndarray]:
-    """Largest eigenvalue and its vector of a symmetric matrix known only by its products, by block Lanczos."""
-    block = np.linalg.qr(np.random.default_rng(0).normal(size=(size, min(size, FACTOR_BLOCK))))[0]
-    basis = images = np.empty((size, 0))
-    while True:
-        image = multiply(block)
-        basis, images = np.hstack([basis, block]), np.hstack([images, image])
-        values, mixtures = np.linalg.eigh(basis.T @ images)
-        value, vector = values[-1], basis @ mixtures[:, -1]
-        residual = np.linalg.norm(images @ mixtures[:, -1] - value * vector)
-        # The vector's error is about the residual over the distance to the next eigenvalue.
-        if basis.shape[1] == size or residual <= max(1e-8 * (value - values[-2]), 1e-11 * value):
-            return value, vector
-        directions, weights, _ = np.linalg.svd(image - basis @ (basis.T @ image), full_matrices=False)
-        block = directions[:, weights > 1e-10 * weights[0]][:, : size - basis.shape[1]]
-        block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
-
-
-def leading_factor(candles: DataFrame, min_returns: int = 20) -> DataFrame:
-    """Each symbol's loading on the first principal component of standardised returns, and the share it explains.
-
-    The symbol-by-symbol matrix is never formed. Multiplying it with a block of trial loadings takes two
-    joins and two aggregations over the returns; only those loadings, a few per symbol, leave the cluster.
-    """
-    spark = candles.sparkSession
-    returns = materialize(minute_returns(candles))
-    statistics = Lookup(return_statistics(returns, min_returns))
-    scores = statistics.joined_to(returns, ["symbol"]).select("symbol", "window_start", standardised_return().alias("score"))
-    symbols = statistics.rows.select("symbol", "return_count").toArrow().sort_by("symbol")
-
-    def multiply(block: np.ndarray) -> np.ndarray:
-        names = [f"trial_{index}" for index in range(block.shape[1])]
-        weighted = [F.expr(f"sum(score * {name}) AS {name}") for name in names]
-        loadings = spark.createDataFrame(pa.table({"symbol": symbols["symbol"], **dict(zip(names, block.T))}))
-        factors = scores.join(loadings, "symbol").groupBy("window_start").agg(*weighted)
-        image = scores.join(factors, "window_start").groupBy("symbol").agg(*weighted).toArrow().sort_by("symbol")
-        return np.column_stack([image[name].to_numpy() for name in names])
-
-    if not statistics.count:
-        return statistics.rows.select("symbol", "return_count", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
-    value, vector = _leading_eigenpair(multiply, statistics.count)
-    loadings = symbols.append_column("loading", pa.array(vector * np.sign(vector[np.abs(vector).argmax()])))
-    # Standardised returns have a mean square of 1, so the matrix's trace is the number of returns.
-    share = float(value) / pc.sum(symbols["return_count"]).as_py()
-    return spark.createDataFrame(loadings).withColumn("explained_share", F.lit(share))

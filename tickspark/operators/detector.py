@@ -153,3 +153,9 @@ def anomalies(scores: DataFrame, rule: Rule = DEFAULT_RULE, keep: Sequence[str]
 def rolling_anomalies(candles: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Anomalies by the rolling baseline."""
     return anomalies(rolling_scores(candles, rule), rule)
+
+
+def latest_anomalies(candles: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Anomalies by the latest baseline, as if all candles had changed in one batch."""
+    usable = scorable(candles)
+    return anomalies(score_against(usable, latest_baselines(newest_candles(usable, rule.lookback)), rule), rule)

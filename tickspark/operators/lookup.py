@@ -22,11 +22,11 @@ class Lookup:
     hot group is still shared by many tasks.
     """
 
-    def __init__(self, rows: DataFrame, path: str | None = None):
+    def __init__(self, rows: DataFrame, slot: str | None = None):
         texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
         width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(0))
         self.rows, size = materialize_measured(
-            rows, path, count=F.count("*"), bytes=F.sum(width + _BYTES_PER_FIELD * len(rows.columns))
+            rows, slot, count=F.count("*"), bytes=F.sum(width + _BYTES_PER_FIELD * len(rows.columns))
         )
         self.count = size["count"]
         self._fits = (size["bytes"] or 0) <= BROADCAST_BYTES

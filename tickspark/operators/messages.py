@@ -17,6 +17,7 @@ TRADE_COLUMNS = ("symbol", "price", "quantity", "trade_timestamp")
 
 # Messages carry no trade id, so their position in the topic breaks ties in time.
 MESSAGE_ORDER = ("trade_timestamp", *TOPIC_POSITION)
+APPEND_ORDER = ("appended_at", *TOPIC_POSITION)
 
 _OFFSET_BITS = 48
 

@@ -14,6 +14,11 @@ def multi_resolution_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.candles_at_widths(read_table(spark, data_dir, STORED_CANDLES))
 
 
+def hour_candle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candle's place in its hour from both ends, to trace an hourly open or close back to its minute."""
+    return candles.hour_positions(read_table(spark, data_dir, STORED_CANDLES))
+
+
 def gap_filled_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse candles as a regular minute series, with the last close carried forward for up to an hour."""
     return candles.fill_gaps(read_table(spark, data_dir, STORED_CANDLES))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickspark.operators import comovement, patterns, valuation
+from tickspark.operators import comovement, factor, patterns, valuation
 from tickspark.sources.recording import read_table
 from tickspark.sources.tables import RAW_TICKS, STORED_CANDLES, TRADING_PAIRS
 
@@ -36,7 +36,7 @@ def comoving_symbol_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leading_market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common factor behind all symbols' returns, with each symbol's loading on it."""
-    return comovement.leading_factor(read_table(spark, data_dir, STORED_CANDLES))
+    return factor.leading_factor(read_table(spark, data_dir, STORED_CANDLES))
 
 
 def similar_price_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

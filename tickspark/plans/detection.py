@@ -35,6 +35,11 @@ def rolling_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     return detector.rolling_scores(read_table(spark, data_dir, STORED_CANDLES))
 
 
+def backlog_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live detector would flag if all candles arrived in one batch, as after an outage or a full replay."""
+    return detector.latest_anomalies(read_table(spark, data_dir, STORED_CANDLES))
+
+
 def detector_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts other lookbacks and thresholds would have raised over the whole history."""
     return tuning.sweep_rules(read_table(spark, data_dir, STORED_CANDLES))

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
+_RUN_FOLDER = f"tickspark/run-{uuid.uuid4().hex}"
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -71,30 +73,38 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(_single_machine_scratch().name).as_uri()
 
 
+def unique_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
+def _own_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{name}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Return an unused path in the shared folder."""
-    return f"{shared_folder(spark)}/tickspark/{purpose}-{uuid.uuid4().hex}"
+    """Return an unused path in this process's own part of the shared folder."""
+    return _own_path(spark, unique_name(purpose))
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write rows to shared storage and read them back.
+def materialize(rows: DataFrame, slot: str | None = None) -> DataFrame:
+    """Write rows to this process's part of the shared folder and read them back.
 
-    The result has no lineage, survives the loss of any executor and gives the planner its true size.
-    An endless job passes a ``path`` from :func:`new_folder` again and again, so that tables don't pile up.
+    The result has no lineage, survives the loss of any executor and gives the planner its true size. An
+    endless job names a ``slot``, whose earlier table the new one replaces, so that tables don't pile up.
     """
     spark = rows.sparkSession
-    path = path or new_folder(spark, "table")
+    path = _own_path(spark, slot or unique_name("table"))
     rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(
-    rows: DataFrame, path: str | None = None, **measures: Column
+    rows: DataFrame, slot: str | None = None, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also return aggregates that were taken during the write."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    return materialize(observed, path), observation.get
+    return materialize(observed, slot), observation.get
 
 
 @contextmanager

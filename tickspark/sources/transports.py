@@ -8,12 +8,13 @@ import urllib.error
 import urllib.request
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from tickspark.session import materialize
+from tickspark.session import materialize, unique_name
 from tickspark.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
@@ -55,12 +56,13 @@ class WebhookTransport(Transport):
     An alert that still fails is not returned, so it stays pending.
     """
 
-    url: str
+    url: str = field(repr=False)
     attempts: int = 3
     timeout_seconds: float = 10.0
     pause_seconds: float = 1.0
     connections: int = 4
     post: Callable[[str, str, float], None] = post_json
+    _receipts: str = field(default_factory=lambda: unique_name("receipts"), init=False, compare=False)
 
     def send(self, alerts: DataFrame) -> DataFrame:
         def accepted(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,7 +70,8 @@ class WebhookTransport(Transport):
                 yield chunk.loc[[self.deliver(body) for body in chunk["body"]], ["id"]]
 
         posts = alerts.select("id", "body").repartition(self.connections, "id").sortWithinPartitions("id")
-        return alerts.join(materialize(posts.mapInPandas(accepted, "id bigint")), "id", "left_semi")
+        receipts = materialize(posts.mapInPandas(accepted, "id bigint"), self._receipts)
+        return alerts.join(receipts, "id", "left_semi")
 
     def deliver(self, body: str) -> bool:
         """Post one body and say whether it was accepted."""
@@ -78,13 +81,13 @@ class WebhookTransport(Transport):
             try:
                 self.post(self.url, body, self.timeout_seconds)
                 return True
-            except OSError as error:
+            except (OSError, HTTPException) as error:
                 _log.warning("Webhook attempt %d of %d failed: %s", attempt + 1, self.attempts, error)
                 pause = _requested_pause(error) or self.pause_seconds * 2**attempt
         return False
 
 
-def _requested_pause(error: OSError) -> float | None:
+def _requested_pause(error: Exception) -> float | None:
     header = error.headers.get("Retry-After", "") if isinstance(error, urllib.error.HTTPError) else ""
     return float(header) if header.replace(".", "", 1).isdigit() else None
 

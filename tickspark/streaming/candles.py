@@ -6,7 +6,7 @@ touched, so writing them is a plain replacement and a replayed batch changes not
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickspark.jobs.loading import quarantine
 from tickspark.operators.candles import build_candles
 from tickspark.operators.messages import MESSAGE_ORDER, accepted, decode_messages, invalid_messages
-from tickspark.session import materialize
-from tickspark.sources.folders import Folder
+from tickspark.sources.file_store import FileStore
 from tickspark.sources.store import Store
 from tickspark.sources.tables import CANDLE_KEY, CANDLES, TRADE_MESSAGES, Table
 from tickspark.streaming.runner import Batch, Step, StreamJob, side_by_side
@@ -40,13 +39,16 @@ BATCH_AUDIT = Table(
     key=("progress", "batch", "last_appended_at"),
     time_column="last_appended_at",
 )
+_OPENING_SIZE = Table("opening_size", {"batch": "bigint", "table_rows": "bigint"}, key=("batch",))
 
 
-def running_candles(messages: DataFrame, lateness: str | None = None) -> DataFrame:
+def running_candles(
+    messages: DataFrame, lateness: str | None = None, order: Sequence[str] = MESSAGE_ORDER
+) -> DataFrame:
     """The stream of candles. Without a ``lateness``, any trade counts and no candle's state is ever released."""
     trades = accepted(decode_messages(messages))
     trades = trades.withWatermark("trade_timestamp", lateness) if lateness else trades
-    return build_candles(trades, MESSAGE_ORDER, F.max("appended_at").alias("last_appended_at"))
+    return build_candles(trades, order, F.max("appended_at").alias("last_appended_at"))
 
 
 def with_messages(candles: DataFrame, messages: DataFrame) -> DataFrame:
@@ -72,9 +74,16 @@ def quarantine_step(store: Store) -> Step:
     return lambda batch: {"rejected": quarantine(store, TRADE_MESSAGES, batch.rows, known_new=batch.is_new)}
 
 
-def candle_job(messages: DataFrame, store: Store, progress: str, *later_steps: Step, lateness: str | None = None) -> StreamJob:
+def candle_job(
+    messages: DataFrame,
+    store: Store,
+    progress: str,
+    *later_steps: Step,
+    lateness: str | None = None,
+    order: Sequence[str] = MESSAGE_ORDER,
+) -> StreamJob:
     """Keep the candle table current. After each upsert, quarantine invalid messages and run any later steps."""
-    candles = running_candles(messages, lateness).withColumn("batch_time", F.current_timestamp())
+    candles = running_candles(messages, lateness, order).withColumn("batch_time", F.current_timestamp())
     stream = with_messages(candles, invalid_messages(messages))
     return StreamJob(stream, progress, upsert_step(store), side_by_side(quarantine_step(store), *later_steps), mode="update")
 
@@ -119,11 +128,10 @@ class _AuditStep:
     def __init__(self, store: Store, progress: str):
         self._store = store
         self._progress = progress
-        self._opening = Folder(store.spark, progress) / "opening_size"
+        self._saved = FileStore(store.spark, progress)
         self._table_rows = 0
         store.create(BATCH_AUDIT)
-        if not (self._opening / "_SUCCESS").exists():
-            materialize(store.read(CANDLES).agg(F.count("*").alias("table_rows")), self._opening.path)
+        self._saved.append(_OPENING_SIZE, store.read(CANDLES).selectExpr("-1 AS batch", "count(*) AS table_rows"))
 
     def __call__(self, batch: Batch) -> dict[str, int]:
         before = self._table_rows if batch.is_new else self._size_before(batch)
@@ -142,9 +150,9 @@ class _AuditStep:
         return {"inserted": self._table_rows - before}
 
     def _size_before(self, batch: Batch) -> int:
-        earlier = self._store.read(BATCH_AUDIT).where((F.col("progress") == self._progress) & (F.col("batch") < batch.number))
-        opening = self._store.spark.read.schema("table_rows bigint").parquet(self._opening.path)
-        return earlier.select("table_rows").union(opening).agg(F.max("table_rows")).first()[0]
+        audit = self._store.read(BATCH_AUDIT).where(F.col("progress") == self._progress)
+        sizes = audit.select(*_OPENING_SIZE.columns).union(self._saved.read(_OPENING_SIZE))
+        return sizes.where(F.col("batch") < batch.number).agg(F.max_by("table_rows", "batch")).first()[0]
 
 
 def audited_candle_job(messages: DataFrame, store: Store, progress: str, *later_steps: Step) -> StreamJob:

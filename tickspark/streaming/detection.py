@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +25,9 @@ from tickspark.operators.detector import (
     score_against,
 )
 from tickspark.operators.lookup import Lookup
+from tickspark.operators.messages import MESSAGE_ORDER
 from tickspark.operators.ticks import TICK_ORDER, complete_ticks
-from tickspark.session import materialize, new_folder
+from tickspark.session import concurrently, materialize, unique_name
 from tickspark.sources.store import Store, rows_per_day
 from tickspark.sources.tables import CANDLE_KEY, CANDLES, Table
 from tickspark.sources.transports import Transport
@@ -77,7 +80,7 @@ class LiveDetector:
         self._clock = clock
         self._log = AnomalyLog(store)
         self._outbox = Outbox(store)
-        self._scratch = new_folder(store.spark, "detector")
+        self._scratch = unique_name("detector")
         self._newest: DataFrame | None = None
         self._all_delivered = False
 
@@ -89,10 +92,9 @@ class LiveDetector:
 
         scores = score_against(changed, latest_baselines(self._newest), self._rule)
         found = anomalies(scores, self._rule, keep=["detected_at"])
-        if self._once_per_candle:
-            recorded = self._log.record(found, FLAGGED_CANDLE, path=f"{self._scratch}/entries")
-        else:
-            recorded = self._log.record(found, DETECTION, known_new=batch.is_new, path=f"{self._scratch}/entries")
+        same = FLAGGED_CANDLE if self._once_per_candle else DETECTION
+        known_new = batch.is_new and not self._once_per_candle
+        recorded = self._log.record(found, same, known_new=known_new, slot=f"{self._scratch}/entries")
         due = recorded.entries.where(F.col("detected_at") == F.col("logged_at"))
         counts = {"anomalies": recorded.added, "alerts": self._outbox.queue(due, known_new=batch.is_new)}
 
@@ -104,12 +106,19 @@ class LiveDetector:
         return counts
 
 
-def alerting_job(messages: DataFrame, store: Store, progress: str, lateness: str | None = None, **detector) -> StreamJob:
-    """The whole streaming job: upsert candles, then log anomalies and alert. Takes :class:`LiveDetector`'s settings."""
-    return candle_job(messages, store, progress, LiveDetector(store, **detector), lateness=lateness)
+def alerting_job(
+    messages: DataFrame,
+    store: Store,
+    progress: str,
+    lateness: str | None = None,
+    order: Sequence[str] = MESSAGE_ORDER,
+    **detector,
+) -> StreamJob:
+    """The whole streaming job: upsert candles, log anomalies and alert. Takes :class:`LiveDetector`'s settings."""
+    return candle_job(messages, store, progress, LiveDetector(store, **detector), lateness=lateness, order=order)
 
 
-def _ticks_in_time(ticks: DataFrame, recent: DataFrame, patience: int, scratch: str) -> DataFrame:
+def _ticks_in_time(ticks: DataFrame, recent: DataFrame, patience: int, slot: str) -> DataFrame:
     """The ticks that arrived before any tick of their symbol that lies ``patience`` minutes ahead.
 
     This needs no pass over a symbol's ticks in order: a minute is closed by the lowest id among the later
@@ -119,10 +128,37 @@ def _ticks_in_time(ticks: DataFrame, recent: DataFrame, patience: int, scratch:
     arrivals = ticks.select(*CANDLE_KEY, "id").unionByName(from_earlier_batches).groupBy(*CANDLE_KEY).agg(F.min("id").alias("id"))
     later = Window.partitionBy("symbol").orderBy(-bucket_number("window_start", MINUTE))
     closed_by = F.min("id").over(later.rangeBetween(Window.unboundedPreceding, -patience))
-    closings = Lookup(arrivals.select(*CANDLE_KEY, closed_by.alias("closed_by")), path=scratch)
+    closings = Lookup(arrivals.select(*CANDLE_KEY, closed_by.alias("closed_by")), slot)
     return closings.joined_to(ticks, CANDLE_KEY).where(F.col("closed_by").isNull() | (F.col("id") < F.col("closed_by")))
 
 
+def _merged_candles(ticks: DataFrame, recent: DataFrame) -> DataFrame:
+    """The carried candles with the ticks added in. ``was_held`` marks those that were carried."""
+    parts = _RECENT_CANDLES.conform(ticks.withColumnsRenamed({"price": "close_price", "quantity": "volume"}))
+    last = F.max(F.struct(*TICK_ORDER, "close_price"))
+    return (
+        parts.withColumn("was_held", F.lit(False))
+        .unionByName(recent.withColumn("was_held", F.lit(True)))
+        .groupBy(*CANDLE_KEY)
+        .agg(
+            *(last[name].alias(name) for name in (*TICK_ORDER, "close_price")),
+            F.sum("volume").alias("volume"),
+            F.max("was_held").alias("was_held"),
+        )
+    )
+
+
+def _newly_finished(scores: DataFrame, candles: DataFrame, patience: int) -> DataFrame:
+    """The scores of the candles that their symbol's newest minute has passed in this batch."""
+    fronts = candles.groupBy("symbol").agg(
+        F.max("window_start").alias("front"),
+        F.max(F.when(F.col("was_held"), F.col("window_start"))).alias("earlier_front"),
+    )
+    finishes_at = shifted("window_start", patience * MINUTE)
+    was_open = F.col("earlier_front").isNull() | (finishes_at > F.col("earlier_front"))
+    return scores.join(fronts, "symbol").where(was_open & (finishes_at <= F.col("front")))
+
+
 def finished_candle_detector(
     ticks: DataFrame, store: Store, progress: str, rule: Rule = DEFAULT_RULE, lateness_minutes: int = 2
 ) -> StreamJob:
@@ -134,29 +170,20 @@ def finished_candle_detector(
     """
     store.create(FINISHED_CANDLE_ANOMALIES)
     carried = CarriedTable(store.spark, progress, _RECENT_CANDLES)
-    scratch = new_folder(store.spark, "finished-candles")
+    scratch = unique_name("finished-candles")
     patience = lateness_minutes + 1
 
     def write(batch: Batch) -> dict[str, int]:
         recent = carried.before(batch)
-        fresh = _ticks_in_time(batch.rows, recent, patience, f"{scratch}/closings")
-        parts = _RECENT_CANDLES.conform(fresh.withColumnsRenamed({"price": "close_price", "quantity": "volume"}))
-        last = F.max(F.struct(*TICK_ORDER, "close_price"))
-        candles = materialize(
-            parts.withColumn("was_held", F.lit(False))
-            .unionByName(recent.withColumn("was_held", F.lit(True)))
-            .groupBy(*CANDLE_KEY)
-            .agg(*(last[name].alias(name) for name in (*TICK_ORDER, "close_price")), F.sum("volume").alias("volume"), F.max("was_held").alias("was_held")),
-            f"{scratch}/candles",
-        )
-        fronts = candles.groupBy("symbol").agg(
-            F.max("window_start").alias("front"), F.max(F.when(F.col("was_held"), F.col("window_start"))).alias("earlier_front")
+        in_time = _ticks_in_time(batch.rows, recent, patience, f"{scratch}/closings")
+        candles = materialize(_merged_candles(in_time, recent), f"{scratch}/candles")
+        found = anomalies(_newly_finished(rolling_scores(candles, rule), candles, patience), rule)
+        found, _ = concurrently(
+            store.spark,
+            lambda: materialize(found, f"{scratch}/found"),
+            lambda: carried.save(batch, newest_candles(candles, rule.lookback - 1 + patience)),
         )
-        finishes_at = shifted("window_start", patience * MINUTE)
-        just_finished = (finishes_at <= F.col("front")) & ~F.coalesce(finishes_at <= F.col("earlier_front"), F.lit(False))
-        found = anomalies(rolling_scores(candles, rule).join(fronts, "symbol").where(just_finished), rule)
-        carried.save(batch, newest_candles(candles, rule.lookback - 1 + patience))
-        return {"anomalies": store.append(FINISHED_CANDLE_ANOMALIES, materialize(found, f"{scratch}/found"), known_new=batch.is_new)}
+        return {"anomalies": store.append(FINISHED_CANDLE_ANOMALIES, found, known_new=batch.is_new)}
 
     stream = complete_ticks(ticks).withColumn("window_start", bucket_start("trade_timestamp", MINUTE))
     return StreamJob(stream, progress, write, cache=False)

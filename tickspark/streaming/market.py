@@ -9,7 +9,7 @@ from tickspark.functions.amounts import AMOUNT, TOTAL, notional, ratio
 from tickspark.functions.clock import DAY, SECOND, bucket_number, utc_day
 from tickspark.operators.runs import across_days, daily_runs, near_midnight
 from tickspark.operators.ticks import TICK_ORDER, complete_ticks, positive_ticks
-from tickspark.session import materialize, new_folder
+from tickspark.session import materialize, unique_name
 from tickspark.sources.store import Store, rows_per_day
 from tickspark.sources.tables import CANDLE_KEY, Table
 from tickspark.streaming.runner import Batch, StreamJob
@@ -68,7 +68,7 @@ def sliding_vwap_job(
 def ticker_job(ticks: DataFrame, store: Store, progress: str) -> StreamJob:
     """Keep one row per symbol with its last trade and that UTC day's figures. An earlier day never replaces it."""
     store.create(TICKER)
-    scratch = new_folder(store.spark, "ticker")
+    slot = unique_name("ticker")
     position = F.struct(*TICK_ORDER)
     days = complete_ticks(ticks).groupBy("symbol", utc_day("trade_timestamp").alias("day")).agg(
         F.max("trade_timestamp").alias("last_at"),
@@ -86,11 +86,24 @@ def ticker_job(ticks: DataFrame, store: Store, progress: str) -> StreamJob:
         shown = store.read(TICKER).select("symbol", F.col("last_at").alias("shown_at"))
         latest = batch.rows.groupBy("symbol").agg(*figures).join(shown, "symbol", "left")
         current = latest.where(F.col("shown_at").isNull() | (F.col("last_at") >= F.col("shown_at")))
-        return {"symbols": store.upsert(TICKER, materialize(current, scratch))}
+        return {"symbols": store.upsert(TICKER, materialize(current, slot))}
 
     return StreamJob(days, progress, write, mode="update", cache=False)
 
 
+def _tick_spans(ticks: DataFrame, pause: int) -> DataFrame:
+    """Ticks reduced to cells no longer than the pause. Those of a cell always share a run."""
+    cell = (bucket_number("trade_timestamp", width) for width in (DAY, pause))
+    return ticks.groupBy("symbol", *cell).agg(
+        F.min("trade_timestamp").alias("first_at"),
+        F.max("trade_timestamp").alias("last_at"),
+        F.count("*").alias("trade_count"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.sum("quantity").alias("volume"),
+    )
+
+
 def burst_job(ticks: DataFrame, store: Store, progress: str, pause: int = BURST_PAUSE) -> StreamJob:
     """Keep the table of all runs of ticks without a longer pause, from which :func:`trade_bursts` reads.
 
@@ -101,25 +114,15 @@ def burst_job(ticks: DataFrame, store: Store, progress: str, pause: int = BURST_
 
     def write(batch: Batch) -> dict[str, int]:
         stamp = f"{progress}#{batch.number}"
-        days = set(rows_per_day(batch.rows, "trade_timestamp"))
+        due, days = batch.rows, list(rows_per_day(batch.rows, "trade_timestamp"))
         if not batch.is_new:
-            days -= set(rows_per_day(store.read(TICK_RUNS, list(days)).where(F.col("written_by") == stamp), "first_at"))
-        # Ticks in a cell no longer than the pause always share a run, so cells are reduced before the shuffle.
-        cells = (
-            batch.rows.where(utc_day("trade_timestamp").isin([F.lit(day).cast("date") for day in days]))
-            .groupBy("symbol", bucket_number("trade_timestamp", DAY), bucket_number("trade_timestamp", pause))
-            .agg(
-                F.min("trade_timestamp").alias("first_at"),
-                F.max("trade_timestamp").alias("last_at"),
-                F.count("*").alias("trade_count"),
-                F.max("price").alias("high_price"),
-                F.min("price").alias("low_price"),
-                F.sum("quantity").alias("volume"),
-            )
-        )
-        held = store.read(TICK_RUNS, list(days)).drop("written_by")
-        runs = daily_runs(cells.select(*held.columns).unionByName(held), ["symbol"], pause, _RUN_FOLDS)
-        store.replace(TICK_RUNS, runs.withColumn("written_by", F.lit(stamp)), list(days))
+            done = rows_per_day(store.read(TICK_RUNS, days).where(F.col("written_by") == stamp), "first_at")
+            due = due.where(~utc_day("trade_timestamp").cast("string").isin(*done))
+            days = [day for day in days if day not in done]
+        held = store.read(TICK_RUNS, days).drop("written_by")
+        spans = _tick_spans(due, pause).select(*held.columns).unionByName(held)
+        runs = daily_runs(spans, ["symbol"], pause, _RUN_FOLDS)
+        store.replace(TICK_RUNS, runs.withColumn("written_by", F.lit(stamp)), days)
         return {"days": len(days)}
 
     return StreamJob(complete_ticks(ticks), progress, write, cache=False)

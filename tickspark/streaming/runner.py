@@ -6,13 +6,14 @@ import logging
 from collections import ChainMap, deque
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickspark.session import cached, concurrently, materialize, overridden
+from tickspark.session import cached, concurrently, overridden
+from tickspark.sources.file_store import FileStore
 from tickspark.sources.folders import Folder
 from tickspark.sources.tables import Table
 
@@ -110,24 +111,21 @@ class StreamJob:
 class CarriedTable:
     """Rows that each batch hands to the next, kept with the stream's progress.
 
-    Batches write to two folders in turn, so a replayed batch still finds what it started from.
+    Batches write to two tables in turn, so a replayed batch still finds what it started from.
     """
 
     def __init__(self, spark: SparkSession, progress: str, table: Table):
-        self._spark = spark
-        self._folder = f"{progress}/{table.name}"
-        self._table = table
+        self._store = FileStore(spark, progress)
+        self._versions = [replace(table, name=f"{table.name}_{turn}", time_column=None) for turn in ("even", "odd")]
 
     def before(self, batch: Batch) -> DataFrame:
-        if batch.number == 0:
-            return self._table.empty(self._spark)
-        return self._spark.read.schema(self._table.schema).parquet(self._slot(batch.number - 1))
+        version = self._versions[(batch.number - 1) % 2]
+        return self._store.read(version) if batch.number else version.empty(self._store.spark)
 
     def save(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        return materialize(self._table.conform(rows), self._slot(batch.number))
-
-    def _slot(self, number: int) -> str:
-        return f"{self._folder}/{number % 2}"
+        version = self._versions[batch.number % 2]
+        self._store.replace(version, rows)
+        return self._store.read(version)
 
 
 def progress_folder(spark: SparkSession, root: str, *, fresh: bool = False) -> str:
