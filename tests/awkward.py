@@ -17,7 +17,9 @@ from tests.support import millis, write_recording
 
 # A Thursday, when epoch weeks change, and the Sunday after, when North America changes its clocks.
 MIDNIGHTS = [datetime(2024, 3, day, tzinfo=timezone.utc) for day in (6, 7, 8, 10, 15)]
-PRICES = {"AAADOLR": 40_000, "BBBDOLR": 2_000, "CCCDOLR": 0.003, "DDDDOLR": 7, "EEEDOLR": 90, "AAABBB": 20, "FFFAAA": 0.5}
+PRICES = {
+    "AAADOLR": 40_000, "BBBDOLR": 2_000, "CCCDOLR": 0.003, "DDDDOLR": 7, "EEEDOLR": 90, "AAABBB": 20, "FFFAAA": 0.5
+}
 MISSPELT = ["aaadolr", "AAADOLR ", "ＡＡＡＤＯＬＲ", 'A"\\\n😀', ""]
 PAIRS = [
     *((symbol, symbol[:3], symbol[3:], symbol != "EEEDOLR") for symbol in PRICES),
@@ -37,20 +39,31 @@ def _sometimes(chance: random.Random, value, *others):
 
 
 def _candles(chance: random.Random) -> list[tuple]:
-    minutes = [midnight + timedelta(minutes=step) for midnight in MIDNIGHTS for step in range(-30, 30) if step not in (11, 12)]
+    minutes = [
+        midnight + timedelta(minutes=step) for midnight in MIDNIGHTS for step in range(-30, 30) if step not in (11, 12)
+    ]
     market = [chance.gauss(0, 0.002) for _ in minutes]
     rows = []
     for symbol, price in {**PRICES, "AAADOLR2": 40_010}.items():
         for start, move in zip(minutes, market):
             opening, price = price, price * math.exp(move * (symbol != "DDDDOLR") + chance.gauss(0, 0.001))
-            values = [opening, max(opening, price) * 1.001, min(opening, price) * 0.999, price, chance.lognormvariate(2, 1)]
+            values = [
+                opening, max(opening, price) * 1.001, min(opening, price) * 0.999, price, chance.lognormvariate(2, 1)
+            ]
             if chance.random() < 0.9:
-                rows.append((symbol, start, *(_sometimes(chance, value, None, 0, -value, value * 10) for value in values)))
+                rows.append(
+                    (symbol, start, *(_sometimes(chance, value, None, 0, -value, value * 10) for value in values))
+                )
     rows += [("PEGDOLR", start, 1, 1.0001, 1, chance.choice([1, 1, 1, 1, 1.0001]), 5) for start in minutes]
     rows += [("FLATDOLR", start, 0.1, 0.1, 0.1, 0.1, 0.3) for start in minutes[:90]]
     for symbol in [*MISSPELT, "GGGFFF", "FFFGGG", "XXXYYY"]:
-        rows += [(symbol, start, 3, 4, 2, chance.uniform(2, 4), chance.randint(1, 9)) for start in chance.sample(minutes, 9)]
-    rows += [("BBBDOLR", start + timedelta(seconds=30), 2e3, 2e3, 2e3, chance.uniform(1990, 2010), 3) for start in minutes[25:35]]
+        rows += [
+            (symbol, start, 3, 4, 2, chance.uniform(2, 4), chance.randint(1, 9)) for start in chance.sample(minutes, 9)
+        ]
+    rows += [
+        ("BBBDOLR", start + timedelta(seconds=30), 2e3, 2e3, 2e3, chance.uniform(1990, 2010), 3)
+        for start in minutes[25:35]
+    ]
     return rows
 
 
@@ -64,7 +77,9 @@ def _trades(chance: random.Random, count: int, midnights: list[datetime]) -> lis
         price = round(PRICES.get(symbol, 50) * chance.uniform(0.999, 1.001), 8)
         quantity = chance.choice([0.25, round(chance.lognormvariate(0, 2), 8)])
         delay = _sometimes(chance, chance.randint(0, 900_000), -5_000_000, 120_000_000, 400_000_000, 90_000_000_000)
-        row = (symbol, _sometimes(chance, price, 0, price * 10, price / 10), _sometimes(chance, quantity, 0, -1), traded)
+        row = (
+            symbol, _sometimes(chance, price, 0, price * 10, price / 10), _sometimes(chance, quantity, 0, -1), traded
+        )
         rows += [(*row, traded + timedelta(microseconds=delay))] * _sometimes(chance, 1, 2, 3)
     return sorted(rows, key=lambda row: row[-1])
 
@@ -86,7 +101,9 @@ def _messages(chance: random.Random) -> list[tuple]:
             "quantity": _sometimes(chance, f"{quantity:.8f}", None, [1], "2e-3"),
             "timestamp": _sometimes(chance, millis(traded), str(millis(traded)), 1.5, 10**15, None),
         }
-        fields = _sometimes(chance, fields, dict(reversed(fields.items())), {"Symbol": "X", **fields, "extra": {"price": 1}})
+        fields = _sometimes(
+            chance, fields, dict(reversed(fields.items())), {"Symbol": "X", **fields, "extra": {"price": 1}}
+        )
         partition = chance.choice(list(offsets))
         offsets[partition] += _sometimes(chance, 1, 2, 70_000)
         rows.append((partition, offsets[partition], appended, _sometimes(chance, json.dumps(fields), *BROKEN_TEXTS)))
@@ -97,7 +114,9 @@ def _frames(chance: random.Random) -> list[tuple]:
     rows, trade_ids = [], {}
     for index, (symbol, price, quantity, traded, received) in enumerate(_trades(chance, 1_200, MIDNIGHTS[1:3])):
         trade_id = trade_ids[symbol] = trade_ids.get(symbol, 65_500) + _sometimes(chance, 1, 0, -40, 3, 200_000)
-        data = {"e": "trade", "E": millis(received), "s": symbol, "t": trade_id, "p": f"{price:.8f}", "q": f"{quantity:.8f}"}
+        data = {
+            "e": "trade", "E": millis(received), "s": symbol, "t": trade_id, "p": f"{price:.8f}", "q": f"{quantity:.8f}"
+        }
         data |= {"b": trade_id // 4, "a": trade_id // 3, "T": millis(traded), "m": chance.random() < 0.5, "M": True}
         key = chance.choice(list(data))
         data = _sometimes(chance, data, None, [1], "x", {**data, "e": "depth", "b": [["1", "2"]]})
@@ -112,25 +131,33 @@ def _updates(chance: random.Random) -> list[tuple]:
     rows = []
     for step in range(240):
         now = MIDNIGHTS[4] + timedelta(minutes=20, seconds=20 * step)
-        batch = (step * 29 - 1_000, now - timedelta(hours=_sometimes(chance, 0, 5)))
+        batch = (step * 129 - 5_000, now - timedelta(hours=_sometimes(chance, 0, 5)))
         for symbol in chance.sample(["AAADOLR", "BBBDOLR", "PEGDOLR", "NEWDOLR", "AAADOLR ", None], 3):
             lags = range(30) if step == 100 else {0, _sometimes(chance, 0, 1, 25, 9 * 24 * 60)}
             for lag in lags:
                 close = chance.choice([1, 1, 1, 1.0001]) if symbol == "PEGDOLR" else round(chance.gauss(2_000, 3), 2)
-                values = (_sometimes(chance, value, None) for value in (1, 3, 1, close, chance.choice([5, 5, 5, 7, 60])))
-                rows += [(*batch, symbol, now.replace(second=0) - timedelta(minutes=lag), *values)] * _sometimes(chance, 1, 2)
+                values = (
+                    _sometimes(chance, value, None) for value in (1, 3, 1, close, chance.choice([5, 5, 5, 7, 60]))
+                )
+                rows += [
+                    (*batch, symbol, now.replace(second=0) - timedelta(minutes=lag), *values)
+                ] * _sometimes(chance, 1, 2)
     return rows
 
 
 def _anomalies(chance: random.Random) -> list[tuple]:
     rows = []
     for index in range(700):
-        flagged = chance.choice(MIDNIGHTS) + timedelta(minutes=chance.randint(-35, 35), seconds=_sometimes(chance, 0, 30))
+        flagged = chance.choice(MIDNIGHTS) + timedelta(
+            minutes=chance.randint(-35, 35), seconds=_sometimes(chance, 0, 30)
+        )
         detected = flagged + timedelta(seconds=_sometimes(chance, chance.choice([20, 40, 60]), -0.5, 90_000.000001))
         symbol = _sometimes(chance, chance.choice(["AAADOLR", "AAADOLR", "BBBDOLR", "CCCDOLR"]), None, *MISSPELT)
         kind = _sometimes(chance, chance.choice(["price", "volume"]), None, "Price")
         score = _sometimes(chance, chance.uniform(-5, 5), None, 0, "-0.0000004", "2.0000005", "-2.0000005", 10**15)
-        rows.append((chance.randint(0, 9) * 1_000 + index, symbol, detected, kind, score, _sometimes(chance, flagged, None)))
+        rows.append(
+            (chance.randint(0, 9) * 1_000 + index, symbol, detected, kind, score, _sometimes(chance, flagged, None))
+        )
     return rows
 
 

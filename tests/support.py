@@ -71,7 +71,9 @@ def write_recording(folder: Path, **rows: Iterable[Sequence]) -> str:
 
 def flat_candles(symbol: str, closes: Iterable, volume=1, first_minute: int = 0) -> list[tuple]:
     """One candle per minute, each with all four prices equal."""
-    return [(symbol, at(first_minute + index), close, close, close, close, volume) for index, close in enumerate(closes)]
+    return [
+        (symbol, at(first_minute + index), close, close, close, close, volume) for index, close in enumerate(closes)
+    ]
 
 
 def message(offset: int, symbol: str, price, quantity, traded: datetime, appended: datetime | None = None) -> tuple:

@@ -29,13 +29,17 @@ def test_from_frames_to_alerts_and_tested_models(spark, run, tmp_path, awkward_d
     pairs = f"{awkward_dir}/trading_pairs.parquet"
 
     assert run("init") == 0
-    assert run("publish", "--frames", frames, "--pairs", pairs, "--topic", topic, "--progress", tmp_path / "publish", "--once") == 0
+    assert run(
+        "publish", "--frames", frames, "--pairs", pairs, "--topic", topic, "--progress", tmp_path / "publish", "--once"
+    ) == 0
     assert run("stream", "--topic", topic, "--progress", tmp_path / "stream", "--once") == 0
     assert run("models", "all") == 0
     hours = query_recording(awkward_dir, specification("frames_to_hourly_report")).select(list(HOURLY_CANDLES.columns))
     assert_same_rows(store.read(HOURLY_CANDLES).toArrow(), hours)
     assert run("deliver") == 0
-    assert rows_of(FolderTransport(spark, str(tmp_path / "hook")).received(), "id") == rows_of(store.read(ANOMALIES), "id") != []
+    assert rows_of(
+        FolderTransport(spark, str(tmp_path / "hook")).received(), "id"
+    ) == rows_of(store.read(ANOMALIES), "id") != []
 
     streamed = rows_of(store.read(CANDLES))
     assert run("archive", "--topic", topic, "--progress", tmp_path / "archive", "--once") == 0
@@ -52,7 +56,10 @@ def test_a_failed_model_test_sets_the_exit_status(run, awkward_dir):
 
 def test_a_plan_is_run_by_name(spark, run, tmp_path, awkward_dir):
     assert run("run", "daily_top_movers", "--recording", awkward_dir, "--result", tmp_path / "result") == 0
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")).toArrow(), query_recording(awkward_dir, specification("daily_top_movers")))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "result")).toArrow(),
+        query_recording(awkward_dir, specification("daily_top_movers")),
+    )
 
 
 def test_the_sink_is_chosen_by_a_setting(run, monkeypatch):

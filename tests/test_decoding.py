@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows_of
-from tickspark.operators.frames import parse_frames
+from tickspark.operators.frames import FRAME_KEYS, parse_frames
 from tickspark.operators.messages import TRADE_COLUMNS, decode_messages, encode_ticks, invalid_messages, tick_id
 from tickspark.sources.tables import FEED_FRAMES, RAW_TICKS, TRADE_MESSAGES
 
@@ -45,7 +45,10 @@ REASONS = [
     (payload().replace("symbol", "Symbol"), "missing_symbol"),
     (payload(symbol="12"), "missing_symbol"),
     (payload(symbol="null", price="null"), "missing_symbol"),
-    *((payload(price=text), "bad_price") for text in ('"NaN"', '""', '"1,5"', '"１"', '"1e20"', '"1e-999999999"', "true", "[1]")),
+    *(
+        (payload(price=text), "bad_price")
+        for text in ('"NaN"', '""', '"1,5"', '"１"', '"1e20"', '"1e-999999999"', "true", "[1]")
+    ),
     (payload(price='"99999999999999999999.999999995"'), "bad_price"),
     (payload(quantity="null"), "bad_quantity"),
     *((payload(timestamp=text), "bad_timestamp") for text in ('"1"', "1.0", "1e3", "253402300800000", "9" * 25, "{}")),
@@ -60,12 +63,16 @@ def test_each_payload_gets_the_first_reason_that_applies(spark):
     topic = messages(spark, [text for text, _ in REASONS])
     reasons = [reason for _, reason in rows_of(decode_messages(topic), "topic_offset", "reject_reason")]
     assert list(zip([text for text, _ in REASONS], reasons)) == REASONS
-    assert rows_of(invalid_messages(topic), "topic_offset") == [(index,) for index, (_, reason) in enumerate(REASONS) if reason]
+    assert rows_of(invalid_messages(topic), "topic_offset") == [
+        (index,) for index, (_, reason) in enumerate(REASONS) if reason
+    ]
 
 
 def test_amounts_round_half_away_from_zero_and_keep_every_digit(spark):
     topic = messages(spark, [payload(price="12345678901234567890.123456785", quantity='"-0.000000005"')])
-    assert rows_of(decode_messages(topic), "price", "quantity") == [(Decimal("12345678901234567890.12345679"), Decimal("-0.00000001"))]
+    assert rows_of(decode_messages(topic), "price", "quantity") == [
+        (Decimal("12345678901234567890.12345679"), Decimal("-0.00000001"))
+    ]
 
 
 AMOUNTS = st.integers(-(10**28) + 1, 10**28 - 1).map(lambda units: Decimal(f"{units}E-8"))
@@ -77,7 +84,10 @@ TICKS = st.lists(st.tuples(st.text(max_size=8), AMOUNTS, AMOUNTS, INSTANTS), min
 @given(TICKS)
 def test_encoding_and_decoding_give_back_the_tick(spark, ticks):
     encoded = encode_ticks(frame(spark, RAW_TICKS, [(index, *tick) for index, tick in enumerate(ticks)]))
-    expected = [(index, *tick[:3], tick[3].replace(microsecond=tick[3].microsecond // 1000 * 1000)) for index, tick in enumerate(ticks)]
+    expected = [
+        (index, *tick[:3], tick[3].replace(microsecond=tick[3].microsecond // 1000 * 1000))
+        for index, tick in enumerate(ticks)
+    ]
     # The added space takes a payload off the quick path, which must agree with the full parser.
     for topic in (encoded, encoded.withColumn("payload", F.concat(F.lit(" "), "payload"))):
         assert rows_of(decode_messages(topic), "topic_offset", *TRADE_COLUMNS) == expected
@@ -93,10 +103,21 @@ def test_small_amounts_are_written_without_an_exponent_in_either_ansi_mode(spark
 
 
 def test_frame_keys_that_differ_only_by_case_never_mix(spark):
-    data = {"M": True, "m": False, "T": 1704067200000, "t": 7, "E": 1704067260000, "e": "trade", "s": "A", "p": "1.5", "q": 2}
+    data = {
+        "M": True,
+        "m": False,
+        "T": 1704067200000,
+        "t": 7,
+        "E": 1704067260000,
+        "e": "trade",
+        "s": "A",
+        "p": "1.5",
+        "q": 2,
+    }
     texts = [json.dumps({"data": fields}) for fields in (data, {**data, "T": "1"}, {**data, "e": "Trade"}, [data])]
-    parsed = parse_frames(frame(spark, FEED_FRAMES, [(index, at(), text) for index, text in enumerate(texts)]))
-    assert rows_of(parsed, "frame_id", "status", "trade_id", "trade_time", "event_time", "buyer_is_maker", "price", "quantity") == [
+    fields = ("trade_id", "trade_time", "event_time", "buyer_is_maker", "price", "quantity")
+    parsed = parse_frames(frame(spark, FEED_FRAMES, [(index, at(), text) for index, text in enumerate(texts)]), *fields)
+    assert rows_of(parsed, "frame_id", "status", *fields) == [
         (0, "trade", 7, at(0), at(1), False, Decimal("1.5"), None),
         (1, "trade", 7, None, at(1), False, Decimal("1.5"), None),
         (2, "other_event", *[None] * 6),
@@ -104,6 +125,37 @@ def test_frame_keys_that_differ_only_by_case_never_mix(spark):
     ]
 
 
+def test_frames_of_the_usual_layout_read_the_same_as_parsed_ones(spark):
+    usual = {
+        "e": "trade",
+        "E": 1,
+        "s": "A",
+        "t": 2,
+        "p": "1.5",
+        "q": "0.00000001",
+        "b": 3,
+        "a": 4,
+        "T": 5,
+        "m": False,
+        "M": True,
+    }
+    changes = [
+        {}, {"m": True}, {"s": ""}, {"s": "t"}, {"s": ",}: Ａ"}, {"s": '"t":9,'}, {"p": "1.123456789"}, {"q": "-1.0"}
+    ]
+    changes += [{key: number} for key in "EtbaT" for number in (0, -1, 10**14, 10**18 - 1, 2**63 - 1, 2**63)]
+    texts = [
+        json.dumps({"stream": "T", "data": usual | change}, separators=separators, ensure_ascii=False)
+        for change in changes
+        for separators in ((",", ":"), (", ", ": "))
+    ]
+    frames = frame(spark, FEED_FRAMES, [(index, at(), text) for index, text in enumerate(texts)])
+    fields = [name for key, (name, *_) in FRAME_KEYS.items() if key != "e"] + ["price", "quantity", "trade_time"]
+    quick, parsed = (
+        parse_frames(frames.withColumn("frame", F.concat(F.lit(lead), "frame")), *fields) for lead in ("", " ")
+    )
+    assert rows_of(quick.drop("frame")) == rows_of(parsed.drop("frame"))
+
+
 def test_tick_ids_are_unique_and_sort_like_positions(spark):
     positions = [(0, 0), (0, 2**48 - 1), (1, 0), (2**15 - 1, 2**48 - 1), (2**15, 0), (0, 2**48), (-1, 5)]
     topic = frame(spark, TRADE_MESSAGES, [(*position, at(index), None) for index, position in enumerate(positions)])

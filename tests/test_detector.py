@@ -71,13 +71,23 @@ def test_widths_that_do_not_nest_are_refused(spark):
 @pytest.fixture(scope="module")
 def last_scores(spark):
     """Each case's last price score by both baselines. The series cross a midnight, so they span two slices."""
-    rows = [row for name, (closes, _, _) in CASES.items() for row in flat_candles(name, closes, first_minute=2 - len(closes))]
+    rows = [
+        row
+        for name, (closes, _, _) in CASES.items()
+        for row in flat_candles(name, closes, first_minute=2 - len(closes))
+    ]
     candles = frame(spark, STORED_CANDLES, rows)
     last = (F.col("anomaly_type") == "price") & (F.col("window_start") == at(1))
     baselines = detector.latest_baselines(detector.newest_candles(candles))
-    scored = {"rolling": detector.rolling_scores(candles), "latest": detector.score_against(detector.scorable(candles), baselines)}
+    scored = {
+        "rolling": detector.rolling_scores(candles),
+        "latest": detector.score_against(detector.scorable(candles), baselines),
+    }
     return {
-        baseline: (dict(rows_of(scores.where(last), "symbol", "z_score")), rows_of(detector.anomalies(scores.where(last)), "symbol"))
+        baseline: (
+            dict(rows_of(scores.where(last), "symbol", "z_score")),
+            rows_of(detector.anomalies(scores.where(last)), "symbol"),
+        )
         for baseline, scores in scored.items()
     }
 
@@ -99,7 +109,9 @@ def test_a_late_candle_is_judged_by_its_future_only_by_the_latest_baseline(spark
 
 def test_adding_a_constant_changes_no_score(spark):
     closes = [Decimal(step * step % 17) / 10**8 for step in range(30)]
-    low, high = (frame(spark, STORED_CANDLES, flat_candles("A", [close + shift for close in closes])) for shift in (0, 10**15))
+    low, high = (
+        frame(spark, STORED_CANDLES, flat_candles("A", [close + shift for close in closes])) for shift in (0, 10**15)
+    )
     columns = ("window_start", "anomaly_type", "z_score")
     assert rows_of(detector.rolling_scores(low), *columns) == rows_of(detector.rolling_scores(high), *columns)
 

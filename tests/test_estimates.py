@@ -37,11 +37,13 @@ def test_size_quantiles_are_traded_sizes_of_nearly_the_right_rank(spark, data_di
         ordered = sizes[symbol, day]
         assert count == len(ordered)
         for share, estimate in zip(sketches.SIZE_QUANTILES.values(), quantiles):
-            assert estimate in ordered[max(math.floor((share - 0.005) * count) - 1, 0) : math.ceil((share + 0.005) * count)]
+            assert estimate in ordered[
+                max(math.floor((share - 0.005) * count) - 1, 0) : math.ceil((share + 0.005) * count)
+            ]
 
 
 def test_distinct_orders_are_within_five_percent(spark, data_dir):
-    usable = "symbol IS NOT NULL AND trade_time IS NOT NULL AND buyer_order_id IS NOT NULL AND seller_order_id IS NOT NULL"
+    usable = "COLUMNS(['symbol', 'trade_time', 'buyer_order_id', 'seller_order_id']) IS NOT NULL"
     frames = f"FROM ({specification('parsed_frames')}) WHERE {usable}"
     orders = grouped(data_dir, frames, "symbol, trade_time::DATE", "[buyer_order_id, seller_order_id]", "frame_id")
     estimates = rows_of(trading.approx_distinct_orders(spark, data_dir))
@@ -57,32 +59,59 @@ def test_distinct_orders_are_within_five_percent(spark, data_dir):
 
 def test_frequent_sizes_meet_their_bounds(spark, data_dir):
     sizes = grouped(data_dir, specification("positive_ticks"), "symbol", "quantity", "id")
-    shares = {(symbol, size): count / len(all_) for (symbol,), all_ in sizes.items() if len(all_) >= 100 for size, count in Counter(all_).items()}
-    found = {(symbol, size): estimate / count for symbol, size, estimate, count in rows_of(trading.frequent_trade_sizes(spark, data_dir))}
+    shares = {
+        (symbol, size): count / len(all_)
+        for (symbol,), all_ in sizes.items()
+        if len(all_) >= 100
+        for size, count in Counter(all_).items()
+    }
+    found = {
+        (symbol, size): estimate / count
+        for symbol, size, estimate, count in rows_of(trading.frequent_trade_sizes(spark, data_dir))
+    }
     assert {key for key, share in shares.items() if share >= 0.02} <= found.keys() != set()
     assert all(shares[key] >= 0.01 and abs(share - shares[key]) <= 0.01 for key, share in found.items())
 
 
 def test_frequent_sizes_are_found_among_far_more_sizes_than_counters(spark):
     size = F.when(F.col("id") % 50 == 0, 7).when(F.col("id") % 101 == 1, 8).otherwise(F.col("id") + 100)
-    ticks = spark.range(200_000, numPartitions=5).select(F.lit("A").alias("symbol"), F.lit(1).alias("price"), size.cast("decimal(28,8)").alias("quantity"))
+    ticks = spark.range(200_000, numPartitions=5).select(
+        F.lit("A").alias("symbol"), F.lit(1).alias("price"), size.cast("decimal(28,8)").alias("quantity")
+    )
     assert rows_of(sketches.frequent_sizes(ticks)) == [("A", 7, pytest.approx(4_000, abs=2_000), 200_000)]
 
 
 def returns_by_symbol(data_dir: str) -> dict[str, tuple[list, np.ndarray]]:
-    pairs = grouped(data_dir, specification("minute_returns"), "symbol", "{'at': epoch(window_start), 'r': log_return}", "window_start")
-    return {symbol: ([row["at"] for row in rows], np.array([row["r"] for row in rows])) for (symbol,), rows in pairs.items()}
+    pairs = grouped(
+        data_dir,
+        specification("minute_returns"),
+        "symbol",
+        "{'at': epoch(window_start), 'r': log_return}",
+        "window_start",
+    )
+    return {
+        symbol: ([row["at"] for row in rows], np.array([row["r"] for row in rows])) for (symbol,), rows in pairs.items()
+    }
 
 
 @pytest.mark.parametrize(
     ("recording", "limits"),
-    [("sample_dir", {}), ("sample_dir", {"BLOCK_WIDTH": 3}), ("awkward_dir", {}), ("awkward_dir", {"IN_MEMORY_SYMBOLS": 0})],
+    [
+        ("sample_dir", {}),
+        ("sample_dir", {"BLOCK_WIDTH": 3}),
+        ("awkward_dir", {}),
+        ("awkward_dir", {"IN_MEMORY_SYMBOLS": 0}),
+    ],
 )
 def test_the_leading_factor_is_the_first_eigenvector(spark, request, monkeypatch, recording, limits):
     data_dir = request.getfixturevalue(recording)
     for name, limit in limits.items():
         monkeypatch.setattr(factor, name, limit)
-    used = {symbol: series for symbol, series in sorted(returns_by_symbol(data_dir).items()) if len(series[1]) >= 20 and np.ptp(series[1])}
+    used = {
+        symbol: series
+        for symbol, series in sorted(returns_by_symbol(data_dir).items())
+        if len(series[1]) >= 20 and np.ptp(series[1])
+    }
     minutes = sorted({minute for times, _ in used.values() for minute in times})
     scores = np.zeros((len(used), len(minutes)))
     for row, (times, returns) in zip(scores, used.values()):
@@ -106,7 +135,11 @@ def garch_walk(returns: np.ndarray, alpha, beta) -> tuple:
 
 
 def test_garch_reports_its_own_likelihood_and_beats_the_coarse_grid(spark, data_dir):
-    used = {symbol: returns for symbol, (_, returns) in returns_by_symbol(data_dir).items() if len(returns) >= 50 and returns.any()}
+    used = {
+        symbol: returns
+        for symbol, (_, returns) in returns_by_symbol(data_dir).items()
+        if len(returns) >= 50 and returns.any()
+    }
     alphas, betas = np.array([(alpha, beta) for alpha in range(20) for beta in range(20 - alpha)]).T / 20
     fits = rows_of(learning.garch_volatility_fit(spark, data_dir))
     assert [fit[0] for fit in fits] == sorted(used)
@@ -118,8 +151,14 @@ def test_garch_reports_its_own_likelihood_and_beats_the_coarse_grid(spark, data_
 
 
 def share_of_true_neighbours(data_dir: str, matches: list[tuple]) -> float:
-    """Check that all queries are answered with true distances, and return the share of matches among the nearest five."""
-    closes = grouped(data_dir, "FROM stored_candles WHERE close_price > 0", "symbol", "{'at': window_start, 'close': close_price::DOUBLE}", "window_start")
+    """Check that all queries get true distances, and return the share of matches among the nearest five."""
+    closes = grouped(
+        data_dir,
+        "FROM stored_candles WHERE close_price > 0",
+        "symbol",
+        "{'at': window_start, 'close': close_price::DOUBLE}",
+        "window_start",
+    )
     shapes, queries = {}, {}
     for (symbol,), rows in closes.items():
         stretches = sliding_window_view([row["close"] for row in rows], 20) if len(rows) >= 20 else []
@@ -129,7 +168,10 @@ def share_of_true_neighbours(data_dir: str, matches: list[tuple]) -> float:
         if (symbol, rows[-1]["at"]) in shapes:
             queries[symbol] = shapes[symbol, rows[-1]["at"]]
     owners, matrix = np.array([symbol for symbol, _ in shapes]), np.array(list(shapes.values()))
-    fifth = {symbol: np.sort(np.linalg.norm(matrix[owners != symbol] - query, axis=1))[4] for symbol, query in queries.items()}
+    fifth = {
+        symbol: np.sort(np.linalg.norm(matrix[owners != symbol] - query, axis=1))[4]
+        for symbol, query in queries.items()
+    }
 
     assert [match[:2] for match in matches] == [(symbol, place) for symbol in sorted(queries) for place in range(1, 6)]
     assert len({(symbol, other, end) for symbol, _, other, end, _ in matches}) == len(matches)
@@ -147,7 +189,9 @@ def test_with_few_symbols_the_pattern_search_is_exact(spark, data_dir):
 def test_pattern_search_among_many_symbols(spark, tmp_path, monkeypatch, queries_per_pass, exact, least_share):
     monkeypatch.setattr(patterns, "QUERIES_PER_PASS", queries_per_pass)
     walks = 1_000 + np.random.default_rng(3).normal(size=(700, 45)).cumsum(axis=1)
-    data_dir = write_recording(tmp_path, stored_candles=[row for index, walk in enumerate(walks) for row in flat_candles(f"S{index}", walk)])
+    data_dir = write_recording(
+        tmp_path, stored_candles=[row for index, walk in enumerate(walks) for row in flat_candles(f"S{index}", walk)]
+    )
     matches = rows_of(patterns.similar_patterns(read_table(spark, data_dir, STORED_CANDLES), exact=exact))
     assert share_of_true_neighbours(data_dir, matches) >= least_share
 
@@ -164,5 +208,9 @@ def test_a_drift_is_carried_through_many_nearly_empty_weeks(spark, tmp_path):
 
 
 def test_equal_returns_have_no_correlation(spark):
-    rows = flat_candles("DOUBLING", [2**step for step in range(30)]) + flat_candles("MOVING", [5 + step % 3 for step in range(30)])
-    assert rows_of(comovement.return_correlations(frame(spark, STORED_CANDLES, rows))) == [("DOUBLING", "MOVING", 29, None)]
+    rows = flat_candles("DOUBLING", [2**step for step in range(30)]) + flat_candles(
+        "MOVING", [5 + step % 3 for step in range(30)]
+    )
+    assert rows_of(comovement.return_correlations(frame(spark, STORED_CANDLES, rows))) == [
+        ("DOUBLING", "MOVING", 29, None)
+    ]

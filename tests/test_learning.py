@@ -33,11 +33,16 @@ def test_the_volume_forecast_beats_the_previous_candle(spark, sample_dir, tmp_pa
         QUALIFY row_number() OVER history > 5 AND {AFTER_CUT}
     """
     assert_same_rows(forecasts.drop_columns("predicted"), query_recording(sample_dir, examples))
-    errors = {name: np.sqrt(np.mean((forecasts[name].to_numpy() - forecasts["actual"].to_numpy()) ** 2)) for name in ("predicted", "naive")}
+    errors = {
+        name: np.sqrt(np.mean((forecasts[name].to_numpy() - forecasts["actual"].to_numpy()) ** 2))
+        for name in ("predicted", "naive")
+    }
     assert errors["predicted"] <= 0.9 * errors["naive"]
 
     metrics = rows_of(FileStore(spark, str(tmp_path)).read(learning.MODEL_METRICS), "metric", "value", "model_path")
-    assert [metric[:2] for metric in metrics] == [(f"{name}_rmse", pytest.approx(errors[name])) for name in sorted(errors)]
+    assert [metric[:2] for metric in metrics] == [
+        (f"{name}_rmse", pytest.approx(errors[name])) for name in sorted(errors)
+    ]
     assert LinearRegressionModel.load(metrics[0][2]).numFeatures == 5
 
 
@@ -61,9 +66,14 @@ def test_early_warnings_rank_anomalies_above_other_candles(spark, sample_dir, tm
 def test_an_estimate_reads_nothing_of_its_own_minute_or_later(spark, awkward_dir, tmp_path, fit, estimate):
     candles = read_table(spark, awkward_dir, STORED_CANDLES)
     moment = F.timestamp_seconds(F.lit(1_710_460_800))
-    altered = candles.withColumns({name: F.when(F.col("window_start") >= moment, F.col(name) / 2).otherwise(F.col(name)) for name in OHLCV})
+    altered = candles.withColumns(
+        {name: F.when(F.col("window_start") >= moment, F.col(name) / 2).otherwise(F.col(name)) for name in OHLCV}
+    )
     before, after = (
-        fit(STORED_CANDLES.conform(rows), str(tmp_path / name)).rows.where(F.col("window_start") <= moment).select("symbol", "window_start", estimate).toArrow()
+        fit(STORED_CANDLES.conform(rows), str(tmp_path / name))
+        .rows.where(F.col("window_start") <= moment)
+        .select("symbol", "window_start", estimate)
+        .toArrow()
         for name, rows in (("before", candles), ("after", altered))
     )
     assert before.num_rows > 100
@@ -105,7 +115,10 @@ def test_a_wide_candle_with_an_ordinary_close_and_volume_ranks_first(spark, tmp_
     closes, volumes = 100 + chance.normal(0, 0.1, 400), chance.lognormal(0, 0.3, 400)
     widths = 0.1 * volumes * chance.lognormal(0, 0.1, 400)
     closes[250], volumes[250], widths[250] = 100, 1, 5
-    rows = [("A", at(index), close, close + width, close - width, close, volume) for index, (close, width, volume) in enumerate(zip(closes, widths, volumes))]
+    rows = [
+        ("A", at(index), close, close + width, close - width, close, volume)
+        for index, (close, width, volume) in enumerate(zip(closes, widths, volumes))
+    ]
     ranked = rank_missed_outliers(frame(spark, STORED_CANDLES, rows), str(tmp_path / "model"), top=3).rows
     assert rows_of(ranked, "place", "window_start")[0] == (1, at(250))
     assert ranked.count() == 3

@@ -45,21 +45,30 @@ def test_results_hold_beyond_every_size_limit(spark, awkward_dir, tiny_limits, n
 
 def test_a_third_of_all_ticks_at_one_instant_is_sliced_exactly(spark, tiny_limits):
     chance = random.Random(1)
-    times = [at(90) if index % 3 == 0 else at(seconds=chance.choice([3, 70, 9_000]) * chance.random()) for index in range(300)]
-    ticks = frame(spark, RAW_TICKS, [(index, chance.choice("AAAB"), index, index % 7, time) for index, time in enumerate(times)])
+    times = [
+        at(90) if index % 3 == 0 else at(seconds=chance.choice([3, 70, 9_000]) * chance.random())
+        for index in range(300)
+    ]
+    ticks = frame(
+        spark, RAW_TICKS, [(index, chance.choice("AAAB"), index, index % 7, time) for index, time in enumerate(times)]
+    )
     sliced = Series.of_ticks(ticks)
     sliced = Series(session.materialize(sliced.rows), sliced.keys, sliced.order, sliced.slices)
     whole = Window.partitionBy("symbol").orderBy("trade_timestamp", "id")
 
     assert sliced.rows.groupBy(*sliced.group).count().agg(F.max("count")).first()[0] <= 8
     third_before = sliced.own_rows(sliced.with_lead_in(3).withColumn("seen", F.lag("price", 3).over(sliced.window)))
-    assert rows_of(third_before, "id", "seen") == rows_of(ticks.select("id", F.lag("price", 3).over(whole).alias("seen")))
+    assert rows_of(third_before, "id", "seen") == rows_of(
+        ticks.select("id", F.lag("price", 3).over(whole).alias("seen"))
+    )
     running = sliced.with_running("seen", F.sum, F.col("quantity"), inclusive=True)
     assert rows_of(running, "id", "seen") == rows_of(ticks.select("id", F.sum("quantity").over(whole).alias("seen")))
 
 
 def test_a_lookup_is_broadcast_only_within_its_bound(spark, monkeypatch):
-    rows, figures = spark.range(50).withColumn("key", F.col("id") % 5), spark.range(3).toDF("key").withColumn("figure", F.lit(1))
+    rows, figures = spark.range(50).withColumn(
+        "key", F.col("id") % 5
+    ), spark.range(3).toDF("key").withColumn("figure", F.lit(1))
     small = lookup.Lookup(figures).joined_to(rows, ["key"], "left")
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 10)
     with session.overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -74,7 +83,9 @@ def test_percentiles_are_exact_in_groups_larger_than_their_sketch(spark):
     rows = spark.range(size, numPartitions=7).select(
         F.explode(F.array(F.lit("spread"), F.lit("tied"))).alias("group"), ((F.col("id") * 7_919) % size).alias("value")
     )
-    rows = rows.withColumn("value", F.when(F.col("group") == "tied", F.least("value", F.lit(5))).otherwise(F.col("value")))
+    rows = rows.withColumn(
+        "value", F.when(F.col("group") == "tied", F.least("value", F.lit(5))).otherwise(F.col("value"))
+    )
     found = exact_percentiles(rows, ["group"], "value", {"p1": 1, "p50": 50, "p100": 100})
     assert rows_of(found, "group", "p1", "p50", "p100") == [("spread", 3_000, 150_003, size - 1), ("tied", 5, 5, 5)]
 
@@ -82,7 +93,9 @@ def test_percentiles_are_exact_in_groups_larger_than_their_sketch(spark):
 def test_components_of_a_long_shuffled_chain(spark):
     nodes = [f"n{number:03}" for number in range(120)]
     random.Random(2).shuffle(nodes)
-    edges = spark.createDataFrame([*itertools.pairwise(nodes), ("x", "y"), ("y", "z"), ("z", "x")], "a string, b string")
+    edges = spark.createDataFrame(
+        [*itertools.pairwise(nodes), ("x", "y"), ("y", "z"), ("z", "x")], "a string, b string"
+    )
     expected = [(node, "n000") for node in sorted(nodes)[1:]] + [("y", "x"), ("z", "x")]
     assert rows_of(smallest_members(edges)) == expected
 
@@ -106,4 +119,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-    assert session.shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"})) == "hdfs:///scratch"
+    assert session.shared_folder(
+        SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
+    ) == "hdfs:///scratch"

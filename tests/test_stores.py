@@ -117,7 +117,9 @@ def test_an_older_revision_never_replaces_a_newer_one(spark, files):
     def update(batch, symbol, volume):
         return batch, at(batch), symbol, at(0), 1, 1, 1, 1, volume
 
-    assert backfill.merge_revisions(files, frame(spark, CANDLE_UPDATES, [update(9, "A", 5), *[update(9, None, 1)] * 2])) == 1
+    assert backfill.merge_revisions(
+        files, frame(spark, CANDLE_UPDATES, [update(9, "A", 5), *[update(9, None, 1)] * 2])
+    ) == 1
     assert backfill.merge_revisions(files, frame(spark, CANDLE_UPDATES, [update(3, "A", 2)])) == 0
     assert rows_of(files.read(backfill.REVISED_CANDLES), "volume", "last_batch_id") == [(5, 9)]
     assert rows_of(files.read(quarantine_of(CANDLE_UPDATES)), "reject_reason") == [("missing_symbol",)]
@@ -128,7 +130,9 @@ def test_a_candle_backfill_sets_bad_ticks_aside_and_can_be_rerun(spark, files):
     ticks = frame(spark, RAW_TICKS, [(1, "A", 1, 2, at(0)), (2, "A", None, 2, at(0)), (3, "A", 1, 4, at(1))])
     for _ in range(2):
         backfill.backfill_candles(files, ticks)
-        assert rows_of(files.read(CANDLES), *CANDLE_KEY, "volume") == [("A", at(0), 2), ("A", at(1), 4), ("B", at(0), 7)]
+        assert rows_of(files.read(CANDLES), *CANDLE_KEY, "volume") == [
+            ("A", at(0), 2), ("A", at(1), 4), ("B", at(0), 7)
+        ]
         assert rows_of(files.read(quarantine_of(RAW_TICKS)), "id", "reject_reason") == [(2, "missing_price")]
 
 

@@ -46,7 +46,11 @@ def store(spark, tmp_path):
 
 def replay_of(spark, *batches) -> Replay:
     """One delivery per list of (price, trade time)."""
-    rows = [message(100 * number + index, "A", price, 1, time) for number, batch in enumerate(batches) for index, (price, time) in enumerate(batch)]
+    rows = [
+        message(100 * number + index, "A", price, 1, time)
+        for number, batch in enumerate(batches)
+        for index, (price, time) in enumerate(batch)
+    ]
     return Replay(frame(spark, TRADE_MESSAGES, rows), TRADE_MESSAGES, F.floor(F.col("topic_offset") / 100))
 
 
@@ -98,7 +102,8 @@ LATE_TRADES = (
 def test_without_a_lateness_any_trade_revises_its_candle(spark, store):
     replay = replay_of(spark, *LATE_TRADES)
     replay.play(candles.revision_logger(replay.stream, store, new_folder(spark, "progress")))
-    assert rows_of(store.read(candles.CANDLE_REVISIONS), "window_start", "trade_count", "open_price", "close_price") == [
+    revisions = store.read(candles.CANDLE_REVISIONS)
+    assert rows_of(revisions, "window_start", "trade_count", "open_price", "close_price") == [
         (at(0), 1, 100, 100),
         (at(0), 2, 90, 100),
         (at(0), 3, 90, 120),
@@ -110,7 +115,9 @@ def test_without_a_lateness_any_trade_revises_its_candle(spark, store):
 def test_a_closed_candle_is_never_revised_and_the_drop_is_reported(spark, store):
     replay = replay_of(spark, *LATE_TRADES)
     runs = replay.play(candles.closed_candle_job(replay.stream, store, new_folder(spark, "progress")))
-    assert rows_of(store.read(candles.CLOSED_CANDLES), "window_start", "trade_count", "open_price", "close_price") == [(at(0), 2, 90, 100)]
+    assert rows_of(
+        store.read(candles.CLOSED_CANDLES), "window_start", "trade_count", "open_price", "close_price"
+    ) == [(at(0), 2, 90, 100)]
     assert candles.dropped_as_late(runs) == 1
 
 
@@ -154,7 +161,9 @@ def test_a_revised_candle_alerts_again_unless_told_not_to(spark, store, once_per
 def test_the_endless_job_posts_one_alert_per_logged_anomaly(spark, awkward_dir, store):
     posted = candle_streams.live_topic_to_webhook(spark, awkward_dir, store.root)
     assert rows_of(posted, "id") == rows_of(store.read(ANOMALIES), "id") != []
-    assert_same_rows(store.read(CANDLES).toArrow(), query_recording(awkward_dir, specification("stream_candles_to_store")))
+    assert_same_rows(
+        store.read(CANDLES).toArrow(), query_recording(awkward_dir, specification("stream_candles_to_store"))
+    )
 
 
 def test_a_fresh_start_moves_on_and_removes_nothing(spark, tmp_path):

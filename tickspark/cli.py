@@ -25,7 +25,15 @@ from tickspark.session import build_session
 from tickspark.sources.recording import read_table
 from tickspark.sources.sinks import SINK_NAMES, open_store
 from tickspark.sources.store import Store
-from tickspark.sources.tables import ANOMALIES, ANOMALY_LOG, CANDLES, FEED_FRAMES, RAW_TICKS, STORED_CANDLES, TRADING_PAIRS
+from tickspark.sources.tables import (
+    ANOMALIES,
+    ANOMALY_LOG,
+    CANDLES,
+    FEED_FRAMES,
+    RAW_TICKS,
+    STORED_CANDLES,
+    TRADING_PAIRS,
+)
 from tickspark.sources.topics import follow_folder, open_topic
 from tickspark.sources.transports import Transport, open_transport
 from tickspark.streaming.detection import alerting_job
@@ -60,7 +68,9 @@ def _rule(options: Options) -> Rule:
 def _subscription(spark: SparkSession, options: Options) -> DataFrame:
     if options.pairs:
         return spark.read.schema(TRADING_PAIRS.schema).parquet(options.pairs)
-    return spark.range(1).select(F.explode(F.lit(sorted(set(options.symbols)))).alias("symbol"), F.lit(True).alias("subscribed"))
+    return spark.range(1).select(
+        F.explode(F.lit(sorted(set(options.symbols)))).alias("symbol"), F.lit(True).alias("subscribed")
+    )
 
 
 def _progress(spark: SparkSession, options: Options) -> str:
@@ -87,7 +97,10 @@ def init(spark: SparkSession, options: Options) -> None:
 def publish(spark: SparkSession, options: Options) -> None:
     """Turn the exchange's frames into trade messages for the subscribed pairs and publish them."""
     frames, topic = follow_folder(spark, options.frames, FEED_FRAMES), open_topic(spark, options.topic)
-    _follow(publisher(frames, _subscription(spark, options), topic, _store(spark, options), _progress(spark, options)), options)
+    _follow(
+        publisher(frames, _subscription(spark, options), topic, _store(spark, options), _progress(spark, options)),
+        options,
+    )
 
 
 def stream(spark: SparkSession, options: Options) -> None:
@@ -107,7 +120,10 @@ def stream(spark: SparkSession, options: Options) -> None:
 
 def archive(spark: SparkSession, options: Options) -> None:
     """Follow the topic and append its trades to the tick log."""
-    _follow(tick_archiver(open_topic(spark, options.topic).follow(), _store(spark, options), _progress(spark, options)), options)
+    _follow(
+        tick_archiver(open_topic(spark, options.topic).follow(), _store(spark, options), _progress(spark, options)),
+        options,
+    )
 
 
 def run_models(spark: SparkSession, options: Options) -> None:
@@ -166,10 +182,17 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups = {name: argparse.ArgumentParser(add_help=False) for name in ("store", "topic", "stream", "rule", "feed")}
 
     store, location = groups["store"], os.environ.get(STORE_VARIABLE)
-    store.add_argument("--sink", default=os.environ.get(SINK_VARIABLE, SINK_NAMES[0]), help=f"one of {', '.join(SINK_NAMES)}")
+    store.add_argument(
+        "--sink", default=os.environ.get(SINK_VARIABLE, SINK_NAMES[0]), help=f"one of {', '.join(SINK_NAMES)}"
+    )
     store.add_argument("--store", default=location, required=not location, help="the store's folder or JDBC URL")
     store.add_argument(
-        "--column", nargs=2, action="append", default=[], metavar=("OURS", "THEIRS"), help="a column's name in an existing database"
+        "--column",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("OURS", "THEIRS"),
+        help="a column's name in an existing database",
     )
 
     groups["topic"].add_argument("--topic", required=True, help="kafka://host:port/name, or a folder")
@@ -181,8 +204,12 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     following.add_argument("--every", default="20 seconds", help="time between batches")
 
     groups["rule"].add_argument("--lookback", type=int, default=DEFAULT_RULE.lookback, help="candles in a baseline")
-    groups["rule"].add_argument("--min-history", type=int, default=DEFAULT_RULE.min_history, help="candles needed for a score")
-    groups["rule"].add_argument("--threshold", type=float, default=DEFAULT_RULE.threshold, help="score an anomaly must exceed")
+    groups["rule"].add_argument(
+        "--min-history", type=int, default=DEFAULT_RULE.min_history, help="candles needed for a score"
+    )
+    groups["rule"].add_argument(
+        "--threshold", type=float, default=DEFAULT_RULE.threshold, help="score an anomaly must exceed"
+    )
 
     groups["feed"].add_argument("--frames", required=True, help="folder in which captured frames land as Parquet")
     subscription = groups["feed"].add_mutually_exclusive_group(required=True)
@@ -197,7 +224,9 @@ def build_parser() -> argparse.ArgumentParser:
     shared = _shared_options()
 
     def command(name: str, action: Callable[[SparkSession, Options], None], *groups: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[shared[group] for group in groups], help=action.__doc__, description=action.__doc__)
+        added = commands.add_parser(
+            name, parents=[shared[group] for group in groups], help=action.__doc__, description=action.__doc__
+        )
         added.set_defaults(command=action)
         return added
 

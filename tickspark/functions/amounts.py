@@ -46,6 +46,13 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(as_double(numerator), as_double(denominator))
 
 
+def whole_times(total: Column | str, part: Column | str) -> Column:
+    """Exactly how often a positive part fits into a total. Slow decimal division settles only the close calls."""
+    estimate = as_double(total) / as_double(part)
+    is_clear = F.abs(estimate - F.rint(estimate)) > estimate * 1e-12
+    return F.when(is_clear, F.floor(estimate)).otherwise(F.call_function("div", as_column(total), as_column(part)))
+
+
 def relative_change(start: Column | str, end: Column | str) -> Column:
     """``end / start - 1``, subtracting first so that a small change keeps its digits."""
     return ratio(difference(end, start), start)

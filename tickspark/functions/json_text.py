@@ -1,12 +1,25 @@
-"""Strict JSON parsing with a declared schema."""
+"""Strict JSON parsing with a declared schema, and a quick way around it for texts of a known layout.
+
+A feed writes nearly every text in the same layout. One that matches the layout's pattern is valid by its
+shape alone, and cutting its values out is several times faster than parsing it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.functions import as_column
 
+# Patterns of values that need no further checks: text without escapes, and numbers that fit their types.
+PLAIN_TEXT = r'"[^"\\\x00-\x1f]*"'
+PLAIN_AMOUNT = r'"\d{1,20}\.\d{1,8}"'
+PLAIN_INTEGER = r"[1-9]\d{0,17}"
+PLAIN_MILLIS = r"[1-9]\d{0,13}"
+PLAIN_BOOLEAN = "(?:true|false)"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -14,6 +27,23 @@ _STRICT = {
 }
 
 
+def layout(values: Mapping[str, str]) -> str:
+    """The pattern of an object with exactly these keys, in this order, and values of these patterns."""
+    return r"\{" + ", ?".join(f'"{key}": ?{value}' for key, value in values.items()) + r"\}"
+
+
+def has_layout(column: str, pattern: str) -> Column:
+    return F.coalesce(F.col(column).rlike(rf"\A{pattern}\z"), F.lit(False))
+
+
+def cut_out(column: str, key: str, kind: str, *, quoted: bool) -> Column:
+    """A key's value, cast to a type, from a text that :func:`has_layout`."""
+    rest = f"""substring_index({column}, '"{key}":', -1)"""
+    between_quotes = f"""substring_index(substring_index({rest}, '"', 2), '"', -1)"""
+    up_to_delimiter = f"substring_index(substring_index({rest}, ',', 1), '}}', 1)"
+    return F.expr(f"CAST({between_quotes if quoted else up_to_delimiter} AS {kind})")
+
+
 def _in_envelope(text: Column, fields: str) -> Column:
     # Spark stops reading at the first closing brace. Inside an envelope, trailing text is an error.
     wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))

@@ -53,12 +53,16 @@ class AnomalyLog:
         else:
             held = self._store.read_matching(ANOMALIES.keyed(*same), found)
             firsts = held.groupBy(*same).agg(F.min("id").alias("id"), F.min_by("detected_at", "id").alias("logged_at"))
-            matched = found.join(firsts, list(same), "left").withColumn("logged_at", F.coalesce("logged_at", "detected_at"))
+            matched = found.join(firsts, list(same), "left").withColumn(
+                "logged_at", F.coalesce("logged_at", "detected_at")
+            )
 
         logged, lane = F.col("id").isNotNull(), F.pmod(F.hash(*same), F.lit(ID_LANES))
         turn = F.row_number().over(Window.partitionBy(lane).orderBy(logged, *found.columns)).cast("bigint")
         entries, totals = materialize_measured(
-            matched.withColumns({"already_logged": logged, "id": F.coalesce("id", self._last_id + (turn - 1) * ID_LANES + lane + 1)}),
+            matched.withColumns(
+                {"already_logged": logged, "id": F.coalesce("id", self._last_id + (turn - 1) * ID_LANES + lane + 1)}
+            ),
             slot,
             last_id=F.max("id"),
             added=F.count_if(~F.col("already_logged")),

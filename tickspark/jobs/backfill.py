@@ -51,7 +51,9 @@ def merge_revisions(store: Store, updates: DataFrame) -> int:
         lambda: materialize(newest_revisions(updates)),
         lambda: quarantine(store, CANDLE_UPDATES, screened.where(F.col("symbol").isNull()).distinct()),
     )
-    applied = store.read_matching(REVISED_CANDLES, revisions).select(*CANDLE_KEY, F.col("last_batch_id").alias("applied"))
+    applied = store.read_matching(REVISED_CANDLES, revisions).select(
+        *CANDLE_KEY, F.col("last_batch_id").alias("applied")
+    )
     due = revisions.join(applied, list(CANDLE_KEY), "left").where(
         F.col("applied").isNull() | (F.col("applied") < F.col("last_batch_id"))
     )
@@ -67,6 +69,8 @@ def refresh_hours(store: Store, candles: DataFrame, updates: DataFrame) -> DataF
     revisions = newest_revisions(updates).withColumn("hour_start", hour)
     stored = candles.withColumn("hour_start", hour).join(revisions, hour_key, "left_semi")
     known = stored.select(*hour_key).distinct().withColumn("is_new", F.lit(False))
-    hours = materialize(hourly_candles(overlay(stored, revisions)).join(known, hour_key, "left").fillna({"is_new": True}))
+    hours = materialize(
+        hourly_candles(overlay(stored, revisions)).join(known, hour_key, "left").fillna({"is_new": True})
+    )
     _log.info("Refreshed %d hours.", store.upsert(HOURLY_CANDLES, hours))
     return hours

@@ -37,7 +37,9 @@ def run_chain(store: Store, frames: DataFrame, pairs: DataFrame, rule: Rule = DE
         build_summary_model(store, store.read(ANOMALIES))
         return entries
 
-    hours, entries = concurrently(store.spark, lambda: build_hourly_model(store, store.read(CANDLES)), log_and_summarise)
+    hours, entries = concurrently(
+        store.spark, lambda: build_hourly_model(store, store.read(CANDLES)), log_and_summarise
+    )
     require_passed(check_models(store))
 
     counts = {f"{kind}_anomalies": F.count_if(F.col("anomaly_type") == kind) for kind in METRICS}

@@ -55,6 +55,8 @@ def check_models(store: Store) -> DataFrame:
 
 def require_passed(results: DataFrame) -> None:
     """Raise :class:`ModelTestFailure` naming the tests of :func:`check_models` that failed, if any did."""
-    failed = [f"{test.model}.{test.column_name} ({test.failures} null)" for test in results.where("not passed").collect()]
+    failed = [
+        f"{test.model}.{test.column_name} ({test.failures} null)" for test in results.where("not passed").collect()
+    ]
     if failed:
         raise ModelTestFailure(f"Failed not-null tests: {', '.join(sorted(failed))}.")

@@ -35,7 +35,10 @@ def _features(candles: DataFrame) -> DataFrame:
         with_returns(candles)
         .where(sound & F.col("log_return").isNotNull())
         .select(
-            *CANDLE_KEY, "log_return", F.log(ratio("high_price", "low_price")).alias("log_range"), F.log(as_double("volume")).alias("log_volume")
+            *CANDLE_KEY,
+            "log_return",
+            F.log(ratio("high_price", "low_price")).alias("log_range"),
+            F.log(as_double("volume")).alias("log_volume"),
         )
     )
     deciles = (F.percentile_approx(name, [0.1, 0.5, 0.9], 1_000).alias(f"{name}_deciles") for name in MEASURES)
@@ -45,7 +48,9 @@ def _features(candles: DataFrame) -> DataFrame:
         low, middle, high = (F.col(f"{name}_deciles")[index] for index in range(3))
         return F.coalesce(F.asinh(F.try_divide(2 * (F.col(name) - middle), high - low)), F.lit(0.0))
 
-    return scales.joined_to(measured, ["symbol"]).select(*measured.columns, F.array(*map(scaled, MEASURES)).alias("features"))
+    return scales.joined_to(measured, ["symbol"]).select(
+        *measured.columns, F.array(*map(scaled, MEASURES)).alias("features")
+    )
 
 
 def _surprise(model: GaussianMixtureModel) -> Column:
@@ -70,8 +75,12 @@ def rank_missed_outliers(candles: DataFrame, model_path: str, top: int = 20, rul
         mixture = GaussianMixture(k=COMPONENTS, seed=1, maxIter=10, tol=1e-3 * size["count"])
         model = mixture.fit(points.select(array_to_vector("features").alias("features")))
         model.save(model_path)
-        scored, likelihood = points.withColumn("outlier_score", _surprise(model)), model.summary.logLikelihood / size["count"]
+        scored = points.withColumn("outlier_score", _surprise(model))
+        likelihood = model.summary.logLikelihood / size["count"]
     flagged = rolling_scores(candles, rule).where(exceeds("z_score", rule.threshold))
     missed = scored.join(flagged, list(CANDLE_KEY), "left_anti").withColumn("trade_day", utc_day("window_start"))
     ranked = first_rows(missed, ["trade_day"], [F.desc("outlier_score"), *CANDLE_KEY], top)
-    return Outcome(ranked.select("trade_day", "place", *CANDLE_KEY, "outlier_score", *MEASURES), {"mean_log_likelihood": likelihood})
+    return Outcome(
+        ranked.select("trade_day", "place", *CANDLE_KEY, "outlier_score", *MEASURES),
+        {"mean_log_likelihood": likelihood},
+    )

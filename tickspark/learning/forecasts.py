@@ -57,7 +57,9 @@ def _volume_examples(candles: DataFrame) -> DataFrame:
     series = Series.of_minutes(volumes, width=WEEK)
     means = {f"mean_{count}": F.avg("actual").over(series.window.rowsBetween(-count, -1)) for count in VOLUME_MEMORY}
     has_history = F.lag("actual", MIN_EARLIER_CANDLES).over(series.window).isNotNull()
-    rows = series.with_lead_in(max(VOLUME_MEMORY)).withColumns({**means, "log_gap": _log_gap(series), "has_history": has_history})
+    rows = series.with_lead_in(max(VOLUME_MEMORY)).withColumns(
+        {**means, "log_gap": _log_gap(series), "has_history": has_history}
+    )
     *recent, level = map(F.col, means)
     return series.own_rows(rows).where("has_history").select(
         *CANDLE_KEY,
@@ -95,7 +97,9 @@ def _warning_examples(candles: DataFrame, rule: Rule) -> DataFrame:
         {"step": F.abs(as_double(difference("close_price", previous_close))), "log_gap": _log_gap(series)}
     )
     offset = F.col("price_offset")
-    score = z_score(offset - F.avg(offset).over(own), F.stddev_pop(offset).over(own), F.count("*").over(own), rule.min_history)
+    score = z_score(
+        offset - F.avg(offset).over(own), F.stddev_pop(offset).over(own), F.count("*").over(own), rule.min_history
+    )
     rows = rows.withColumns(
         {
             "score": score,
@@ -150,5 +154,9 @@ def warn_of_anomalies(candles: DataFrame, model_path: str, rule: Rule = DEFAULT_
         both=F.min("is_anomaly") != F.max("is_anomaly"),
     )
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", metricName="areaUnderROC")
-    area = evaluator.evaluate(warnings.withColumn("label", F.col("is_anomaly").cast("double"))) if classes["both"] else None
+    area = (
+        evaluator.evaluate(warnings.withColumn("label", F.col("is_anomaly").cast("double")))
+        if classes["both"]
+        else None
+    )
     return Outcome(warnings, {"area_under_roc": area})

@@ -48,9 +48,14 @@ def fit_garch(candles: DataFrame, min_returns: int = 50) -> DataFrame:
         map_weeks(started, evaluate, "likelihoods array<double>, variances array<double>")
         .select("symbol", "week", F.posexplode(F.arrays_zip("likelihoods", "variances")).alias("candidate", "figures"))
         .groupBy("symbol", "candidate")
-        .agg(F.sum("figures.likelihoods").alias("log_likelihood"), F.max_by("figures.variances", "week").alias("variance"))
+        .agg(
+            F.sum("figures.likelihoods").alias("log_likelihood"),
+            F.max_by("figures.variances", "week").alias("variance"),
+        )
+    )
+    best = candidates.groupBy("symbol").agg(
+        F.min(F.struct(-F.col("log_likelihood"), "candidate", "log_likelihood", "variance")).alias("best")
     )
-    best = candidates.groupBy("symbol").agg(F.min(F.struct(-F.col("log_likelihood"), "candidate", "log_likelihood", "variance")).alias("best"))
     return best.join(levels.rows, "symbol").select(
         "symbol",
         "return_count",

@@ -135,7 +135,13 @@ def forward_returns(log: DataFrame, candles: DataFrame, horizons: Sequence[int]
     return (
         series.with_running("latest", F.max, close)
         .where(F.col("horizon_minutes").isNotNull())
-        .select(*FLAGGED_CANDLE, "horizon_minutes", "start_price", end["at"].alias("end_at"), end["close_price"].alias("end_price"))
+        .select(
+            *FLAGGED_CANDLE,
+            "horizon_minutes",
+            "start_price",
+            end["at"].alias("end_at"),
+            end["close_price"].alias("end_price"),
+        )
         .withColumn("forward_return", relative_change("start_price", "end_price"))
     )
 
@@ -145,10 +151,14 @@ def largest_trades_behind(log: DataFrame, ticks: DataFrame, top: int = 3) -> Dat
     event = ["symbol", "ohlcv_ref"]
     end = shifted("ohlcv_ref", MINUTE)
     minutes = F.array_distinct(F.array(bucket_start("ohlcv_ref", MINUTE), bucket_start(shifted(end, -1), MINUTE)))
-    events = flagged_candles(log.where(F.col("anomaly_type") == "volume")).select(*event, F.explode(minutes).alias("minute"))
+    events = flagged_candles(log.where(F.col("anomaly_type") == "volume")).select(
+        *event, F.explode(minutes).alias("minute")
+    )
     trades = (
         Lookup(events)
-        .joined_to(positive_ticks(ticks).withColumn("minute", bucket_start("trade_timestamp", MINUTE)), ["symbol", "minute"])
+        .joined_to(
+            positive_ticks(ticks).withColumn("minute", bucket_start("trade_timestamp", MINUTE)), ["symbol", "minute"]
+        )
         .where((F.col("trade_timestamp") >= F.col("ohlcv_ref")) & (F.col("trade_timestamp") < end))
         .select(*event, F.col("id").alias("tick_id"), "price", "quantity")
     )
@@ -156,5 +166,13 @@ def largest_trades_behind(log: DataFrame, ticks: DataFrame, top: int = 3) -> Dat
     return (
         first_rows(trades, event, [F.desc("quantity"), "tick_id"], top)
         .join(totals, event)
-        .select(*event, "place", "tick_id", "price", "quantity", "trade_count", ratio("quantity", "volume").alias("volume_share"))
+        .select(
+            *event,
+            "place",
+            "tick_id",
+            "price",
+            "quantity",
+            "trade_count",
+            ratio("quantity", "volume").alias("volume_share"),
+        )
     )

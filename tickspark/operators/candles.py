@@ -22,7 +22,8 @@ CHART_WIDTHS = (5, 15, 240, 1440)
 
 def ohlcv_of_trades(order: Sequence[str]) -> list[Column]:
     """Aggregates that make a candle of a group of trades. Open and close follow the given order."""
-    position = F.struct(*order)
+    # A single plain value lets Spark aggregate by hashing; a struct makes it sort.
+    position = F.struct(*order) if len(order) > 1 else order[0]
     return [
         F.min_by("price", position).alias("open_price"),
         F.max("price").alias("high_price"),

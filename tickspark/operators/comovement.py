@@ -48,7 +48,9 @@ def _pair_sums(returns: pa.Table) -> pa.Table:
     if returns["left"][0] == returns["right"][0]:
         wanted = np.triu(wanted, 1)
     at_x, at_y = np.nonzero(wanted)
-    return pa.table({"x": names.take(left[at_x]), "y": names.take(right[at_y]), **dict(zip(_SUMS, sums[:, at_x, at_y]))})
+    return pa.table(
+        {"x": names.take(left[at_x]), "y": names.take(right[at_y]), **dict(zip(_SUMS, sums[:, at_x, at_y]))}
+    )
 
 
 def return_correlations(candles: DataFrame, min_minutes: int = 20) -> DataFrame:

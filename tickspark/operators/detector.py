@@ -57,7 +57,10 @@ def per_metric(**fields) -> Column:
     return F.inline(
         F.array(
             *(
-                F.struct(F.lit(kind).alias("anomaly_type"), *(field(kind, value).alias(name) for name, field in fields.items()))
+                F.struct(
+                    F.lit(kind).alias("anomaly_type"),
+                    *(field(kind, value).alias(name) for name, field in fields.items()),
+                )
                 for kind, value in METRICS.items()
             )
         )

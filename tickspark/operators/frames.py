@@ -5,65 +5,83 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.functions.amounts import parse_amount
+from tickspark.functions import json_text
+from tickspark.functions.amounts import AMOUNT, parse_amount
 from tickspark.functions.clock import from_epoch_millis
-from tickspark.functions.json_text import evaluated_once, quoted_text, with_object
+from tickspark.functions.json_text import cut_out, evaluated_once, has_layout, quoted_text, with_object
 from tickspark.operators.messages import encode_message
 
-# The exchange's one-letter keys under "data", with the name and type each gets here.
-FRAME_KEYS = {
-    "e": ("event", "string"),
-    "E": ("event_millis", "bigint"),
-    "s": ("symbol", "variant"),
-    "t": ("trade_id", "bigint"),
-    "p": ("price", "variant"),
-    "q": ("quantity", "variant"),
-    "b": ("buyer_order_id", "bigint"),
-    "a": ("seller_order_id", "bigint"),
-    "T": ("trade_millis", "bigint"),
-    "m": ("buyer_is_maker", "boolean"),
-}
 TRADE_EVENT = "trade"
-_AS_PARSED = ("trade_id", "buyer_order_id", "seller_order_id", "trade_millis", "buyer_is_maker")
-
-
-def parse_frames(frames: DataFrame, *wanted: str) -> DataFrame:
-    """Add each frame's ``status`` and, for trades, its typed fields: all, or the wanted ones.
 
-    A bad field is null on its own. ``price_text``, ``quantity_text`` and ``trade_millis`` keep what the
-    exchange wrote.
-    """
-    by_key = ", ".join(f"{key}: {kind}" for key, (_, kind) in FRAME_KEYS.items())
-    by_name = ", ".join(f"{name}: {kind}" for name, kind in FRAME_KEYS.values())
-    # Column names ignore case and the keys don't, so a cast renames the fields by position.
-    parsed = with_object(frames, "_frame", F.col("frame"), f"data: struct<{by_key}>")
-    parsed = parsed.withColumn("_frame", F.col("_frame").cast(f"struct<data: struct<{by_name}>>"))
-    data = F.col("_frame.data")
+# The exchange's one-letter keys under "data", in its order: each one's name and type here, and its usual form.
+FRAME_KEYS = {
+    "e": ("event", "string", f'"{TRADE_EVENT}"'),
+    "E": ("event_millis", "bigint", json_text.PLAIN_INTEGER),
+    "s": ("symbol", "variant", json_text.PLAIN_TEXT),
+    "t": ("trade_id", "bigint", json_text.PLAIN_INTEGER),
+    "p": ("price_text", "variant", json_text.PLAIN_AMOUNT),
+    "q": ("quantity_text", "variant", json_text.PLAIN_AMOUNT),
+    "b": ("buyer_order_id", "bigint", json_text.PLAIN_INTEGER),
+    "a": ("seller_order_id", "bigint", json_text.PLAIN_INTEGER),
+    "T": ("trade_millis", "bigint", json_text.PLAIN_INTEGER),
+    "m": ("buyer_is_maker", "boolean", json_text.PLAIN_BOOLEAN),
+    "M": ("unused", "boolean", json_text.PLAIN_BOOLEAN),
+}
+_USUAL_LAYOUT = json_text.layout(
+    {"stream": json_text.PLAIN_TEXT, "data": json_text.layout({key: form for key, (*_, form) in FRAME_KEYS.items()})}
+)
+# Typed fields, and the field as the exchange wrote it that each is made from.
+_AMOUNTS = {"price": "price_text", "quantity": "quantity_text"}
+_TIMES = {"trade_time": "trade_millis", "event_time": "event_millis"}
+
+
+def _parsed(frames: DataFrame) -> DataFrame:
+    """Add ``_usual``, ``status`` and, for trades of another layout, their fields as the struct ``_trade``."""
+    by_key = ", ".join(f"{key}: {kind}" for key, (_, kind, _) in FRAME_KEYS.items())
+    by_name = ", ".join(f"{name}: {kind}" for name, kind, _ in FRAME_KEYS.values())
+    usual, data = F.col("_usual"), F.col("_frame.data")
+    is_trade = data["event"] == TRADE_EVENT
     status = (
-        F.when(F.col("_frame").isNull(), "malformed_json")
+        F.when(usual | is_trade, TRADE_EVENT)
+        .when(F.col("_frame").isNull(), "malformed_json")
         .when(data.isNull(), "missing_data")
-        .when(data["event"] == TRADE_EVENT, TRADE_EVENT)
         .otherwise("other_event")
     )
-    trade = F.col("_trade")
-    texts = {f"{name}_text": quoted_text(trade[name]) for name in ("symbol", "price", "quantity")}
-    typed = {
-        "symbol": F.col("symbol_text"),
-        "price": parse_amount("price_text"),
-        "quantity": parse_amount("quantity_text"),
-        "trade_time": from_epoch_millis(trade["trade_millis"]),
-        "event_time": from_epoch_millis(trade["event_millis"]),
-        **{name: F.col(name) for name in ("price_text", "quantity_text")},
-        **{name: trade[name] for name in _AS_PARSED},
-    }
-    fields = F.struct("status", *(typed[name].alias(name) for name in wanted or typed))
+    sorted_out = frames.withColumn("_usual", has_layout("frame", _USUAL_LAYOUT))
     return (
-        parsed.withColumns({"status": status, "_trade": F.when(data["event"] == TRADE_EVENT, data)})
-        .withColumns(texts)
-        .select(*frames.columns, evaluated_once(fields))
+        with_object(sorted_out, "_frame", F.when(~usual, F.col("frame")), f"data: struct<{by_key}>")
+        # Column names ignore case and the keys don't, so a cast renames the fields by position.
+        .withColumn("_frame", F.col("_frame").cast(f"struct<data: struct<{by_name}>>"))
+        .withColumns({"status": status, "_trade": F.when(is_trade, data)})
+    )
+
+
+def _as_written(key: str) -> Column:
+    name, kind, _ = FRAME_KEYS[key]
+    is_text = kind == "variant"
+    quick = cut_out("frame", key, "string" if is_text else kind, quoted=is_text)
+    return F.when(F.col("_usual"), quick).otherwise(
+        quoted_text(f"_trade.{name}") if is_text else F.col(f"_trade.{name}")
     )
 
 
+def _typed(name: str) -> Column:
+    if name in _AMOUNTS:
+        return F.when(F.col("_usual"), F.col(_AMOUNTS[name]).cast(AMOUNT)).otherwise(parse_amount(_AMOUNTS[name]))
+    return from_epoch_millis(_TIMES[name]) if name in _TIMES else F.col(name)
+
+
+def parse_frames(frames: DataFrame, *fields: str) -> DataFrame:
+    """Add each frame's ``status`` and, for trades, the named fields. A bad field is null on its own.
+
+    Fields are those of ``FRAME_KEYS``, and ``price``, ``quantity``, ``trade_time`` and ``event_time``.
+    """
+    needed = {(_AMOUNTS | _TIMES).get(name, name) for name in fields}
+    written = {name: _as_written(key) for key, (name, *_) in FRAME_KEYS.items() if name in needed}
+    typed = F.struct("status", *(_typed(name).alias(name) for name in fields))
+    return _parsed(frames).withColumns(written).select(*frames.columns, evaluated_once(typed))
+
+
 def _screened(frames: DataFrame, pairs: DataFrame, price: str, quantity: str, time: str) -> DataFrame:
     reason = (
         F.when(F.col("status") != TRADE_EVENT, F.col("status"))

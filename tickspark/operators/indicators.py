@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import as_double, difference
@@ -24,21 +24,30 @@ def _smoothing_inputs(candles: DataFrame) -> DataFrame:
     """Packed weeks of what each candle adds to each smoothed series. A series' first value enters in full."""
     prices = ["high_price", "low_price", "close_price"]
     series = Series.of_minutes(candles.select(*CANDLE_KEY, *prices).dropna(subset=prices), width=WEEK)
-    lags = {name: F.lag("close_price", steps).over(series.window) for steps, name in ((1, "previous"), (2, "second_previous"))}
+    lags = {
+        "previous": F.lag("close_price", 1).over(series.window),
+        "second_previous": F.lag("close_price", 2).over(series.window),
+    }
     rows = series.own_rows(series.with_lead_in(2).withColumns(lags))
 
-    def distance(left: str, right: str):
+    def distance(left: str, right: str) -> Column:
         return as_double(difference(left, right))
 
     is_first, is_second = F.col("previous").isNull(), F.col("second_previous").isNull()
     move = distance("close_price", "previous")
     true_range = F.greatest(
-        distance("high_price", "low_price"), F.abs(distance("high_price", "previous")), F.abs(distance("low_price", "previous"))
+        distance("high_price", "low_price"),
+        F.abs(distance("high_price", "previous")),
+        F.abs(distance("low_price", "previous")),
     )
-    from_closes = {name: as_double("close_price") * F.when(is_first, 1.0).otherwise(SMOOTHING[name]) for name in ("ema_12", "ema_26")}
+    from_closes = {
+        name: as_double("close_price") * F.when(is_first, 1.0).otherwise(SMOOTHING[name])
+        for name in ("ema_12", "ema_26")
+    }
+    moves = {"gain": F.greatest(move, F.lit(0.0)), "loss": F.greatest(-move, F.lit(0.0)), "atr_14": true_range}
     from_moves = {
         name: F.when(is_first, 0.0).when(is_second, value).otherwise(value * SMOOTHING[name])
-        for name, value in {"gain": F.greatest(move, F.lit(0.0)), "loss": F.greatest(-move, F.lit(0.0)), "atr_14": true_range}.items()
+        for name, value in moves.items()
     }
     inputs = rows.withColumns({**from_closes, **from_moves, "is_first": is_first})
     return pack_weeks(inputs, "is_first", *SMOOTHING, week=F.col(series.slices[0]))
@@ -75,7 +84,9 @@ def _cusum(week, slack: float, limit: float) -> tuple:
         up, down = max(0.0, up + score - slack), max(0.0, down - score - slack)
         peak = max(up, down)
         if peak > limit and round(peak, COMPARED_DECIMALS) > limit:
-            alarms.append({"start": start, "position": position, "direction": "up" if up > down else "down", "score": peak})
+            alarms.append(
+                {"start": start, "position": position, "direction": "up" if up > down else "down", "score": peak}
+            )
             up = down = 0.0
     return len(week.starts), week.assumed, [up, down], alarms
 
@@ -114,7 +125,12 @@ def cusum_drifts(candles: DataFrame, slack: float = 0.5, limit: float = 5.0, min
     alarms = (
         runs.withColumn("offset", F.coalesce(F.sum("steps").over(earlier), F.lit(0)))
         .withColumn("alarm_before", F.coalesce(F.max(last_alarm).over(earlier), F.lit(0)) - F.col("offset"))
-        .select("symbol", "alarm_before", F.col("alarms.position").alias("positions"), F.posexplode("alarms").alias("index", "alarm"))
+        .select(
+            "symbol",
+            "alarm_before",
+            F.col("alarms.position").alias("positions"),
+            F.posexplode("alarms").alias("index", "alarm"),
+        )
     )
     previous = F.coalesce(F.get("positions", F.col("index") - 1), "alarm_before")
     return alarms.select(

@@ -61,6 +61,7 @@ def trailing_day_ticker(candles: DataFrame) -> DataFrame:
         }
     volume_today, volume_before = (F.col(f"volume_{part}").cast("decimal(37,8)") for part in parts)
     first_open = F.when(F.col("count_1") > 0, F.col("open_1")).otherwise(F.col("open_0"))
+    both_positive = (first_open > 0) & (F.col("close_price") > 0)
     return (
         rows.withColumns(figures)
         .where(F.col("days_back") == 0)
@@ -70,7 +71,7 @@ def trailing_day_ticker(candles: DataFrame) -> DataFrame:
             F.greatest("high_0", "high_1").alias("high_24h"),
             F.least("low_0", "low_1").alias("low_24h"),
             F.coalesce(volume_today + volume_before, volume_today, volume_before).alias("volume_24h"),
-            F.when((first_open > 0) & (F.col("close_price") > 0), relative_change(first_open, "close_price")).alias("change_24h"),
+            F.when(both_positive, relative_change(first_open, "close_price")).alias("change_24h"),
         )
     )
 
@@ -110,7 +111,9 @@ def max_drawdowns(candles: DataFrame) -> DataFrame:
     )
     severity = F.struct(F.round("drawdown", COMPARED_DECIMALS), -F.unix_micros("trough_at"))
     worst = Lookup(
-        falls.groupBy("symbol").agg(F.max_by(F.struct(*falls.columns[1:]), severity).alias("worst")).select("symbol", "worst.*")
+        falls.groupBy("symbol")
+        .agg(F.max_by(F.struct(*falls.columns[1:]), severity).alias("worst"))
+        .select("symbol", "worst.*")
     )
     recoveries = (
         worst.joined_to(closes, ["symbol"])

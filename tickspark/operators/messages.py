@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.functions import as_column
+from tickspark.functions import as_column, json_text
 from tickspark.functions.amounts import AMOUNT, parse_amount, plain_text
 from tickspark.functions.clock import MILLISECOND, bucket_number, from_epoch_millis
-from tickspark.functions.json_text import evaluated_once, quoted_text, with_object
+from tickspark.functions.json_text import cut_out, evaluated_once, has_layout, quoted_text, with_object
 from tickspark.sources.tables import TOPIC_POSITION
 
 # A variant remembers whether its value was quoted, and keeps every digit of one that was not.
@@ -21,33 +21,28 @@ APPEND_ORDER = ("appended_at", *TOPIC_POSITION)
 
 _OFFSET_BITS = 48
 
-# Nearly all payloads are laid out as the publisher writes them. Those are valid by their shape alone, and
-# cutting them at their quotes is several times faster than parsing them.
-_AMOUNT_TEXT = r'"\d{1,20}\.\d{1,8}"'
-_USUAL_LAYOUT = (
-    rf'^\{{"symbol": ?"[^"\\\x00-\x1f]*", ?"price": ?{_AMOUNT_TEXT}, ?"quantity": ?{_AMOUNT_TEXT}, ?'
-    r'"timestamp": ?[1-9]\d{0,13}\}\z'
+_USUAL_LAYOUT = json_text.layout(
+    {
+        "symbol": json_text.PLAIN_TEXT,
+        "price": json_text.PLAIN_AMOUNT,
+        "quantity": json_text.PLAIN_AMOUNT,
+        "timestamp": json_text.PLAIN_MILLIS,
+    }
 )
 
 
-def _cut_at_quotes(payload: Column) -> list[Column]:
-    symbol, price, quantity = (F.substring_index(F.substring_index(payload, '"', end), '"', -1) for end in (4, 8, 12))
-    millis = F.substring_index(F.substring_index(payload, ":", -1), "}", 1).cast("bigint")
-    return [symbol, price.cast(AMOUNT), quantity.cast(AMOUNT), F.timestamp_millis(millis)]
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the typed trade of each ``payload``, or else a ``reject_reason``. No payload makes this fail."""
-    payload, usual, message = F.col("payload"), F.col("_usual"), F.col("_message")
-    parsed = [
-        quoted_text(message["symbol"]),
-        parse_amount(message["price"].cast("string")),
-        parse_amount(message["quantity"].cast("string")),
-        from_epoch_millis(message["timestamp"]),
-    ]
+    usual, message = F.col("_usual"), F.col("_message")
+
+    def value(key: str, kind: str, parsed: Column, quoted: bool = True) -> Column:
+        return F.when(usual, cut_out("payload", key, kind, quoted=quoted)).otherwise(parsed)
+
     values = {
-        name: F.when(usual, quick).otherwise(careful)
-        for name, quick, careful in zip(TRADE_COLUMNS, _cut_at_quotes(payload), parsed)
+        "symbol": value("symbol", "string", quoted_text(message["symbol"])),
+        "price": value("price", AMOUNT, parse_amount(message["price"].cast("string"))),
+        "quantity": value("quantity", AMOUNT, parse_amount(message["quantity"].cast("string"))),
+        "millis": value("timestamp", "bigint", message["timestamp"], quoted=False),
     }
     reason = (
         F.when(~usual & message.isNull(), "malformed_json")
@@ -57,10 +52,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("trade_timestamp").isNull(), "bad_timestamp")
     )
     trade = (F.when(F.col("reject_reason").isNull(), F.col(name)).alias(name) for name in TRADE_COLUMNS)
-    sorted_out = messages.withColumn("_usual", F.coalesce(payload.rlike(_USUAL_LAYOUT), F.lit(False)))
+    sorted_out = messages.withColumn("_usual", has_layout("payload", _USUAL_LAYOUT))
     return (
-        with_object(sorted_out, "_message", F.when(~usual, payload), MESSAGE_FIELDS)
+        with_object(sorted_out, "_message", F.when(~usual, F.col("payload")), MESSAGE_FIELDS)
         .withColumns(values)
+        .withColumn("trade_timestamp", from_epoch_millis("millis"))
         .withColumn("reject_reason", reason)
         .select(*messages.columns, evaluated_once(F.struct(*trade, "reject_reason")))
     )
@@ -68,7 +64,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 def invalid_messages(messages: DataFrame) -> DataFrame:
     """The rejects of :func:`decode_messages`, found without decoding the payloads of the usual layout."""
-    return rejected(decode_messages(messages.where(F.col("payload").isNull() | ~F.col("payload").rlike(_USUAL_LAYOUT))))
+    return rejected(decode_messages(messages.where(~has_layout("payload", _USUAL_LAYOUT))))
 
 
 def accepted(rows: DataFrame) -> DataFrame:

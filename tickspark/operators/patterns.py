@@ -32,8 +32,12 @@ PROBED_CELLS = 32
 def _stretches(series: Series, length: int) -> DataFrame:
     """For each candle that ends a stretch of closes that are not all equal, the stretch as ``closes``."""
     whole = series.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = series.with_lead_in(length - 1).withColumn("offset", as_double(difference("close_price", F.min("close_price").over(whole))))
-    rows = series.own_rows(rows.withColumn("closes", F.collect_list("offset").over(series.window.rowsBetween(1 - length, 0))))
+    rows = series.with_lead_in(length - 1).withColumn(
+        "offset", as_double(difference("close_price", F.min("close_price").over(whole)))
+    )
+    rows = series.own_rows(
+        rows.withColumn("closes", F.collect_list("offset").over(series.window.rowsBetween(1 - length, 0)))
+    )
     usable = (F.size("closes") == length) & (F.array_min("closes") < F.array_max("closes"))
     return rows.where(usable).select("symbol", F.unix_micros("window_start").alias("end"), "closes")
 
@@ -108,7 +112,13 @@ def similar_patterns(candles: DataFrame, length: int = 20, top: int = 5, *, exac
     candidates = materialize(candidates) if passes > 1 else candidates
 
     groups = (queries.where(F.pmod(F.hash("symbol"), F.lit(passes)) == number).toArrow() for number in range(passes))
-    nothing = queries.limit(0).select("symbol", F.col("symbol").alias("match_symbol"), "end", F.lit(0.0).alias("distance"))
-    matches = functools.reduce(lambda left, right: left.union(right), (_matches(candidates, group, top, exact) for group in groups if len(group)), nothing)
+    nothing = queries.limit(0).select(
+        "symbol", F.col("symbol").alias("match_symbol"), "end", F.lit(0.0).alias("distance")
+    )
+    matches = functools.reduce(
+        lambda left, right: left.union(right),
+        (_matches(candidates, group, top, exact) for group in groups if len(group)),
+        nothing,
+    )
     ranked = first_rows(matches, ["symbol"], ["distance", "match_symbol", "end"], top)
     return ranked.select("symbol", "place", "match_symbol", F.timestamp_micros("end").alias("match_end"), "distance")

@@ -38,7 +38,11 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count("*").alias("row_count"), F.struct(*(F.count(name).alias(name) for name in columns)).alias("filled")
     )
     per_column = (
-        F.struct(F.lit(name).alias("column_name"), "row_count", (F.col("row_count") - F.col("filled")[name]).alias("null_count"))
+        F.struct(
+            F.lit(name).alias("column_name"),
+            "row_count",
+            (F.col("row_count") - F.col("filled")[name]).alias("null_count"),
+        )
         for name in columns
     )
     return counts.select(F.inline(F.array(*per_column)))
@@ -50,11 +54,11 @@ def _listing(pairs: DataFrame, symbol: str, marker: str) -> DataFrame:
 
 def broken_candle_rules(candles: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per candle and OHLCV rule that it breaks. A comparison with null breaks none."""
-    high, low = F.col("high_price"), F.col("low_price")
+    high, low, body = F.col("high_price"), F.col("low_price"), ("open_price", "close_price")
     rules = {
         "missing_value": F.greatest(*(F.col(name).isNull() for name in OHLCV)),
         "high_below_low": high < low,
-        "outside_range": (F.greatest("open_price", "close_price") > high) | (F.least("open_price", "close_price") < low),
+        "outside_range": (F.greatest(*body) > high) | (F.least(*body) < low),
         "non_positive_price": F.least(*PRICES) <= 0,
         "non_positive_volume": F.col("volume") <= 0,
         "unaligned_start": time_into("window_start", MINUTE) != 0,
@@ -70,7 +74,11 @@ def candle_gaps(candles: DataFrame) -> DataFrame:
     gaps = (
         Series.of_minutes(candles.select(*CANDLE_KEY))
         .with_previous("window_start")
-        .select("symbol", shifted("previous_window_start", MINUTE).alias("gap_start"), F.col("window_start").alias("gap_end"))
+        .select(
+            "symbol",
+            shifted("previous_window_start", MINUTE).alias("gap_start"),
+            F.col("window_start").alias("gap_end"),
+        )
         .where(F.col("gap_start") < F.col("gap_end"))
     )
     # Count the market's minutes before every instant at which a gap can start or end; a gap holds the difference.
@@ -109,7 +117,9 @@ def reconcile(candles: DataFrame, ticks: DataFrame) -> DataFrame:
     usable = complete_ticks(ticks)
     first = _single_instant(usable, bucket_start(F.min("trade_timestamp"), MINUTE))
     last = _single_instant(candles, F.max("window_start"))
-    rebuilt = build_candles(usable.where(F.col("trade_timestamp") < shifted(bucket_start(last, MINUTE), MINUTE)), TICK_ORDER)
+    rebuilt = build_candles(
+        usable.where(F.col("trade_timestamp") < shifted(bucket_start(last, MINUTE), MINUTE)), TICK_ORDER
+    )
     stored = candles.where(F.col("window_start") >= first).select(*CANDLE_KEY, F.struct(*OHLCV).alias("stored"))
     equal = F.least(*(F.col("stored")[name].eqNullSafe(F.col(name)) for name in OHLCV))
     status = (
@@ -171,7 +181,11 @@ def trade_id_gaps(frames: DataFrame) -> DataFrame:
     """Trades lost between exchange and receiver: holes in each symbol's trade ids. A late trade fills its hole."""
     trades = parse_frames(frames, "symbol", "trade_id").dropna(subset=["symbol", "trade_id"])
     seen = trades.groupBy("symbol", "trade_id").agg(F.min("received_at").alias("received_at"))
-    return _serial_gaps(seen, "symbol", "trade_id", "received_at").drop("before_at").withColumnRenamed("after_at", "noticed_at")
+    return (
+        _serial_gaps(seen, "symbol", "trade_id", "received_at")
+        .drop("before_at")
+        .withColumnRenamed("after_at", "noticed_at")
+    )
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -216,7 +230,8 @@ def bad_prints(ticks: DataFrame, jump: Decimal = Decimal("0.05")) -> DataFrame:
         }
     )
     price, neighbours = F.col("price"), ("previous_price", "next_price")
-    direction = F.when(price > F.greatest(*neighbours) * (1 + jump), "up").when(price < F.least(*neighbours) * (1 - jump), "down")
+    above, below = price > F.greatest(*neighbours) * (1 + jump), price < F.least(*neighbours) * (1 - jump)
+    direction = F.when(above, "up").when(below, "down")
     return (
         series.own_rows(triples)
         .where(F.col("previous_price").isNotNull())
@@ -274,6 +289,9 @@ def subscription_freshness(pairs: DataFrame, candles: DataFrame, stale_after_min
             "last_candle_at",
             behind.alias("minutes_behind"),
             F.coalesce("candles_last_hour", F.lit(0)).alias("candles_last_hour"),
-            F.when(behind.isNull(), "never").when(behind > stale_after_minutes, "stale").otherwise("fresh").alias("status"),
+            F.when(behind.isNull(), "never")
+            .when(behind > stale_after_minutes, "stale")
+            .otherwise("fresh")
+            .alias("status"),
         )
     )

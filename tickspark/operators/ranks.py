@@ -23,8 +23,8 @@ def exact_percentiles(
     A first pass brackets each rank with a sketch whose error is bounded. A second counts the values
     below the bracket and those inside it, under a thousandth of the group, which alone are sorted.
     """
-    bounds = {name: [max(p / 100 - _MARGIN, 0.0), min(p / 100 + _MARGIN, 1.0)] for name, p in percents.items()}
-    sketch = F.percentile_approx(as_double(value), [bound for pair in bounds.values() for bound in pair], SKETCH_ACCURACY)
+    bounds = [min(max(p / 100 + side * _MARGIN, 0.0), 1.0) for p in percents.values() for side in (-1, 1)]
+    sketch = F.percentile_approx(as_double(value), bounds, SKETCH_ACCURACY)
     groups = Lookup(
         rows.groupBy(*keys).agg(
             F.count("*").alias("row_count"),
@@ -50,12 +50,9 @@ def exact_percentiles(
         .groupBy(*keys, "_name", "_rank", F.when(as_double(value) >= F.col("_low"), F.col(value)).alias("_inside"))
         .count()
     )
-    rising = Window.partitionBy(*keys).orderBy("_name", F.asc_nulls_first("_inside"))
-    reached = {
-        name: F.sum(F.when(F.col("_name") == name, F.col("count"))).over(rising) for name in percents
-    }
+    rising = Window.partitionBy(*keys, "_name").orderBy(F.asc_nulls_first("_inside"))
     found = (
-        counts.withColumn("_reached", F.coalesce(*(F.when(F.col("_name") == name, total) for name, total in reached.items())))
+        counts.withColumn("_reached", F.sum("count").over(rising))
         .where(F.col("_rank").between(F.col("_reached") - F.col("count") + 1, F.col("_reached")))
         .groupBy(*keys)
         .agg(*(F.max(F.when(F.col("_name") == name, F.col("_inside"))).alias(name) for name in percents))

@@ -55,13 +55,15 @@ def with_incoming_state(weeks: DataFrame, decays: np.ndarray, inputs_of: Callabl
     def summarise(week) -> tuple[int, np.ndarray]:
         return len(week.starts), linear_states(decays, inputs_of(week), np.zeros(len(decays)))[:, -1]
 
-    def chain(summaries: pd.DataFrame) -> pd.DataFrame:
-        summaries = summaries.sort_values("week")
-        states = [np.zeros(len(decays))]
-        for summary in summaries.itertuples():
-            states.append(states[-1] * decays**summary.steps + summary.residue)
-        return summaries[list(WEEK_KEY)].assign(incoming=states[:-1])
+    def chain(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        symbol, state = None, None
+        for chunk in chunks:
+            incoming = []
+            for summary in chunk.itertuples():
+                incoming.append(state if summary.symbol == symbol else np.zeros(len(decays)))
+                symbol, state = summary.symbol, incoming[-1] * decays**summary.steps + summary.residue
+            yield chunk[list(WEEK_KEY)].assign(incoming=incoming)
 
     summaries = map_weeks(weeks, summarise, "steps bigint, residue array<double>")
-    incoming = summaries.groupBy("symbol").applyInPandas(chain, "symbol string, week bigint, incoming array<double>")
-    return weeks.join(incoming, list(WEEK_KEY))
+    in_order = summaries.repartition("symbol").sortWithinPartitions(*WEEK_KEY)
+    return weeks.join(in_order.mapInPandas(chain, "symbol string, week bigint, incoming array<double>"), list(WEEK_KEY))

@@ -28,7 +28,8 @@ from tickspark.operators.detector import (
 )
 from tickspark.operators.series import first_rows
 
-STRETCH_BITS = 10
+# A stretch is 4,096 batch numbers: about a day at one batch every 20 seconds.
+STRETCH_BITS = 12
 
 
 def _for_tasks(candles: DataFrame, *extra: Column | str) -> DataFrame:
@@ -74,7 +75,9 @@ def _baselines_per_batch(stretch: pa.Table, lookback: int) -> pa.Table:
         offsets = np.append(ordered[f"{kind}_offset"].to_numpy(), np.nan)[padded]
         flat = np.nanmin(offsets, axis=1) == np.nanmax(offsets, axis=1)
         baselines = baselines.append_column(f"{kind}_centre", pa.array(np.nanmean(offsets, axis=1)))
-        baselines = baselines.append_column(f"{kind}_deviation", pa.array(np.where(flat, 0.0, np.nanstd(offsets, axis=1))))
+        baselines = baselines.append_column(
+            f"{kind}_deviation", pa.array(np.where(flat, 0.0, np.nanstd(offsets, axis=1)))
+        )
     return baselines
 
 

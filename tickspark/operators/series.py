@@ -33,7 +33,11 @@ class Series:
 
     @classmethod
     def of_minutes(
-        cls, rows: DataFrame, keys: Sequence[str] = ("symbol",), order: Sequence[str] = ("window_start",), width: int = DAY
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str] = ("symbol",),
+        order: Sequence[str] = ("window_start",),
+        width: int = DAY,
     ) -> Series:
         """Rows of which a key has only a few per minute, such as candles. The clock bounds their slices."""
         return cls(rows, tuple(keys), tuple(order)).cut(bucket_number(order[0], width))
@@ -91,7 +95,11 @@ class Series:
         tails = first_rows(self.rows, self.group, [F.desc(name) for name in self.order], count).drop("place")
         outer = Series(tails, self.keys, self.order, self.slices[:-1])
         entry = F.struct(*dict.fromkeys(name for name in (*self.order, *self.rows.columns) if name not in self.group))
-        packed = outer.with_lead_in(count).groupBy(*self.group, BORROWED).agg(F.sort_array(F.collect_list(entry)).alias("tail"))
+        packed = (
+            outer.with_lead_in(count)
+            .groupBy(*self.group, BORROWED)
+            .agg(F.sort_array(F.collect_list(entry)).alias("tail"))
+        )
         earlier = Window.partitionBy(*outer.group).orderBy(F.col("tail")[0]).rowsBetween(-count, -1)
         chained = self.own_rows(packed.withColumn("earlier", F.flatten(F.collect_list("tail").over(earlier))))
         lead_in = F.slice("earlier", F.greatest(F.size("earlier") - (count - 1), F.lit(1)), count)
@@ -107,7 +115,9 @@ class Series:
         lags = {f"previous_{name}": F.lag(name).over(self.window) for name in columns}
         return self.own_rows(self.with_lead_in(1).withColumns(lags))
 
-    def with_running(self, name: str, fold: Callable[[str], Column], value: Column, *, inclusive: bool = False) -> DataFrame:
+    def with_running(
+        self, name: str, fold: Callable[[str], Column], value: Column, *, inclusive: bool = False
+    ) -> DataFrame:
         """The rows, with a value folded over all rows before each, and over itself if ``inclusive``.
 
         The fold is an aggregate that can be applied to its own results, such as ``F.sum`` or ``F.max``.
@@ -115,7 +125,8 @@ class Series:
         rows = self.rows.withColumns({name: value, BORROWED: F.lit(False)})
         if self.slices:
             totals = rows.groupBy(*self.group).agg(fold(name).alias(name))
-            earlier = Series(totals, self.keys, self.slices[-1:], self.slices[:-1]).with_running(name, fold, F.col(name))
+            coarser = Series(totals, self.keys, order=self.slices[-1:], slices=self.slices[:-1])
+            earlier = coarser.with_running(name, fold, F.col(name))
             rows = rows.unionByName(earlier.withColumn(BORROWED, F.lit(True)), allowMissingColumns=True)
         window = Window.partitionBy(*self.group).orderBy(F.desc(BORROWED), *self.order)
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)

@@ -35,7 +35,9 @@ def trade_size_quantiles(ticks: DataFrame) -> DataFrame:
     )
     if days.rows.where(F.greatest(*SIZE_QUANTILES) >= _EXACT_IN_DOUBLE).isEmpty():
         return days.rows.withColumns({name: F.col(name).cast(AMOUNT) for name in SIZE_QUANTILES})
-    traded = (F.min(F.when(as_double("quantity") == F.col(name), F.col("quantity"))).alias(name) for name in SIZE_QUANTILES)
+    traded = (
+        F.min(F.when(as_double("quantity") == F.col(name), F.col("quantity"))).alias(name) for name in SIZE_QUANTILES
+    )
     return days.joined_to(trades, SYMBOL_DAY).groupBy(*SYMBOL_DAY, "trade_count").agg(*traded)
 
 

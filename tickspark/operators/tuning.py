@@ -68,6 +68,13 @@ def sweep_rules(
             F.count_if(F.col("flagged") > 0).alias("symbols_flagged"),
         )
     )
-    listed = ", ".join(f"({index}, {lookback}, {threshold}, '{kind}')" for index, (lookback, threshold, kind) in enumerate(rules))
+    listed = ", ".join(
+        f"({index}, {lookback}, {threshold}, '{kind}')" for index, (lookback, threshold, kind) in enumerate(rules)
+    )
     grid = candles.sparkSession.sql(f"VALUES {listed} AS rules(rule, lookback, threshold, anomaly_type)")
-    return grid.join(totals, "rule", "left").fillna(0).drop("rule").withColumn("threshold", F.col("threshold").cast("decimal(3,1)"))
+    return (
+        grid.join(totals, "rule", "left")
+        .fillna(0)
+        .drop("rule")
+        .withColumn("threshold", F.col("threshold").cast("decimal(3,1)"))
+    )

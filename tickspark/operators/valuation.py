@@ -25,10 +25,20 @@ def hourly_turnover(ticks: DataFrame, pairs: DataFrame, dollar: str = DOLLAR) ->
     """
     needs_rate = F.col("quote_asset") != dollar
     routes = pairs.select(
-        "symbol", needs_rate.alias("needs_rate"), F.when(needs_rate, F.col("quote_asset")).otherwise(F.col("base_asset")).alias("asset")
+        "symbol",
+        needs_rate.alias("needs_rate"),
+        F.when(needs_rate, F.col("quote_asset")).otherwise(F.col("base_asset")).alias("asset"),
     )
     trades = positive_ticks(ticks).join(routes, "symbol")
-    trades = trades.select("asset", "trade_timestamp", "needs_rate", "id", "symbol", as_double("price").alias("price"), notional().alias("value"))
+    trades = trades.select(
+        "asset",
+        "trade_timestamp",
+        "needs_rate",
+        "id",
+        "symbol",
+        as_double("price").alias("price"),
+        notional().alias("value"),
+    )
     series = Series.of_ticks(trades, keys=["asset"], order=["trade_timestamp", "needs_rate", "id"])
     quote = F.when(~F.col("needs_rate"), F.struct("trade_timestamp", "id", "price"))
     rate = F.when(F.col("needs_rate"), F.col("latest.price")).otherwise(1.0)
@@ -45,16 +55,29 @@ def hourly_turnover(ticks: DataFrame, pairs: DataFrame, dollar: str = DOLLAR) ->
 
 def triangular_gaps(candles: DataFrame, pairs: DataFrame, tolerance: float = 0.0003, dollar: str = DOLLAR) -> DataFrame:
     """Minutes in which a cross pair's close is off from the one implied by its assets' two dollar pairs."""
-    priced = candles.where(F.col("close_price") > 0).select("symbol", "window_start", "close_price").join(pairs, "symbol")
+    priced = (
+        candles.where(F.col("close_price") > 0).select("symbol", "window_start", "close_price").join(pairs, "symbol")
+    )
     crosses = priced.where(F.col("quote_asset") != dollar).select(
-        F.col("symbol").alias("cross_symbol"), "base_asset", "quote_asset", "window_start", F.col("close_price").alias("cross_price")
+        F.col("symbol").alias("cross_symbol"),
+        "base_asset",
+        "quote_asset",
+        "window_start",
+        F.col("close_price").alias("cross_price"),
     )
     legs = priced.where(F.col("quote_asset") == dollar).select("base_asset", "window_start", "symbol", "close_price")
     return (
-        crosses.join(legs.toDF("base_asset", "window_start", "base_symbol", "base_price"), ["base_asset", "window_start"])
+        crosses.join(
+            legs.toDF("base_asset", "window_start", "base_symbol", "base_price"), ["base_asset", "window_start"]
+        )
         .join(legs.toDF("quote_asset", "window_start", "quote_symbol", "quote_price"), ["quote_asset", "window_start"])
         .select(
-            "cross_symbol", "base_symbol", "quote_symbol", "window_start", "cross_price", ratio("base_price", "quote_price").alias("implied_price")
+            "cross_symbol",
+            "base_symbol",
+            "quote_symbol",
+            "window_start",
+            "cross_price",
+            ratio("base_price", "quote_price").alias("implied_price"),
         )
         .withColumn("price_gap", ratio("cross_price", "implied_price") - 1)
         .where(exceeds("price_gap", tolerance, decimals=9))
@@ -66,14 +89,22 @@ def dollar_values(pairs: DataFrame, candles: DataFrame, dollar: str = DOLLAR) ->
 
     A breadth-first search from the dollar, one join per hop, which ends when a hop values nothing new.
     """
-    rates = candles.where(F.col("close_price") > 0).groupBy("symbol").agg(as_double(F.max_by("close_price", "window_start")).alias("rate"))
+    rates = (
+        candles.where(F.col("close_price") > 0)
+        .groupBy("symbol")
+        .agg(as_double(F.max_by("close_price", "window_start")).alias("rate"))
+    )
     usable = materialize(pairs.join(rates, "symbol").select("symbol", "base_asset", "quote_asset", "rate"))
     is_dollar = F.col("asset") == dollar
     assets = (
         usable.select(F.explode(F.array("base_asset", "quote_asset")).alias("asset"))
         .distinct()
         .withColumns(
-            {"hops": F.when(is_dollar, 0), "via_symbol": F.lit(None).cast("string"), "dollar_value": F.when(is_dollar, 1.0)}
+            {
+                "hops": F.when(is_dollar, 0),
+                "via_symbol": F.lit(None).cast("string"),
+                "dollar_value": F.when(is_dollar, 1.0),
+            }
         )
     )
     for hops in itertools.count(1):

@@ -26,7 +26,9 @@ def trade_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_log_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the tick log: missing and impossible values, unknown symbols and repeated trades."""
-    return quality.daily_tick_profile(read_table(spark, data_dir, RAW_TICKS), read_table(spark, data_dir, TRADING_PAIRS))
+    return quality.daily_tick_profile(
+        read_table(spark, data_dir, RAW_TICKS), read_table(spark, data_dir, TRADING_PAIRS)
+    )
 
 
 def bad_price_prints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +43,9 @@ def arrival_order_candle_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored candles that break the rules of an OHLCV candle, before they reach rollups and baselines."""
-    return quality.broken_candle_rules(read_table(spark, data_dir, STORED_CANDLES), read_table(spark, data_dir, TRADING_PAIRS))
+    return quality.broken_candle_rules(
+        read_table(spark, data_dir, STORED_CANDLES), read_table(spark, data_dir, TRADING_PAIRS)
+    )
 
 
 def candle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +60,6 @@ def reconcile_candles_with_ticks(spark: SparkSession, data_dir: str) -> DataFram
 
 def subscription_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which subscribed pairs have stopped producing candles, or never produced any."""
-    return quality.subscription_freshness(read_table(spark, data_dir, TRADING_PAIRS), read_table(spark, data_dir, STORED_CANDLES))
+    return quality.subscription_freshness(
+        read_table(spark, data_dir, TRADING_PAIRS), read_table(spark, data_dir, STORED_CANDLES)
+    )

@@ -31,7 +31,9 @@ def _topic_by_day(spark: SparkSession, data_dir: str) -> Replay:
 
 
 def _topic_in_order(spark: SparkSession, data_dir: str, deliveries: int) -> Replay:
-    return Replay.in_order(read_table(spark, data_dir, TRADE_MESSAGES), TRADE_MESSAGES, F.unix_micros("appended_at"), deliveries)
+    return Replay.in_order(
+        read_table(spark, data_dir, TRADE_MESSAGES), TRADE_MESSAGES, F.unix_micros("appended_at"), deliveries
+    )
 
 
 def _topic_in_halves(spark: SparkSession, data_dir: str) -> Replay:
@@ -40,35 +42,51 @@ def _topic_in_halves(spark: SparkSession, data_dir: str) -> Replay:
     lowest, highest = F.min("topic_offset"), F.max("topic_offset")
     midpoint = F.floor((lowest.cast("decimal(20,0)") + highest) / 2).cast("bigint")
     midpoints = Lookup(messages.groupBy("topic_partition").agg(midpoint.alias("midpoint")))
-    return Replay(midpoints.joined_to(messages, ["topic_partition"]), TRADE_MESSAGES, F.col("topic_offset") > F.col("midpoint"))
+    return Replay(
+        midpoints.joined_to(messages, ["topic_partition"]), TRADE_MESSAGES, F.col("topic_offset") > F.col("midpoint")
+    )
 
 
-def stream_candles_to_store(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def stream_candles_to_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Build one-minute candles from the topic and keep the candle table current by upsert. Return the table."""
     store, replay = concurrently(
-        spark, lambda: store_with_candles(spark, data_dir, out_dir), lambda: _topic_in_order(spark, data_dir, deliveries)
+        spark,
+        lambda: store_with_candles(spark, data_dir, out_dir),
+        lambda: _topic_in_order(spark, data_dir, deliveries),
     )
     replay.play(candles.candle_job(replay.stream, store, new_folder(spark, "progress")))
     return store.read(CANDLES)
 
 
-def stream_anomalies_to_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, sink: str = "parquet") -> DataFrame:
+def stream_anomalies_to_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sink: str = "parquet"
+) -> DataFrame:
     """Run the whole streaming job with one batch per day of arrival, and return the anomalies it alerts on."""
     store = open_store(spark, sink, out_dir or new_folder(spark, "store"))
     _, replay = concurrently(
-        spark, lambda: store.append(CANDLES, read_table(spark, data_dir, STORED_CANDLES)), lambda: _topic_by_day(spark, data_dir)
+        spark,
+        lambda: store.append(CANDLES, read_table(spark, data_dir, STORED_CANDLES)),
+        lambda: _topic_by_day(spark, data_dir),
     )
     replay.play(alerting_job(replay.stream, store, new_folder(spark, "progress"), clock="last_appended_at"))
-    return store.read(OUTBOX).select(utc_day("detected_at").alias("batch_day"), "symbol", "ohlcv_ref", "anomaly_type", "z_score")
+    return store.read(OUTBOX).select(
+        utc_day("detected_at").alias("batch_day"), "symbol", "ohlcv_ref", "anomaly_type", "z_score"
+    )
 
 
-def live_topic_to_webhook(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def live_topic_to_webhook(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Run the streaming job as in production, without end, while the recording arrives. Return the posted alerts.
 
     Folders stand for the broker and the webhook, and the job is stopped once the recording is used up.
     """
     store, replay = concurrently(
-        spark, lambda: store_with_candles(spark, data_dir, out_dir), lambda: _topic_in_order(spark, data_dir, deliveries)
+        spark,
+        lambda: store_with_candles(spark, data_dir, out_dir),
+        lambda: _topic_in_order(spark, data_dir, deliveries),
     )
     webhook = FolderTransport(spark, f"{store.root}/webhook")
     query = alerting_job(replay.stream, store, new_folder(spark, "progress"), transport=webhook).start()
@@ -79,7 +97,9 @@ def live_topic_to_webhook(spark: SparkSession, data_dir: str, out_dir: str | Non
     finally:
         query.stop()
     posted = webhook.received().distinct().select("id", body_content("body").alias("content"))
-    return store.read(OUTBOX).join(posted, "id").select("id", "symbol", "ohlcv_ref", "anomaly_type", "z_score", "content")
+    return (
+        store.read(OUTBOX).join(posted, "id").select("id", "symbol", "ohlcv_ref", "anomaly_type", "z_score", "content")
+    )
 
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -101,7 +121,9 @@ def stream_fresh_restart(spark: SparkSession, data_dir: str, out_dir: str | None
     for run in (1, 2):
         replay.follow_anew()
         stream = candles.running_candles(replay.stream).withColumn("last_run", F.lit(run))
-        job = StreamJob(stream, progress_folder(spark, progress, fresh=True), candles.upsert_step(store, table), mode="update")
+        job = StreamJob(
+            stream, progress_folder(spark, progress, fresh=True), candles.upsert_step(store, table), mode="update"
+        )
         replay.play(job, deliveries=1)
     return store.read(table)
 
@@ -115,7 +137,9 @@ def stream_candle_revisions(spark: SparkSession, data_dir: str, out_dir: str | N
     return log.select(utc_day("last_appended_at").alias("batch_day"), *CANDLE_KEY, *OHLCV, revision.alias("revision"))
 
 
-def stream_closed_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def stream_closed_candles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Emit each candle once, after two minutes of allowed lateness, so that the stream's state stays bounded."""
     store, replay = job_store(spark, out_dir), _topic_in_order(spark, data_dir, deliveries)
     runs = replay.play(candles.closed_candle_job(replay.stream, store, new_folder(spark, "progress")))
@@ -136,7 +160,9 @@ class _DrillCrash:
 
 def stream_batch_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Audit the candle stream day by day, crash it after the last batch's writes, and let it replay that batch."""
-    store, replay = concurrently(spark, lambda: store_with_candles(spark, data_dir, out_dir), lambda: _topic_by_day(spark, data_dir))
+    store, replay = concurrently(
+        spark, lambda: store_with_candles(spark, data_dir, out_dir), lambda: _topic_by_day(spark, data_dir)
+    )
     progress = new_folder(spark, "progress")
     replay.play(candles.audited_candle_job(replay.stream, store, progress), deliveries=-1)
     crash = _DrillCrash()

@@ -19,7 +19,9 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
         module = importlib.import_module(f"{plans.__name__}.{entry.name}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)
-            is_plan = list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+            is_plan = (
+                list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
+            )
             if is_plan and function.__module__ == module.__name__ and not name.startswith("_"):
                 found[name] = function
     return dict(sorted(found.items()))

@@ -16,12 +16,16 @@ def hourly_dollar_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangular_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes in which a cross pair's price disagrees with the one implied by its two dollar pairs."""
-    return valuation.triangular_gaps(read_table(spark, data_dir, STORED_CANDLES), read_table(spark, data_dir, TRADING_PAIRS))
+    return valuation.triangular_gaps(
+        read_table(spark, data_dir, STORED_CANDLES), read_table(spark, data_dir, TRADING_PAIRS)
+    )
 
 
 def asset_dollar_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset valued in dollars along chains of pairs, so that candles in any quote asset can be compared."""
-    return valuation.dollar_values(read_table(spark, data_dir, TRADING_PAIRS), read_table(spark, data_dir, STORED_CANDLES))
+    return valuation.dollar_values(
+        read_table(spark, data_dir, TRADING_PAIRS), read_table(spark, data_dir, STORED_CANDLES)
+    )
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

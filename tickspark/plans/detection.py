@@ -61,7 +61,7 @@ def backfill_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def deliver_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver an alert for every complete logged anomaly to a folder that stands for the webhook. Return their texts."""
+    """Deliver an alert for each complete logged anomaly to a folder standing for the webhook. Return their texts."""
     store = job_store(spark, out_dir)
     outbox, webhook = Outbox(store), FolderTransport(spark, f"{store.root}/webhook")
     screened = screen_anomalies(read_table(spark, data_dir, ANOMALY_LOG))
@@ -82,7 +82,9 @@ def seasonal_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_adjusted_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price moves that the market as a whole does not explain, so that one swing does not alert on every symbol."""
-    return outliers.market_adjusted_anomalies(read_table(spark, data_dir, STORED_CANDLES), read_table(spark, data_dir, TRADING_PAIRS))
+    return outliers.market_adjusted_anomalies(
+        read_table(spark, data_dir, STORED_CANDLES), read_table(spark, data_dir, TRADING_PAIRS)
+    )
 
 
 def sigma_clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

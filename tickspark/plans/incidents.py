@@ -16,7 +16,9 @@ def first_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_confirmation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which alerts on unfinished candles held on the final ones, and which anomalies were never logged."""
-    return anomaly_reports.confirmation_rates(read_table(spark, data_dir, ANOMALY_LOG), read_table(spark, data_dir, STORED_CANDLES))
+    return anomaly_reports.confirmation_rates(
+        read_table(spark, data_dir, ANOMALY_LOG), read_table(spark, data_dir, STORED_CANDLES)
+    )
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +33,13 @@ def market_wide_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the price did in the 5, 15 and 60 minutes after each logged anomaly."""
-    return anomaly_reports.forward_returns(read_table(spark, data_dir, ANOMALY_LOG), read_table(spark, data_dir, STORED_CANDLES))
+    return anomaly_reports.forward_returns(
+        read_table(spark, data_dir, ANOMALY_LOG), read_table(spark, data_dir, STORED_CANDLES)
+    )
 
 
 def trades_behind_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three largest trades in the minute of each logged volume anomaly."""
-    return anomaly_reports.largest_trades_behind(read_table(spark, data_dir, ANOMALY_LOG), read_table(spark, data_dir, RAW_TICKS))
+    return anomaly_reports.largest_trades_behind(
+        read_table(spark, data_dir, ANOMALY_LOG), read_table(spark, data_dir, RAW_TICKS)
+    )

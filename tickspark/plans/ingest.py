@@ -35,7 +35,9 @@ def decode_trade_messages(spark: SparkSession, data_dir: str, out_dir: str | Non
     return decode_messages(messages).select(*TOPIC_POSITION, "symbol", "price", "quantity", trade_time, "reject_reason")
 
 
-def publish_trade_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def publish_trade_feed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Stream the frames through the publisher, and return the topic's distinct messages with their copies."""
     store = job_store(spark, out_dir)
     topic = FolderTopic(spark, f"{store.root}/{TOPIC_FOLDER}")
@@ -54,7 +56,9 @@ def archive_raw_ticks(spark: SparkSession, data_dir: str, out_dir: str | None =
     replay = Replay.in_order(messages, TRADE_MESSAGES, F.unix_micros("appended_at"), deliveries)
     replay.play(tick_archiver(replay.stream, store, new_folder(spark, "progress")))
     trade_day = utc_day("trade_timestamp").alias("trade_day")
-    return store.read(ARCHIVED_TICKS).select(*TOPIC_POSITION, "symbol", "price", "quantity", "trade_timestamp", trade_day)
+    return store.read(ARCHIVED_TICKS).select(
+        *TOPIC_POSITION, "symbol", "price", "quantity", "trade_timestamp", trade_day
+    )
 
 
 def replay_ticks_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,7 +74,9 @@ def replay_ticks_to_topic(spark: SparkSession, data_dir: str, out_dir: str | Non
     return topic.read().select(F.col("topic_offset").alias("id"), "payload")
 
 
-def stream_dedupe_feed_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def stream_dedupe_feed_trades(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Stream the frames and pass each exchange trade on once, although reconnects deliver it again."""
     store = job_store(spark, out_dir)
     replay = Replay.in_order(read_table(spark, data_dir, FEED_FRAMES), FEED_FRAMES, F.col("frame_id"), deliveries)

@@ -36,14 +36,20 @@ GARCH_PARAMETERS = Table(
 )
 
 
-def _fitted(spark: SparkSession, data_dir: str, out_dir: str | None, name: str, fit: Callable[[DataFrame, str], Outcome]) -> DataFrame:
+def _fitted(
+    spark: SparkSession, data_dir: str, out_dir: str | None, name: str, fit: Callable[[DataFrame, str], Outcome]
+) -> DataFrame:
     store = job_store(spark, out_dir)
     model_path = f"{store.root}/models/{name}/{uuid.uuid4().hex}"
     outcome = fit(read_table(spark, data_dir, STORED_CANDLES), model_path)
     _log.info("Fitted %s: %s", model_path, outcome.metrics)
-    figures = F.array(*(F.struct(F.lit(metric), F.lit(value).cast("double")) for metric, value in outcome.metrics.items()))
+    figures = F.array(
+        *(F.struct(F.lit(metric), F.lit(value).cast("double")) for metric, value in outcome.metrics.items())
+    )
     metrics = spark.range(1, numPartitions=1).select(
-        F.lit(model_path).alias("model_path"), F.inline(figures).alias("metric", "value"), F.current_timestamp().alias("fitted_at")
+        F.lit(model_path).alias("model_path"),
+        F.inline(figures).alias("metric", "value"),
+        F.current_timestamp().alias("fitted_at"),
     )
     store.append(MODEL_METRICS, metrics, known_new=True)
     return outcome.rows

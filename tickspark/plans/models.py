@@ -25,7 +25,9 @@ def build_anomaly_summary(spark: SparkSession, data_dir: str, out_dir: str | Non
     return models.build_summary_model(job_store(spark, out_dir), read_table(spark, data_dir, ANOMALY_LOG))
 
 
-def build_and_test_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False) -> DataFrame:
+def build_and_test_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Publish both models and return the outcome of their tests. A failure is logged, or raised if ``strict``."""
     store = job_store(spark, out_dir)
     models.build_models(store, read_table(spark, data_dir, STORED_CANDLES), read_table(spark, data_dir, ANOMALY_LOG))

@@ -33,40 +33,62 @@ def _ticks(spark: SparkSession, data_dir: str, deliveries: int) -> Replay:
 
 
 def _anomalies(spark: SparkSession, data_dir: str, deliveries: int) -> Replay:
-    return Replay.in_order(read_table(spark, data_dir, ANOMALY_LOG), ANOMALY_LOG, F.unix_micros("detected_at"), deliveries)
+    return Replay.in_order(
+        read_table(spark, data_dir, ANOMALY_LOG), ANOMALY_LOG, F.unix_micros("detected_at"), deliveries
+    )
 
 
-def stream_finished_candle_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def stream_finished_candle_anomalies(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Score each candle once, when it is finished, against its rolling baseline."""
     store = _run(spark, _ticks(spark, data_dir, deliveries), detection.finished_candle_detector, out_dir)
     return store.read(detection.FINISHED_CANDLE_ANOMALIES)
 
 
-def stream_sliding_vwap(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def stream_sliding_vwap(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Each symbol's five-minute volume-weighted average price, sliding every minute."""
-    return _run(spark, _ticks(spark, data_dir, deliveries), market.sliding_vwap_job, out_dir).read(market.SLIDING_VWAP)
+    store = _run(spark, _ticks(spark, data_dir, deliveries), market.sliding_vwap_job, out_dir)
+    return store.read(market.SLIDING_VWAP)
 
 
-def stream_trade_bursts(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def stream_trade_bursts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Bursts of rapid trading: runs of at least five ticks without a pause of over two seconds."""
-    return market.trade_bursts(_run(spark, _ticks(spark, data_dir, deliveries), market.burst_job, out_dir))
+    store = _run(spark, _ticks(spark, data_dir, deliveries), market.burst_job, out_dir)
+    return market.trade_bursts(store)
 
 
-def stream_latest_ticker(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def stream_latest_ticker(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """One current row per symbol, with its last trade and that day's figures."""
-    return _run(spark, _ticks(spark, data_dir, deliveries), market.ticker_job, out_dir).read(market.TICKER)
+    store = _run(spark, _ticks(spark, data_dir, deliveries), market.ticker_job, out_dir)
+    return store.read(market.TICKER)
 
 
-def stream_anomaly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def stream_anomaly_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """The daily anomaly summary, kept current as the log grows, with detections and distinct candles."""
-    return _run(spark, _anomalies(spark, data_dir, deliveries), alerting.summary_job, out_dir).read(alerting.LIVE_SUMMARY)
+    store = _run(spark, _anomalies(spark, data_dir, deliveries), alerting.summary_job, out_dir)
+    return store.read(alerting.LIVE_SUMMARY)
 
 
-def stream_price_volume_confirmations(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def stream_price_volume_confirmations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Price anomalies that a volume anomaly of the same symbol accompanies within two minutes."""
-    return _run(spark, _anomalies(spark, data_dir, deliveries), alerting.confirmation_job, out_dir).read(alerting.CONFIRMATIONS)
+    store = _run(spark, _anomalies(spark, data_dir, deliveries), alerting.confirmation_job, out_dir)
+    return store.read(alerting.CONFIRMATIONS)
 
 
-def stream_alert_cooldown(spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def stream_alert_cooldown(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """The alerts that are sent when each one holds back the next of its symbol and type for five minutes."""
-    return _run(spark, _anomalies(spark, data_dir, deliveries), alerting.cooldown_job, out_dir).read(alerting.THROTTLED_ALERTS)
+    store = _run(spark, _anomalies(spark, data_dir, deliveries), alerting.cooldown_job, out_dir)
+    return store.read(alerting.THROTTLED_ALERTS)

@@ -81,12 +81,18 @@ def export_to_selected_sink(spark: SparkSession, data_dir: str, out_dir: str | N
         for _ in range(2):
             write(table, read_table(spark, data_dir, recorded))
         figures = store.read(table).groupBy("symbol").agg(
-            F.count("*").alias("row_count"), F.sum(value).alias("value_sum"), F.max(table.time_column).alias("latest_at")
+            F.count("*").alias("row_count"),
+            F.sum(value).alias("value_sum"),
+            F.max(table.time_column).alias("latest_at"),
         )
         return figures.select(F.lit(sink).alias("sink"), F.lit(table.name).alias("table_name"), "*")
 
     writes = ((STORED_CANDLES, CANDLES, "volume"), (ANOMALY_LOG, ANOMALIES, "z_score"))
-    return _stacked(concurrently(spark, *(functools.partial(export_twice, sink, *write) for sink in FORMAT_OPTIONS for write in writes)))
+    return _stacked(
+        concurrently(
+            spark, *(functools.partial(export_twice, sink, *write) for sink in FORMAT_OPTIONS for write in writes)
+        )
+    )
 
 
 def upsert_candle_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

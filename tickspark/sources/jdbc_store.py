@@ -7,11 +7,11 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import AMOUNT, TOTAL
-from tickspark.functions.clock import DAY
+from tickspark.functions.clock import DAY, bucket_number
 from tickspark.sources.store import Store
 from tickspark.sources.tables import Table
 
@@ -28,10 +28,12 @@ PORTABLE_TYPES = {
     TOTAL: "DECIMAL(31,8)",
 }
 DATABASE_TYPES = {
-    "postgresql": {"string": "TEXT", "timestamp": "TIMESTAMPTZ", TOTAL: "NUMERIC(38,8)"},
-    "snowflake": {"string": "VARCHAR", "timestamp": "TIMESTAMP_LTZ", TOTAL: "NUMBER(38,8)"},
+    "postgresql": {"string": "TEXT", "timestamp": "TIMESTAMPTZ", TOTAL: "DECIMAL(38,8)"},
+    "snowflake": {"string": "VARCHAR", "timestamp": "TIMESTAMP_LTZ", TOTAL: "DECIMAL(38,8)"},
 }
-WRITE_BATCH_ROWS = 10_000
+ROWS_PER_REQUEST = 10_000
+
+_EPOCH = date(1970, 1, 1)
 
 
 def _quoted(name: str) -> str:
@@ -62,7 +64,7 @@ class JdbcStore(Store):
         self._types = PORTABLE_TYPES | DATABASE_TYPES.get(url.split(":")[1], {})
 
     def create(self, table: Table) -> None:
-        if self._exists(table):
+        if self._exists(table.name):
             return
         parts = [
             f"{self._column(name)} {self._types[kind]}{' NOT NULL' if name in table.required else ''}"
@@ -78,17 +80,16 @@ class JdbcStore(Store):
         stored = self._reader().options(dbtable=_quoted(table.name), **self._read_ranges(table)).load()
         rows = stored.select(*(F.col(self._column_names.get(name, name)).alias(name) for name in table.columns))
         if days is not None:
-            time = F.col(table.time_column)
-            starts = sorted((date.fromisoformat(day) - date(1970, 1, 1)).days * DAY for day in days)
-            within = (time >= F.timestamp_micros(F.lit(starts[0]))) & (time < F.timestamp_micros(F.lit(starts[-1] + DAY)))
-            rows = rows.where(within & (F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(DAY))).isin(starts))
+            numbers = [(date.fromisoformat(day) - _EPOCH).days for day in days]
+            first, end = (F.timestamp_micros(F.lit(number * DAY)) for number in (min(numbers), max(numbers) + 1))
+            # The database applies the range; Spark then drops the days between that were not asked for.
+            rows = rows.where((F.col(table.time_column) >= first) & (F.col(table.time_column) < end))
+            rows = rows.where(bucket_number(table.time_column, DAY).isin(numbers))
         return table.conform(rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
         with self._staged(table, rows) as staged:
-            same_key = self._same_key(table, _quoted(table.name), "incoming")
-            delete = f"DELETE FROM {_quoted(table.name)} WHERE EXISTS (SELECT 1 FROM {staged} WHERE {same_key})"
-            return self._transact(delete, self._insert(table, staged))
+            return self._transact(self._delete(table, staged), self._insert(table, staged))
 
     def append(self, table: Table, rows: DataFrame, *, known_new: bool = False) -> int:
         with self._staged(table, rows) as staged:
@@ -101,9 +102,7 @@ class JdbcStore(Store):
                 self._transact(f"DELETE FROM {_quoted(table.name)}", self._insert(table, staged))
             return
         with self._staged(table, rows) as staged, self._staged(table, self.read(table, days)) as outdated:
-            same_key = self._same_key(table, _quoted(table.name), "incoming")
-            delete = f"DELETE FROM {_quoted(table.name)} WHERE EXISTS (SELECT 1 FROM {outdated} WHERE {same_key})"
-            self._transact(delete, self._insert(table, staged))
+            self._transact(self._delete(table, outdated), self._insert(table, staged))
 
     def _column(self, name: str) -> str:
         return _quoted(self._column_names.get(name, name))
@@ -116,6 +115,10 @@ class JdbcStore(Store):
             tests.append(f"({ours} = {theirs}{both_null})")
         return " AND ".join(tests)
 
+    def _delete(self, table: Table, staged: str) -> str:
+        same_key = self._same_key(table, _quoted(table.name), "incoming")
+        return f"DELETE FROM {_quoted(table.name)} WHERE EXISTS (SELECT 1 FROM {staged} WHERE {same_key})"
+
     def _insert(self, table: Table, staged: str) -> str:
         columns = ", ".join(map(self._column, table.columns))
         return f"INSERT INTO {_quoted(table.name)} ({columns}) SELECT DISTINCT {columns} FROM {staged}"
@@ -124,28 +127,23 @@ class JdbcStore(Store):
     def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
         """Load rows into a new table, and yield a subquery named ``incoming`` that reads them."""
         self.create(table)
-        staging = _quoted(f"staging_{uuid.uuid4().hex}")
-        typed = table.conform(rows).select(
-            *(
-                F.col(name).cast(self._types[kind].replace("NUMBER", "DECIMAL")) if kind == TOTAL else name
-                for name, kind in table.columns.items()
-            )
-        )
-        writer = typed.toDF(*table.columns).write.format("jdbc").options(**self._properties)
-        writer = writer.options(url=self._url, dbtable=staging, numPartitions=self._connections)
+        staging = f"staging_{uuid.uuid4().hex}"
+        totals = {name: self._types[TOTAL] for name, kind in table.columns.items() if kind == TOTAL}
+        writer = table.with_columns(**totals).conform(rows).write.format("jdbc").options(**self._properties)
+        writer = writer.options(url=self._url, batchsize=ROWS_PER_REQUEST, numPartitions=self._connections)
         casts = ", ".join(
             f"CAST({_quoted(name)} AS {self._types[kind]}) AS {self._column(name)}"
             for name, kind in table.columns.items()
         )
         try:
-            writer.option("batchsize", WRITE_BATCH_ROWS).save()
-            yield f"(SELECT {casts} FROM {staging}) incoming"
+            writer.save(dbtable=_quoted(staging))
+            yield f"(SELECT {casts} FROM {_quoted(staging)}) incoming"
         finally:
-            if self._exists(table.named(staging.strip('"'))):
-                self._transact(f"DROP TABLE {staging}")
+            if self._exists(staging):
+                self._transact(f"DROP TABLE {_quoted(staging)}")
 
-    def _reader(self):
-        return self.spark.read.format("jdbc").options(**self._properties, url=self._url, fetchsize=WRITE_BATCH_ROWS)
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self._properties, url=self._url, fetchsize=ROWS_PER_REQUEST)
 
     def _read_ranges(self, table: Table) -> dict[str, str]:
         """Options that split a read over several connections by time."""
@@ -169,10 +167,10 @@ class JdbcStore(Store):
         finally:
             connection.close()
 
-    def _exists(self, table: Table) -> bool:
+    def _exists(self, name: str) -> bool:
         with self._connected() as connection:
             catalog = connection.getMetaData()
-            pattern = table.name.replace("_", catalog.getSearchStringEscape() + "_")
+            pattern = name.replace("_", catalog.getSearchStringEscape() + "_")
             return catalog.getTables(None, connection.getSchema(), pattern, None).next()
 
     def _transact(self, *statements: str) -> int:

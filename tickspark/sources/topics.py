@@ -55,8 +55,8 @@ class KafkaTopic(Topic):
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """Give Kafka's records the columns of a trade message."""
-        names = {"partition": "topic_partition", "offset": "topic_offset", "timestamp": "appended_at", "value": "payload"}
-        return TRADE_MESSAGES.conform(records.withColumnsRenamed(names))
+        renamed = records.select("partition", "offset", "timestamp", "value").toDF(*TRADE_MESSAGES.columns)
+        return TRADE_MESSAGES.conform(renamed)
 
     def follow(self) -> DataFrame:
         return self.as_messages(self._spark.readStream.format("kafka").options(**self.read_options).load())

@@ -64,7 +64,14 @@ CONFIRMATIONS = Table(
 )
 THROTTLED_ALERTS = Table(
     "throttled_alert_outbox",
-    {"id": "bigint", "symbol": "string", "anomaly_type": "string", "detected_at": "timestamp", "z_score": AMOUNT, "held_back": "bigint"},
+    {
+        "id": "bigint",
+        "symbol": "string",
+        "anomaly_type": "string",
+        "detected_at": "timestamp",
+        "z_score": AMOUNT,
+        "held_back": "bigint",
+    },
     key=("id", "detected_at"),
     time_column="detected_at",
 )
@@ -120,7 +127,8 @@ def confirmation_job(
     def side(kind: str) -> DataFrame:
         rows = log.where(F.col("symbol").isNotNull() & (F.col("anomaly_type") == kind))
         names = {"symbol": "symbol", "id": "id", "detected_at": "at", "z_score": "z", "ohlcv_ref": "ref"}
-        return rows.select(*(F.col(old).alias(f"{kind}_{new}") for old, new in names.items())).withWatermark(f"{kind}_at", lateness)
+        renamed = rows.select(*(F.col(old).alias(f"{kind}_{new}") for old, new in names.items()))
+        return renamed.withWatermark(f"{kind}_at", lateness)
 
     # A volume row's reach is as long as a bucket, so it lies in exactly two.
     reach = F.array(*(bucket_number(shifted("volume_at", step), 2 * within) for step in (-within, within)))
@@ -188,6 +196,7 @@ def cooldown_job(log: DataFrame, store: Store, progress: str, cooldown: int = 5
         ordered = rows.repartition(*_CHANNEL).sortWithinPartitions(*_CHANNEL, F.col("id").isNotNull(), "at")
         walked = ordered.mapInArrow(lambda chunks: _throttle(chunks, cooldown), rows.schema.toNullable())
         decided = carried.save(batch, walked.withColumn("detected_at", F.timestamp_micros("at")))
-        return {"alerts": store.append(THROTTLED_ALERTS, decided.where(F.col("id").isNotNull()), known_new=batch.is_new)}
+        sent = decided.where(F.col("id").isNotNull())
+        return {"alerts": store.append(THROTTLED_ALERTS, sent, known_new=batch.is_new)}
 
     return StreamJob(log.dropna(subset=list(_CHANNEL)), progress, write, cache=False)

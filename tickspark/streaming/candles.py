@@ -85,7 +85,9 @@ def candle_job(
     """Keep the candle table current. After each upsert, quarantine invalid messages and run any later steps."""
     candles = running_candles(messages, lateness, order).withColumn("batch_time", F.current_timestamp())
     stream = with_messages(candles, invalid_messages(messages))
-    return StreamJob(stream, progress, upsert_step(store), side_by_side(quarantine_step(store), *later_steps), mode="update")
+    return StreamJob(
+        stream, progress, upsert_step(store), side_by_side(quarantine_step(store), *later_steps), mode="update"
+    )
 
 
 def revision_logger(messages: DataFrame, store: Store, progress: str) -> StreamJob:
@@ -158,4 +160,6 @@ class _AuditStep:
 def audited_candle_job(messages: DataFrame, store: Store, progress: str, *later_steps: Step) -> StreamJob:
     """The candle job, with one row per batch in an audit table."""
     steps = (upsert_step(store), side_by_side(quarantine_step(store), _AuditStep(store, progress)), *later_steps)
-    return StreamJob(with_messages(running_candles(messages), decode_messages(messages)), progress, *steps, mode="update")
+    return StreamJob(
+        with_messages(running_candles(messages), decode_messages(messages)), progress, *steps, mode="update"
+    )

@@ -125,7 +125,12 @@ def _ticks_in_time(ticks: DataFrame, recent: DataFrame, patience: int, slot: str
     minutes, which is found from one row per minute.
     """
     from_earlier_batches = recent.select(*CANDLE_KEY, F.lit(-(2**63)).alias("id"))
-    arrivals = ticks.select(*CANDLE_KEY, "id").unionByName(from_earlier_batches).groupBy(*CANDLE_KEY).agg(F.min("id").alias("id"))
+    arrivals = (
+        ticks.select(*CANDLE_KEY, "id")
+        .unionByName(from_earlier_batches)
+        .groupBy(*CANDLE_KEY)
+        .agg(F.min("id").alias("id"))
+    )
     later = Window.partitionBy("symbol").orderBy(-bucket_number("window_start", MINUTE))
     closed_by = F.min("id").over(later.rangeBetween(Window.unboundedPreceding, -patience))
     closings = Lookup(arrivals.select(*CANDLE_KEY, closed_by.alias("closed_by")), slot)

@@ -18,7 +18,14 @@ from tickspark.streaming.runner import Batch, StreamJob
 ARCHIVED_TICKS = RAW_TICKS.with_columns(**dict.fromkeys(TOPIC_POSITION, "bigint")).keyed("id", "trade_timestamp")
 UNIQUE_TRADES = Table(
     "unique_trades",
-    {"symbol": "string", "trade_id": "bigint", "frame_id": "bigint", "price": AMOUNT, "quantity": AMOUNT, "trade_time": "timestamp"},
+    {
+        "symbol": "string",
+        "trade_id": "bigint",
+        "frame_id": "bigint",
+        "price": AMOUNT,
+        "quantity": AMOUNT,
+        "trade_time": "timestamp",
+    },
     key=("symbol", "trade_id", "trade_time"),
     time_column="trade_time",
 )

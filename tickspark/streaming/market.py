@@ -52,14 +52,21 @@ _RUN_FOLDS = {"trade_count": F.sum, "high_price": F.max, "low_price": F.min, "vo
 
 
 def sliding_vwap_job(
-    ticks: DataFrame, store: Store, progress: str, width: str = "5 minutes", slide: str = "1 minute", lateness: str | None = None
+    ticks: DataFrame,
+    store: Store,
+    progress: str,
+    width: str = "5 minutes",
+    slide: str = "1 minute",
+    lateness: str | None = None,
 ) -> StreamJob:
     """Keep each symbol's volume-weighted average price per sliding window. A ``lateness`` bounds the state."""
     store.create(SLIDING_VWAP)
     trades = positive_ticks(ticks).withColumn("value", notional())
     trades = trades.withWatermark("trade_timestamp", lateness) if lateness else trades
     windows = trades.groupBy("symbol", F.window("trade_timestamp", width, slide)).agg(
-        F.count("*").alias("trade_count"), F.sum("quantity").alias("volume"), ratio(F.sum("value"), F.sum("quantity")).alias("vwap")
+        F.count("*").alias("trade_count"),
+        F.sum("quantity").alias("volume"),
+        ratio(F.sum("value"), F.sum("quantity")).alias("vwap"),
     )
     stream = windows.withColumn("window_start", F.col("window.start")).drop("window")
     return StreamJob(stream, progress, lambda batch: {"windows": store.upsert(SLIDING_VWAP, batch.rows)}, mode="update")

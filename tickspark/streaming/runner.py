@@ -30,7 +30,9 @@ STATE_SETTINGS = {
 }
 # On a local disk, Hadoop's default manager starts several processes per file, and it keeps checksums itself.
 LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 KEPT_REPORTS = 100
