@@ -17,7 +17,7 @@ from tickspark.jobs.outbox import Dispatch, Outbox
 from tickspark.sources import transports
 from tickspark.sources.file_store import FileStore
 from tickspark.sources.tables import ANOMALIES
-from tickspark.sources.transports import FolderTransport, Transport, WebhookTransport, open_transport
+from tickspark.sources.transports import FolderTransport, Transport, Webhook, WebhookTransport, open_transport
 
 ADDRESS = "https://chat.invalid/hook"
 
@@ -55,8 +55,9 @@ def test_refused_posts_stay_pending_and_only_they_are_sent_again(outbox, tmp_pat
         with Path(tmp_path, symbol).open("a") as received:
             received.write(url)
 
-    assert outbox.deliver(WebhookTransport(ADDRESS, pause_seconds=0, post=partial(post, "B"))) == Dispatch(2, 1)
-    assert outbox.deliver(WebhookTransport(ADDRESS, post=partial(post, ""))) == Dispatch(1, 0)
+    refusing, accepting = (Webhook(ADDRESS, pause_seconds=0, post=partial(post, symbol)) for symbol in ("B", ""))
+    assert outbox.deliver(WebhookTransport(refusing)) == Dispatch(2, 1)
+    assert outbox.deliver(WebhookTransport(accepting)) == Dispatch(1, 0)
     assert [(tmp_path / symbol).read_text() for symbol in "ABC"] == [ADDRESS] * 3
 
 
@@ -74,11 +75,11 @@ def test_a_rate_limit_is_waited_out(monkeypatch):
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     monkeypatch.setattr(transports.time, "sleep", pauses.append)
-    assert WebhookTransport(ADDRESS).deliver('{"content":"é"}')
+    assert Webhook(ADDRESS).deliver('{"content":"é"}')
     assert requests == [("POST", ADDRESS, "application/json", '{"content":"é"}'.encode())] * 3
     assert pauses == [0, 7.5, 2]
 
 
 def test_an_address_selects_its_transport(spark, tmp_path):
-    assert open_transport(spark, ADDRESS) == WebhookTransport(ADDRESS)
+    assert open_transport(spark, ADDRESS).webhook == Webhook(ADDRESS)
     assert isinstance(open_transport(spark, str(tmp_path)), FolderTransport)

@@ -13,6 +13,7 @@ from tickspark.sources.file_store import FileStore
 from tickspark.sources.tables import ANOMALIES, CANDLES, HOURLY_CANDLES, RAW_TICKS
 from tickspark.sources.topics import FolderTopic
 from tickspark.sources.transports import FolderTransport
+from tickspark.streaming.market import TICKER
 
 
 @pytest.fixture
@@ -48,14 +49,18 @@ def test_from_frames_to_alerts_and_tested_models(spark, run, tmp_path, awkward_d
     assert run("replay", "--topic", tmp_path / "again") == 0
     assert FolderTopic(spark, str(tmp_path / "again")).read().count() == store.count(RAW_TICKS)
 
+    assert run("monitor", "ticker", "--source", store.path(RAW_TICKS), "--progress", tmp_path / "ticker", "--once") == 0
+    assert rows_of(store.read(TICKER), "symbol") == rows_of(store.read(CANDLES).select("symbol").distinct())
+
 
 def test_a_failed_model_test_sets_the_exit_status(run, awkward_dir):
     assert run("init", "--recording", awkward_dir) == 0
     assert [run("models", action) for action in ("build", "test")] == [0, 1]
 
 
-def test_a_plan_is_run_by_name(spark, run, tmp_path, awkward_dir):
-    assert run("run", "daily_top_movers", "--recording", awkward_dir, "--result", tmp_path / "result") == 0
+def test_a_plan_is_run_by_name_on_a_store(spark, run, tmp_path, awkward_dir):
+    assert run("init", "--recording", awkward_dir) == 0
+    assert run("run", "daily_top_movers", "--recording", tmp_path / "store", "--result", tmp_path / "result") == 0
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "result")).toArrow(),
         query_recording(awkward_dir, specification("daily_top_movers")),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, flat_candles, frame, message, query_recording, rows_of
 from tickspark.jobs.outbox import OUTBOX
+from tickspark.operators.messages import APPEND_ORDER
 from tickspark.plans import candle_streams
 from tickspark.plans.catalog import all_plans
 from tickspark.plans.specifications import specification
@@ -112,6 +113,17 @@ def test_without_a_lateness_any_trade_revises_its_candle(spark, store):
     ]
 
 
+def test_a_lateness_stops_revisions_and_arrival_order_changes_the_open(spark, store):
+    arrivals = [(price, time, number) for number, batch in enumerate(LATE_TRADES) for price, time in batch]
+    rows = [
+        message(index, "A", price, 1, time, at(20 + number)) for index, (price, time, number) in enumerate(arrivals)
+    ]
+    replay = Replay(frame(spark, TRADE_MESSAGES, rows), TRADE_MESSAGES, F.unix_seconds("appended_at"))
+    progress = new_folder(spark, "progress")
+    replay.play(candles.candle_job(replay.stream, store, progress, lateness="2 minutes", order=APPEND_ORDER))
+    assert rows_of(store.read(CANDLES), "window_start", "open_price", "close_price")[0] == (at(0), 100, 90)
+
+
 def test_a_closed_candle_is_never_revised_and_the_drop_is_reported(spark, store):
     replay = replay_of(spark, *LATE_TRADES)
     runs = replay.play(candles.closed_candle_job(replay.stream, store, new_folder(spark, "progress")))
@@ -173,6 +185,7 @@ def test_a_fresh_start_moves_on_and_removes_nothing(spark, tmp_path):
 
 
 def test_kafka_is_followed_from_its_latest_offsets_and_through_lost_ones(spark):
+    # The brokers are made up, and nothing connects to them.
     topic = open_topic(spark, "kafka://one.invalid:9092,two.invalid:9092/trades")
     assert topic.read_options == {
         "kafka.bootstrap.servers": "one.invalid:9092,two.invalid:9092",

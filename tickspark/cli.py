@@ -22,22 +22,13 @@ from tickspark.operators.messages import APPEND_ORDER, MESSAGE_ORDER, encode_tic
 from tickspark.operators.ticks import complete_ticks, screen_ticks
 from tickspark.plans.catalog import all_plans
 from tickspark.session import build_session
-from tickspark.sources.recording import read_table
+from tickspark.sources.recording import STORED_AS, read_table
 from tickspark.sources.sinks import SINK_NAMES, open_store
 from tickspark.sources.store import Store
-from tickspark.sources.tables import (
-    ANOMALIES,
-    ANOMALY_LOG,
-    CANDLES,
-    FEED_FRAMES,
-    RAW_TICKS,
-    STORED_CANDLES,
-    TRADING_PAIRS,
-)
+from tickspark.sources.tables import ANOMALIES, CANDLES, FEED_FRAMES, RAW_TICKS, TRADE_MESSAGES, TRADING_PAIRS
 from tickspark.sources.topics import follow_folder, open_topic
 from tickspark.sources.transports import Transport, open_transport
-from tickspark.streaming.detection import alerting_job
-from tickspark.streaming.ingest import publisher, tick_archiver
+from tickspark.streaming import alerting, candles, detection, ingest, market
 from tickspark.streaming.runner import StreamJob, progress_folder
 
 _log = logging.getLogger(__name__)
@@ -50,6 +41,21 @@ STORE_VARIABLE = "TICKSPARK_STORE"
 WEBHOOK_VARIABLE = "TICKSPARK_WEBHOOK"
 JDBC_VARIABLES = {"user": "TICKSPARK_DB_USER", "password": "TICKSPARK_DB_PASSWORD"}
 
+# The further streams by name: what each one follows, and its job.
+MONITORS = {
+    "unique-trades": (FEED_FRAMES, ingest.deduplicator),
+    "candle-audit": (TRADE_MESSAGES, candles.audited_candle_job),
+    "candle-revisions": (TRADE_MESSAGES, candles.revision_logger),
+    "closed-candles": (TRADE_MESSAGES, candles.closed_candle_job),
+    "finished-candle-anomalies": (RAW_TICKS, detection.finished_candle_detector),
+    "sliding-vwap": (RAW_TICKS, market.sliding_vwap_job),
+    "bursts": (RAW_TICKS, market.burst_job),
+    "ticker": (RAW_TICKS, market.ticker_job),
+    "anomaly-summary": (ANOMALIES, alerting.summary_job),
+    "confirmations": (ANOMALIES, alerting.confirmation_job),
+    "cooldown": (ANOMALIES, alerting.cooldown_job),
+}
+
 
 def _store(spark: SparkSession, options: Options) -> Store:
     login = {name: os.environ[variable] for name, variable in JDBC_VARIABLES.items() if variable in os.environ}
@@ -68,9 +74,8 @@ def _rule(options: Options) -> Rule:
 def _subscription(spark: SparkSession, options: Options) -> DataFrame:
     if options.pairs:
         return spark.read.schema(TRADING_PAIRS.schema).parquet(options.pairs)
-    return spark.range(1).select(
-        F.explode(F.lit(sorted(set(options.symbols)))).alias("symbol"), F.lit(True).alias("subscribed")
-    )
+    symbols = F.explode(F.lit(sorted(set(options.symbols))))
+    return spark.range(1).select(symbols.alias("symbol"), F.lit(True).alias("subscribed"))
 
 
 def _progress(spark: SparkSession, options: Options) -> str:
@@ -89,7 +94,7 @@ def init(spark: SparkSession, options: Options) -> None:
     store = _store(spark, options)
     loading.create_tables(store)
     if options.recording:
-        for recorded, table in ((RAW_TICKS, RAW_TICKS), (STORED_CANDLES, CANDLES), (ANOMALY_LOG, ANOMALIES)):
+        for recorded, table in STORED_AS:
             added = loading.load_table(store, table, read_table(spark, options.recording, recorded))
             _log.info("Added %d rows to %s.", added, table.name)
 
@@ -97,15 +102,13 @@ def init(spark: SparkSession, options: Options) -> None:
 def publish(spark: SparkSession, options: Options) -> None:
     """Turn the exchange's frames into trade messages for the subscribed pairs and publish them."""
     frames, topic = follow_folder(spark, options.frames, FEED_FRAMES), open_topic(spark, options.topic)
-    _follow(
-        publisher(frames, _subscription(spark, options), topic, _store(spark, options), _progress(spark, options)),
-        options,
-    )
+    pairs, store = _subscription(spark, options), _store(spark, options)
+    _follow(ingest.publisher(frames, pairs, topic, store, _progress(spark, options)), options)
 
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Follow the topic: keep the candle table current, log anomalies and send alerts."""
-    job = alerting_job(
+    job = detection.alerting_job(
         open_topic(spark, options.topic).follow(),
         _store(spark, options),
         _progress(spark, options),
@@ -120,10 +123,16 @@ def stream(spark: SparkSession, options: Options) -> None:
 
 def archive(spark: SparkSession, options: Options) -> None:
     """Follow the topic and append its trades to the tick log."""
-    _follow(
-        tick_archiver(open_topic(spark, options.topic).follow(), _store(spark, options), _progress(spark, options)),
-        options,
-    )
+    messages = open_topic(spark, options.topic).follow()
+    _follow(ingest.tick_archiver(messages, _store(spark, options), _progress(spark, options)), options)
+
+
+def monitor(spark: SparkSession, options: Options) -> None:
+    """Run one of the further streams on the topic, or on a folder of frames, ticks or anomalies."""
+    table, job = MONITORS[options.name]
+    is_topic = table is TRADE_MESSAGES
+    rows = open_topic(spark, options.source).follow() if is_topic else follow_folder(spark, options.source, table)
+    _follow(job(rows, _store(spark, options), _progress(spark, options)), options)
 
 
 def run_models(spark: SparkSession, options: Options) -> None:
@@ -237,6 +246,9 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--arrival-order", action="store_true", help="open and close by arrival, not trade time")
     streaming.add_argument("--once-per-candle", action="store_true", help="don't alert again on a candle's revisions")
     command("archive", archive, "topic", "store", "stream")
+    monitoring = command("monitor", monitor, "store", "stream")
+    monitoring.add_argument("name", choices=list(MONITORS))
+    monitoring.add_argument("--source", required=True, help="the topic, or the folder of Parquet files to follow")
     command("models", run_models, "store").add_argument("action", choices=["build", "test", "all"])
     command("backfill", run_backfill, "store", "rule").add_argument("what", choices=["candles", "anomalies"])
     command("replay", replay, "topic", "store")
@@ -244,7 +256,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("chain", chain, "feed", "store", "rule")
     running = command("run", run)
     running.add_argument("plan", choices=list(all_plans()), metavar="plan", help="one of %(choices)s")
-    running.add_argument("--recording", required=True, help="folder of recorded tables")
+    running.add_argument("--recording", required=True, help="folder of recorded tables, or a Parquet store")
     running.add_argument("--tables", help="folder for the tables that the plan writes")
     running.add_argument("--result", help="new folder to save the result in as Parquet")
     return parser

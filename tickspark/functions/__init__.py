@@ -9,3 +9,8 @@ from pyspark.sql import functions as F
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(*fields: Column | str) -> Column:
+    """Named costly expressions as columns of a generator. Spark would otherwise repeat them in later filters."""
+    return F.inline(F.array(F.struct(*fields)))

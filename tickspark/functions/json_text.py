@@ -67,8 +67,3 @@ def quoted_text(value: Column | str) -> Column:
     """The text of a field declared as ``variant`` if it was a JSON string, else null."""
     value = as_column(value)
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def evaluated_once(fields: Column) -> Column:
-    """A struct's fields as columns that later filters cannot pass, so they don't parse the text again."""
-    return F.inline(F.array(fields))

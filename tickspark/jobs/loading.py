@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tickspark.operators.messages import rejected
 from tickspark.sources.store import Store
-from tickspark.sources.tables import ANOMALIES, CANDLES, RAW_TICKS, Table, quarantine_of
+from tickspark.sources.tables import ANOMALIES, CANDLES, TICK_LOG, Table, quarantine_of
 
-STORE_TABLES = (RAW_TICKS, CANDLES, ANOMALIES)
+STORE_TABLES = (TICK_LOG, CANDLES, ANOMALIES)
 
 
 class ConstraintViolation(ValueError):

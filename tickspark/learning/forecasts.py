@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import as_double, difference
-from tickspark.functions.clock import MINUTE, WEEK, elapsed
+from tickspark.functions.clock import DAY, MINUTE, WEEK, bucket_number, elapsed
 from tickspark.functions.scores import exceeds, z_score
 from tickspark.learning import Outcome
 from tickspark.operators.detector import DEFAULT_RULE, Rule, scorable, with_offsets
-from tickspark.operators.ranks import exact_percentiles
 from tickspark.operators.series import Series
 from tickspark.session import concurrently, materialize, materialize_measured
 from tickspark.sources.tables import CANDLE_KEY
@@ -30,15 +29,27 @@ VOLUME_MEMORY = (1, 2, 5, 20, 60)
 RIDGE = 1e-4
 
 
+def _last_training_minute(candles: DataFrame) -> int:
+    """The epoch microsecond by which 80% of the table's distinct minutes have begun.
+
+    Counting minutes per day finds the day, and only that day is then sorted.
+    """
+    minutes = candles.select(bucket_number("window_start", DAY).alias("day"), "window_start").distinct()
+    days = sorted(minutes.groupBy("day").count().collect())
+    rank = -(-TRAINING_PERCENT * sum(count for _, count in days) // 100)
+    for day, count in days:
+        if rank <= count:
+            passed = minutes.where(F.col("day") == day).orderBy("window_start").limit(rank)
+            return passed.agg(F.unix_micros(F.max("window_start"))).first()[0]
+        rank -= count
+    return 0
+
+
 def _split(candles: DataFrame, examples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store the examples, and part them at the time by which 80% of the table's distinct minutes have passed."""
-    minutes = candles.select(F.lit(0).alias("all"), F.unix_micros("window_start").alias("start")).distinct()
-    stored, cuts = concurrently(
-        candles.sparkSession,
-        lambda: materialize(examples),
-        lambda: exact_percentiles(minutes, ["all"], "start", {"cut": TRAINING_PERCENT}).collect(),
-    )
-    is_training = F.unix_micros("window_start") <= (cuts[0].cut if cuts else 0)
+    """Store the examples, and part them into those to train on and the later ones."""
+    spark = candles.sparkSession
+    stored, cut = concurrently(spark, lambda: materialize(examples), lambda: _last_training_minute(candles))
+    is_training = F.unix_micros("window_start") <= cut
     return stored.where(is_training).withColumn("features", array_to_vector("features")), stored.where(~is_training)
 
 
@@ -144,7 +155,7 @@ def warn_of_anomalies(candles: DataFrame, model_path: str, rule: Rule = DEFAULT_
     training, later = _split(candles, _warning_examples(candles, rule))
     total, flagged = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < flagged < total:
-        model = LogisticRegression(regParam=RIDGE, family="binomial", maxIter=25, tol=1e-4).fit(training)
+        model = LogisticRegression(regParam=RIDGE, family="binomial", maxIter=20, tol=1e-3).fit(training)
         model.save(model_path)
         later = later.withColumn("probability", 1 / (1 + F.exp(-_linear(model))))
     else:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.functions import json_text
+from tickspark.functions import evaluated_once, json_text
 from tickspark.functions.amounts import AMOUNT, parse_amount
 from tickspark.functions.clock import from_epoch_millis
-from tickspark.functions.json_text import cut_out, evaluated_once, has_layout, quoted_text, with_object
+from tickspark.functions.json_text import cut_out, has_layout, quoted_text, with_object
 from tickspark.operators.messages import encode_message
 
 TRADE_EVENT = "trade"
@@ -78,8 +78,8 @@ def parse_frames(frames: DataFrame, *fields: str) -> DataFrame:
     """
     needed = {(_AMOUNTS | _TIMES).get(name, name) for name in fields}
     written = {name: _as_written(key) for key, (name, *_) in FRAME_KEYS.items() if name in needed}
-    typed = F.struct("status", *(_typed(name).alias(name) for name in fields))
-    return _parsed(frames).withColumns(written).select(*frames.columns, evaluated_once(typed))
+    typed = evaluated_once("status", *(_typed(name).alias(name) for name in fields))
+    return _parsed(frames).withColumns(written).select(*frames.columns, typed)
 
 
 def _screened(frames: DataFrame, pairs: DataFrame, price: str, quantity: str, time: str) -> DataFrame:

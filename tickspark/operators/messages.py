@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.functions import as_column, json_text
+from tickspark.functions import as_column, evaluated_once, json_text
 from tickspark.functions.amounts import AMOUNT, parse_amount, plain_text
 from tickspark.functions.clock import MILLISECOND, bucket_number, from_epoch_millis
-from tickspark.functions.json_text import cut_out, evaluated_once, has_layout, quoted_text, with_object
+from tickspark.functions.json_text import cut_out, has_layout, quoted_text, with_object
 from tickspark.sources.tables import TOPIC_POSITION
 
 # A variant remembers whether its value was quoted, and keeps every digit of one that was not.
@@ -58,7 +58,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .withColumns(values)
         .withColumn("trade_timestamp", from_epoch_millis("millis"))
         .withColumn("reject_reason", reason)
-        .select(*messages.columns, evaluated_once(F.struct(*trade, "reject_reason")))
+        .select(*messages.columns, evaluated_once(*trade, "reject_reason"))
     )
 
 

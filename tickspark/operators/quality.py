@@ -6,11 +6,13 @@ import string
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import difference
 from tickspark.functions.clock import (
+    DAY,
     HOUR,
     MILLISECOND,
     MINUTE,
@@ -69,6 +71,22 @@ def broken_candle_rules(candles: DataFrame, pairs: DataFrame) -> DataFrame:
     return checked.select(*CANDLE_KEY, F.explode(verdicts).alias("rule_name")).where(F.col("rule_name").isNotNull())
 
 
+def _market_clock(candles: DataFrame) -> DataFrame:
+    """Every instant at which a gap can start or end, with the number of minutes before it that have any candle."""
+    marks = F.array(
+        F.struct(F.col("window_start").alias("at"), F.lit(1).alias("traded")),
+        F.struct(shifted("window_start", MINUTE).alias("at"), F.lit(0).alias("traded")),
+    )
+    instants = candles.select(F.inline(marks)).groupBy("at").agg(F.max("traded").alias("traded"))
+    instants = materialize(instants.withColumn("day", bucket_number("at", DAY)))
+    days = instants.groupBy("day").agg(F.sum("traded").alias("minutes")).toArrow().sort_by("day")
+    through_day = candles.sparkSession.createDataFrame(
+        days.set_column(1, "through", pc.cumulative_sum(days["minutes"]))
+    )
+    from_here_on = F.sum("traded").over(Window.partitionBy("day").orderBy(F.desc("at")))
+    return instants.join(through_day, "day").select("at", F.col("through") - from_here_on)
+
+
 def candle_gaps(candles: DataFrame) -> DataFrame:
     """Stretches without a candle in each symbol's history, and whether any other symbol traded meanwhile."""
     gaps = (
@@ -81,17 +99,7 @@ def candle_gaps(candles: DataFrame) -> DataFrame:
         )
         .where(F.col("gap_start") < F.col("gap_end"))
     )
-    # Count the market's minutes before every instant at which a gap can start or end; a gap holds the difference.
-    marks = F.array(
-        F.struct(F.col("window_start").alias("at"), F.lit(1).alias("traded")),
-        F.struct(shifted("window_start", MINUTE).alias("at"), F.lit(0).alias("traded")),
-    )
-    instants = candles.select(F.inline(marks)).groupBy("at").agg(F.max("traded").alias("traded"))
-    clock = (
-        Series.of_minutes(instants, keys=(), order=("at",))
-        .with_running("earlier", F.sum, F.col("traded"))
-        .select("at", F.coalesce("earlier", F.lit(0)))
-    )
+    clock = _market_clock(candles)
     market_minutes = F.col("before_end") - F.col("before_start")
     return (
         gaps.join(clock.toDF("gap_start", "before_start"), "gap_start")

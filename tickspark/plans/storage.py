@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import AMOUNT, TOTAL
 from tickspark.jobs.backfill import REVISED_CANDLES, backfill_candles, merge_revisions, refresh_hours
-from tickspark.jobs.loading import load_table
+from tickspark.jobs.loading import check_constraints
 from tickspark.jobs.models import build_hourly_model
 from tickspark.operators.candles import version_history
 from tickspark.operators.quality import null_counts
 from tickspark.session import concurrently, new_folder
 from tickspark.sources.file_store import FORMAT_OPTIONS, FileStore
-from tickspark.sources.recording import read_table
+from tickspark.sources.recording import STORED_AS, read_table
 from tickspark.sources.sinks import job_store, open_store
 from tickspark.sources.tables import (
     ANOMALIES,
@@ -61,14 +61,15 @@ def create_and_load_store(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Set up the three store tables and load them, twice to show that a rerun adds nothing. Profile what they hold."""
     store = job_store(spark, out_dir)
 
-    def load_twice(recorded: Table, name: str) -> DataFrame:
-        table = recorded.named(name)
+    def load_twice(recorded: Table, stored: Table) -> DataFrame:
+        table, rows = recorded.named(stored.name), read_table(spark, data_dir, recorded)
+        check_constraints(table, rows)
         for _ in range(2):
-            load_table(store, table, read_table(spark, data_dir, recorded))
-        return null_counts(store.read(table), list(table.columns)).select(F.lit(name).alias("table_name"), "*")
+            store.create(table)
+            store.append(table, rows)
+        return null_counts(store.read(table), list(table.columns)).select(F.lit(table.name).alias("table_name"), "*")
 
-    loads = ((RAW_TICKS, RAW_TICKS.name), (STORED_CANDLES, CANDLES.name), (ANOMALY_LOG, ANOMALIES.name))
-    return _stacked(concurrently(spark, *(functools.partial(load_twice, *load) for load in loads)))
+    return _stacked(concurrently(spark, *(functools.partial(load_twice, *tables) for tables in STORED_AS)))
 
 
 def export_to_selected_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickspark.sources.tables import Table
+from tickspark.sources.file_store import FileStore
+from tickspark.sources.folders import Folder
+from tickspark.sources.tables import ANOMALIES, ANOMALY_LOG, CANDLES, RAW_TICKS, STORED_CANDLES, Table
+
+# The recorded tables that a store holds too, each with its table there.
+STORED_AS = ((RAW_TICKS, RAW_TICKS), (STORED_CANDLES, CANDLES), (ANOMALY_LOG, ANOMALIES))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a recorded table by name, with its declared schema."""
-    return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
+    """Read a recorded table by name, with its declared schema. A Parquet store's folder serves as a recording too."""
+    path = f"{data_dir}/{table.name}.parquet"
+    for recorded, stored in STORED_AS:
+        if table == recorded and not Folder(spark, path).exists():
+            return table.conform(FileStore(spark, data_dir).read(stored))
+    return spark.read.schema(table.schema).parquet(path)

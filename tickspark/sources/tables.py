@@ -105,8 +105,9 @@ TRADING_PAIRS = Table(
     key=("symbol",),
 )
 
-# What the jobs keep in a store. The tick log has the same name and columns there as in a recording.
+# What the jobs keep in a store. A tick that came from the topic keeps its position there.
 
+TICK_LOG = RAW_TICKS.with_columns(**dict.fromkeys(TOPIC_POSITION, "bigint"))
 CANDLES = STORED_CANDLES.named("ohlcv_1m").with_columns(volume=TOTAL)
 ANOMALIES = ANOMALY_LOG.named("anomalies")
 HOURLY_CANDLES = Table(

@@ -49,29 +49,17 @@ def post_json(url: str, body: str, timeout: float) -> None:
 
 
 @dataclass(frozen=True)
-class WebhookTransport(Transport):
-    """One POST per alert, from at most ``connections`` tasks at a time.
+class Webhook:
+    """An address that takes one POST per alert. It is a secret, so it is kept out of logs.
 
     A failed POST is tried again after a growing pause, or after the pause that a rate limit asks for.
-    An alert that still fails is not returned, so it stays pending.
     """
 
     url: str = field(repr=False)
     attempts: int = 3
     timeout_seconds: float = 10.0
     pause_seconds: float = 1.0
-    connections: int = 4
     post: Callable[[str, str, float], None] = post_json
-    _receipts: str = field(default_factory=lambda: unique_name("receipts"), init=False, compare=False)
-
-    def send(self, alerts: DataFrame) -> DataFrame:
-        def accepted(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for chunk in chunks:
-                yield chunk.loc[[self.deliver(body) for body in chunk["body"]], ["id"]]
-
-        posts = alerts.select("id", "body").repartition(self.connections, "id").sortWithinPartitions("id")
-        receipts = materialize(posts.mapInPandas(accepted, "id bigint"), self._receipts)
-        return alerts.join(receipts, "id", "left_semi")
 
     def deliver(self, body: str) -> bool:
         """Post one body and say whether it was accepted."""
@@ -92,8 +80,28 @@ def _requested_pause(error: Exception) -> float | None:
     return float(header) if header.replace(".", "", 1).isdigit() else None
 
 
+class WebhookTransport(Transport):
+    """Posts to a webhook from at most ``connections`` tasks at a time. A refused alert stays pending."""
+
+    def __init__(self, webhook: Webhook, connections: int = 4):
+        self.webhook = webhook
+        self._connections = connections
+        self._receipts = unique_name("receipts")
+
+    def send(self, alerts: DataFrame) -> DataFrame:
+        deliver = self.webhook.deliver
+
+        def accepted(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for chunk in chunks:
+                yield chunk.loc[[deliver(body) for body in chunk["body"]], ["id"]]
+
+        posts = alerts.select("id", "body").repartition(self._connections, "id").sortWithinPartitions("id")
+        receipts = materialize(posts.mapInPandas(accepted, "id bigint"), self._receipts)
+        return alerts.join(receipts, "id", "left_semi")
+
+
 def open_transport(spark: SparkSession, address: str) -> Transport:
     """Open a webhook for an HTTP(S) address, and take any other address as a folder."""
     if address.startswith(("http://", "https://")):
-        return WebhookTransport(address)
+        return WebhookTransport(Webhook(address))
     return FolderTransport(spark, address)

@@ -133,7 +133,9 @@ class _AuditStep:
         self._saved = FileStore(store.spark, progress)
         self._table_rows = 0
         store.create(BATCH_AUDIT)
-        self._saved.append(_OPENING_SIZE, store.read(CANDLES).selectExpr("-1 AS batch", "count(*) AS table_rows"))
+        self._saved.create(_OPENING_SIZE)
+        if not self._saved.count(_OPENING_SIZE):
+            self._saved.append(_OPENING_SIZE, store.read(CANDLES).selectExpr("-1 AS batch", "count(*) AS table_rows"))
 
     def __call__(self, batch: Batch) -> dict[str, int]:
         before = self._table_rows if batch.is_new else self._size_before(batch)

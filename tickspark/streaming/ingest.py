@@ -11,11 +11,12 @@ from tickspark.operators.frames import first_copies, frame_trades, frames_to_mes
 from tickspark.operators.messages import accepted, decode_messages, invalid_messages, tick_id
 from tickspark.session import concurrently
 from tickspark.sources.store import Store
-from tickspark.sources.tables import FEED_FRAMES, RAW_TICKS, TOPIC_POSITION, TRADE_MESSAGES, Table
+from tickspark.sources.tables import FEED_FRAMES, TICK_LOG, TRADE_MESSAGES, Table
 from tickspark.sources.topics import Topic
 from tickspark.streaming.runner import Batch, StreamJob
 
-ARCHIVED_TICKS = RAW_TICKS.with_columns(**dict.fromkeys(TOPIC_POSITION, "bigint")).keyed("id", "trade_timestamp")
+# With the time in its key, a replayed tick is looked for in its own day only.
+ARCHIVED_TICKS = TICK_LOG.keyed("id", "trade_timestamp")
 UNIQUE_TRADES = Table(
     "unique_trades",
     {
@@ -44,7 +45,7 @@ def publisher(frames: DataFrame, pairs: DataFrame, topic: Topic, store: Store, p
 
 def tick_archiver(messages: DataFrame, store: Store, progress: str) -> StreamJob:
     """Append each valid message to the tick log, under its day of trade, and each other one to the quarantine."""
-    store.create(ARCHIVED_TICKS)
+    store.create(TICK_LOG)
 
     def write(batch: Batch) -> dict[str, int]:
         ticks = accepted(decode_messages(batch.rows)).withColumn("id", tick_id())
