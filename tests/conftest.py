@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
@@ -38,3 +39,10 @@ def sample_dir():
 def awkward_dir(tmp_path_factory):
     """A small made-up recording full of edge cases."""
     return write_awkward_recording(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def derby_url(spark, tmp_path):
+    """A new database that lives inside the test's own JVM and needs no server."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from decimal import Decimal
 
 import pytest
@@ -31,12 +30,6 @@ from tickspark.sources.tables import (
 DAY_MINUTES = 24 * 60
 
 
-@pytest.fixture
-def derby_url(spark, tmp_path):
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-
-
 @pytest.fixture(params=SINK_NAMES)
 def store(request, spark, tmp_path, derby_url):
     return open_store(spark, request.param, derby_url if request.param == "jdbc" else str(tmp_path / "store"))

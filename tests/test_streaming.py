@@ -16,6 +16,7 @@ from tickspark.plans.catalog import all_plans
 from tickspark.plans.specifications import specification
 from tickspark.session import new_folder
 from tickspark.sources.file_store import FileStore
+from tickspark.sources.sinks import open_store
 from tickspark.sources.tables import ANOMALIES, CANDLES, TRADE_MESSAGES, quarantine_of
 from tickspark.sources.topics import KafkaTopic, open_topic
 from tickspark.streaming import candles
@@ -156,8 +157,11 @@ def test_closed_candles_hold_at_least_their_on_time_trades(spark, sample_dir):
     assert not counts
 
 
-@pytest.mark.parametrize(("once_per_candle", "detections"), [(False, 2), (True, 1)])
-def test_a_revised_candle_alerts_again_unless_told_not_to(spark, store, once_per_candle, detections):
+@pytest.mark.parametrize(("sink", "once_per_candle", "detections"), [("jdbc", False, 2), ("json", True, 1)])
+def test_a_revised_candle_alerts_again_unless_told_not_to(
+    spark, tmp_path, derby_url, sink, once_per_candle, detections
+):
+    store = open_store(spark, sink, derby_url if sink == "jdbc" else str(tmp_path))
     store.upsert(CANDLES, frame(spark, CANDLES, flat_candles("A", [10] * 9, first_minute=-9)))
     replay = replay_of(spark, [(20, at(0)), ("n/a", at(0))], [(30, at(seconds=1))])
     job = alerting_job(replay.stream, store, new_folder(spark, "progress"), once_per_candle=once_per_candle)

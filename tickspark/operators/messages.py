@@ -97,8 +97,8 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 def tick_id() -> Column:
     """A tick id from a message's position, the same on every attempt.
 
-    Ids sort like positions, so candles rebuilt from the tick log equal the streamed ones. A position too
-    large to pack gets a negative hash instead.
+    Ids sort like positions, so candles rebuilt from the tick log equal the streamed ones. They rise with
+    arrival within a partition only. A position too large to pack gets a negative hash instead.
     """
     partition, offset = map(F.col, TOPIC_POSITION)
     packs = partition.between(0, 2 ** (63 - _OFFSET_BITS) - 1) & offset.between(0, 2**_OFFSET_BITS - 1)

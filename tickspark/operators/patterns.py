@@ -6,7 +6,6 @@ length lie on a sphere, so the nearest are those with the largest dot product.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterator
 
@@ -27,17 +26,17 @@ QUERIES_PER_PASS = 16_384
 # Up to this many queries, comparing with all of them is as cheap as consulting an index.
 UNINDEXED_QUERIES = 256
 PROBED_CELLS = 32
+CANDIDATES_PER_PRODUCT = 1_024
+
+_MATCH_FIELDS = "symbol string, match_symbol string, end bigint, distance double"
 
 
 def _stretches(series: Series, length: int) -> DataFrame:
     """For each candle that ends a stretch of closes that are not all equal, the stretch as ``closes``."""
     whole = series.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = series.with_lead_in(length - 1).withColumn(
-        "offset", as_double(difference("close_price", F.min("close_price").over(whole)))
-    )
-    rows = series.own_rows(
-        rows.withColumn("closes", F.collect_list("offset").over(series.window.rowsBetween(1 - length, 0)))
-    )
+    offset = as_double(difference("close_price", F.min("close_price").over(whole)))
+    closes = F.collect_list("offset").over(series.window.rowsBetween(1 - length, 0))
+    rows = series.own_rows(series.with_lead_in(length - 1).withColumn("offset", offset).withColumn("closes", closes))
     usable = (F.size("closes") == length) & (F.array_min("closes") < F.array_max("closes"))
     return rows.where(usable).select("symbol", F.unix_micros("window_start").alias("end"), "closes")
 
@@ -47,6 +46,10 @@ def _patterns(stretches: pa.RecordBatch | pa.Table) -> np.ndarray:
     return (closes - closes.mean(axis=1, keepdims=True)) / closes.std(axis=1, keepdims=True)
 
 
+def _in_blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, math.ceil(len(rows) / CANDIDATES_PER_PRODUCT))
+
+
 class _QueryIndex:
     """An inverted file over query patterns: each query is listed in the cells nearest to it.
 
@@ -70,17 +73,11 @@ class _QueryIndex:
             patterns = _patterns(batch)
             owner = pc.index_in(batch["symbol"], self.symbols).fill_null(-1).to_numpy()
             cells = (patterns @ self.centres.T).argmax(axis=1)
-            found = []
-            for cell in np.unique(cells):
-                rows, queries = np.nonzero(cells == cell)[0], self.listed[cell]
-                likeness = self.patterns[queries] @ patterns[rows].T
-                likeness[queries[:, None] == owner[rows]] = -np.inf
-                improved = likeness.max(axis=1) > best[queries].min(axis=1)
-                queries, pool = queries[improved], np.hstack([best[queries[improved]], likeness[improved]])
-                chosen = np.argpartition(pool, -top, axis=1)[:, -top:]
-                best[queries] = np.take_along_axis(pool, chosen, axis=1)
-                query, slot = np.nonzero((chosen >= top) & np.isfinite(best[queries]))
-                found.append((queries[query], rows[chosen[query, slot] - top]))
+            found = [
+                self._admit(best, self.listed[cell], rows, patterns, owner)
+                for cell in np.unique(cells)
+                for rows in _in_blocks(np.nonzero(cells == cell)[0])
+            ]
             query, row = map(np.concatenate, zip(*found))
             yield pa.record_batch(
                 {
@@ -91,11 +88,24 @@ class _QueryIndex:
                 }
             )
 
+    def _admit(
+        self, best: np.ndarray, queries: np.ndarray, rows: np.ndarray, patterns: np.ndarray, owner: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Update the queries' best dot products with some candidate rows, and return the pairs that got in."""
+        top = best.shape[1]
+        likeness = self.patterns[queries] @ patterns[rows].T
+        likeness[queries[:, None] == owner[rows]] = -np.inf
+        improved = likeness.max(axis=1) > best[queries].min(axis=1)
+        queries = queries[improved]
+        pool = np.hstack([best[queries], likeness[improved]])
+        chosen = np.argpartition(pool, -top, axis=1)[:, -top:]
+        best[queries] = np.take_along_axis(pool, chosen, axis=1)
+        query, slot = np.nonzero((chosen >= top) & np.isfinite(best[queries]))
+        return queries[query], rows[chosen[query, slot] - top]
+
 
-def _matches(candidates: DataFrame, queries: pa.Table, top: int, exact: bool) -> DataFrame:
-    index = _QueryIndex(queries, exact)
-    fields = "symbol string, match_symbol string, end bigint, distance double"
-    return candidates.mapInArrow(lambda batches: index.search(batches, top), fields)
+def _matches(candidates: DataFrame, index: _QueryIndex, top: int) -> DataFrame:
+    return candidates.mapInArrow(lambda batches: index.search(batches, top), _MATCH_FIELDS)
 
 
 def similar_patterns(candles: DataFrame, length: int = 20, top: int = 5, *, exact: bool = False) -> DataFrame:
@@ -111,14 +121,10 @@ def similar_patterns(candles: DataFrame, length: int = 20, top: int = 5, *, exac
     candidates = _stretches(Series.of_minutes(closes), length)
     candidates = materialize(candidates) if passes > 1 else candidates
 
-    groups = (queries.where(F.pmod(F.hash("symbol"), F.lit(passes)) == number).toArrow() for number in range(passes))
-    nothing = queries.limit(0).select(
-        "symbol", F.col("symbol").alias("match_symbol"), "end", F.lit(0.0).alias("distance")
-    )
-    matches = functools.reduce(
-        lambda left, right: left.union(right),
-        (_matches(candidates, group, top, exact) for group in groups if len(group)),
-        nothing,
-    )
+    matches = candles.sparkSession.createDataFrame([], _MATCH_FIELDS).limit(0)
+    for number in range(passes):
+        group = queries.where(F.pmod(F.hash("symbol"), F.lit(passes)) == number).toArrow()
+        if len(group):
+            matches = matches.union(_matches(candidates, _QueryIndex(group, exact), top))
     ranked = first_rows(matches, ["symbol"], ["distance", "match_symbol", "end"], top)
     return ranked.select("symbol", "place", "match_symbol", F.timestamp_micros("end").alias("match_end"), "distance")

@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(ohlcv_ref > lag(ohlcv_ref) OVER (PARTITION BY symbol ORDER BY ohlcv_ref, id) + INTERVAL 5 MINUTES, true) AS opens
+    SELECT *, coalesce(ohlcv_ref > lag(ohlcv_ref)
+        OVER (PARTITION BY symbol ORDER BY ohlcv_ref, id) + INTERVAL 5 MINUTES, true) AS opens
     FROM anomaly_log
     WHERE symbol IS NOT NULL AND ohlcv_ref IS NOT NULL
 )

@@ -6,6 +6,7 @@ SELECT symbol, window_start,
     last(price ORDER BY id) AS arrival_close,
     count(*) AS trade_count,
     count(*) FILTER (trade_timestamp < latest_so_far) AS out_of_order
-FROM (SELECT *, max(trade_timestamp) OVER (PARTITION BY symbol, window_start ORDER BY id) AS latest_so_far FROM complete_ticks)
+FROM (SELECT *, max(trade_timestamp) OVER (PARTITION BY symbol, window_start ORDER BY id)
+    AS latest_so_far FROM complete_ticks)
 GROUP BY symbol, window_start
 HAVING open_price <> arrival_open OR close_price <> arrival_close

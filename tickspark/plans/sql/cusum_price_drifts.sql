@@ -6,7 +6,8 @@ WITH RECURSIVE scores AS MATERIALIZED (
     WINDOW whole AS (PARTITION BY symbol)
     QUALIFY count(*) OVER whole >= 5 AND min(log_return) OVER whole < max(log_return) OVER whole
 ), walk AS (
-    SELECT DISTINCT symbol, NULL::TIMESTAMPTZ AS window_start, 0::BIGINT AS step, 0::DOUBLE AS up, 0::DOUBLE AS down, false AS alarm
+    SELECT DISTINCT symbol, NULL::TIMESTAMPTZ AS window_start, 0::BIGINT AS step, 0::DOUBLE AS up, 0::DOUBLE AS down,
+        false AS alarm
     FROM scores
     UNION ALL
     SELECT *, round(greatest(next_up, next_down), 6) > 5

@@ -13,7 +13,9 @@ FROM (
         CASE WHEN json_type(message, '$.symbol') = 'VARCHAR' THEN message ->> '$.symbol' END AS symbol,
         TRY_CAST(message ->> '$.price' AS DECIMAL(28, 8)) AS price,
         TRY_CAST(message ->> '$.quantity' AS DECIMAL(28, 8)) AS quantity,
-        CASE WHEN json_type(message, '$.timestamp') LIKE '%BIGINT' THEN TRY_CAST(message ->> '$.timestamp' AS BIGINT) END AS millis,
-        CASE WHEN millis BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(millis) AT TIME ZONE 'UTC' END AS trade_time
+        CASE WHEN json_type(message, '$.timestamp') LIKE '%BIGINT'
+            THEN TRY_CAST(message ->> '$.timestamp' AS BIGINT) END AS millis,
+        CASE WHEN millis BETWEEN -62135596800000 AND 253402300799999
+            THEN epoch_ms(millis) AT TIME ZONE 'UTC' END AS trade_time
     FROM trade_messages
 )

@@ -1,6 +1,7 @@
 -- uses: minute_returns
 WITH paired AS (
-    SELECT symbol, window_start, log_return AS own_return, median(log_return) OVER (PARTITION BY window_start) AS market_return
+    SELECT symbol, window_start, log_return AS own_return,
+        median(log_return) OVER (PARTITION BY window_start) AS market_return
     FROM minute_returns
     WHERE symbol IN (SELECT symbol FROM trading_pairs WHERE quote_asset = 'DOLR')
     QUALIFY count(*) OVER (PARTITION BY window_start) >= 5

@@ -1,5 +1,6 @@
 SELECT ohlcv_ref::DATE AS trade_day, anomaly_type,
-    (row_number() OVER (PARTITION BY ohlcv_ref::DATE, anomaly_type ORDER BY symbol_count DESC, ohlcv_ref))::INTEGER AS place,
+    (row_number() OVER (PARTITION BY ohlcv_ref::DATE, anomaly_type ORDER BY symbol_count DESC, ohlcv_ref))::INTEGER
+        AS place,
     ohlcv_ref, symbol_count, up_count, down_count
 FROM (
     SELECT anomaly_type, ohlcv_ref, count(DISTINCT symbol) AS symbol_count,

@@ -1,5 +1,6 @@
 WITH closes AS (
-    SELECT symbol, window_start, close_price, max(close_price) OVER (PARTITION BY symbol ORDER BY window_start) AS peak_price
+    SELECT symbol, window_start, close_price, max(close_price)
+        OVER (PARTITION BY symbol ORDER BY window_start) AS peak_price
     FROM stored_candles
     WHERE close_price > 0
 ), worst AS (
@@ -12,7 +13,8 @@ SELECT symbol, drawdown,
     worst.peak_price,
     worst.window_start AS trough_at,
     worst.close_price AS trough_price,
-    min(closes.window_start) FILTER (closes.window_start > worst.window_start AND closes.close_price >= worst.peak_price) AS recovered_at
+    min(closes.window_start) FILTER (closes.window_start > worst.window_start
+        AND closes.close_price >= worst.peak_price) AS recovered_at
 FROM worst
 JOIN closes USING (symbol)
 GROUP BY symbol, drawdown, worst.peak_price, worst.window_start, worst.close_price

@@ -2,7 +2,8 @@
 SELECT symbol,
     CASE WHEN buyer_is_maker THEN 'sell' ELSE 'buy' END AS side,
     CASE WHEN buyer_is_maker THEN seller_order_id ELSE buyer_order_id END AS order_id,
-    min(trade_time) AS started_at, count(*) AS fill_count, count(DISTINCT price) AS price_levels, sum(quantity) AS quantity,
+    min(trade_time) AS started_at, count(*) AS fill_count, count(DISTINCT price) AS price_levels,
+        sum(quantity) AS quantity,
     first(price ORDER BY trade_id) AS first_price, last(price ORDER BY trade_id) AS last_price,
     sum(price::DOUBLE * quantity::DOUBLE) / sum(quantity)::DOUBLE AS average_price
 FROM (

@@ -10,8 +10,10 @@ SELECT frame_id, received_at, status,
     CASE WHEN json_type(trade, '$.a') LIKE '%BIGINT' THEN TRY_CAST(trade ->> '$.a' AS BIGINT) END AS seller_order_id,
     CASE WHEN json_type(trade, '$.T') LIKE '%BIGINT' THEN TRY_CAST(trade ->> '$.T' AS BIGINT) END AS trade_millis,
     CASE WHEN json_type(trade, '$.E') LIKE '%BIGINT' THEN TRY_CAST(trade ->> '$.E' AS BIGINT) END AS event_millis,
-    CASE WHEN trade_millis BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(trade_millis) AT TIME ZONE 'UTC' END AS trade_time,
-    CASE WHEN event_millis BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms(event_millis) AT TIME ZONE 'UTC' END AS event_time,
+    CASE WHEN trade_millis BETWEEN -62135596800000 AND 253402300799999
+        THEN epoch_ms(trade_millis) AT TIME ZONE 'UTC' END AS trade_time,
+    CASE WHEN event_millis BETWEEN -62135596800000 AND 253402300799999
+        THEN epoch_ms(event_millis) AT TIME ZONE 'UTC' END AS event_time,
     CASE WHEN json_type(trade, '$.m') = 'BOOLEAN' THEN (trade ->> '$.m') = 'true' END AS buyer_is_maker
 FROM (
     SELECT frame_id, received_at,

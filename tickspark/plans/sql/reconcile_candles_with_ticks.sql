@@ -3,7 +3,8 @@ SELECT symbol, window_start,
     CASE
         WHEN stored.symbol IS NULL THEN 'missing'
         WHEN rebuilt.symbol IS NULL THEN 'unbacked'
-        WHEN stored.open_price = rebuilt.open_price AND stored.high_price = rebuilt.high_price AND stored.low_price = rebuilt.low_price
+        WHEN stored.open_price = rebuilt.open_price AND stored.high_price = rebuilt.high_price
+            AND stored.low_price = rebuilt.low_price
             AND stored.close_price = rebuilt.close_price AND stored.volume = rebuilt.volume THEN 'equal'
         ELSE 'differs'
     END AS status,
@@ -12,4 +13,5 @@ SELECT symbol, window_start,
     coalesce(trade_count, 0) AS trade_count
 FROM stored_candles AS stored
 FULL JOIN tick_candles AS rebuilt USING (symbol, window_start)
-WHERE window_start BETWEEN (SELECT min(window_start) FROM tick_candles) AND (SELECT max(window_start) FROM stored_candles)
+WHERE window_start BETWEEN (SELECT min(window_start) FROM tick_candles)
+    AND (SELECT max(window_start) FROM stored_candles)

@@ -17,7 +17,8 @@ WITH versions AS (
     QUALIFY row_number() OVER (PARTITION BY batch.batch_id, batch.symbol ORDER BY window_start DESC) <= 20
 ), baselines AS (
     SELECT batch_id, symbol, anomaly_type, avg(held) AS mean, stddev_pop(held) AS deviation
-    FROM (SELECT *, CASE anomaly_type WHEN 'price' THEN close_price ELSE volume END AS held FROM newest, (VALUES ('price'), ('volume')) AS kinds(anomaly_type))
+    FROM (SELECT *, CASE anomaly_type WHEN 'price' THEN close_price ELSE volume END AS held FROM newest,
+        (VALUES ('price'), ('volume')) AS kinds(anomaly_type))
     GROUP BY batch_id, symbol, anomaly_type
     HAVING count(*) >= 5 AND min(held) < max(held)
 )

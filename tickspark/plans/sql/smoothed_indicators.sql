@@ -9,7 +9,8 @@ WITH RECURSIVE steps AS MATERIALIZED (
     WHERE high_price IS NOT NULL AND low_price IS NOT NULL AND close_price IS NOT NULL
     WINDOW history AS (PARTITION BY symbol ORDER BY window_start)
 ), walk AS (
-    SELECT symbol, window_start, step, price AS ema_12, price AS ema_26, NULL::DOUBLE AS gain, NULL::DOUBLE AS loss, NULL::DOUBLE AS atr_14
+    SELECT symbol, window_start, step, price AS ema_12, price AS ema_26, NULL::DOUBLE AS gain, NULL::DOUBLE AS loss,
+        NULL::DOUBLE AS atr_14
     FROM steps
     WHERE step = 1
     UNION ALL

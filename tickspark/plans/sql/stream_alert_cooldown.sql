@@ -5,7 +5,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
 ), successors AS MATERIALIZED (
     SELECT *,
         min(position) OVER (
-            PARTITION BY symbol, anomaly_type ORDER BY epoch_us(detected_at) RANGE BETWEEN 300000000 FOLLOWING AND UNBOUNDED FOLLOWING
+            PARTITION BY symbol, anomaly_type ORDER BY epoch_us(detected_at) RANGE BETWEEN 300000000 FOLLOWING
+                AND UNBOUNDED FOLLOWING
         ) AS next_sent
     FROM numbered
 ), sent AS (
@@ -13,6 +14,7 @@ WITH RECURSIVE numbered AS MATERIALIZED (
     UNION ALL
     SELECT later.*, later.position - sent.position - 1
     FROM sent
-    JOIN successors AS later ON later.symbol = sent.symbol AND later.anomaly_type = sent.anomaly_type AND later.position = sent.next_sent
+    JOIN successors AS later ON later.symbol = sent.symbol AND later.anomaly_type = sent.anomaly_type
+        AND later.position = sent.next_sent
 )
 SELECT id, symbol, anomaly_type, detected_at, z_score, held_back FROM sent

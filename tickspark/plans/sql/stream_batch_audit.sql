@@ -17,7 +17,8 @@ WITH days AS (
 SELECT batch_day, message_count, rejected,
     coalesce(written.candles, 0) AS candles_written,
     coalesce(inserted.candles, 0) AS candles_inserted,
-    ((SELECT count(*) FROM stored_candles) + sum(coalesce(inserted.candles, 0)) OVER (ORDER BY batch_day))::BIGINT AS table_rows
+    ((SELECT count(*) FROM stored_candles) + sum(coalesce(inserted.candles, 0)) OVER (ORDER BY batch_day))::BIGINT
+        AS table_rows
 FROM days
 LEFT JOIN written USING (batch_day)
 LEFT JOIN inserted USING (batch_day)

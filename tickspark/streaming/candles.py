@@ -107,7 +107,7 @@ def closed_candle_job(messages: DataFrame, store: Store, progress: str, lateness
     def write(batch: Batch) -> dict[str, int]:
         return {"candles": store.append(CLOSED_CANDLES, batch.rows, known_new=batch.is_new)}
 
-    return StreamJob(running_candles(messages, lateness), progress, write)
+    return StreamJob(running_candles(messages, lateness), progress, write, idle_batches=True)
 
 
 def dropped_as_late(queries: Iterable[StreamingQuery]) -> int:

@@ -171,7 +171,8 @@ def finished_candle_detector(
 
     A candle is finished by its own symbol's first tick that lies ``lateness_minutes`` past its end, and
     ticks that come for it later are dropped. Spark's watermark is shared by all symbols and moves only
-    between batches, so the job carries each symbol's open and last finished candles itself.
+    between batches, so the job carries each symbol's open and last finished candles itself. Within a
+    batch, ticks are taken to arrive in the order of their ids.
     """
     store.create(FINISHED_CANDLE_ANOMALIES)
     carried = CarriedTable(store.spark, progress, _RECENT_CANDLES)

@@ -63,14 +63,25 @@ class StreamJob:
     """A stream whose batches pass through steps, in order, each of which writes and returns its counts.
 
     An error in a step stops the job before the batch's progress is saved, so the next start replays it.
+    A batch is cached for its steps unless ``cache`` is off. ``idle_batches`` lets a moved watermark cause
+    a batch without input, which only a job that emits on the watermark needs.
     """
 
-    def __init__(self, stream: DataFrame, progress: str, *steps: Step, mode: str = "append", cache: bool = True):
+    def __init__(
+        self,
+        stream: DataFrame,
+        progress: str,
+        *steps: Step,
+        mode: str = "append",
+        cache: bool = True,
+        idle_batches: bool = False,
+    ):
         self._stream = stream
         self._checkpoint = Folder(stream.sparkSession, progress) / "checkpoint"
         self._steps = steps
         self._mode = mode
         self._cache = cache
+        self._idle_batches = idle_batches
         self._next_number: int | None = None
         self.reports: deque[dict[str, int]] = deque(maxlen=KEPT_REPORTS)
 
@@ -91,6 +102,7 @@ class StreamJob:
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         """The defaults for whatever the session has not set itself. A query keeps those it was started with."""
         defaults = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if self._checkpoint.is_local else {})
+        defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self._idle_batches).lower()
         # The number of state partitions is fixed at the first start and is never adapted.
         if spark.sparkContext.master.startswith("local"):
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
