@@ -110,6 +110,13 @@ def test_regimes_are_tight_clusters_and_their_model_can_be_reloaded(spark, sampl
     assert rows_of(reloaded, *result.columns) == rows_of(result)
 
 
+def test_identical_candles_do_not_break_the_outlier_model(spark, tmp_path):
+    ranked = rank_missed_outliers(
+        frame(spark, STORED_CANDLES, flat_candles("A", [1] * 60)), str(tmp_path / "model")
+    ).rows
+    assert np.isfinite(rows_of(ranked, "outlier_score")).sum() == 20
+
+
 def test_a_wide_candle_with_an_ordinary_close_and_volume_ranks_first(spark, tmp_path):
     chance = np.random.default_rng(4)
     closes, volumes = 100 + chance.normal(0, 0.1, 400), chance.lognormal(0, 0.3, 400)

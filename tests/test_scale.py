@@ -122,3 +122,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     assert session.shared_folder(
         SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"})
     ) == "hdfs:///scratch"
+
+
+def test_releasing_scratch_removes_only_the_own_tables(spark, tmp_path):
+    (tmp_path / "tickspark" / "run-of-another-process").mkdir(parents=True)
+    elsewhere = SimpleNamespace(
+        conf={"spark.checkpoint.dir": str(tmp_path)}, _jvm=spark._jvm, _jsparkSession=spark._jsparkSession
+    )
+    spark.range(3).write.parquet(session.new_folder(elsewhere, "table"))
+    session.release_scratch(elsewhere)
+    assert [entry.name for entry in (tmp_path / "tickspark").iterdir()] == ["run-of-another-process"]

@@ -21,7 +21,7 @@ from tickspark.operators.detector import DEFAULT_RULE, Rule
 from tickspark.operators.messages import APPEND_ORDER, MESSAGE_ORDER, encode_ticks
 from tickspark.operators.ticks import complete_ticks, screen_ticks
 from tickspark.plans.catalog import all_plans
-from tickspark.session import build_session
+from tickspark.session import build_session, release_scratch
 from tickspark.sources.recording import STORED_AS, read_table
 from tickspark.sources.sinks import SINK_NAMES, open_store
 from tickspark.sources.store import Store
@@ -263,13 +263,17 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and return its exit status."""
+    """Run one command and return its exit status. A session of its own leaves no scratch tables behind."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    session = spark or build_session()
     try:
-        options.command(spark or build_session(), options)
+        options.command(session, options)
     except (models.ModelTestFailure, loading.ConstraintViolation) as failure:
         _log.error("%s", failure)
         return 1
+    finally:
+        if spark is None:
+            release_scratch(session)
     return 0

@@ -24,8 +24,9 @@ from tickspark.sources.tables import CANDLE_KEY
 MEASURES = ("log_return", "log_range", "log_volume")
 COMPONENTS = 3
 MIN_TRAINING_CANDLES = 30
-# Added to every variance, so that a component on many identical candles does not make all others outliers.
-VARIANCE_FLOOR = 0.01
+# Prices move in ticks, so many candles are identical. Spreading the training points over a small cube
+# keeps a component from collapsing onto them.
+JITTER = 0.3
 
 
 def _features(candles: DataFrame) -> DataFrame:
@@ -53,11 +54,17 @@ def _features(candles: DataFrame) -> DataFrame:
     )
 
 
+def _jittered() -> Column:
+    """``features``, each moved by an amount that looks random but is the same on every run."""
+    shifts = (F.hash(*CANDLE_KEY, F.lit(name)) / 2**32 * JITTER for name in MEASURES)
+    return F.array(*(F.col("features")[index] + shift for index, shift in enumerate(shifts)))
+
+
 def _surprise(model: GaussianMixtureModel) -> Column:
     """Minus the log density of ``features`` under the mixture, as a column expression."""
     logs = []
     for weight, gaussian in zip(model.weights, model.gaussians):
-        factor = np.linalg.cholesky(gaussian.cov.toArray() + VARIANCE_FLOOR * np.eye(len(MEASURES)))
+        factor = np.linalg.cholesky(gaussian.cov.toArray())
         centred = [F.col("features")[index] - float(mean) for index, mean in enumerate(gaussian.mean)]
         whitened = (sum(float(entry) * value for entry, value in zip(row, centred)) for row in np.linalg.inv(factor))
         log_peak = math.log(weight) - np.log(np.diag(factor)).sum() - len(MEASURES) * math.log(2 * math.pi) / 2
@@ -73,7 +80,7 @@ def rank_missed_outliers(candles: DataFrame, model_path: str, top: int = 20, rul
         scored, likelihood = points.limit(0).withColumn("outlier_score", F.lit(0.0)), None
     else:
         mixture = GaussianMixture(k=COMPONENTS, seed=1, maxIter=10, tol=1e-3 * size["count"])
-        model = mixture.fit(points.select(array_to_vector("features").alias("features")))
+        model = mixture.fit(points.select(array_to_vector(_jittered()).alias("features")))
         model.save(model_path)
         scored = points.withColumn("outlier_score", _surprise(model))
         likelihood = model.summary.logLikelihood / size["count"]

@@ -14,6 +14,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tickspark.sources.folders import Folder
+
 T = TypeVar("T")
 
 _RUN_FOLDER = f"tickspark/run-{uuid.uuid4().hex}"
@@ -86,6 +88,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return _own_path(spark, unique_name(purpose))
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Remove what this process has put in the shared folder, and nothing else. Its results are then unreadable."""
+    Folder(spark, _own_path(spark, "")).remove()
+
+
 def materialize(rows: DataFrame, slot: str | None = None) -> DataFrame:
     """Write rows to this process's part of the shared folder and read them back.
 

@@ -36,6 +36,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return [name for name in names if name.startswith(prefix)]
 
+    def remove(self) -> None:
+        self._files.delete(self._location, True)
+
     def move_to(self, target: Folder) -> None:
         if not self._files.rename(self._location, target._location):
             raise OSError(f"Could not move {self.path} to {target.path}")

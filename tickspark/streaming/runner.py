@@ -20,10 +20,11 @@ from tickspark.sources.tables import Table
 _log = logging.getLogger(__name__)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
 # RocksDB keeps state off the heap and spills it to disk; a commit uploads only the batch's changes.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    _STATE_PROVIDER: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
@@ -101,7 +102,9 @@ class StreamJob:
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         """The defaults for whatever the session has not set itself. A query keeps those it was started with."""
-        defaults = STATE_SETTINGS | (LOCAL_DISK_SETTINGS if self._checkpoint.is_local else {})
+        defaults = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(STATE_SETTINGS)
+        if self._checkpoint.is_local:
+            defaults |= LOCAL_DISK_SETTINGS
         defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self._idle_batches).lower()
         # The number of state partitions is fixed at the first start and is never adapted.
         if spark.sparkContext.master.startswith("local"):
