@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -132,3 +133,9 @@ def test_releasing_scratch_removes_only_the_own_tables(spark, tmp_path):
     spark.range(3).write.parquet(session.new_folder(elsewhere, "table"))
     session.release_scratch(elsewhere)
     assert [entry.name for entry in (tmp_path / "tickspark").iterdir()] == ["run-of-another-process"]
+
+
+def test_a_single_machine_may_do_without_a_shared_folder():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    folder = session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    assert Path(folder.removeprefix("file://")).is_dir()

@@ -33,6 +33,7 @@ def layout(values: Mapping[str, str]) -> str:
 
 
 def has_layout(column: str, pattern: str) -> Column:
+    """Whether the whole text matches a pattern from :func:`layout`; false for null."""
     return F.coalesce(F.col(column).rlike(rf"\A{pattern}\z"), F.lit(False))
 
 

@@ -48,21 +48,12 @@ class AnomalyLog:
         """
         if self._last_id is None:
             self._last_id = self._store.read(ANOMALIES).agg(F.max("id")).first()[0] or 0
-        if known_new:
-            matched = found.withColumns({"id": F.lit(None).cast("bigint"), "logged_at": F.col("detected_at")})
-        else:
-            held = self._store.read_matching(ANOMALIES.keyed(*same), found)
-            firsts = held.groupBy(*same).agg(F.min("id").alias("id"), F.min_by("detected_at", "id").alias("logged_at"))
-            matched = found.join(firsts, list(same), "left").withColumn(
-                "logged_at", F.coalesce("logged_at", "detected_at")
-            )
-
+        matched = self._matched(found, same, known_new)
         logged, lane = F.col("id").isNotNull(), F.pmod(F.hash(*same), F.lit(ID_LANES))
         turn = F.row_number().over(Window.partitionBy(lane).orderBy(logged, *found.columns)).cast("bigint")
+        next_id = self._last_id + (turn - 1) * ID_LANES + lane + 1
         entries, totals = materialize_measured(
-            matched.withColumns(
-                {"already_logged": logged, "id": F.coalesce("id", self._last_id + (turn - 1) * ID_LANES + lane + 1)}
-            ),
+            matched.withColumns({"already_logged": logged, "id": F.coalesce("id", next_id)}),
             slot,
             last_id=F.max("id"),
             added=F.count_if(~F.col("already_logged")),
@@ -73,3 +64,11 @@ class AnomalyLog:
             self._store.append(ANOMALIES, fresh, known_new=True)
         _log.info("Logged %d anomalies.", totals["added"])
         return Recorded(entries, totals["added"])
+
+    def _matched(self, found: DataFrame, same: Sequence[str], known_new: bool) -> DataFrame:
+        """Add the ``id`` and ``logged_at`` of each anomaly's first log row, or else a null id and its own time."""
+        if known_new:
+            return found.withColumns({"id": F.lit(None).cast("bigint"), "logged_at": F.col("detected_at")})
+        held = self._store.read_matching(ANOMALIES.keyed(*same), found)
+        firsts = held.groupBy(*same).agg(F.min("id").alias("id"), F.min_by("detected_at", "id").alias("logged_at"))
+        return found.join(firsts, list(same), "left").withColumn("logged_at", F.coalesce("logged_at", "detected_at"))

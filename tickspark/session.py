@@ -76,6 +76,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def unique_name(purpose: str) -> str:
+    """A name that no other job uses, for a folder or for the slots of :func:`materialize`."""
     return f"{purpose}-{uuid.uuid4().hex}"
 
 

@@ -38,6 +38,7 @@ class FileStore(Store):
         self._options = FORMAT_OPTIONS[file_format]
 
     def path(self, table: Table) -> str:
+        """The table's folder, which other engines can read as a Hive-style partitioned table."""
         return f"{self.root}/{table.name}"
 
     def create(self, table: Table) -> None:

@@ -89,22 +89,27 @@ class LiveDetector:
         known = overlay(self._newest, changed) if batch.is_new else scorable(self._store.read(CANDLES))
         newest = newest_candles(known, self._rule.lookback).select(*SCORED_COLUMNS)
         self._newest = materialize(newest, f"{self._scratch}/newest-{batch.number % 2}")
-
         scores = score_against(changed, latest_baselines(self._newest), self._rule)
-        found = anomalies(scores, self._rule, keep=["detected_at"])
+        return self._alert(anomalies(scores, self._rule, keep=["detected_at"]), batch)
+
+    def _alert(self, found: DataFrame, batch: Batch) -> dict[str, int]:
         same = FLAGGED_CANDLE if self._once_per_candle else DETECTION
         known_new = batch.is_new and not self._once_per_candle
         recorded = self._log.record(found, same, known_new=known_new, slot=f"{self._scratch}/entries")
+        # A candle that an earlier batch logged keeps that batch's time, and is not alerted on again.
         due = recorded.entries.where(F.col("detected_at") == F.col("logged_at"))
         counts = {"anomalies": recorded.added, "alerts": self._outbox.queue(due, known_new=batch.is_new)}
-
         if self._transport is not None:
-            days = list(rows_per_day(due, "detected_at")) if self._all_delivered and batch.is_new else None
-            dispatch = self._outbox.deliver(self._transport, days, f"{self._scratch}/pending")
-            self._all_delivered = not dispatch.pending
-            counts["delivered"] = dispatch.delivered
+            counts["delivered"] = self._deliver(due, batch)
         return counts
 
+    def _deliver(self, due: DataFrame, batch: Batch) -> int:
+        """Send what is pending. Only the batch's own days are searched while nothing older is left."""
+        days = list(rows_per_day(due, "detected_at")) if self._all_delivered and batch.is_new else None
+        dispatch = self._outbox.deliver(self._transport, days, f"{self._scratch}/pending")
+        self._all_delivered = not dispatch.pending
+        return dispatch.delivered
+
 
 def alerting_job(
     messages: DataFrame,

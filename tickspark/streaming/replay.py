@@ -56,11 +56,12 @@ class Replay:
         self.stream = follow_folder(self._spark, self._landing.path, self._table)
 
     def deliver_next(self) -> None:
+        """Move the lowest waiting delivery to where the stream finds it."""
         number = self.waiting.pop(0)
         (self._staged / f"{_PREFIX}{number}").move_to(self._landing / str(number))
 
     def play(self, job: StreamJob, deliveries: int | None = None) -> list[StreamingQuery]:
-        """Feed the job all waiting deliveries, or the next few. It stops after each and resumes for the next."""
+        """Feed the job the deliveries ``waiting[:deliveries]``. It stops after each and resumes for the next."""
         runs = []
         for _ in self.waiting[:deliveries]:
             self.deliver_next()
