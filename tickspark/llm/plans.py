@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.llm.columns import text_bytes
+from tickspark.llm.minhash import CirculantMinHash
 from tickspark.llm.mixing import Mix, mix_sources, repeating_weights
 from tickspark.llm.quality import judge_quality
+from tickspark.llm.repeats import RepeatRemover, remaining_bytes
 from tickspark.llm.sharding import assign_shards
 
 N_SHARDS = 24
@@ -47,3 +49,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judged = judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "severity", "cutoff")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by word pairs and a Jaccard similarity of 80% or more."""
+    return CirculantMinHash(shingle_words=2, min_percent=80).groups(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once every string of 400 bytes that occurs twice is removed."""
+    marked = RepeatRemover(min_bytes=400).with_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return marked.select(
+        "doc_id",
+        F.length(text_bytes(F.col("text"))).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2(remaining_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+    )
