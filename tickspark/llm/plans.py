@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.llm.columns import text_bytes
+from tickspark.llm.language import LanguageModel
 from tickspark.llm.minhash import CirculantMinHash
 from tickspark.llm.mixing import Mix, mix_sources, repeating_weights
+from tickspark.llm.pieces import encode, load_vocabulary
 from tickspark.llm.quality import judge_quality
 from tickspark.llm.repeats import RepeatRemover, remaining_bytes
 from tickspark.llm.sharding import assign_shards
+from tickspark.llm.toxicity import SEED_TERMS, ToxicityChain, labelled_texts, with_categories
 
 N_SHARDS = 24
 RECORD_HEADER_BYTES = 8
@@ -67,3 +70,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document is toxic and in which way, with probabilities. The kinds come first in the chain."""
+    docs = read_table(spark, folder, "documents")
+    labelled = with_categories(labelled_texts(docs, read_table(spark, folder, "labels"), ["toxic"]))
+    return ToxicityChain.fit(labelled, [*SEED_TERMS, "toxic"]).predict(docs)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from a model that never saw the third of the documents marked ``held_out``."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def piece_encoding(docs: DataFrame) -> DataFrame:
+    """The four best segmentations of each text in the default SentencePiece vocabulary."""
+    encoded = encode(docs, load_vocabulary(), n_best=4)
+    return encoded.select("doc_id", F.array_size("ids").cast("long").alias("n_pieces"), *encoded.columns[1:])
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's piece ids, its three runner-up segmentations, and whether decoding restores the text."""
+    return piece_encoding(read_table(spark, folder, "documents"))

@@ -121,6 +121,17 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **g
     return with_verdict(counted, calibrate(counted, labels, stratum, **guarantee), stratum)
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **guarantee: float) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps."""
+
+    def identity(text_hash: Column) -> Column:
+        return F.struct("doc_id", text_hash.alias("text_hash"), stratum).alias("_rejected")
+
+    rejected = judge_quality(docs, labels, stratum, **guarantee).where("NOT kept").select(identity(F.col("text_hash")))
+    identified = docs.withColumn("_rejected", identity(F.xxhash64("text")))
+    return identified.join(rejected, "_rejected", "left_anti").select(*docs.columns)
+
+
 def _repeated_words(word_list: Column) -> Column:
     """Words that lie in a window found twice. Hashes clear most texts; the others have their windows compared."""
 

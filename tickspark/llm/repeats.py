@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.batches import flat_bytes, rolling_hashes, small_batches, whole_groups
-from tickspark.llm.columns import bind, document_key, text_bytes
+from tickspark.llm.columns import BLANKS, bind, document_key, text_bytes
 from tickspark.llm.induced_sort import permuted_common_prefixes, suffix_array
 from tickspark.llm.scratch import Workspace, saved
 
@@ -56,11 +56,16 @@ class RepeatRemover:
         joined = docs.withColumn("_span_key", document_key()).join(spans, "_span_key", "left")
         return joined.withColumn("spans", F.coalesce("_spans", F.array())).drop("_span_key", "_spans")
 
-    def remove(self, docs: DataFrame) -> DataFrame:
-        """Cut the spans out of ``text``, widened to whole characters. A text without spans stays as it is."""
+    def remove(self, docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
+        """Cut the spans out of ``text``, widened to whole characters. A text without spans stays as it is.
+
+        With ``drop_emptied``, documents that the cuts leave without a word are dropped.
+        """
         marked = self.with_spans(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
         cut = remaining_bytes(F.col("text"), F.col("spans"), whole_characters=True).cast("string")
         text = F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))
+        if drop_emptied:
+            marked = marked.where((F.size("spans") == 0) | cut.rlike(f"[^{BLANKS}]"))
         return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _repeated_windows(self, texts: DataFrame, anchor_lengths: Sequence[int], work: Workspace) -> DataFrame:
