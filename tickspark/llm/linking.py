@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.batches import scrambled
-from tickspark.llm.scratch import Workspace
+from tickspark.llm.scratch import Workspace, saved
 
 LINK_SCHEMA = "node long, other long"
 
@@ -46,6 +46,12 @@ def components(links: DataFrame, work: Workspace, links_per_task: int = 500_000)
     return work.table(roots.join(merged, "other", "left").select("node", F.coalesce("root", "other").alias("root")))
 
 
+def with_component_ids(rows: DataFrame, id_column: str) -> DataFrame:
+    """For a table with a ``root`` per row: add the smallest id of each root's rows, and ``kept`` for the row that has it."""
+    smallest = saved(rows.groupBy("root").agg(F.min(id_column).alias("component_id")))
+    return rows.join(smallest, "root").withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.column_stack([batch["node"].to_numpy(), batch["other"].to_numpy()]) for batch in batches]
     if ends:

@@ -10,6 +10,7 @@ from tickspark.llm.language import LanguageModel
 from tickspark.llm.minhash import CirculantMinHash
 from tickspark.llm.mixing import Mix, mix_sources, repeating_weights
 from tickspark.llm.pieces import encode, load_vocabulary
+from tickspark.llm.polytope import CrossPolytope
 from tickspark.llm.quality import judge_quality
 from tickspark.llm.repeats import RepeatRemover, remaining_bytes
 from tickspark.llm.sharding import assign_shards
@@ -96,3 +97,8 @@ def piece_encoding(docs: DataFrame) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's piece ids, its three runner-up segmentations, and whether decoding restores the text."""
     return piece_encoding(read_table(spark, folder, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's number of neighbours at a cosine of 0.95 or more, and the group that such links form."""
+    return CrossPolytope(min_cosine=0.95).groups(read_table(spark, folder, "embeddings"))

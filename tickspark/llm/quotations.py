@@ -24,7 +24,7 @@ _ATTRIBUTION = r"(?i)\b(wrote|writes|said|schrieb|a écrit|escribió)\s*:\s*$"
 _TURN_START, _TURN_END = "<|im_start|>", "<|im_end|>"
 
 
-def link_replies(messages: DataFrame, ids_per_cell: int = 4096) -> DataFrame:
+def link_replies(messages: DataFrame, ids_per_cell: int = 512) -> DataFrame:
     """For message_id, role and text: add ``parent_id`` and the ``quote_level`` that revealed it, and strip the quotes.
 
     A level above 1 means that the message in between is missing. A passage may be quoted by any share of all
@@ -128,9 +128,8 @@ def _with_origin(passages: DataFrame, ids_per_cell: int) -> DataFrame:
     passages = passages.withColumn("cell", div(F.col("message_id"), ids_per_cell))
     cells = passages.groupBy("hash", "cell").agg(F.max(author).alias("latest"), F.count(author).alias("n"))
     earlier_cells = Window.partitionBy("hash").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    carried = cells.select(
-        "hash", "cell", F.max("latest").over(earlier_cells).alias("carried"), F.sum("n").over(Window.partitionBy("hash")).alias("n_origins")
-    )
+    n_origins = F.sum("n").over(Window.partitionBy("hash")).alias("n_origins")
+    carried = cells.select("hash", "cell", F.max("latest").over(earlier_cells).alias("carried"), n_origins)
     earlier_ids = Window.partitionBy("hash", "cell").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
     near = passages.withColumn("near", F.max(author).over(earlier_ids))
     return near.join(carried, ["hash", "cell"]).withColumn("origin", F.coalesce("near", "carried"))

@@ -1,4 +1,8 @@
-"""Intermediate tables in the shared folder. They cut lineage and outlive any executor."""
+"""Intermediate tables in the shared folder. They cut lineage and outlive any executor.
+
+An aggregate is also written out before it is joined back to the rows it came from. Spark can divide a hot key of a
+join among tasks only if both sides come straight from a shuffle, and it broadcasts a side only if it knows its size.
+"""
 
 from __future__ import annotations
 
