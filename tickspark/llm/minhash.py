@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tickspark.llm.batches import ascii_lower, flat_bytes, list_array, scrambled, small_batches, whole_groups, word_hashes
 from tickspark.llm.columns import document_key, text_bytes
-from tickspark.llm.linking import LINK_SCHEMA, components, smallest_reachable
+from tickspark.llm.linking import LINK_SCHEMA, components, smallest_reachable, with_component_ids
 from tickspark.llm.scratch import Workspace, saved
 
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -53,24 +53,23 @@ class CirculantMinHash:
     min_percent: int = 80
     bands: int = 40
     rows_per_band: int = 6
-    block_documents: int = 256
+    block_documents: int = 128
     block_shingles: int = 500_000
     seed: int = 0
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row: doc_id, n_shingles, component_id (the smallest id reachable by links) and kept (it is that id)."""
-        return self._grouped(docs).select(
-            "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-        )
+        return with_component_ids(self._rooted(docs), "doc_id").select("doc_id", "n_shingles", "component_id", "kept")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` with exactly one left of each group: one with its smallest id."""
-        firsts = self._grouped(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        keys = firsts.groupBy("root").agg(F.min("key").alias("_kept_key"))
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+        keys = self._rooted(docs).groupBy("root").agg(first["key"].alias("_kept_key"))
         keyed = docs.withColumn("_kept_key", document_key()).dropDuplicates(["_kept_key"])
         return keyed.join(keys, "_kept_key", "left_semi").select(*docs.columns)
 
-    def _grouped(self, docs: DataFrame) -> DataFrame:
+    def _rooted(self, docs: DataFrame) -> DataFrame:
+        """Per row: doc_id, key, n_shingles and a ``root`` that it shares with exactly its group."""
         texts = docs.select("doc_id", document_key().alias("key"), text_bytes(F.col("text")).alias("data"))
         id_type = docs.schema["doc_id"].dataType.simpleString()
         schema = f"doc_id {id_type}, key binary, digest binary, n_shingles long, buckets array<long>"
@@ -81,32 +80,31 @@ class CirculantMinHash:
             roots = components(self._links(sets, texts, work), work)
             labels = sets.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
             rows = signed.join(labels, "digest", "left")
-            rows = saved(rows.select("doc_id", "key", "n_shingles", F.coalesce("root", "row").alias("root")))
-        return rows.join(rows.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root")
+            return saved(rows.select("doc_id", "key", "n_shingles", F.coalesce("root", "row").alias("root")))
 
     def _links(self, sets: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
         banded = sets.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
         shared = banded.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1")
-        members = work.table(banded.join(shared.drop("n"), "bucket"))
+        members = work.table(banded.join(work.table(shared.drop("n")), "bucket"))
         wanted = sets.join(members.select("node").distinct(), "node").select("key", "node")
         texts = work.table(texts.dropDuplicates(["key"]).join(wanted, "key").select("node", "data"))
-        early = work.table(self._verified(self._home_tiles(members), texts))
+        early = work.table(self._verified(self._home_tiles(members, work), texts))
         labelled = members.join(components(early, work), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        late = self._verified(self._open_tiles(work.table(labelled.drop("first"))), texts)
+        late = self._verified(self._open_tiles(work.table(labelled.drop("first")), work), texts)
         return early.unionByName(work.table(late))
 
     def _n_blocks(self, documents: Column, shingles: Column) -> Column:
         return F.least(documents, F.ceil(F.greatest(documents / self.block_documents, shingles / self.block_shingles)))
 
-    def _home_tiles(self, members: DataFrame) -> DataFrame:
+    def _home_tiles(self, members: DataFrame, work: Workspace) -> DataFrame:
         """Where a home needs several blocks each set goes to two of them, which ties the blocks together."""
         homes = members.groupBy("node", "n_shingles").agg(F.min("first").alias("home"))
         loads = homes.groupBy("home").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("load")).where("n > 1")
         n_blocks = self._n_blocks(F.col("n"), F.col("load"))
         blocks = F.array_distinct(F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), n_blocks) for draw in range(2))))
-        return homes.join(loads, "home").select("node", "home", F.explode(blocks).alias("left"), F.lit(0).alias("right"))
+        return homes.join(work.table(loads), "home").select("node", "home", F.explode(blocks).alias("left"), F.lit(0).alias("right"))
 
-    def _open_tiles(self, members: DataFrame) -> DataFrame:
+    def _open_tiles(self, members: DataFrame, work: Workspace) -> DataFrame:
         """Blocks of a bucket's largest part come after its other blocks, and meet only those."""
         parts = members.groupBy("bucket", "root").agg(
             F.count("*").alias("n"), F.sum("n_shingles").alias("load"), F.bit_xor(F.xxhash64("node")).alias("roster")
@@ -126,7 +124,7 @@ class CirculantMinHash:
         in_main, draw, outer = F.col("root") == F.col("main_root"), F.xxhash64("node"), F.col("outer")
         block = F.when(in_main, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
         partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + F.col("inner")) - 1)
-        met = members.join(undecided, "bucket").select("node", "bucket", block.alias("own"), F.explode(partners).alias("met"))
+        met = members.join(work.table(undecided), "bucket").select("node", "bucket", block.alias("own"), F.explode(partners).alias("met"))
         return met.where("own != met").select(
             "node", F.col("bucket").alias("home"), F.least("own", "met").alias("left"), F.greatest("own", "met").alias("right")
         )
