@@ -96,7 +96,7 @@ def returns_by_symbol(data_dir: str) -> dict[str, tuple[list, np.ndarray]]:
 
 @pytest.fixture
 def one_factor_dir(tmp_path):
-    """Symbols that follow one factor, some against it, with holes. Power iteration needs few passes on them."""
+    """Symbols that follow one factor, some against it, with holes."""
     chance = np.random.default_rng(6)
     market = chance.normal(size=200)
     rows = flat_candles("FLAT", [5] * 200)
@@ -106,13 +106,23 @@ def one_factor_dir(tmp_path):
     return write_recording(tmp_path, stored_candles=rows)
 
 
+@pytest.fixture
+def many_symbols_dir(tmp_path):
+    """Independent random walks, among which no factor stands out."""
+    walks = 1_000 + np.random.default_rng(3).normal(size=(700, 45)).cumsum(axis=1)
+    return write_recording(
+        tmp_path, stored_candles=[row for index, walk in enumerate(walks) for row in flat_candles(f"S{index}", walk)]
+    )
+
+
 @pytest.mark.parametrize(
     ("recording", "limits"),
     [
         ("sample_dir", {}),
         ("sample_dir", {"BLOCK_WIDTH": 3}),
         ("awkward_dir", {}),
-        ("one_factor_dir", {"IN_MEMORY_SYMBOLS": 0}),
+        ("one_factor_dir", {"BLOCK_WIDTH": 1}),
+        ("many_symbols_dir", {}),
     ],
 )
 def test_the_leading_factor_is_the_first_eigenvector(spark, request, monkeypatch, recording, limits):
@@ -197,15 +207,12 @@ def test_with_few_symbols_the_pattern_search_is_exact(spark, data_dir):
     assert share_of_true_neighbours(data_dir, rows_of(cross_market.similar_price_patterns(spark, data_dir))) == 1
 
 
-@pytest.mark.parametrize(("queries_per_pass", "exact", "least_share"), [(16_384, False, 0.9), (300, True, 1)])
-def test_pattern_search_among_many_symbols(spark, tmp_path, monkeypatch, queries_per_pass, exact, least_share):
-    monkeypatch.setattr(patterns, "QUERIES_PER_PASS", queries_per_pass)
-    walks = 1_000 + np.random.default_rng(3).normal(size=(700, 45)).cumsum(axis=1)
-    data_dir = write_recording(
-        tmp_path, stored_candles=[row for index, walk in enumerate(walks) for row in flat_candles(f"S{index}", walk)]
-    )
-    matches = rows_of(patterns.similar_patterns(read_table(spark, data_dir, STORED_CANDLES), exact=exact))
-    assert share_of_true_neighbours(data_dir, matches) >= least_share
+@pytest.mark.parametrize("limits", [{}, {"QUERIES_PER_BLOCK": 300, "CANDIDATES_PER_BLOCK": 8_000}])
+def test_the_pattern_search_is_exact_among_many_symbols(spark, many_symbols_dir, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(patterns, name, limit)
+    matches = rows_of(patterns.similar_patterns(read_table(spark, many_symbols_dir, STORED_CANDLES)))
+    assert share_of_true_neighbours(many_symbols_dir, matches) == 1
 
 
 def test_a_drift_is_carried_through_many_nearly_empty_weeks(spark, tmp_path):

@@ -114,7 +114,7 @@ def test_identical_candles_do_not_break_the_outlier_model(spark, tmp_path):
     ranked = rank_missed_outliers(
         frame(spark, STORED_CANDLES, flat_candles("A", [1] * 60)), str(tmp_path / "model")
     ).rows
-    assert np.isfinite(rows_of(ranked, "outlier_score")).sum() == 20
+    assert np.isfinite(rows_of(ranked, "outlier_score")).sum() == 60
 
 
 def test_a_wide_candle_with_an_ordinary_close_and_volume_ranks_first(spark, tmp_path):

@@ -34,7 +34,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(series, "CROWDED_ROWS", 8)
     monkeypatch.setattr(series, "SERIAL_BLOCK_BITS", 3)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(lookup, "SALTS", 3)
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 50)
     monkeypatch.setattr(comovement, "TILE_SYMBOLS", 5)
     monkeypatch.setattr(comovement, "MINUTES_PER_PRODUCT", 17)
 

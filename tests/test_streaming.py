@@ -127,11 +127,12 @@ def test_a_lateness_stops_revisions_and_arrival_order_changes_the_open(spark, st
 
 def test_a_closed_candle_is_never_revised_and_the_drop_is_reported(spark, store):
     replay = replay_of(spark, *LATE_TRADES)
-    runs = replay.play(candles.closed_candle_job(replay.stream, store, new_folder(spark, "progress")))
+    job = candles.closed_candle_job(replay.stream, store, new_folder(spark, "progress"))
+    replay.play(job)
     assert rows_of(
         store.read(candles.CLOSED_CANDLES), "window_start", "trade_count", "open_price", "close_price"
     ) == [(at(0), 2, 90, 100)]
-    assert candles.dropped_as_late(runs) == 1
+    assert job.total("late") == 1
 
 
 def test_closed_candles_hold_at_least_their_on_time_trades(spark, sample_dir):
@@ -171,7 +172,7 @@ def test_a_revised_candle_alerts_again_unless_told_not_to(
     assert [entry[1:] for entry in logged] == [(at(0), 3)] * detections
     assert rows_of(store.read(OUTBOX), "id") == rows_of(store.read(ANOMALIES), "id")
     assert rows_of(store.read(quarantine_of(TRADE_MESSAGES)), "reject_reason") == [("bad_price",)]
-    assert [(report["candles"], report["rejected"]) for report in job.reports] == [(1, 1), (1, 0)]
+    assert rows_of(job.reports("candles", "rejected")) == [(0, 1, 1), (1, 1, 0)]
 
 
 def test_the_endless_job_posts_one_alert_per_logged_anomaly(spark, awkward_dir, store):

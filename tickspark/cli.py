@@ -22,11 +22,12 @@ from tickspark.operators.messages import APPEND_ORDER, MESSAGE_ORDER, encode_tic
 from tickspark.operators.ticks import complete_ticks, screen_ticks
 from tickspark.plans.catalog import all_plans
 from tickspark.session import build_session, release_scratch
+from tickspark.sources.file_store import SchemaConflict
 from tickspark.sources.recording import STORED_AS, read_table
 from tickspark.sources.sinks import SINK_NAMES, open_store
 from tickspark.sources.store import Store
 from tickspark.sources.tables import ANOMALIES, CANDLES, FEED_FRAMES, RAW_TICKS, TRADE_MESSAGES, TRADING_PAIRS
-from tickspark.sources.topics import follow_folder, open_topic
+from tickspark.sources.topics import KAFKA_PACKAGE, follow_folder, open_topic
 from tickspark.sources.transports import Transport, open_transport
 from tickspark.streaming import alerting, candles, detection, ingest, market
 from tickspark.streaming.runner import StreamJob, progress_folder
@@ -56,6 +57,9 @@ MONITORS = {
     "cooldown": (ANOMALIES, alerting.cooldown_job),
 }
 
+# The streams among them that bound their state by an allowed lateness.
+WATERMARKED = ("closed-candles", "sliding-vwap", "confirmations")
+
 
 def _store(spark: SparkSession, options: Options) -> Store:
     login = {name: os.environ[variable] for name, variable in JDBC_VARIABLES.items() if variable in os.environ}
@@ -78,15 +82,23 @@ def _subscription(spark: SparkSession, options: Options) -> DataFrame:
     return spark.range(1).select(symbols.alias("symbol"), F.lit(True).alias("subscribed"))
 
 
+def _messages(spark: SparkSession, address: str, options: Options) -> DataFrame:
+    return open_topic(spark, address, **dict(options.read_option)).follow()
+
+
 def _progress(spark: SparkSession, options: Options) -> str:
     return progress_folder(spark, options.progress, fresh=options.fresh)
 
 
-def _follow(job: StreamJob, options: Options) -> None:
+def _follow(spark: SparkSession, options: Options, *jobs: StreamJob) -> None:
+    """Run the jobs one after the other until they have caught up, or else side by side until one of them ends."""
     if options.once:
-        job.catch_up()
-    else:
-        job.start(processingTime=options.every).awaitTermination()
+        for job in jobs:
+            job.catch_up()
+        return
+    for job in jobs:
+        job.start(processingTime=options.every)
+    spark.streams.awaitAnyTermination()
 
 
 def init(spark: SparkSession, options: Options) -> None:
@@ -103,36 +115,40 @@ def publish(spark: SparkSession, options: Options) -> None:
     """Turn the exchange's frames into trade messages for the subscribed pairs and publish them."""
     frames, topic = follow_folder(spark, options.frames, FEED_FRAMES), open_topic(spark, options.topic)
     pairs, store = _subscription(spark, options), _store(spark, options)
-    _follow(ingest.publisher(frames, pairs, topic, store, _progress(spark, options)), options)
+    _follow(spark, options, ingest.publisher(frames, pairs, topic, store, _progress(spark, options)))
 
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Follow the topic: keep the candle table current, log anomalies and send alerts."""
+    store, progress, transport = _store(spark, options), _progress(spark, options), _transport(spark)
     job = detection.alerting_job(
-        open_topic(spark, options.topic).follow(),
-        _store(spark, options),
-        _progress(spark, options),
+        _messages(spark, options.topic, options),
+        store,
+        progress,
         options.lateness,
         APPEND_ORDER if options.arrival_order else MESSAGE_ORDER,
-        transport=_transport(spark),
         rule=_rule(options),
         once_per_candle=options.once_per_candle,
     )
-    _follow(job, options)
+    delivery = [detection.delivery_job(store, transport, f"{progress}/delivery")] if transport else []
+    _follow(spark, options, job, *delivery)
 
 
 def archive(spark: SparkSession, options: Options) -> None:
     """Follow the topic and append its trades to the tick log."""
-    messages = open_topic(spark, options.topic).follow()
-    _follow(ingest.tick_archiver(messages, _store(spark, options), _progress(spark, options)), options)
+    messages = _messages(spark, options.topic, options)
+    _follow(spark, options, ingest.tick_archiver(messages, _store(spark, options), _progress(spark, options)))
 
 
 def monitor(spark: SparkSession, options: Options) -> None:
     """Run one of the further streams on the topic, or on a folder of frames, ticks or anomalies."""
     table, job = MONITORS[options.name]
     is_topic = table is TRADE_MESSAGES
-    rows = open_topic(spark, options.source).follow() if is_topic else follow_folder(spark, options.source, table)
-    _follow(job(rows, _store(spark, options), _progress(spark, options)), options)
+    rows = _messages(spark, options.source, options) if is_topic else follow_folder(spark, options.source, table)
+    if options.lateness and options.name not in WATERMARKED:
+        raise SystemExit(f"--lateness applies to {', '.join(WATERMARKED)} only.")
+    lateness = {"lateness": options.lateness} if options.lateness else {}
+    _follow(spark, options, job(rows, _store(spark, options), _progress(spark, options), **lateness))
 
 
 def run_models(spark: SparkSession, options: Options) -> None:
@@ -140,12 +156,19 @@ def run_models(spark: SparkSession, options: Options) -> None:
     store = _store(spark, options)
     if options.action in ("build", "all"):
         models.build_models(store, store.read(CANDLES), store.read(ANOMALIES))
+        if options.database:
+            models.register_models(store, options.database)
     if options.action in ("test", "all"):
         results = models.check_models(store)
         results.show(truncate=False)
         models.require_passed(results)
 
 
+def compact(spark: SparkSession, options: Options) -> None:
+    """Fold the candle table's recent upserts into its days, so that other engines see them in its folder."""
+    _store(spark, options).compact(CANDLES)
+
+
 def run_backfill(spark: SparkSession, options: Options) -> None:
     """Rebuild candles from the tick log, or log the rolling detector's anomalies among stored candles."""
     store = _store(spark, options)
@@ -187,6 +210,24 @@ def run(spark: SparkSession, options: Options) -> None:
         result.show(truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value
+
+
+_SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+
+def session_settings(options: Options) -> dict[str, str]:
+    """The Spark settings that a command asks for. A Kafka address brings its connector unless packages are named."""
+    addresses = (getattr(options, name, None) or "" for name in ("topic", "source"))
+    needs_kafka = any(address.startswith("kafka://") for address in addresses)
+    packages = options.packages if options.packages is not None else KAFKA_PACKAGE if needs_kafka else ""
+    return ({"spark.jars.packages": packages} if packages else {}) | dict(options.conf)
+
+
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
     groups = {name: argparse.ArgumentParser(add_help=False) for name in ("store", "topic", "stream", "rule", "feed")}
 
@@ -210,6 +251,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     following.add_argument("--progress", required=True, help="shared folder for the stream's saved progress")
     following.add_argument("--fresh", action="store_true", help="start with empty progress; tables are kept")
     following.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    following.add_argument(
+        "--read-option", **_SETTINGS, help="an option of the topic's reader, like maxOffsetsPerTrigger=1000000"
+    )
     following.add_argument("--every", default="20 seconds", help="time between batches")
 
     groups["rule"].add_argument("--lookback", type=int, default=DEFAULT_RULE.lookback, help="candles in a baseline")
@@ -229,6 +273,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickspark", description="Trade candles and anomaly detection on Spark.")
+    parser.add_argument("--master", help="the Spark master's address")
+    parser.add_argument("--conf", **_SETTINGS, help="a Spark setting")
+    parser.add_argument("--packages", help="Maven coordinates of connectors and JDBC drivers, separated by commas")
     commands = parser.add_subparsers(required=True, metavar="command")
     shared = _shared_options()
 
@@ -249,7 +296,11 @@ def build_parser() -> argparse.ArgumentParser:
     monitoring = command("monitor", monitor, "store", "stream")
     monitoring.add_argument("name", choices=list(MONITORS))
     monitoring.add_argument("--source", required=True, help="the topic, or the folder of Parquet files to follow")
-    command("models", run_models, "store").add_argument("action", choices=["build", "test", "all"])
+    monitoring.add_argument("--lateness", help=f"how late a row may be, for {', '.join(WATERMARKED)}")
+    modelling = command("models", run_models, "store")
+    modelling.add_argument("action", choices=["build", "test", "all"])
+    modelling.add_argument("--database", help="a database of Spark's catalog in which the models keep their names")
+    command("compact", compact, "store")
     command("backfill", run_backfill, "store", "rule").add_argument("what", choices=["candles", "anomalies"])
     command("replay", replay, "topic", "store")
     command("deliver", deliver, "store")
@@ -267,10 +318,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    session = spark or build_session()
+    session = spark or build_session(options.master, session_settings(options))
     try:
         options.command(session, options)
-    except (models.ModelTestFailure, loading.ConstraintViolation) as failure:
+    except (models.ModelTestFailure, loading.ConstraintViolation, SchemaConflict) as failure:
         _log.error("%s", failure)
         return 1
     finally:

@@ -20,11 +20,7 @@ PLAIN_INTEGER = r"[1-9]\d{0,17}"
 PLAIN_MILLIS = r"[1-9]\d{0,13}"
 PLAIN_BOOLEAN = "(?:true|false)"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def layout(values: Mapping[str, str]) -> str:
@@ -45,23 +41,17 @@ def cut_out(column: str, key: str, kind: str, *, quoted: bool) -> Column:
     return F.expr(f"CAST({between_quotes if quoted else up_to_delimiter} AS {kind})")
 
 
-def _in_envelope(text: Column, fields: str) -> Column:
-    # Spark stops reading at the first closing brace. Inside an envelope, trailing text is an error.
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    return F.from_json(wrapped, f"items array<struct<{fields}>>, complete boolean, unparsed string", _STRICT)
-
-
 def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
     """Add a text parsed into a struct of the declared fields; null unless it is one complete JSON object.
 
-    Keys are case-sensitive. A field of another JSON kind than declared is null and leaves the others
-    intact. Spark reports that like a syntax error, so such a text is parsed again without fields to
-    tell the two apart.
+    Keys are case-sensitive. A field of another JSON kind than declared is null and leaves the others intact.
+    Spark stops reading at the first closing brace, so the text is also parsed as the first item of a list
+    whose second item is the text's own hash, which no text can supply for itself.
     """
-    parsed = F.col(name)
-    well_formed = parsed["unparsed"].isNull() | _in_envelope(text, "_: string")["unparsed"].isNull()
-    sole_object = F.when(parsed["complete"] & (F.size(parsed["items"]) == 1) & well_formed, F.get(parsed["items"], 0))
-    return rows.withColumn(name, _in_envelope(text, fields)).withColumn(name, sole_object)
+    seal = F.md5(text)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]')), "array<struct<seal: string>>", _STRICT)
+    is_sole = F.exists(F.array(items), lambda all_: (F.size(all_) == 2) & (F.get(all_, 1)["seal"] == seal))
+    return rows.withColumn(name, F.when(text.rlike(r"^[ \t\r\n]*\{") & is_sole, F.from_json(text, f"struct<{fields}>", _STRICT)))
 
 
 def quoted_text(value: Column | str) -> Column:

@@ -9,6 +9,7 @@ from tickspark.operators.anomaly_reports import daily_summary
 from tickspark.operators.candles import hourly_candles
 from tickspark.operators.quality import null_counts
 from tickspark.session import concurrently, materialize
+from tickspark.sources.file_store import FileStore
 from tickspark.sources.store import Store
 from tickspark.sources.tables import ANOMALY_SUMMARY, HOURLY_CANDLES, Table
 
@@ -42,6 +43,16 @@ def build_models(store: Store, candles: DataFrame, anomalies: DataFrame) -> None
     concurrently(store.spark, lambda: build_hourly_model(store, candles), lambda: build_summary_model(store, anomalies))
 
 
+def register_models(store: Store, database: str) -> None:
+    """Give the published models names that outlive the session, in a database of Spark's catalog.
+
+    The catalog only points at the store's folders. A SQL database keeps its tables' names itself.
+    """
+    if isinstance(store, FileStore):
+        for model, _ in NOT_NULL_TESTS:
+            store.register(model, database)
+
+
 def check_models(store: Store) -> DataFrame:
     """Run every not-null test on the published models. A failed one does not stop the others."""
     hourly, summary = (

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.operators.alerts import alert_body
-from tickspark.session import materialize_measured
-from tickspark.sources.store import Store, without_keys
+from tickspark.session import materialize_measured, unique_name
+from tickspark.sources.store import Store, rows_per_day, without_keys
 from tickspark.sources.tables import ANOMALIES, Table
 from tickspark.sources.transports import Transport
 
@@ -20,7 +21,7 @@ _log = logging.getLogger(__name__)
 OUTBOX = ANOMALIES.named("alert_outbox").with_columns(z_score="double", body="string").keyed("id", "detected_at")
 DELIVERIES = Table(
     "alert_deliveries",
-    {"id": "bigint", "detected_at": "timestamp", "delivered_at": "timestamp"},
+    {"id": "bigint", "detected_at": "timestamp", "delivered_at": "timestamp", "refusal": "string"},
     key=OUTBOX.key,
     time_column="detected_at",
 )
@@ -28,10 +29,11 @@ DELIVERIES = Table(
 
 @dataclass(frozen=True)
 class Dispatch:
-    """How many alerts one attempt delivered, and how many it left pending."""
+    """How many alerts one attempt delivered, how many it left pending, and how many it set aside for good."""
 
     delivered: int
     pending: int
+    refused: int = 0
 
 
 class Outbox:
@@ -47,17 +49,49 @@ class Outbox:
         return self._store.append(OUTBOX, anomalies.withColumn("body", alert_body()), known_new=known_new)
 
     def pending(self, days: Sequence[str] | None = None) -> DataFrame:
-        """The undelivered alerts of all days of detection, or of the given ones."""
+        """The unsettled alerts of all days of detection, or of the given ones."""
         alerts = self._store.read(OUTBOX, days).select(*OUTBOX.key, "body")
         return without_keys(alerts, self._store.read(DELIVERIES, days), OUTBOX.key)
 
+    def refused(self) -> DataFrame:
+        """The alerts that were set aside, each with its ``refusal``."""
+        refusals = self._store.read(DELIVERIES).where(F.col("refusal").isNotNull()).select(*OUTBOX.key, "refusal")
+        return self._store.read(OUTBOX).join(refusals, list(OUTBOX.key))
+
     def deliver(self, transport: Transport, days: Sequence[str] | None = None, slot: str | None = None) -> Dispatch:
-        """Send the pending alerts and record those that were accepted. The rest wait for the next attempt."""
+        """Send the pending alerts and record those that were accepted or refused for good. The rest wait."""
         alerts, size = materialize_measured(self.pending(days), slot, count=F.count("*"))
-        delivered = 0
+        settled = refused = 0
         if size["count"]:
-            receipts = transport.send(alerts).withColumn("delivered_at", F.current_timestamp())
-            delivered = self._store.append(DELIVERIES, receipts, known_new=True)
-        dispatch = Dispatch(delivered, size["count"] - delivered)
-        _log.log(logging.WARNING if dispatch.pending else logging.INFO, "Alerts: %s", dispatch)
+            receipts = transport.send(alerts)
+            receipts = receipts.withColumn("delivered_at", F.when(F.col("refusal").isNull(), F.current_timestamp()))
+            settled = self._store.append(DELIVERIES, receipts, known_new=True)
+            refused = receipts.where(F.col("refusal").isNotNull()).count()
+        dispatch = Dispatch(settled - refused, size["count"] - settled, refused)
+        _log.log(logging.WARNING if dispatch.pending or refused else logging.INFO, "Alerts: %s", dispatch)
+        return dispatch
+
+
+class Courier:
+    """Delivers an outbox again and again while a detector fills it.
+
+    Its first pass searches the whole outbox. Detection times don't fall, so later ones search only the days that
+    still had pending alerts, and those from the day before the newest alert on.
+    """
+
+    def __init__(self, store: Store, transport: Transport):
+        self._store = store
+        self._outbox = Outbox(store)
+        self._transport = transport
+        self._slot = unique_name("pending")
+        self.days: list[str] | None = None
+
+    def deliver(self) -> Dispatch:
+        newest = max(rows_per_day(self._store.read(OUTBOX, self.days), "detected_at"), default=None)
+        dispatch = self._outbox.deliver(self._transport, self.days, self._slot)
+        if newest:
+            waiting = rows_per_day(self._outbox.pending(self.days), "detected_at") if dispatch.pending else {}
+            first, today = date.fromisoformat(newest), datetime.now(timezone.utc).date()
+            recent = (first + timedelta(days) for days in range(-1, max((today - first).days, 0) + 2))
+            self.days = sorted({*waiting, *map(str, recent)})
         return dispatch

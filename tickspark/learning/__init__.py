@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickspark.sources.folders import Folder
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a fitted model yields: its rows, and figures on how well it does."""
+    """What a fitted model yields: its rows, and figures on how well it does.
+
+    An iterative fit reports ``converged`` as 0 if it stopped at its limit of iterations, and as 1 otherwise.
+    """
 
     rows: DataFrame
     metrics: Mapping[str, float | None]
+
+
+def save_constant(spark: SparkSession, model_path: str, value: float) -> Column:
+    """Save the model that is left when there is too little to learn from, and return its one prediction."""
+    Folder(spark, model_path).write("constant.json", json.dumps({"prediction": value}).encode())
+    return F.lit(value)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel
+from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,24 +18,27 @@ from tickspark.learning import Outcome
 from tickspark.operators.detector import DEFAULT_RULE, Rule, rolling_scores
 from tickspark.operators.lookup import Lookup
 from tickspark.operators.returns import with_returns
-from tickspark.operators.series import first_rows
+from tickspark.operators.series import Series
 from tickspark.session import materialize, materialize_measured
+from tickspark.sources.folders import Folder
 from tickspark.sources.tables import CANDLE_KEY
 
 MEASURES = ("log_return", "log_range", "log_volume")
 COMPONENTS = 3
-MIN_TRAINING_CANDLES = 30
 # Prices move in ticks, so many candles are identical. Spreading the training points over a small cube
 # keeps a component from collapsing onto them.
 JITTER = 0.3
 
 
 def _features(candles: DataFrame) -> DataFrame:
-    """The three measures of each sound candle, and ``features``: each on its symbol's own scale, tails compressed."""
+    """The three measures of each sound candle, and ``features``: each on its symbol's own scale, tails compressed.
+
+    A candle whose previous minute is missing has a null return.
+    """
     sound = (F.col("volume") > 0) & (F.col("low_price") > 0) & (F.col("high_price") >= F.col("low_price"))
     measured = materialize(
         with_returns(candles)
-        .where(sound & F.col("log_return").isNotNull())
+        .where(sound)
         .select(
             *CANDLE_KEY,
             "log_return",
@@ -60,34 +64,55 @@ def _jittered() -> Column:
     return F.array(*(F.col("features")[index] + shift for index, shift in enumerate(shifts)))
 
 
-def _surprise(model: GaussianMixtureModel) -> Column:
-    """Minus the log density of ``features`` under the mixture, as a column expression."""
-    logs = []
-    for weight, gaussian in zip(model.weights, model.gaussians):
-        factor = np.linalg.cholesky(gaussian.cov.toArray())
-        centred = [F.col("features")[index] - float(mean) for index, mean in enumerate(gaussian.mean)]
-        whitened = (sum(float(entry) * value for entry, value in zip(row, centred)) for row in np.linalg.inv(factor))
-        log_peak = math.log(weight) - np.log(np.diag(factor)).sum() - len(MEASURES) * math.log(2 * math.pi) / 2
-        logs.append(float(log_peak) - sum(value**2 for value in whitened) / 2)
-    largest = F.greatest(*logs)
+def _surprise(mixture: list[dict]) -> Column:
+    """Minus the log density of ``features`` under the mixture, as a column expression.
+
+    The return is whitened last, so it enters only the last term. Where it is missing, that term takes its
+    expected value of 1, and the score rests on range and volume alone but stays on the same scale.
+    """
+    logs, order = [], list(range(len(MEASURES)))[::-1]
+    for part in mixture:
+        factor = np.linalg.cholesky(np.array(part["covariance"])[np.ix_(order, order)])
+        centred = [F.col("features")[index] - part["mean"][index] for index in order]
+        *squares, last = (sum(float(entry) * value for entry, value in zip(row, centred)) ** 2 for row in np.linalg.inv(factor))
+        log_peak = math.log(part["weight"]) - np.log(np.diag(factor)).sum() - len(MEASURES) * math.log(2 * math.pi) / 2
+        logs.append(float(log_peak) - sum(squares, F.when(F.col("log_return").isNull(), 1.0).otherwise(last)) / 2)
+    largest = F.greatest(*logs, F.lit(-math.inf))
     return -largest - F.log(sum(F.exp(value - largest) for value in logs))
 
 
-def rank_missed_outliers(candles: DataFrame, model_path: str, top: int = 20, rule: Rule = DEFAULT_RULE) -> Outcome:
-    """Fit and save a Gaussian mixture, and list each UTC day's least likely candles that no z-score flags."""
-    points, size = materialize_measured(_features(candles), count=F.count("*"))
-    if size["count"] < MIN_TRAINING_CANDLES:
-        scored, likelihood = points.limit(0).withColumn("outlier_score", F.lit(0.0)), None
-    else:
-        mixture = GaussianMixture(k=COMPONENTS, seed=1, maxIter=10, tol=1e-3 * size["count"])
-        model = mixture.fit(points.select(array_to_vector(_jittered()).alias("features")))
-        model.save(model_path)
-        scored = points.withColumn("outlier_score", _surprise(model))
-        likelihood = model.summary.logLikelihood / size["count"]
+def _fit_mixture(points: DataFrame, count: int, max_iterations: int) -> tuple[list[dict], dict[str, float | None]]:
+    """With fewer points than the mixture has parameters, the features' own scale is the model: a standard normal."""
+    width = len(MEASURES)
+    if count < COMPONENTS * (width + 1) * (width + 2) // 2:
+        standard = {"weight": 1.0, "mean": [0.0] * width, "covariance": np.eye(width).tolist()}
+        return [standard], {"mean_log_likelihood": None, "converged": 1.0}
+    estimator = GaussianMixture(k=COMPONENTS, seed=1, maxIter=max_iterations, tol=1e-3 * count)
+    model = estimator.fit(points.select(array_to_vector(_jittered()).alias("features")))
+    mixture = [
+        {"weight": weight, "mean": gaussian.mean.toArray().tolist(), "covariance": gaussian.cov.toArray().tolist()}
+        for weight, gaussian in zip(model.weights, model.gaussians)
+    ]
+    converged = float(model.summary.numIter < max_iterations)
+    return mixture, {"mean_log_likelihood": model.summary.logLikelihood / count, "converged": converged}
+
+
+def rank_missed_outliers(
+    candles: DataFrame, model_path: str, top: int | None = None, rule: Rule = DEFAULT_RULE, max_iterations: int = 100
+) -> Outcome:
+    """Fit and save a Gaussian mixture, and rank within each UTC day every sound candle that no z-score flags.
+
+    ``place`` 1 is the least likely one. With ``top``, only so many are returned per day.
+    """
+    points, size = materialize_measured(_features(candles), count=F.count("log_return"))
+    mixture, metrics = _fit_mixture(points.where(F.col("log_return").isNotNull()), size["count"], max_iterations)
+    Folder(candles.sparkSession, model_path).write("mixture.json", json.dumps(mixture).encode())
     flagged = rolling_scores(candles, rule).where(exceeds("z_score", rule.threshold))
-    missed = scored.join(flagged, list(CANDLE_KEY), "left_anti").withColumn("trade_day", utc_day("window_start"))
-    ranked = first_rows(missed, ["trade_day"], [F.desc("outlier_score"), *CANDLE_KEY], top)
-    return Outcome(
-        ranked.select("trade_day", "place", *CANDLE_KEY, "outlier_score", *MEASURES),
-        {"mean_log_likelihood": likelihood},
+    missed = points.join(flagged, list(CANDLE_KEY), "left_anti").select(
+        utc_day("window_start").alias("trade_day"), *CANDLE_KEY, (-_surprise(mixture)).alias("log_density"), *MEASURES
+    )
+    by_density = Series(materialize(missed), ("trade_day",), ("log_density", *CANDLE_KEY)).cut(F.floor(F.col("log_density") * 20))
+    ranked = by_density.with_running("place", F.sum, F.lit(1), inclusive=True).select(
+        "trade_day", F.col("place").cast("int"), *CANDLE_KEY, (-F.col("log_density")).alias("outlier_score"), *MEASURES
     )
+    return Outcome(ranked if top is None else ranked.where(F.col("place") <= top), metrics)

@@ -13,11 +13,12 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.functions.amounts import as_double, difference
+from tickspark.functions import evaluated_once
+from tickspark.functions.amounts import as_double
 from tickspark.functions.clock import DAY, MINUTE, WEEK, bucket_number, elapsed
 from tickspark.functions.scores import exceeds, z_score
-from tickspark.learning import Outcome
-from tickspark.operators.detector import DEFAULT_RULE, Rule, scorable, with_offsets
+from tickspark.learning import Outcome, save_constant
+from tickspark.operators.detector import DEFAULT_RULE, Rule, moments_from_last, scorable, steps_within, with_steps
 from tickspark.operators.series import Series
 from tickspark.session import concurrently, materialize, materialize_measured
 from tickspark.sources.tables import CANDLE_KEY
@@ -89,7 +90,7 @@ def forecast_volume(candles: DataFrame, model_path: str) -> Outcome:
     """
     training, later = _split(candles, _volume_examples(candles))
     if training.isEmpty():
-        later = later.withColumn("prediction", F.lit(0.0))
+        later = later.withColumn("prediction", save_constant(candles.sparkSession, model_path, 0.0))
     else:
         model = LinearRegression(regParam=RIDGE, solver="normal").fit(training)
         model.save(model_path)
@@ -102,24 +103,26 @@ def forecast_volume(candles: DataFrame, model_path: str) -> Outcome:
 def _warning_examples(candles: DataFrame, rule: Rule) -> DataFrame:
     series = Series.of_minutes(scorable(candles))
     window = series.window
-    own, before = window.rowsBetween(1 - rule.lookback, 0), window.rowsBetween(1 - rule.lookback, -1)
-    previous_close = F.lag("close_price").over(window)
-    rows = with_offsets(series.with_lead_in(rule.lookback), window).withColumns(
-        {"step": F.abs(as_double(difference("close_price", previous_close))), "log_gap": _log_gap(series)}
-    )
-    offset = F.col("price_offset")
-    score = z_score(
-        offset - F.avg(offset).over(own), F.stddev_pop(offset).over(own), F.count("*").over(own), rule.min_history
-    )
+    before = window.rowsBetween(1 - rule.lookback, -1)
+    rows = with_steps(series.with_lead_in(rule.lookback), window).withColumn("step", F.abs("price_step"))
     rows = rows.withColumns(
         {
-            "score": score,
+            "own": steps_within("price", window, rule.lookback),
+            "past": steps_within("price", window, rule.lookback - 1, back=1),
             "earlier": F.count("*").over(before),
-            "distance": F.abs(F.lag(offset).over(window) - F.avg(offset).over(before)),
-            "deviation": F.stddev_pop(offset).over(before),
             "usual_step": F.avg("step").over(before),
             "recent_step": F.avg("step").over(window.rowsBetween(-3, -1)),
             "moving": F.avg((F.col("step") > 0).cast("double")).over(before),
+            "log_gap": _log_gap(series),
+        }
+    )
+    moments = (moments_from_last(F.col(steps)).alias(f"{steps}_moments") for steps in ("own", "past"))
+    own, past = F.col("own_moments"), F.col("past_moments")
+    rows = rows.select("*", evaluated_once(*moments)).withColumns(
+        {
+            "score": z_score(-own["centre"], own["deviation"], F.col("earlier") + 1, rule.min_history),
+            "distance": F.abs(past["centre"]),
+            "deviation": past["deviation"],
         }
     )
     # The next close is flagged if it lies further than ``reach`` from the mean of those before it.
@@ -146,7 +149,7 @@ def _warning_examples(candles: DataFrame, rule: Rule) -> DataFrame:
     return examples.select(*CANDLE_KEY, is_anomaly.cast("double").alias("label"), F.array(*features).alias("features"))
 
 
-def warn_of_anomalies(candles: DataFrame, model_path: str, rule: Rule = DEFAULT_RULE) -> Outcome:
+def warn_of_anomalies(candles: DataFrame, model_path: str, rule: Rule = DEFAULT_RULE, max_iterations: int = 100) -> Outcome:
     """Estimate by logistic regression whether a candle will be a price anomaly, and save the model.
 
     The main feature is the room, in usual steps, between the last close and the detector's limit. With
@@ -155,11 +158,13 @@ def warn_of_anomalies(candles: DataFrame, model_path: str, rule: Rule = DEFAULT_
     training, later = _split(candles, _warning_examples(candles, rule))
     total, flagged = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < flagged < total:
-        model = LogisticRegression(regParam=RIDGE, family="binomial", maxIter=20, tol=1e-3).fit(training)
+        model = LogisticRegression(regParam=RIDGE, family="binomial", maxIter=max_iterations, tol=1e-3).fit(training)
         model.save(model_path)
         later = later.withColumn("probability", 1 / (1 + F.exp(-_linear(model))))
+        converged = model.summary.totalIterations < max_iterations
     else:
-        later = later.withColumn("probability", F.lit((flagged + 1) / (total + 2)))
+        share = save_constant(candles.sparkSession, model_path, (flagged + 1) / (total + 2))
+        later, converged = later.withColumn("probability", share), True
     warnings, classes = materialize_measured(
         later.select(*CANDLE_KEY, (F.col("label") == 1).alias("is_anomaly"), "probability"),
         both=F.min("is_anomaly") != F.max("is_anomaly"),
@@ -170,4 +175,4 @@ def warn_of_anomalies(candles: DataFrame, model_path: str, rule: Rule = DEFAULT_
         if classes["both"]
         else None
     )
-    return Outcome(warnings, {"area_under_roc": area})
+    return Outcome(warnings, {"area_under_roc": area, "converged": float(converged)})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import as_double, ratio
 from tickspark.functions.clock import MINUTE, bucket_start
-from tickspark.learning import Outcome
+from tickspark.learning import Outcome, save_constant
 from tickspark.operators.lookup import Lookup
 from tickspark.session import concurrently, materialize_measured
 
@@ -34,21 +34,23 @@ def _quarter_hours(candles: DataFrame) -> DataFrame:
     return usual.joined_to(buckets, ["symbol"]).select("symbol", "bucket_start", "candle_count", "mean_range", level)
 
 
-def cluster_regimes(candles: DataFrame, model_path: str, regimes: int = 4) -> Outcome:
+def cluster_regimes(candles: DataFrame, model_path: str, regimes: int = 4, max_iterations: int = 100) -> Outcome:
     """Assign every quarter hour a regime, and save the scaling and the centres as one pipeline."""
     buckets, size = materialize_measured(_quarter_hours(candles), count=F.count("*"))
     if size["count"] < 2:
-        return Outcome(buckets.withColumn("regime", F.lit(0)), {"unexplained_share": None})
+        regime = save_constant(candles.sparkSession, model_path, 0)
+        return Outcome(buckets.withColumn("regime", regime), {"unexplained_share": None, "converged": 1.0})
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(assembler.transform(buckets))
     points = scaler.transform(assembler.transform(buckets))
 
     def fit(seed: int):
-        return lambda: KMeans(k=regimes, seed=seed, maxIter=100, tol=2e-3, predictionCol="regime").fit(points)
+        return lambda: KMeans(k=regimes, seed=seed, maxIter=max_iterations, tol=2e-3, predictionCol="regime").fit(points)
 
     clusters = min(concurrently(candles.sparkSession, *map(fit, SEEDS)), key=lambda model: model.summary.trainingCost)
     pipeline = PipelineModel([assembler, scaler, clusters])
     pipeline.save(model_path)
     spread = (size["count"] - 1) * int((scaler.std.toArray() > 0).sum())
     share = clusters.summary.trainingCost / spread if spread else None
-    return Outcome(pipeline.transform(buckets).select(*buckets.columns, "regime"), {"unexplained_share": share})
+    metrics = {"unexplained_share": share, "converged": float(clusters.summary.numIter < max_iterations)}
+    return Outcome(pipeline.transform(buckets).select(*buckets.columns, "regime"), metrics)

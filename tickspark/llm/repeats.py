@@ -50,9 +50,8 @@ class RepeatRemover:
         anchor_lengths = sorted({max(1, self.min_bytes // 3), self.min_bytes - self.min_bytes // 16, self.min_bytes})
         with Workspace(docs.sparkSession) as work:
             runs = self._repeated_windows(texts, anchor_lengths, work)
-            covered = F.struct("start", (F.col("stop") + self.min_bytes - 1).alias("stop"))
-            listed = runs.groupBy(F.col("key").alias("_span_key")).agg(F.sort_array(F.collect_set(covered)).alias("runs"))
-            spans = saved(listed.select("_span_key", _merged(F.col("runs")).alias("_spans")))
+            covered = runs.withColumn("stop", F.col("stop") + self.min_bytes - 1)
+            spans = saved(_merged_per_key(covered).toDF("_span_key", "_spans"))
         joined = docs.withColumn("_span_key", document_key()).join(spans, "_span_key", "left")
         return joined.withColumn("spans", F.coalesce("_spans", F.array())).drop("_span_key", "_spans")
 
@@ -81,7 +80,8 @@ class RepeatRemover:
             # Two copies of a stretch are enough to show that all its windows repeat.
             copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2))))
             again = work.table(stretches.join(crowded, "anchor").select("key", "data", copy).select("key", "data"))
-            runs = runs.unionByName(self._repeated_windows(again, anchor_lengths[1:], work).distinct())
+            finer = _merged_per_key(self._repeated_windows(again, anchor_lengths[1:], work))
+            runs = work.table(runs.unionByName(finer.select("key", F.inline("runs"))))
         found = places.select("key", "digest", "offset").join(runs.withColumnRenamed("key", "digest"), "digest")
         return found.select("key", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
 
@@ -89,7 +89,8 @@ class RepeatRemover:
         """The stretches whose anchor occurs more than once, with their bytes. Only their places are shuffled to find out."""
         cut = partial(_cut_stretches, window=self.min_bytes, anchor_bytes=anchor_bytes)
         stretches = work.table(texts.mapInArrow(cut, "key binary, offset int, length int, anchor long, occurrences int"))
-        shared = stretches.groupBy("anchor").agg(F.sum("occurrences").alias("n")).where("n > 1").select("anchor")
+        counts = stretches.groupBy("anchor").agg(F.sum("occurrences").alias("n"))
+        shared = work.table(counts.where("n > 1").select("anchor"))
         place = F.struct("offset", "length", "anchor")
         wanted = work.table(stretches.join(shared, "anchor").groupBy("key").agg(F.collect_set(place).alias("wanted")))
 
@@ -127,11 +128,13 @@ def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False)
     return bind(text_bytes(text), between)
 
 
-def _merged(runs: Column) -> Column:
-    """Join sorted runs that overlap or touch. None of them lies inside another."""
+def _merged_per_key(rows: DataFrame) -> DataFrame:
+    """Per ``key``, its sorted ``runs`` with those joined that overlap or touch. None may lie inside another."""
+    listed = rows.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("runs"))
+    runs = F.col("runs")
     firsts = F.filter(runs, lambda run, i: F.coalesce(F.get(runs, i - 1)["stop"] < run["start"], F.lit(True)))
     lasts = F.filter(runs, lambda run, i: F.coalesce(run["stop"] < F.get(runs, i + 1)["start"], F.lit(True)))
-    return F.zip_with(firsts, lasts, lambda first, last: first.withField("stop", last["stop"]))
+    return listed.withColumn("runs", F.zip_with(firsts, lasts, lambda first, last: first.withField("stop", last["stop"])))
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -7,6 +7,7 @@ per candle before the shuffle, and a hot symbol costs no more than a quiet one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,10 +21,20 @@ CANDLE_WIDTH = "1 minute"
 CHART_WIDTHS = (5, 15, 240, 1440)
 
 
+def _position(order: Sequence[str]) -> Column:
+    """One value that sorts like a time and its tie-breakers.
+
+    A plain number lets Spark aggregate by hashing, where a struct makes it sort every trade. A time and one
+    64-bit serial fit a decimal; more do not.
+    """
+    if len(order) != 2:
+        return F.struct(*order) if len(order) > 1 else F.col(order[0])
+    return F.unix_micros(order[0]).cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col(order[1])
+
+
 def ohlcv_of_trades(order: Sequence[str]) -> list[Column]:
     """Aggregates that make a candle of a group of trades. Open and close follow the given order."""
-    # A single plain value lets Spark aggregate by hashing; a struct makes it sort.
-    position = F.struct(*order) if len(order) > 1 else order[0]
+    position = _position(order)
     return [
         F.min_by("price", position).alias("open_price"),
         F.max("price").alias("high_price"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tickspark.functions.clock import DAY, bucket_number
 from tickspark.functions.scores import COMPARED_DECIMALS
 from tickspark.operators.components import smallest_members
-from tickspark.operators.returns import minute_returns
+from tickspark.operators.lookup import Lookup
+from tickspark.operators.returns import minute_returns, varies
 from tickspark.session import materialize
 
 # A task multiplies the returns of two tiles of symbols over one span, so many minutes at a time.
@@ -21,8 +22,8 @@ TILE_SYMBOLS = 512
 SPAN = 4 * DAY
 MINUTES_PER_PRODUCT = 2_048
 
-# Returns whose variance is this small a part of their mean square are equal but for rounding.
-FLAT_VARIANCE = 1e-12
+# Where the variance is this small a part of the mean square, the sums have lost too many digits to be trusted.
+DOUBTFUL_VARIANCE = 1e-6
 
 _SUMS = ("count", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 
@@ -56,12 +57,16 @@ def _pair_sums(returns: pa.Table) -> pa.Table:
 def return_correlations(candles: DataFrame, min_minutes: int = 20) -> DataFrame:
     """Pearson correlation of one-minute returns for every two symbols, over the minutes that both have.
 
-    Returns are never paired row by row. Symbols are hashed into tiles, a task multiplies two tiles'
-    returns over a few days as matrices, and only the sums per pair of symbols leave it.
+    Returns are not paired row by row. Symbols are hashed into tiles, a task multiplies two tiles'
+    returns over a few days as matrices, and only the sums per pair of symbols leave it. Returns are
+    measured from their symbol's median, so that the sums rarely cancel; the pairs for which they still do are
+    worked out again from the returns themselves.
     """
-    symbols = candles.agg(F.approx_count_distinct("symbol")).first()[0]
-    tiles = max(math.ceil(symbols / TILE_SYMBOLS), 1)
-    tiled = minute_returns(candles).select(
+    returns = materialize(minute_returns(candles))
+    medians = Lookup(returns.groupBy("symbol").agg(F.percentile_approx("log_return", 0.5, 100).alias("median")))
+    returns = medians.joined_to(returns, ["symbol"]).withColumn("log_return", F.col("log_return") - F.col("median"))
+    tiles = max(math.ceil(medians.count / TILE_SYMBOLS), 1)
+    tiled = returns.select(
         "symbol",
         F.unix_micros("window_start").alias("start"),
         "log_return",
@@ -80,16 +85,29 @@ def return_correlations(candles: DataFrame, min_minutes: int = 20) -> DataFrame:
     )
     count, x, y, xx, yy, xy = map(F.col, _SUMS)
     spread_x, spread_y = xx - x * x / count, yy - y * y / count
-    both_vary = (spread_x > FLAT_VARIANCE * xx) & (spread_y > FLAT_VARIANCE * yy)
-    correlation = (xy - x * y / count) / F.sqrt(spread_x * spread_y)
-    return sums.select(
+    trusted = (spread_x > DOUBTFUL_VARIANCE * xx) & (spread_y > DOUBTFUL_VARIANCE * yy)
+    correlation = F.when(trusted, (xy - x * y / count) / F.sqrt(spread_x * spread_y))
+    doubtful = ~trusted & (xx > 0) & (yy > 0)
+    pairs = materialize(sums.select("x", "y", "count", correlation.alias("correlation"), doubtful.alias("doubtful")))
+    pairs = pairs.where("NOT doubtful").drop("doubtful").unionByName(_from_returns(pairs.where("doubtful"), returns))
+    bounded = F.greatest(F.least("correlation", F.lit(1.0)), F.lit(-1.0))
+    return pairs.select(
         F.least("x", "y").alias("symbol_a"),
         F.greatest("x", "y").alias("symbol_b"),
         count.cast("bigint").alias("common_minutes"),
-        F.when(both_vary, F.greatest(F.least(correlation, F.lit(1.0)), F.lit(-1.0))).alias("correlation"),
+        F.when(F.col("correlation").isNotNull(), bounded).alias("correlation"),
     )
 
 
+def _from_returns(pairs: DataFrame, returns: DataFrame) -> DataFrame:
+    """The correlation of the given pairs from their common returns; null if one side's are all equal."""
+    left, right = (returns.select(F.col("symbol").alias(side), "window_start", F.col("log_return").alias(f"of_{side}")) for side in "xy")
+    scale = F.stddev_pop("of_x") * F.stddev_pop("of_y")
+    correlation = F.when(varies("of_x") & varies("of_y"), F.try_divide(F.covar_pop("of_x", "of_y"), scale))
+    common = pairs.join(left, "x").join(right, ["y", "window_start"])
+    return common.groupBy("x", "y", "count").agg(correlation.alias("correlation"))
+
+
 def comoving_groups(candles: DataFrame, min_correlation: float = 0.7) -> DataFrame:
     """Groups of symbols that chains of strong correlations connect, each named after its smallest symbol."""
     strong = F.round("correlation", COMPARED_DECIMALS) >= min_correlation

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickspark.session import materialize_measured
+from tickspark.session import materialize_measured, unique_name
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -23,13 +25,15 @@ def smallest_members(edges: DataFrame) -> DataFrame:
     Every pass hangs nodes under the smallest neighbour they know, so even a long chain needs only a
     logarithmic number of passes. It ends when a pass leaves the edges as they were.
     """
-    edges, signature = edges.toDF("node", "other"), None
-    while True:
+    edges, signature, scratch = edges.toDF("node", "other"), None, unique_name("components")
+    for turn in itertools.count():
         large = _with_smallest(_both_ways(edges)).where(F.col("other") > F.col("node"))
         downward = large.select(F.col("other").alias("node"), F.col("smallest").alias("other")).distinct()
         rehung = F.when(F.col("other") == F.col("smallest"), F.col("node")).otherwise(F.col("other"))
         small = _with_smallest(downward).select(rehung.alias("node"), F.col("smallest").alias("other")).distinct()
         earlier = signature
-        edges, signature = materialize_measured(small, size=F.count("*"), hash=F.bit_xor(F.xxhash64("node", "other")))
+        edges, signature = materialize_measured(
+            small, f"{scratch}/{turn % 2}", size=F.count("*"), hash=F.bit_xor(F.xxhash64("node", "other"))
+        )
         if signature == earlier or not signature["size"]:
             return edges.toDF("node", "root")

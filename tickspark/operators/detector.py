@@ -7,8 +7,8 @@ deviation. There are two choices of baseline:
 * *latest*: the symbol's newest 20 stored candles, whatever the scored candle's own time. It suits a
   live stream, where a candle is stored first and scored again on every revision.
 
-Values are measured from an anchor, the smallest value nearby, before they become floating point. A
-small move on a large price thus keeps its digits, and adding a constant changes no score.
+Values are measured from an anchor inside their own baseline, in decimal, before they become floating point.
+A small move on a large price thus keeps its digits, and no candle outside a baseline can affect its score.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickspark.functions import evaluated_once
 from tickspark.functions.amounts import as_double, difference
 from tickspark.functions.scores import exceeds, z_score
 from tickspark.operators.series import Series, first_rows
@@ -67,22 +68,38 @@ def per_metric(**fields) -> Column:
     )
 
 
-def with_offsets(rows: DataFrame, group: WindowSpec) -> DataFrame:
-    """Add ``<type>_anchor``, the group's smallest value, and ``<type>_offset``, each row's distance from it."""
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    anchored = rows.withColumns({f"{kind}_anchor": F.min(value).over(whole) for kind, value in METRICS.items()})
-    return anchored.withColumns(
-        {f"{kind}_offset": as_double(difference(value, f"{kind}_anchor")) for kind, value in METRICS.items()}
+def with_steps(rows: DataFrame, window: WindowSpec, kinds: Sequence[str] = tuple(METRICS)) -> DataFrame:
+    """Add ``<type>_step``, each value less the one before it. Steps add up to distances within any baseline."""
+    return rows.withColumns(
+        {f"{kind}_step": as_double(difference(METRICS[kind], F.lag(METRICS[kind]).over(window))) for kind in kinds}
     )
 
 
-def baseline_aggregates(frame: WindowSpec | None = None) -> dict[str, Column]:
-    """Size of a baseline, and per type the mean (``centre``) and population deviation of its offsets."""
-    aggregates = {"candle_count": F.count("*")}
-    for kind in METRICS:
-        aggregates[f"{kind}_centre"] = F.avg(f"{kind}_offset")
-        aggregates[f"{kind}_deviation"] = F.stddev_pop(f"{kind}_offset")
-    return {name: value if frame is None else value.over(frame) for name, value in aggregates.items()}
+def steps_within(kind: str, window: WindowSpec, count: int, back: int = 0) -> Column:
+    """The steps between the ``count`` values that end ``back`` rows before the current one, oldest first."""
+    if count < 2:
+        return F.array().cast("array<double>")
+    return F.collect_list(f"{kind}_step").over(window.rowsBetween(2 - count - back, -back))
+
+
+def offsets_from_last(steps: Column) -> Column:
+    """The values that the steps connect, each less the last one, newest first."""
+    return F.aggregate(F.reverse(steps), F.array(F.lit(0.0)), lambda seen, step: F.array_append(seen, F.element_at(seen, -1) - step))
+
+
+def moments_from_last(steps: Column) -> Column:
+    """The ``centre`` and population ``deviation`` of :func:`offsets_from_last`. One offset is 0, so nothing cancels."""
+
+    def add(sums: Column, step: Column) -> Column:
+        offset = sums[0] - step
+        return F.array(offset, sums[1] + offset, sums[2] + offset * offset)
+
+    def finish(sums: Column) -> Column:
+        count = F.size(steps) + 1
+        centre = sums[1] / count
+        return F.struct(centre.alias("centre"), F.sqrt(sums[2] / count - centre * centre).alias("deviation"))
+
+    return F.aggregate(F.reverse(steps), F.array_repeat(F.lit(0.0), 3), add, finish)
 
 
 def _score(kind: str, offset: Column, rule: Rule) -> Column:
@@ -92,25 +109,33 @@ def _score(kind: str, offset: Column, rule: Rule) -> Column:
 def rolling_scores(candles: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Two rows per scorable candle: its value, rolling baseline and ``z_score``, null if there is none."""
     series = Series.of_minutes(scorable(candles))
-    rows = with_offsets(series.with_lead_in(rule.lookback - 1), series.window)
-    rows = series.own_rows(rows.withColumns(baseline_aggregates(series.window.rowsBetween(1 - rule.lookback, 0))))
+    rows = with_steps(series.with_lead_in(rule.lookback - 1), series.window)
+    rows = series.own_rows(rows.withColumns({kind + "s": steps_within(kind, series.window, rule.lookback) for kind in METRICS}))
+    moments = (moments_from_last(F.col(kind + "s")).alias(f"{kind}_moments") for kind in METRICS)
+    rows = rows.select(*SCORED_COLUMNS, (F.size("prices") + 1).alias("candle_count"), evaluated_once(*moments))
+    rows = rows.withColumns(
+        {f"{kind}_{name}": F.col(f"{kind}_moments")[name] for kind in METRICS for name in ("centre", "deviation")}
+    )
     return rows.select(
         *CANDLE_KEY,
         per_metric(
             metric_value=lambda kind, value: F.col(value),
-            candle_count=lambda kind, value: F.col("candle_count").cast("int"),
-            mean=lambda kind, value: as_double(f"{kind}_anchor") + F.col(f"{kind}_centre"),
+            candle_count=lambda kind, value: F.col("candle_count"),
+            mean=lambda kind, value: as_double(value) + F.col(f"{kind}_centre"),
             deviation=lambda kind, value: F.col(f"{kind}_deviation"),
-            z_score=lambda kind, value: _score(kind, F.col(f"{kind}_offset"), rule),
+            z_score=lambda kind, value: _score(kind, F.lit(0.0), rule),
         ),
     )
 
 
 def latest_baselines(newest: DataFrame, *extra: Column) -> DataFrame:
-    """One baseline per symbol, from its :func:`newest_candles`."""
-    anchors = [f"{kind}_anchor" for kind in METRICS]
-    aggregates = (value.alias(name) for name, value in baseline_aggregates().items())
-    return with_offsets(newest, Window.partitionBy("symbol")).groupBy("symbol", *anchors).agg(*aggregates, *extra)
+    """One baseline per symbol, from its :func:`newest_candles`. Its anchors are its smallest values."""
+    anchors = {f"{kind}_anchor": F.min(value).over(Window.partitionBy("symbol")) for kind, value in METRICS.items()}
+    aggregates = [F.count("*").alias("candle_count")]
+    for kind, value in METRICS.items():
+        offset = as_double(difference(value, f"{kind}_anchor"))
+        aggregates += [F.avg(offset).alias(f"{kind}_centre"), F.stddev_pop(offset).alias(f"{kind}_deviation")]
+    return newest.withColumns(anchors).groupBy("symbol", *anchors).agg(*aggregates, *extra)
 
 
 def _score_value(kind: str, value: str, rule: Rule) -> Column:

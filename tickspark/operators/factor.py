@@ -1,13 +1,13 @@
 """The leading common factor of all symbols' returns: their first principal component.
 
-The symbol-by-symbol matrix is never formed. Multiplying it with trial loadings takes two joins and two
-aggregations over the returns, and an iteration on such products finds its leading eigenvector.
+The symbol-by-symbol matrix is never formed. Multiplying it with a block of trial loadings takes two joins and
+two aggregations over the returns, and a restarted block Lanczos iteration on such products finds its leading
+eigenvector. The loadings stay on Spark, one row per symbol; only their small matrices of inner products leave it.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,71 +18,91 @@ from tickspark.operators.lookup import Lookup
 from tickspark.operators.returns import minute_returns, return_statistics, standardised_return
 from tickspark.session import materialize, materialize_measured, unique_name
 
-# Up to this many symbols, blocks of trial loadings are combined in memory, which needs few passes.
-IN_MEMORY_SYMBOLS = 50_000
+# Each pass adds this many trial loadings, and keeps twice as many of the best so far.
 BLOCK_WIDTH = 48
-POWER_TOLERANCE = 1e-10
-
-
-def _product(scores: DataFrame, loadings: DataFrame) -> DataFrame:
-    """The matrix times each column of loadings, which has one row per symbol."""
-    weighted = [F.expr(f"sum(score * {name}) AS {name}") for name in loadings.columns if name != "symbol"]
-    factors = scores.join(loadings, "symbol").groupBy("window_start").agg(*weighted)
-    return scores.join(factors, "window_start").groupBy("symbol").agg(*weighted)
-
-
-def _leading_eigenpair(multiply: Callable[[np.ndarray], np.ndarray], size: int) -> tuple[float, np.ndarray]:
-    """Largest eigenvalue and its vector of a symmetric matrix known only by its products, by block Lanczos."""
-    block = np.linalg.qr(np.random.default_rng(0).normal(size=(size, min(size, BLOCK_WIDTH))))[0]
-    basis = images = np.empty((size, 0))
-    while True:
-        image = multiply(block)
-        basis, images = np.hstack([basis, block]), np.hstack([images, image])
-        values, mixtures = np.linalg.eigh(basis.T @ images)
-        value, vector = values[-1], basis @ mixtures[:, -1]
-        residual = np.linalg.norm(images @ mixtures[:, -1] - value * vector)
-        # The vector's error is about the residual over the distance to the next eigenvalue.
-        if basis.shape[1] == size or residual <= max(1e-8 * (value - values[-2]), 1e-11 * value):
-            return value, vector
-        directions, weights, _ = np.linalg.svd(image - basis @ (basis.T @ image), full_matrices=False)
-        block = directions[:, weights > 1e-10 * weights[0]][:, : size - basis.shape[1]]
-        block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
-
-
-def _by_lanczos(scores: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
-    spark = scores.sparkSession
-    names = symbols.toArrow()["symbol"].sort()
-
-    def multiply(block: np.ndarray) -> np.ndarray:
-        trials = {f"trial_{index}": column for index, column in enumerate(block.T)}
-        image = _product(scores, spark.createDataFrame(pa.table({"symbol": names, **trials}))).toArrow()
-        return np.column_stack(image.sort_by("symbol").select(list(trials)).columns)
-
-    value, vector = _leading_eigenpair(multiply, len(names))
-    signed = vector * np.sign(vector[np.abs(vector).argmax()])
-    return float(value), spark.createDataFrame(pa.table({"symbol": names, "loading": signed}))
-
-
-def _by_power_iteration(scores: DataFrame, symbols: DataFrame) -> tuple[float, DataFrame]:
-    """Slower to converge than Lanczos, but the loadings never leave the cluster."""
-    scratch, loading = unique_name("loadings"), F.col("loading")
-    loadings, value = symbols.withColumn("loading", F.sin(F.hash("symbol"))), 1.0
-    for turn in itertools.count():
-        image = _product(scores, loadings).join(loadings.toDF("symbol", "earlier"), "symbol")
-        image, figures = materialize_measured(
-            image,
-            f"{scratch}/{turn % 2}",
-            length=F.sqrt(F.sum(loading**2)),
-            residual=F.sqrt(F.sum((loading - value * F.col("earlier")) ** 2)),
+
+_BASIS_FIELDS = "symbol string, basis array<double>, images array<double>"
+
+
+class NoConvergence(RuntimeError):
+    """The leading factor was not found within the allowed passes."""
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
+def _extended(scores: DataFrame, state: DataFrame, width: int) -> DataFrame:
+    """Complete ``images``: the last ``width`` columns of ``basis`` are new, and are multiplied with the matrix."""
+    names = [f"trial_{index}" for index in range(width)]
+    trials = state.selectExpr("symbol", *(f"element_at(basis, {index - width}) AS {name}" for index, name in enumerate(names)))
+    weighted = [F.expr(f"sum(score * {name}) AS {name}") for name in names]
+    factors = scores.join(trials, "symbol").groupBy("window_start").agg(*weighted)
+    products = scores.join(factors, "window_start").groupBy("symbol").agg(*weighted)
+    return state.join(products, "symbol").select("symbol", "basis", F.concat("images", F.array(*names)).alias("images"))
+
+
+def _inner_products(state: DataFrame) -> list[np.ndarray]:
+    """The basis against itself, and against its images."""
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            basis = _matrix(batch["basis"])
+            products = basis.T @ np.hstack([basis, _matrix(batch["images"])])
+            yield pa.record_batch({"cell": np.arange(products.size), "value": products.ravel()})
+
+    sums = state.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    values = sums.toArrow().sort_by("cell")["value"].to_numpy()
+    return np.hsplit(values.reshape(round((len(values) / 2) ** 0.5), -1), 2)
+
+
+def _best_mixtures(gram: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Estimates of the eigenvalues, largest first, and the mixtures of the basis that go with them (Rayleigh-Ritz)."""
+    scale = 1 / np.sqrt(np.maximum(np.diag(gram), 1e-200))
+    weights, directions = np.linalg.eigh(gram * scale * scale[:, None])
+    independent = weights > 1e-8 * weights[-1]
+    whitening = scale[:, None] * directions[:, independent] / np.sqrt(weights[independent])
+    values, mixtures = np.linalg.eigh(whitening.T @ (projected + projected.T) @ whitening / 2)
+    return values[::-1], whitening @ mixtures[:, ::-1]
+
+
+def _restarted(state: DataFrame, values: np.ndarray, mixtures: np.ndarray, width: int) -> DataFrame:
+    """Keep the given mixtures, and add the residuals of the first ``width`` as new columns of the basis."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            basis, images = (_matrix(batch[name]) @ mixtures for name in ("basis", "images"))
+            residuals = images[:, :width] - basis[:, :width] * values[:width]
+            yield pa.record_batch({"symbol": batch["symbol"], "basis": _lists(np.hstack([basis, residuals])), "images": _lists(images)})
+
+    return state.mapInArrow(combine, _BASIS_FIELDS)
+
+
+def _leading_eigenpair(scores: DataFrame, symbols: DataFrame, max_passes: int) -> tuple[float, DataFrame]:
+    scratch, width = unique_name("loadings"), BLOCK_WIDTH
+    start = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda index: F.xxhash64("symbol", index) / 2.0**63)
+    state = symbols.select("symbol", start.alias("basis"), F.array().cast("array<double>").alias("images"))
+    for _ in range(max_passes):
+        extended = materialize(_extended(scores, state, width), f"{scratch}/extended")
+        values, mixtures = _best_mixtures(*_inner_products(extended))
+        width, loading = min(BLOCK_WIDTH, len(values)), F.col("basis")[0]
+        state, figures = materialize_measured(
+            _restarted(extended, values, mixtures[:, : 2 * BLOCK_WIDTH], width),
+            f"{scratch}/restarted",
+            residual=F.sqrt(F.sum(F.element_at("basis", -width) ** 2)),
             sign=F.signum(F.max_by(loading, F.abs(loading))),
         )
-        value = figures["length"]
-        loadings = image.select("symbol", (loading * figures["sign"] / value).alias("loading"))
-        if figures["residual"] <= POWER_TOLERANCE * value:
-            return value, loadings
+        # The vector's error is about the residual over the distance to the next eigenvalue.
+        if figures["residual"] <= max(1e-8 * (values[0] - values[:2][-1]), 1e-10 * values[0]):
+            return float(values[0]), state.select("symbol", (loading * figures["sign"]).alias("loading"))
+    raise NoConvergence(f"The residual is still {figures['residual']:.3g} after {max_passes} passes.")
 
 
-def leading_factor(candles: DataFrame, min_returns: int = 20) -> DataFrame:
+def leading_factor(candles: DataFrame, min_returns: int = 20, max_passes: int = 200) -> DataFrame:
     """Each symbol's loading on the factor of its standardised returns, and the share of variance it explains."""
     returns = materialize(minute_returns(candles))
     statistics = Lookup(return_statistics(returns, min_returns))
@@ -91,8 +111,7 @@ def leading_factor(candles: DataFrame, min_returns: int = 20) -> DataFrame:
         return symbols.withColumns({"loading": F.lit(0.0), "explained_share": F.lit(0.0)})
     scores = statistics.joined_to(returns, ["symbol"])
     scores = scores.select("symbol", "window_start", standardised_return().alias("score"))
-    solve = _by_lanczos if statistics.count <= IN_MEMORY_SYMBOLS else _by_power_iteration
-    value, loadings = solve(scores, symbols.select("symbol"))
+    value, loadings = _leading_eigenpair(scores, symbols, max_passes)
     # Standardised returns have a mean square of 1, so the matrix's trace is the number of returns.
     trace = symbols.agg(F.sum("return_count")).first()[0]
     return symbols.join(loadings, "symbol").withColumn("explained_share", F.lit(value / trace))

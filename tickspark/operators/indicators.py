@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tickspark.operators.lookup import Lookup
 from tickspark.operators.recurrences import WEEK_KEY, linear_states, map_weeks, pack_weeks, with_incoming_state
 from tickspark.operators.returns import minute_returns, return_statistics, standardised_return
 from tickspark.operators.series import Series
-from tickspark.session import materialize, materialize_measured
+from tickspark.session import materialize, materialize_measured, unique_name
 from tickspark.sources.tables import CANDLE_KEY
 
 # The weight that each smoothed series gives to its newest value.
@@ -108,12 +110,14 @@ def cusum_drifts(candles: DataFrame, slack: float = 0.5, limit: float = 5.0, min
         "alarms array<struct<start: bigint, position: bigint, direction: string, score: double>>"
     )
     stale = F.col("assumed") != F.col("actual")
-    pending, settled = weeks.withColumn("assumed", zero), None
-    while True:
+    pending, settled, scratch = weeks.withColumn("assumed", zero), None, unique_name("cusum")
+    for turn in itertools.count():
         runs = map_weeks(pending, lambda week: _cusum(week, slack, limit), fields)
         runs = runs if settled is None else runs.unionByName(settled)
         runs, progress = materialize_measured(
-            runs.withColumn("actual", F.coalesce(F.lag("final").over(history), zero)), stale=F.count_if(stale)
+            runs.withColumn("actual", F.coalesce(F.lag("final").over(history), zero)),
+            f"{scratch}/{turn % 2}",
+            stale=F.count_if(stale),
         )
         if not progress["stale"]:
             break

@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tickspark.session import materialize_measured
+from tickspark.session import materialize, materialize_measured
 
 BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 64
+ROWS_PER_SALT = 1_000_000
 _BYTES_PER_FIELD = 16
 
 
 class Lookup:
     """A stored table of figures, such as one row per symbol and day, whose size has been measured.
 
-    It is broadcast only if that size is within ``BROADCAST_BYTES``. Beyond it the join is salted, so a
-    hot group is still shared by many tasks.
+    It is broadcast only if that size is within ``BROADCAST_BYTES``. Beyond it the rows are counted by key,
+    and the keys with more than ``ROWS_PER_SALT`` are salted, each as many ways as it needs.
     """
 
     def __init__(self, rows: DataFrame, slot: str | None = None):
+        self._slot = slot
         texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
         width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(0))
         self.rows, size = materialize_measured(
@@ -35,6 +36,12 @@ class Lookup:
         """Inner or left join of the rows with this table."""
         if self._fits:
             return rows.join(F.broadcast(self.rows), list(keys), how)
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+        # At most one row per million. Spark broadcasts it if its measured size allows, and splits the join if not.
+        hot = materialize(counts.where(F.col("_salts") > 1), self._slot and f"{self._slot}-hot")
+        salts = F.coalesce("_salts", F.lit(1))
+        copies = self.rows.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        # The number of the input partition spreads rows that are equal in every column.
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
+        salted = rows.join(hot, list(keys), "left").withColumn("_salt", salt)
+        return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

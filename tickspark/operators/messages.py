@@ -20,6 +20,8 @@ MESSAGE_ORDER = ("trade_timestamp", *TOPIC_POSITION)
 APPEND_ORDER = ("appended_at", *TOPIC_POSITION)
 
 _OFFSET_BITS = 48
+# Ids from the topic start here, far above those of any log that counts its rows.
+_FIRST_ARCHIVED_BIT = 62
 
 _USUAL_LAYOUT = json_text.layout(
     {
@@ -101,6 +103,6 @@ def tick_id() -> Column:
     arrival within a partition only. A position too large to pack gets a negative hash instead.
     """
     partition, offset = map(F.col, TOPIC_POSITION)
-    packs = partition.between(0, 2 ** (63 - _OFFSET_BITS) - 1) & offset.between(0, 2**_OFFSET_BITS - 1)
+    packs = partition.between(0, 2 ** (_FIRST_ARCHIVED_BIT - _OFFSET_BITS) - 1) & offset.between(0, 2**_OFFSET_BITS - 1)
     hashed = F.bitwise_not(F.shiftrightunsigned(F.xxhash64(partition, offset), 1))
-    return F.when(packs, F.shiftleft(partition, _OFFSET_BITS) + offset).otherwise(hashed)
+    return F.when(packs, 2**_FIRST_ARCHIVED_BIT + F.shiftleft(partition, _OFFSET_BITS) + offset).otherwise(hashed)

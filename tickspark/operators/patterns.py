@@ -7,124 +7,86 @@ length lie on a sphere, so the nearest are those with the largest dot product.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.functions.amounts import as_double, difference
-from tickspark.operators.detector import newest_candles
+from tickspark.operators.detector import newest_candles, offsets_from_last, steps_within, with_steps
 from tickspark.operators.series import Series, first_rows
-from tickspark.session import materialize, materialize_measured
+from tickspark.session import concurrently, materialize_measured
 from tickspark.sources.tables import CANDLE_KEY
 
-# Queries travel to the tasks in groups of at most about this many; further groups take further passes.
-QUERIES_PER_PASS = 16_384
-# Up to this many queries, comparing with all of them is as cheap as consulting an index.
-UNINDEXED_QUERIES = 256
-PROBED_CELLS = 32
+# A task compares one block of queries with one block of candidates, so many candidates at a time.
+QUERIES_PER_BLOCK = 4_096
+CANDIDATES_PER_BLOCK = 100_000
 CANDIDATES_PER_PRODUCT = 1_024
 
+_TILE = ("query_block", "candidate_block")
 _MATCH_FIELDS = "symbol string, match_symbol string, end bigint, distance double"
 
 
 def _stretches(series: Series, length: int) -> DataFrame:
     """For each candle that ends a stretch of closes that are not all equal, the stretch as ``closes``."""
-    whole = series.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offset = as_double(difference("close_price", F.min("close_price").over(whole)))
-    closes = F.collect_list("offset").over(series.window.rowsBetween(1 - length, 0))
-    rows = series.own_rows(series.with_lead_in(length - 1).withColumn("offset", offset).withColumn("closes", closes))
-    usable = (F.size("closes") == length) & (F.array_min("closes") < F.array_max("closes"))
-    return rows.where(usable).select("symbol", F.unix_micros("window_start").alias("end"), "closes")
+    rows = with_steps(series.with_lead_in(length - 1), series.window, ["price"])
+    rows = series.own_rows(rows.withColumn("steps", steps_within("price", series.window, length)))
+    usable = (F.size("steps") == length - 1) & F.exists("steps", lambda step: step != 0)
+    closes = offsets_from_last(F.col("steps")).alias("closes")
+    return rows.where(usable).select("symbol", F.unix_micros("window_start").alias("end"), closes)
 
 
-def _patterns(stretches: pa.RecordBatch | pa.Table) -> np.ndarray:
+def _patterns(stretches: pa.Table) -> np.ndarray:
     closes = pc.list_flatten(stretches["closes"]).to_numpy().reshape(stretches.num_rows, -1)
     return (closes - closes.mean(axis=1, keepdims=True)) / closes.std(axis=1, keepdims=True)
 
 
-def _in_blocks(rows: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(rows, math.ceil(len(rows) / CANDIDATES_PER_PRODUCT))
-
-
-class _QueryIndex:
-    """An inverted file over query patterns: each query is listed in the cells nearest to it.
-
-    A candidate meets only the queries listed in its own cell. Cells are centred on some of the queries,
-    which are candidates too, so every query meets enough of them.
-    """
-
-    def __init__(self, queries: pa.Table, exact: bool):
-        self.symbols = queries["symbol"].combine_chunks()
-        self.patterns = _patterns(queries)
-        distinct = np.random.default_rng(0).permutation(np.unique(self.patterns.round(6), axis=0))
-        indexed = not exact and len(distinct) > UNINDEXED_QUERIES
-        self.centres = distinct[: math.isqrt(len(distinct) * PROBED_CELLS) if indexed else 1]
-        probed = np.argsort(-self.patterns @ self.centres.T, axis=1)[:, :PROBED_CELLS]
-        self.listed = [np.nonzero((probed == cell).any(axis=1))[0] for cell in range(len(self.centres))]
-
-    def search(self, batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatch]:
-        """Yield the candidates that are among a query's best so far when they are seen."""
-        best = np.full((len(self.patterns), top), -np.inf)
-        for batch in filter(len, batches):
-            patterns = _patterns(batch)
-            owner = pc.index_in(batch["symbol"], self.symbols).fill_null(-1).to_numpy()
-            cells = (patterns @ self.centres.T).argmax(axis=1)
-            found = [
-                self._admit(best, self.listed[cell], rows, patterns, owner)
-                for cell in np.unique(cells)
-                for rows in _in_blocks(np.nonzero(cells == cell)[0])
-            ]
-            query, row = map(np.concatenate, zip(*found))
-            yield pa.record_batch(
-                {
-                    "symbol": self.symbols.take(query),
-                    "match_symbol": batch["symbol"].take(row),
-                    "end": batch["end"].take(row),
-                    "distance": np.linalg.norm(self.patterns[query] - patterns[row], axis=1),
-                }
-            )
-
-    def _admit(
-        self, best: np.ndarray, queries: np.ndarray, rows: np.ndarray, patterns: np.ndarray, owner: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Update the queries' best dot products with some candidate rows, and return the pairs that got in."""
-        top = best.shape[1]
-        likeness = self.patterns[queries] @ patterns[rows].T
-        likeness[queries[:, None] == owner[rows]] = -np.inf
-        improved = likeness.max(axis=1) > best[queries].min(axis=1)
-        queries = queries[improved]
-        pool = np.hstack([best[queries], likeness[improved]])
-        chosen = np.argpartition(pool, -top, axis=1)[:, -top:]
-        best[queries] = np.take_along_axis(pool, chosen, axis=1)
-        query, slot = np.nonzero((chosen >= top) & np.isfinite(best[queries]))
-        return queries[query], rows[chosen[query, slot] - top]
-
-
-def _matches(candidates: DataFrame, index: _QueryIndex, top: int) -> DataFrame:
-    return candidates.mapInArrow(lambda batches: index.search(batches, top), _MATCH_FIELDS)
-
-
-def similar_patterns(candles: DataFrame, length: int = 20, top: int = 5, *, exact: bool = False) -> DataFrame:
+def _nearest(queries: pa.Table, candidates: pa.Table, top: int) -> pa.Table:
+    """Each query's nearest candidates of other symbols within one tile."""
+    query = row = np.zeros(0, np.int64)
+    distance = np.zeros(0)
+    if len(queries) and len(candidates):
+        wanted, patterns = _patterns(queries), _patterns(candidates)
+        owner = pc.index_in(candidates["symbol"], queries["symbol"].combine_chunks()).fill_null(-1).to_numpy()
+        best, rows = np.full((len(wanted), top), -np.inf), np.zeros((len(wanted), top), np.int64)
+        for start in range(0, len(patterns), CANDIDATES_PER_PRODUCT):
+            part = np.arange(start, min(start + CANDIDATES_PER_PRODUCT, len(patterns)))
+            likeness, own = wanted @ patterns[part].T, np.flatnonzero(owner[part] >= 0)
+            likeness[owner[part][own], own] = -np.inf
+            improved = np.flatnonzero(likeness.max(axis=1) > best.min(axis=1))
+            pool = np.hstack([best[improved], likeness[improved]])
+            chosen = np.argpartition(pool, -top, axis=1)[:, -top:]
+            best[improved] = np.take_along_axis(pool, chosen, axis=1)
+            earlier = np.take_along_axis(rows[improved], np.minimum(chosen, top - 1), axis=1)
+            rows[improved] = np.where(chosen < top, earlier, start + chosen - top)
+        query, row = np.nonzero(np.isfinite(best))[0], rows[np.isfinite(best)]
+        distance = np.linalg.norm(wanted[query] - patterns[row], axis=1)
+    matches = {"match_symbol": candidates["symbol"].take(row), "end": candidates["end"].take(row), "distance": distance}
+    return pa.table({"symbol": queries["symbol"].take(query), **matches})
+
+
+def similar_patterns(candles: DataFrame, length: int = 20, top: int = 5) -> DataFrame:
     """For each symbol's newest closes, the nearest stretches in the history of the other symbols.
 
-    Candidates stay where they are made and only each task's best matches are shuffled. With many symbols
-    the search is approximate, unless ``exact`` is set; reported distances are always the true ones.
+    The search is exact at every size. Queries and candidates are hashed into blocks, every block of the few
+    queries meets every block of the candidates in one matrix product, and only each tile's best matches leave it.
     """
     closes = candles.where(F.col("close_price") > 0).select(*CANDLE_KEY, "close_price")
     newest = Series(newest_candles(closes, length).drop("recency"), ("symbol",), ("window_start",))
-    queries, size = materialize_measured(_stretches(newest, length), count=F.count("*"))
-    passes = math.ceil(size["count"] / QUERIES_PER_PASS)
-    candidates = _stretches(Series.of_minutes(closes), length)
-    candidates = materialize(candidates) if passes > 1 else candidates
-
-    matches = candles.sparkSession.createDataFrame([], _MATCH_FIELDS).limit(0)
-    for number in range(passes):
-        group = queries.where(F.pmod(F.hash("symbol"), F.lit(passes)) == number).toArrow()
-        if len(group):
-            matches = matches.union(_matches(candidates, _QueryIndex(group, exact), top))
+    (queries, size), n_closes = concurrently(
+        candles.sparkSession, lambda: materialize_measured(_stretches(newest, length), count=F.count("*")), closes.count
+    )
+    blocks = {
+        "query_block": max(1, math.ceil(size["count"] / QUERIES_PER_BLOCK)),
+        "candidate_block": max(1, math.ceil(n_closes / CANDIDATES_PER_BLOCK)),
+    }
+
+    def tiled(stretches: DataFrame, own: str, other: str):
+        rows = stretches.withColumn(own, F.pmod(F.hash("symbol", "end"), F.lit(blocks[own])))
+        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*_TILE)
+
+    tiles = tiled(queries, *_TILE).cogroup(tiled(_stretches(Series.of_minutes(closes), length), *_TILE[::-1]))
+    matches = tiles.applyInArrow(lambda left, right: _nearest(left, right, top), _MATCH_FIELDS)
     ranked = first_rows(matches, ["symbol"], ["distance", "match_symbol", "end"], top)
     return ranked.select("symbol", "place", "match_symbol", F.timestamp_micros("end").alias("match_end"), "distance")

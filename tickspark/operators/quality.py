@@ -188,7 +188,7 @@ def _serial_gaps(rows: DataFrame, key: str, serial: str, time: str) -> DataFrame
 def trade_id_gaps(frames: DataFrame) -> DataFrame:
     """Trades lost between exchange and receiver: holes in each symbol's trade ids. A late trade fills its hole."""
     trades = parse_frames(frames, "symbol", "trade_id").dropna(subset=["symbol", "trade_id"])
-    seen = trades.groupBy("symbol", "trade_id").agg(F.min("received_at").alias("received_at"))
+    seen = materialize(trades.groupBy("symbol", "trade_id").agg(F.min("received_at").alias("received_at")))
     return (
         _serial_gaps(seen, "symbol", "trade_id", "received_at")
         .drop("before_at")

@@ -8,13 +8,13 @@ replayed from its true starting point.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickspark.functions.amounts import SCALE
+from tickspark.functions.clock import floor_div
 from tickspark.operators.detector import (
     DEFAULT_RULE,
     METRICS,
@@ -24,12 +24,13 @@ from tickspark.operators.detector import (
     newest_candles,
     scorable,
     score_against,
-    with_offsets,
 )
+from tickspark.operators.lookup import Lookup
 from tickspark.operators.series import first_rows
+from tickspark.session import concurrently, materialize
 
-# A stretch is 4,096 batch numbers: about a day at one batch every 20 seconds.
-STRETCH_BITS = 12
+# Batches are counted, whatever their ids. This is about a day at one batch every 20 seconds.
+STRETCH_BATCHES = 4_096
 
 
 def _for_tasks(candles: DataFrame, *extra: Column | str) -> DataFrame:
@@ -37,56 +38,68 @@ def _for_tasks(candles: DataFrame, *extra: Column | str) -> DataFrame:
     return candles.select(*SCORED_COLUMNS, *extra).withColumn("window_start", F.unix_micros("window_start"))
 
 
-def _newest_after_each_step(table: pa.Table, step: str, lookback: int) -> Iterator[tuple[int, list[int]]]:
-    """For rows sorted by step: each step's first row, and the rows that are the newest candles after it."""
-    steps = table[step].to_pylist()
-    starts = table["window_start"].to_pylist()
-    newest: dict[int, int] = {}
-    first = 0
-    for row, start in enumerate(starts):
-        newest[start] = row
-        if len(newest) > lookback:
-            del newest[min(newest)]
-        if row + 1 == len(steps) or steps[row + 1] != steps[row]:
-            yield first, list(newest.values())
-            first = row + 1
+def _newest_after_each_step(table: pa.Table, step: str, lookback: int) -> tuple[np.ndarray, np.ndarray]:
+    """For rows sorted by step: each step's first row, and the rows that are its newest candles, padded with -1.
+
+    All steps go down the candles together, each skipping those that only a later step brings.
+    """
+    steps = table[step].fill_null(np.iinfo(np.int64).min).to_numpy()
+    firsts = np.flatnonzero(np.append(True, steps[1:] != steps[:-1]))
+    lasts = np.append(firsts[1:], len(steps)) - 1
+    _, first_seen, candle = np.unique(table["window_start"].to_numpy(), return_index=True, return_inverse=True)
+    versions = np.sort(candle * len(steps) + np.arange(len(steps)))
+    members, current = np.full((len(firsts), lookback), -1), np.maximum.accumulate(candle)[lasts]
+    for place in range(lookback):
+        unborn = np.arange(len(firsts))
+        while len(unborn := unborn[(current[unborn] >= 0) & (first_seen[np.maximum(current[unborn], 0)] > lasts[unborn])]):
+            current[unborn] -= 1
+        newest_version = versions[np.searchsorted(versions, current * len(steps) + lasts, "right") - 1] % len(steps)
+        members[:, place], current = np.where(current >= 0, newest_version, -1), current - 1
+    return firsts, members
 
 
 def _starting_points(summaries: pa.Table, lookback: int) -> pa.Table:
     """For each of one symbol's stretches, the newest candles before it."""
     ordered = summaries.sort_by("batch_id", null_placement="at_start")
-    rows, stretches, before = [], [], []
-    for first, newest in _newest_after_each_step(ordered, "stretch", lookback):
-        rows += before
-        stretches += [first] * len(before)
-        before = newest
-    held = ordered.take(pa.array(rows, pa.int64())).select(SCORED_COLUMNS)
-    return held.append_column("stretch", ordered["stretch"].take(pa.array(stretches, pa.int64())))
+    firsts, members = _newest_after_each_step(ordered, "stretch", lookback)
+    earlier, place = np.nonzero(members[:-1] >= 0)
+    held = ordered.take(members[earlier, place]).select(SCORED_COLUMNS)
+    return held.append_column("stretch", ordered["stretch"].take(firsts[earlier + 1]))
+
+
+def _offsets(amounts: pa.ChunkedArray, members: np.ndarray) -> np.ndarray:
+    """Each member's amount less its baseline's first, subtracted exactly in the decimals' two 64-bit halves."""
+    halves = np.frombuffer(pa.concat_arrays(amounts.chunks).buffers()[1], np.int64, 2 * len(amounts))
+    low, high = halves[::2].view(np.uint64)[members], halves[1::2][members]
+    rest = (low - low[:, :1]).view(np.int64)
+    carry = high - high[:, :1] - (low < low[:, :1]) + (rest < 0)
+    return np.where(members >= 0, (carry * 2.0**64 + rest) / 10**SCALE, np.nan)
 
 
 def _baselines_per_batch(stretch: pa.Table, lookback: int) -> pa.Table:
-    """One symbol's baseline after each batch of a stretch."""
+    """One symbol's baseline after each batch of a stretch, anchored at its newest candle."""
     ordered = stretch.sort_by("batch_id", null_placement="at_start")
-    firsts, members = zip(*_newest_after_each_step(ordered, "batch_id", lookback))
-    padded = np.array([rows + [-1] * (lookback - len(rows)) for rows in members])
-    baselines = ordered.take(list(firsts)).select(["symbol", "batch_id", *(f"{kind}_anchor" for kind in METRICS)])
-    baselines = baselines.append_column("candle_count", pa.array((padded >= 0).sum(axis=1), pa.int64()))
-    for kind in METRICS:
-        offsets = np.append(ordered[f"{kind}_offset"].to_numpy(), np.nan)[padded]
-        flat = np.nanmin(offsets, axis=1) == np.nanmax(offsets, axis=1)
-        baselines = baselines.append_column(f"{kind}_centre", pa.array(np.nanmean(offsets, axis=1)))
-        baselines = baselines.append_column(
-            f"{kind}_deviation", pa.array(np.where(flat, 0.0, np.nanstd(offsets, axis=1)))
-        )
-    return baselines
+    firsts, members = _newest_after_each_step(ordered, "batch_id", lookback)
+    columns = {name: ordered[name].take(firsts) for name in ("symbol", "batch_id")}
+    columns["candle_count"] = (members >= 0).sum(axis=1)
+    for kind, value in METRICS.items():
+        offsets = _offsets(ordered[value], members)
+        columns[f"{kind}_anchor"] = ordered[value].take(members[:, 0])
+        columns[f"{kind}_centre"], columns[f"{kind}_deviation"] = np.nanmean(offsets, axis=1), np.nanstd(offsets, axis=1)
+    return pa.table(columns)
 
 
 def revision_anomalies(updates: DataFrame, stored: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Anomalies among candle updates, each judged by the table as it stood after the update's batch."""
-    revisions = scorable(updates, "batch_id", F.col("batch_time").alias("detected_at")).distinct()
+    stretch = floor_div(F.row_number().over(Window.orderBy("batch_id")).cast("bigint"), STRETCH_BATCHES)
+    revisions, numbered = concurrently(
+        updates.sparkSession,
+        lambda: materialize(scorable(updates, "batch_id", F.col("batch_time").alias("detected_at")).distinct()),
+        lambda: Lookup(updates.select("batch_id").distinct().withColumn("stretch", stretch)),
+    )
     # Only a batch's newest candles can enter a baseline, which bounds the size of a stretch.
     relevant = first_rows(revisions, ["symbol", "batch_id"], [F.desc("window_start")], rule.lookback)
-    relevant = _for_tasks(relevant, "batch_id", F.shiftright("batch_id", STRETCH_BITS).alias("stretch"))
+    relevant = _for_tasks(numbered.joined_to(relevant, ["batch_id"]), "batch_id", "stretch")
     age = F.dense_rank().over(Window.partitionBy("symbol", "stretch").orderBy(F.desc("window_start")))
     summaries = relevant.withColumn("age", age).where(F.col("age") <= rule.lookback).drop("age")
     initial = _for_tasks(newest_candles(scorable(stored), rule.lookback))
@@ -94,15 +107,14 @@ def revision_anomalies(updates: DataFrame, stored: DataFrame, rule: Rule = DEFAU
     starting_points = chain.groupBy("symbol").applyInArrow(
         lambda table: _starting_points(table, rule.lookback), chain.select(*SCORED_COLUMNS, "stretch").schema
     )
-    stretches = with_offsets(
-        relevant.unionByName(starting_points, allowMissingColumns=True), Window.partitionBy("symbol", "stretch")
-    )
-    figures = (F.lit(0.0).alias(f"{kind}_{figure}") for kind in METRICS for figure in ("centre", "deviation"))
-    shape = stretches.select(
-        "symbol", "batch_id", *(f"{kind}_anchor" for kind in METRICS), F.col("batch_id").alias("candle_count"), *figures
+    stretches = relevant.unionByName(starting_points, allowMissingColumns=True)
+    figures = (
+        f"{kind}_anchor {stretches.schema[value].dataType.simpleString()}, {kind}_centre double, {kind}_deviation double"
+        for kind, value in METRICS.items()
     )
     baselines = stretches.groupBy("symbol", "stretch").applyInArrow(
-        lambda table: _baselines_per_batch(table, rule.lookback), shape.schema
+        lambda table: _baselines_per_batch(table, rule.lookback),
+        f"symbol string, batch_id bigint, candle_count bigint, {', '.join(figures)}",
     )
     scores = score_against(revisions, baselines, rule, keys=("symbol", "batch_id"))
     return anomalies(scores, rule, keep=("batch_id", "detected_at"))

@@ -11,6 +11,7 @@ from tickspark.operators.frames import parse_frames
 from tickspark.operators.lookup import Lookup
 from tickspark.operators.ticks import positive_ticks
 from tickspark.operators.trading import SYMBOL_DAY, dated_ticks
+from tickspark.session import materialize
 
 SIZE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -28,17 +29,19 @@ def trade_size_quantiles(ticks: DataFrame) -> DataFrame:
     """Per symbol and UTC day: the trade count and estimated size quantiles, each a size that was traded."""
     trades = dated_ticks(ticks)
     sketch = F.percentile_approx(as_double("quantity"), list(SIZE_QUANTILES.values()), QUANTILE_ACCURACY)
-    days = Lookup(
+    days = materialize(
         trades.groupBy(*SYMBOL_DAY).agg(
             F.count("*").alias("trade_count"), *(sketch[index].alias(name) for index, name in enumerate(SIZE_QUANTILES))
         )
     )
-    if days.rows.where(F.greatest(*SIZE_QUANTILES) >= _EXACT_IN_DOUBLE).isEmpty():
-        return days.rows.withColumns({name: F.col(name).cast(AMOUNT) for name in SIZE_QUANTILES})
+    inexact = F.greatest(*SIZE_QUANTILES) >= _EXACT_IN_DOUBLE
+    exact = days.where(~inexact).withColumns({name: F.col(name).cast(AMOUNT) for name in SIZE_QUANTILES})
     traded = (
         F.min(F.when(as_double("quantity") == F.col(name), F.col("quantity"))).alias(name) for name in SIZE_QUANTILES
     )
-    return days.joined_to(trades, SYMBOL_DAY).groupBy(*SYMBOL_DAY, "trade_count").agg(*traded)
+    # Only the groups with such an estimate look their traded sizes up again.
+    repaired = Lookup(days.where(inexact)).joined_to(trades, SYMBOL_DAY).groupBy(*SYMBOL_DAY, "trade_count").agg(*traded)
+    return exact.unionByName(repaired)
 
 
 def daily_order_sketches(frames: DataFrame) -> DataFrame:

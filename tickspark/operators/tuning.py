@@ -11,25 +11,25 @@ from pyspark.sql import functions as F
 
 from tickspark.functions.clock import WEEK
 from tickspark.functions.scores import COMPARED_DECIMALS
-from tickspark.operators.detector import DEFAULT_RULE, METRICS, scorable, with_offsets
+from tickspark.operators.detector import DEFAULT_RULE, METRICS, scorable, with_steps
 from tickspark.operators.recurrences import map_weeks, pack_weeks
 from tickspark.operators.series import BORROWED, Series
 
 
-def _score_sizes(values: np.ndarray, lookbacks: Sequence[int], min_history: int) -> dict[int, np.ndarray]:
-    """Per lookback, each value's absolute rolling score, or NaN where it has none.
+def _score_sizes(steps: np.ndarray, lookbacks: Sequence[int], min_history: int) -> dict[int, np.ndarray]:
+    """Per lookback, each value's absolute rolling score, or NaN where it has none, from the steps that lead to it.
 
     Distances are taken from the scored value itself, so their sums don't cancel, and are all zero exactly
     if the baseline is flat. A longer baseline only adds to the sums of a shorter one.
     """
-    total, squares, sizes = np.zeros(len(values)), np.zeros(len(values)), {}
+    (distance, total, squares), sizes = np.zeros((3, len(steps))), {}
     for back in range(max(lookbacks)):
-        if 0 < back < len(values):
-            distance = values[:-back] - values[back:]
-            total[back:] += distance
-            squares[back:] += distance * distance
+        if 0 < back < len(steps):
+            distance[back:] -= steps[1 : len(steps) - back + 1]
+            total[back:] += distance[back:]
+            squares[back:] += distance[back:] ** 2
         if back + 1 in lookbacks:
-            count = np.minimum(np.arange(1, len(values) + 1), back + 1)
+            count = np.minimum(np.arange(1, len(steps) + 1), back + 1)
             spread = np.where((count >= min_history) & (squares > 0), count * squares - total * total, np.nan)
             sizes[back + 1] = np.round(np.abs(total) / np.sqrt(spread), COMPARED_DECIMALS)
     return sizes
@@ -49,13 +49,14 @@ def sweep_rules(
     rules = list(itertools.product(lookbacks, thresholds, METRICS))
 
     def count(week) -> tuple[list[int], list[int]]:
-        sizes = {kind: _score_sizes(getattr(week, f"{kind}_offset"), lookbacks, min_history) for kind in METRICS}
+        sizes = {kind: _score_sizes(getattr(week, f"{kind}_step"), lookbacks, min_history) for kind in METRICS}
         own = [(sizes[kind][lookback][week.own], threshold) for lookback, threshold, kind in rules]
         return [np.isfinite(size).sum() for size, _ in own], [(size > threshold).sum() for size, threshold in own]
 
     series = Series.of_minutes(scorable(candles), width=WEEK)
-    rows = with_offsets(series.with_lead_in(max(lookbacks) - 1), series.window).withColumn("own", ~F.col(BORROWED))
-    weeks = pack_weeks(rows, "own", *(f"{kind}_offset" for kind in METRICS), week=F.col(series.slices[0]))
+    rows = with_steps(series.with_lead_in(max(lookbacks) - 1), series.window).withColumn("own", ~F.col(BORROWED))
+    steps = [f"{kind}_step" for kind in METRICS]
+    weeks = pack_weeks(rows.fillna(0.0, steps), "own", *steps, week=F.col(series.slices[0]))
     totals = (
         map_weeks(weeks, count, "scored array<bigint>, flagged array<bigint>")
         .select("symbol", F.posexplode(F.arrays_zip("scored", "flagged")).alias("rule", "counts"))

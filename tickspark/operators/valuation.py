@@ -12,7 +12,7 @@ from tickspark.functions.clock import HOUR, bucket_start
 from tickspark.functions.scores import exceeds
 from tickspark.operators.series import Series
 from tickspark.operators.ticks import positive_ticks
-from tickspark.session import materialize, materialize_measured
+from tickspark.session import materialize, materialize_measured, unique_name
 
 DOLLAR = "DOLR"
 
@@ -107,6 +107,7 @@ def dollar_values(pairs: DataFrame, candles: DataFrame, dollar: str = DOLLAR) ->
             }
         )
     )
+    scratch = unique_name("assets")
     for hops in itertools.count(1):
         frontier = assets.where(F.col("hops") == hops - 1).select(F.col("asset").alias("quote_asset"), "dollar_value")
         steps = (
@@ -122,6 +123,7 @@ def dollar_values(pairs: DataFrame, candles: DataFrame, dollar: str = DOLLAR) ->
                 F.coalesce("via_symbol", step["symbol"]).alias("via_symbol"),
                 F.coalesce("dollar_value", step["value"]).alias("dollar_value"),
             ),
+            f"{scratch}/{hops % 2}",
             reached=F.count_if(F.col("hops") == hops),
             open=F.count_if(F.col("hops").isNull()),
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickspark.functions.clock import utc_day
-from tickspark.jobs.outbox import OUTBOX
+from tickspark.jobs.outbox import OUTBOX, Outbox
 from tickspark.operators.alerts import body_content
 from tickspark.operators.lookup import Lookup
 from tickspark.plans.storage import store_with_candles
@@ -19,7 +19,7 @@ from tickspark.sources.sinks import job_store, open_store
 from tickspark.sources.tables import CANDLE_KEY, CANDLES, OHLCV, STORED_CANDLES, TRADE_MESSAGES
 from tickspark.sources.transports import FolderTransport
 from tickspark.streaming import candles
-from tickspark.streaming.detection import alerting_job
+from tickspark.streaming.detection import alerting_job, delivery_job
 from tickspark.streaming.replay import Replay
 from tickspark.streaming.runner import Batch, StreamJob, progress_folder
 
@@ -81,7 +81,8 @@ def live_topic_to_webhook(
 ) -> DataFrame:
     """Run the streaming job as in production, without end, while the recording arrives. Return the posted alerts.
 
-    Folders stand for the broker and the webhook, and the job is stopped once the recording is used up.
+    Folders stand for the broker and the webhook, and delivery is a second stream. Both are stopped once the recording
+    is used up, and what is still pending is then sent.
     """
     store, replay = concurrently(
         spark,
@@ -89,13 +90,16 @@ def live_topic_to_webhook(
         lambda: _topic_in_order(spark, data_dir, deliveries),
     )
     webhook = FolderTransport(spark, f"{store.root}/webhook")
-    query = alerting_job(replay.stream, store, new_folder(spark, "progress"), transport=webhook).start()
+    query = alerting_job(replay.stream, store, new_folder(spark, "progress")).start()
+    delivery = delivery_job(store, webhook, new_folder(spark, "progress")).start(processingTime="5 seconds")
     try:
         while replay.waiting:
             replay.deliver_next()
             query.processAllAvailable()
     finally:
         query.stop()
+        delivery.stop()
+    Outbox(store).deliver(webhook)
     posted = webhook.received().distinct().select("id", body_content("body").alias("content"))
     return (
         store.read(OUTBOX).join(posted, "id").select("id", "symbol", "ohlcv_ref", "anomaly_type", "z_score", "content")
@@ -142,8 +146,9 @@ def stream_closed_candles(
 ) -> DataFrame:
     """Emit each candle once, after two minutes of allowed lateness, so that the stream's state stays bounded."""
     store, replay = job_store(spark, out_dir), _topic_in_order(spark, data_dir, deliveries)
-    runs = replay.play(candles.closed_candle_job(replay.stream, store, new_folder(spark, "progress")))
-    _log.info("Dropped %d candle parts as late.", candles.dropped_as_late(runs))
+    job = candles.closed_candle_job(replay.stream, store, new_folder(spark, "progress"))
+    replay.play(job)
+    _log.info("Dropped %d trades as late.", job.total("late"))
     return store.read(candles.CLOSED_CANDLES)
 
 

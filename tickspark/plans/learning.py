@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def _fitted(
     store = job_store(spark, out_dir)
     model_path = f"{store.root}/models/{name}/{uuid.uuid4().hex}"
     outcome = fit(read_table(spark, data_dir, STORED_CANDLES), model_path)
-    _log.info("Fitted %s: %s", model_path, outcome.metrics)
+    _log.log(logging.INFO if outcome.metrics.get("converged", 1) else logging.WARNING, "Fitted %s: %s", model_path, outcome.metrics)
     figures = F.array(
         *(F.struct(F.lit(metric), F.lit(value).cast("double")) for metric, value in outcome.metrics.items())
     )
@@ -70,9 +71,11 @@ def market_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _fitted(spark, data_dir, out_dir, "market_regimes", cluster_regimes)
 
 
-def learned_outlier_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each day's 20 candles that are least normal in return, range and volume together, yet pass both z-scores."""
-    return _fitted(spark, data_dir, out_dir, "learned_outliers", rank_missed_outliers)
+def learned_outlier_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int | None = None
+) -> DataFrame:
+    """The candles that pass both z-scores, ranked per day by how unusual return, range and volume are together."""
+    return _fitted(spark, data_dir, out_dir, "learned_outliers", partial(rank_missed_outliers, top=top))
 
 
 def garch_volatility_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ Each is fed in ``deliveries`` batches and is stopped and resumed between them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,11 +80,14 @@ def stream_anomaly_summary(
 
 
 def stream_price_volume_confirmations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2, lateness: str = "10 minutes"
 ) -> DataFrame:
-    """Price anomalies that a volume anomaly of the same symbol accompanies within two minutes."""
-    store = _run(spark, _anomalies(spark, data_dir, deliveries), alerting.confirmation_job, out_dir)
-    return store.read(alerting.CONFIRMATIONS)
+    """Price anomalies that a volume anomaly of the same symbol accompanies within two minutes.
+
+    The recording arrives in the order of detection, so the ``lateness`` that bounds the state drops nothing.
+    """
+    job = partial(alerting.confirmation_job, lateness=lateness)
+    return _run(spark, _anomalies(spark, data_dir, deliveries), job, out_dir).read(alerting.CONFIRMATIONS)
 
 
 def stream_alert_cooldown(

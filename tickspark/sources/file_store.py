@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tickspark.functions.amounts import AMOUNT, TOTAL
 from tickspark.functions.clock import utc_day
 from tickspark.sources.folders import Folder
-from tickspark.sources.store import Store, rows_per_day, without_keys
+from tickspark.sources.store import Store, without_keys
 from tickspark.sources.tables import Table
 
 PARTITION = "utc_day"
@@ -21,81 +28,214 @@ FORMAT_OPTIONS = {
     "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "mode": "FAILFAST"},
 }
 
+# The partition of no day. It holds a file without rows, from which any reader can take the schema.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_NOTE = "note.json"
+
+
+class SchemaConflict(ValueError):
+    """A write gives a column another type than the table has."""
+
+
+@dataclass(frozen=True)
+class _Note:
+    """What a table's folder does not show. Writing it is the one step at which an upsert or a rewrite takes effect.
+
+    ``revised`` lists the days of each upsert that is not yet folded in, the last of which has the number ``upserts``.
+    ``staged`` is set while a rewrite is being copied into place: its days, or no days if it is the whole table.
+    """
+
+    columns: Mapping[str, str]
+    key: Sequence[str] = ()
+    upserts: int = 0
+    revised: Sequence[Sequence[str]] = field(default_factory=list)
+    staged: Sequence[str] | None = None
+
 
 class FileStore(Store):
     """Tables as files under a root folder.
 
-    An append writes its rows where they are, without a shuffle. An upsert rewrites only the days it
-    touches. Spark stages the new files and swaps them in once all tasks have succeeded, so a failed
-    upsert leaves the table as it was. The swap itself is not atomic: use a database where readers must
-    never see it.
+    An append writes its rows where they are, without a shuffle. An upsert writes only its own rows, beside
+    the table, and a read lays them over it. After ``max_revisions`` upserts, or on :meth:`compact`, they are
+    folded into their days. A rewrite is staged in full before it replaces anything, and the staged copy stands
+    in until it has been copied into place, so a failure at any point leaves the old rows or the new ones.
+
+    A table has one stored schema. Jobs may add columns to it, which the others then leave intact.
     """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet", max_revisions: int = 64):
         super().__init__(spark)
         self.root = root.rstrip("/")
+        self._folder = Folder(spark, self.root)
         self._format = file_format
         self._options = FORMAT_OPTIONS[file_format]
+        self._max_revisions = max_revisions
 
     def path(self, table: Table) -> str:
-        """The table's folder, which other engines can read as a Hive-style partitioned table."""
+        """The table's folder. Other engines can read it as a Hive-style table, complete after :meth:`compact`."""
         return f"{self.root}/{table.name}"
 
     def create(self, table: Table) -> None:
-        Folder(self.spark, self.path(table)).create()
+        self._writable(table)
 
     def read(self, table: Table, days: Sequence[str] | None = None) -> DataFrame:
-        if days is None:
-            paths = [self.path(table)]
+        note = self._note(table)
+        stored = replace(table, columns={**table.columns, **note.columns})
+        if note.staged is None:
+            paths = [self.path(table)] if days is None else self._day_paths(self._folder / table.name, days)
         else:
-            paths = [f"{self.path(table)}/{PARTITION}={day}" for day in sorted(self._days(table).intersection(days))]
-        if not paths:
-            return table.empty(self.spark)
-        reader = self.spark.read.format(self._format).options(**self._options, recursiveFileLookup="true")
-        return reader.schema(table.schema).load(paths)
+            paths = self._day_paths(self._beside(table) / "staged", days)
+            if note.staged:
+                paths += self._day_paths(self._folder / table.name, days, without=note.staged)
+        rows = self._load(stored, paths)
+        if (newest := self._newest_revisions(stored, note, days)) is not None:
+            rows = without_keys(rows, newest, note.key).unionByName(newest)
+        return rows if list(stored.columns.items()) == list(table.columns.items()) else table.conform(rows)
 
     def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
-        return super().read_matching(table, rows) if self._days(table) else table.empty(self.spark)
+        return table.empty(self.spark) if self._is_blank(table, self._note(table)) else super().read_matching(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
         if table.time_column is not None and table.time_column not in table.key:
             raise ValueError(f"Rows of {table.name} could move between days; its key must include its time.")
+        note = self._writable(table)
         rows = table.conform(rows)
-        if not self._days(table):
+        if self._is_blank(table, note):
             return self._add(table, self._clustered(table, rows))
-        counts = rows_per_day(rows, table.time_column) if table.time_column else {UNDATED: rows.count()}
-        days = [day for day, count in counts.items() if count]
-        self.replace(table, without_keys(self.read(table, days), rows, table.key).unionByName(rows), days)
-        return sum(counts.values())
+        written, number = Observation(), note.upserts + 1
+        measured = rows.observe(written, F.count("*").alias("count"), F.collect_set(self._day(table)).alias("days"))
+        revision = measured.withColumn("revision", F.lit(number)).hint("rebalance")
+        self._writer(revision).mode("overwrite").save(self._revision_path(table, number))
+        if written.get["count"]:
+            note = replace(note, key=table.key, upserts=number, revised=[*note.revised, written.get["days"]])
+            self._save(table, note)
+        if len(note.revised) >= self._max_revisions:
+            self.compact(table)
+        return written.get["count"]
 
     def append(self, table: Table, rows: DataFrame, *, known_new: bool = False) -> int:
+        note = self._writable(table)
         rows = table.conform(rows)
-        if not known_new and self._days(table):
+        if not known_new and not self._is_blank(table, note):
             rows = self.missing(table, rows)
-        return self._add(table, self._dated(table, rows))
+        return self._add(table, rows.withColumn(PARTITION, self._day(table)))
 
     def replace(self, table: Table, rows: DataFrame, days: Sequence[str] | None = None) -> None:
-        if days is None or days:
-            scope = "static" if days is None else "dynamic"
-            self._write(table, self._clustered(table, table.conform(rows)), "overwrite", partitionOverwriteMode=scope)
+        note = self._writable(table)
+        if days and (others := sorted({day for revised in note.revised for day in revised} - set(days))):
+            table = replace(table, columns=note.columns)
+            rows, days = self.read(table, others).unionByName(rows, allowMissingColumns=True), [*days, *others]
+        if self._is_blank(table, note):
+            self._add(table, self._clustered(table, table.conform(rows)))
+        elif days is None or days:
+            self._rewrite(table, note, table.conform(rows), days or [])
+
+    def compact(self, table: Table) -> None:
+        """Fold the upserts into the days that they touch, with all stored columns."""
+        note = self._writable(table)
+        if days := sorted({day for revised in note.revised for day in revised}):
+            stored = replace(table, columns=note.columns)
+            self._rewrite(stored, note, self.read(stored, days), days)
+
+    def register(self, table: Table, database: str) -> None:
+        """Enter the table's folder in Spark's catalog as an external table, with all its upserts folded in."""
+        self.compact(table)
+        name = f"`{database}`.`{table.name}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        if not self.spark.catalog.tableExists(name):
+            options = {**self._options, "recursiveFileLookup": "true"}
+            self.spark.catalog.createTable(name, self.path(table), self._format, StructType.fromDDL(table.schema), **options)
+        self.spark.catalog.refreshTable(name)
+
+    def _rewrite(self, table: Table, note: _Note, rows: DataFrame, days: Sequence[str]) -> None:
+        writer = self._writer(self._clustered(table, rows)).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").partitionBy(PARTITION).save((self._beside(table) / "staged").path)
+        self._copy_staged(table, self._save(table, replace(note, revised=[], staged=days)))
+
+    def _copy_staged(self, table: Table, note: _Note) -> _Note:
+        stored = replace(table, columns=note.columns)
+        rows = self._load(stored, self._day_paths(self._beside(table) / "staged"))
+        writer = self._writer(rows.withColumn(PARTITION, self._day(table))).mode("overwrite").partitionBy(PARTITION)
+        writer.option("partitionOverwriteMode", "dynamic" if note.staged else "static").save(self.path(table))
+        self._declare(stored)
+        return self._save(table, replace(note, staged=None))
+
+    def _writable(self, table: Table) -> _Note:
+        """Finish a rewrite that was cut short, and make sure that the stored schema covers the table's columns."""
+        note = self._note(table)
+        if note.staged is not None:
+            note = self._copy_staged(table, note)
+        columns = dict(note.columns)
+        for name, kind in table.columns.items():
+            if {columns.setdefault(name, kind), kind} == {AMOUNT, TOTAL}:
+                columns[name] = TOTAL
+            elif columns[name] != kind:
+                raise SchemaConflict(f"{table.name}.{name} is stored as {columns[name]}, not as {kind}.")
+        if columns == note.columns:
+            return note
+        self._declare(replace(table, columns=columns))
+        return self._save(table, replace(note, columns=columns))
+
+    def _declare(self, table: Table) -> None:
+        folder = (self._folder / table.name).create()
+        if self._format == "parquet":
+            content = pa.BufferOutputStream()
+            pq.write_table(to_arrow_schema(StructType.fromDDL(table.schema)).empty_table(), content)
+            (folder / f"{PARTITION}={_NO_DAY}").write("schema.parquet", content.getvalue().to_pybytes())
+
+    def _newest_revisions(self, table: Table, note: _Note, days: Sequence[str] | None) -> DataFrame | None:
+        numbered = enumerate(note.revised, note.upserts - len(note.revised) + 1)
+        paths = [self._revision_path(table, n) for n, revised in numbered if days is None or set(days) & set(revised)]
+        if not paths:
+            return None
+        rows = self._load(table.with_columns(revision="bigint"), paths)
+        rows = rows if days is None else rows.where(self._day(table).isin(*days))
+        if len(paths) > 1:
+            values = (F.max_by(name, "revision").alias(name) for name in table.columns if name not in note.key)
+            rows = rows.groupBy(*note.key).agg(F.max("revision"), *values)
+        return rows.select(*table.columns)
+
+    def _beside(self, table: Table) -> Folder:
+        return self._folder / f"{table.name}.changes"
+
+    def _revision_path(self, table: Table, number: int) -> str:
+        """Revisions take turns in a ring of folders, twice as long as needed so that running reads can finish."""
+        return f"{self._beside(table).path}/revision-{number % (2 * self._max_revisions)}"
+
+    def _note(self, table: Table) -> _Note:
+        content = self._beside(table).read(_NOTE)
+        return _Note(**json.loads(content)) if content else _Note({})
+
+    def _save(self, table: Table, note: _Note) -> _Note:
+        self._beside(table).write(_NOTE, json.dumps(asdict(note)).encode())
+        return note
+
+    def _is_blank(self, table: Table, note: _Note) -> bool:
+        return not note.revised and note.staged is None and not self._day_paths(self._folder / table.name)
 
-    def _days(self, table: Table) -> set[str]:
+    @staticmethod
+    def _day_paths(folder: Folder, days: Sequence[str] | None = None, without: Sequence[str] = ()) -> list[str]:
         prefix = f"{PARTITION}="
-        return {name.removeprefix(prefix) for name in Folder(self.spark, self.path(table)).names(prefix)}
+        present = {name.removeprefix(prefix) for name in folder.names(prefix)} - {_NO_DAY, *without}
+        return [f"{folder.path}/{prefix}{day}" for day in sorted(present if days is None else present & set(days))]
 
     @staticmethod
-    def _dated(table: Table, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PARTITION, utc_day(table.time_column) if table.time_column else F.lit(UNDATED))
+    def _day(table: Table) -> Column:
+        return utc_day(table.time_column).cast("string") if table.time_column else F.lit(UNDATED)
 
     def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet day one file and spreads a busy one over as many tasks as it needs.
-        return self._dated(table, rows).hint("rebalance", *([PARTITION] if table.time_column else []))
+        return rows.withColumn(PARTITION, self._day(table)).hint("rebalance", *([PARTITION] if table.time_column else []))
+
+    def _load(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.format(self._format).options(**self._options, recursiveFileLookup="true")
+        return reader.schema(table.schema).load(paths) if paths else table.empty(self.spark)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self._format).options(**self._options)
 
     def _add(self, table: Table, dated: DataFrame) -> int:
         written = Observation()
-        self._write(table, dated.observe(written, F.expr("count(*) AS added")), "append")
+        writer = self._writer(dated.observe(written, F.expr("count(*) AS added")))
+        writer.mode("append").partitionBy(PARTITION).save(self.path(table))
         return written.get["added"]
-
-    def _write(self, table: Table, dated: DataFrame, mode: str, **options: str) -> None:
-        writer = dated.write.format(self._format).options(**self._options, **options)
-        writer.mode(mode).partitionBy(PARTITION).save(self.path(table))

@@ -8,18 +8,15 @@ from pyspark.sql import SparkSession
 class Folder:
     """A folder's path together with the Hadoop file system that holds it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, hadoop_settings: object | None = None):
         self._spark = spark
         self.path = path.rstrip("/")
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._files = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = hadoop_settings or spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._location.getFileSystem(self._settings)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
-
-    @property
-    def is_local(self) -> bool:
-        return self._files.getScheme() == "file"
+        return Folder(self._spark, f"{self.path}/{name}", self._settings)
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -36,6 +33,31 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._location))
         return [name for name in names if name.startswith(prefix)]
 
+    def read(self, name: str) -> bytes | None:
+        """The content of a small file in the folder; None if there is none."""
+        file = self / name
+        if not file.exists():
+            return None
+        stream = self._files.open(file._location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create or replace a small file in one step: it is written under a hidden name and then renamed."""
+        draft, target = self / f"_{name}.draft", self / name
+        stream = self._files.create(draft._location, True)
+        stream.write(content)
+        stream.close()
+        if not target.exists():
+            draft.move_to(target)
+            return
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._files.getUri(), self._settings).rename(draft._location, target._location, overwrite)
+
     def remove(self) -> None:
         self._files.delete(self._location, True)
 

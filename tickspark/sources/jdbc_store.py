@@ -32,6 +32,9 @@ DATABASE_TYPES = {
     "snowflake": {"string": "VARCHAR", "timestamp": "TIMESTAMP_LTZ", TOTAL: "DECIMAL(38,8)"},
 }
 ROWS_PER_REQUEST = 10_000
+# Columns of text that comes from outside and may have any length, and the portable type for them.
+LONG_TEXTS = ("payload", "frame", "body")
+LONG_TEXT_TYPE = "CLOB"
 
 _EPOCH = date(1970, 1, 1)
 
@@ -61,18 +64,25 @@ class JdbcStore(Store):
         self._properties = dict(properties or {})
         self._column_names = dict(column_names or {})
         self._connections = connections
-        self._types = PORTABLE_TYPES | DATABASE_TYPES.get(url.split(":")[1], {})
+        own_types = DATABASE_TYPES.get(url.split(":")[1], {})
+        self._types = PORTABLE_TYPES | own_types
+        self._long_text = own_types.get("string", LONG_TEXT_TYPE)
 
     def create(self, table: Table) -> None:
-        if self._exists(table.name):
-            return
+        if not self._exists(table.name):
+            self._transact(self.definition(table))
+
+    def definition(self, table: Table) -> str:
+        """The statement that creates the table. Its time column defaults to now, for rows that others insert."""
         parts = [
-            f"{self._column(name)} {self._types[kind]}{' NOT NULL' if name in table.required else ''}"
-            for name, kind in table.columns.items()
+            f"{self._column(name)} {self._type(table, name)}"
+            + " DEFAULT CURRENT_TIMESTAMP" * (name == table.time_column)
+            + " NOT NULL" * (name in table.required)
+            for name in table.columns
         ]
         if table.required.issuperset(table.key):
             parts.append(f"PRIMARY KEY ({', '.join(map(self._column, table.key))})")
-        self._transact(f"CREATE TABLE {_quoted(table.name)} ({', '.join(parts)})")
+        return f"CREATE TABLE {_quoted(table.name)} ({', '.join(parts)})"
 
     def read(self, table: Table, days: Sequence[str] | None = None) -> DataFrame:
         if days is not None and not days:
@@ -107,6 +117,9 @@ class JdbcStore(Store):
     def _column(self, name: str) -> str:
         return _quoted(self._column_names.get(name, name))
 
+    def _type(self, table: Table, name: str) -> str:
+        return self._long_text if name in LONG_TEXTS else self._types[table.columns[name]]
+
     def _same_key(self, table: Table, left: str, right: str) -> str:
         tests = []
         for name in table.key:
@@ -121,7 +134,16 @@ class JdbcStore(Store):
 
     def _insert(self, table: Table, staged: str) -> str:
         columns = ", ".join(map(self._column, table.columns))
-        return f"INSERT INTO {_quoted(table.name)} ({columns}) SELECT DISTINCT {columns} FROM {staged}"
+        select = "SELECT" if self._has_large_objects(table) else "SELECT DISTINCT"
+        return f"INSERT INTO {_quoted(table.name)} ({columns}) {select} {columns} FROM {staged}"
+
+    def _has_large_objects(self, table: Table) -> bool:
+        """Such columns cannot be compared, so a task that ran twice fails the write, which is then repeated."""
+        return any(self._type(table, name) == LONG_TEXT_TYPE for name in table.columns)
+
+    def _has_repeats(self, table: Table, staging: str) -> bool:
+        keys = self._reader().option("dbtable", _quoted(staging)).load().groupBy(*table.key).count()
+        return not keys.where(F.col("count") > 1).isEmpty()
 
     @contextmanager
     def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
@@ -131,12 +153,11 @@ class JdbcStore(Store):
         totals = {name: self._types[TOTAL] for name, kind in table.columns.items() if kind == TOTAL}
         writer = table.with_columns(**totals).conform(rows).write.format("jdbc").options(**self._properties)
         writer = writer.options(url=self._url, batchsize=ROWS_PER_REQUEST, numPartitions=self._connections)
-        casts = ", ".join(
-            f"CAST({_quoted(name)} AS {self._types[kind]}) AS {self._column(name)}"
-            for name, kind in table.columns.items()
-        )
+        casts = ", ".join(f"CAST({_quoted(name)} AS {self._type(table, name)}) AS {self._column(name)}" for name in table.columns)
         try:
             writer.save(dbtable=_quoted(staging))
+            if self._has_large_objects(table) and self._has_repeats(table, staging):
+                raise RuntimeError(f"A task staged its rows of {table.name} twice; nothing was written.")
             yield f"(SELECT {casts} FROM {_quoted(staging)}) incoming"
         finally:
             if self._exists(staging):

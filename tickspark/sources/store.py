@@ -46,6 +46,9 @@ class Store(ABC):
     def replace(self, table: Table, rows: DataFrame, days: Sequence[str] | None = None) -> None:
         """Make the rows the table's whole content, or that of the given days, each of which must have rows."""
 
+    def compact(self, table: Table) -> None:
+        """Bring the table into the form that is quickest to read. Its content stays the same."""
+
     def count(self, table: Table) -> int:
         return self.read(table).count()
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from urllib.parse import urlsplit
 
+import pyspark
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +16,14 @@ from tickspark.sources.file_store import FileStore
 from tickspark.sources.folders import Folder
 from tickspark.sources.tables import TRADE_MESSAGES, Table
 
+KAFKA_PACKAGE = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
 
-def follow_folder(spark: SparkSession, path: str, table: Table) -> DataFrame:
+
+def follow_folder(spark: SparkSession, path: str, table: Table, **read_options: str) -> DataFrame:
     """Stream the Parquet files that appear anywhere under a folder, however old their time stamps are."""
     Folder(spark, path).create()
     reader = spark.readStream.schema(table.schema).options(recursiveFileLookup="true", maxFileAge="36500d")
-    return reader.parquet(path)
+    return reader.options(**read_options).parquet(path)
 
 
 class Topic(ABC):
@@ -68,7 +71,8 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """A folder of Parquet files. A message keeps the position its publisher gives it and is added only once."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, **read_options: str):
+        self._read_options = read_options
         root, _, name = path.rstrip("/").rpartition("/")
         self._store = FileStore(spark, root or ".")
         self._table = TRADE_MESSAGES.named(name).keyed(*TRADE_MESSAGES.key, "appended_at")
@@ -79,15 +83,15 @@ class FolderTopic(Topic):
         return self._store.read(self._table)
 
     def follow(self) -> DataFrame:
-        return follow_folder(self._store.spark, self._store.path(self._table), self._table)
+        return follow_folder(self._store.spark, self._store.path(self._table), self._table, **self._read_options)
 
     def publish(self, messages: DataFrame, *, known_new: bool = False) -> None:
         self._store.append(self._table, messages, known_new=known_new)
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, **read_options: str) -> Topic:
     """Open ``kafka://host:port[,host:port]/name``, or take any other address as a folder."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"))
-    return FolderTopic(spark, address)
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), **read_options)
+    return FolderTopic(spark, address, **read_options)

@@ -13,17 +13,28 @@ from http.client import HTTPException
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickspark.session import materialize, unique_name
 from tickspark.sources.folders import Folder
 
 _log = logging.getLogger(__name__)
 
+# HTTP statuses that blame the message itself, so that sending it again cannot help.
+_REFUSING_STATUSES = (400, 413, 415, 422)
+
+
+class Refusal(Exception):
+    """The receiver will never take this message."""
+
 
 class Transport(ABC):
     @abstractmethod
     def send(self, alerts: DataFrame) -> DataFrame:
-        """Send each alert's ``body`` now, and return the rows of those that were accepted."""
+        """Send each alert's ``body`` now, and return the rows that are settled.
+
+        They gain a ``refusal``: null if the alert was accepted, and the reason if it never will be.
+        """
 
 
 class FolderTransport(Transport):
@@ -35,7 +46,7 @@ class FolderTransport(Transport):
 
     def send(self, alerts: DataFrame) -> DataFrame:
         alerts.select("id", "body").write.mode("append").json(self._path)
-        return alerts
+        return alerts.withColumn("refusal", F.lit(None).cast("string"))
 
     def received(self) -> DataFrame:
         """The id and body of everything received, repeats included."""
@@ -62,7 +73,7 @@ class Webhook:
     post: Callable[[str, str, float], None] = post_json
 
     def deliver(self, body: str) -> bool:
-        """Post one body and say whether it was accepted."""
+        """Post one body and say whether it was accepted. Raise :class:`Refusal` if it never will be."""
         pause = 0.0
         for attempt in range(self.attempts):
             time.sleep(pause)
@@ -70,6 +81,8 @@ class Webhook:
                 self.post(self.url, body, self.timeout_seconds)
                 return True
             except (OSError, HTTPException) as error:
+                if isinstance(error, urllib.error.HTTPError) and error.code in _REFUSING_STATUSES:
+                    raise Refusal(f"HTTP {error.code}: {error.reason}") from None
                 _log.warning("Webhook attempt %d of %d failed: %s", attempt + 1, self.attempts, error)
                 pause = _requested_pause(error) or self.pause_seconds * 2**attempt
         return False
@@ -81,7 +94,7 @@ def _requested_pause(error: Exception) -> float | None:
 
 
 class WebhookTransport(Transport):
-    """Posts to a webhook from at most ``connections`` tasks at a time. A refused alert stays pending."""
+    """Posts to a webhook from at most ``connections`` tasks at a time. An alert that fails for now stays pending."""
 
     def __init__(self, webhook: Webhook, connections: int = 4):
         self.webhook = webhook
@@ -91,13 +104,18 @@ class WebhookTransport(Transport):
     def send(self, alerts: DataFrame) -> DataFrame:
         deliver = self.webhook.deliver
 
-        def accepted(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def settled(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for chunk in chunks:
-                yield chunk.loc[[deliver(body) for body in chunk["body"]], ["id"]]
+                outcomes = []
+                for identifier, body in zip(chunk["id"], chunk["body"]):
+                    try:
+                        outcomes += [(identifier, None)] * deliver(body)
+                    except Refusal as refusal:
+                        outcomes.append((identifier, str(refusal)))
+                yield pd.DataFrame(outcomes, columns=["id", "refusal"])
 
         posts = alerts.select("id", "body").repartition(self._connections, "id").sortWithinPartitions("id")
-        receipts = materialize(posts.mapInPandas(accepted, "id bigint"), self._receipts)
-        return alerts.join(receipts, "id", "left_semi")
+        return alerts.join(materialize(posts.mapInPandas(settled, "id bigint, refusal string"), self._receipts), "id")
 
 
 def open_transport(spark: SparkSession, address: str) -> Transport:

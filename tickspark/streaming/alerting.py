@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,15 @@ from tickspark.functions.amounts import AMOUNT, TOTAL, ratio
 from tickspark.functions.clock import DAY, MINUTE, SECOND, bucket_number, bucket_start, shifted
 from tickspark.sources.store import Store
 from tickspark.sources.tables import ANOMALY_SUMMARY, Table
-from tickspark.streaming.runner import Batch, CarriedTable, StreamJob
+from tickspark.streaming.runner import (
+    WATERMARK_SHIFT,
+    Batch,
+    CarriedTable,
+    StreamJob,
+    late_count_step,
+    with_deadlines,
+    with_watermark,
+)
 
 LIVE_SUMMARY = Table(
     "live_anomaly_summary",
@@ -83,8 +93,8 @@ _CHANNEL = ("symbol", "anomaly_type")
 def summary_job(log: DataFrame, store: Store, progress: str) -> StreamJob:
     """Keep the daily anomaly summary current, counting both detections and distinct candles.
 
-    A stream cannot count distinct values, so its state is per candle, and each batch rolls the days it
-    touched up from there.
+    A stream cannot count distinct values, so its state is per candle, and each batch rolls the summary
+    rows it touched up from there.
     """
     store.create(LIVE_SUMMARY)
     by_candle = log.groupBy("symbol", "anomaly_type", bucket_start("detected_at", DAY).alias("day"), "ohlcv_ref").agg(
@@ -95,10 +105,13 @@ def summary_job(log: DataFrame, store: Store, progress: str) -> StreamJob:
         F.max("detected_at").alias("last_detected_at"),
     )
 
+    touched = F.hash(*LIVE_SUMMARY.key) == F.col("touched")
+
     def write(batch: Batch) -> dict[str, int]:
         store.upsert(SUMMARY_BY_CANDLE, batch.rows.withColumn("batch", F.lit(batch.number)))
         summary = (
             store.read_matching(SUMMARY_BY_CANDLE, batch.rows)
+            .join(batch.rows.select(F.hash(*LIVE_SUMMARY.key).alias("touched")).distinct(), touched, "left_semi")
             .groupBy(*LIVE_SUMMARY.key)
             .agg(
                 F.sum("anomaly_count").alias("anomaly_count"),
@@ -120,15 +133,17 @@ def confirmation_job(
     """Append each pair of a price and a volume anomaly of one symbol that were detected close together.
 
     The two streams are joined on symbol and time bucket, so a row meets only its neighbours in time and a
-    hot symbol is spread over all partitions. State is released once ``lateness`` has passed.
+    hot symbol is spread over all partitions. State is released once ``lateness`` has passed, and each batch
+    reports the anomalies that came later than that as ``late``.
     """
     store.create(CONFIRMATIONS)
+    log = log.where(F.col("symbol").isNotNull() & F.col("anomaly_type").isin("price", "volume"))
 
     def side(kind: str) -> DataFrame:
-        rows = log.where(F.col("symbol").isNotNull() & (F.col("anomaly_type") == kind))
+        rows = log.where(F.col("anomaly_type") == kind)
         names = {"symbol": "symbol", "id": "id", "detected_at": "at", "z_score": "z", "ohlcv_ref": "ref"}
         renamed = rows.select(*(F.col(old).alias(f"{kind}_{new}") for old, new in names.items()))
-        return renamed.withWatermark(f"{kind}_at", lateness)
+        return with_watermark(renamed, f"{kind}_at", lateness)
 
     # A volume row's reach is as long as a bucket, so it lies in exactly two.
     reach = F.array(*(bucket_number(shifted("volume_at", step), 2 * within) for step in (-within, within)))
@@ -144,44 +159,64 @@ def confirmation_job(
     ).withColumns(
         {
             "symbol": F.col("price_symbol"),
-            "confirmed_at": F.greatest("price_at", "volume_at"),
+            "confirmed_at": shifted(F.greatest("price_at", "volume_at"), -WATERMARK_SHIFT),
             "same_candle": F.coalesce(F.col("price_ref") == F.col("volume_ref"), F.lit(False)),
         }
     )
 
     def write(batch: Batch) -> dict[str, int]:
-        return {"pairs": store.append(CONFIRMATIONS, batch.rows, known_new=batch.is_new)}
+        return {"pairs": store.append(CONFIRMATIONS, batch.rows.where("deadline IS NULL"), known_new=batch.is_new)}
 
-    return StreamJob(CONFIRMATIONS.conform(pairs), progress, write)
+    stream = with_deadlines(CONFIRMATIONS.conform(pairs), log, F.col("detected_at"))
+    return StreamJob(stream, progress, write, late_count_step(store.spark, progress))
+
+
+def _sent_rows(opens_channel: np.ndarray, at: np.ndarray, cooldown: int) -> np.ndarray:
+    """The rows that are sent, in rows sorted by channel and time.
+
+    Each row points to the first one beyond its cooldown, which after a channel's last is the next channel's
+    first. The chain from row 0 is then followed by doubling the pointers.
+    """
+    instants, ranks = np.unique([at, at + cooldown], return_inverse=True)
+    now, free_again = ranks.reshape(2, -1) + np.cumsum(opens_channel) * len(instants)
+    jump = np.maximum(np.searchsorted(np.maximum.accumulate(now), free_again), np.arange(1, len(at) + 1))
+    jump, sent = np.append(jump, len(at)), np.zeros(1, np.int64)
+    while sent[-1] < len(at):
+        sent, jump = np.append(sent, jump[sent]), jump[jump]
+    return sent[sent < len(at)]
 
 
 def _throttle(instants: Iterator[pa.RecordBatch], cooldown: int) -> Iterator[pa.RecordBatch]:
-    """Walk rows sorted by channel and time, holding only one channel's cooldown in memory.
+    """Decide on rows sorted by channel and time, one chunk at a time, and end each channel with its cooldown.
 
     A row stands for all ``held_back`` + 1 detections of its instant. One with a null id is a saved cooldown.
     """
-    channel, sent, held, schema = None, None, 0, None
-    for chunk in instants:
-        schema, decided = chunk.schema, []
-        for row in chunk.to_pylist():
-            same_channel = channel == (row["symbol"], row["anomaly_type"])
-            if same_channel and row["at"] < sent["at"] + cooldown:
-                held += row["held_back"] + 1
-                continue
-            if sent and not same_channel:
-                decided.append({**sent, "id": None, "held_back": held})
-            if row["id"] is not None:
-                decided.append({**row, "held_back": held if same_channel else 0})
-            channel, sent, held = (row["symbol"], row["anomaly_type"]), row, row["held_back"]
-        yield pa.RecordBatch.from_pylist(decided, schema)
-    if sent:
-        yield pa.RecordBatch.from_pylist([{**sent, "id": None, "held_back": held}], schema)
+
+    def with_column(rows: pa.RecordBatch, name: str, values: np.ndarray | pa.Array) -> pa.RecordBatch:
+        return rows.set_column(rows.schema.get_field_index(name), rows.schema.field(name), pa.array(values))
+
+    unfinished = None
+    for chunk in filter(len, instants):
+        chunk = chunk if unfinished is None else pa.concat_batches([unfinished, chunk])
+        changes = [pc.not_equal(chunk[name][1:], chunk[name][:-1]).to_numpy(zero_copy_only=False) for name in _CHANNEL]
+        opens_channel = np.append(True, np.any(changes, axis=0))
+        sent = _sent_rows(opens_channel, chunk["at"].to_numpy(), cooldown)
+        held_after = np.add.reduceat(chunk["held_back"].to_numpy() + 1, sent) - 1
+        alerts = with_column(chunk.take(sent), "held_back", np.where(opens_channel[sent], 0, np.roll(held_after, 1)))
+        yield alerts.filter(pc.is_valid(alerts["id"]))
+        is_last = np.append(opens_channel[sent[1:]], True)
+        cooldowns = with_column(chunk.take(sent[is_last]), "held_back", held_after[is_last])
+        cooldowns = with_column(cooldowns, "id", pa.nulls(len(cooldowns), pa.int64()))
+        yield cooldowns[:-1]
+        unfinished = cooldowns[-1:]
+    if unfinished is not None:
+        yield unfinished
 
 
 def cooldown_job(log: DataFrame, store: Store, progress: str, cooldown: int = 5 * MINUTE) -> StreamJob:
     """Send a symbol's alert of one type only if the last one sent is at least ``cooldown`` old.
 
-    Each decision depends on the one before, so a channel's part of a batch is walked in order. It is first
+    Each decision depends on the one before, so a channel's part of a batch is read in order. It is first
     reduced to one row per instant of detection, of which there is one per batch of the detector.
     """
     store.create(THROTTLED_ALERTS)

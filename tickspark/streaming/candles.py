@@ -6,19 +6,28 @@ touched, so writing them is a plain replacement and a replayed batch changes not
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from tickspark.functions.clock import MINUTE, bucket_start, shifted
 from tickspark.jobs.loading import quarantine
 from tickspark.operators.candles import build_candles
 from tickspark.operators.messages import MESSAGE_ORDER, accepted, decode_messages, invalid_messages
 from tickspark.sources.file_store import FileStore
 from tickspark.sources.store import Store
 from tickspark.sources.tables import CANDLE_KEY, CANDLES, TRADE_MESSAGES, Table
-from tickspark.streaming.runner import Batch, Step, StreamJob, side_by_side
+from tickspark.streaming.runner import (
+    WATERMARK_SHIFT,
+    Batch,
+    Step,
+    StreamJob,
+    late_count_step,
+    side_by_side,
+    with_deadlines,
+    with_watermark,
+)
 
 COUNTED_CANDLES = CANDLES.with_columns(trade_count="bigint")
 CLOSED_CANDLES = COUNTED_CANDLES.named("closed_candles")
@@ -46,9 +55,11 @@ def running_candles(
     messages: DataFrame, lateness: str | None = None, order: Sequence[str] = MESSAGE_ORDER
 ) -> DataFrame:
     """The stream of candles. Without a ``lateness``, any trade counts and no candle's state is ever released."""
-    trades = accepted(decode_messages(messages))
-    trades = trades.withWatermark("trade_timestamp", lateness) if lateness else trades
-    return build_candles(trades, order, F.max("appended_at").alias("last_appended_at"))
+    trades, last_appended = accepted(decode_messages(messages)), F.max("appended_at").alias("last_appended_at")
+    if not lateness:
+        return build_candles(trades, order, last_appended)
+    candles = build_candles(with_watermark(trades, "trade_timestamp", lateness), order, last_appended)
+    return candles.withColumn("window_start", shifted("window_start", -WATERMARK_SHIFT))
 
 
 def with_messages(candles: DataFrame, messages: DataFrame) -> DataFrame:
@@ -101,57 +112,60 @@ def revision_logger(messages: DataFrame, store: Store, progress: str) -> StreamJ
 
 
 def closed_candle_job(messages: DataFrame, store: Store, progress: str, lateness: str = "2 minutes") -> StreamJob:
-    """Append each candle once, when the allowed lateness has passed, and release its state."""
+    """Append each candle once, when the allowed lateness has passed, and release its state.
+
+    Each batch reports the trades that came too late for their candle as ``late``.
+    """
     store.create(CLOSED_CANDLES)
 
     def write(batch: Batch) -> dict[str, int]:
-        return {"candles": store.append(CLOSED_CANDLES, batch.rows, known_new=batch.is_new)}
+        return {"candles": store.append(CLOSED_CANDLES, candles_of(batch), known_new=batch.is_new)}
 
-    return StreamJob(running_candles(messages, lateness), progress, write, idle_batches=True)
+    minute_end = shifted(bucket_start("trade_timestamp", MINUTE), MINUTE)
+    stream = with_deadlines(running_candles(messages, lateness), accepted(decode_messages(messages)), minute_end)
+    return StreamJob(stream, progress, write, late_count_step(store.spark, progress), idle_batches=True)
 
 
-def dropped_as_late(queries: Iterable[StreamingQuery]) -> int:
-    """How many late candle parts the queries' recent batches dropped. A part is one batch's trades of one candle."""
-    return sum(
-        operator.numRowsDroppedByWatermark
-        for query in queries
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
+class _Audit:
+    """Two steps, before and after the upsert, that append one row per batch with what it read and wrote.
 
-
-class _AuditStep:
-    """Append one row per batch with what it read and wrote.
-
-    New candles are counted as the table's growth since the batch before, which a replay does not change.
-    The size before the first batch is kept with the progress.
+    New candles are those whose key the table lacks. The first batch after a start may be a replay, whose
+    candles are there already, so it alone counts the table and takes the growth since the batch before.
+    The size before the very first batch is kept with the progress.
     """
 
     def __init__(self, store: Store, progress: str):
         self._store = store
         self._progress = progress
         self._saved = FileStore(store.spark, progress)
-        self._table_rows = 0
+        self._table_rows = self._inserted = 0
         store.create(BATCH_AUDIT)
         self._saved.create(_OPENING_SIZE)
         if not self._saved.count(_OPENING_SIZE):
             self._saved.append(_OPENING_SIZE, store.read(CANDLES).selectExpr("-1 AS batch", "count(*) AS table_rows"))
 
-    def __call__(self, batch: Batch) -> dict[str, int]:
-        before = self._table_rows if batch.is_new else self._size_before(batch)
-        self._table_rows = self._store.count(CANDLES)
+    def count_new(self, batch: Batch) -> dict[str, int]:
+        self._inserted = self._store.missing(CANDLES, candles_of(batch)).count()
+        if batch.is_new:
+            self._table_rows += self._inserted
+        else:
+            self._table_rows = self._store.count(CANDLES) + self._inserted
+            self._inserted = self._table_rows - self._size_before(batch)
+        return {"inserted": self._inserted}
+
+    def record(self, batch: Batch) -> dict[str, int]:
         entry = batch.rows.selectExpr(
             "max(appended_at) AS last_appended_at",
             "count(appended_at) AS message_count",
             "count(reject_reason) AS rejected",
             "count(window_start) AS candles_written",
-            f"{self._table_rows - before} AS candles_inserted",
+            f"{self._inserted} AS candles_inserted",
             f"{self._table_rows} AS table_rows",
             f"{batch.number} AS batch",
         )
         entry = entry.where("message_count > 0").withColumn("progress", F.lit(self._progress))
         self._store.append(BATCH_AUDIT, entry, known_new=batch.is_new)
-        return {"inserted": self._table_rows - before}
+        return {"table_rows": self._table_rows}
 
     def _size_before(self, batch: Batch) -> int:
         audit = self._store.read(BATCH_AUDIT).where(F.col("progress") == self._progress)
@@ -161,7 +175,8 @@ class _AuditStep:
 
 def audited_candle_job(messages: DataFrame, store: Store, progress: str, *later_steps: Step) -> StreamJob:
     """The candle job, with one row per batch in an audit table."""
-    steps = (upsert_step(store), side_by_side(quarantine_step(store), _AuditStep(store, progress)), *later_steps)
+    upsert, audit = upsert_step(store), _Audit(store, progress)
+    steps = (audit.count_new, upsert, side_by_side(quarantine_step(store), audit.record), *later_steps)
     return StreamJob(
         with_messages(running_candles(messages), decode_messages(messages)), progress, *steps, mode="update"
     )

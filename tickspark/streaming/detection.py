@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tickspark.functions.amounts import AMOUNT, TOTAL
 from tickspark.functions.clock import MINUTE, bucket_number, bucket_start, shifted
 from tickspark.jobs.anomaly_log import DETECTION, AnomalyLog
-from tickspark.jobs.outbox import Outbox
+from tickspark.jobs.outbox import Courier, Outbox
 from tickspark.operators.anomaly_reports import FLAGGED_CANDLE
 from tickspark.operators.candles import overlay
 from tickspark.operators.detector import (
@@ -28,7 +29,7 @@ from tickspark.operators.lookup import Lookup
 from tickspark.operators.messages import MESSAGE_ORDER
 from tickspark.operators.ticks import TICK_ORDER, complete_ticks
 from tickspark.session import concurrently, materialize, unique_name
-from tickspark.sources.store import Store, rows_per_day
+from tickspark.sources.store import Store
 from tickspark.sources.tables import CANDLE_KEY, CANDLES, Table
 from tickspark.sources.transports import Transport
 from tickspark.streaming.candles import candle_job, candles_of
@@ -55,7 +56,7 @@ _RECENT_CANDLES = Table(
 
 
 class LiveDetector:
-    """A step after the upsert: score the batch's candles against the newest stored ones, log and alert.
+    """A step after the upsert: score the batch's candles against the newest stored ones, log and queue alerts.
 
     The candle table is searched for each symbol's newest candles once per start. After that they follow
     from the previous ones and the batch, so a batch's cost does not grow with the table.
@@ -67,14 +68,12 @@ class LiveDetector:
     def __init__(
         self,
         store: Store,
-        transport: Transport | None = None,
         rule: Rule = DEFAULT_RULE,
         *,
         once_per_candle: bool = False,
         clock: str = "batch_time",
     ):
         self._store = store
-        self._transport = transport
         self._rule = rule
         self._once_per_candle = once_per_candle
         self._clock = clock
@@ -82,7 +81,6 @@ class LiveDetector:
         self._outbox = Outbox(store)
         self._scratch = unique_name("detector")
         self._newest: DataFrame | None = None
-        self._all_delivered = False
 
     def __call__(self, batch: Batch) -> dict[str, int]:
         changed = scorable(candles_of(batch), F.col(self._clock).alias("detected_at"))
@@ -98,17 +96,8 @@ class LiveDetector:
         recorded = self._log.record(found, same, known_new=known_new, slot=f"{self._scratch}/entries")
         # A candle that an earlier batch logged keeps that batch's time, and is not alerted on again.
         due = recorded.entries.where(F.col("detected_at") == F.col("logged_at"))
-        counts = {"anomalies": recorded.added, "alerts": self._outbox.queue(due, known_new=batch.is_new)}
-        if self._transport is not None:
-            counts["delivered"] = self._deliver(due, batch)
-        return counts
-
-    def _deliver(self, due: DataFrame, batch: Batch) -> int:
-        """Send what is pending. Only the batch's own days are searched while nothing older is left."""
-        days = list(rows_per_day(due, "detected_at")) if self._all_delivered and batch.is_new else None
-        dispatch = self._outbox.deliver(self._transport, days, f"{self._scratch}/pending")
-        self._all_delivered = not dispatch.pending
-        return dispatch.delivered
+        queued = self._outbox.queue(due, known_new=batch.is_new) if recorded.added or not batch.is_new else 0
+        return {"anomalies": recorded.added, "alerts": queued}
 
 
 def alerting_job(
@@ -119,10 +108,17 @@ def alerting_job(
     order: Sequence[str] = MESSAGE_ORDER,
     **detector,
 ) -> StreamJob:
-    """The whole streaming job: upsert candles, log anomalies and alert. Takes :class:`LiveDetector`'s settings."""
+    """The whole streaming job: upsert candles, log anomalies and queue alerts. Takes :class:`LiveDetector`'s settings."""
     return candle_job(messages, store, progress, LiveDetector(store, **detector), lateness=lateness, order=order)
 
 
+def delivery_job(store: Store, transport: Transport, progress: str) -> StreamJob:
+    """Send the outbox's alerts on every trigger. As a stream of its own, it cannot hold up the candles."""
+    courier = Courier(store, transport)
+    triggers = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return StreamJob(triggers, progress, lambda _: asdict(courier.deliver()), cache=False)
+
+
 def _ticks_in_time(ticks: DataFrame, recent: DataFrame, patience: int, slot: str) -> DataFrame:
     """The ticks that arrived before any tick of their symbol that lies ``patience`` minutes ahead.
 

@@ -36,8 +36,11 @@ def publisher(frames: DataFrame, pairs: DataFrame, topic: Topic, store: Store, p
     """Publish the subscribed pairs' trade frames as messages, and keep all other frames aside with the reason."""
 
     def write(batch: Batch) -> dict[str, int]:
-        set_aside = quarantine(store, FEED_FRAMES, batch.rows, known_new=batch.is_new)
-        topic.publish(accepted(batch.rows), known_new=batch.is_new)
+        set_aside, _ = concurrently(
+            batch.rows.sparkSession,
+            lambda: quarantine(store, FEED_FRAMES, batch.rows, known_new=batch.is_new),
+            lambda: topic.publish(accepted(batch.rows), known_new=batch.is_new),
+        )
         return {"unpublished": set_aside}
 
     return StreamJob(frames_to_messages(frames, pairs), progress, write)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import AMOUNT, TOTAL, notional, ratio
-from tickspark.functions.clock import DAY, SECOND, bucket_number, utc_day
+from tickspark.functions.clock import DAY, MINUTE, SECOND, bucket_number, shifted, utc_day
 from tickspark.operators.runs import across_days, daily_runs, near_midnight
 from tickspark.operators.ticks import TICK_ORDER, complete_ticks, positive_ticks
 from tickspark.session import materialize, unique_name
-from tickspark.sources.store import Store, rows_per_day
+from tickspark.sources.store import Store, rows_per_day, without_keys
 from tickspark.sources.tables import CANDLE_KEY, Table
-from tickspark.streaming.runner import Batch, StreamJob
+from tickspark.streaming.runner import WATERMARK_SHIFT, Batch, StreamJob, with_watermark
 
 SLIDING_VWAP = Table(
     "sliding_vwap",
@@ -62,13 +62,13 @@ def sliding_vwap_job(
     """Keep each symbol's volume-weighted average price per sliding window. A ``lateness`` bounds the state."""
     store.create(SLIDING_VWAP)
     trades = positive_ticks(ticks).withColumn("value", notional())
-    trades = trades.withWatermark("trade_timestamp", lateness) if lateness else trades
+    trades = with_watermark(trades, "trade_timestamp", lateness) if lateness else trades
     windows = trades.groupBy("symbol", F.window("trade_timestamp", width, slide)).agg(
         F.count("*").alias("trade_count"),
         F.sum("quantity").alias("volume"),
         ratio(F.sum("value"), F.sum("quantity")).alias("vwap"),
     )
-    stream = windows.withColumn("window_start", F.col("window.start")).drop("window")
+    stream = windows.withColumn("window_start", shifted("window.start", -WATERMARK_SHIFT if lateness else 0)).drop("window")
     return StreamJob(stream, progress, lambda batch: {"windows": store.upsert(SLIDING_VWAP, batch.rows)}, mode="update")
 
 
@@ -111,26 +111,33 @@ def _tick_spans(ticks: DataFrame, pause: int) -> DataFrame:
     )
 
 
+def _with_minutes(spans: DataFrame, margin: int) -> DataFrame:
+    """One row for each minute that a span, widened by the margin, reaches into."""
+    ends = (bucket_number(shifted(end, step), MINUTE) for end, step in (("first_at", -margin), ("last_at", margin)))
+    return spans.withColumn("minute", F.explode(F.sequence(*ends)))
+
+
 def burst_job(ticks: DataFrame, store: Store, progress: str, pause: int = BURST_PAUSE) -> StreamJob:
     """Keep the table of all runs of ticks without a longer pause, from which :func:`trade_bursts` reads.
 
-    A late tick may lengthen a run or join two, so a batch merges its ticks with the runs of the days it
-    touches and replaces those days. They are stamped with the batch, and a replay skips the stamped ones.
+    A late tick may lengthen a run or join two, so a batch merges its ticks with the runs next to them and
+    upserts the outcome. A run that another has absorbed stays behind with no trades. The rows are stamped with
+    the batch, so a replay can tell that it has nothing to do.
     """
     store.create(TICK_RUNS)
+    scratch = unique_name("bursts")
 
     def write(batch: Batch) -> dict[str, int]:
         stamp = f"{progress}#{batch.number}"
-        due, days = batch.rows, list(rows_per_day(batch.rows, "trade_timestamp"))
-        if not batch.is_new:
-            done = rows_per_day(store.read(TICK_RUNS, days).where(F.col("written_by") == stamp), "first_at")
-            due = due.where(~utc_day("trade_timestamp").cast("string").isin(*done))
-            days = [day for day in days if day not in done]
-        held = store.read(TICK_RUNS, days).drop("written_by")
-        spans = _tick_spans(due, pause).select(*held.columns).unionByName(held)
-        runs = daily_runs(spans, ["symbol"], pause, _RUN_FOLDS)
-        store.replace(TICK_RUNS, runs.withColumn("written_by", F.lit(stamp)), days)
-        return {"days": len(days)}
+        spans = materialize(_tick_spans(batch.rows, pause).select("symbol", "first_at", "last_at", *_RUN_FOLDS), f"{scratch}/spans")
+        held = store.read(TICK_RUNS, list(rows_per_day(spans, "first_at"))).where(F.col("trade_count") > 0)
+        if not batch.is_new and not held.where(F.col("written_by") == stamp).isEmpty():
+            return {"runs": 0}
+        near = _with_minutes(held, 0).join(_with_minutes(spans, pause), ["symbol", "minute"], "left_semi")
+        near = near.select(*spans.columns).distinct()
+        runs = materialize(daily_runs(spans.unionByName(near), ["symbol"], pause, _RUN_FOLDS), f"{scratch}/runs")
+        absorbed = without_keys(near, runs, TICK_RUNS.key).withColumn("trade_count", F.lit(0))
+        return {"runs": store.upsert(TICK_RUNS, runs.unionByName(absorbed).withColumn("written_by", F.lit(stamp)))}
 
     return StreamJob(complete_ticks(ticks), progress, write, cache=False)
 
@@ -138,5 +145,5 @@ def burst_job(ticks: DataFrame, store: Store, progress: str, pause: int = BURST_
 def trade_bursts(store: Store, min_ticks: int = 5, pause: int = BURST_PAUSE) -> DataFrame:
     """The runs kept by :func:`burst_job` that have enough ticks, joined across midnights."""
     long_enough = F.col("trade_count") >= min_ticks
-    candidates = store.read(TICK_RUNS).where(long_enough | near_midnight(pause))
+    candidates = store.read(TICK_RUNS).where(F.col("trade_count") > 0).where(long_enough | near_midnight(pause))
     return across_days(candidates, ["symbol"], pause, _RUN_FOLDS).where(long_enough)

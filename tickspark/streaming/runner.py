@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections import ChainMap, deque
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from contextlib import nullcontext
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickspark.functions.clock import FIRST_MILLISECOND, MILLISECOND, WEEK, shifted
 from tickspark.session import cached, concurrently, overridden
-from tickspark.sources.file_store import FileStore
 from tickspark.sources.folders import Folder
 from tickspark.sources.tables import Table
 
@@ -29,14 +31,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-# On a local disk, Hadoop's default manager starts several processes per file, and it keeps checksums itself.
-LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-KEPT_REPORTS = 100
+# Spark's watermark starts at 1970 and would drop all earlier rows, so event times are moved past it by whole weeks.
+WATERMARK_SHIFT = (1 - FIRST_MILLISECOND * MILLISECOND // WEEK) * WEEK
 
 
 @dataclass(frozen=True)
@@ -79,12 +75,21 @@ class StreamJob:
     ):
         self._stream = stream
         self._checkpoint = Folder(stream.sparkSession, progress) / "checkpoint"
+        self._reports = Folder(stream.sparkSession, progress) / "reports"
         self._steps = steps
         self._mode = mode
         self._cache = cache
         self._idle_batches = idle_batches
         self._next_number: int | None = None
-        self.reports: deque[dict[str, int]] = deque(maxlen=KEPT_REPORTS)
+
+    def reports(self, *counts: str) -> DataFrame:
+        """The named counts of every batch so far, by ``batch`` number. They are kept as JSON with the progress."""
+        schema = ", ".join(f"{name} bigint" for name in ("batch", *counts))
+        return self._stream.sparkSession.read.schema(schema).json(self._reports.create().path)
+
+    def total(self, count: str) -> int:
+        """One of the reported counts, summed over all batches so far."""
+        return self.reports(count).agg(F.sum(count)).first()[0] or 0
 
     def start(self, **trigger) -> StreamingQuery:
         """Start, or resume from saved progress. Without a trigger, batches follow each other without end."""
@@ -103,12 +108,9 @@ class StreamJob:
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         """The defaults for whatever the session has not set itself. A query keeps those it was started with."""
         defaults = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(STATE_SETTINGS)
-        if self._checkpoint.is_local:
-            defaults |= LOCAL_DISK_SETTINGS
         defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self._idle_batches).lower()
         # The number of state partitions is fixed at the first start and is never adapted.
-        if spark.sparkContext.master.startswith("local"):
-            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
     def _process(self, rows: DataFrame, number: int) -> None:
@@ -120,29 +122,59 @@ class StreamJob:
             with cached(rows) if self._cache else nullcontext():
                 for step in self._steps:
                     report.update(step(batch))
+        self._reports.write(f"{number}.json", json.dumps(report).encode())
         self._next_number = number + 1
-        self.reports.append(report)
         _log.info("%s", report)
 
 
+def with_watermark(rows: DataFrame, time_column: str, lateness: str) -> DataFrame:
+    """Move the time column forward by ``WATERMARK_SHIFT`` and allow it this lateness. Results must move it back."""
+    return rows.withColumn(time_column, shifted(time_column, WATERMARK_SHIFT)).withWatermark(time_column, lateness)
+
+
+def with_deadlines(results: DataFrame, inputs: DataFrame, deadline: Column) -> DataFrame:
+    """Send along, for :func:`late_count_step`, the instant at which the watermark passes each input row."""
+    return results.unionByName(inputs.select(deadline.alias("deadline")), allowMissingColumns=True)
+
+
+def late_count_step(spark: SparkSession, progress: str) -> Step:
+    """A step that counts the input rows that Spark dropped: those passed by the watermark of the batch before.
+
+    Spark's own figure counts rows as they reach the state, which may be many trades in one or one row twice.
+    """
+    offsets = Folder(spark, progress) / "checkpoint" / "offsets"
+
+    def count(batch: Batch) -> dict[str, int]:
+        if not batch.number:
+            return {"late": 0}
+        _, saved, *_ = offsets.read(str(batch.number - 1)).splitlines()
+        watermark = json.loads(saved)["batchWatermarkMs"] * MILLISECOND - WATERMARK_SHIFT
+        return {"late": batch.rows.where(F.unix_micros("deadline") <= watermark).count()}
+
+    return count
+
+
 class CarriedTable:
     """Rows that each batch hands to the next, kept with the stream's progress.
 
-    Batches write to two tables in turn, so a replayed batch still finds what it started from.
+    Batches write to two folders in turn, so a replayed batch still finds what it started from.
     """
 
     def __init__(self, spark: SparkSession, progress: str, table: Table):
-        self._store = FileStore(spark, progress)
-        self._versions = [replace(table, name=f"{table.name}_{turn}", time_column=None) for turn in ("even", "odd")]
+        self._spark = spark
+        self._table = table
+        self._paths = [f"{progress}/{table.name}_{turn}" for turn in ("even", "odd")]
 
     def before(self, batch: Batch) -> DataFrame:
-        version = self._versions[(batch.number - 1) % 2]
-        return self._store.read(version) if batch.number else version.empty(self._store.spark)
+        return self._read(batch.number - 1) if batch.number else self._table.empty(self._spark)
 
     def save(self, batch: Batch, rows: DataFrame) -> DataFrame:
-        version = self._versions[batch.number % 2]
-        self._store.replace(version, rows)
-        return self._store.read(version)
+        self._table.conform(rows).write.mode("overwrite").parquet(self._paths[batch.number % 2])
+        return self._read(batch.number)
+
+    def _read(self, number: int) -> DataFrame:
+        reader = self._spark.read.schema(self._table.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self._paths[number % 2])
 
 
 def progress_folder(spark: SparkSession, root: str, *, fresh: bool = False) -> str:
