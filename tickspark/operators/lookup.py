@@ -41,7 +41,7 @@ class Lookup:
         hot = materialize(counts.where(F.col("_salts") > 1), self._slot and f"{self._slot}-hot")
         salts = F.coalesce("_salts", F.lit(1))
         copies = self.rows.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        # The number of the input partition spreads rows that are equal in every column.
-        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts)
-        salted = rows.join(hot, list(keys), "left").withColumn("_salt", salt)
+        # Drawn before any shuffle: the number of the input partition spreads rows that are equal in every column.
+        drawn = rows.withColumn("_salt", F.hash(F.spark_partition_id(), *rows.columns))
+        salted = drawn.join(hot, list(keys), "left").withColumn("_salt", F.pmod("_salt", salts))
         return salted.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
