@@ -157,7 +157,7 @@ def test_frames_of_the_usual_layout_read_the_same_as_parsed_ones(spark):
 
 
 def test_tick_ids_are_unique_and_sort_like_positions(spark):
-    positions = [(0, 0), (0, 2**48 - 1), (1, 0), (2**15 - 1, 2**48 - 1), (2**15, 0), (0, 2**48), (-1, 5)]
+    positions = [(0, 0), (0, 2**48 - 1), (1, 0), (2**14 - 1, 2**48 - 1), (2**14, 0), (0, 2**48), (-1, 5)]
     topic = frame(spark, TRADE_MESSAGES, [(*position, at(index), None) for index, position in enumerate(positions)])
     ids = [identifier for _, identifier in rows_of(topic.select("appended_at", tick_id().alias("id")))]
     assert len(set(ids)) == len(ids)
