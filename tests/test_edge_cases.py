@@ -66,7 +66,10 @@ def test_a_later_zero_close_does_not_push_an_earlier_score_over_the_threshold(sp
 
 def test_appending_candles_changes_no_earlier_score(spark):
     chance = random.Random(7)
-    closes = [Decimal(chance.choice([0, 61_700, 61_700, 61_700, 10**19])) + Decimal(chance.randrange(3)) / 10**8 for _ in range(90)]
+    closes = [
+        Decimal(chance.choice([0, 61_700, 61_700, 61_700, 10**19])) + Decimal(chance.randrange(3)) / 10**8
+        for _ in range(90)
+    ]
     rows = [row for end in range(5, 91, 5) for row in flat_candles(f"to {end}", closes[:end], first_minute=-40)]
     scores = detector.rolling_scores(frame(spark, STORED_CANDLES, rows))
     assert scores.select("window_start", "anomaly_type", "z_score").distinct().count() == 2 * 90
@@ -86,7 +89,11 @@ def test_short_stretches_of_sparse_batches_give_the_same_anomalies(spark, monkey
         table |= changed
         newest = [table[start] for start in sorted(table)[-20:]]
         if len(newest) >= 5:
-            expected += [(batch_id, start) for start in sorted(changed) if abs(changed[start] - np.mean(newest)) > 2.000001 * np.std(newest) > 0]
+            expected += [
+                (batch_id, start)
+                for start in sorted(changed)
+                if abs(changed[start] - np.mean(newest)) > 2.000001 * np.std(newest) > 0
+            ]
     monkeypatch.setattr(revision_scores, "STRETCH_BATCHES", 7)
     found = revision_scores.revision_anomalies(frame(spark, CANDLE_UPDATES, rows), STORED_CANDLES.empty(spark))
     assert rows_of(found.where("anomaly_type = 'price'"), "batch_id", "ohlcv_ref") == expected != []
@@ -128,12 +135,16 @@ def test_closed_candles_before_1970_appear_and_late_trades_are_counted_one_by_on
 
 
 def test_confirmations_before_1970_appear_and_late_anomalies_are_counted(spark, store):
-    arrivals = [(0, "price", 0), (1, "volume", 1), (2, "price", 60), (3, "volume", 70), (10, "price", 80), (20, "volume", 2)]
+    arrivals = [
+        (0, "price", 0), (1, "volume", 1), (2, "price", 60), (3, "volume", 70), (10, "price", 80), (20, "volume", 2)
+    ]
     log = frame(spark, ANOMALIES, [(n, "A", at(BEFORE_1970 + minute), kind, 3, None) for n, kind, minute in arrivals])
     replay = Replay(log, ANOMALIES, F.floor(F.col("id") / 10))
     job = alerting.confirmation_job(replay.stream, store, new_folder(spark, "progress"))
     replay.play(job)
-    assert rows_of(store.read(alerting.CONFIRMATIONS), "price_id", "volume_id", "confirmed_at") == [(0, 1, at(BEFORE_1970 + 1))]
+    assert rows_of(store.read(alerting.CONFIRMATIONS), "price_id", "volume_id", "confirmed_at") == [
+        (0, 1, at(BEFORE_1970 + 1))
+    ]
     assert job.total("late") == 1
 
 
@@ -145,7 +156,14 @@ def test_the_cooldown_counts_what_it_holds_back_across_chunks(chunk_rows):
     chunks = pa.Table.from_pylist([dict(zip(names, row)) for row in rows]).to_batches(chunk_rows)
     decided = [tuple(row.values())[1:] for chunk in alerting._throttle(chunks, 5) for row in chunk.to_pylist()]
     assert sorted(decided, key=str) == sorted(
-        [("price", 2, 15, 5), ("price", 4, 20, 3), ("price", None, 20, 0), ("volume", 5, 0, 0), ("volume", None, 0, 2)], key=str
+        [
+            ("price", 2, 15, 5),
+            ("price", 4, 20, 3),
+            ("price", None, 20, 0),
+            ("volume", 5, 0, 0),
+            ("volume", None, 0, 2),
+        ],
+        key=str,
     )
 
 
@@ -191,7 +209,9 @@ def test_the_highest_batch_wins_although_another_job_shares_the_table(spark, sto
     store.upsert(CANDLES, volumes(spark, ("B", 0, 1)))
     store.compact(CANDLES)
     merge(3)
-    assert rows_of(store.read(backfill.REVISED_CANDLES), "symbol", "volume", "last_batch_id") == [("A", 9, 9), ("B", 1, None)]
+    assert rows_of(store.read(backfill.REVISED_CANDLES), "symbol", "volume", "last_batch_id") == [
+        ("A", 9, 9), ("B", 1, None)
+    ]
 
 
 def test_a_created_table_has_its_schema_and_refuses_another(spark, store):
@@ -216,7 +236,9 @@ def test_an_alert_that_is_refused_for_good_is_set_aside_and_old_days_are_left_be
     outbox = Outbox(store)
     # The address is made up, and nothing connects to it.
     courier = Courier(store, WebhookTransport(Webhook("https://chat.invalid/hook", post=post)))
-    outbox.queue(frame(spark, ANOMALIES, [(1, "BAD", at(0), "price", 3, at(0)), (2, "A", at(days=9), "price", 3, at(0))]))
+    outbox.queue(
+        frame(spark, ANOMALIES, [(1, "BAD", at(0), "price", 3, at(0)), (2, "A", at(days=9), "price", 3, at(0))])
+    )
     assert courier.deliver() == Dispatch(1, 0, 1)
     assert rows_of(outbox.refused(), "id", "refusal") == [(1, "HTTP 400: Bad Request")]
     assert courier.days[0] == "2024-01-09"
@@ -227,7 +249,9 @@ def test_an_alert_that_is_refused_for_good_is_set_aside_and_old_days_are_left_be
 def test_only_hot_keys_are_salted_and_their_ties_spread(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
-    rows = spark.range(3_000, numPartitions=12).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    rows = spark.range(3_000, numPartitions=12).select(
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    )
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with overridden(spark, settings):
         joined = lookup.Lookup(spark.range(3_000).toDF("key")).joined_to(rows, ["key"])
@@ -245,7 +269,9 @@ def test_tick_candles_aggregate_by_hashing_and_order_extreme_ids(spark):
 
 def test_few_and_sparse_candles_are_all_scored_and_their_model_is_saved(spark, tmp_path):
     rows = [("A", at(5 * n), 10, 19 if n == 3 else 10 + n / 10, 10, 10, 1) for n in range(8)]
-    ranked = rows_of(rank_missed_outliers(frame(spark, STORED_CANDLES, rows), str(tmp_path)).rows, "place", "window_start")
+    ranked = rows_of(
+        rank_missed_outliers(frame(spark, STORED_CANDLES, rows), str(tmp_path)).rows, "place", "window_start"
+    )
     assert [place for place, _ in ranked] == list(range(1, 9))
     assert ranked[0] == (1, at(15))
     assert (tmp_path / "mixture.json").exists()
@@ -267,4 +293,6 @@ def test_the_command_line_passes_settings_packages_and_reader_options(spark):
     options = cli.build_parser().parse_args(["--conf", "a=b=c", *command, "--read-option", "maxOffsetsPerTrigger=500"])
     assert cli.session_settings(options) == {"spark.jars.packages": KAFKA_PACKAGE, "a": "b=c"}
     assert open_topic(spark, options.topic, **dict(options.read_option)).read_options["maxOffsetsPerTrigger"] == "500"
-    assert cli.session_settings(cli.build_parser().parse_args(["--packages", "g:a:1", *command])) == {"spark.jars.packages": "g:a:1"}
+    assert cli.session_settings(cli.build_parser().parse_args(["--packages", "g:a:1", *command])) == {
+        "spark.jars.packages": "g:a:1"
+    }

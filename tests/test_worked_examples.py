@@ -129,7 +129,8 @@ def test_a_refresh_rolls_up_touched_hours_without_superseded_volume(spark, recor
         (2, at(121), "A", at(120), 7, 7, 7, None, 1),
         (2, at(121), None, at(60), 8, 8, 8, 8, 8),
     ]
-    assert rows_of(PLANS["refresh_hourly_candles"](spark, recording(stored_candles=candles, candle_updates=updates))) == [
+    data = recording(stored_candles=candles, candle_updates=updates)
+    assert rows_of(PLANS["refresh_hourly_candles"](spark, data)) == [
         ("A", at(0), 1, 5, Decimal("0.5"), 4, 22, False),
         ("A", at(120), 7, 7, 7, None, 1, True),
     ]
@@ -147,27 +148,37 @@ def test_undecodable_messages_are_kept_with_their_reason(spark, recording, store
     # The cut-off payload is made up for the test.
     messages = [message(0, "A", 1, 1, at(0)), message(1, "A", "n/a", 1, at(0)), (0, 2, at(0), '{"symbol": "A"')]
     PLANS["decode_trade_messages"](spark, recording(trade_messages=messages), store.root)
-    assert rows_of(store.read(quarantine_of(TRADE_MESSAGES))) == [(*messages[1], "bad_price"), (*messages[2], "malformed_json")]
+    assert rows_of(store.read(quarantine_of(TRADE_MESSAGES))) == [
+        (*messages[1], "bad_price"), (*messages[2], "malformed_json")
+    ]
 
 
 def test_unpublishable_frames_are_kept_with_their_reason(spark, recording, store):
     def trade(price: str | None) -> str:
-        return json.dumps({"stream": "a@trade", "data": {"e": "trade", "s": "A", "p": price, "q": "1", "T": millis(at(0))}})
+        return json.dumps(
+            {"stream": "a@trade", "data": {"e": "trade", "s": "A", "p": price, "q": "1", "T": millis(at(0))}}
+        )
 
     # The frames are made up for the test.
     frames = [(n, at(0), text) for n, text in enumerate([trade("as written"), trade(None), "not JSON"])]
     data = recording(feed_frames=frames, trading_pairs=[("A", "X", "DOLR", True)])
     assert rows_of(PLANS["publish_trade_feed"](spark, data, store.root), "price", "copies") == [("as written", 1)]
-    assert rows_of(store.read(quarantine_of(FEED_FRAMES))) == [(*frames[1], "bad_price"), (*frames[2], "malformed_json")]
+    assert rows_of(store.read(quarantine_of(FEED_FRAMES))) == [
+        (*frames[1], "bad_price"), (*frames[2], "malformed_json")
+    ]
 
 
 def test_incomplete_ticks_are_kept_with_their_reason(spark, recording, store):
     ticks = [(0, "A", 0, -1, at(0)), (1, None, 1, 1, at(0)), (2, "A", 1, None, at(0))]
     assert rows_of(PLANS["replay_ticks_to_topic"](spark, recording(raw_ticks=ticks), store.root), "id") == [(0,)]
-    assert rows_of(store.read(quarantine_of(RAW_TICKS))) == [(*ticks[1], "missing_symbol"), (*ticks[2], "missing_quantity")]
+    assert rows_of(store.read(quarantine_of(RAW_TICKS))) == [
+        (*ticks[1], "missing_symbol"), (*ticks[2], "missing_quantity")
+    ]
 
 
 def test_incomplete_anomalies_are_kept_with_their_reason(spark, recording, store):
     log = [(0, "A", at(1), "price", 3, at(0)), (1, "A", at(1), "price", None, at(0)), (2, "A", at(1), "price", 3, None)]
     assert rows_of(PLANS["deliver_alerts"](spark, recording(anomaly_log=log), store.root), "id") == [(0,)]
-    assert rows_of(store.read(quarantine_of(ANOMALIES))) == [(*log[1], "missing_z_score"), (*log[2], "missing_ohlcv_ref")]
+    assert rows_of(store.read(quarantine_of(ANOMALIES))) == [
+        (*log[1], "missing_z_score"), (*log[2], "missing_ohlcv_ref")
+    ]

@@ -49,9 +49,13 @@ def with_object(rows: DataFrame, name: str, text: Column, fields: str) -> DataFr
     whose second item is the text's own hash, which no text can supply for itself.
     """
     seal = F.md5(text)
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]')), "array<struct<seal: string>>", _STRICT)
+    items = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]')), "array<struct<seal: string>>", _STRICT
+    )
     is_sole = F.exists(F.array(items), lambda all_: (F.size(all_) == 2) & (F.get(all_, 1)["seal"] == seal))
-    return rows.withColumn(name, F.when(text.rlike(r"^[ \t\r\n]*\{") & is_sole, F.from_json(text, f"struct<{fields}>", _STRICT)))
+    return rows.withColumn(
+        name, F.when(text.rlike(r"^[ \t\r\n]*\{") & is_sole, F.from_json(text, f"struct<{fields}>", _STRICT))
+    )
 
 
 def quoted_text(value: Column | str) -> Column:

@@ -74,7 +74,9 @@ def _surprise(mixture: list[dict]) -> Column:
     for part in mixture:
         factor = np.linalg.cholesky(np.array(part["covariance"])[np.ix_(order, order)])
         centred = [F.col("features")[index] - part["mean"][index] for index in order]
-        *squares, last = (sum(float(entry) * value for entry, value in zip(row, centred)) ** 2 for row in np.linalg.inv(factor))
+        *squares, last = (
+            sum(float(entry) * value for entry, value in zip(row, centred)) ** 2 for row in np.linalg.inv(factor)
+        )
         log_peak = math.log(part["weight"]) - np.log(np.diag(factor)).sum() - len(MEASURES) * math.log(2 * math.pi) / 2
         logs.append(float(log_peak) - sum(squares, F.when(F.col("log_return").isNull(), 1.0).otherwise(last)) / 2)
     largest = F.greatest(*logs, F.lit(-math.inf))
@@ -111,7 +113,8 @@ def rank_missed_outliers(
     missed = points.join(flagged, list(CANDLE_KEY), "left_anti").select(
         utc_day("window_start").alias("trade_day"), *CANDLE_KEY, (-_surprise(mixture)).alias("log_density"), *MEASURES
     )
-    by_density = Series(materialize(missed), ("trade_day",), ("log_density", *CANDLE_KEY)).cut(F.floor(F.col("log_density") * 20))
+    band = F.floor(F.col("log_density") * 20)
+    by_density = Series(materialize(missed), ("trade_day",), ("log_density", *CANDLE_KEY)).cut(band)
     ranked = by_density.with_running("place", F.sum, F.lit(1), inclusive=True).select(
         "trade_day", F.col("place").cast("int"), *CANDLE_KEY, (-F.col("log_density")).alias("outlier_score"), *MEASURES
     )

@@ -149,7 +149,9 @@ def _warning_examples(candles: DataFrame, rule: Rule) -> DataFrame:
     return examples.select(*CANDLE_KEY, is_anomaly.cast("double").alias("label"), F.array(*features).alias("features"))
 
 
-def warn_of_anomalies(candles: DataFrame, model_path: str, rule: Rule = DEFAULT_RULE, max_iterations: int = 100) -> Outcome:
+def warn_of_anomalies(
+    candles: DataFrame, model_path: str, rule: Rule = DEFAULT_RULE, max_iterations: int = 100
+) -> Outcome:
     """Estimate by logistic regression whether a candle will be a price anomaly, and save the model.
 
     The main feature is the room, in usual steps, between the last close and the detector's limit. With

@@ -45,7 +45,8 @@ def cluster_regimes(candles: DataFrame, model_path: str, regimes: int = 4, max_i
     points = scaler.transform(assembler.transform(buckets))
 
     def fit(seed: int):
-        return lambda: KMeans(k=regimes, seed=seed, maxIter=max_iterations, tol=2e-3, predictionCol="regime").fit(points)
+        estimator = KMeans(k=regimes, seed=seed, maxIter=max_iterations, tol=2e-3, predictionCol="regime")
+        return lambda: estimator.fit(points)
 
     clusters = min(concurrently(candles.sparkSession, *map(fit, SEEDS)), key=lambda model: model.summary.trainingCost)
     pipeline = PipelineModel([assembler, scaler, clusters])

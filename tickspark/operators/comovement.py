@@ -101,7 +101,10 @@ def return_correlations(candles: DataFrame, min_minutes: int = 20) -> DataFrame:
 
 def _from_returns(pairs: DataFrame, returns: DataFrame) -> DataFrame:
     """The correlation of the given pairs from their common returns; null if one side's are all equal."""
-    left, right = (returns.select(F.col("symbol").alias(side), "window_start", F.col("log_return").alias(f"of_{side}")) for side in "xy")
+    left, right = (
+        returns.select(F.col("symbol").alias(side), "window_start", F.col("log_return").alias(f"of_{side}"))
+        for side in "xy"
+    )
     scale = F.stddev_pop("of_x") * F.stddev_pop("of_y")
     correlation = F.when(varies("of_x") & varies("of_y"), F.try_divide(F.covar_pop("of_x", "of_y"), scale))
     common = pairs.join(left, "x").join(right, ["y", "window_start"])

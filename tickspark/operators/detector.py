@@ -84,7 +84,9 @@ def steps_within(kind: str, window: WindowSpec, count: int, back: int = 0) -> Co
 
 def offsets_from_last(steps: Column) -> Column:
     """The values that the steps connect, each less the last one, newest first."""
-    return F.aggregate(F.reverse(steps), F.array(F.lit(0.0)), lambda seen, step: F.array_append(seen, F.element_at(seen, -1) - step))
+    return F.aggregate(
+        F.reverse(steps), F.array(F.lit(0.0)), lambda seen, step: F.array_append(seen, F.element_at(seen, -1) - step)
+    )
 
 
 def moments_from_last(steps: Column) -> Column:
@@ -110,7 +112,9 @@ def rolling_scores(candles: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
     """Two rows per scorable candle: its value, rolling baseline and ``z_score``, null if there is none."""
     series = Series.of_minutes(scorable(candles))
     rows = with_steps(series.with_lead_in(rule.lookback - 1), series.window)
-    rows = series.own_rows(rows.withColumns({kind + "s": steps_within(kind, series.window, rule.lookback) for kind in METRICS}))
+    rows = series.own_rows(
+        rows.withColumns({kind + "s": steps_within(kind, series.window, rule.lookback) for kind in METRICS})
+    )
     moments = (moments_from_last(F.col(kind + "s")).alias(f"{kind}_moments") for kind in METRICS)
     rows = rows.select(*SCORED_COLUMNS, (F.size("prices") + 1).alias("candle_count"), evaluated_once(*moments))
     rows = rows.withColumns(

@@ -39,7 +39,9 @@ def _lists(rows: np.ndarray) -> pa.Array:
 def _extended(scores: DataFrame, state: DataFrame, width: int) -> DataFrame:
     """Complete ``images``: the last ``width`` columns of ``basis`` are new, and are multiplied with the matrix."""
     names = [f"trial_{index}" for index in range(width)]
-    trials = state.selectExpr("symbol", *(f"element_at(basis, {index - width}) AS {name}" for index, name in enumerate(names)))
+    trials = state.selectExpr(
+        "symbol", *(f"element_at(basis, {index - width}) AS {name}" for index, name in enumerate(names))
+    )
     weighted = [F.expr(f"sum(score * {name}) AS {name}") for name in names]
     factors = scores.join(trials, "symbol").groupBy("window_start").agg(*weighted)
     products = scores.join(factors, "window_start").groupBy("symbol").agg(*weighted)
@@ -55,7 +57,8 @@ def _inner_products(state: DataFrame) -> list[np.ndarray]:
             products = basis.T @ np.hstack([basis, _matrix(batch["images"])])
             yield pa.record_batch({"cell": np.arange(products.size), "value": products.ravel()})
 
-    sums = state.mapInArrow(partial_sums, "cell bigint, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    parts = state.mapInArrow(partial_sums, "cell bigint, value double")
+    sums = parts.groupBy("cell").agg(F.sum("value").alias("value"))
     values = sums.toArrow().sort_by("cell")["value"].to_numpy()
     return np.hsplit(values.reshape(round((len(values) / 2) ** 0.5), -1), 2)
 
@@ -77,7 +80,9 @@ def _restarted(state: DataFrame, values: np.ndarray, mixtures: np.ndarray, width
         for batch in filter(len, batches):
             basis, images = (_matrix(batch[name]) @ mixtures for name in ("basis", "images"))
             residuals = images[:, :width] - basis[:, :width] * values[:width]
-            yield pa.record_batch({"symbol": batch["symbol"], "basis": _lists(np.hstack([basis, residuals])), "images": _lists(images)})
+            yield pa.record_batch(
+                {"symbol": batch["symbol"], "basis": _lists(np.hstack([basis, residuals])), "images": _lists(images)}
+            )
 
     return state.mapInArrow(combine, _BASIS_FIELDS)
 

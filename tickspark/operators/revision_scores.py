@@ -49,9 +49,13 @@ def _newest_after_each_step(table: pa.Table, step: str, lookback: int) -> tuple[
     _, first_seen, candle = np.unique(table["window_start"].to_numpy(), return_index=True, return_inverse=True)
     versions = np.sort(candle * len(steps) + np.arange(len(steps)))
     members, current = np.full((len(firsts), lookback), -1), np.maximum.accumulate(candle)[lasts]
+
+    def too_new(among: np.ndarray) -> np.ndarray:
+        return among[(current[among] >= 0) & (first_seen[np.maximum(current[among], 0)] > lasts[among])]
+
     for place in range(lookback):
         unborn = np.arange(len(firsts))
-        while len(unborn := unborn[(current[unborn] >= 0) & (first_seen[np.maximum(current[unborn], 0)] > lasts[unborn])]):
+        while len(unborn := too_new(unborn)):
             current[unborn] -= 1
         newest_version = versions[np.searchsorted(versions, current * len(steps) + lasts, "right") - 1] % len(steps)
         members[:, place], current = np.where(current >= 0, newest_version, -1), current - 1
@@ -85,7 +89,8 @@ def _baselines_per_batch(stretch: pa.Table, lookback: int) -> pa.Table:
     for kind, value in METRICS.items():
         offsets = _offsets(ordered[value], members)
         columns[f"{kind}_anchor"] = ordered[value].take(members[:, 0])
-        columns[f"{kind}_centre"], columns[f"{kind}_deviation"] = np.nanmean(offsets, axis=1), np.nanstd(offsets, axis=1)
+        columns[f"{kind}_centre"] = np.nanmean(offsets, axis=1)
+        columns[f"{kind}_deviation"] = np.nanstd(offsets, axis=1)
     return pa.table(columns)
 
 
@@ -109,7 +114,8 @@ def revision_anomalies(updates: DataFrame, stored: DataFrame, rule: Rule = DEFAU
     )
     stretches = relevant.unionByName(starting_points, allowMissingColumns=True)
     figures = (
-        f"{kind}_anchor {stretches.schema[value].dataType.simpleString()}, {kind}_centre double, {kind}_deviation double"
+        f"{kind}_anchor {stretches.schema[value].dataType.simpleString()},"
+        f" {kind}_centre double, {kind}_deviation double"
         for kind, value in METRICS.items()
     )
     baselines = stretches.groupBy("symbol", "stretch").applyInArrow(

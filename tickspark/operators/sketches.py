@@ -40,7 +40,8 @@ def trade_size_quantiles(ticks: DataFrame) -> DataFrame:
         F.min(F.when(as_double("quantity") == F.col(name), F.col("quantity"))).alias(name) for name in SIZE_QUANTILES
     )
     # Only the groups with such an estimate look their traded sizes up again.
-    repaired = Lookup(days.where(inexact)).joined_to(trades, SYMBOL_DAY).groupBy(*SYMBOL_DAY, "trade_count").agg(*traded)
+    affected = Lookup(days.where(inexact)).joined_to(trades, SYMBOL_DAY)
+    repaired = affected.groupBy(*SYMBOL_DAY, "trade_count").agg(*traded)
     return exact.unionByName(repaired)
 
 

@@ -43,7 +43,12 @@ def _fitted(
     store = job_store(spark, out_dir)
     model_path = f"{store.root}/models/{name}/{uuid.uuid4().hex}"
     outcome = fit(read_table(spark, data_dir, STORED_CANDLES), model_path)
-    _log.log(logging.INFO if outcome.metrics.get("converged", 1) else logging.WARNING, "Fitted %s: %s", model_path, outcome.metrics)
+    _log.log(
+        logging.INFO if outcome.metrics.get("converged", 1) else logging.WARNING,
+        "Fitted %s: %s",
+        model_path,
+        outcome.metrics,
+    )
     figures = F.array(
         *(F.struct(F.lit(metric), F.lit(value).cast("double")) for metric, value in outcome.metrics.items())
     )

@@ -93,7 +93,9 @@ class FileStore(Store):
         return rows if list(stored.columns.items()) == list(table.columns.items()) else table.conform(rows)
 
     def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
-        return table.empty(self.spark) if self._is_blank(table, self._note(table)) else super().read_matching(table, rows)
+        if self._is_blank(table, self._note(table)):
+            return table.empty(self.spark)
+        return super().read_matching(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
         if table.time_column is not None and table.time_column not in table.key:
@@ -144,7 +146,9 @@ class FileStore(Store):
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         if not self.spark.catalog.tableExists(name):
             options = {**self._options, "recursiveFileLookup": "true"}
-            self.spark.catalog.createTable(name, self.path(table), self._format, StructType.fromDDL(table.schema), **options)
+            self.spark.catalog.createTable(
+                name, self.path(table), self._format, StructType.fromDDL(table.schema), **options
+            )
         self.spark.catalog.refreshTable(name)
 
     def _rewrite(self, table: Table, note: _Note, rows: DataFrame, days: Sequence[str]) -> None:
@@ -225,7 +229,8 @@ class FileStore(Store):
 
     def _clustered(self, table: Table, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a quiet day one file and spreads a busy one over as many tasks as it needs.
-        return rows.withColumn(PARTITION, self._day(table)).hint("rebalance", *([PARTITION] if table.time_column else []))
+        by_day = [PARTITION] if table.time_column else []
+        return rows.withColumn(PARTITION, self._day(table)).hint("rebalance", *by_day)
 
     def _load(self, table: Table, paths: Sequence[str]) -> DataFrame:
         reader = self.spark.read.format(self._format).options(**self._options, recursiveFileLookup="true")

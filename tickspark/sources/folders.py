@@ -56,7 +56,9 @@ class Folder:
         hadoop = self._spark._jvm.org.apache.hadoop.fs
         overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         overwrite[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(self._files.getUri(), self._settings).rename(draft._location, target._location, overwrite)
+        hadoop.FileContext.getFileContext(self._files.getUri(), self._settings).rename(
+            draft._location, target._location, overwrite
+        )
 
     def remove(self) -> None:
         self._files.delete(self._location, True)

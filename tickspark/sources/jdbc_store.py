@@ -153,7 +153,9 @@ class JdbcStore(Store):
         totals = {name: self._types[TOTAL] for name, kind in table.columns.items() if kind == TOTAL}
         writer = table.with_columns(**totals).conform(rows).write.format("jdbc").options(**self._properties)
         writer = writer.options(url=self._url, batchsize=ROWS_PER_REQUEST, numPartitions=self._connections)
-        casts = ", ".join(f"CAST({_quoted(name)} AS {self._type(table, name)}) AS {self._column(name)}" for name in table.columns)
+        casts = ", ".join(
+            f"CAST({_quoted(name)} AS {self._type(table, name)}) AS {self._column(name)}" for name in table.columns
+        )
         try:
             writer.save(dbtable=_quoted(staging))
             if self._has_large_objects(table) and self._has_repeats(table, staging):

@@ -108,7 +108,7 @@ def alerting_job(
     order: Sequence[str] = MESSAGE_ORDER,
     **detector,
 ) -> StreamJob:
-    """The whole streaming job: upsert candles, log anomalies and queue alerts. Takes :class:`LiveDetector`'s settings."""
+    """The whole job: upsert candles, log anomalies and queue alerts. Takes :class:`LiveDetector`'s settings."""
     return candle_job(messages, store, progress, LiveDetector(store, **detector), lateness=lateness, order=order)
 
 

@@ -68,7 +68,8 @@ def sliding_vwap_job(
         F.sum("quantity").alias("volume"),
         ratio(F.sum("value"), F.sum("quantity")).alias("vwap"),
     )
-    stream = windows.withColumn("window_start", shifted("window.start", -WATERMARK_SHIFT if lateness else 0)).drop("window")
+    window_start = shifted("window.start", -WATERMARK_SHIFT if lateness else 0)
+    stream = windows.withColumn("window_start", window_start).drop("window")
     return StreamJob(stream, progress, lambda batch: {"windows": store.upsert(SLIDING_VWAP, batch.rows)}, mode="update")
 
 
@@ -129,7 +130,9 @@ def burst_job(ticks: DataFrame, store: Store, progress: str, pause: int = BURST_
 
     def write(batch: Batch) -> dict[str, int]:
         stamp = f"{progress}#{batch.number}"
-        spans = materialize(_tick_spans(batch.rows, pause).select("symbol", "first_at", "last_at", *_RUN_FOLDS), f"{scratch}/spans")
+        spans = materialize(
+            _tick_spans(batch.rows, pause).select("symbol", "first_at", "last_at", *_RUN_FOLDS), f"{scratch}/spans"
+        )
         held = store.read(TICK_RUNS, list(rows_per_day(spans, "first_at"))).where(F.col("trade_count") > 0)
         if not batch.is_new and not held.where(F.col("written_by") == stamp).isEmpty():
             return {"runs": 0}
