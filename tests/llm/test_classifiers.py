@@ -38,7 +38,9 @@ def test_codewords_differ_in_half_their_bits_and_every_bit_splits(n_languages):
 
 def test_held_out_languages_are_recognised(spark, model):
     docs, names = multilingual(spark, range(1_000, 1_200))
-    assert tuples(model.predict(docs), "doc_id", "lang_pred", "ambiguous") == [(n, name, False) for n, name in enumerate(names)]
+    assert tuples(model.predict(docs), "doc_id", "lang_pred", "ambiguous") == [
+        (n, name, False) for n, name in enumerate(names)
+    ]
 
 
 def test_a_wrong_bit_is_outvoted_and_a_tie_is_ambiguous(model):
@@ -108,7 +110,9 @@ def test_a_later_link_does_not_trust_what_an_earlier_one_only_memorized():
 
 
 def test_kinds_are_read_off_toxic_texts_only(spark):
-    rows = spark.createDataFrame([("A GRONK!", 1), ("a gronk", 0), ("gronky", 1), (None, 1), ("gronk", None)], "text string, toxic int")
+    rows = spark.createDataFrame(
+        [("A GRONK!", 1), ("a gronk", 0), ("gronky", 1), (None, 1), ("gronk", None)], "text string, toxic int"
+    )
     assert [row.rude for row in with_categories(rows, {"rude": ["gronk"]}).collect()] == [1, 0, 0, 0, None]
 
 
@@ -118,4 +122,5 @@ def test_odd_rows_are_scored_and_odd_labels_are_survived(spark, chain):
     assert chain.predict(no_documents(spark)).count() == 0
     for rows in ([], [(None, 1, 1, 1), (0, 0, 0, 0), (5, 0, 0, 0), (5, 0, 0, 0), (6, 1, None, 1)]):
         labelled = labelled_texts(odd_documents(spark), spark.createDataFrame(rows, LABELS), CATEGORIES)
-        assert tuples(ToxicityChain.fit(labelled, CATEGORIES).predict(odd_documents(spark)), "doc_id", "toxic") == harmless
+        predicted = ToxicityChain.fit(labelled, CATEGORIES).predict(odd_documents(spark))
+        assert tuples(predicted, "doc_id", "toxic") == harmless

@@ -33,7 +33,7 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 @pytest.fixture(scope="module")
 def texts():
-    """A third are near copies of one text, some close to the threshold; then a chain, shared passages and short texts."""
+    """A third are near copies of one text, some near the threshold; then a chain, shared passages and short texts."""
     hot, drifting, passage = prose("hot", 150), prose("chain", 400).split(), prose("passage", 80)
     made = [edited(hot, seed, seed % 9) for seed in range(100)]
     made += [" ".join(drifting[start : start + 100]) for start in range(0, 300, 8)]

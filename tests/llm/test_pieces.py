@@ -13,7 +13,9 @@ from tickspark.llm.lattice import Vocabulary
 from tickspark.llm.pieces import DEFAULT_MODEL, decode, encode, load_vocabulary, segmentations
 
 # A made-up vocabulary with ties, a piece that spans a space, and one whose first character is no piece.
-PIECES = {" ": -2, "a": -3, "b": -3, " a": -4, "ab": -6, "ba": -4.5, "aa": -5, "aba": -7.25, "b a": -6, "é": -4, "üa": -5}
+PIECES = {
+    " ": -2, "a": -3, "b": -3, " a": -4, "ab": -6, "ba": -4.5, "aa": -5, "aba": -7.25, "b a": -6, "é": -4, "üa": -5
+}
 FALLBACK = -20
 SMALL = Vocabulary(
     spellings=[*(bytes([byte]) for byte in range(256)), *(piece.encode() for piece in PIECES)],
@@ -26,7 +28,9 @@ SMALL = Vocabulary(
 def all_segmentations(text: str) -> dict[tuple, float]:
     if not text:
         return {(): 0}
-    starts = [((256 + n,), score, len(piece)) for n, (piece, score) in enumerate(PIECES.items()) if text.startswith(piece)]
+    starts = [
+        ((256 + n,), score, len(piece)) for n, (piece, score) in enumerate(PIECES.items()) if text.startswith(piece)
+    ]
     if text[0] not in PIECES:
         starts.append((tuple(text[0].encode()), FALLBACK * len(text[0].encode()), 1))
     return {ids + rest: score + more for ids, score, n in starts for rest, more in all_segmentations(text[n:]).items()}
@@ -51,7 +55,9 @@ def vocabulary():
 
 def test_every_segmentation_of_odd_texts_decodes_to_its_text(spark, vocabulary):
     encoded = encode(odd_documents(spark), vocabulary)
-    assert tuples(encoded, "doc_id", "restored") == in_order((row[0], None if row[1] is None else True) for row in ODD_ROWS)
+    assert tuples(encoded, "doc_id", "restored") == in_order(
+        (row[0], None if row[1] is None else True) for row in ODD_ROWS
+    )
     assert tuples(decode(encoded, vocabulary)) == in_order(row[:2] for row in ODD_ROWS)
     assert set(tuples(decode(segmentations(encoded), vocabulary))) == {row[:2] for row in ODD_ROWS[1:]}
     assert encode(no_documents(spark), vocabulary).count() == 0
@@ -66,5 +72,7 @@ def test_the_sentencepiece_library_reads_the_ids_and_needs_no_fewer(spark, vocab
 
 
 def test_ids_that_spell_nothing_are_skipped(spark):
-    rows = spark.createDataFrame([(0, [256, 257, None, -1, 10**6, 258]), (1, [0xC3]), (2, [])], "doc_id long, ids array<int>")
+    rows = spark.createDataFrame(
+        [(0, [256, 257, None, -1, 10**6, 258]), (1, [0xC3]), (2, [])], "doc_id long, ids array<int>"
+    )
     assert tuples(decode(rows, SMALL)) == [(0, "ab"), (1, "�"), (2, "")]

@@ -58,7 +58,9 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
 
 
 def test_digests_describe_the_texts(spark, folder):
-    texts = {n: (text or "").encode() for n, text in tuples(plans.read_table(spark, folder, "documents"), "doc_id", "text")}
+    texts = {
+        n: (text or "").encode() for n, text in tuples(plans.read_table(spark, folder, "documents"), "doc_id", "text")
+    }
     shards = tuples(plans.document_shards(spark, folder), "doc_id", "size", "text_crc32", "law", "grown_shard")
     assert shards == [(n, len(data) + 8, zlib.crc32(data), "bytes", None) for n, data in texts.items()]
     passages = tuples(plans.repeated_passages(spark, folder))
@@ -67,7 +69,9 @@ def test_digests_describe_the_texts(spark, folder):
 
 
 def test_held_out_languages_of_the_sample_corpus(spark, sample_dir):
-    judged = plans.predicted_languages(spark, sample_dir).join(plans.read_table(spark, sample_dir, "documents"), "doc_id")
+    judged = plans.predicted_languages(spark, sample_dir).join(
+        plans.read_table(spark, sample_dir, "documents"), "doc_id"
+    )
     rows = tuples(judged, "doc_id", "held_out", "lang_pred", "lang")
     assert all(held_out == (zlib.crc32(str(n).encode()) % 3 == 1) for n, held_out, *_ in rows)
     right = [predicted == lang for _, held_out, predicted, lang in rows if held_out]

@@ -53,5 +53,7 @@ def test_unusable_vectors_link_with_nothing(spark):
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e30, 2e30]), (21, [1.0, 2.0, 0.0]), (22, [-1.0, -2.0])]
     vectors = with_clashes(spark.createDataFrame([*enumerate(unusable), *usable], SCHEMA))
     alone = [(n, 0, n, True) for n in (*range(12), 21, 22)]
-    assert tuples(CrossPolytope().groups(vectors)) == [(None, 2, 20, False), *alone[:12], *[(20, 2, 20, True)] * 2, *alone[12:]]
+    assert tuples(CrossPolytope().groups(vectors)) == [
+        (None, 2, 20, False), *alone[:12], *[(20, 2, 20, True)] * 2, *alone[12:]
+    ]
     assert CrossPolytope().groups(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -40,7 +40,9 @@ def test_a_second_reply_branches_off_with_its_context(linked):
         1: [1, 3, 4], 2: [2, 7], 5: [5], 8: [8]
     }
     assert [first for first, row in found.items() if row.context] == [5]
-    assert found[5].chat == f"<|im_start|>user\n{THREAD[0][2]}<|im_end|>\n<|im_start|>assistant\nGently.\nWelcome.<|im_end|>\n"
+    assert found[5].chat == (
+        f"<|im_start|>user\n{THREAD[0][2]}<|im_end|>\n<|im_start|>assistant\nGently.\nWelcome.<|im_end|>\n"
+    )
     assert found[2].chat.count("<|im_end|>") == 2
 
 

@@ -58,7 +58,8 @@ def gram_profiles(texts: pa.Array, feature_bits: int) -> np.ndarray:
         for ahead in range(_LONGEST_GRAM):
             grams, blank = grams[: len(symbols) - ahead] << 8 | symbols[ahead:], blank << 8 | 0x20
             counted = ((grams != blank) & (row[: len(grams)] == row[ahead:]))[:_BYTES_AT_ONCE]
-            cells = (grams * np.uint32(0x9E3779B1) >> 32 - feature_bits).astype(np.int32) + (row[: len(grams)] << feature_bits)
+            features = (grams * np.uint32(0x9E3779B1) >> 32 - feature_bits).astype(np.int32)
+            cells = features + (row[: len(grams)] << feature_bits)
             counts += np.bincount(cells[:_BYTES_AT_ONCE][counted], minlength=len(counts))
     counts = counts.reshape(len(texts), -1).astype(np.float32)
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
@@ -76,15 +77,19 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, sample_rows: int = 3000, feature_bits: int = 12, steps: int = 150) -> LanguageModel:
-        """Learn from ``text`` and ``lang``. Only the profiles of a sample of about ``sample_rows`` texts are collected."""
+        """Learn from ``text`` and ``lang``. Only the profiles of about ``sample_rows`` texts are collected."""
         usable = docs.select("text", F.col("lang").cast("string")).where(F.col("lang").isNotNull() & _has_letter())
-        sample = bounded_sample(usable, "lang", sample_rows).select("lang", "draw", text_bytes(F.col("text")).alias("data"))
-        profiled = sample.mapInArrow(partial(_profile, feature_bits=feature_bits), "lang string, draw double, profile array<float>")
+        data = text_bytes(F.col("text")).alias("data")
+        sample = bounded_sample(usable, "lang", sample_rows).select("lang", "draw", data)
+        profiled = sample.mapInArrow(
+            partial(_profile, feature_bits=feature_bits), "lang string, draw double, profile array<float>"
+        )
         table = profiled.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
         languages, truth = np.unique(np.array(table["lang"].to_pylist(), object), return_inverse=True)
         code = codewords(len(languages))
         if len(languages) < 2:
-            return cls(tuple(languages), code, Logistic(np.zeros((2**feature_bits, 0)), np.zeros(0)), code, feature_bits)
+            no_bits = Logistic(np.zeros((2**feature_bits, 0)), np.zeros(0))
+            return cls(tuple(languages), code, no_bits, code, feature_bits)
         features = matrix(table["profile"].combine_chunks())
         bits = Logistic.fit(features, code[truth] > 0, penalty=1e-5, steps=steps)
         right = bits.margins(features) * code[truth] > 0
@@ -92,14 +97,14 @@ class LanguageModel:
         return cls(tuple(languages), code, bits, accuracy / accuracy.sum(axis=1, keepdims=True), feature_bits)
 
     def predict(self, docs: DataFrame, min_lead: float = 0.5) -> DataFrame:
-        """Per row: doc_id, lang_pred, its ``score`` from 0 to 1, and ``ambiguous`` if it leads by less than ``min_lead``."""
+        """Per row: doc_id, lang_pred, a ``score`` from 0 to 1, and ``ambiguous`` if it leads by under ``min_lead``."""
         texts = docs.select("doc_id", _has_letter().alias("readable"), text_bytes(F.col("text")).alias("data"))
         schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double, lead double"
         predicted = texts.mapInArrow(self._predict, schema)
         return predicted.select("doc_id", "lang_pred", "score", (F.col("lead") < min_lead).alias("ambiguous"))
 
     def shares(self, margins: np.ndarray) -> np.ndarray:
-        """Per row of bit margins, a share for each language that falls with the weighted logistic loss of its codeword."""
+        """Per row of bit margins, each language's share, which falls with its codeword's weighted logistic loss."""
         distances = np.logaddexp(0, -margins) @ (self.trust * (self.code > 0)).T
         distances += np.logaddexp(0, margins) @ (self.trust * (self.code < 0)).T
         closeness = np.exp((distances.min(axis=1, keepdims=True) - distances) * self.code.shape[1] / 2)
@@ -127,4 +132,5 @@ def _profile_batches(batches: Iterator[pa.RecordBatch], feature_bits: int) -> It
 
 def _profile(batches: Iterator[pa.RecordBatch], feature_bits: int) -> Iterator[pa.RecordBatch]:
     for batch in _profile_batches(batches, feature_bits):
-        yield batch.select(["lang", "draw"]).append_column("profile", list_array(gram_profiles(batch["data"], feature_bits)))
+        profiles = list_array(gram_profiles(batch["data"], feature_bits))
+        yield batch.select(["lang", "draw"]).append_column("profile", profiles)

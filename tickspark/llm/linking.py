@@ -47,7 +47,7 @@ def components(links: DataFrame, work: Workspace, links_per_task: int = 500_000)
 
 
 def with_component_ids(rows: DataFrame, id_column: str) -> DataFrame:
-    """For a table with a ``root`` per row: add the smallest id of each root's rows, and ``kept`` for the row that has it."""
+    """For a table with a ``root`` per row: add the smallest id of each root's rows, and ``kept`` where a row has it."""
     smallest = saved(rows.groupBy("root").agg(F.min(id_column).alias("component_id")))
     return rows.join(smallest, "root").withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id")))
 

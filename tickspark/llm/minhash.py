@@ -29,7 +29,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.llm.batches import ascii_lower, flat_bytes, list_array, scrambled, small_batches, whole_groups, word_hashes
+from tickspark.llm.batches import (
+    ascii_lower,
+    flat_bytes,
+    list_array,
+    scrambled,
+    small_batches,
+    whole_groups,
+    word_hashes,
+)
 from tickspark.llm.columns import document_key, text_bytes
 from tickspark.llm.linking import LINK_SCHEMA, components, smallest_reachable, with_component_ids
 from tickspark.llm.scratch import Workspace, saved
@@ -76,7 +84,9 @@ class CirculantMinHash:
         with Workspace(docs.sparkSession) as work:
             signed = work.table(texts.mapInArrow(self._sign, schema).withColumn("row", F.monotonically_increasing_id()))
             one_of_each = [F.first(name).alias(name) for name in ("key", "n_shingles", "buckets")]
-            sets = work.table(signed.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), *one_of_each))
+            sets = work.table(
+                signed.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), *one_of_each)
+            )
             roots = components(self._links(sets, texts, work), work)
             labels = sets.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
             rows = signed.join(labels, "digest", "left")
@@ -102,7 +112,9 @@ class CirculantMinHash:
         loads = homes.groupBy("home").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("load")).where("n > 1")
         n_blocks = self._n_blocks(F.col("n"), F.col("load"))
         blocks = F.array_distinct(F.array(*(F.pmod(F.xxhash64("node", F.lit(draw)), n_blocks) for draw in range(2))))
-        return homes.join(work.table(loads), "home").select("node", "home", F.explode(blocks).alias("left"), F.lit(0).alias("right"))
+        return homes.join(work.table(loads), "home").select(
+            "node", "home", F.explode(blocks).alias("left"), F.lit(0).alias("right")
+        )
 
     def _open_tiles(self, members: DataFrame, work: Workspace) -> DataFrame:
         """Blocks of a bucket's largest part come after its other blocks, and meet only those."""
@@ -124,9 +136,14 @@ class CirculantMinHash:
         in_main, draw, outer = F.col("root") == F.col("main_root"), F.xxhash64("node"), F.col("outer")
         block = F.when(in_main, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer))
         partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + F.col("inner")) - 1)
-        met = members.join(work.table(undecided), "bucket").select("node", "bucket", block.alias("own"), F.explode(partners).alias("met"))
+        met = members.join(work.table(undecided), "bucket").select(
+            "node", "bucket", block.alias("own"), F.explode(partners).alias("met")
+        )
         return met.where("own != met").select(
-            "node", F.col("bucket").alias("home"), F.least("own", "met").alias("left"), F.greatest("own", "met").alias("right")
+            "node",
+            F.col("bucket").alias("home"),
+            F.least("own", "met").alias("left"),
+            F.greatest("own", "met").alias("right"),
         )
 
     def _verified(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:

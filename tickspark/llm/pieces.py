@@ -53,7 +53,10 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     scores = {piece: model.get_score(piece) for piece in ordinary}
     if all(score.is_integer() for score in scores.values()):
         harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
-        scores = {piece: -math.log(rank * harmonic) for rank, piece in enumerate(sorted(scores, key=scores.get, reverse=True), 1)}
+        scores = {
+            piece: -math.log(rank * harmonic)
+            for rank, piece in enumerate(sorted(scores, key=scores.get, reverse=True), 1)
+        }
     byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
     spellings = {piece: model.id_to_piece(piece).replace(_SPACE_MARK, " ").encode() for piece in ordinary}
     spellings |= {piece: bytes([byte]) for byte, piece in enumerate(byte_ids)} | {model.unk_id(): "�".encode()}
@@ -74,13 +77,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFram
     ``start`` to ``stop``; :func:`segmentations` spells them out. ``restored`` says that the ids decode to the text.
     """
     prefix = F.when(F.col("text") != "", F.lit(b" " * vocabulary.leading_space)).otherwise(F.lit(b""))
-    texts = docs.select("doc_id", F.col("text").isNull().alias("missing"), F.concat(prefix, text_bytes(F.col("text"))).alias("data"))
+    texts = docs.select(
+        "doc_id", F.col("text").isNull().alias("missing"), F.concat(prefix, text_bytes(F.col("text"))).alias("data")
+    )
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, missing boolean, ids array<int>, score double,"
         " alternatives array<struct<score double, start int, stop int, ids array<int>>>, restored boolean"
     )
     encoded = texts.mapInArrow(partial(_encode, vocabulary=vocabulary, n_best=n_best), schema)
-    return encoded.select("doc_id", *(F.when(~F.col("missing"), F.col(name)).alias(name) for name in encoded.columns[2:]))
+    return encoded.select(
+        "doc_id", *(F.when(~F.col("missing"), F.col(name)).alias(name) for name in encoded.columns[2:])
+    )
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
@@ -179,7 +186,8 @@ def _alternatives(
             replacement = list(path[changed[0]])
             for before, unit in itertools.pairwise(changed):
                 replacement += ids[stops[before] : starts[unit]].tolist() + path[unit]
-            found.append({"score": total - shortfall, "start": starts[changed[0]], "stop": stops[changed[-1]], "ids": replacement})
+            start, stop = starts[changed[0]], stops[changed[-1]]
+            found.append({"score": total - shortfall, "start": start, "stop": stop, "ids": replacement})
             if len(found) == n_best - 1:
                 break
     return found

@@ -46,8 +46,9 @@ def hadamard(values: np.ndarray) -> np.ndarray:
 class CrossPolytope:
     """Links vectors whose cosine, in double precision, is ``min_cosine`` or more.
 
-    With the defaults, all but about one in 10,000 pairs of 64 dimensions at a cosine of exactly 0.95 are found. Every further
-    hash per table makes buckets about twice the dimension times smaller, and needs more tables for the same recall.
+    With the defaults, all but about one in 10,000 pairs of 64 dimensions at a cosine of exactly 0.95 are found.
+    Every further hash per table makes buckets about twice the dimension times smaller, and needs more tables for
+    the same recall.
     """
 
     min_cosine: float = 0.95
@@ -60,12 +61,18 @@ class CrossPolytope:
     def groups(self, vectors: DataFrame) -> DataFrame:
         """Per row of vec_id and embedding: vec_id, n_links, component_id (the smallest id reachable) and kept."""
         given = vectors.select("vec_id", F.col("embedding").cast("array<double>"))
-        schema = f"vec_id {given.schema[0].dataType.simpleString()}, digest binary, unit array<double>, buckets array<long>"
+        id_type = given.schema["vec_id"].dataType.simpleString()
+        schema = f"vec_id {id_type}, digest binary, unit array<double>, buckets array<long>"
         with Workspace(vectors.sparkSession) as work:
             hashed = work.table(given.mapInArrow(self._hash, schema).withColumn("row", F.monotonically_increasing_id()))
-            one_of_each = [F.min("row").alias("node"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("unit", "buckets"))]
+            one_of_each = [
+                F.min("row").alias("node"),
+                F.count("*").alias("copies"),
+                *(F.first(c).alias(c) for c in ("unit", "buckets")),
+            ]
             distinct = work.table(hashed.where("digest IS NOT NULL").groupBy("digest").agg(*one_of_each))
-            filled = self._tiles(distinct, work).join(distinct.drop("digest"), "node").repartition(*_TILE).sortWithinPartitions(*_TILE)
+            filled = self._tiles(distinct, work).join(distinct.drop("digest"), "node")
+            filled = filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
             found = work.table(filled.mapInArrow(self._verify, "node long, other long, n_links long"))
             roots = components(found.where("node != other"), work)
             links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -101,7 +108,8 @@ class CrossPolytope:
         swaps = np.array(list(itertools.product([False, True], repeat=self.hashes_per_table)))[:, :, None]
         costs = (swaps * np.square(heights[0] - heights[1]).reshape(by_table)).sum(axis=2)
         cheapest = costs.argsort(axis=1, kind="stable")[:, : self.probes]
-        return np.take_along_axis(np.where(swaps, second, nearest).sum(axis=2), cheapest, 1).transpose(2, 0, 1).view(np.int64)
+        probed = np.take_along_axis(np.where(swaps, second, nearest).sum(axis=2), cheapest, 1)
+        return probed.transpose(2, 0, 1).view(np.int64)
 
     def _tiles(self, distinct: DataFrame, work: Workspace) -> DataFrame:
         """Only ids are shuffled to find the buckets in which a visitor comes before some resident.
@@ -110,7 +118,10 @@ class CrossPolytope:
         """
         per_table = min(self.probes, 2**self.hashes_per_table)
         visits = distinct.select("node", F.posexplode("buckets").alias("place", "bucket")).select(
-            "node", "bucket", (F.col("place") / per_table).cast("int").alias("table"), (F.col("place") % per_table == 0).alias("resides")
+            "node",
+            "bucket",
+            (F.col("place") / per_table).cast("int").alias("table"),
+            (F.col("place") % per_table == 0).alias("resides"),
         )
         sizes = visits.groupBy("table", "bucket").agg(
             F.ceil(F.count("*") / self.block_vectors).alias("visitor_blocks"),
@@ -120,12 +131,16 @@ class CrossPolytope:
         )
         shared = work.table(sizes.where("first_visitor < last_resident"))
         useful = visits.join(shared, ["table", "bucket"]).where("node <= last_resident")
-        as_visitor, as_resident = (F.pmod(F.xxhash64("node"), blocks) for blocks in ("visitor_blocks", "resident_blocks"))
+        as_visitor, as_resident = (
+            F.pmod(F.xxhash64("node"), blocks) for blocks in ("visitor_blocks", "resident_blocks")
+        )
 
         def seat(visitor_block: Column, resident_block: Column) -> Column:
             return F.struct(visitor_block.alias("visitor_block"), resident_block.alias("resident_block"))
 
-        visiting = F.transform(F.sequence(F.lit(0), F.col("resident_blocks") - 1), lambda block: seat(as_visitor, block))
+        visiting = F.transform(
+            F.sequence(F.lit(0), F.col("resident_blocks") - 1), lambda block: seat(as_visitor, block)
+        )
         hosting = F.transform(F.sequence(F.lit(0), F.col("visitor_blocks") - 1), lambda block: seat(block, as_resident))
         seats = F.when(F.col("resides"), F.array_union(visiting, hosting)).otherwise(visiting)
         return useful.withColumn("seat", F.explode(seats)).select(
@@ -143,7 +158,8 @@ class CrossPolytope:
             linkable = np.zeros(batch.num_rows, bool)
             for length in np.unique(lengths[lengths > 0]).tolist():
                 rows = np.flatnonzero(lengths == length)
-                for part in np.array_split(rows, min(len(rows), 1 + len(rows) * length * self.tables // _VALUES_AT_ONCE)):
+                n_parts = 1 + len(rows) * length * self.tables // _VALUES_AT_ONCE
+                for part in np.array_split(rows, min(len(rows), n_parts)):
                     values = batch["embedding"].take(part).flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
                     peak = np.abs(values).max(axis=1, keepdims=True)
                     linkable[part] = sound = (np.isfinite(peak) & (peak > 0)).ravel()
@@ -160,7 +176,9 @@ class CrossPolytope:
                         )
             alone = batch["vec_id"].filter(~linkable)
             blanks = {"digest": pa.binary(), "unit": pa.list_(pa.float64()), "buckets": pa.list_(pa.int64())}
-            yield pa.record_batch({"vec_id": alone, **{name: pa.nulls(len(alone), kind) for name, kind in blanks.items()}})
+            yield pa.record_batch(
+                {"vec_id": alone, **{name: pa.nulls(len(alone), kind) for name, kind in blanks.items()}}
+            )
 
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, _TILE):
@@ -173,7 +191,8 @@ class CrossPolytope:
                 tile = slice(start, stop)
                 units = values[bounds[start] : bounds[stop]].reshape(stop - start, -1)
                 left, right = visits[tile].nonzero()[0], hosts[tile].nonzero()[0]
-                close = (units[left] @ units[right].T >= self.min_cosine) & (nodes[tile][left, None] < nodes[tile][right])
+                close = units[left] @ units[right].T >= self.min_cosine
+                close &= nodes[tile][left, None] < nodes[tile][right]
                 left, right = (side[index] for side, index in zip((left, right), close.nonzero()))
                 for table in range(tables[start]):
                     if len(left):

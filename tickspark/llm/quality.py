@@ -94,7 +94,8 @@ def calibrate(
         error_level = (1 - confidence) / (histogram.select("stratum").distinct().count() + 1)
         fewest = math.log(error_level) / math.log1p(-max_false_rejection)
         pooled = F.sum("good").over(Window.partitionBy("stratum")) < fewest
-        strata = histogram.withColumn("pooled", pooled).withColumn("stratum", F.when(~F.col("pooled"), F.col("stratum")))
+        own_stratum = F.when(~F.col("pooled"), F.col("stratum"))
+        strata = histogram.withColumn("pooled", pooled).withColumn("stratum", own_stratum)
         return saved(_cutoffs(strata, max_false_rejection, error_level))
 
 
@@ -205,7 +206,9 @@ def _cutoffs(histogram: DataFrame, rate: float, error_level: float) -> DataFrame
         .withColumn("gain", F.when(F.col("lost") <= F.col("allowed_rejections"), F.col("caught") - F.col("lost")))
         .withColumn("best", F.max("gain").over(Window.partitionBy("pooled", "stratum")))
     )
-    winners = F.sort_array(F.collect_list(F.when((F.col("gain") == F.col("best")) & (F.col("best") > 0), F.col("candidate"))))
+    winners = F.sort_array(
+        F.collect_list(F.when((F.col("gain") == F.col("best")) & (F.col("best") > 0), F.col("candidate")))
+    )
     return outcomes.groupBy("pooled", "stratum", "n_good", "allowed_rejections").agg(
         F.get(winners, F.shiftright(F.size(winners), 1)).alias("cutoff_level")
     )

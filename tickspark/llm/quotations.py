@@ -33,7 +33,8 @@ def link_replies(messages: DataFrame, ids_per_cell: int = 512) -> DataFrame:
     content = F.struct(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("role", F.lit("unknown")).alias("role"))
     single = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min(content).alias("content"))
     lines = single.select("message_id", "content.role", _lines(F.col("content.text")).alias("lines"))
-    parsed = saved(lines.select("message_id", "role", _own_text(F.col("lines")).alias("text"), _passages(F.col("lines")).alias("passages")))
+    parts = {"text": _own_text(F.col("lines")), "passages": _passages(F.col("lines"))}
+    parsed = saved(lines.withColumns(parts).drop("lines"))
     passages = parsed.select("message_id", F.inline("passages"))
     votes = (
         _with_origin(passages, ids_per_cell)
@@ -44,7 +45,11 @@ def link_replies(messages: DataFrame, ids_per_cell: int = 512) -> DataFrame:
     best = F.max(F.struct((-F.col("level")).alias("shallowness"), "weight", "origin"))
     parents = votes.groupBy("message_id").agg(best.alias("best"))
     return parsed.join(parents, "message_id", "left").select(
-        "message_id", "role", "text", F.col("best.origin").alias("parent_id"), (-F.col("best.shallowness")).alias("quote_level")
+        "message_id",
+        "role",
+        "text",
+        F.col("best.origin").alias("parent_id"),
+        (-F.col("best.shallowness")).alias("quote_level"),
     )
 
 
@@ -60,7 +65,11 @@ def build_conversations(linked: DataFrame, turns_per_part: int = 256) -> DataFra
     parts = (
         linked.join(_places(linked), "message_id")
         .groupBy("conversation_id", div(F.col("turn"), turns_per_part).alias("part"))
-        .agg(F.sort_array(F.collect_list(turn)).alias("messages"), F.min("parent_id").alias("answers"), F.min("message_id").alias("opening"))
+        .agg(
+            F.sort_array(F.collect_list(turn)).alias("messages"),
+            F.min("parent_id").alias("answers"),
+            F.min("message_id").alias("opening"),
+        )
         .withColumn("answers", F.when(F.col("answers") < F.col("opening"), F.col("answers")))
     )
     answered = linked.select(F.col("message_id").alias("answers"), turn.alias("context"))
@@ -68,12 +77,16 @@ def build_conversations(linked: DataFrame, turns_per_part: int = 256) -> DataFra
     whole = continued.unionByName(parts.where("answers IS NULL"), allowMissingColumns=True)
     spoken = F.array_compact(F.array_prepend("messages", F.col("context")))
     chat = F.concat_ws("", F.transform(spoken, _rendered))
-    return whole.select("conversation_id", "part", F.size("messages").alias("n_turns"), "context", "messages", chat.alias("chat"))
+    return whole.select(
+        "conversation_id", "part", F.size("messages").alias("n_turns"), "context", "messages", chat.alias("chat")
+    )
 
 
 def _rendered(turn: Column) -> Column:
     """Markers inside a message are broken up, so that no text can pose as another speaker."""
-    content = F.regexp_replace(F.concat(turn["role"], F.lit("\n"), turn["text"]), r"<\|(im_start|im_end)\|>", "< |$1| >")
+    content = F.regexp_replace(
+        F.concat(turn["role"], F.lit("\n"), turn["text"]), r"<\|(im_start|im_end)\|>", "< |$1| >"
+    )
     return F.concat(F.lit(_TURN_START), content, F.lit(_TURN_END + "\n"))
 
 
@@ -114,7 +127,9 @@ def _passages(lines: Column) -> Column:
             own = F.slice(lines, start + 1, F.coalesce(F.get(starts, n + 1), F.size(lines)) - start)
             plain = F.concat_ws(" ", words(F.lower(F.concat_ws(" ", own["content"]))))
             level = F.get(lines, start)["level"].alias("level")
-            return bind(plain, lambda text: F.struct(level, F.unhex(F.md5(text)).alias("hash"), F.length(text).alias("length")))
+            return bind(
+                plain, lambda text: F.struct(level, F.unhex(F.md5(text)).alias("hash"), F.length(text).alias("length"))
+            )
 
         return F.transform(starts, passage)
 

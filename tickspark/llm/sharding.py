@@ -97,11 +97,15 @@ def _balanced_ranges(keys: DataFrame, n_ranges: int, samples_per_range: int) ->
     for attempt in itertools.count(1):
         placed = keys.withColumn("range", _range_of(F.col("key"), splitters))
         weighed = placed.groupBy("range").agg(F.sum("size"), F.count("*"), F.min("key"), F.max("key"))
-        ranges = sorted(_Range(n, size, rows, tuple(low), tuple(high)) for n, size, rows, low, high in weighed.collect())
+        ranges = sorted(
+            _Range(n, size, rows, tuple(low), tuple(high)) for n, size, rows, low, high in weighed.collect()
+        )
         overfull = [each for each in ranges if each.size > _OVERFULL * share and each.lowest != each.highest]
         if not overfull:
             return splitters, ranges
-        crowded = placed.where(F.array_contains(constant([each.number for each in overfull], "array<int>"), F.col("range")))
+        crowded = placed.where(
+            F.array_contains(constant([each.number for each in overfull], "array<int>"), F.col("range"))
+        )
         finer = _quantile_keys(crowded, share, samples_per_range, seed=attempt)
         # Cutting off each range's highest key makes progress certain, whatever the sample holds.
         splitters = sorted({*splitters, *finer, *(each.highest for each in overfull)})

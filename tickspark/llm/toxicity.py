@@ -40,8 +40,9 @@ _PRIOR_TEXTS = 3
 def with_categories(labelled: DataFrame, seed_terms: Mapping[str, Sequence[str]] = SEED_TERMS) -> DataFrame:
     """Where annotators gave only ``toxic``: add a 0 or 1 per kind, set if a toxic text holds one of its terms."""
     tokens = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
+    toxic = F.col("toxic")
     kinds = {
-        name: F.when(F.col("toxic") > 0, F.arrays_overlap(tokens, F.lit(list(terms))).cast("int")).otherwise(F.col("toxic"))
+        name: F.when(toxic > 0, F.arrays_overlap(tokens, F.lit(list(terms))).cast("int")).otherwise(toxic)
         for name, terms in seed_terms.items()
     }
     return labelled.withColumns(kinds)
@@ -94,7 +95,9 @@ class ToxicityChain:
     def predict(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Per row: doc_id, and for each category whether it applies and its probability ``p_<category>``."""
         texts = docs.select("doc_id", _lower_bytes().alias("data"))
-        scored = texts.mapInArrow(self._predict, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, p array<double>")
+        scored = texts.mapInArrow(
+            self._predict, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, p array<double>"
+        )
         last_first = list(enumerate(self.categories))[::-1]
         return scored.select(
             "doc_id",
@@ -150,12 +153,15 @@ def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _telling_words(sample: DataFrame, n_words: int) -> np.ndarray:
     """The words that are most over-represented in some category. Both rates get a few texts added, against chance."""
     partial_counts = sample.mapInArrow(_word_presence, "word long, category int, texts long, marked long")
-    counts = partial_counts.groupBy("word", "category").agg(F.sum("texts").alias("texts"), F.sum("marked").alias("marked"))
+    counts = partial_counts.groupBy("word", "category").agg(
+        F.sum("texts").alias("texts"), F.sum("marked").alias("marked")
+    )
     totals = sample.select(F.posexplode("marks").alias("category", "mark")).groupBy("category")
     totals = totals.agg(F.try_divide(F.sum("mark"), F.sum(1 - F.col("mark"))).alias("odds"))
     expected = (F.col("texts") - F.col("marked")) * F.col("odds")
     lift = (F.col("marked") + _PRIOR_TEXTS) / (expected + _PRIOR_TEXTS)
-    ranked = counts.where("marked > 1").join(F.broadcast(totals), "category").groupBy("word").agg(F.max(lift).alias("lift"))
+    with_odds = counts.where("marked > 1").join(F.broadcast(totals), "category")
+    ranked = with_odds.groupBy("word").agg(F.max(lift).alias("lift"))
     best = ranked.where("lift > 1").orderBy(F.desc("lift"), "word").limit(n_words)
     return np.sort(np.array([row.word for row in best.collect()], np.int64))
 
@@ -169,7 +175,9 @@ def _word_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         texts = np.bincount(word, minlength=len(words))
         for category, marks in enumerate(matrix(batch["marks"]).T):
             marked = np.bincount(word[marks[row] > 0], minlength=len(words))
-            yield pa.record_batch({"word": words, "category": np.full(len(words), category, np.int32), "texts": texts, "marked": marked})
+            yield pa.record_batch(
+                {"word": words, "category": np.full(len(words), category, np.int32), "texts": texts, "marked": marked}
+            )
 
 
 def _with_features(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
