@@ -28,6 +28,13 @@ def test_induced_sorting_orders_suffixes_and_finds_their_common_prefixes(part, c
     assert common.tolist() == [len(os.path.commonprefix([text[at:], text[by:]])) for at, by in enumerate(neighbour)]
 
 
+@pytest.mark.parametrize("text", [prose("long", 1_500) * 2, "ab" * 4_000, "a" * 5_000], ids=["prose", "pair", "run"])
+def test_long_texts_are_sorted_alike_in_blocks_and_in_turn(text):
+    data = text.encode()
+    order = suffix_array(np.frombuffer(data, np.uint8))
+    assert order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])
+
+
 def brute_force(texts: list[str | None], window: int) -> list[tuple]:
     encoded = [(text or "").encode() for text in texts]
     seen = Counter(data[at : at + window] for data in encoded for at in range(len(data) - window + 1))

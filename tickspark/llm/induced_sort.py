@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 
 _PENDING = -1
-_LOOK_AHEAD = 256
+# A scan takes blocks of suffixes at once, but below the shortest NumPy's overhead outweighs a plain loop.
+_SHORTEST_BLOCK, _LONGEST_BLOCK = 96, 2**15
+_LOOK_AHEAD = 1024
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -52,7 +54,7 @@ def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
 
 
 def _substring_names(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Number the leftmost-smaller substrings by their sorted ``order``, equal ones alike, and list them in text order."""
+    """Number the leftmost-smaller substrings by their sorted ``order``, equal ones alike. Listed in text order."""
     starts, lengths = leftmost[order], np.diff(leftmost, append=len(text) - 1)[order]
     same = lengths[1:] == lengths[:-1]
     open_pairs, offset = np.flatnonzero(same), 0
@@ -79,7 +81,7 @@ class _Inducer:
         self.smaller_before = np.append(np.int32(-1), np.where(smaller, text, -1)[:-1])
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
-        """Put the sorted seeds at their buckets' ends, induce the larger suffixes forwards and the smaller backwards."""
+        """Put the sorted seeds at their buckets' ends, induce larger suffixes forwards and smaller ones backwards."""
         n, symbols = len(self.text), self.text[seeds]
         # Suffix 0 has nothing before it, so it can stand in for slots that the forward scan must pass over.
         order = np.where(self.holds_smaller, np.int32(0), np.int32(_PENDING))
@@ -92,22 +94,35 @@ class _Inducer:
 
 
 def _scan(order: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray) -> None:
-    """Append each suffix's predecessor to its bucket. All suffixes up to the next pending slot are taken at once."""
-    done, reach = 0, _LOOK_AHEAD
+    """Append each suffix's predecessor to its bucket. All suffixes up to the next pending slot are known already."""
+    done, known, views = 0, 0, [memoryview(each) for each in (order, symbol_before, heads)]
     while done < len(order):
-        block = order[done : done + reach]
-        first_lowest = (block == _PENDING).argmax()
-        if block[first_lowest] == _PENDING:
-            block = block[:first_lowest]
-        done, reach = done + len(block), 2 * len(block) + _LOOK_AHEAD
-        symbols = symbol_before.take(block)
-        inducing = (symbols >= 0).nonzero()[0]
-        if len(inducing):
-            keyed = symbols.take(inducing).astype(np.int64) << 32 | inducing
-            keyed.sort()
-            symbols, count = keyed >> 32, np.arange(len(keyed))
-            run_start = count.copy()
-            run_start[1:] *= symbols[1:] != symbols[:-1]
-            slots = heads.take(symbols) + count - np.maximum.accumulate(run_start)
-            order[slots] = block.take(keyed & 0xFFFFFFFF) - 1
-            heads[symbols] = slots + 1
+        block = order[done : done + min(2 * known + _LOOK_AHEAD, _LONGEST_BLOCK)]
+        first_pending = int((block == _PENDING).argmax())
+        known = first_pending if block[first_pending] == _PENDING else len(block)
+        if known < _SHORTEST_BLOCK:
+            _induce_in_turn(views[0][done : done + _SHORTEST_BLOCK], *views)
+        else:
+            _induce_at_once(block[:known], order, symbol_before, heads)
+        done += max(known, _SHORTEST_BLOCK)
+
+
+def _induce_in_turn(block: memoryview, order: memoryview, symbol_before: memoryview, heads: memoryview) -> None:
+    """The block is a view of the order, so its pending slots are filled by the time the loop reaches them."""
+    for suffix in block:
+        if (symbol := symbol_before[suffix]) >= 0:
+            order[heads[symbol]] = suffix - 1
+            heads[symbol] += 1
+
+
+def _induce_at_once(block: np.ndarray, order: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray) -> None:
+    symbols = symbol_before.take(block)
+    inducing = (symbols >= 0).nonzero()[0]
+    keyed = symbols.take(inducing).astype(np.int64) << 32 | inducing
+    keyed.sort()
+    symbols, count = keyed >> 32, np.arange(len(keyed))
+    run_start = count.copy()
+    run_start[1:] *= symbols[1:] != symbols[:-1]
+    slots = heads.take(symbols) + count - np.maximum.accumulate(run_start)
+    order[slots] = block.take(keyed & 0xFFFFFFFF) - 1
+    heads[symbols] = slots + 1

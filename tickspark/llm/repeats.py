@@ -71,7 +71,8 @@ class RepeatRemover:
         """For texts with a ``key``: the runs from ``start`` to ``stop`` at which a repeated window begins."""
         places = self._shared_stretches(texts, anchor_lengths[0], work)
         one_of_each = [F.first(name).alias(name) for name in ("anchor", "length", "data")]
-        stretches = work.table(places.groupBy(F.col("digest").alias("key")).agg(F.count("*").alias("copies"), *one_of_each))
+        by_content = places.groupBy(F.col("digest").alias("key"))
+        stretches = work.table(by_content.agg(F.count("*").alias("copies"), *one_of_each))
         loads = stretches.groupBy("anchor").agg(F.sum("length").alias("load"))
         limit = self.shard_bytes if len(anchor_lengths) > 1 else math.inf
         crowded = work.table(loads.where(F.col("load") > limit).select("anchor"))
@@ -86,9 +87,10 @@ class RepeatRemover:
         return found.select("key", *((F.col("offset") + F.col(end)).alias(end) for end in ("start", "stop")))
 
     def _shared_stretches(self, texts: DataFrame, anchor_bytes: int, work: Workspace) -> DataFrame:
-        """The stretches whose anchor occurs more than once, with their bytes. Only their places are shuffled to find out."""
+        """The stretches whose anchor occurs more than once, with their bytes. Finding out shuffles no bytes."""
         cut = partial(_cut_stretches, window=self.min_bytes, anchor_bytes=anchor_bytes)
-        stretches = work.table(texts.mapInArrow(cut, "key binary, offset int, length int, anchor long, occurrences int"))
+        schema = "key binary, offset int, length int, anchor long, occurrences int"
+        stretches = work.table(texts.mapInArrow(cut, schema))
         counts = stretches.groupBy("anchor").agg(F.sum("occurrences").alias("n"))
         shared = work.table(counts.where("n > 1").select("anchor"))
         place = F.struct("offset", "length", "anchor")
@@ -103,10 +105,13 @@ class RepeatRemover:
 
     def _sorted_in_shards(self, stretches: DataFrame, all_stretches: DataFrame, work: Workspace) -> DataFrame:
         n_shards = math.ceil((all_stretches.agg(F.sum("length")).first()[0] or 1) / self.shard_bytes)
-        sharded = stretches.select(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard"), "key", "copies", "data")
+        shard = F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard")
+        sharded = stretches.select(shard, "anchor", "key", "copies", "data").repartition("shard")
         mark = partial(_mark_shards, window=self.min_bytes)
-        marked = sharded.repartition("shard").sortWithinPartitions("shard").mapInArrow(mark, "key binary, start int, stop int")
-        return work.table(marked)
+        marked = sharded.sortWithinPartitions("shard").mapInArrow(mark, "key binary, start int, stop int")
+        n_windows = F.col("length") - self.min_bytes + 1
+        copied = stretches.where("copies > 1").select("key", F.lit(0).alias("start"), n_windows.alias("stop"))
+        return work.table(marked.unionByName(copied))
 
 
 def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
@@ -134,7 +139,8 @@ def _merged_per_key(rows: DataFrame) -> DataFrame:
     runs = F.col("runs")
     firsts = F.filter(runs, lambda run, i: F.coalesce(F.get(runs, i - 1)["stop"] < run["start"], F.lit(True)))
     lasts = F.filter(runs, lambda run, i: F.coalesce(run["stop"] < F.get(runs, i + 1)["start"], F.lit(True)))
-    return listed.withColumn("runs", F.zip_with(firsts, lasts, lambda first, last: first.withField("stop", last["stop"])))
+    merged = F.zip_with(firsts, lasts, lambda first, last: first.withField("stop", last["stop"]))
+    return listed.withColumn("runs", merged)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -181,18 +187,26 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes:
 
 
 def _mark_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The repeated windows of stretches without copies. The others are sorted only where they share such an anchor."""
     for batch, bounds in whole_groups(batches, ["shard"]):
         for first, last in itertools.pairwise(bounds):
             shard = batch.slice(first, last - first)
-            data, offsets = flat_bytes(shard["data"])
-            symbols = np.insert(data.astype(np.int16), offsets[1:], _SEPARATOR)
-            offsets = offsets + np.arange(len(offsets))
-            neighbour, common = permuted_common_prefixes(symbols, suffix_array(symbols))
-            repeated = common >= window
-            repeated[neighbour[repeated]] = True
-            repeated |= np.repeat(shard["copies"].to_numpy() > 1, np.diff(offsets))
-            repeated &= np.arange(len(symbols)) + window < np.repeat(offsets[1:], np.diff(offsets))
-            start, stop = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-            row = np.searchsorted(offsets, start, "right") - 1
-            ends = {"start": start - offsets[row], "stop": stop - offsets[row]}
-            yield pa.record_batch({"key": shard["key"].take(row), **{k: v.astype(np.int32) for k, v in ends.items()}})
+            anchors = shard["anchor"].to_numpy()
+            shard = shard.filter(np.isin(anchors, anchors[shard["copies"].to_numpy() == 1]))
+            if shard.num_rows:
+                yield _repeated_runs(shard, window)
+
+
+def _repeated_runs(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    data, offsets = flat_bytes(shard["data"])
+    symbols = np.insert(data.astype(np.int16), offsets[1:], _SEPARATOR)
+    offsets = offsets + np.arange(len(offsets))
+    neighbour, common = permuted_common_prefixes(symbols, suffix_array(symbols))
+    repeated = common >= window
+    repeated[neighbour[repeated]] = True
+    repeated &= np.repeat(shard["copies"].to_numpy() == 1, np.diff(offsets))
+    repeated &= np.arange(len(symbols)) + window < np.repeat(offsets[1:], np.diff(offsets))
+    start, stop = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+    row = np.searchsorted(offsets, start, "right") - 1
+    start, stop = ((end - offsets[row]).astype(np.int32) for end in (start, stop))
+    return pa.record_batch({"key": shard["key"].take(row), "start": start, "stop": stop})
