@@ -143,8 +143,8 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, n_best: i
         search = BackwardSearch(Lattice(trie, units.dictionary.take(kinds[np.concatenate(close)])))
         firsts = itertools.accumulate(map(len, close), initial=0)
         alternatives = [
-            _alternatives(search, first, places[own].tolist(), places[own + 1].tolist(), ids, total, n_best)
-            for first, own, total in zip(firsts, close, totals.tolist())
+            _alternatives(search, first, places[own] - begin, places[own + 1] - begin, ids[begin:], total, n_best)
+            for first, own, begin, total in zip(firsts, close, places[bounds], totals.tolist())
         ]
         yield pa.record_batch(
             {
@@ -177,16 +177,22 @@ def _smallest(gaps: np.ndarray, count: int) -> np.ndarray:
 
 
 def _alternatives(
-    search: BackwardSearch, first: int, starts: list[int], stops: list[int], ids: np.ndarray, total: float, n_best: int
+    search: BackwardSearch,
+    first: int,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    ids: np.ndarray,
+    total: float,
+    n_best: int,
 ) -> list[dict]:
-    """The runners-up of one text, whose close units are the search's from ``first`` on and lie at these ids."""
+    """The runners-up of one text, whose close units are the search's from ``first`` on and lie so in its ``ids``."""
     found, best = [], [ids[start:stop].tolist() for start, stop in zip(starts, stops)]
     for shortfall, path in search.paths(first, first + len(best) - 1) if best else ():
         if changed := [unit for unit in range(len(best)) if path[unit] != best[unit]]:
             replacement = list(path[changed[0]])
             for before, unit in itertools.pairwise(changed):
                 replacement += ids[stops[before] : starts[unit]].tolist() + path[unit]
-            start, stop = starts[changed[0]], stops[changed[-1]]
+            start, stop = int(starts[changed[0]]), int(stops[changed[-1]])
             found.append({"score": total - shortfall, "start": start, "stop": stop, "ids": replacement})
             if len(found) == n_best - 1:
                 break
