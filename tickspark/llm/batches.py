@@ -96,19 +96,23 @@ def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return (sums[width:] - sums[:-width]) * scales[: len(data) - width + 1]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each run of the bytes that ``in_word`` marks, and the offsets of each text's runs."""
+def word_places(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of the bytes that ``in_word`` marks starts and stops. No run crosses from text to text."""
     inside = in_word.take(data)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
-    starts, stops = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+    return np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of the runs that :func:`word_places` found."""
     hashes = np.empty(len(starts), np.uint64)
     for first, last in slices(np.diff(stops, prepend=0), _HASHED_AT_ONCE):
         sums, scales = _polynomial(data[starts[first] : stops[last - 1]])
         begin, end = starts[first:last] - starts[first], stops[first:last] - starts[first]
         hashes[first:last] = (sums[end] - sums[begin]) * scales[begin]
-    return scrambled(hashes), np.searchsorted(starts, offsets)
+    return scrambled(hashes)
 
 
 def ascii_lower(data: np.ndarray) -> np.ndarray:

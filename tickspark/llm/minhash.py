@@ -37,6 +37,7 @@ from tickspark.llm.batches import (
     small_batches,
     whole_groups,
     word_hashes,
+    word_places,
 )
 from tickspark.llm.columns import document_key, text_bytes
 from tickspark.llm.linking import LINK_SCHEMA, components, smallest_reachable, with_component_ids
@@ -198,7 +199,8 @@ class Signer:
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Per text, the sorted 64-bit fingerprints of its distinct shingles."""
     data, offsets = flat_bytes(texts)
-    words, bounds = word_hashes(ascii_lower(data), offsets, _IN_WORD)
+    starts, stops = word_places(data, offsets, _IN_WORD)
+    words, bounds = word_hashes(ascii_lower(data), starts, stops), np.searchsorted(starts, offsets)
     counts = np.diff(bounds)
     remaining = np.repeat(bounds[1:], counts) - np.arange(len(words))
     shingles = words

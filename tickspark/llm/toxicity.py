@@ -1,8 +1,9 @@
 """Toxicity categories from a chain of linear classifiers (Read et al. 2011).
 
-Each category has a logistic regression on the words of the whole text and on the probabilities of the categories
+Each category has a logistic regression on the terms of the whole text and on the probabilities of the categories
 before it. In training those probabilities come from models that never saw the row, so a link learns how far its
-predecessors can be trusted on new text and not on text they have memorized.
+predecessors can be trusted on new text and not on text they have memorized. Terms are words and their first few
+bytes, so that what is learned of one inflection or compound carries over to the others.
 
 A null or empty text has no words and gets each category's base probability for such texts. Rows with a null id or
 label are left out of training, a document labelled both ways counts as positive, and equal texts count once. A
@@ -17,10 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.llm.batches import flat_bytes, list_array, matrix, small_batches, word_hashes
+from tickspark.llm.batches import flat_bytes, list_array, matrix, scrambled, small_batches, word_hashes, word_places
 from tickspark.llm.columns import text_bytes
 from tickspark.llm.linear import Logistic, bounded_sample, sigmoid
 from tickspark.llm.scratch import Workspace
@@ -33,6 +35,7 @@ SEED_TERMS: Mapping[str, Sequence[str]] = {
 }
 
 _IN_WORD = np.array([byte > 0x7F or bytes([byte]).isalnum() for byte in range(256)])
+_STEM_BYTES = (4, 6, 8)
 _PENALTY = 2e-5
 _PRIOR_TEXTS = 3
 
@@ -56,10 +59,10 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
 
 @dataclass(frozen=True)
 class ToxicityChain:
-    """The categories in chain order, the sorted hashes of the words that are features, and one model per category."""
+    """The categories in chain order, the sorted hashes of the terms that are features, and one model per category."""
 
     categories: tuple[str, ...]
-    words: np.ndarray
+    terms: np.ndarray
     links: tuple[Logistic, ...]
 
     @classmethod
@@ -68,13 +71,13 @@ class ToxicityChain:
         labelled: DataFrame,
         categories: Sequence[str],
         sample_rows: int = 12_000,
-        n_words: int = 256,
+        n_terms: int = 256,
         folds: int = 4,
         steps: int = 300,
     ) -> ToxicityChain:
         """Learn from ``text`` and a 0 or 1 per category, on a sample of about ``sample_rows`` labelled texts.
 
-        The sample is balanced between texts with and without any category. Its ``n_words`` most telling words are
+        The sample is balanced between texts with and without any category. Its ``n_terms`` most telling terms are
         chosen on Spark, and only their counts are collected.
         """
         marks = F.array(*((F.col(name) > 0).cast("int") for name in categories))
@@ -82,15 +85,15 @@ class ToxicityChain:
         sample = bounded_sample(marked.withColumn("any", F.array_max("marks")), "any", sample_rows)
         with Workspace(labelled.sparkSession) as work:
             sample = work.table(sample.select("any", "draw", "marks", _lower_bytes().alias("data")))
-            words = _telling_words(sample, n_words)
+            terms = _telling_terms(sample, n_terms)
             schema = "any int, draw double, marks array<int>, features array<float>"
-            table = sample.mapInArrow(partial(_with_features, words=words), schema).toArrow()
+            table = sample.mapInArrow(partial(_with_features, terms=terms), schema).toArrow()
         if not table.num_rows:
-            never = [Logistic(np.zeros((len(words) + n, 1)), np.array([-20.0])) for n in range(len(categories))]
-            return cls(tuple(categories), words, tuple(never))
+            never = [Logistic(np.zeros((len(terms) + n, 1)), np.array([-20.0])) for n in range(len(categories))]
+            return cls(tuple(categories), terms, tuple(never))
         table = table.sort_by([("any", "ascending"), ("draw", "ascending")])
         features, targets = (matrix(table[name].combine_chunks()) for name in ("features", "marks"))
-        return cls(tuple(categories), words, fit_chain(features, targets, folds, steps))
+        return cls(tuple(categories), terms, fit_chain(features, targets, folds, steps))
 
     def predict(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Per row: doc_id, and for each category whether it applies and its probability ``p_<category>``."""
@@ -106,11 +109,11 @@ class ToxicityChain:
         )
 
     def _predict(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _word_batches(batches):
-            known = word_features(batch["data"], self.words).astype(np.float64)
+        for batch in _text_batches(batches):
+            known = term_features(batch["data"], self.terms).astype(np.float64)
             for link in self.links:
                 known = np.hstack([known, sigmoid(link.margins(known))])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "p": list_array(known[:, len(self.words) :])})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "p": list_array(known[:, len(self.terms) :])})
 
 
 def fit_chain(features: np.ndarray, targets: np.ndarray, folds: int, steps: int) -> tuple[Logistic, ...]:
@@ -128,32 +131,45 @@ def fit_chain(features: np.ndarray, targets: np.ndarray, folds: int, steps: int)
     return tuple(links)
 
 
-def word_features(texts: pa.Array, words: np.ndarray) -> np.ndarray:
-    """Per text and listed word: the square root of how often it occurs per hundred words, at most 1.
+def term_features(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
+    """Per text and listed term: the square root of how often it occurs per hundred words, at most 1.
 
-    A word that sets the tone of a text thus counts fully, and a single mention in a long text little.
+    A term that sets the tone of a text thus counts fully, and a single mention in a long text little.
     """
-    hashes, bounds = word_hashes(*flat_bytes(texts), _IN_WORD)
-    hashes, rows = hashes.view(np.int64), np.repeat(np.arange(len(texts)), np.diff(bounds))
-    listed = np.flatnonzero(np.isin(hashes & 0xFFFF, words & 0xFFFF, kind="table"))
-    listed = listed[np.isin(hashes[listed], words)]
-    cells = rows[listed] * len(words) + np.searchsorted(words, hashes[listed])
-    counts = np.bincount(cells, minlength=len(texts) * len(words)).reshape(len(texts), len(words))
-    return np.sqrt(np.minimum(100 * counts / np.maximum(np.diff(bounds), 1)[:, None], 1)).astype(np.float32)
+    hashes, rows, n_words = _terms(texts)
+    listed = np.flatnonzero(np.isin(hashes & 0xFFFF, terms & 0xFFFF, kind="table"))
+    listed = listed[np.isin(hashes[listed], terms)]
+    cells = rows[listed] * len(terms) + np.searchsorted(terms, hashes[listed])
+    counts = np.bincount(cells, minlength=len(texts) * len(terms)).reshape(len(texts), len(terms))
+    return np.sqrt(np.minimum(100 * counts / np.maximum(n_words, 1)[:, None], 1)).astype(np.float32)
+
+
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words and stems, the text that each one is in, and each text's number of words."""
+    data, offsets = flat_bytes(texts)
+    starts, stops = word_places(data, offsets, _IN_WORD)
+    n_words = np.diff(np.searchsorted(starts, offsets))
+    hashes, rows = [word_hashes(data, starts, stops)], [np.repeat(np.arange(len(texts)), n_words)]
+    heads = sliding_window_view(np.pad(data, (0, 8)), 8)[starts].view("<u8").ravel()
+    for length in _STEM_BYTES:
+        long_enough = stops - starts >= length
+        hashes.append(scrambled(heads[long_enough] & np.uint64(256**length - 1)))
+        rows.append(rows[0][long_enough])
+    return np.concatenate(hashes).view(np.int64), np.concatenate(rows), n_words
 
 
 def _lower_bytes() -> Column:
     return text_bytes(F.lower("text"))
 
 
-def _word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return small_batches(batches, "data", 2**20, row_bytes=512)
 
 
-def _telling_words(sample: DataFrame, n_words: int) -> np.ndarray:
-    """The words that are most over-represented in some category. Both rates get a few texts added, against chance."""
-    partial_counts = sample.mapInArrow(_word_presence, "word long, category int, texts long, marked long")
-    counts = partial_counts.groupBy("word", "category").agg(
+def _telling_terms(sample: DataFrame, n_terms: int) -> np.ndarray:
+    """The terms that are most over-represented in some category. Both rates get a few texts added, against chance."""
+    partial_counts = sample.mapInArrow(_term_presence, "term long, category int, texts long, marked long")
+    counts = partial_counts.groupBy("term", "category").agg(
         F.sum("texts").alias("texts"), F.sum("marked").alias("marked")
     )
     totals = sample.select(F.posexplode("marks").alias("category", "mark")).groupBy("category")
@@ -161,25 +177,25 @@ def _telling_words(sample: DataFrame, n_words: int) -> np.ndarray:
     expected = (F.col("texts") - F.col("marked")) * F.col("odds")
     lift = (F.col("marked") + _PRIOR_TEXTS) / (expected + _PRIOR_TEXTS)
     with_odds = counts.where("marked > 1").join(F.broadcast(totals), "category")
-    ranked = with_odds.groupBy("word").agg(F.max(lift).alias("lift"))
-    best = ranked.where("lift > 1").orderBy(F.desc("lift"), "word").limit(n_words)
-    return np.sort(np.array([row.word for row in best.collect()], np.int64))
+    ranked = with_odds.groupBy("term").agg(F.max(lift).alias("lift"))
+    best = ranked.where("lift > 1").orderBy(F.desc("lift"), "term").limit(n_terms)
+    return np.sort(np.array([row.term for row in best.collect()], np.int64))
 
 
-def _word_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "data", 2**22):
-        hashes, bounds = word_hashes(*flat_bytes(batch["data"]), _IN_WORD)
-        words, word = np.unique(hashes.view(np.int64), return_inverse=True)
-        present = np.unique(word * batch.num_rows + np.repeat(np.arange(batch.num_rows), np.diff(bounds)))
-        word, row = np.divmod(present, batch.num_rows)
-        texts = np.bincount(word, minlength=len(words))
+        hashes, rows, _ = _terms(batch["data"])
+        terms, term = np.unique(hashes, return_inverse=True)
+        present = np.unique(term * batch.num_rows + rows)
+        term, row = np.divmod(present, batch.num_rows)
+        texts = np.bincount(term, minlength=len(terms))
         for category, marks in enumerate(matrix(batch["marks"]).T):
-            marked = np.bincount(word[marks[row] > 0], minlength=len(words))
+            marked = np.bincount(term[marks[row] > 0], minlength=len(terms))
             yield pa.record_batch(
-                {"word": words, "category": np.full(len(words), category, np.int32), "texts": texts, "marked": marked}
+                {"term": terms, "category": np.full(len(terms), category, np.int32), "texts": texts, "marked": marked}
             )
 
 
-def _with_features(batches: Iterator[pa.RecordBatch], words: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in _word_batches(batches):
-        yield batch.drop_columns("data").append_column("features", list_array(word_features(batch["data"], words)))
+def _with_features(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in _text_batches(batches):
+        yield batch.drop_columns("data").append_column("features", list_array(term_features(batch["data"], terms)))
