@@ -47,7 +47,8 @@ def test_a_wrong_bit_is_outvoted_and_a_tie_is_ambiguous(model):
     margins = 4.0 * model.code
     margins[:, 2] *= -1
     assert model.shares(margins).argmax(axis=1).tolist() == list(range(8))
-    assert model.shares(2.0 * (model.code[:1] + model.code[1:2]))[0, :2] == pytest.approx([0.5, 0.5], abs=0.01)
+    first, second, *others = model.shares(2.0 * (model.code[:1] + model.code[1:2]))[0]
+    assert first == pytest.approx(second) and max(others) < first / 10
 
 
 def test_the_whole_text_decides_and_not_its_start(spark, model):

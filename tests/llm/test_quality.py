@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import random
 import re
 from collections import Counter
-from fractions import Fraction
 
 from pyspark.sql import functions as F
 
@@ -38,10 +36,10 @@ def test_counts_match_brute_force(spark):
 
 def test_the_allowed_failures_are_the_exact_binomial_bound(spark):
     def exact(n: int) -> int:
-        tail = Fraction(0)
+        tail, mass, total = 0, 19**n, 20**n
         for k in range(n + 1):
-            tail += Fraction(math.comb(n, k) * 19 ** (n - k), 20**n)
-            if tail > Fraction(1, 100):
+            tail, mass = tail + mass, mass * (n - k) // (19 * (k + 1))
+            if 100 * tail > total:
                 return k - 1
         return -1
 
