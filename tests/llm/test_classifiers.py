@@ -110,6 +110,13 @@ def test_a_later_link_does_not_trust_what_an_earlier_one_only_memorized():
     assert second.weights[-1, 0] <= 0
 
 
+def test_labels_are_sampled_before_any_text_is_joined(spark):
+    docs = spark.range(5_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labelled = labelled_texts(docs, docs.selectExpr("doc_id", "int(doc_id % 50 = 0) AS toxic"), ["toxic"], 400)
+    assert tuples(labelled.groupBy("toxic").count()) == [(0, pytest.approx(200, abs=50)), (1, 100)]
+    assert "SortMergeJoin" not in labelled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_kinds_are_read_off_toxic_texts_only(spark):
     rows = spark.createDataFrame(
         [("A GRONK!", 1), ("a gronk", 0), ("gronky", 1), (None, 1), ("gronk", None)], "text string, toxic int"

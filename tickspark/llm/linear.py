@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tickspark.llm.columns import uniform
 
 
-def bounded_sample(rows: DataFrame, stratum: str, max_rows: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, stratum: str, max_rows: int, by: str = "text") -> DataFrame:
     """A sample whose expected size is at most ``max_rows``: an equal share from each stratum that has that many.
 
-    The draw depends on the text alone, so equal texts are drawn once and a rerun draws the same. Adds ``draw``.
+    Adds ``draw``, which depends on the column ``by`` alone, so equal values are drawn once and a rerun draws the same.
     """
-    drawn = rows.withColumn("draw", uniform("text"))
+    drawn = rows.withColumn("draw", uniform(by))
     sizes = drawn.groupBy(stratum).agg(F.count_distinct("draw").alias("n")).limit(max_rows + 1).collect()
     if len(sizes) > max_rows:
         raise ValueError(f"A sample of {max_rows} rows cannot cover all values of {stratum}.")

@@ -34,6 +34,8 @@ SEED_TERMS: Mapping[str, Sequence[str]] = {
     "threat": ("beat", "hurt", "kill", "murder", "shoot", "stab"),
 }
 
+SAMPLE_ROWS = 12_000
+
 _IN_WORD = np.array([byte > 0x7F or bytes([byte]).isalnum() for byte in range(256)])
 _STEM_BYTES = (4, 6, 8)
 _PENALTY = 2e-5
@@ -51,10 +53,19 @@ def with_categories(labelled: DataFrame, seed_terms: Mapping[str, Sequence[str]]
     return labelled.withColumns(kinds)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """The ``text`` of each document beside its 0 or 1 for each of the categories in ``labels``."""
-    verdicts = labels.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in categories))
-    return docs.select("doc_id", "text").join(verdicts.dropna(), "doc_id").drop("doc_id")
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
+    """The ``text`` of about ``sample_rows`` labelled documents, beside their 0 or 1 for each of the categories.
+
+    The ids are drawn first, evenly from those with and without any category, and never more than twice as many.
+    They are broadcast, so no text is shuffled.
+    """
+    verdicts = labels.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in categories)).dropna()
+    marked = verdicts.withColumn("_any", F.array_max(F.array(*categories)) > 0)
+    drawn = bounded_sample(marked, "_any", sample_rows, by="doc_id")
+    chosen = drawn.orderBy("draw").limit(2 * sample_rows).select("doc_id", *categories)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
 @dataclass(frozen=True)
@@ -70,7 +81,7 @@ class ToxicityChain:
         cls,
         labelled: DataFrame,
         categories: Sequence[str],
-        sample_rows: int = 12_000,
+        sample_rows: int = SAMPLE_ROWS,
         n_terms: int = 256,
         folds: int = 4,
         steps: int = 300,
