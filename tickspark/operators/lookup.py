@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from tickspark.session import materialize, materialize_measured
 
@@ -24,7 +24,7 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, slot: str | None = None):
         self._slot = slot
-        texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+        texts = [field.name for field in rows.schema if isinstance(field.dataType, (StringType, BinaryType))]
         width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(0))
         self.rows, size = materialize_measured(
             rows, slot, count=F.count("*"), bytes=F.sum(width + _BYTES_PER_FIELD * len(rows.columns))
