@@ -1,4 +1,4 @@
-"""What the two near-duplicate plans return, as DuckDB SQL that compares all pairs. Fit for small tables only."""
+"""What some plans return, as DuckDB SQL. That for near duplicates compares all pairs and suits small tables only."""
 
 NEAR_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE worded AS (
@@ -46,3 +46,14 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reachable.vec_id
 FROM reachable
 GROUP BY vec_id
 """
+
+ARCHIVED_PAGES_SQL = """
+WITH stored AS (
+    SELECT page_id, url, coalesce(html, '') AS payload,
+        CASE WHEN strlen(html) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to, url, payload AS html
+FROM stored
+"""
