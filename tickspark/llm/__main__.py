@@ -22,6 +22,10 @@ PLANS = {
         plans.source_mix,
         plans.encoded_documents,
         plans.document_shards,
+        plans.hard_negatives,
+        plans.pages_through_archives,
+        plans.web_captures,
+        plans.conversation_prefixes,
     )
 }
 
@@ -30,7 +34,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one plan and save its result. A session of its own leaves no scratch tables behind."""
     parser = argparse.ArgumentParser(prog="tickspark.llm", description="Prepare a text corpus for training.")
     parser.add_argument("plan", choices=list(PLANS), metavar="plan", help="one of %(choices)s")
-    parser.add_argument("--data", required=True, help="folder of documents, labels or embeddings as <name>.parquet")
+    parser.add_argument("--data", required=True, help="folder of tables as <name>.parquet, or of web archives")
     parser.add_argument("--result", required=True, help="new folder to save the result in as Parquet")
     parser.add_argument("--master", help="the Spark master's address")
     options = parser.parse_args(arguments)

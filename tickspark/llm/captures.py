@@ -36,7 +36,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     record_id = F.coalesce("record_id", F.concat_ws("#", "file", "offset"))
     wanted = records.where(F.col("record_type").isin(*ANSWER_TYPES, *COMPANION_TYPES)).drop("headers")
     records = _stored_once(saved(wanted.withColumns({"record_id": record_id, "row": F.monotonically_increasing_id()})))
-    answers, companions = (records.where(F.col("record_type").isin(*kinds)) for kinds in (ANSWER_TYPES, COMPANION_TYPES))
+    is_answer = F.col("record_type").isin(*ANSWER_TYPES)
+    answers, companions = records.where(is_answer), records.where(~is_answer)
     owned = companions.join(_owners(records, answers, companions), "record_id", "left")
 
     def listed(kind: str, *content: Column | str) -> Column:

@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickspark.llm.columns import div
@@ -103,7 +103,8 @@ class HardNegativeMiner:
             "n_shards": F.lit(math.ceil(rows.count() / self.shard_rows) or 1),
             "n_blocks": F.lit(math.ceil(anchors.count() / self.block_anchors) or 1),
         }
-        return self._search(rows.withColumns(grid), anchors.withColumns(grid), self.n_negatives, same_label=False).select(
+        hits = self._search(rows.withColumns(grid), anchors.withColumns(grid), self.n_negatives, same_label=False)
+        return hits.select(
             "anchor_id",
             "positive_id",
             F.col("place").alias("rank"),
@@ -120,7 +121,7 @@ class HardNegativeMiner:
         return first_rows(hits, ["anchor_id", "positive_id"], [F.desc("score"), "vec_id"], k)
 
 
-def _tiled(rows: DataFrame, own: str, other: str, *more: str):
+def _tiled(rows: DataFrame, own: str, other: str, *more: str) -> GroupedData:
     """Group rows by tile: each lies in one ``own`` part, by its id, and meets every ``other`` part of its pool."""
     tiles = rows.select(
         F.col("pool").cast("long").alias("pool"),

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickspark.llm.captures import archived_pages, assemble_captures
 from tickspark.llm.columns import text_bytes
 from tickspark.llm.language import LanguageModel
 from tickspark.llm.minhash import CirculantMinHash
 from tickspark.llm.mixing import Mix, mix_sources, repeating_weights
+from tickspark.llm.negatives import HardNegativeMiner
 from tickspark.llm.pieces import encode, load_vocabulary
 from tickspark.llm.polytope import CrossPolytope
+from tickspark.llm.prefix_trie import BurstTrie
 from tickspark.llm.quality import judge_quality
 from tickspark.llm.repeats import RepeatRemover, remaining_bytes
 from tickspark.llm.sharding import assign_shards
 from tickspark.llm.toxicity import SEED_TERMS, ToxicityChain, labelled_texts, with_categories
+from tickspark.llm.warc import read_records, write_archives
+from tickspark.session import new_folder
 
+ANCHOR_EVERY = 100
 N_SHARDS = 24
 RECORD_HEADER_BYTES = 8
 
@@ -102,3 +108,30 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's number of neighbours at a cosine of 0.95 or more, and the group that such links form."""
     return CrossPolytope(min_cosine=0.95).groups(read_table(spark, folder, "embeddings"))
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives for each of five positives, with every hundredth id as an anchor against all rows."""
+    return HardNegativeMiner().mine(embeddings, F.col("vec_id") % ANCHOR_EVERY == 0)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Triplets of an anchor, a positive and a negative that scores 30% to 90% of the positive's score."""
+    return training_triplets(read_table(spark, folder, "embeddings"))
+
+
+def pages_through_archives(spark: SparkSession, folder: str, archives: str | None = None) -> DataFrame:
+    """Write the pages to web archives, large repeated payloads only once, and return them as read back from there."""
+    archives = archives or new_folder(spark, "archives")
+    write_archives(read_table(spark, folder, "pages"), archives)
+    return archived_pages(web_captures(spark, archives))
+
+
+def web_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """One nested row for each capture in a folder of web archives."""
+    return assemble_captures(read_records(spark, folder))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The prefix trie of the conversations, with what each shared opening saves."""
+    return BurstTrie().nodes(read_table(spark, folder, "conversations"))

@@ -153,7 +153,8 @@ def _weighed(steps: DataFrame) -> DataFrame:
 
 def _swept(sequences: DataFrame, visits: DataFrame) -> DataFrame:
     """The nodes inside the containers. ``is_top`` marks those that hang directly under a head."""
-    deepest = visits.groupBy("conv_id").agg(F.max("depth").alias("depth"), F.max_by("head_id", "depth").alias("head_id"))
+    last_head = F.max("depth").alias("depth"), F.max_by("head_id", "depth").alias("head_id")
+    deepest = visits.groupBy("conv_id").agg(*last_head)
     rest = F.col("n_turns") - F.col("depth")
     suffixes = sequences.join(deepest, "conv_id").where(rest > 0).select(
         "head_id",
@@ -184,15 +185,14 @@ def _heads(visits: DataFrame, sequences: DataFrame, tops: DataFrame) -> DataFram
             "saved": F.sum(saved_here).over(upwards) + F.coalesce("saved_below", F.lit(0)),
         }
     )
+    ends_here = F.max(F.when(F.col("n_turns") == F.col("depth"), F.col("ends_sha256")))
     return booked.groupBy(F.col("head_id").alias("conv_id"), F.col("depth").cast("long").alias("depth")).agg(
         F.min("parent_id").alias("parent_conv_id"),
         F.sum("n_convs").alias("n_convs"),
         F.count_if("opens_child").alias("n_children"),
         F.coalesce(F.sum("n_leaves"), F.lit(1)).alias("n_leaves"),
         F.sum("saved").alias("saved_tokens"),
-        F.coalesce(F.max(F.when(F.col("n_turns") == F.col("depth"), F.col("ends_sha256"))), F.lit(_NO_ENDS)).alias(
-            "ends_sha256"
-        ),
+        F.coalesce(ends_here, F.lit(_NO_ENDS)).alias("ends_sha256"),
     )
 
 

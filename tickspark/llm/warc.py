@@ -232,6 +232,7 @@ def _parsed(framed: DataFrame) -> DataFrame:
     )
     stated = F.nullif(F.regexp_extract(F.upper(first("warc-payload-digest")), "^SHA-?1:(.+)", 1), F.lit(""))
     is_intact = stated.isin(_base32(F.col("payload_digest")), F.upper("payload_digest"))
+    wrong_digest = F.when((F.col("record_type") != "revisit") & ~is_intact, "wrong_digest")
     http_head = F.decode("http_head", "ISO-8859-1")
     return rows.select(
         "file",
@@ -248,5 +249,5 @@ def _parsed(framed: DataFrame) -> DataFrame:
         "payload",
         F.length("payload").cast("long").alias("payload_bytes"),
         "payload_digest",
-        F.coalesce("problem", F.when((F.col("record_type") != "revisit") & ~is_intact, "wrong_digest")).alias("problem"),
+        F.coalesce("problem", wrong_digest).alias("problem"),
     )
