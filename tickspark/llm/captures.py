@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.scratch import Workspace, saved
-from tickspark.llm.warc import field_values, named_fields
+from tickspark.llm.warc import ANSWER_TYPES, field_values, named_fields
 from tickspark.operators.lookup import Lookup
 
-ANSWER_TYPES = ("response", "revisit", "resource")
 COMPANION_TYPES = ("request", "metadata")
 
 _PAYLOAD = ("payload", "payload_bytes", "payload_digest")

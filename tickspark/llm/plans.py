@@ -121,10 +121,10 @@ def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pages_through_archives(spark: SparkSession, folder: str, archives: str | None = None) -> DataFrame:
-    """Write the pages to web archives, large repeated payloads only once, and return them as read back from there."""
+    """Write the pages to web archives, large repeated payloads only once, and list what reading them back finds."""
     archives = archives or new_folder(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), archives)
-    return archived_pages(web_captures(spark, archives))
+    return archived_pages(assemble_captures(read_records(spark, archives, bodies=False))).drop("html")
 
 
 def web_captures(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,6 @@ WITH stored AS (
     FROM pages
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
-    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to, url, payload AS html
+    CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to, url
 FROM stored
 """

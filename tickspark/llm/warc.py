@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickspark.functions import evaluated_once
 from tickspark.llm.columns import text_bytes
 from tickspark.llm.scratch import Workspace
 from tickspark.operators.lookup import Lookup
 from tickspark.sources.folders import Folder
 
+ANSWER_TYPES = ("response", "revisit", "resource")
 MIN_REVISIT_BYTES = 1000
 SUFFIX = ".warc.gz"
 
@@ -69,13 +71,16 @@ def write_archives(
         (written / name).move_to(written / (name.removesuffix(".txt") + SUFFIX))
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, *, bodies: bool = True) -> DataFrame:
     """One row per record of the ``.warc.gz`` and ``.warc`` files under a folder. A plain file must fit in memory.
 
     Gives file, offset (in the uncompressed file), record_id, record_type, target_uri, captured_at, concurrent_to,
     refers_to, headers, http_status, http_head, payload, payload_bytes, payload_digest (SHA-1 in hex) and problem.
     The payload is as it was transferred. Damage is reported, not skipped: ``problem`` is "not_a_record" for stray
     bytes, "truncated" or "wrong_length" for a block that differs from its declared length, and "wrong_digest".
+
+    Without ``bodies`` the fetched payloads are still read, measured, hashed and checked, but then left in the
+    archives, where file and offset find them. What remains is an index that is cheap to join.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     parts = (F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("piece"))
@@ -83,7 +88,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     compressed = reader.text(folder, lineSep=_BLANK_LINE.decode(), pathGlobFilter=f"*{SUFFIX}").select(*parts)
     plain = reader.text(folder, wholetext=True, pathGlobFilter="*.warc").select(*parts)
     schema = "file string, offset long, header string, block binary, problem string"
-    return _parsed(compressed.unionByName(plain).mapInArrow(_frame, schema))
+    records = _parsed(compressed.unionByName(plain).mapInArrow(_frame, schema))
+    is_answer = F.coalesce(F.col("record_type").isin(*ANSWER_TYPES), F.lit(False))
+    return records if bodies else records.withColumn("payload", F.when(~is_answer, F.col("payload")))
 
 
 def named_fields(text: Column) -> Column:
@@ -225,7 +232,7 @@ def _parsed(framed: DataFrame) -> DataFrame:
     head = F.substring_index(F.col("block").cast("string"), _BLANK_LINE.decode(), 1).cast("binary")
     after_head = F.substr("block", F.length("http_head") + len(_BLANK_LINE) + 1)
     rows = (
-        framed.withColumn("headers", named_fields(F.col("header")))
+        framed.select("*", evaluated_once(named_fields(F.col("header")).alias("headers")))
         .withColumn("http_head", F.when(F.lower(first("content-type")).startswith("application/http"), head))
         .withColumn("payload", F.coalesce(after_head, "block"))
         .withColumns({"payload_digest": F.sha1("payload"), "record_type": F.lower(first("warc-type"))})
@@ -234,6 +241,7 @@ def _parsed(framed: DataFrame) -> DataFrame:
     is_intact = stated.isin(_base32(F.col("payload_digest")), F.upper("payload_digest"))
     wrong_digest = F.when((F.col("record_type") != "revisit") & ~is_intact, "wrong_digest")
     http_head = F.decode("http_head", "ISO-8859-1")
+    status = F.get(F.regexp_extract_all(http_head, F.lit(r"\AHTTP/\S+ (\d{3})")), 0)
     return rows.select(
         "file",
         "offset",
@@ -244,7 +252,7 @@ def _parsed(framed: DataFrame) -> DataFrame:
         F.transform(field_values(F.col("headers"), "warc-concurrent-to"), bare).alias("concurrent_to"),
         bare(first("warc-refers-to")).alias("refers_to"),
         "headers",
-        F.regexp_extract(http_head, r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("http_status"),
+        status.cast("int").alias("http_status"),
         http_head.alias("http_head"),
         "payload",
         F.length("payload").cast("long").alias("payload_bytes"),
