@@ -285,6 +285,8 @@ def test_a_database_takes_long_payloads_and_defaults_times_to_now(spark, derby_u
     # The address is made up, and nothing connects to it.
     definition = JdbcStore(spark, "jdbc:postgresql://db.invalid/trades").definition(ANOMALIES)
     assert '"detected_at" TIMESTAMPTZ DEFAULT CURRENT_TIMESTAMP NOT NULL' in definition
+    wide = JdbcStore(spark, "jdbc:mysql://db.invalid/trades", column_types={"string": "LONGTEXT"})
+    assert '"payload" LONGTEXT, "reject_reason" LONGTEXT' in wide.definition(quarantine_of(TRADE_MESSAGES))
 
 
 def test_the_command_line_passes_settings_packages_and_reader_options(spark):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import pytest
@@ -11,6 +12,7 @@ from tests.support import at, flat_candles, frame, rows_of
 from tickspark.jobs import backfill, loading, models
 from tickspark.jobs.anomaly_log import AnomalyLog
 from tickspark.jobs.chain import run_chain
+from tickspark.session import unique_name
 from tickspark.sources.file_store import FileStore
 from tickspark.sources.recording import read_table
 from tickspark.sources.sinks import SINK_NAMES, open_store
@@ -32,7 +34,8 @@ DAY_MINUTES = 24 * 60
 
 @pytest.fixture(params=SINK_NAMES)
 def store(request, spark, tmp_path, derby_url):
-    return open_store(spark, request.param, derby_url if request.param == "jdbc" else str(tmp_path / "store"))
+    folder = str(tmp_path / unique_name("store"))
+    return open_store(spark, request.param, derby_url if request.param == "jdbc" else folder)
 
 
 @pytest.fixture
@@ -63,6 +66,21 @@ def test_an_append_keeps_every_value_and_adds_no_key_twice(spark, store):
     assert rows_of(store.read(ANOMALIES)) == rows
 
 
+def test_an_append_that_omits_the_time_gets_the_present(spark, store):
+    started = datetime.now(timezone.utc)
+    store.append(ANOMALIES, frame(spark, ANOMALIES, [(1, "A", at(0), "price", 3, None)]).drop("detected_at"))
+    [(detected_at,)] = rows_of(store.read(ANOMALIES), "detected_at")
+    assert started <= detected_at <= datetime.now(timezone.utc)
+
+
+def test_stores_with_other_settings_see_the_same_rows(spark, files):
+    eager = FileStore(spark, files.root, max_revisions=2)
+    for volume, writer in enumerate([eager] * 6 + [files] * 4):
+        writer.upsert(CANDLES, candles(spark, ("A", 0, volume), ("B", volume, 0)))
+        assert rows_of(files.read(CANDLES), "volume") == [(0,)] * (volume + 1) + [(volume,)]
+    assert rows_of(eager.read(CANDLES)) == rows_of(files.read(CANDLES))
+
+
 def test_null_keys_match_each_other(spark, store):
     for count in (1, 2):
         store.upsert(ANOMALY_SUMMARY, frame(spark, ANOMALY_SUMMARY, [(None, "price", at(0), count, None, None)]))

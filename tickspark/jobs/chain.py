@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickspark.functions.clock import HOUR, MINUTE, bucket_start, shifted
 from tickspark.jobs.anomaly_log import AnomalyLog
 from tickspark.jobs.loading import quarantine
-from tickspark.jobs.models import build_hourly_model, build_summary_model, check_models, require_passed
+from tickspark.jobs.models import HOURLY_MODEL, SUMMARY_MODEL, check_models, publish_model, require_passed
 from tickspark.operators.anomaly_reports import FLAGGED_CANDLE
 from tickspark.operators.candles import build_candles
 from tickspark.operators.detector import DEFAULT_RULE, METRICS, Rule, rolling_anomalies
@@ -16,7 +16,7 @@ from tickspark.operators.frames import frames_to_trades
 from tickspark.operators.messages import accepted
 from tickspark.session import concurrently, materialize
 from tickspark.sources.store import Store
-from tickspark.sources.tables import ANOMALIES, CANDLES, FEED_FRAMES, HOURLY_CANDLES
+from tickspark.sources.tables import CANDLES, FEED_FRAMES, HOURLY_CANDLES
 
 
 def run_chain(store: Store, frames: DataFrame, pairs: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
@@ -34,12 +34,10 @@ def run_chain(store: Store, frames: DataFrame, pairs: DataFrame, rule: Rule = DE
     def log_and_summarise() -> DataFrame:
         found = rolling_anomalies(store.read(CANDLES), rule).withColumn("detected_at", shifted("ohlcv_ref", MINUTE))
         entries = AnomalyLog(store).record(found, same=FLAGGED_CANDLE).entries
-        build_summary_model(store, store.read(ANOMALIES))
+        publish_model(store, SUMMARY_MODEL)
         return entries
 
-    hours, entries = concurrently(
-        store.spark, lambda: build_hourly_model(store, store.read(CANDLES)), log_and_summarise
-    )
+    hours, entries = concurrently(store.spark, lambda: publish_model(store, HOURLY_MODEL), log_and_summarise)
     require_passed(check_models(store))
 
     counts = {f"{kind}_anomalies": F.count_if(F.col("anomaly_type") == kind) for kind in METRICS}

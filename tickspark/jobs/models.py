@@ -1,19 +1,68 @@
-"""The reporting layer: two derived tables, published by name, and their not-null tests."""
+"""The reporting layer: two derived tables, published by name, and their not-null tests.
+
+In a catalog store a model is a lasting view, which follows its table without being built again. Elsewhere it is a
+table of its own, as current as its last build.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickspark.functions.amounts import TOTAL
+from tickspark.functions.clock import DAY, HOUR
 from tickspark.operators.anomaly_reports import daily_summary
 from tickspark.operators.candles import hourly_candles
 from tickspark.operators.quality import null_counts
 from tickspark.session import concurrently, materialize
-from tickspark.sources.file_store import FileStore
-from tickspark.sources.store import Store
-from tickspark.sources.tables import ANOMALY_SUMMARY, HOURLY_CANDLES, Table
-
-NOT_NULL_TESTS = ((HOURLY_CANDLES, ("symbol", "hour_start")), (ANOMALY_SUMMARY, ("symbol", "day")))
+from tickspark.sources.catalog_store import CatalogStore
+from tickspark.sources.store import PARTITION, Store
+from tickspark.sources.tables import ANOMALIES, ANOMALY_SUMMARY, CANDLES, HOURLY_CANDLES, Table
+
+# Views take no account of the reader's time zone. They also group by the day, so that a filter on it prunes the table.
+HOURLY_CANDLES_VIEW = f"""
+SELECT symbol, hour_start,
+    min_by(open_price, window_start) AS open_price,
+    max(high_price) AS high_price,
+    min(low_price) AS low_price,
+    max_by(close_price, window_start) AS close_price,
+    CAST(sum(volume) AS {TOTAL}) AS volume,
+    {PARTITION}
+FROM (
+    SELECT *, timestamp_micros(unix_micros(window_start) - pmod(unix_micros(window_start), {HOUR})) AS hour_start
+    FROM source
+)
+GROUP BY {PARTITION}, symbol, hour_start
+"""
+ANOMALY_SUMMARY_VIEW = f"""
+SELECT symbol, anomaly_type, timestamp_micros(unix_date({PARTITION}) * {DAY}) AS day,
+    count(*) AS anomaly_count,
+    double(sum(z_score)) / nullif(count(z_score), 0) AS avg_z_score,
+    max(abs(z_score)) AS max_z_score,
+    {PARTITION}
+FROM source
+GROUP BY {PARTITION}, symbol, anomaly_type
+"""
+
+
+@dataclass(frozen=True)
+class Model:
+    """A derived table, the table it comes from, and how: as a function and as SQL over the relation ``source``."""
+
+    table: Table
+    source: Table
+    derive: Callable[[DataFrame], DataFrame]
+    view: str
+    not_null: tuple[str, ...]
+
+
+HOURLY_MODEL = Model(HOURLY_CANDLES, CANDLES, hourly_candles, HOURLY_CANDLES_VIEW, ("symbol", "hour_start"))
+SUMMARY_MODEL = Model(ANOMALY_SUMMARY, ANOMALIES, daily_summary, ANOMALY_SUMMARY_VIEW, ("symbol", "day"))
+MODELS = {model.table.name: model for model in (HOURLY_MODEL, SUMMARY_MODEL)}
 
 
 class ModelTestFailure(RuntimeError):
@@ -21,45 +70,74 @@ class ModelTestFailure(RuntimeError):
 
 
 def publish(store: Store, model: Table, rows: DataFrame) -> DataFrame:
-    """Replace a model's table, and make it the relation of that name in Spark SQL."""
-    store.replace(model, rows)
-    published = store.read(model)
-    published.createOrReplaceTempView(model.name)
+    """Replace a model's table, and make it the relation of that name in this session, also if the write fails."""
+    store.create(model)
+    try:
+        store.replace(model, rows)
+    finally:
+        published = store.read(model)
+        published.createOrReplaceTempView(model.name)
     return published
 
 
 def build_hourly_model(store: Store, candles: DataFrame) -> DataFrame:
-    """Publish ``ohlcv_1h``."""
+    """Publish ``ohlcv_1h`` as a table."""
     return publish(store, HOURLY_CANDLES, hourly_candles(candles))
 
 
 def build_summary_model(store: Store, anomalies: DataFrame) -> DataFrame:
-    """Publish ``anomaly_summary``."""
+    """Publish ``anomaly_summary`` as a table."""
     return publish(store, ANOMALY_SUMMARY, daily_summary(anomalies))
 
 
 def build_models(store: Store, candles: DataFrame, anomalies: DataFrame) -> None:
-    """Publish both models."""
+    """Publish both models as tables."""
     concurrently(store.spark, lambda: build_hourly_model(store, candles), lambda: build_summary_model(store, anomalies))
 
 
+def publish_model(store: Store, model: Model) -> DataFrame:
+    """Publish a model of the store's own table: as a lasting view in a catalog store, and else as a table."""
+    if not isinstance(store, CatalogStore):
+        return publish(store, model.table, model.derive(store.read(model.source)))
+    store.declare(model.source)
+    store.publish_view(model.table, f"WITH source AS ({store.select_text(model.source)}){model.view}")
+    return store.read(model.table)
+
+
+def publish_models(store: Store) -> None:
+    """Publish both models of the store's own tables. Publishing again replaces them."""
+    concurrently(store.spark, *(partial(publish_model, store, model) for model in MODELS.values()))
+
+
 def register_models(store: Store, database: str) -> None:
-    """Give the published models names that outlive the session, in a database of Spark's catalog.
+    """Copy the models of a store outside the catalog into a database of it. A failed copy leaves the old rows."""
+    catalog = CatalogStore(store.spark, database)
+    for model in MODELS.values():
+        catalog.replace(model.table, store.read(model.table))
+
+
+def read_model(spark: SparkSession, database: str, name: str, days: Sequence[str] | None = None) -> DataFrame:
+    """Read a model by its name in the catalog, or some UTC days of it, with all that has been written so far.
 
-    The catalog only points at the store's folders. A SQL database keeps its tables' names itself.
+    A session remembers the files of the tables it has read, so those are refreshed first.
     """
-    if isinstance(store, FileStore):
-        for model, _ in NOT_NULL_TESTS:
-            store.register(model, database)
+    model = MODELS[name]
+    for table in (model.source, model.table):
+        if spark.catalog.tableExists(f"`{database}`.`{table.name}`"):
+            spark.catalog.refreshTable(f"`{database}`.`{table.name}`")
+    rows = spark.table(f"`{database}`.`{name}`")
+    if days is not None:
+        rows = rows.where(F.col(PARTITION).cast("string").isin(*days))
+    return model.table.conform(rows)
 
 
 def check_models(store: Store) -> DataFrame:
     """Run every not-null test on the published models. A failed one does not stop the others."""
     hourly, summary = (
-        null_counts(store.read(model), columns).select(
-            F.lit(model.name).alias("model"), "column_name", "row_count", F.col("null_count").alias("failures")
+        null_counts(store.read(model.table), model.not_null).select(
+            F.lit(name).alias("model"), "column_name", "row_count", F.col("null_count").alias("failures")
         )
-        for model, columns in NOT_NULL_TESTS
+        for name, model in MODELS.items()
     )
     return materialize(hourly.unionByName(summary).withColumn("passed", F.col("failures") == 0))
 

@@ -40,6 +40,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and catalog that shares no temporary views or cached file lists."""
+    other = spark.newSession()
+    for name, value in spark.conf.getAll.items() - other.conf.getAll.items():
+        if other.conf.isModifiable(name):
+            other.conf.set(name, value)
+    return other
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block and put the earlier ones back afterwards."""

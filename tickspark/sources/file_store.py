@@ -16,10 +16,9 @@ from pyspark.sql.types import StructType
 from tickspark.functions.amounts import AMOUNT, TOTAL
 from tickspark.functions.clock import utc_day
 from tickspark.sources.folders import Folder
-from tickspark.sources.store import Store, without_keys
+from tickspark.sources.store import PARTITION, SchemaConflict, Store, without_keys
 from tickspark.sources.tables import Table
 
-PARTITION = "utc_day"
 UNDATED = "all"
 
 FORMAT_OPTIONS = {
@@ -33,16 +32,13 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _NOTE = "note.json"
 
 
-class SchemaConflict(ValueError):
-    """A write gives a column another type than the table has."""
-
-
 @dataclass(frozen=True)
 class _Note:
     """What a table's folder does not show. Writing it is the one step at which an upsert or a rewrite takes effect.
 
     ``revised`` lists the days of each upsert that is not yet folded in, the last of which has the number ``upserts``.
     ``staged`` is set while a rewrite is being copied into place: its days, or no days if it is the whole table.
+    Upserts take turns in a ``ring`` of folders, twice as many as can be waiting, so that running reads can finish.
     """
 
     columns: Mapping[str, str]
@@ -50,6 +46,7 @@ class _Note:
     upserts: int = 0
     revised: Sequence[Sequence[str]] = field(default_factory=list)
     staged: Sequence[str] | None = None
+    ring: int = 128
 
 
 class FileStore(Store):
@@ -78,6 +75,9 @@ class FileStore(Store):
     def create(self, table: Table) -> None:
         self._writable(table)
 
+    def declared(self, table: Table) -> Table:
+        return replace(table, columns={**table.columns, **self._note(table).columns})
+
     def read(self, table: Table, days: Sequence[str] | None = None) -> DataFrame:
         note = self._note(table)
         stored = replace(table, columns={**table.columns, **note.columns})
@@ -107,17 +107,17 @@ class FileStore(Store):
         written, number = Observation(), note.upserts + 1
         measured = rows.observe(written, F.count("*").alias("count"), F.collect_set(self._day(table)).alias("days"))
         revision = measured.withColumn("revision", F.lit(number)).hint("rebalance")
-        self._writer(revision).mode("overwrite").save(self._revision_path(table, number))
+        self._writer(revision).mode("overwrite").save(self._revision_path(table, note, number))
         if written.get["count"]:
             note = replace(note, key=table.key, upserts=number, revised=[*note.revised, written.get["days"]])
             self._save(table, note)
-        if len(note.revised) >= self._max_revisions:
+        if len(note.revised) >= min(self._max_revisions, note.ring // 2):
             self.compact(table)
         return written.get["count"]
 
     def append(self, table: Table, rows: DataFrame, *, known_new: bool = False) -> int:
         note = self._writable(table)
-        rows = table.conform(rows)
+        rows = table.conform(table.dated(rows))
         if not known_new and not self._is_blank(table, note):
             rows = self.missing(table, rows)
         return self._add(table, rows.withColumn(PARTITION, self._day(table)))
@@ -139,18 +139,6 @@ class FileStore(Store):
             stored = replace(table, columns=note.columns)
             self._rewrite(stored, note, self.read(stored, days), days)
 
-    def register(self, table: Table, database: str) -> None:
-        """Enter the table's folder in Spark's catalog as an external table, with all its upserts folded in."""
-        self.compact(table)
-        name = f"`{database}`.`{table.name}`"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        if not self.spark.catalog.tableExists(name):
-            options = {**self._options, "recursiveFileLookup": "true"}
-            self.spark.catalog.createTable(
-                name, self.path(table), self._format, StructType.fromDDL(table.schema), **options
-            )
-        self.spark.catalog.refreshTable(name)
-
     def _rewrite(self, table: Table, note: _Note, rows: DataFrame, days: Sequence[str]) -> None:
         writer = self._writer(self._clustered(table, rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").partitionBy(PARTITION).save((self._beside(table) / "staged").path)
@@ -189,7 +177,8 @@ class FileStore(Store):
 
     def _newest_revisions(self, table: Table, note: _Note, days: Sequence[str] | None) -> DataFrame | None:
         numbered = enumerate(note.revised, note.upserts - len(note.revised) + 1)
-        paths = [self._revision_path(table, n) for n, revised in numbered if days is None or set(days) & set(revised)]
+        wanted = (number for number, revised in numbered if days is None or set(days) & set(revised))
+        paths = [self._revision_path(table, note, number) for number in wanted]
         if not paths:
             return None
         rows = self._load(table.with_columns(revision="bigint"), paths)
@@ -202,13 +191,12 @@ class FileStore(Store):
     def _beside(self, table: Table) -> Folder:
         return self._folder / f"{table.name}.changes"
 
-    def _revision_path(self, table: Table, number: int) -> str:
-        """Revisions take turns in a ring of folders, twice as long as needed so that running reads can finish."""
-        return f"{self._beside(table).path}/revision-{number % (2 * self._max_revisions)}"
+    def _revision_path(self, table: Table, note: _Note, number: int) -> str:
+        return f"{self._beside(table).path}/revision-{number % note.ring}"
 
     def _note(self, table: Table) -> _Note:
         content = self._beside(table).read(_NOTE)
-        return _Note(**json.loads(content)) if content else _Note({})
+        return _Note(**json.loads(content)) if content else _Note({}, ring=2 * self._max_revisions)
 
     def _save(self, table: Table, note: _Note) -> _Note:
         self._beside(table).write(_NOTE, json.dumps(asdict(note)).encode())

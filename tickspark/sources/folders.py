@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}", self._settings)
 
+    @property
+    def uri(self) -> str:
+        """The full path with its scheme, the same however the folder was spelt."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 

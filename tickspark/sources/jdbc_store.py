@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import AMOUNT, TOTAL
 from tickspark.functions.clock import DAY, bucket_number
-from tickspark.sources.store import Store
+from tickspark.sources.store import Store, as_declared
 from tickspark.sources.tables import Table
 
 # SQL column types by Spark type: portable ones, and better ones for databases that have them.
@@ -37,18 +38,25 @@ LONG_TEXTS = ("payload", "frame", "body")
 LONG_TEXT_TYPE = "CLOB"
 
 _EPOCH = date(1970, 1, 1)
+_SPANS = Table("spans", {"first": "timestamp", "end": "timestamp"}, key=("first",))
 
 
 def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def _day_numbers(days: Sequence[str]) -> list[int]:
+    return [(date.fromisoformat(day) - _EPOCH).days for day in days]
+
+
 class JdbcStore(Store):
     """Tables in a database.
 
     Executors load the rows of a write into a staging table in parallel. One transaction then moves
     them into place, so readers see all of a write or none of it, and a task that ran twice does no
-    harm. ``column_names`` maps the library's column names to those of tables that already exist.
+    harm. ``column_names`` maps the library's column names to those of tables that already exist. Such a table
+    is never altered; optional columns that it lacks are left out and read as null. ``column_types`` chooses the
+    SQL type for a Spark type, such as ``{"string": "LONGTEXT"}``, where the portable one is too narrow.
     """
 
     def __init__(
@@ -58,13 +66,14 @@ class JdbcStore(Store):
         properties: Mapping[str, str] | None = None,
         column_names: Mapping[str, str] | None = None,
         connections: int = 8,
+        column_types: Mapping[str, str] | None = None,
     ):
         super().__init__(spark)
         self._url = url
         self._properties = dict(properties or {})
         self._column_names = dict(column_names or {})
         self._connections = connections
-        own_types = DATABASE_TYPES.get(url.split(":")[1], {})
+        own_types = DATABASE_TYPES.get(url.split(":")[1], {}) | dict(column_types or {})
         self._types = PORTABLE_TYPES | own_types
         self._long_text = own_types.get("string", LONG_TEXT_TYPE)
 
@@ -84,13 +93,19 @@ class JdbcStore(Store):
             parts.append(f"PRIMARY KEY ({', '.join(map(self._column, table.key))})")
         return f"CREATE TABLE {_quoted(table.name)} ({', '.join(parts)})"
 
+    def declared(self, table: Table) -> Table:
+        schema = self._reader().option("dbtable", _quoted(table.name)).load().schema
+        return as_declared(table, schema, self._column_names)
+
     def read(self, table: Table, days: Sequence[str] | None = None) -> DataFrame:
         if days is not None and not days:
             return table.empty(self.spark)
         stored = self._reader().options(dbtable=_quoted(table.name), **self._read_ranges(table)).load()
-        rows = stored.select(*(F.col(self._column_names.get(name, name)).alias(name) for name in table.columns))
+        held = as_declared(table, stored.schema, self._column_names).columns
+        values = {name: F.col(self._column_names.get(name, name)) for name in held}
+        rows = stored.select(*(values.get(name, F.lit(None)).alias(name) for name in table.columns))
         if days is not None:
-            numbers = [(date.fromisoformat(day) - _EPOCH).days for day in days]
+            numbers = _day_numbers(days)
             first, end = (F.timestamp_micros(F.lit(number * DAY)) for number in (min(numbers), max(numbers) + 1))
             # The database applies the range; Spark then drops the days between that were not asked for.
             rows = rows.where((F.col(table.time_column) >= first) & (F.col(table.time_column) < end))
@@ -98,15 +113,18 @@ class JdbcStore(Store):
         return table.conform(rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> int:
+        table = self._writable(table)
         with self._staged(table, rows) as staged:
             return self._transact(self._delete(table, staged), self._insert(table, staged))
 
     def append(self, table: Table, rows: DataFrame, *, known_new: bool = False) -> int:
-        with self._staged(table, rows) as staged:
+        table = self._writable(table)
+        with self._staged(table, table.dated(rows)) as staged:
             present = f"SELECT 1 FROM {_quoted(table.name)} held WHERE {self._same_key(table, 'held', 'incoming')}"
             return self._transact(f"{self._insert(table, staged)} WHERE NOT EXISTS ({present})")
 
     def replace(self, table: Table, rows: DataFrame, days: Sequence[str] | None = None) -> None:
+        table = self._writable(table)
         if days is None:
             with self._staged(table, rows) as staged:
                 self._transact(f"DELETE FROM {_quoted(table.name)}", self._insert(table, staged))
@@ -114,6 +132,21 @@ class JdbcStore(Store):
         with self._staged(table, rows) as staged, self._staged(table, self.read(table, days)) as outdated:
             self._transact(self._delete(table, outdated), self._insert(table, staged))
 
+    def drop_days(self, table: Table, days: Sequence[str]) -> None:
+        """Only the days' bounds go to the database, which finds the rows itself."""
+        numbers = self.spark.range(1).select(F.explode(F.lit(_day_numbers(days)).cast("array<bigint>")).alias("day"))
+        spans = numbers.select(*(F.timestamp_micros((F.col("day") + ahead) * DAY) for ahead in (0, 1)))
+        time = f"{_quoted(table.name)}.{self._column(table.time_column)}"
+        with self._staged(_SPANS, spans.toDF(*_SPANS.columns)) as staged:
+            inside = f'SELECT 1 FROM {staged} WHERE {time} >= incoming."first" AND {time} < incoming."end"'
+            self._transact(f"DELETE FROM {_quoted(table.name)} WHERE EXISTS ({inside})")
+
+    def _writable(self, table: Table) -> Table:
+        """Create the table if it is absent, and leave out the optional columns that it lacks."""
+        self.create(table)
+        held = self.declared(table).columns
+        return replace(table, columns={name: kind for name, kind in table.columns.items() if name in held})
+
     def _column(self, name: str) -> str:
         return _quoted(self._column_names.get(name, name))
 
@@ -148,7 +181,6 @@ class JdbcStore(Store):
     @contextmanager
     def _staged(self, table: Table, rows: DataFrame) -> Iterator[str]:
         """Load rows into a new table, and yield a subquery named ``incoming`` that reads them."""
-        self.create(table)
         staging = f"staging_{uuid.uuid4().hex}"
         totals = {name: self._types[TOTAL] for name, kind in table.columns.items() if kind == TOTAL}
         writer = table.with_columns(**totals).conform(rows).write.format("jdbc").options(**self._properties)

@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from tickspark.session import new_folder
+from tickspark.sources.catalog_store import CatalogStore
 from tickspark.sources.file_store import FORMAT_OPTIONS, FileStore
 from tickspark.sources.jdbc_store import JdbcStore
 from tickspark.sources.store import Store
 
-SINK_NAMES = (*FORMAT_OPTIONS, "jdbc")
+SINK_NAMES = (*FORMAT_OPTIONS, "catalog", "jdbc")
 
 
-def open_store(spark: SparkSession, sink: str, location: str, **jdbc_settings) -> Store:
-    """Open the named kind of store at a folder or JDBC URL. An unknown name is refused, not ignored."""
+def open_store(
+    spark: SparkSession, sink: str, location: str, column_names: Mapping[str, str] | None = None, **jdbc_settings
+) -> Store:
+    """Open the named kind of store at a folder, catalog database or JDBC URL. An unknown name is refused."""
     if sink not in SINK_NAMES:
         raise ValueError(f"Unknown sink {sink!r}; choose one of {', '.join(SINK_NAMES)}.")
-    return JdbcStore(spark, location, **jdbc_settings) if sink == "jdbc" else FileStore(spark, location, sink)
+    if sink == "jdbc":
+        return JdbcStore(spark, location, column_names=column_names, **jdbc_settings)
+    return CatalogStore(spark, location, column_names) if sink == "catalog" else FileStore(spark, location, sink)
 
 
 def job_store(spark: SparkSession, out_dir: str | None) -> FileStore:
     """The Parquet store of a job: the folder its caller names, or else a new one in the shared folder."""
     return FileStore(spark, out_dir or new_folder(spark, "store"))
+
+
+def job_catalog(
+    spark: SparkSession, out_dir: str | None, column_names: Mapping[str, str] | None = None
+) -> CatalogStore:
+    """Like :func:`job_store`, for a job whose tables need names in Spark's catalog."""
+    return CatalogStore(spark, out_dir or new_folder(spark, "store"), column_names)

@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickspark.functions.clock import utc_day
 from tickspark.sources.tables import Table
 
+PARTITION = "utc_day"
+
+
+class SchemaConflict(ValueError):
+    """A table lacks a column that a job needs, or has it with another type."""
+
 
 class Store(ABC):
     """A place that holds keyed tables.
@@ -39,16 +47,31 @@ class Store(ABC):
     def append(self, table: Table, rows: DataFrame, *, known_new: bool = False) -> int:
         """Add the rows whose key the table does not hold yet. Return how many were added.
 
-        ``known_new`` promises that it holds none of them, which may spare the store the lookup.
+        ``known_new`` promises that it holds none of them, which may spare the store the lookup. Rows that omit
+        the time column get the present.
         """
 
     @abstractmethod
     def replace(self, table: Table, rows: DataFrame, days: Sequence[str] | None = None) -> None:
         """Make the rows the table's whole content, or that of the given days, each of which must have rows."""
 
+    def drop_days(self, table: Table, days: Sequence[str]) -> None:
+        """Delete the rows of some UTC days. Unless a store can do better, it writes the other days anew."""
+        if days:
+            whole = self.declared(table)
+            self.replace(whole, self.read(whole, sorted(set(self.days(table)) - set(days))))
+
     def compact(self, table: Table) -> None:
         """Bring the table into the form that is quickest to read. Its content stays the same."""
 
+    @abstractmethod
+    def declared(self, table: Table) -> Table:
+        """The table with the columns and types that it has in this store."""
+
+    def days(self, table: Table) -> list[str]:
+        """The UTC days that have rows, in order."""
+        return sorted(rows_per_day(self.read(table), table.time_column))
+
     def count(self, table: Table) -> int:
         return self.read(table).count()
 
@@ -63,6 +86,15 @@ class Store(ABC):
         return without_keys(rows, self.read_matching(table, rows), table.key)
 
 
+def as_declared(table: Table, schema: StructType, column_names: Mapping[str, str]) -> Table:
+    """The table reduced to what an existing one has, which may name and type its columns in its own way."""
+    types = {field.name.lower(): field.dataType.simpleString() for field in schema}
+    found = {name: types.get(column_names.get(name, name).lower()) for name in table.columns}
+    if lacking := [name for name, kind in found.items() if kind is None and name not in table.optional]:
+        raise SchemaConflict(f"{table.name} has no column for {', '.join(lacking)}; it has {', '.join(types)}.")
+    return replace(table, columns={name: kind for name, kind in found.items() if kind})
+
+
 def rows_per_day(rows: DataFrame, time_column: str) -> dict[str, int]:
     """Count rows by UTC day. The answer has one entry per day, however many rows there are."""
     return dict(rows.groupBy(utc_day(time_column).cast("string")).count().collect())

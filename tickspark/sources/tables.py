@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import AMOUNT, TOTAL
 
@@ -14,7 +15,8 @@ from tickspark.functions.amounts import AMOUNT, TOTAL
 class Table:
     """A table's name, its columns with their Spark types, its key and the time it is laid out by.
 
-    The time and the key are never null, except for the key columns listed in ``nullable_key``.
+    The time and the key are never null, except for the key columns listed in ``nullable_key``. The ``optional``
+    columns are the library's own bookkeeping, which a table that others created may lack.
     """
 
     name: str
@@ -22,6 +24,7 @@ class Table:
     key: tuple[str, ...]
     time_column: str | None = None
     nullable_key: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -42,6 +45,14 @@ class Table:
         """The same table with further columns, or with other types for existing ones."""
         return replace(self, columns={**self.columns, **columns})
 
+    def with_optional(self, **columns: str) -> Table:
+        return replace(self.with_columns(**columns), optional=(*self.optional, *columns))
+
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """The rows, with the present as their time if they omit that column."""
+        is_omitted = self.time_column is not None and self.time_column not in rows.columns
+        return rows.withColumn(self.time_column, F.current_timestamp()) if is_omitted else rows
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select the declared columns from rows, in order and with their declared types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
@@ -107,8 +118,9 @@ TRADING_PAIRS = Table(
 
 # What the jobs keep in a store. A tick that came from the topic keeps its position there.
 
-TICK_LOG = RAW_TICKS.with_columns(**dict.fromkeys(TOPIC_POSITION, "bigint"))
+TICK_LOG = RAW_TICKS.with_optional(**dict.fromkeys(TOPIC_POSITION, "bigint"))
 CANDLES = STORED_CANDLES.named("ohlcv_1m").with_columns(volume=TOTAL)
+COUNTED_CANDLES = CANDLES.with_optional(trade_count="bigint")
 ANOMALIES = ANOMALY_LOG.named("anomalies")
 HOURLY_CANDLES = Table(
     "ohlcv_1h",

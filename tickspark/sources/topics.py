@@ -5,6 +5,7 @@ Both give and take rows with the columns of ``TRADE_MESSAGES``.
 
 from __future__ import annotations
 
+import copy
 from abc import ABC, abstractmethod
 from urllib.parse import urlsplit
 
@@ -46,6 +47,7 @@ class KafkaTopic(Topic):
 
     def __init__(self, spark: SparkSession, brokers: str, name: str, **read_options: str):
         self._spark = spark
+        self._chosen = read_options
         self.write_options = {"kafka.bootstrap.servers": brokers, "topic": name}
         self.read_options = {
             "kafka.bootstrap.servers": brokers,
@@ -55,6 +57,13 @@ class KafkaTopic(Topic):
             **read_options,
         }
 
+    def from_start(self, limit: int | None = None) -> KafkaTopic:
+        """The topic read from its earliest offsets, at most ``limit`` per batch. Options that were given still hold."""
+        paced = copy.copy(self)
+        pace = {"maxOffsetsPerTrigger": str(limit)} if limit else {}
+        paced.read_options = {**self.read_options, "startingOffsets": "earliest", **self._chosen, **pace}
+        return paced
+
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """Give Kafka's records the columns of a trade message."""
