@@ -1,4 +1,4 @@
-"""Appending to the anomaly log with unique ids and without repeating a detection."""
+"""Appending to the anomaly log with serial ids and without repeating a detection."""
 
 from __future__ import annotations
 
@@ -6,38 +6,40 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import AMOUNT
+from tickspark.jobs.serial_log import SerialLog
 from tickspark.operators.anomaly_reports import FLAGGED_CANDLE
-from tickspark.session import materialize_measured
 from tickspark.sources.store import Store
-from tickspark.sources.tables import ANOMALIES
+from tickspark.sources.tables import ANOMALIES, Table
 
 _log = logging.getLogger(__name__)
 
 DETECTION = (*FLAGGED_CANDLE, "detected_at")
-
-# New rows are hashed into lanes that count up side by side, so that no single task numbers them all.
-ID_LANES = 1_024
+ALERTED_CANDLES = Table(
+    "alerted_candles",
+    {name: ANOMALIES.columns[name] for name in (*DETECTION, "id")},
+    key=FLAGGED_CANDLE,
+    time_column="ohlcv_ref",
+)
 
 
 @dataclass(frozen=True)
 class Recorded:
-    """The anomalies of one write, each with its log row's ``id`` and ``logged_at``, and ``already_logged``."""
+    """The anomalies of one write, each with its log row's ``id`` and ``already_logged``."""
 
     entries: DataFrame
     added: int
 
 
 class AnomalyLog:
-    """The ``anomalies`` table of a store. Ids rise from write to write and may skip values."""
+    """The ``anomalies`` table of a store. Ids count on without gaps."""
 
     def __init__(self, store: Store):
         self._store = store
-        self._last_id: int | None = None
-        store.create(ANOMALIES)
+        self._serials = SerialLog(store, ANOMALIES)
 
     def record(
         self, found: DataFrame, same: Sequence[str] = DETECTION, *, known_new: bool = False, slot: str | None = None
@@ -46,29 +48,48 @@ class AnomalyLog:
 
         ``known_new`` promises that none does. The entries are materialized, in ``slot`` if one is named.
         """
-        if self._last_id is None:
-            self._last_id = self._store.read(ANOMALIES).agg(F.max("id")).first()[0] or 0
-        matched = self._matched(found, same, known_new)
-        logged, lane = F.col("id").isNotNull(), F.pmod(F.hash(*same), F.lit(ID_LANES))
-        turn = F.row_number().over(Window.partitionBy(lane).orderBy(logged, *found.columns)).cast("bigint")
-        next_id = self._last_id + (turn - 1) * ID_LANES + lane + 1
-        entries, totals = materialize_measured(
-            matched.withColumns({"already_logged": logged, "id": F.coalesce("id", next_id)}),
-            slot,
-            last_id=F.max("id"),
-            added=F.count_if(~F.col("already_logged")),
-        )
-        if totals["added"]:
-            self._last_id = max(self._last_id, totals["last_id"])
-            fresh = entries.where(~F.col("already_logged")).withColumn("z_score", F.col("z_score").try_cast(AMOUNT))
-            self._store.append(ANOMALIES, fresh, known_new=True)
-        _log.info("Logged %d anomalies.", totals["added"])
-        return Recorded(entries, totals["added"])
+        scores = {"exact_score": F.col("z_score"), "z_score": F.col("z_score").try_cast(AMOUNT)}
+        matched = self._matched(found, same, known_new).hint("rebalance", *same)
+        entries = matched.withColumns({"already_logged": F.col("id").isNotNull(), **scores})
+        written = self._serials.append(entries, ~F.col("already_logged"), slot)
+        _log.info("Logged %d anomalies.", written.count)
+        return Recorded(written.rows.withColumn("z_score", F.col("exact_score")).drop("exact_score"), written.count)
 
     def _matched(self, found: DataFrame, same: Sequence[str], known_new: bool) -> DataFrame:
-        """Add the ``id`` and ``logged_at`` of each anomaly's first log row, or else a null id and its own time."""
+        """Add the ``id`` of each anomaly's first log row, if it has one."""
         if known_new:
-            return found.withColumns({"id": F.lit(None).cast("bigint"), "logged_at": F.col("detected_at")})
+            return found.withColumn("id", F.lit(None).cast("bigint"))
         held = self._store.read_matching(ANOMALIES.keyed(*same), found)
-        firsts = held.groupBy(*same).agg(F.min("id").alias("id"), F.min_by("detected_at", "id").alias("logged_at"))
-        return found.join(firsts, list(same), "left").withColumn("logged_at", F.coalesce("logged_at", "detected_at"))
+        return found.join(held.groupBy(*same).agg(F.min("id").alias("id")), list(same), "left")
+
+
+class AlertedCandles:
+    """The first log row of every candle and type, laid out by the candle's day.
+
+    The log itself lies by day of detection, so asking it whether a candle was flagged means reading all of it.
+    """
+
+    def __init__(self, store: Store):
+        self._store = store
+        store.create(ALERTED_CANDLES)
+
+    def catch_up(self) -> int:
+        """Take in what was logged since the last entry, by another job or just before a crash."""
+        last_id = self._store.read(ALERTED_CANDLES).agg(F.max("id")).first()[0]
+        logged = self._store.read(ANOMALIES).dropna(subset=list(FLAGGED_CANDLE))
+        newer = logged if last_id is None else logged.where(F.col("id") > last_id)
+        first = F.min("id").alias("id"), F.min_by("detected_at", "id").alias("detected_at")
+        return self.add(newer.groupBy(*FLAGGED_CANDLE).agg(*first))
+
+    def add(self, entries: DataFrame, *, known_new: bool = False) -> int:
+        return self._store.append(ALERTED_CANDLES, entries, known_new=known_new)
+
+    def firsts(self, found: DataFrame, days: Sequence[str], *, known_new: bool = False) -> DataFrame:
+        """Those of the anomalies, on candles of the given days, that no earlier detection has flagged.
+
+        Unless the batch is ``known_new``, an entry with the anomaly's own time is from an earlier attempt at it.
+        """
+        alerted = self._store.read(ALERTED_CANDLES, days).withColumnRenamed("detected_at", "first_at").drop("id")
+        is_own = F.lit(False) if known_new else F.col("first_at") == F.col("detected_at")
+        marked = found.join(alerted, list(FLAGGED_CANDLE), "left")
+        return marked.where(F.col("first_at").isNull() | is_own).drop("first_at")

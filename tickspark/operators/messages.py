@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,33 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     return rejected(decode_messages(messages.where(~has_layout("payload", _USUAL_LAYOUT))))
 
 
+def repair_messages(messages: DataFrame) -> DataFrame:
+    """Write each ``payload`` that is one JSON object anew, with three slips of format put right.
+
+    A to Z in keys become lower case, a timestamp of ASCII digits loses its quotes, and a comma between the digits of
+    an amount becomes a point. Any other payload, and one whose keys then collide, becomes null.
+    """
+
+    def lowered(key: Column) -> Column:
+        return F.translate(key, string.ascii_uppercase, string.ascii_lowercase)
+
+    def member(name: str) -> Column:
+        return F.get(F.map_values(F.map_filter("_members", lambda key, _: lowered(key) == name)), 0)
+
+    def amount(name: str) -> Column:
+        return F.regexp_replace(member(name).cast("string"), r"\A([0-9]+),([0-9]+)\z", "$1.$2")
+
+    stamp = member("timestamp")
+    is_whole = (F.schema_of_variant(stamp) == "BIGINT") | quoted_text(stamp).rlike(r"\A[0-9]+\z")
+    millis = F.when(is_whole, stamp.cast("string").try_cast("bigint"))
+    repaired = encode_message(quoted_text(member("symbol")), amount("price"), amount("quantity"), millis)
+    keys = F.transform(F.json_object_keys("payload"), lowered)
+    is_sound = F.col("_object").isNotNull() & (F.size(F.array_distinct(keys)) == F.size(keys))
+    parsed = with_object(messages, "_object", F.col("payload"), MESSAGE_FIELDS)
+    parsed = parsed.withColumn("_members", F.from_json("payload", "map<string,variant>"))
+    return parsed.withColumn("payload", F.when(is_sound, repaired)).select(*messages.columns)
+
+
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows without a ``reject_reason``."""
     return rows.where(F.col("reject_reason").isNull()).drop("reject_reason")
@@ -97,10 +126,10 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def tick_id() -> Column:
-    """A tick id from a message's position, the same on every attempt.
+    """A stand-in for a logged tick's id that sorts like its position in the topic.
 
-    Ids sort like positions, so candles rebuilt from the tick log equal the streamed ones. They rise with
-    arrival within a partition only. A position too large to pack gets a negative hash instead.
+    With it, candles rebuilt from the tick log equal the streamed ones. A position too large to pack gets a
+    negative hash instead.
     """
     partition, offset = map(F.col, TOPIC_POSITION)
     packs = partition.between(0, 2 ** (_FIRST_ARCHIVED_BIT - _OFFSET_BITS) - 1) & offset.between(0, 2**_OFFSET_BITS - 1)

@@ -13,9 +13,9 @@ from tickspark.operators.ticks import complete_ticks, screen_ticks
 from tickspark.session import concurrently, new_folder
 from tickspark.sources.recording import read_table
 from tickspark.sources.sinks import job_store
-from tickspark.sources.tables import FEED_FRAMES, RAW_TICKS, TOPIC_POSITION, TRADE_MESSAGES, TRADING_PAIRS
+from tickspark.sources.tables import FEED_FRAMES, RAW_TICKS, TICK_LOG, TOPIC_POSITION, TRADE_MESSAGES, TRADING_PAIRS
 from tickspark.sources.topics import FolderTopic
-from tickspark.streaming.ingest import ARCHIVED_TICKS, UNIQUE_TRADES, deduplicator, publisher, tick_archiver
+from tickspark.streaming.ingest import UNIQUE_TRADES, deduplicator, publisher, tick_archiver
 from tickspark.streaming.replay import Replay
 
 TOPIC_FOLDER = "trade_topic"
@@ -56,9 +56,7 @@ def archive_raw_ticks(spark: SparkSession, data_dir: str, out_dir: str | None =
     replay = Replay.in_order(messages, TRADE_MESSAGES, F.unix_micros("appended_at"), deliveries)
     replay.play(tick_archiver(replay.stream, store, new_folder(spark, "progress")))
     trade_day = utc_day("trade_timestamp").alias("trade_day")
-    return store.read(ARCHIVED_TICKS).select(
-        *TOPIC_POSITION, "symbol", "price", "quantity", "trade_timestamp", trade_day
-    )
+    return store.read(TICK_LOG).select(*TOPIC_POSITION, "symbol", "price", "quantity", "trade_timestamp", trade_day)
 
 
 def replay_ticks_to_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import AMOUNT, TOTAL
 from tickspark.functions.clock import MINUTE, bucket_number, bucket_start, shifted
-from tickspark.jobs.anomaly_log import DETECTION, AnomalyLog
+from tickspark.jobs.anomaly_log import AlertedCandles, AnomalyLog
 from tickspark.jobs.outbox import Courier, Outbox
 from tickspark.operators.anomaly_reports import FLAGGED_CANDLE
 from tickspark.operators.candles import overlay
@@ -29,7 +29,7 @@ from tickspark.operators.lookup import Lookup
 from tickspark.operators.messages import MESSAGE_ORDER
 from tickspark.operators.ticks import TICK_ORDER, complete_ticks
 from tickspark.session import concurrently, materialize, unique_name
-from tickspark.sources.store import Store
+from tickspark.sources.store import Store, rows_per_day
 from tickspark.sources.tables import CANDLE_KEY, CANDLES, Table
 from tickspark.sources.transports import Transport
 from tickspark.streaming.candles import candle_job, candles_of
@@ -59,7 +59,8 @@ class LiveDetector:
     """A step after the upsert: score the batch's candles against the newest stored ones, log and queue alerts.
 
     The candle table is searched for each symbol's newest candles once per start. After that they follow
-    from the previous ones and the batch, so a batch's cost does not grow with the table.
+    from the previous ones and the batch, so a batch's cost does not grow with the table. Nor does it with
+    ``once_per_candle``, which looks up earlier alerts for the days of the batch's own candles only.
 
     ``clock`` names the column that dates a detection. Both ``batch_time`` and the broker's
     ``last_appended_at`` are the same when a batch is replayed, which is how a replay is recognised.
@@ -75,7 +76,7 @@ class LiveDetector:
     ):
         self._store = store
         self._rule = rule
-        self._once_per_candle = once_per_candle
+        self._alerted = AlertedCandles(store) if once_per_candle else None
         self._clock = clock
         self._log = AnomalyLog(store)
         self._outbox = Outbox(store)
@@ -88,16 +89,20 @@ class LiveDetector:
         newest = newest_candles(known, self._rule.lookback).select(*SCORED_COLUMNS)
         self._newest = materialize(newest, f"{self._scratch}/newest-{batch.number % 2}")
         scores = score_against(changed, latest_baselines(self._newest), self._rule)
-        return self._alert(anomalies(scores, self._rule, keep=["detected_at"]), batch)
+        found = anomalies(scores, self._rule, keep=["detected_at"])
+        if self._alerted:
+            if not batch.is_new:
+                self._alerted.catch_up()
+            found = self._alerted.firsts(found, list(rows_per_day(changed, "window_start")), known_new=batch.is_new)
+        return self._alert(found, batch)
 
     def _alert(self, found: DataFrame, batch: Batch) -> dict[str, int]:
-        same = FLAGGED_CANDLE if self._once_per_candle else DETECTION
-        known_new = batch.is_new and not self._once_per_candle
-        recorded = self._log.record(found, same, known_new=known_new, slot=f"{self._scratch}/entries")
-        # A candle that an earlier batch logged keeps that batch's time, and is not alerted on again.
-        due = recorded.entries.where(F.col("detected_at") == F.col("logged_at"))
-        queued = self._outbox.queue(due, known_new=batch.is_new) if recorded.added or not batch.is_new else 0
-        return {"anomalies": recorded.added, "alerts": queued}
+        recorded = self._log.record(found, known_new=batch.is_new, slot=f"{self._scratch}/entries")
+        if batch.is_new and not recorded.added:
+            return {"anomalies": 0, "alerts": 0}
+        if self._alerted:
+            self._alerted.add(recorded.entries, known_new=batch.is_new)
+        return {"anomalies": recorded.added, "alerts": self._outbox.queue(recorded.entries, known_new=batch.is_new)}
 
 
 def alerting_job(

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import AMOUNT
 from tickspark.jobs.loading import quarantine
+from tickspark.jobs.tick_log import TickLog
 from tickspark.operators.frames import first_copies, frame_trades, frames_to_messages
-from tickspark.operators.messages import accepted, decode_messages, invalid_messages, tick_id
+from tickspark.operators.messages import accepted, decode_messages, invalid_messages
 from tickspark.session import concurrently
 from tickspark.sources.store import Store
-from tickspark.sources.tables import FEED_FRAMES, TICK_LOG, TRADE_MESSAGES, Table
+from tickspark.sources.tables import FEED_FRAMES, TRADE_MESSAGES, Table
 from tickspark.sources.topics import Topic
 from tickspark.streaming.runner import Batch, StreamJob
 
-# With the time in its key, a replayed tick is looked for in its own day only.
-ARCHIVED_TICKS = TICK_LOG.keyed("id", "trade_timestamp")
 UNIQUE_TRADES = Table(
     "unique_trades",
     {
@@ -48,13 +47,12 @@ def publisher(frames: DataFrame, pairs: DataFrame, topic: Topic, store: Store, p
 
 def tick_archiver(messages: DataFrame, store: Store, progress: str) -> StreamJob:
     """Append each valid message to the tick log, under its day of trade, and each other one to the quarantine."""
-    store.create(TICK_LOG)
+    log = TickLog(store)
 
     def write(batch: Batch) -> dict[str, int]:
-        ticks = accepted(decode_messages(batch.rows)).withColumn("id", tick_id())
         logged, set_aside = concurrently(
             batch.rows.sparkSession,
-            lambda: store.append(ARCHIVED_TICKS, ticks, known_new=batch.is_new),
+            lambda: log.append(accepted(decode_messages(batch.rows)), known_new=batch.is_new),
             lambda: quarantine(store, TRADE_MESSAGES, invalid_messages(batch.rows), known_new=batch.is_new),
         )
         return {"ticks": logged, "rejected": set_aside}
