@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import TOTAL, difference
-from tickspark.functions.clock import HOUR, MINUTE, bucket_start, elapsed, floor_div, shifted
+from tickspark.functions.clock import HOUR, MINUTE, bucket_start, elapsed, floor_div, shifted, time_into
+from tickspark.operators.messages import MESSAGE_ORDER
 from tickspark.operators.series import Series
 from tickspark.sources.tables import CANDLE_KEY, OHLCV, PRICES
 
 CANDLE_WIDTH = "1 minute"
 CHART_WIDTHS = (5, 15, 240, 1440)
 
+_PARTITION_BITS = 36
+
 
 def _position(order: Sequence[str]) -> Column:
     """One value that sorts like a time and its tie-breakers.
@@ -32,9 +35,20 @@ def _position(order: Sequence[str]) -> Column:
     return F.unix_micros(order[0]).cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col(order[1])
 
 
-def ohlcv_of_trades(order: Sequence[str]) -> list[Column]:
+def _message_position_in_minute() -> Column:
+    """Like :func:`_position` for ``MESSAGE_ORDER``. Within one minute, time, partition and offset do fit a decimal.
+
+    A broker's partition numbers have 32 bits. Any beyond 36 would tie with each other, and go by offset.
+    """
+    reach = 2 ** (_PARTITION_BITS - 1)
+    partition = F.greatest(F.least("topic_partition", F.lit(reach - 1)), F.lit(-reach))
+    lead = F.shiftleft(time_into("trade_timestamp", MINUTE), _PARTITION_BITS) + partition
+    return lead.cast("decimal(19,0)") * F.lit(Decimal(2**64)) + F.col("topic_offset")
+
+
+def ohlcv_of_trades(order: Sequence[str], *, one_minute: bool = False) -> list[Column]:
     """Aggregates that make a candle of a group of trades. Open and close follow the given order."""
-    position = _position(order)
+    position = _message_position_in_minute() if one_minute and tuple(order) == MESSAGE_ORDER else _position(order)
     return [
         F.min_by("price", position).alias("open_price"),
         F.max("price").alias("high_price"),
@@ -58,7 +72,8 @@ def ohlcv_of_candles(time: str) -> list[Column]:
 
 def build_candles(trades: DataFrame, order: Sequence[str], *extra: Column, width: str = CANDLE_WIDTH) -> DataFrame:
     """One candle per symbol and tumbling window of ``trade_timestamp``, from a table or a stream."""
-    candles = trades.groupBy("symbol", F.window("trade_timestamp", width)).agg(*ohlcv_of_trades(order), *extra)
+    values = ohlcv_of_trades(order, one_minute=width == CANDLE_WIDTH)
+    candles = trades.groupBy("symbol", F.window("trade_timestamp", width)).agg(*values, *extra)
     return candles.select("symbol", F.col("window.start").alias("window_start"), *candles.columns[2:])
 
 

@@ -14,15 +14,8 @@ from tickspark.functions.amounts import AMOUNT, TOTAL, ratio
 from tickspark.functions.clock import DAY, MINUTE, SECOND, bucket_number, bucket_start, shifted
 from tickspark.sources.store import Store
 from tickspark.sources.tables import ANOMALY_SUMMARY, Table
-from tickspark.streaming.runner import (
-    WATERMARK_SHIFT,
-    Batch,
-    CarriedTable,
-    StreamJob,
-    late_count_step,
-    with_deadlines,
-    with_watermark,
-)
+from tickspark.streaming.meter import WATERMARK_SHIFT
+from tickspark.streaming.runner import Batch, CarriedTable, StreamJob, count_late, with_deadlines, with_watermark
 
 LIVE_SUMMARY = Table(
     "live_anomaly_summary",
@@ -168,7 +161,7 @@ def confirmation_job(
         return {"pairs": store.append(CONFIRMATIONS, batch.rows.where("deadline IS NULL"), known_new=batch.is_new)}
 
     stream = with_deadlines(CONFIRMATIONS.conform(pairs), log, F.col("detected_at"))
-    return StreamJob(stream, progress, write, late_count_step(store.spark, progress))
+    return StreamJob(stream, progress, write, count_late, measured=True)
 
 
 def _sent_rows(opens_channel: np.ndarray, at: np.ndarray, cooldown: int) -> np.ndarray:

@@ -17,19 +17,10 @@ from tickspark.operators.candles import build_candles
 from tickspark.operators.messages import MESSAGE_ORDER, accepted, decode_messages, invalid_messages
 from tickspark.sources.file_store import FileStore
 from tickspark.sources.store import Store
-from tickspark.sources.tables import CANDLE_KEY, CANDLES, TRADE_MESSAGES, Table
-from tickspark.streaming.runner import (
-    WATERMARK_SHIFT,
-    Batch,
-    Step,
-    StreamJob,
-    late_count_step,
-    side_by_side,
-    with_deadlines,
-    with_watermark,
-)
+from tickspark.sources.tables import CANDLE_KEY, CANDLES, COUNTED_CANDLES, TRADE_MESSAGES, Table
+from tickspark.streaming.meter import WATERMARK_SHIFT, Measurement
+from tickspark.streaming.runner import Batch, Step, StreamJob, count_late, side_by_side, with_deadlines, with_watermark
 
-COUNTED_CANDLES = CANDLES.with_columns(trade_count="bigint")
 CLOSED_CANDLES = COUNTED_CANDLES.named("closed_candles")
 CANDLE_REVISIONS = Table(
     "candle_revisions",
@@ -51,22 +42,56 @@ BATCH_AUDIT = Table(
 _OPENING_SIZE = Table("opening_size", {"batch": "bigint", "table_rows": "bigint"}, key=("batch",))
 
 
+class Companion:
+    """Work of the candle job that needs all of a batch's messages beside its candles. See :func:`messages_of`."""
+
+    wants_measurements = False
+
+    def before_upsert(self, batch: Batch) -> dict[str, int]:
+        return {}
+
+    def after_upsert(self, batch: Batch) -> dict[str, int]:
+        return {}
+
+    def measured(self, figures: Measurement) -> None:
+        """Called after a batch's commit and before the next batch, if ``wants_measurements`` is set."""
+
+
+class LateTrades(Companion):
+    """Counts the trades that came too late. A trade that counts makes its candle appear, and minutes close whole."""
+
+    def after_upsert(self, batch: Batch) -> dict[str, int]:
+        minutes = batch.rows.groupBy(F.coalesce("window_start", bucket_start("trade_timestamp", MINUTE)))
+        counts = minutes.agg(F.count("window_start").alias("candles"), F.count("trade_timestamp").alias("trades"))
+        return {"late": counts.where("candles = 0").agg(F.sum("trades")).first()[0] or 0}
+
+
 def running_candles(
-    messages: DataFrame, lateness: str | None = None, order: Sequence[str] = MESSAGE_ORDER
+    messages: DataFrame,
+    lateness: str | None = None,
+    order: Sequence[str] = MESSAGE_ORDER,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
-    """The stream of candles. Without a ``lateness``, any trade counts and no candle's state is ever released."""
-    trades, last_appended = accepted(decode_messages(messages)), F.max("appended_at").alias("last_appended_at")
-    if not lateness:
-        return build_candles(trades, order, last_appended)
-    candles = build_candles(with_watermark(trades, "trade_timestamp", lateness), order, last_appended)
-    return candles.withColumn("window_start", shifted("window_start", -WATERMARK_SHIFT))
+    """The stream of candles. Without a ``lateness``, any trade counts and no candle's state is ever released.
+
+    A ``seed`` is a stream of earlier trades, each of which ``stands_for`` a number of them. It enters the state,
+    but a candle appears only once it has ``streamed_trades``.
+    """
+    trades, extra = accepted(decode_messages(messages)), [F.max("appended_at").alias("last_appended_at")]
+    if seed is not None:
+        trades = trades.unionByName(seed, allowMissingColumns=True)
+        extra += [F.count("appended_at").alias("streamed_trades"), F.sum("stands_for").alias("seeded_trades")]
+    candles = build_candles(with_watermark(trades, "trade_timestamp", lateness) if lateness else trades, order, *extra)
+    if seed is not None:
+        trade_count = F.col("streamed_trades") + F.coalesce("seeded_trades", F.lit(0))
+        candles = candles.where("streamed_trades > 0").withColumn("trade_count", trade_count)
+    return candles.withColumn("window_start", shifted("window_start", -WATERMARK_SHIFT)) if lateness else candles
 
 
 def with_messages(candles: DataFrame, messages: DataFrame) -> DataFrame:
-    """Send messages along in the candles' stream, so that a batch's rejects are written with its candles."""
+    """Send decoded messages along in the candles' stream, so that a batch's rejects are written with its candles."""
     payload = F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
-    beside = messages.select(*TRADE_MESSAGES.key, "appended_at", payload.alias("payload"), "reject_reason")
-    return candles.unionByName(beside, allowMissingColumns=True)
+    return candles.unionByName(messages.withColumn("payload", payload), allowMissingColumns=True)
 
 
 def candles_of(batch: Batch) -> DataFrame:
@@ -74,6 +99,11 @@ def candles_of(batch: Batch) -> DataFrame:
     return batch.rows.where(F.col("window_start").isNotNull())
 
 
+def messages_of(batch: Batch) -> DataFrame:
+    """The decoded messages that a batch holds beside its candles. Only rejected ones still have their payload."""
+    return batch.rows.where(F.col("window_start").isNull())
+
+
 def upsert_step(store: Store, table: Table = CANDLES) -> Step:
     """A step that replaces or inserts the batch's candles."""
     store.create(table)
@@ -92,12 +122,26 @@ def candle_job(
     *later_steps: Step,
     lateness: str | None = None,
     order: Sequence[str] = MESSAGE_ORDER,
+    table: Table = CANDLES,
+    seed: DataFrame | None = None,
+    companions: Sequence[Companion] = (),
 ) -> StreamJob:
-    """Keep the candle table current. After each upsert, quarantine invalid messages and run any later steps."""
-    candles = running_candles(messages, lateness, order).withColumn("batch_time", F.current_timestamp())
-    stream = with_messages(candles, invalid_messages(messages))
+    """Keep the candle table current. After each upsert, quarantine invalid messages and run any later steps.
+
+    With a ``lateness``, a minute leaves the state once a trade that far past its end has been seen. Each batch then
+    reports its watermark, the size of the state and the trades that it dropped as ``late``.
+    """
+    companions = [*companions, LateTrades()] if lateness else companions
+    candles = running_candles(messages, lateness, order, seed).withColumn("batch_time", F.current_timestamp())
     return StreamJob(
-        stream, progress, upsert_step(store), side_by_side(quarantine_step(store), *later_steps), mode="update"
+        with_messages(candles, decode_messages(messages) if companions else invalid_messages(messages)),
+        progress,
+        *(companion.before_upsert for companion in companions),
+        upsert_step(store, table),
+        side_by_side(quarantine_step(store), *later_steps, *(companion.after_upsert for companion in companions)),
+        mode="update",
+        measured=bool(lateness),
+        watchers=[companion.measured for companion in companions if companion.wants_measurements],
     )
 
 
@@ -123,7 +167,7 @@ def closed_candle_job(messages: DataFrame, store: Store, progress: str, lateness
 
     minute_end = shifted(bucket_start("trade_timestamp", MINUTE), MINUTE)
     stream = with_deadlines(running_candles(messages, lateness), accepted(decode_messages(messages)), minute_end)
-    return StreamJob(stream, progress, write, late_count_step(store.spark, progress), idle_batches=True)
+    return StreamJob(stream, progress, write, count_late, idle_batches=True, measured=True)
 
 
 class _Audit:

@@ -12,7 +12,8 @@ from tickspark.operators.ticks import TICK_ORDER, complete_ticks, positive_ticks
 from tickspark.session import materialize, unique_name
 from tickspark.sources.store import Store, rows_per_day, without_keys
 from tickspark.sources.tables import CANDLE_KEY, Table
-from tickspark.streaming.runner import WATERMARK_SHIFT, Batch, StreamJob, with_watermark
+from tickspark.streaming.meter import WATERMARK_SHIFT
+from tickspark.streaming.runner import Batch, StreamJob, count_late, with_deadlines, with_watermark
 
 SLIDING_VWAP = Table(
     "sliding_vwap",
@@ -59,7 +60,10 @@ def sliding_vwap_job(
     slide: str = "1 minute",
     lateness: str | None = None,
 ) -> StreamJob:
-    """Keep each symbol's volume-weighted average price per sliding window. A ``lateness`` bounds the state."""
+    """Keep each symbol's volume-weighted average price per sliding window.
+
+    A ``lateness`` bounds the state. Each batch then reports as ``late`` the trades that missed any of their windows.
+    """
     store.create(SLIDING_VWAP)
     trades = positive_ticks(ticks).withColumn("value", notional())
     trades = with_watermark(trades, "trade_timestamp", lateness) if lateness else trades
@@ -70,7 +74,14 @@ def sliding_vwap_job(
     )
     window_start = shifted("window.start", -WATERMARK_SHIFT if lateness else 0)
     stream = windows.withColumn("window_start", window_start).drop("window")
-    return StreamJob(stream, progress, lambda batch: {"windows": store.upsert(SLIDING_VWAP, batch.rows)}, mode="update")
+
+    def write(batch: Batch) -> dict[str, int]:
+        return {"windows": store.upsert(SLIDING_VWAP, batch.rows.where(F.col("window_start").isNotNull()))}
+
+    if not lateness:
+        return StreamJob(stream, progress, write, mode="update")
+    stream = with_deadlines(stream, positive_ticks(ticks), F.window("trade_timestamp", slide)["end"])
+    return StreamJob(stream, progress, write, count_late, mode="update", measured=True)
 
 
 def ticker_job(ticks: DataFrame, store: Store, progress: str) -> StreamJob:

@@ -5,43 +5,47 @@ from __future__ import annotations
 import json
 import logging
 from collections import ChainMap
-from collections.abc import Callable, Mapping
-from contextlib import nullcontext
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickspark.functions.clock import FIRST_MILLISECOND, MILLISECOND, WEEK, shifted
+from tickspark.functions.clock import shifted
 from tickspark.session import cached, concurrently, overridden
 from tickspark.sources.folders import Folder
 from tickspark.sources.tables import Table
+from tickspark.streaming.meter import WATERMARK_SHIFT, Measurement, Meter
 
 _log = logging.getLogger(__name__)
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
 # RocksDB keeps state off the heap and spills it to disk; a commit uploads only the batch's changes.
 STATE_SETTINGS = {
     _STATE_PROVIDER: f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    _COUNT_STATE_ROWS: "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
-# Spark's watermark starts at 1970 and would drop all earlier rows, so event times are moved past it by whole weeks.
-WATERMARK_SHIFT = (1 - FIRST_MILLISECOND * MILLISECOND // WEEK) * WEEK
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. ``is_new`` is true only if no earlier attempt at it can have written anything."""
+    """One micro-batch. ``is_new`` is true only if no earlier attempt at it can have written anything.
+
+    In a measured job, ``late_until`` is the watermark of the batch before, by which Spark drops this one's late rows.
+    """
 
     rows: DataFrame
     number: int
     is_new: bool
+    late_until: int | None = None
 
 
 Step = Callable[[Batch], Mapping[str, int]]
@@ -62,6 +66,8 @@ class StreamJob:
     An error in a step stops the job before the batch's progress is saved, so the next start replays it.
     A batch is cached for its steps unless ``cache`` is off. ``idle_batches`` lets a moved watermark cause
     a batch without input, which only a job that emits on the watermark needs.
+
+    A ``measured`` job adds each batch's :class:`Measurement` to its report, and hands it to the ``watchers``.
     """
 
     def __init__(
@@ -72,6 +78,8 @@ class StreamJob:
         mode: str = "append",
         cache: bool = True,
         idle_batches: bool = False,
+        measured: bool = False,
+        watchers: Sequence[Callable[[Measurement], None]] = (),
     ):
         self._stream = stream
         self._checkpoint = Folder(stream.sparkSession, progress) / "checkpoint"
@@ -80,6 +88,9 @@ class StreamJob:
         self._mode = mode
         self._cache = cache
         self._idle_batches = idle_batches
+        self._measured = measured or bool(watchers)
+        self._watchers = watchers
+        self._meter: Meter | None = None
         self._next_number: int | None = None
 
     def reports(self, *counts: str) -> DataFrame:
@@ -96,25 +107,44 @@ class StreamJob:
         spark = self._stream.sparkSession
         writer = self._stream.writeStream.outputMode(self._mode).option("checkpointLocation", self._checkpoint.path)
         writer = writer.trigger(**trigger) if trigger else writer
+        if self._measured:
+            self._meter = Meter(spark, self._record)
+            writer = writer.queryName(self._meter.name)
         with overridden(spark, self._settings(spark)):
-            return writer.foreachBatch(self._process).start()
+            query = writer.foreachBatch(self._process).start()
+        if self._meter:
+            self._meter.query = query
+        return query
+
+    @contextmanager
+    def running(self, **trigger) -> Iterator[StreamingQuery]:
+        """Run inside a block. Afterwards the job is stopped, and all its batches' reports are complete."""
+        query = self.start(**trigger)
+        try:
+            yield query
+        finally:
+            query.stop()
+            if self._meter:
+                self._meter.close()
 
     def catch_up(self) -> StreamingQuery:
         """Process all that has arrived since the last run, then stop."""
-        query = self.start(availableNow=True)
-        query.awaitTermination()
+        with self.running(availableNow=True) as query:
+            query.awaitTermination()
         return query
 
     def _settings(self, spark: SparkSession) -> dict[str, str]:
         """The defaults for whatever the session has not set itself. A query keeps those it was started with."""
         defaults = {} if spark.conf.get(_STATE_PROVIDER, None) else dict(STATE_SETTINGS)
         defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = str(self._idle_batches).lower()
+        if self._measured:
+            defaults[_COUNT_STATE_ROWS] = "true"
         # The number of state partitions is fixed at the first start and is never adapted.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
     def _process(self, rows: DataFrame, number: int) -> None:
-        batch = Batch(rows, number, is_new=number == self._next_number)
+        batch = Batch(rows, number, number == self._next_number, self._meter and self._watermark_before(number))
         self._next_number = None
         report = {"batch": number}
         # Stateful streams turn adaptive execution off, but the steps are ordinary batch queries.
@@ -126,6 +156,20 @@ class StreamJob:
         self._next_number = number + 1
         _log.info("%s", report)
 
+    def _report(self, number: int) -> dict[str, int | None]:
+        return json.loads(self._reports.read(f"{number}.json") or "{}")
+
+    def _record(self, figures: Measurement) -> None:
+        self._reports.write(f"{figures.batch}.json", json.dumps(self._report(figures.batch) | asdict(figures)).encode())
+        for watch in self._watchers:
+            watch(figures)
+
+    def _watermark_before(self, number: int) -> int | None:
+        """That of the batch before, or of an earlier one if a crash right after its commit left it unmeasured."""
+        self._meter.settle()
+        earlier = map(self._report, reversed(range(number)))
+        return next((report["watermark"] for report in earlier if "watermark" in report), None)
+
 
 def with_watermark(rows: DataFrame, time_column: str, lateness: str) -> DataFrame:
     """Move the time column forward by ``WATERMARK_SHIFT`` and allow it this lateness. Results must move it back."""
@@ -133,25 +177,17 @@ def with_watermark(rows: DataFrame, time_column: str, lateness: str) -> DataFram
 
 
 def with_deadlines(results: DataFrame, inputs: DataFrame, deadline: Column) -> DataFrame:
-    """Send along, for :func:`late_count_step`, the instant at which the watermark passes each input row."""
+    """Send along, for :func:`count_late`, the instant at which the watermark passes each input row."""
     return results.unionByName(inputs.select(deadline.alias("deadline")), allowMissingColumns=True)
 
 
-def late_count_step(spark: SparkSession, progress: str) -> Step:
-    """A step that counts the input rows that Spark dropped: those passed by the watermark of the batch before.
+def count_late(batch: Batch) -> dict[str, int]:
+    """A step of a measured job that counts the input rows that Spark dropped as late.
 
     Spark's own figure counts rows as they reach the state, which may be many trades in one or one row twice.
     """
-    offsets = Folder(spark, progress) / "checkpoint" / "offsets"
-
-    def count(batch: Batch) -> dict[str, int]:
-        if not batch.number:
-            return {"late": 0}
-        _, saved, *_ = offsets.read(str(batch.number - 1)).splitlines()
-        watermark = json.loads(saved)["batchWatermarkMs"] * MILLISECOND - WATERMARK_SHIFT
-        return {"late": batch.rows.where(F.unix_micros("deadline") <= watermark).count()}
-
-    return count
+    is_late = F.unix_micros("deadline") <= batch.late_until
+    return {"late": 0 if batch.late_until is None else batch.rows.where(is_late).count()}
 
 
 class CarriedTable:
