@@ -55,11 +55,15 @@ def test_repeated_passages_are_those_that_counting_all_windows_finds(spark, samp
     folder = str(Path(sample_dir).with_name("sf0.001"))
     ids, texts = zip(*query(folder, "SELECT doc_id, text FROM documents"))
     expected = [
-        (doc_id, len(spans), hashlib.sha256(rest).hexdigest())
+        (doc_id, len(spans), hashlib.sha256(rest).hexdigest(), spans)
         for doc_id, (spans, rest) in zip(ids, brute_force(texts, 400))
     ]
-    assert tuples(plans.repeated_passages(spark, folder), "doc_id", "n_spans", "kept_sha256") == expected
-    assert any(n_spans for _, n_spans, _ in expected)
+    found = tuples(plans.repeated_passages(spark, folder), "doc_id", "n_spans", "kept_sha256", "spans", "text")
+    assert [row[:-1] for row in found] == expected
+    assert any(n_spans for _, n_spans, *_ in expected)
+    for text, (*_, spans, cleaned) in zip(texts, found):
+        bounds = [0, *(end for span in spans for end in span), None]
+        assert cleaned == "".join(text.encode()[a:b].decode(errors="ignore") for a, b in zip(bounds[::2], bounds[1::2]))
 
 
 def test_toxic_documents_are_recognised_among_held_out_ones(spark, sample_dir):

@@ -28,6 +28,11 @@ def document_key() -> Column:
     return F.unhex(F.md5(F.concat(label.cast("binary"), text_bytes(F.col("text")))))
 
 
+def whole_row() -> Column:
+    """All columns as one struct named ``row``. Inside it they clash with no helper, whatever their names."""
+    return F.struct("*").alias("row")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, even where ``body`` uses it inside a function over an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

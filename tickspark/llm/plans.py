@@ -15,7 +15,7 @@ from tickspark.llm.pieces import encode, load_vocabulary
 from tickspark.llm.polytope import CrossPolytope
 from tickspark.llm.prefix_trie import BurstTrie
 from tickspark.llm.quality import judge_quality
-from tickspark.llm.repeats import RepeatRemover, remaining_bytes
+from tickspark.llm.repeats import RepeatRemover, remaining_bytes, remaining_text
 from tickspark.llm.sharding import assign_shards
 from tickspark.llm.toxicity import SEED_TERMS, ToxicityChain, labelled_texts, with_categories
 from tickspark.llm.warc import read_records, write_archives
@@ -67,7 +67,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document once every string of 400 bytes that occurs twice is removed."""
+    """What is left of each document once every string of 400 bytes that occurs twice is removed.
+
+    The counts, the digest and the ``spans`` are exact to the byte. ``text`` also loses a character that a span splits.
+    """
     marked = RepeatRemover(min_bytes=400).with_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return marked.select(
@@ -76,6 +79,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+        remaining_text(F.col("text"), F.col("spans")).alias("text"),
+        "spans",
     )
 
 

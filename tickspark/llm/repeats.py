@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.llm.batches import flat_bytes, rolling_hashes, small_batches, whole_groups
-from tickspark.llm.columns import BLANKS, bind, document_key, text_bytes
+from tickspark.llm.columns import BLANKS, bind, document_key, text_bytes, whole_row
 from tickspark.llm.induced_sort import permuted_common_prefixes, suffix_array
 from tickspark.llm.scratch import Workspace, saved
 
@@ -46,27 +46,30 @@ class RepeatRemover:
 
     def with_spans(self, docs: DataFrame) -> DataFrame:
         """Add ``spans``: the maximal runs to remove, as byte offsets ``start`` and ``stop`` into the UTF-8 text."""
-        texts = docs.select(document_key().alias("key"), text_bytes(F.col("text")).alias("data"))
-        anchor_lengths = sorted({max(1, self.min_bytes // 3), self.min_bytes - self.min_bytes // 16, self.min_bytes})
-        with Workspace(docs.sparkSession) as work:
-            runs = self._repeated_windows(texts, anchor_lengths, work)
-            covered = runs.withColumn("stop", F.col("stop") + self.min_bytes - 1)
-            spans = saved(_merged_per_key(covered).toDF("_span_key", "_spans"))
-        joined = docs.withColumn("_span_key", document_key()).join(spans, "_span_key", "left")
-        return joined.withColumn("spans", F.coalesce("_spans", F.array())).drop("_span_key", "_spans")
+        return self._marked(docs.drop("spans")).select("row.*", "spans")
 
     def remove(self, docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
         """Cut the spans out of ``text``, widened to whole characters. A text without spans stays as it is.
 
         With ``drop_emptied``, documents that the cuts leave without a word are dropped.
         """
-        marked = self.with_spans(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
-        cut = remaining_bytes(F.col("text"), F.col("spans"), whole_characters=True).cast("string")
-        text = F.when(F.size("spans") > 0, cut).otherwise(F.col("text"))
+        marked = self._marked(docs)
+        text = remaining_text(F.col("row.text"), F.col("spans"))
         if drop_emptied:
-            marked = marked.where((F.size("spans") == 0) | cut.rlike(f"[^{BLANKS}]"))
+            marked = marked.where((F.size("spans") == 0) | text.rlike(f"[^{BLANKS}]"))
         return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
+    def _marked(self, docs: DataFrame) -> DataFrame:
+        """Each whole ``row`` with its ``spans``."""
+        texts = docs.select(document_key().alias("key"), text_bytes(F.col("text")).alias("data"))
+        anchor_lengths = sorted({max(1, self.min_bytes // 3), self.min_bytes - self.min_bytes // 16, self.min_bytes})
+        with Workspace(docs.sparkSession) as work:
+            runs = self._repeated_windows(texts, anchor_lengths, work)
+            covered = runs.withColumn("stop", F.col("stop") + self.min_bytes - 1)
+            spans = saved(_merged_per_key(covered))
+        joined = docs.select(document_key().alias("key"), whole_row()).join(spans, "key", "left")
+        return joined.select("row", F.coalesce("runs", F.array()).alias("spans"))
+
     def _repeated_windows(self, texts: DataFrame, anchor_lengths: Sequence[int], work: Workspace) -> DataFrame:
         """For texts with a ``key``: the runs from ``start`` to ``stop`` at which a repeated window begins."""
         places = self._shared_stretches(texts, anchor_lengths[0], work)
@@ -133,6 +136,11 @@ def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False)
     return bind(text_bytes(text), between)
 
 
+def remaining_text(text: Column, spans: Column) -> Column:
+    """The text outside the spans, which are widened to whole characters. Without spans it stays as it is."""
+    return F.when(F.size(spans) > 0, remaining_bytes(text, spans, whole_characters=True).cast("string")).otherwise(text)
+
+
 def _merged_per_key(rows: DataFrame) -> DataFrame:
     """Per ``key``, its sorted ``runs`` with those joined that overlap or touch. None may lie inside another."""
     listed = rows.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("runs"))
