@@ -64,9 +64,11 @@ def test_digests_describe_the_texts(spark, folder):
     shards = tuples(plans.document_shards(spark, folder), "doc_id", "size", "text_crc32", "law", "grown_shard")
     assert shards == [(n, len(data) + 8, zlib.crc32(data), "bytes", None) for n, data in texts.items()]
     passages = tuples(plans.repeated_passages(spark, folder))
-    assert passages[0] == (0, len(texts[0]), 0, 0, hashlib.sha256(texts[0]).hexdigest(), texts[0].decode(), [])
+    assert passages[0] == (0, len(texts[0]), 0, 0, hashlib.sha256(texts[0]).hexdigest(), texts[0].decode(), [], False)
     assert passages[342][:5] == (342, len(texts[342]), len(texts[340]), 1, hashlib.sha256(b" more").hexdigest())
-    assert passages[342][5:] == (" more", [(0, len(texts[340]))])
+    assert passages[342][5:] == (" more", [(0, len(texts[340]))], True)
+    assert [row[0] for row in passages if row[-1]] == [340, 341, 342, 345, 346]
+    assert passages[345][2:4] == (0, 0)
 
 
 def test_held_out_languages_of_the_sample_corpus(spark, sample_dir):

@@ -23,6 +23,8 @@ from tickspark.session import new_folder
 
 ANCHOR_EVERY = 100
 N_SHARDS = 24
+# About forty words, so that any passage of fifty is well above it and a licence line is well below.
+PASSAGE_BYTES = 200
 RECORD_HEADER_BYTES = 8
 
 
@@ -70,8 +72,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once every string of 400 bytes that occurs twice is removed.
 
     The counts, the digest and the ``spans`` are exact to the byte. ``text`` also loses a character that a span splits.
+    A passage of fifty words is often shorter than 400 bytes and stays, so ``has_repeat`` marks its documents as well.
     """
-    marked = RepeatRemover(min_bytes=400).with_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    marked = RepeatRemover(min_bytes=400).with_spans(docs, flag_bytes=PASSAGE_BYTES)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return marked.select(
         "doc_id",
@@ -81,6 +85,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(remaining_bytes(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
         remaining_text(F.col("text"), F.col("spans")).alias("text"),
         "spans",
+        "has_repeat",
     )
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -39,14 +39,27 @@ class RepeatRemover:
     All occurrences count, the first too, and matches never cross documents. A null text is empty, and a text
     shorter than ``min_bytes`` is left alone. A repeated row is a second occurrence of its text. Null ids are
     allowed, other columns pass through unless they are named like a result, and no rows give no rows.
+    A text of any length is hashed in pieces, so a task needs little more than a few copies of its longest text.
     """
 
     min_bytes: int = 400
     shard_bytes: int = 2**20
 
-    def with_spans(self, docs: DataFrame) -> DataFrame:
-        """Add ``spans``: the maximal runs to remove, as byte offsets ``start`` and ``stop`` into the UTF-8 text."""
-        return self._marked(docs.drop("spans")).select("row.*", "spans")
+    def with_spans(self, docs: DataFrame, flag_bytes: int | None = None) -> DataFrame:
+        """Add ``spans``: the maximal runs to remove, as byte offsets ``start`` and ``stop`` into the UTF-8 text.
+
+        With ``flag_bytes``, at most ``min_bytes``, also add ``has_repeat``: whether a string that long repeats.
+        """
+        if flag_bytes is None:
+            return self._marked(docs.drop("spans")).select("row.*", "spans")
+        if flag_bytes > self.min_bytes:
+            raise ValueError(f"Repeats of {flag_bytes} bytes are among the spans already.")
+        flagged = replace(self, min_bytes=flag_bytes)._runs(_texts(docs)).select("key", F.lit(True).alias("flag"))
+        # A long repeat holds a short one, so only the flagged texts need the second search.
+        with Workspace(docs.sparkSession) as work:
+            runs = self._runs(work.table(_texts(docs).join(flagged, "key", "left_semi")))
+        marked = _with_runs(docs.drop("spans", "has_repeat"), saved(flagged.join(runs, "key", "left")))
+        return marked.select("row.*", "spans", F.col("flag").isNotNull().alias("has_repeat"))
 
     def remove(self, docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
         """Cut the spans out of ``text``, widened to whole characters. A text without spans stays as it is.
@@ -60,15 +73,14 @@ class RepeatRemover:
         return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _marked(self, docs: DataFrame) -> DataFrame:
-        """Each whole ``row`` with its ``spans``."""
-        texts = docs.select(document_key().alias("key"), text_bytes(F.col("text")).alias("data"))
+        return _with_runs(docs, self._runs(_texts(docs)))
+
+    def _runs(self, texts: DataFrame) -> DataFrame:
+        """The covered ``runs`` of every ``key`` that has any."""
         anchor_lengths = sorted({max(1, self.min_bytes // 3), self.min_bytes - self.min_bytes // 16, self.min_bytes})
-        with Workspace(docs.sparkSession) as work:
+        with Workspace(texts.sparkSession) as work:
             runs = self._repeated_windows(texts, anchor_lengths, work)
-            covered = runs.withColumn("stop", F.col("stop") + self.min_bytes - 1)
-            spans = saved(_merged_per_key(covered))
-        joined = docs.select(document_key().alias("key"), whole_row()).join(spans, "key", "left")
-        return joined.select("row", F.coalesce("runs", F.array()).alias("spans"))
+            return saved(_merged_per_key(runs.withColumn("stop", F.col("stop") + self.min_bytes - 1)))
 
     def _repeated_windows(self, texts: DataFrame, anchor_lengths: Sequence[int], work: Workspace) -> DataFrame:
         """For texts with a ``key``: the runs from ``start`` to ``stop`` at which a repeated window begins."""
@@ -117,6 +129,16 @@ class RepeatRemover:
         return work.table(marked.unionByName(copied))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("key"), text_bytes(F.col("text")).alias("data"))
+
+
+def _with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each whole ``row`` with its ``spans``."""
+    joined = docs.select(document_key().alias("key"), whole_row()).join(runs, "key", "left")
+    return joined.withColumn("spans", F.coalesce("runs", F.array()))
+
+
 def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
     """The bytes of the text outside the spans, end to end."""
 
