@@ -11,14 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.llm.minhash import CirculantMinHash
-from tickspark.llm.plans import piece_encoding, read_table, training_mix
+from tickspark.llm.plans import PASSAGE_BYTES, piece_encoding, read_table, training_mix
 from tickspark.llm.quality import keep_good
 from tickspark.llm.repeats import RepeatRemover
 from tickspark.llm.scratch import Workspace, saved
 
-# About forty words, so that any passage of fifty is well above it and a licence line is well below.
-PASSAGE_BYTES = 200
-
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, with cutoffs calibrated per language on ``labels``."""
