@@ -88,7 +88,7 @@ def _fit_mixture(points: DataFrame, count: int, max_iterations: int) -> tuple[li
     width = len(MEASURES)
     if count < COMPONENTS * (width + 1) * (width + 2) // 2:
         standard = {"weight": 1.0, "mean": [0.0] * width, "covariance": np.eye(width).tolist()}
-        return [standard], {"mean_log_likelihood": None, "converged": 1.0}
+        return [standard], {"mean_log_likelihood": None, "converged": None, "fitted": 0.0}
     estimator = GaussianMixture(k=COMPONENTS, seed=1, maxIter=max_iterations, tol=1e-3 * count)
     model = estimator.fit(points.select(array_to_vector(_jittered()).alias("features")))
     mixture = [
@@ -96,7 +96,7 @@ def _fit_mixture(points: DataFrame, count: int, max_iterations: int) -> tuple[li
         for weight, gaussian in zip(model.weights, model.gaussians)
     ]
     converged = float(model.summary.numIter < max_iterations)
-    return mixture, {"mean_log_likelihood": model.summary.logLikelihood / count, "converged": converged}
+    return mixture, {"mean_log_likelihood": model.summary.logLikelihood / count, "converged": converged, "fitted": 1.0}
 
 
 def rank_missed_outliers(
