@@ -5,12 +5,14 @@ from __future__ import annotations
 import shutil
 
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.support import assert_same_rows, query_recording, rows_of
+from tests.support import assert_same_rows, at, frame, message, query_recording, rows_of
 from tickspark import cli
 from tickspark.plans.specifications import specification
+from tickspark.session import unique_name
 from tickspark.sources.file_store import FileStore
-from tickspark.sources.tables import ANOMALIES, CANDLES, HOURLY_CANDLES, RAW_TICKS
+from tickspark.sources.tables import ANOMALIES, CANDLES, HOURLY_CANDLES, RAW_TICKS, TRADE_MESSAGES
 from tickspark.sources.topics import FolderTopic
 from tickspark.sources.transports import FolderTransport
 from tickspark.streaming.market import TICKER
@@ -71,3 +73,35 @@ def test_the_sink_is_chosen_by_a_setting(run, monkeypatch):
     monkeypatch.setenv(cli.SINK_VARIABLE, "warehouse")
     with pytest.raises(ValueError, match="Unknown sink"):
         run("init")
+
+
+def test_an_installation_in_the_catalog_from_its_backlog_to_its_retention(spark, run, tmp_path, monkeypatch, capsys):
+    def saved(*command) -> DataFrame:
+        result = str(tmp_path / unique_name("result"))
+        assert run(*command, "--result", result) == 0
+        return spark.read.parquet(result)
+
+    def arrive(*trades: tuple) -> None:
+        rows = [message(offset, "A", price, 1, at(days=day)) for offset, price, day in trades]
+        FolderTopic(spark, str(tmp_path / "topic")).publish(frame(spark, TRADE_MESSAGES, rows))
+
+    monkeypatch.setenv(cli.SINK_VARIABLE, "catalog")
+    monkeypatch.setenv(cli.STORE_VARIABLE, str(tmp_path / unique_name("market")))
+    monkeypatch.delenv(cli.WEBHOOK_VARIABLE)
+    progress = ("--progress", tmp_path / "progress")
+    stream = ("stream", "--topic", tmp_path / "topic", *progress, "--log-ticks", "--once")
+    assert run("models", "build") == 0
+    arrive((1, 5, 0), (2, 6, 1), (3, "7,5", 1))
+    assert run(*stream, "--batch-limit", 2, "--measure") == 0
+    assert rows_of(saved("status", "offsets", *progress), "first_offset", "last_offset") == [(1, 2), (3, 3)]
+    assert rows_of(saved("status", "measurements", *progress), "batch", "held_candles") == [(0, 2), (1, 2)]
+    assert run(*stream) == 1
+
+    assert run("redrive") == 0
+    assert "Recovered 1 messages and left 0." in capsys.readouterr().out
+    arrive((4, 8, 1))
+    assert run(*stream, "--fresh", "--recover") == 0
+    assert run("expire", "--keep-days", 1) == 0
+    assert rows_of(saved("show", "ohlcv_1h"), "open_price", "close_price", "volume") == [(5, 5, 1), (6, 8, 3)]
+    assert saved("show", "ohlcv_1h", "--last-day", "2024-01-01").count() == 1
+    assert saved("review", "--first-day", "2024-01-01", "--last-day", "2024-01-02").isEmpty()

@@ -10,6 +10,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,19 +18,23 @@ from pyspark.sql import functions as F
 from tickspark.jobs import backfill, loading, models
 from tickspark.jobs.chain import run_chain
 from tickspark.jobs.outbox import Outbox
+from tickspark.jobs.redrive import redrive_messages
+from tickspark.jobs.review import days_between, review_anomalies
+from tickspark.jobs.serial_log import IdsExhausted
+from tickspark.jobs.tick_log import expire_ticks
 from tickspark.operators.detector import DEFAULT_RULE, Rule
 from tickspark.operators.messages import APPEND_ORDER, MESSAGE_ORDER, encode_ticks
 from tickspark.operators.ticks import complete_ticks, screen_ticks
 from tickspark.plans.catalog import all_plans
 from tickspark.session import build_session, release_scratch
-from tickspark.sources.file_store import SchemaConflict
+from tickspark.sources.catalog_store import CatalogStore
 from tickspark.sources.recording import STORED_AS, read_table
 from tickspark.sources.sinks import SINK_NAMES, open_store
-from tickspark.sources.store import Store
-from tickspark.sources.tables import ANOMALIES, CANDLES, FEED_FRAMES, RAW_TICKS, TRADE_MESSAGES, TRADING_PAIRS
+from tickspark.sources.store import SchemaConflict, Store
+from tickspark.sources.tables import ANOMALIES, CANDLES, FEED_FRAMES, RAW_TICKS, TICK_LOG, TRADE_MESSAGES, TRADING_PAIRS
 from tickspark.sources.topics import KAFKA_PACKAGE, follow_folder, open_topic
 from tickspark.sources.transports import Transport, open_transport
-from tickspark.streaming import alerting, candles, detection, ingest, market
+from tickspark.streaming import alerting, backlog, candles, detection, ingest, market, monitoring, recovery
 from tickspark.streaming.runner import StreamJob, progress_folder
 
 _log = logging.getLogger(__name__)
@@ -60,10 +65,24 @@ MONITORS = {
 # The streams among them that bound their state by an allowed lateness.
 WATERMARKED = ("closed-candles", "sliding-vwap", "confirmations")
 
+# What a stream can record of itself.
+RECORDS = {"measurements": monitoring.recorded_measurements, "offsets": backlog.consumed_offsets}
+
+# Failures that are the data's or the caller's, and need no stack trace.
+REFUSALS = (models.ModelTestFailure, loading.ConstraintViolation, SchemaConflict, IdsExhausted, backlog.PacingConflict)
+
 
 def _store(spark: SparkSession, options: Options) -> Store:
     login = {name: os.environ[variable] for name, variable in JDBC_VARIABLES.items() if variable in os.environ}
-    return open_store(spark, options.sink, options.store, properties=login, column_names=dict(options.column))
+    names, types = dict(options.column), dict(options.column_type)
+    return open_store(spark, options.sink, options.store, names, properties=login, column_types=types)
+
+
+def _present(result: DataFrame, options: Options) -> None:
+    if options.result:
+        result.write.parquet(options.result)
+    else:
+        result.show(options.rows, truncate=False)
 
 
 def _transport(spark: SparkSession) -> Transport | None:
@@ -90,15 +109,11 @@ def _progress(spark: SparkSession, options: Options) -> str:
     return progress_folder(spark, options.progress, fresh=options.fresh)
 
 
-def _follow(spark: SparkSession, options: Options, *jobs: StreamJob) -> None:
-    """Run the jobs one after the other until they have caught up, or else side by side until one of them ends."""
+def _follow(options: Options, job: StreamJob) -> None:
     if options.once:
-        for job in jobs:
-            job.catch_up()
-        return
-    for job in jobs:
-        job.start(processingTime=options.every)
-    spark.streams.awaitAnyTermination()
+        job.catch_up()
+    else:
+        job.start(processingTime=options.every).awaitTermination()
 
 
 def init(spark: SparkSession, options: Options) -> None:
@@ -115,29 +130,44 @@ def publish(spark: SparkSession, options: Options) -> None:
     """Turn the exchange's frames into trade messages for the subscribed pairs and publish them."""
     frames, topic = follow_folder(spark, options.frames, FEED_FRAMES), open_topic(spark, options.topic)
     pairs, store = _subscription(spark, options), _store(spark, options)
-    _follow(spark, options, ingest.publisher(frames, pairs, topic, store, _progress(spark, options)))
+    _follow(options, ingest.publisher(frames, pairs, topic, store, _progress(spark, options)))
 
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Follow the topic: keep the candle table current, log anomalies and send alerts."""
+    if options.recover and not options.fresh:
+        raise SystemExit("--recover is a kind of fresh start; give --fresh too.")
     store, progress, transport = _store(spark, options), _progress(spark, options), _transport(spark)
-    job = detection.alerting_job(
-        _messages(spark, options.topic, options),
+    seed = recovery.Seed(store, progress)
+    seed = seed.prepare() if options.recover or seed.exists() else None
+    topic = open_topic(spark, options.topic, **dict(options.read_option))
+    feed = backlog.open_feed(topic, progress, options.batch_limit, from_start=seed is not None)
+    companions = [recovery.TickLogger(store)] if options.log_ticks else []
+    companions += [backlog.OffsetLedger(store, progress)] if options.batch_limit else []
+    companions += [monitoring.StateMonitor(store, progress)] if options.measure else []
+    job = candles.candle_job(
+        seed.beyond(feed.stream) if seed else feed.stream,
         store,
         progress,
-        options.lateness,
-        APPEND_ORDER if options.arrival_order else MESSAGE_ORDER,
-        rule=_rule(options),
-        once_per_candle=options.once_per_candle,
+        detection.LiveDetector(store, _rule(options), once_per_candle=options.once_per_candle),
+        lateness=options.lateness,
+        order=APPEND_ORDER if options.arrival_order else MESSAGE_ORDER,
+        seed=seed.trades() if seed else None,
+        companions=companions,
     )
     delivery = [detection.delivery_job(store, transport, f"{progress}/delivery")] if transport else []
-    _follow(spark, options, job, *delivery)
+    if not options.once:
+        feed.follow(job, options.every, *delivery)
+        return
+    feed.work_off(job)
+    for each in delivery:
+        each.catch_up()
 
 
 def archive(spark: SparkSession, options: Options) -> None:
     """Follow the topic and append its trades to the tick log."""
     messages = _messages(spark, options.topic, options)
-    _follow(spark, options, ingest.tick_archiver(messages, _store(spark, options), _progress(spark, options)))
+    _follow(options, ingest.tick_archiver(messages, _store(spark, options), _progress(spark, options)))
 
 
 def monitor(spark: SparkSession, options: Options) -> None:
@@ -148,14 +178,14 @@ def monitor(spark: SparkSession, options: Options) -> None:
     if options.lateness and options.name not in WATERMARKED:
         raise SystemExit(f"--lateness applies to {', '.join(WATERMARKED)} only.")
     lateness = {"lateness": options.lateness} if options.lateness else {}
-    _follow(spark, options, job(rows, _store(spark, options), _progress(spark, options), **lateness))
+    _follow(options, job(rows, _store(spark, options), _progress(spark, options), **lateness))
 
 
 def run_models(spark: SparkSession, options: Options) -> None:
-    """Build the hourly and daily models, test them, or both. A failed test gives exit status 1."""
+    """Publish the two models, in a catalog store as lasting views; test them; or both. A failed test exits with 1."""
     store = _store(spark, options)
     if options.action in ("build", "all"):
-        models.build_models(store, store.read(CANDLES), store.read(ANOMALIES))
+        models.publish_models(store)
         if options.database:
             models.register_models(store, options.database)
     if options.action in ("test", "all"):
@@ -164,16 +194,52 @@ def run_models(spark: SparkSession, options: Options) -> None:
         models.require_passed(results)
 
 
+def show_model(spark: SparkSession, options: Options) -> None:
+    """Read a published model by name, or a range of its days."""
+    store, table = _store(spark, options), models.MODELS[options.name].table
+    _present(store.read(table, days_between(store, table, options.first_day, options.last_day)), options)
+
+
+def query(spark: SparkSession, options: Options) -> None:
+    """Run a SQL query on the tables and models of a catalog store, by their names."""
+    spark.catalog.setCurrentDatabase(CatalogStore(spark, options.store).database)
+    _present(spark.sql(options.text), options)
+
+
+def review(spark: SparkSession, options: Options) -> None:
+    """List the anomalies of a range of days beside their candles, and tell which references are broken."""
+    _present(review_anomalies(_store(spark, options), options.first_day, options.last_day), options)
+
+
+def status(spark: SparkSession, options: Options) -> None:
+    """Show what a stream has recorded of its batches, newest first. The stream may be running."""
+    record = RECORDS[options.what](_store(spark, options), progress_folder(spark, options.progress))
+    _present(record.orderBy(F.desc("batch")), options)
+
+
+def expire(spark: SparkSession, options: Options) -> None:
+    """Secure the candles of the tick log's older days, delete those days' ticks, and compact the rest."""
+    expire_ticks(_store(spark, options), options.keep_days)
+
+
+def redrive(spark: SparkSession, options: Options) -> None:
+    """Repair the quarantined messages whose only fault is their format, and correct their candles."""
+    outcome = redrive_messages(_store(spark, options))
+    print(f"Recovered {outcome.recovered} messages and left {outcome.left}.")
+
+
 def compact(spark: SparkSession, options: Options) -> None:
     """Fold the candle table's recent upserts into its days, so that other engines see them in its folder."""
     _store(spark, options).compact(CANDLES)
 
 
 def run_backfill(spark: SparkSession, options: Options) -> None:
-    """Rebuild candles from the tick log, or log the rolling detector's anomalies among stored candles."""
+    """Rebuild candles from the tick log, log the rolling detector's anomalies, or restate them on cleaned ticks."""
     store = _store(spark, options)
     if options.what == "candles":
-        backfill.backfill_candles(store, store.read(RAW_TICKS))
+        backfill.backfill_candles(store, store.read(TICK_LOG))
+    elif options.what == "restatement":
+        backfill.restate_anomalies(store, store.read(RAW_TICKS), _rule(options))
     else:
         backfill.backfill_anomalies(store, store.read(CANDLES), _rule(options))
 
@@ -203,11 +269,7 @@ def run(spark: SparkSession, options: Options) -> None:
     """Run one of the ready-made plans on a recording, and show its result or save it."""
     plan = all_plans()[options.plan]
     writes_tables = "out_dir" in inspect.signature(plan).parameters
-    result = plan(spark, options.recording, **({"out_dir": options.tables} if writes_tables else {}))
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(truncate=False)
+    _present(plan(spark, options.recording, **({"out_dir": options.tables} if writes_tables else {})), options)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -229,21 +291,23 @@ def session_settings(options: Options) -> dict[str, str]:
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    groups = {name: argparse.ArgumentParser(add_help=False) for name in ("store", "topic", "stream", "rule", "feed")}
+    names = ("store", "topic", "stream", "rule", "feed", "days", "result")
+    groups = {name: argparse.ArgumentParser(add_help=False) for name in names}
 
     store, location = groups["store"], os.environ.get(STORE_VARIABLE)
     store.add_argument(
         "--sink", default=os.environ.get(SINK_VARIABLE, SINK_NAMES[0]), help=f"one of {', '.join(SINK_NAMES)}"
     )
-    store.add_argument("--store", default=location, required=not location, help="the store's folder or JDBC URL")
+    store.add_argument("--store", default=location, required=not location, help="a folder, catalog database or JDBC URL")
     store.add_argument(
         "--column",
         nargs=2,
         action="append",
         default=[],
         metavar=("OURS", "THEIRS"),
-        help="a column's name in an existing database",
+        help="a column's name in an existing table",
     )
+    store.add_argument("--column-type", **_SETTINGS, help="a database's type for a Spark type, like string=LONGTEXT")
 
     groups["topic"].add_argument("--topic", required=True, help="kafka://host:port/name, or a folder")
 
@@ -268,6 +332,12 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     subscription = groups["feed"].add_mutually_exclusive_group(required=True)
     subscription.add_argument("--symbols", nargs="+", help="the symbols to keep")
     subscription.add_argument("--pairs", help="Parquet listing whose subscribed symbols to keep")
+
+    groups["days"].add_argument("--first-day", type=date.fromisoformat, help="the first UTC day, like 2025-01-31")
+    groups["days"].add_argument("--last-day", type=date.fromisoformat, help="the last UTC day, which is included")
+
+    groups["result"].add_argument("--result", help="new folder to save the whole result in as Parquet")
+    groups["result"].add_argument("--rows", type=int, default=20, help="rows to show if it is not saved")
     return groups
 
 
@@ -292,6 +362,10 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--lateness", help='how late a trade may be, like "1 hour"; bounds the state')
     streaming.add_argument("--arrival-order", action="store_true", help="open and close by arrival, not trade time")
     streaming.add_argument("--once-per-candle", action="store_true", help="don't alert again on a candle's revisions")
+    streaming.add_argument("--batch-limit", type=int, help="most messages per batch; also records the offsets read")
+    streaming.add_argument("--measure", action="store_true", help="record each batch's watermark, state and duration")
+    streaming.add_argument("--log-ticks", action="store_true", help="also append the trades to the tick log")
+    streaming.add_argument("--recover", action="store_true", help="with --fresh: start from the tick log, not empty")
     command("archive", archive, "topic", "store", "stream")
     monitoring = command("monitor", monitor, "store", "stream")
     monitoring.add_argument("name", choices=list(MONITORS))
@@ -299,17 +373,26 @@ def build_parser() -> argparse.ArgumentParser:
     monitoring.add_argument("--lateness", help=f"how late a row may be, for {', '.join(WATERMARKED)}")
     modelling = command("models", run_models, "store")
     modelling.add_argument("action", choices=["build", "test", "all"])
-    modelling.add_argument("--database", help="a database of Spark's catalog in which the models keep their names")
+    modelling.add_argument("--database", help="for other sinks: a database of Spark's catalog to copy the models to")
+    command("show", show_model, "store", "days", "result").add_argument("name", choices=list(models.MODELS))
+    command("sql", query, "store", "result").add_argument("text", help="the query")
+    command("review", review, "store", "days", "result")
+    reporting = command("status", status, "store", "result")
+    reporting.add_argument("what", choices=list(RECORDS))
+    reporting.add_argument("--progress", required=True, help="the stream's progress folder")
+    expiring = command("expire", expire, "store")
+    expiring.add_argument("--keep-days", type=int, required=True, help="how many of the latest days with ticks stay")
+    command("redrive", redrive, "store")
     command("compact", compact, "store")
-    command("backfill", run_backfill, "store", "rule").add_argument("what", choices=["candles", "anomalies"])
+    backfilling = command("backfill", run_backfill, "store", "rule")
+    backfilling.add_argument("what", choices=["candles", "anomalies", "restatement"])
     command("replay", replay, "topic", "store")
     command("deliver", deliver, "store")
     command("chain", chain, "feed", "store", "rule")
-    running = command("run", run)
+    running = command("run", run, "result")
     running.add_argument("plan", choices=list(all_plans()), metavar="plan", help="one of %(choices)s")
     running.add_argument("--recording", required=True, help="folder of recorded tables, or a Parquet store")
     running.add_argument("--tables", help="folder for the tables that the plan writes")
-    running.add_argument("--result", help="new folder to save the result in as Parquet")
     return parser
 
 
@@ -321,7 +404,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     session = spark or build_session(options.master, session_settings(options))
     try:
         options.command(session, options)
-    except (models.ModelTestFailure, loading.ConstraintViolation, SchemaConflict) as failure:
+    except REFUSALS as failure:
         _log.error("%s", failure)
         return 1
     finally:

@@ -10,24 +10,49 @@ from pyspark.sql import functions as F
 from tickspark.functions.clock import HOUR, bucket_start
 from tickspark.jobs.anomaly_log import AnomalyLog, Recorded
 from tickspark.jobs.loading import quarantine
+from tickspark.jobs.tick_log import logged_candles
 from tickspark.operators.anomaly_reports import FLAGGED_CANDLE
 from tickspark.operators.candles import build_candles, hourly_candles, newest_revisions, overlay
+from tickspark.operators.cleaning import clean_ticks, restated_anomalies
 from tickspark.operators.detector import DEFAULT_RULE, Rule, rolling_anomalies
 from tickspark.operators.ticks import TICK_ORDER, complete_ticks, screen_ticks
 from tickspark.session import concurrently, materialize
 from tickspark.sources.store import Store
-from tickspark.sources.tables import CANDLE_KEY, CANDLE_UPDATES, CANDLES, HOURLY_CANDLES, RAW_TICKS
+from tickspark.sources.tables import (
+    CANDLE_KEY,
+    CANDLE_UPDATES,
+    CANDLES,
+    HOURLY_CANDLES,
+    RAW_TICKS,
+    Table,
+    quarantine_of,
+)
 
 _log = logging.getLogger(__name__)
 
-REVISED_CANDLES = CANDLES.with_columns(last_batch_id="bigint")
+REVISED_CANDLES = CANDLES.with_optional(last_batch_id="bigint")
+CLEANED_CANDLES = CANDLES.named("cleaned_ohlcv_1m")
+REMOVED_TICKS = quarantine_of(RAW_TICKS).named("removed_ticks")
+RESTATED_ANOMALIES = Table(
+    "restated_anomalies",
+    {
+        "symbol": "string",
+        "ohlcv_ref": "timestamp",
+        "anomaly_type": "string",
+        "z_before": "double",
+        "z_after": "double",
+        "status": "string",
+    },
+    key=FLAGGED_CANDLE,
+    time_column="ohlcv_ref",
+)
 
 
 def backfill_candles(store: Store, ticks: DataFrame) -> DataFrame:
     """Rebuild candles from ticks and merge them into the table. Return them, each as inserted or replaced."""
     store.create(CANDLES)
     held = store.read(CANDLES).select(*CANDLE_KEY, F.lit("replaced").alias("action"))
-    rebuilt = build_candles(complete_ticks(ticks), TICK_ORDER).join(held, list(CANDLE_KEY), "left")
+    rebuilt = logged_candles(ticks).join(held, list(CANDLE_KEY), "left")
     candles, skipped = concurrently(
         store.spark,
         lambda: materialize(rebuilt.fillna({"action": "inserted"})),
@@ -43,6 +68,23 @@ def backfill_anomalies(store: Store, candles: DataFrame, rule: Rule = DEFAULT_RU
     return AnomalyLog(store).record(found, same=FLAGGED_CANDLE)
 
 
+def restate_anomalies(store: Store, ticks: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+    """Clean the ticks and store what follows: their candles, the ticks removed, and the restated anomalies.
+
+    The three tables are replaced whole. The tick log, the live candles and the anomaly log stay as they are.
+    """
+    cleaned, before = concurrently(
+        store.spark, lambda: clean_ticks(ticks), lambda: materialize(build_candles(complete_ticks(ticks), TICK_ORDER))
+    )
+    concurrently(
+        store.spark,
+        lambda: store.replace(CLEANED_CANDLES, build_candles(cleaned.kept, TICK_ORDER)),
+        lambda: store.replace(REMOVED_TICKS, cleaned.set_aside),
+    )
+    store.replace(RESTATED_ANOMALIES, restated_anomalies(before, store.read(CLEANED_CANDLES), rule))
+    return store.read(RESTATED_ANOMALIES)
+
+
 def merge_revisions(store: Store, updates: DataFrame) -> int:
     """Merge candle updates into the table, the highest batch winning. Return how many candles were written."""
     screened = updates.withColumn("reject_reason", F.when(F.col("symbol").isNull(), "missing_symbol"))

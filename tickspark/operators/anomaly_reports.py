@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickspark.functions.amounts import as_double, ratio, relative_change
 from tickspark.functions.clock import DAY, MINUTE, SECOND, bucket_start, elapsed, floor_div, shifted, utc_day
 from tickspark.functions.scores import exceeds
+from tickspark.operators.candles import ohlcv_of_candles
 from tickspark.operators.detector import DEFAULT_RULE, METRICS, Rule, rolling_scores
 from tickspark.operators.lookup import Lookup
 from tickspark.operators.runs import across_days, daily_runs
@@ -43,6 +44,17 @@ def daily_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def daily_overview(hours: DataFrame, summary: DataFrame) -> DataFrame:
+    """From the two models, per symbol and UTC day that either has: the day's candle and its anomalies of all types."""
+    both = hours.unionByName(summary, allowMissingColumns=True)
+    return both.groupBy("symbol", utc_day(F.coalesce("hour_start", "day")).alias("report_day")).agg(
+        F.count("hour_start").alias("hour_count"),
+        *ohlcv_of_candles("hour_start"),
+        F.coalesce(F.sum("anomaly_count"), F.lit(0)).alias("anomaly_count"),
+        F.max("max_z_score").alias("max_z_score"),
+    )
+
+
 def first_detections(log: DataFrame) -> DataFrame:
     """One row per flagged candle and type: its first and last score, and how long the first took."""
     entry = F.struct("detected_at", "id", "z_score")

@@ -108,20 +108,21 @@ def _score(kind: str, offset: Column, rule: Rule) -> Column:
     return z_score(offset - F.col(f"{kind}_centre"), f"{kind}_deviation", "candle_count", rule.min_history)
 
 
-def rolling_scores(candles: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
+def rolling_scores(candles: DataFrame, rule: Rule = DEFAULT_RULE, keep: Sequence[str] = ()) -> DataFrame:
     """Two rows per scorable candle: its value, rolling baseline and ``z_score``, null if there is none."""
-    series = Series.of_minutes(scorable(candles))
+    series = Series.of_minutes(scorable(candles, *keep))
     rows = with_steps(series.with_lead_in(rule.lookback - 1), series.window)
     rows = series.own_rows(
         rows.withColumns({kind + "s": steps_within(kind, series.window, rule.lookback) for kind in METRICS})
     )
     moments = (moments_from_last(F.col(kind + "s")).alias(f"{kind}_moments") for kind in METRICS)
-    rows = rows.select(*SCORED_COLUMNS, (F.size("prices") + 1).alias("candle_count"), evaluated_once(*moments))
+    rows = rows.select(*SCORED_COLUMNS, *keep, (F.size("prices") + 1).alias("candle_count"), evaluated_once(*moments))
     rows = rows.withColumns(
         {f"{kind}_{name}": F.col(f"{kind}_moments")[name] for kind in METRICS for name in ("centre", "deviation")}
     )
     return rows.select(
         *CANDLE_KEY,
+        *keep,
         per_metric(
             metric_value=lambda kind, value: F.col(value),
             candle_count=lambda kind, value: F.col("candle_count"),

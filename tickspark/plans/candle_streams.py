@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,16 +11,22 @@ from pyspark.sql import functions as F
 
 from tickspark.functions.clock import utc_day
 from tickspark.jobs.outbox import OUTBOX, Outbox
+from tickspark.jobs.redrive import CORRECTED_CANDLES, redrive_messages
 from tickspark.operators.alerts import body_content
 from tickspark.operators.lookup import Lookup
+from tickspark.plans.ingest import TOPIC_FOLDER
 from tickspark.plans.storage import store_with_candles
 from tickspark.session import concurrently, new_folder
 from tickspark.sources.recording import read_table
 from tickspark.sources.sinks import job_store, open_store
-from tickspark.sources.tables import CANDLE_KEY, CANDLES, OHLCV, STORED_CANDLES, TRADE_MESSAGES
+from tickspark.sources.tables import CANDLE_KEY, CANDLES, COUNTED_CANDLES, OHLCV, STORED_CANDLES, TRADE_MESSAGES
+from tickspark.sources.topics import FolderTopic
 from tickspark.sources.transports import FolderTransport
 from tickspark.streaming import candles
+from tickspark.streaming.backlog import OffsetLedger, consumed_offsets, open_feed
 from tickspark.streaming.detection import alerting_job, delivery_job
+from tickspark.streaming.monitoring import StateMonitor, recorded_measurements
+from tickspark.streaming.recovery import RECOVERED_CANDLES, Seed, TickLogger
 from tickspark.streaming.replay import Replay
 from tickspark.streaming.runner import Batch, StreamJob, progress_folder
 
@@ -36,14 +43,30 @@ def _topic_in_order(spark: SparkSession, data_dir: str, deliveries: int) -> Repl
     )
 
 
+def _with_quarter_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages, each with the offsets a ``quarter`` of the way and at the ``midpoint`` of its partition."""
+    messages = read_table(spark, data_dir, TRADE_MESSAGES)
+    lowest, highest = F.min("topic_offset").cast("decimal(20,0)"), F.max("topic_offset")
+    marks = {"quarter": (3 * lowest + highest) / 4, "midpoint": (lowest + highest) / 2}
+    whole = (F.floor(mark).cast("bigint").alias(name) for name, mark in marks.items())
+    return Lookup(messages.groupBy("topic_partition").agg(*whole)).joined_to(messages, ["topic_partition"])
+
+
 def _topic_in_halves(spark: SparkSession, data_dir: str) -> Replay:
     """First each partition's messages up to the midpoint of its offsets, then the rest."""
-    messages = read_table(spark, data_dir, TRADE_MESSAGES)
-    lowest, highest = F.min("topic_offset"), F.max("topic_offset")
-    midpoint = F.floor((lowest.cast("decimal(20,0)") + highest) / 2).cast("bigint")
-    midpoints = Lookup(messages.groupBy("topic_partition").agg(midpoint.alias("midpoint")))
-    return Replay(
-        midpoints.joined_to(messages, ["topic_partition"]), TRADE_MESSAGES, F.col("topic_offset") > F.col("midpoint")
+    return Replay(_with_quarter_marks(spark, data_dir), TRADE_MESSAGES, F.col("topic_offset") > F.col("midpoint"))
+
+
+def _alerts_by_day(spark: SparkSession, data_dir: str, out_dir: str | None, sink: str, **detector) -> DataFrame:
+    store = open_store(spark, sink, out_dir or new_folder(spark, "store"))
+    _, replay = concurrently(
+        spark,
+        lambda: store.append(CANDLES, read_table(spark, data_dir, STORED_CANDLES)),
+        lambda: _topic_by_day(spark, data_dir),
+    )
+    replay.play(alerting_job(replay.stream, store, new_folder(spark, "progress"), clock="last_appended_at", **detector))
+    return store.read(OUTBOX).select(
+        utc_day("detected_at").alias("batch_day"), "symbol", "ohlcv_ref", "anomaly_type", "z_score"
     )
 
 
@@ -64,18 +87,61 @@ def stream_anomalies_to_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sink: str = "parquet"
 ) -> DataFrame:
     """Run the whole streaming job with one batch per day of arrival, and return the anomalies it alerts on."""
-    store = open_store(spark, sink, out_dir or new_folder(spark, "store"))
-    _, replay = concurrently(
-        spark,
-        lambda: store.append(CANDLES, read_table(spark, data_dir, STORED_CANDLES)),
-        lambda: _topic_by_day(spark, data_dir),
+    return _alerts_by_day(spark, data_dir, out_dir, sink)
+
+
+def stream_first_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sink: str = "parquet"
+) -> DataFrame:
+    """The whole streaming job with one alert per candle and type, from the first batch that flags it."""
+    return _alerts_by_day(spark, data_dir, out_dir, sink, once_per_candle=True)
+
+
+def catch_up_topic_backlog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_limit: int | None = None
+) -> DataFrame:
+    """Work off the whole recorded topic, by default a quarter per batch. Return what each batch read and left.
+
+    The progress lies with the store, so a rerun into the same folder resumes where the last one stopped.
+    """
+    store, messages = job_store(spark, out_dir), read_table(spark, data_dir, TRADE_MESSAGES)
+    topic, progress = FolderTopic(spark, f"{store.root}/{TOPIC_FOLDER}"), f"{store.root}/progress"
+    *_, backlog = concurrently(
+        spark, lambda: store_with_candles(spark, data_dir, store.root), lambda: topic.publish(messages), messages.count
     )
-    replay.play(alerting_job(replay.stream, store, new_folder(spark, "progress"), clock="last_appended_at"))
-    return store.read(OUTBOX).select(
-        utc_day("detected_at").alias("batch_day"), "symbol", "ohlcv_ref", "anomaly_type", "z_score"
+    feed = open_feed(topic, progress, batch_limit or math.ceil(backlog / 4) or 1)
+    feed.work_off(candles.candle_job(feed.stream, store, progress, companions=[OffsetLedger(store, progress)]))
+    read = ("topic_partition", "first_offset", "last_offset", "message_count", "rejected")
+    return consumed_offsets(store, progress).select(
+        (F.col("batch") + 1).alias("batch_number"), *read, "table_rows", "table_volume"
     )
 
 
+def stream_candles_with_lateness(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "2 minutes"
+) -> DataFrame:
+    """Upsert candles day by day of arrival, unfinished ones too, and close each minute after an allowed lateness."""
+    store, replay = concurrently(
+        spark, lambda: store_with_candles(spark, data_dir, out_dir), lambda: _topic_by_day(spark, data_dir)
+    )
+    progress = new_folder(spark, "progress")
+    job = candles.candle_job(replay.stream, store, progress, lateness=lateness, table=COUNTED_CANDLES)
+    replay.play(job)
+    _log.info("Dropped %d trades as late.", job.total("late"))
+    return store.read(COUNTED_CANDLES)
+
+
+def monitor_stream_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "2 minutes"
+) -> DataFrame:
+    """Run the candle stream day by day of arrival, and return each batch's recorded watermark and state size."""
+    store, replay, progress = job_store(spark, out_dir), _topic_by_day(spark, data_dir), new_folder(spark, "progress")
+    monitor = StateMonitor(store, progress)
+    replay.play(candles.candle_job(replay.stream, store, progress, lateness=lateness, companions=[monitor]))
+    figures = ("message_count", "oldest_trade_at", "newest_trade_at", "watermark", "held_candles")
+    return recorded_measurements(store, progress).select(utc_day("last_appended_at").alias("batch_day"), *figures)
+
+
 def live_topic_to_webhook(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, deliveries: int = 2
 ) -> DataFrame:
@@ -111,10 +177,10 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str |
     store, replay = job_store(spark, out_dir), _topic_in_halves(spark, data_dir)
     progress = new_folder(spark, "progress")
     for _ in range(2):
-        upsert = candles.upsert_step(store, candles.COUNTED_CANDLES)
+        upsert = candles.upsert_step(store, COUNTED_CANDLES)
         job = StreamJob(candles.running_candles(replay.stream), progress_folder(spark, progress), upsert, mode="update")
         replay.play(job, deliveries=1)
-    return store.read(candles.COUNTED_CANDLES)
+    return store.read(COUNTED_CANDLES)
 
 
 def stream_fresh_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,6 +198,43 @@ def stream_fresh_restart(spark: SparkSession, data_dir: str, out_dir: str | None
     return store.read(table)
 
 
+def recover_stream_from_tick_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lose the stream's progress halfway, and the topic's oldest quarter. Recover from the tick log and go on.
+
+    The candles are those of an uninterrupted run. Each tells how many of its trades came from the log.
+    """
+    store, root = job_store(spark, out_dir), new_folder(spark, "progress")
+    messages = _with_quarter_marks(spark, data_dir)
+    first_half, retained = concurrently(
+        spark,
+        lambda: Replay(messages.where("topic_offset <= midpoint"), TRADE_MESSAGES, F.lit(0)),
+        lambda: Replay(messages.where("topic_offset > quarter"), TRADE_MESSAGES, F.lit(0)),
+    )
+    progress, logger = progress_folder(spark, root), [TickLogger(store)]
+    first_half.play(candles.candle_job(first_half.stream, store, progress, table=COUNTED_CANDLES, companions=logger))
+
+    progress, logger = progress_folder(spark, root, fresh=True), [TickLogger(store)]
+    seed = Seed(store, progress).prepare()
+    unseen = seed.beyond(retained.stream)
+    job = candles.candle_job(unseen, store, progress, table=RECOVERED_CANDLES, seed=seed.trades(), companions=logger)
+    retained.play(job)
+    streamed = F.coalesce("streamed_trades", F.lit(0))
+    return store.read(RECOVERED_CANDLES).select(
+        *CANDLES.columns, (F.col("trade_count") - streamed).alias("seeded_trades"), streamed.alias("streamed_trades")
+    )
+
+
+def redrive_rejected_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the topic, then repair and retry its quarantined messages. Return the candles that this corrects."""
+    store = job_store(spark, out_dir)
+    topic, progress = FolderTopic(spark, f"{store.root}/{TOPIC_FOLDER}"), f"{store.root}/progress"
+    topic.publish(read_table(spark, data_dir, TRADE_MESSAGES))
+    logger = [TickLogger(store)]
+    candles.candle_job(topic.follow(), store, progress, table=COUNTED_CANDLES, companions=logger).catch_up()
+    redrive_messages(store)
+    return store.read(CORRECTED_CANDLES).where("recovered_count > 0")
+
+
 def stream_candle_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The candle change stream with one batch per day of arrival: every touched candle's whole value, numbered."""
     store, replay = job_store(spark, out_dir), _topic_by_day(spark, data_dir)

@@ -8,14 +8,22 @@ from tickspark.jobs import backfill
 from tickspark.jobs.anomaly_log import AnomalyLog
 from tickspark.jobs.loading import quarantine
 from tickspark.jobs.outbox import Outbox
-from tickspark.operators import detector, indicators, outliers, tuning
+from tickspark.operators import backtest, detector, indicators, outliers, tuning
 from tickspark.operators.alerts import body_content, screen_anomalies
 from tickspark.operators.messages import accepted
 from tickspark.operators.revision_scores import revision_anomalies
 from tickspark.session import concurrently, materialize
 from tickspark.sources.recording import read_table
 from tickspark.sources.sinks import job_store
-from tickspark.sources.tables import ANOMALIES, ANOMALY_LOG, CANDLE_KEY, CANDLE_UPDATES, STORED_CANDLES, TRADING_PAIRS
+from tickspark.sources.tables import (
+    ANOMALIES,
+    ANOMALY_LOG,
+    CANDLE_KEY,
+    CANDLE_UPDATES,
+    RAW_TICKS,
+    STORED_CANDLES,
+    TRADING_PAIRS,
+)
 from tickspark.sources.transports import FolderTransport
 
 
@@ -95,3 +103,13 @@ def sigma_clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def cusum_price_drifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sustained price drifts that no single candle's score reveals."""
     return indicators.cusum_drifts(read_table(spark, data_dir, STORED_CANDLES))
+
+
+def restate_after_tick_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the tick log, rebuild its candles, and tell which anomalies stand and which the dirt caused or hid."""
+    return backfill.restate_anomalies(job_store(spark, out_dir), read_table(spark, data_dir, RAW_TICKS))
+
+
+def backtest_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade against each flagged price move until the price is back at its mean. List the positions and returns."""
+    return backtest.mean_reversion_positions(read_table(spark, data_dir, STORED_CANDLES))

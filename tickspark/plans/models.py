@@ -7,10 +7,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tickspark.jobs import models
+from tickspark.jobs.backfill import REVISED_CANDLES, merge_revisions
 from tickspark.jobs.chain import run_chain
+from tickspark.operators.anomaly_reports import daily_overview
+from tickspark.session import concurrently, separate_session
 from tickspark.sources.recording import read_table
-from tickspark.sources.sinks import job_store
-from tickspark.sources.tables import ANOMALY_LOG, FEED_FRAMES, STORED_CANDLES, TRADING_PAIRS
+from tickspark.sources.sinks import job_catalog, job_store
+from tickspark.sources.tables import (
+    ANOMALIES,
+    ANOMALY_LOG,
+    CANDLE_UPDATES,
+    CANDLES,
+    FEED_FRAMES,
+    STORED_CANDLES,
+    TRADING_PAIRS,
+)
 
 _log = logging.getLogger(__name__)
 
@@ -41,6 +52,24 @@ def build_and_test_models(
     return results
 
 
+def publish_lasting_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish both models as lasting views, write on to their tables, and read a daily overview from the views.
+
+    A session of its own publishes and writes. The caller's session knows nothing but the names.
+    """
+    writer = separate_session(spark)
+    store = job_catalog(writer, out_dir)
+    store.create(REVISED_CANDLES)
+    store.append(CANDLES, read_table(writer, data_dir, STORED_CANDLES))
+    models.publish_models(store)
+    concurrently(
+        writer,
+        lambda: store.append(ANOMALIES, read_table(writer, data_dir, ANOMALY_LOG)),
+        lambda: merge_revisions(store, read_table(writer, data_dir, CANDLE_UPDATES)),
+    )
+    return daily_overview(*(models.read_model(spark, store.database, name) for name in models.MODELS))
+
+
 def frames_to_hourly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole chain over recorded frames and return hourly candles with their anomaly counts."""
     frames, pairs = (read_table(spark, data_dir, table) for table in (FEED_FRAMES, TRADING_PAIRS))

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import functools
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import AMOUNT, TOTAL
+from tickspark.functions.clock import utc_day
 from tickspark.jobs.backfill import REVISED_CANDLES, backfill_candles, merge_revisions, refresh_hours
 from tickspark.jobs.loading import check_constraints
 from tickspark.jobs.models import build_hourly_model
+from tickspark.jobs.review import review_anomalies
+from tickspark.jobs.serial_log import SerialLog
+from tickspark.jobs.tick_log import expire_ticks
 from tickspark.operators.candles import version_history
 from tickspark.operators.quality import null_counts
+from tickspark.plans.ingest import TOPIC_FOLDER
 from tickspark.session import concurrently, new_folder
 from tickspark.sources.file_store import FORMAT_OPTIONS, FileStore
 from tickspark.sources.recording import STORED_AS, read_table
-from tickspark.sources.sinks import job_store, open_store
+from tickspark.sources.sinks import job_catalog, job_store, open_store
 from tickspark.sources.tables import (
     ANOMALIES,
     ANOMALY_LOG,
@@ -26,8 +32,17 @@ from tickspark.sources.tables import (
     PRICES,
     RAW_TICKS,
     STORED_CANDLES,
+    TRADE_MESSAGES,
     Table,
 )
+from tickspark.sources.topics import FolderTopic
+from tickspark.streaming.ingest import tick_archiver
+
+# The tables of an installation that predates the library: 32-bit ids, short price names and no bookkeeping.
+SHORT_PRICE_NAMES = {name: name.removesuffix("_price") for name in PRICES}
+INSTALLED_TABLES = (
+    RAW_TICKS.with_columns(id="int"), STORED_CANDLES.named(CANDLES.name), ANOMALIES.with_columns(id="int")
+)
 
 CANDLE_HISTORY = Table(
     "candle_history",
@@ -47,7 +62,11 @@ CANDLE_HISTORY = Table(
 
 
 def _stacked(frames: list[DataFrame]) -> DataFrame:
-    return functools.reduce(lambda upper, lower: upper.unionByName(lower), frames)
+    return functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def _now(spark: SparkSession) -> int:
+    return spark.sql("SELECT unix_micros(current_timestamp())").first()[0]
 
 
 def store_with_candles(spark: SparkSession, data_dir: str, out_dir: str | None) -> FileStore:
@@ -96,6 +115,97 @@ def export_to_selected_sink(spark: SparkSession, data_dir: str, out_dir: str | N
     )
 
 
+def write_into_existing_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ticks, candles and anomalies into an installation's own tables, as declared. Sum up what they then hold.
+
+    Where the tables are absent they are set up first, with the recorded ticks and candles as their history.
+    """
+    store, started = job_catalog(spark, out_dir, SHORT_PRICE_NAMES), _now(spark)
+    for table in INSTALLED_TABLES:
+        store.declare(table, by_day=False)
+
+    def write_ticks() -> None:
+        topic = FolderTopic(spark, f"{store.root}/{TOPIC_FOLDER}")
+        concurrently(
+            spark,
+            lambda: SerialLog(store, RAW_TICKS).append_once(read_table(spark, data_dir, RAW_TICKS), ["id"], "recording"),
+            lambda: topic.publish(read_table(spark, data_dir, TRADE_MESSAGES)),
+        )
+        tick_archiver(topic.follow(), store, f"{store.root}/progress").catch_up()
+
+    def write_candles() -> None:
+        store.append(CANDLES, read_table(spark, data_dir, STORED_CANDLES))
+        merge_revisions(store, read_table(spark, data_dir, CANDLE_UPDATES))
+
+    def write_anomalies() -> None:
+        undated = read_table(spark, data_dir, ANOMALY_LOG).drop("detected_at")
+        SerialLog(store, ANOMALIES).append_once(undated, ["id"], "recording")
+
+    concurrently(spark, write_ticks, write_candles, write_anomalies)
+    ended = _now(spark)
+
+    def summed_up(table: Table, value: str) -> DataFrame:
+        rows = store.read(table)
+        last_id = rows.agg(F.max("id")).first()[0] if "id" in table.columns else None
+        return rows.groupBy(F.lit(table.name).alias("table_name"), "symbol").agg(
+            F.count("*").alias("row_count"),
+            F.sum(value).alias("value_sum"),
+            F.count_if(F.unix_micros(table.time_column).between(started, ended)).alias("defaulted_count"),
+            F.lit(last_id).cast("int").alias("last_id"),
+        )
+
+    return _stacked(list(map(summed_up, INSTALLED_TABLES, ("quantity", "volume", "z_score"))))
+
+
+def expire_old_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_days: int = 2) -> DataFrame:
+    """Apply the retention to a copy of the tick log. Report per symbol and day what went, stayed and was secured."""
+    store = job_catalog(spark, out_dir)
+    ticks, candles = (read_table(spark, data_dir, table) for table in (RAW_TICKS, STORED_CANDLES))
+    concurrently(spark, lambda: store.append(RAW_TICKS, ticks), lambda: store.append(CANDLES, candles))
+    expire_ticks(store, keep_days)
+
+    def by_day(rows: DataFrame, time: str, kind: str, *values: str) -> DataFrame:
+        return rows.select("symbol", utc_day(time).alias("trade_day"), F.lit(kind).alias("kind"), *values)
+
+    def count(kind: str) -> Column:
+        return F.count_if(F.col("kind") == kind)
+
+    rows = _stacked(
+        [
+            by_day(ticks, "trade_timestamp", "ticks before"),
+            by_day(store.read(RAW_TICKS), "trade_timestamp", "ticks after"),
+            by_day(candles, "window_start", "candles before"),
+            by_day(store.read(CANDLES), "window_start", "candles after", "volume"),
+        ]
+    )
+    report = rows.groupBy("symbol", "trade_day").agg(
+        (count("ticks before") - count("ticks after")).alias("ticks_removed"),
+        count("ticks after").alias("ticks_left"),
+        (count("candles after") - count("candles before")).alias("candles_added"),
+        F.sum("volume").alias("candle_volume"),
+    )
+    return report.where("ticks_removed + ticks_left > 0")
+
+
+def review_anomalies_with_candles(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Enter candles and anomalies in the catalog, revise the candles, and show each anomaly beside its candle."""
+    store = job_catalog(spark, out_dir)
+    store.create(REVISED_CANDLES)
+    concurrently(
+        spark,
+        lambda: store.append(CANDLES, read_table(spark, data_dir, STORED_CANDLES)),
+        lambda: store.append(ANOMALIES, read_table(spark, data_dir, ANOMALY_LOG)),
+    )
+    merge_revisions(store, read_table(spark, data_dir, CANDLE_UPDATES))
+    return review_anomalies(store, first_day, last_day)
+
+
 def upsert_candle_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge recorded revisions into the candle table, the newest of each key winning, and return the table."""
     store = job_store(spark, out_dir)
