@@ -19,13 +19,23 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, frame, rows_of
 from tickspark.jobs import backfill, models
 from tickspark.jobs.review import review_anomalies
-from tickspark.plans.storage import SHORT_PRICE_NAMES
+from tickspark.plans.storage import SHORT_PRICE_NAMES, write_into_existing_tables
 from tickspark.session import separate_session, unique_name
 from tickspark.sources.catalog_store import CatalogStore
 from tickspark.sources.file_store import FileStore
 from tickspark.sources.recording import read_table
 from tickspark.sources.store import SchemaConflict
-from tickspark.sources.tables import ANOMALIES, ANOMALY_LOG, CANDLE_UPDATES, CANDLES, HOURLY_CANDLES, STORED_CANDLES
+from tickspark.sources.tables import (
+    ANOMALIES,
+    ANOMALY_LOG,
+    CANDLE_UPDATES,
+    CANDLES,
+    HOURLY_CANDLES,
+    RAW_TICKS,
+    STORED_CANDLES,
+    TRADE_MESSAGES,
+    quarantine_of,
+)
 
 DAY_MINUTES = 24 * 60
 
@@ -222,3 +232,16 @@ def test_a_review_shows_broken_references_and_its_days_add_up(spark, store, fold
         (5, "found", 8),
         (6, "found", 8),
     ]
+
+
+def test_writing_into_an_installation_a_second_time_adds_no_row(spark, folder, awkward_dir):
+    first, second = (
+        rows_of(write_into_existing_tables(spark, awkward_dir, str(folder)).drop("defaulted_count")) for _ in range(2)
+    )
+    assert first == second
+    store = CatalogStore(spark, str(folder), SHORT_PRICE_NAMES)
+    for table in (RAW_TICKS, ANOMALIES):
+        held = spark.table(store.name(table))
+        assert held.dtypes == list(table.with_columns(id="int").columns.items())
+        assert rows_of(held, "id") == [(number + 1,) for number in range(held.count())]
+    assert store.count(quarantine_of(TRADE_MESSAGES)) and store.count(quarantine_of(CANDLE_UPDATES))

@@ -26,14 +26,17 @@ from tickspark.streaming.runner import StreamJob, progress_folder
 
 REPLAYABLE = {
     "archive_raw_ticks": {"deliveries": 3},
+    "monitor_stream_state": {},
     "publish_trade_feed": {"deliveries": 3},
     "stream_alert_cooldown": {"deliveries": 9},
     "stream_anomalies_to_alerts": {},
     "stream_anomaly_summary": {"deliveries": 3},
     "stream_candle_revisions": {},
     "stream_candles_to_store": {"deliveries": 3},
+    "stream_candles_with_lateness": {},
     "stream_dedupe_feed_trades": {"deliveries": 3},
     "stream_finished_candle_anomalies": {"deliveries": 3},
+    "stream_first_alerts": {},
     "stream_latest_ticker": {"deliveries": 3},
     "stream_price_volume_confirmations": {"deliveries": 9},
     "stream_sliding_vwap": {"deliveries": 3},
