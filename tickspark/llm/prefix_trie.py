@@ -72,8 +72,9 @@ class BurstTrie:
         A long common opening therefore takes a few rounds, not one per turn.
         """
         members = sequences.withColumn("head", F.lit(b""))
-        steps = members.select("conv_id", "n_convs", "n_turns", "head", F.lit(0).alias("depth"), F.lit(0).alias("size"))
-        visits = Lookup(_weighed(steps).drop("load")).joined_to(steps, ["head"])
+        smallest, total = sequences.agg(F.min("conv_id"), F.sum("n_convs")).first()
+        root = {"head_id": F.lit(smallest).cast("long"), "head_convs": F.lit(total).cast("long")}
+        visits = members.selectExpr("conv_id", "n_convs", "n_turns", "head", "0 depth", "0 size").withColumns(root)
         depth, stride = 0, _FIRST_STRIDE
         while True:
             steps = _next_steps(members, depth, stride)
