@@ -6,19 +6,25 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, no_documents, odd_documents, prose, smallest_linked, tuples
 from tickspark.llm.linking import components
-from tickspark.llm.minhash import CirculantMinHash, Signer
+from tickspark.llm.minhash import CirculantMinHash, Signer, shingle_sets
 from tickspark.llm.scratch import Workspace
 
 
-def brute_force(texts: list[str | None], width: int) -> list[tuple]:
+def shingles(texts: list[str | None], width: int) -> list[set]:
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
         sets.append({tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, min(len(words), 1)))})
+    return sets
+
+
+def brute_force(texts: list[str | None], width: int) -> list[tuple]:
+    sets = shingles(texts, width)
     pairs = itertools.combinations(range(len(sets)), 2)
     links = [(a, b) for a, b in pairs if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     return [(n, len(sets[n]), root, n == root) for n, root in enumerate(smallest_linked(len(sets), links))]
@@ -51,6 +57,20 @@ def test_groups_match_brute_force_whatever_the_tile_size(spark, texts, width, bl
     assert tuples(found) == brute_force(texts, width)
 
 
+def test_words_that_fool_polynomial_hashes_stay_apart(spark):
+    word, mirrored = ("".join(letters[n.bit_count() % 2] for n in range(1_024)) for letters in ("ab", "ba"))
+    texts = [word, mirrored, f"{word} x {mirrored} x"]
+    assert tuples(CirculantMinHash(shingle_words=2).groups(documents(spark, texts))) == brute_force(texts, 2)
+
+
+@pytest.mark.parametrize("width", [1, 2, 5, 40])
+def test_exact_shingle_numbers_intersect_like_the_shingles(texts, width):
+    data = [(text or "").encode() for text in texts[:80]]
+    numbered = [set(each.tolist()) for each in shingle_sets(pa.array(data), width, exact=True)]
+    for (a, left), (b, right) in itertools.combinations_with_replacement(zip(shingles(texts, width), numbered), 2):
+        assert len(a & b) == len(left & right)
+
+
 def test_a_signature_is_one_permutation_shifted_and_estimates_similarity():
     signer, shingles = Signer(240, seed=0), np.random.default_rng(0).integers(0, 2**63, 1_200).astype(np.uint64)
     places = signer.first[shingles % len(signer.first)]

@@ -2,10 +2,10 @@
 
 One permutation scatters a document's shingles, and a second one, shifted circularly by one place per
 coordinate, gives the whole signature. Documents that share a band of it fall into a bucket. No pairs are
-ever listed: documents are sent to tiles of bounded size, where their full sets are compared, and a tile
+ever listed: documents are sent to tiles of bounded size, where their real shingles are compared, and a tile
 answers with a spanning forest of the links it found.
 
-1. Equal sets are reduced to one, so exact copies cost nothing further.
+1. Equal texts are reduced to one, so exact copies cost nothing further.
 2. Every set goes to the tile of the first set it collides with. That settles nearly all groups of near copies
    in linear time, however large they are.
 3. Buckets whose members are still not all connected are tiled completely, leaving out only comparisons within
@@ -14,6 +14,7 @@ answers with a spanning forest of the links it found.
 Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle
 has them all as its one shingle. Null and blank texts have none and are linked with nothing. Repeated rows are
 copies of each other, and a null id is never a group's smallest. Other columns are ignored, and no rows give no rows.
+A text is processed whole, in about fifteen times its bytes.
 """
 
 from __future__ import annotations
@@ -31,15 +32,15 @@ from pyspark.sql import functions as F
 
 from tickspark.llm.batches import (
     ascii_lower,
+    binary_array,
     flat_bytes,
     list_array,
     scrambled,
     small_batches,
     whole_groups,
-    word_hashes,
     word_places,
 )
-from tickspark.llm.columns import document_key, text_bytes
+from tickspark.llm.columns import document_key, text_bytes, whole_row
 from tickspark.llm.linking import LINK_SCHEMA, components, smallest_reachable, with_component_ids
 from tickspark.llm.scratch import Workspace, saved
 
@@ -73,9 +74,9 @@ class CirculantMinHash:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` with exactly one left of each group: one with its smallest id."""
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
-        keys = self._rooted(docs).groupBy("root").agg(first["key"].alias("_kept_key"))
-        keyed = docs.withColumn("_kept_key", document_key()).dropDuplicates(["_kept_key"])
-        return keyed.join(keys, "_kept_key", "left_semi").select(*docs.columns)
+        keys = self._rooted(docs).groupBy("root").agg(first["key"].alias("key"))
+        keyed = docs.select(document_key().alias("key"), whole_row()).dropDuplicates(["key"])
+        return keyed.join(keys, "key", "left_semi").select("row.*")
 
     def _rooted(self, docs: DataFrame) -> DataFrame:
         """Per row: doc_id, key, n_shingles and a ``root`` that it shares with exactly its group."""
@@ -162,7 +163,7 @@ class CirculantMinHash:
                 {
                     "doc_id": batch["doc_id"],
                     "key": batch["key"],
-                    "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
+                    "digest": [xxhash.xxh3_128_digest(text.lower()) for text in batch["data"].to_pylist()],
                     "n_shingles": [len(shingles) for shingles in sets],
                     "buckets": list_array(buckets.view(np.int64)),
                 }
@@ -172,7 +173,7 @@ class CirculantMinHash:
         for batch, offsets in whole_groups(batches, _TILE):
             nodes, roots = batch["node"].to_numpy(), np.arange(batch.num_rows)
             for start, stop in itertools.pairwise(offsets):
-                sets = shingle_sets(batch["data"][start:stop], self.shingle_words)
+                sets = shingle_sets(batch["data"][start:stop], self.shingle_words, exact=True)
                 roots[start:stop] = start + smallest_reachable(len(sets), *similar_pairs(sets, self.min_percent))
             linked = nodes != nodes[roots]
             yield pa.record_batch({"node": nodes[linked], "other": nodes[roots][linked]})
@@ -196,16 +197,31 @@ class Signer:
         return least
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Per text, the sorted 64-bit fingerprints of its distinct shingles."""
+def shingle_sets(texts: pa.Array, width: int, *, exact: bool = False) -> list[np.ndarray]:
+    """Per text, its distinct shingles as sorted 64-bit numbers.
+
+    They are fingerprints, the same in every task. ``exact`` numbers are equal only for equal shingles, but mean
+    nothing outside this call.
+    """
     data, offsets = flat_bytes(texts)
     starts, stops = word_places(data, offsets, _IN_WORD)
-    words, bounds = word_hashes(ascii_lower(data), starts, stops), np.searchsorted(starts, offsets)
+    words_and_gaps = binary_array(ascii_lower(data), np.append(np.column_stack([starts, stops]), len(data)))
+    listed = words_and_gaps.take(np.arange(0, len(words_and_gaps), 2)).dictionary_encode()
+    numbers, base = listed.indices.to_numpy(), len(listed.dictionary) + 1
+    if exact:
+        words = numbers.astype(np.uint64) + 1
+    else:
+        spellings = listed.dictionary.to_numpy(zero_copy_only=False)
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[numbers]
+    bounds = np.searchsorted(starts, offsets)
     counts = np.diff(bounds)
     remaining = np.repeat(bounds[1:], counts) - np.arange(len(words))
     shingles = words
     for ahead in range(1, width):
-        shingles = np.where(remaining > ahead, scrambled(shingles * 3 + np.roll(words, -ahead)), shingles)
+        following = np.roll(words, -ahead) * (remaining > ahead)
+        if exact and shingles.max(initial=0) >= 2**63 // base:
+            shingles = np.unique(shingles, return_inverse=True)[1].astype(np.uint64)
+        shingles = shingles * base + following if exact else scrambled(shingles * 3 + following)
     sets = []
     for start, count in zip(bounds[:-1].tolist(), counts.tolist()):
         ordered = np.sort(shingles[start : start + max(count - width + 1, min(count, 1))])
