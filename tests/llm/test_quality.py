@@ -60,6 +60,17 @@ def test_each_stratum_gets_a_cutoff_that_keeps_its_good_documents(spark):
     assert tuples(quality.keep_good(docs, labels), "doc_id") == [(number,) for number, stays in kept if stays]
 
 
+def test_small_strata_share_a_cutoff_only_on_request(spark):
+    """Thirty small languages prove a cutoff together, which would take every document of one that uses many symbols."""
+    kinds = [(f"small {n % 30}", 0, 1) for n in range(600)] + [("small 0", 9, 0)] * 60 + [("symbolic", 12, 1)] * 3
+    texts = [prose(number, 60) + " x" + "#" * symbols for number, (_, symbols, _) in enumerate(kinds)]
+    docs = documents(spark, texts, lang=[lang for lang, *_ in kinds])
+    labels = spark.createDataFrame([(number, good) for number, (*_, good) in enumerate(kinds)], LABELS)
+    assert quality.judge_quality(docs, labels).where("NOT kept").isEmpty()
+    pooled = quality.judge_quality(docs, labels, pool_small_strata=True)
+    assert tuples(pooled.where("NOT kept"), "doc_id") == [(number,) for number in range(600, 663)]
+
+
 def test_the_guarantee_holds_where_good_and_bad_overlap(spark):
     chance = random.Random(2)
     good = [number % 3 == 0 for number in range(3_000)]

@@ -9,7 +9,7 @@ one that separates the holdout best may be picked without weakening the guarante
 A null or empty text has no words, so all its counts are 0 and it fails the base rules. A null stratum is a
 stratum of its own. Null labels and null ids stay out of the holdout, equal texts count in it once, and a
 document labelled both ways counts as bad. Repeated rows get the same verdict each. Input columns named like a
-result are replaced, and no rows give no rows.
+result are replaced, and no rows give no rows. A text is counted whole, in about twenty times its bytes.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickspark.llm.columns import BLANKS, bind, words
+from tickspark.llm.columns import BLANKS, bind, whole_row, words
 from tickspark.llm.scratch import Workspace, saved
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_others")
@@ -71,14 +71,20 @@ def with_counts(docs: DataFrame) -> DataFrame:
 
 
 def calibrate(
-    counted: DataFrame, labels: DataFrame, stratum: str, max_false_rejection: float = 0.05, confidence: float = 0.95
+    counted: DataFrame,
+    labels: DataFrame,
+    stratum: str,
+    max_false_rejection: float = 0.05,
+    confidence: float = 0.95,
+    pool_small_strata: bool = False,
 ) -> DataFrame:
     """Choose each stratum's cutoff from the labelled rows of ``counted``, which needs doc_id and text_hash too.
 
     ``labels`` has doc_id and quality (1 good, 0 bad). With the given confidence, in all strata at once, the rules
-    reject at most ``max_false_rejection`` of the good documents that pass the base rules. Strata with too few
-    labels to prove anything form one pool, which the guarantee covers as a whole. Returns pooled, stratum,
-    n_good, allowed_rejections and cutoff_level, which is null where no cutoff is both proven and useful.
+    reject at most ``max_false_rejection`` of the good documents that pass the base rules. A stratum with too few
+    labels to prove anything gets no cutoff. With ``pool_small_strata`` all such strata share one, whose guarantee
+    covers them only together. Returns pooled, stratum, n_good, allowed_rejections and cutoff_level, which is null
+    where no cutoff is both proven and useful.
     """
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality IS NOT NULL")
     holdout = (
@@ -93,7 +99,7 @@ def calibrate(
         histogram = work.table(holdout.groupBy("stratum", "level").agg(*tallies))
         error_level = (1 - confidence) / (histogram.select("stratum").distinct().count() + 1)
         fewest = math.log(error_level) / math.log1p(-max_false_rejection)
-        pooled = F.sum("good").over(Window.partitionBy("stratum")) < fewest
+        pooled = F.lit(pool_small_strata) & (F.sum("good").over(Window.partitionBy("stratum")) < fewest)
         own_stratum = F.when(~F.col("pooled"), F.col("stratum"))
         strata = histogram.withColumn("pooled", pooled).withColumn("stratum", own_stratum)
         return saved(_cutoffs(strata, max_false_rejection, error_level))
@@ -126,11 +132,11 @@ def keep_good(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **guara
     """The rows of ``docs`` that :func:`judge_quality` keeps."""
 
     def identity(text_hash: Column) -> Column:
-        return F.struct("doc_id", text_hash.alias("text_hash"), stratum).alias("_rejected")
+        return F.struct("doc_id", text_hash.alias("text_hash"), stratum).alias("identity")
 
     rejected = judge_quality(docs, labels, stratum, **guarantee).where("NOT kept").select(identity(F.col("text_hash")))
-    identified = docs.withColumn("_rejected", identity(F.xxhash64("text")))
-    return identified.join(rejected, "_rejected", "left_anti").select(*docs.columns)
+    identified = docs.select(identity(F.xxhash64("text")), whole_row())
+    return identified.join(rejected, "identity", "left_anti").select("row.*")
 
 
 def _repeated_words(word_list: Column) -> Column:
@@ -176,33 +182,45 @@ def _level() -> Column:
 
 
 def allowed_failures(trials: Column, rate: float, error_level: float) -> Column:
-    """The largest k with P(Binomial(trials, rate) <= k) <= error_level, or -1 if there is none."""
+    """The largest k with P(Binomial(trials, rate) <= k) <= error_level, or -1 if there is none.
 
-    def state(log_mass: Column, below: Column, allowed: Column) -> Column:
-        return F.struct(log_mass.alias("log_mass"), below.alias("below"), allowed.cast("long").alias("allowed"))
+    Outcomes further than ``reach`` from the mean weigh less together than a double can add to the rest, so the work
+    grows only with the root of the trials. Each weight follows from the one before, and their total scales them.
+    """
+    mean = trials * rate
+    reach = 12 * F.sqrt(mean * (1 - rate)) + 50
+    first, last = F.greatest(F.floor(mean - reach), F.lit(0)), F.least(F.ceil(mean + reach), trials)
+
+    def summed_up_to(limit: Column) -> Column:
+        def state(weight: Column, tail: Column, allowed: Column) -> Column:
+            return F.struct(weight.alias("weight"), tail.alias("tail"), allowed.cast("long").alias("allowed"))
+
+        def add_term(so_far: Column, k: Column) -> Column:
+            tail = so_far["tail"] + so_far["weight"]
+            next_weight = so_far["weight"] * (trials - k) / (k + 1) * (rate / (1 - rate))
+            return state(next_weight, tail, F.when(tail <= limit, k).otherwise(so_far["allowed"]))
 
-    def add_term(so_far: Column, k: Column) -> Column:
-        tail = so_far["below"] + F.exp(so_far["log_mass"])
-        next_mass = so_far["log_mass"] + F.log((trials - k) / (k + 1) * (rate / (1 - rate)))
-        return state(next_mass, tail, F.when(tail <= error_level, k).otherwise(so_far["allowed"]))
+        return F.aggregate(F.sequence(first, last), state(F.lit(1.0), F.lit(0.0), first - 1), add_term)
 
-    start = state(trials * math.log1p(-rate), F.lit(0.0), F.lit(-1))
-    return F.aggregate(F.sequence(F.lit(0), F.floor(trials * rate)), start, add_term)["allowed"]
+    return bind(summed_up_to(F.lit(0.0))["tail"], lambda total: summed_up_to(total * error_level)["allowed"])
 
 
 def _cutoffs(histogram: DataFrame, rate: float, error_level: float) -> DataFrame:
     """Of the proven candidates that reject the most bad documents net of good ones, take the middle one."""
     candidate = F.explode(F.sequence(F.lit(_STRICTEST), F.lit(_MOST_LENIENT)))
     rejected = F.col("level") > F.col("candidate")
+    levels = histogram.groupBy("pooled", "stratum", "level").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     outcomes = (
-        histogram.withColumn("candidate", candidate)
-        .groupBy("pooled", "stratum", "candidate")
+        levels.groupBy("pooled", "stratum")
+        .agg(F.sum("good").alias("n_good"), F.collect_list(F.struct("level", "good", "bad")).alias("levels"))
+        .withColumn("allowed_rejections", allowed_failures(F.col("n_good"), rate, error_level))
+        .select("*", F.inline("levels"))
+        .withColumn("candidate", candidate)
+        .groupBy("pooled", "stratum", "n_good", "allowed_rejections", "candidate")
         .agg(
-            F.sum("good").alias("n_good"),
             F.sum(F.when(rejected, F.col("good")).otherwise(0)).alias("lost"),
             F.sum(F.when(rejected, F.col("bad")).otherwise(0)).alias("caught"),
         )
-        .withColumn("allowed_rejections", allowed_failures(F.col("n_good"), rate, error_level))
         .withColumn("gain", F.when(F.col("lost") <= F.col("allowed_rejections"), F.col("caught") - F.col("lost")))
         .withColumn("best", F.max("gain").over(Window.partitionBy("pooled", "stratum")))
     )
