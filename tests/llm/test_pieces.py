@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import ODD_ROWS, documents, in_order, no_documents, odd_documents, prose, tuples
-from tickspark.llm.lattice import Vocabulary
+from tickspark.llm.lattice import BackwardSearch, Lattice, Trie, Vocabulary
 from tickspark.llm.pieces import DEFAULT_MODEL, decode, encode, load_vocabulary, segmentations
 
 # A made-up vocabulary with ties, a piece that spans a space, and one whose first character is no piece.
@@ -71,6 +73,24 @@ def test_the_sentencepiece_library_reads_the_ids_and_needs_no_fewer(spark, vocab
         assert len(ids) <= 1.05 * len(model.encode(text))
 
 
+def test_searching_a_long_unbroken_run_takes_little_memory(vocabulary):
+    size = 20_000
+    lattice = Lattice(Trie(vocabulary), pa.array([b"-" * size]))
+    tracemalloc.start()
+    found = list(BackwardSearch(lattice).paths(0, 0, 4))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 100 * size
+    assert len({tuple(ids) for _, [ids] in found}) == 4
+    assert all(b"".join(vocabulary.spellings[piece] for piece in ids) == b"-" * size for _, [ids] in found)
+
+
+def test_a_missing_vocabulary_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        load_vocabulary()
+
+
 def test_ids_that_spell_nothing_are_skipped(spark):
     rows = spark.createDataFrame(
         [(0, [256, 257, None, -1, 10**6, 258]), (1, [0xC3]), (2, [])], "doc_id long, ids array<int>"

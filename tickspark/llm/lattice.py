@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import heapq
+import bisect
 import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -110,26 +110,31 @@ class BackwardSearch:
     def __init__(self, lattice: Lattice):
         totals, sizes = lattice.best[lattice.last], lattice.last - lattice.first + 1
         self.first, self.last = lattice.first.tolist(), lattice.last.tolist()
-        self.ahead = (lattice.best + np.repeat(np.cumsum(totals) - totals, sizes)).tolist()
-        nodes, lengths = np.nonzero(lattice.edges.T != _NO_PIECE)
-        pieces = lattice.edges[lengths, nodes]
-        self.edges = list(zip((nodes - lengths - 1).tolist(), pieces.tolist(), lattice.scores[pieces].tolist()))
-        self.edges_from = np.searchsorted(nodes, np.arange(len(self.ahead) + 1)).tolist()
-
-    def paths(self, first_unit: int, last_unit: int) -> Iterator[tuple[float, list[list[int]]]]:
-        """All segmentations of the units, best first: how far each falls short of the best, and its ids by unit."""
+        self.ahead = memoryview(lattice.best + np.repeat(np.cumsum(totals) - totals, sizes))
+        self.edges, self.scores = lattice.edges.T, memoryview(lattice.scores)
+
+    def paths(self, first_unit: int, last_unit: int, count: int) -> Iterator[tuple[float, list[list[int]]]]:
+        """The ``count`` best segmentations of the units: how far each falls short of the best, and its ids by unit.
+
+        Every entry of the agenda ends in a path with exactly its estimate, so the best ``count`` are all it needs.
+        """
         goal, end, serial = self.first[first_unit], self.last[last_unit], itertools.count()
         # Among equal estimates the path nearest the goal goes first, so ties never widen the search.
         agenda = [(0.0, end, next(serial), None)]
         while agenda:
-            shortfall, node, _, tail = heapq.heappop(agenda)
+            shortfall, node, _, tail = agenda.pop(0)
             if node == goal:
                 yield shortfall, _by_unit(tail)
-                continue
-            incoming = self.edges[self.edges_from[node] : self.edges_from[node + 1]]
-            for origin, piece, score in incoming or [(node - 1, _NO_PIECE, 0.0)]:
-                detour = self.ahead[node] - self.ahead[origin] - score
-                heapq.heappush(agenda, (shortfall + detour, origin, next(serial), (piece, tail)))
+                count -= 1
+            else:
+                for origin, piece, score in self._incoming(node) or [(node - 1, _NO_PIECE, 0.0)]:
+                    detour = self.ahead[node] - self.ahead[origin] - score
+                    bisect.insort(agenda, (shortfall + detour, origin, next(serial), (piece, tail)))
+            del agenda[count:]
+
+    def _incoming(self, node: int) -> list[tuple[int, int, float]]:
+        ending = enumerate(self.edges[node].tolist(), 1)
+        return [(node - length, piece, self.scores[piece]) for length, piece in ending if piece != _NO_PIECE]
 
 
 def _by_unit(tail: tuple | None) -> list[list[int]]:

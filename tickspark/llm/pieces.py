@@ -6,7 +6,9 @@ backward A-star search runs over just those. The result is exact however long th
 
 Texts are encoded as they are, without normalization, so with byte fallback decoding restores every one of them.
 A null text gives null and an empty text no pieces. Rows are independent, so null ids and repeated rows need no
-rule. Other columns are ignored, and no rows give no rows.
+rule. Other columns are ignored, and no rows give no rows. Of equally good segmentations the best is the one with the
+shorter piece at the last place where they differ; equal runners-up come in the order in which the search meets them.
+A text takes about a hundred times its bytes, and a long run that no cut divides about three hundred.
 """
 
 from __future__ import annotations
@@ -46,6 +48,8 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     """
     from sentencepiece import SentencePieceProcessor
 
+    if not model_path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a model's path, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}.")
     model = SentencePieceProcessor(model_file=model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     ids = range(model.get_piece_size())
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
@@ -187,7 +191,7 @@ def _alternatives(
 ) -> list[dict]:
     """The runners-up of one text, whose close units are the search's from ``first`` on and lie so in its ``ids``."""
     found, best = [], [ids[start:stop].tolist() for start, stop in zip(starts, stops)]
-    for shortfall, path in search.paths(first, first + len(best) - 1) if best else ():
+    for shortfall, path in search.paths(first, first + len(best) - 1, n_best) if best else ():
         if changed := [unit for unit in range(len(best)) if path[unit] != best[unit]]:
             replacement = list(path[changed[0]])
             for before, unit in itertools.pairwise(changed):
