@@ -8,6 +8,7 @@ The first answer to a message continues its conversation; each later one starts
 Ids must rise with arrival, which also rules out cycles. Rows without an id are dropped, and of rows with the same
 id the one that sorts first by text and role stands. A null text is empty and a null role is ``unknown``. A message
 that quotes nothing traceable starts a conversation. Other columns are ignored, and no rows give no rows.
+Of messages with equal votes the later one is answered. A text of any length is parsed whole, as a list of its lines.
 """
 
 from __future__ import annotations
@@ -28,16 +29,17 @@ def link_replies(messages: DataFrame, ids_per_cell: int = 512) -> DataFrame:
     """For message_id, role and text: add ``parent_id`` and the ``quote_level`` that revealed it, and strip the quotes.
 
     A level above 1 means that the message in between is missing. A passage may be quoted by any share of all
-    messages: its rows are split into cells of ``ids_per_cell`` ids, and no task takes more than a cell of them.
+    messages: its rows are split into cells of ``ids_per_cell`` messages, however sparse their ids.
     """
     content = F.struct(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("role", F.lit("unknown")).alias("role"))
     single = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min(content).alias("content"))
-    lines = single.select("message_id", "content.role", _lines(F.col("content.text")).alias("lines"))
+    cell = div(F.monotonically_increasing_id(), ids_per_cell).alias("cell")
+    lines = single.sort("message_id").select("message_id", cell, "content.role", _lines(F.col("content.text")).alias("lines"))
     parts = {"text": _own_text(F.col("lines")), "passages": _passages(F.col("lines"))}
     parsed = saved(lines.withColumns(parts).drop("lines"))
-    passages = parsed.select("message_id", F.inline("passages"))
+    passages = parsed.select("message_id", "cell", F.inline("passages"))
     votes = (
-        _with_origin(passages, ids_per_cell)
+        _with_origin(passages)
         .where("level > 0 AND origin IS NOT NULL")
         .groupBy("message_id", "level", "origin")
         .agg(F.sum(F.col("length") / F.col("n_origins")).cast("float").alias("weight"))
@@ -137,10 +139,9 @@ def _passages(lines: Column) -> Column:
     return F.array_distinct(F.filter(found, lambda passage: passage["length"] > 0))
 
 
-def _with_origin(passages: DataFrame, ids_per_cell: int) -> DataFrame:
+def _with_origin(passages: DataFrame) -> DataFrame:
     """Add the latest earlier message that wrote each passage itself, and how many messages did so in all."""
     author = F.when(F.col("level") == 0, F.col("message_id"))
-    passages = passages.withColumn("cell", div(F.col("message_id"), ids_per_cell))
     cells = passages.groupBy("hash", "cell").agg(F.max(author).alias("latest"), F.count(author).alias("n"))
     earlier_cells = Window.partitionBy("hash").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     n_origins = F.sum("n").over(Window.partitionBy("hash")).alias("n_origins")
