@@ -6,8 +6,12 @@ import random
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 _SYLLABLES = ("ka", "lo", "mi", "ten", "ur", "sha", "ve", "do", "ri", "pon", "é", "zu", "bra", "is", "ol", "ne")
-# Names that the operators use for their own columns.
-CLASHING = ("key", "data", "size", "row", "root", "kept", "spans", "shard", "slot", "level", "_cell", "N_WORDS")
+# Names that the operators use or might use for their own columns, and one that needs quoting.
+CLASHING = (
+    *("key", "data", "size", "row", "root", "kept", "spans", "shard", "slot", "level", "_cell", "N_WORDS"),
+    *("identity", "position", "runs", "flag", "place", "vector", "content", "depth", "head"),
+    *("_rejected", "_mix_key", "_span_key", "_kept_key", "meta.url"),
+)
 
 
 def prose(seed: object, n_words: int, syllables: tuple[str, ...] = _SYLLABLES) -> str:
@@ -24,7 +28,7 @@ def documents(spark, texts, **columns):
 
 
 def with_clashes(rows):
-    return rows.selectExpr("*", *(f"'other' AS {name}" for name in CLASHING))
+    return rows.selectExpr("*", *(f"'other' AS `{name}`" for name in CLASHING))
 
 
 ODD_ROWS = [

@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, in_order, no_documents, odd_documents, prose, tuples
-from tickspark.llm.mixing import mix_sources, named_weights, repeating_weights
+from tickspark.llm.mixing import in_stored_order, mix_sources, named_weights, repeating_weights
+from tickspark.llm.scratch import saved
+from tickspark.session import overridden
 
 BLOCK = 16
 
@@ -52,6 +54,29 @@ def test_blocks_are_equal_and_every_prefix_is_in_proportion(mix):
             assert abs(order[:length].count(source) - length * blocks / len(order)) <= math.log2(len(order)) / 2
 
 
+def test_the_slots_are_those_of_a_plain_van_der_corput_schedule(mix):
+    targets = {"B": 200, "a": 2_000, "é": 3_500, None: 1_800}
+    owners = [source for source, target in targets.items() for _ in range(math.ceil(target / BLOCK))]
+    expected, found = defaultdict(set), defaultdict(set)
+    for slot in range(512):
+        source = owners[int(f"{slot:09b}"[::-1], 2) * len(owners) // 512]
+        if len(expected[source]) < owners.count(source):
+            expected[source].add(slot)
+    for row in mix.usage().collect():
+        found[row.source].update(row.slots)
+    assert found == expected
+
+
+def test_a_stored_mix_is_read_back_with_every_prefix_in_proportion(spark, docs, mix):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = saved(mix.take(docs))
+    positions, order = zip(*tuples(in_stored_order(stored, "source"), "position", "source"))
+    assert len(stored.inputFiles()) > 1
+    assert positions == tuple(range(750))
+    for source, count in Counter(order).items():
+        assert all(abs(order[:length].count(source) - length * count / 750) <= 9 for length in range(750))
+
+
 def test_a_rerun_on_other_partitions_gives_the_same_mix(docs, mix):
     again = mix_sources(docs.repartition(7), repeating_weights([5, 2, 1]), 1.5, 2, BLOCK)
     columns = ("slot", "position", "doc_id", "epoch", "first_word", "n_words")

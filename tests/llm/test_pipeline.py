@@ -8,7 +8,7 @@ import zlib
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import documents, no_documents, odd_documents, prose, tuples
+from tests.llm.corpora import CLASHING, documents, no_documents, odd_documents, prose, tuples
 from tickspark.llm import plans
 from tickspark.llm.scratch import saved
 
@@ -45,7 +45,10 @@ def test_each_stage_acts_on_its_planted_cases_and_leaves_clean_documents(spark,
     assert tuples(cut.where("doc_id >= 345"), "text", "n_chars") == sorted((text, len(text)) for text in remains)
     assert mixed.count() == pytest.approx(1.5 * cut.count(), abs=6)
     assert tuples(encoded, "doc_id", "restored") == [(n, True) for (n,) in tuples(mixed, "doc_id")]
-    assert tuples(corpus_pipeline.run(spark, folder), "doc_id", "ids") == tuples(encoded, "doc_id", "ids")
+    in_order = ("position", "doc_id", "ids")
+    assert tuples(corpus_pipeline.run(spark, folder), *in_order) == tuples(encoded, *in_order)
+    scheduled = tuples(plans.training_mix(cut).pieces.where("first_word = 0"), "slot", "position", "doc_id")
+    assert tuples(encoded, "position", "doc_id") == [(n, doc_id) for n, (*_, doc_id) in enumerate(scheduled)]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
@@ -53,7 +56,9 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, folder, name, stage):
     docs = odd_documents(spark)
     result = stage(spark, docs, folder)
     assert result.columns == docs.columns or name == corpus_pipeline.STAGES[-1][0]
-    assert {7} <= {row.doc_id for row in result.collect()}
+    rows = result.collect()
+    assert {7} <= {row.doc_id for row in rows}
+    assert name == corpus_pipeline.STAGES[-1][0] or {row[column] for row in rows for column in CLASHING} == {"other"}
     assert stage(spark, no_documents(spark), folder).count() == 0
 
 

@@ -7,6 +7,7 @@ mix therefore holds the sources in almost exactly their target proportions.
 
 A null source is a source of its own. Null and empty texts have size 0 and are never taken. Repeated rows and
 rows without an id are documents like any other. Other columns are ignored, and no rows give an empty mix.
+Ties in the shuffle go by a hash of the row. A text of any length is split into words once, to count them.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickspark.llm.columns import constant, div, document_key, with_total_before, words
+from tickspark.llm.columns import constant, div, document_key, whole_row, with_total_before, words
 from tickspark.llm.scratch import saved
+from tickspark.operators.lookup import Lookup
 
 # Points find their source by an equi-join on cells of this many blocks.
 _BLOCKS_PER_CELL = 256
@@ -51,24 +53,35 @@ class Mix:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per document: its size, its source's size and target, and the words taken, repeats counted."""
-        taken = self.pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
+        """Per document: its size, its source's size and target, the words taken, and the ``slots`` they fill."""
+        slots = F.sort_array(F.collect_set("slot")).alias("slots")
+        taken = self.pieces.groupBy("row_id").agg(F.sum("n_words").alias("taken"), slots)
         rows = _with_source(self.documents, self.sources).join(taken, "row_id", "left")
-        return rows.select(
-            "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
-        )
+        rows = rows.withColumns({"taken": F.coalesce("taken", F.lit(0)), "slots": F.coalesce("slots", F.array())})
+        return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "slots")
 
     def take(self, docs: DataFrame) -> DataFrame:
-        """The planned documents, once for each epoch that reaches them.
+        """The planned documents in the order of the mix, once for each epoch that reaches them.
 
-        They are returned whole, so a source exceeds its target by less than one document.
+        They are returned whole, at the place where they begin, so a source exceeds its target by less than one.
         """
-        passes = self.pieces.groupBy(F.col("key").alias("_mix_key")).agg(
-            F.count_if(F.col("first_word") == 0).alias("_mix_passes")
-        )
-        distinct = docs.withColumn("_mix_key", _mixing_key()).dropDuplicates(["_mix_key"])
-        repeated = F.explode(F.sequence(F.lit(1), "_mix_passes"))
-        return distinct.join(passes, "_mix_key").withColumn("_mix_pass", repeated).select(*docs.columns)
+        beginnings = self.pieces.where("first_word = 0").select("key", "slot", "position")
+        distinct = docs.select(_mixing_key().alias("key"), whole_row()).dropDuplicates(["key"])
+        return distinct.join(beginnings, "key").sort("slot", "position").select("row.*")
+
+
+def in_stored_order(docs: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of a Parquet table, with each row's ``position`` in it, counted from 0.
+
+    A sorted result is written in order, but Spark reads the files back in any. This recovers the order of a mix.
+    """
+    docs = docs if docs.inputFiles() else saved(docs)
+    stored = docs.metadataColumn("_metadata")
+    rows = docs.select(*columns, stored["file_path"].alias("file"), stored["row_index"].alias("position"))
+    files = rows.groupBy("file").agg((F.max("position") + 1).alias("n"))
+    before = F.sum("n").over(Window.orderBy(F.length("file"), "file")) - F.col("n")
+    placed = Lookup(files.select("file", before.alias("before"))).joined_to(rows, ["file"])
+    return placed.select(*columns, (F.col("before") + F.col("position")).alias("position"))
 
 
 def mix_sources(

@@ -9,7 +9,7 @@ from tickspark.llm.captures import archived_pages, assemble_captures
 from tickspark.llm.columns import text_bytes
 from tickspark.llm.language import LanguageModel
 from tickspark.llm.minhash import CirculantMinHash
-from tickspark.llm.mixing import Mix, mix_sources, repeating_weights
+from tickspark.llm.mixing import Mix, in_stored_order, mix_sources, repeating_weights
 from tickspark.llm.negatives import HardNegativeMiner
 from tickspark.llm.pieces import encode, load_vocabulary
 from tickspark.llm.polytope import CrossPolytope
@@ -38,7 +38,7 @@ def training_mix(docs: DataFrame) -> Mix:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the training mix takes, beside its source's size and target."""
+    """How many words of each document the training mix takes and in which slots, beside its source's target."""
     return training_mix(read_table(spark, folder, "documents")).usage()
 
 
@@ -104,15 +104,22 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
 
 
-def piece_encoding(docs: DataFrame) -> DataFrame:
-    """The four best segmentations of each text in the default SentencePiece vocabulary."""
-    encoded = encode(docs, load_vocabulary(), n_best=4)
+def piece_encoding(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """The four best segmentations of each text in a SentencePiece vocabulary, or in the default one."""
+    encoded = encode(docs, load_vocabulary(model_path), n_best=4)
     return encoded.select("doc_id", F.array_size("ids").cast("long").alias("n_pieces"), *encoded.columns[1:])
 
 
-def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+def encoded_mix(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """The :func:`piece_encoding` of a stored mix, with each document's ``position`` in the order of training."""
+    placed = in_stored_order(docs, "doc_id", "text").select(F.struct("doc_id", "position").alias("doc_id"), "text")
+    encoded = piece_encoding(placed, model_path)
+    return encoded.select("doc_id.doc_id", *encoded.columns[1:], "doc_id.position")
+
+
+def encoded_documents(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Each document's piece ids, its three runner-up segmentations, and whether decoding restores the text."""
-    return piece_encoding(read_table(spark, folder, "documents"))
+    return piece_encoding(read_table(spark, folder, "documents"), model_path)
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
