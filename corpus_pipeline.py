@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickspark.llm.minhash import CirculantMinHash
-from tickspark.llm.plans import PASSAGE_BYTES, piece_encoding, read_table, training_mix
+from tickspark.llm.plans import PASSAGE_BYTES, encoded_mix, read_table, training_mix
 from tickspark.llm.quality import keep_good
 from tickspark.llm.repeats import RepeatRemover
 from tickspark.llm.scratch import Workspace, saved
@@ -34,13 +34,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the training mix takes it: not at all, once or twice."""
+    """Return the documents in the order of the training mix, each as often as it takes them: up to twice."""
     return training_mix(docs).take(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into piece ids, with three runner-up segmentations for subword regularization."""
-    return piece_encoding(docs)
+    """Turn each document into piece ids, with three runner-up segmentations and its ``position`` in the mix."""
+    return encoded_mix(docs)
 
 
 STAGES = [
