@@ -23,6 +23,7 @@ COMPANION_TYPES = ("request", "metadata")
 
 _PAYLOAD = ("payload", "payload_bytes", "payload_digest")
 _PLACE = ("record_id", "file", "offset", "problem")
+_RESPONSE = (*_PLACE, "record_type", "refers_to", "http_status", "http_head", *_PAYLOAD)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -33,7 +34,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     and the problem "missing_original" if that is not among the records.
     """
     record_id = F.coalesce("record_id", F.concat_ws("#", "file", "offset"))
-    wanted = records.where(F.col("record_type").isin(*ANSWER_TYPES, *COMPANION_TYPES)).drop("headers")
+    wanted = records.where(F.col("record_type").isin(*ANSWER_TYPES, *COMPANION_TYPES)).select(
+        *_RESPONSE, "target_uri", "captured_at", "concurrent_to"
+    )
     records = _stored_once(saved(wanted.withColumns({"record_id": record_id, "row": F.monotonically_increasing_id()})))
     is_answer = F.col("record_type").isin(*ANSWER_TYPES)
     answers, companions = records.where(is_answer), records.where(~is_answer)
@@ -48,9 +51,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         listed("request", "http_head", "payload").alias("requests"),
         listed("metadata", named_fields(F.col("payload").cast("string")).alias("fields"), "payload").alias("metadata"),
     )
-    response = F.struct(*_PLACE, "record_type", "refers_to", "http_status", "http_head", *_PAYLOAD)
     answered = _with_revisited_payloads(answers).select(
-        F.col("record_id").alias("capture_id"), "target_uri", "captured_at", response.alias("response")
+        F.col("record_id").alias("capture_id"), "target_uri", "captured_at", F.struct(*_RESPONSE).alias("response")
     )
     return answered.join(beside, "capture_id", "full").select(
         "capture_id",
@@ -93,11 +95,12 @@ def archived_pages(captures: DataFrame) -> DataFrame:
 
 def _stored_once(records: DataFrame) -> DataFrame:
     """Of records with one id the first stored, and a sound one before a damaged one."""
-    first = F.min(F.struct("problem", "file", "offset", "row"))["row"]
-    repeated = Lookup(records.groupBy("record_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1"))
+    repeated = Lookup(records.groupBy("record_id").count().where("count > 1").drop("count"))
     if not repeated.count:
         return records
-    return repeated.joined_to(records, ["record_id"], "left").where("first IS NULL OR first = row").drop("first", "n")
+    first = F.min(F.struct("problem", "file", "offset", "row"))["row"].alias("first")
+    firsts = Lookup(repeated.joined_to(records, ["record_id"]).groupBy("record_id").agg(first))
+    return firsts.joined_to(records, ["record_id"], "left").where("first IS NULL OR first = row")
 
 
 def _owners(records: DataFrame, answers: DataFrame, companions: DataFrame) -> DataFrame:

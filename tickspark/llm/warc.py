@@ -8,9 +8,9 @@ batch of records at a time, and a few copies of its longest payload.
 
 from __future__ import annotations
 
-import gzip
 import itertools
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timezone
 from operator import itemgetter
@@ -35,6 +35,8 @@ _NO_URL = "about:blank"
 _LINE_END, _BLANK_LINE = "\r\n", b"\r\n\r\n"
 _HEADER = re.compile(rb"\s*WARC/\d.*?\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*(?:\r\n|\Z)", re.IGNORECASE | re.DOTALL)
 _BATCH_BYTES = 2**22
+# Records are compressed one by one and are short, so a higher level takes far longer and saves about 1%.
+_GZIP = {"level": 4, "wbits": 16 + zlib.MAX_WBITS}
 _FRAMED = pa.schema(
     {"file": pa.string(), "offset": pa.int64(), "header": pa.string(), "block": pa.binary(), "problem": pa.string()}
 )
@@ -179,8 +181,8 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
 
     def members(records: Iterable[pa.Scalar]) -> bytes:
-        packed = b"".join(gzip.compress(record.as_py(), 6, mtime=0) for record in records)
-        return (packed + gzip.compress(b"", mtime=0) if packed[-1] else packed)[:-1]
+        packed = b"".join(zlib.compress(record.as_py(), **_GZIP) for record in records)
+        return (packed + zlib.compress(b"", **_GZIP) if packed[-1] else packed)[:-1]
 
     for batch in batches:
         yield pa.record_batch({"value": pa.array(map(members, zip(*batch.columns)), pa.binary())})
