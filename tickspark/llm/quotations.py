@@ -34,7 +34,8 @@ def link_replies(messages: DataFrame, ids_per_cell: int = 512) -> DataFrame:
     content = F.struct(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("role", F.lit("unknown")).alias("role"))
     single = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min(content).alias("content"))
     cell = div(F.monotonically_increasing_id(), ids_per_cell).alias("cell")
-    lines = single.sort("message_id").select("message_id", cell, "content.role", _lines(F.col("content.text")).alias("lines"))
+    in_order = single.sort("message_id")
+    lines = in_order.select("message_id", cell, "content.role", _lines(F.col("content.text")).alias("lines"))
     parts = {"text": _own_text(F.col("lines")), "passages": _passages(F.col("lines"))}
     parsed = saved(lines.withColumns(parts).drop("lines"))
     passages = parsed.select("message_id", "cell", F.inline("passages"))
