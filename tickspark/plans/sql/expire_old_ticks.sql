@@ -6,7 +6,8 @@ WITH kept AS (
     FROM (
         SELECT symbol, window_start, volume, false AS is_added FROM stored_candles
         UNION ALL
-        SELECT symbol, window_start, volume, true FROM tick_candles ANTI JOIN stored_candles USING (symbol, window_start)
+        SELECT symbol, window_start, volume, true
+        FROM tick_candles ANTI JOIN stored_candles USING (symbol, window_start)
         WHERE window_start::DATE NOT IN (FROM kept)
     )
     GROUP BY ALL

@@ -126,9 +126,10 @@ def write_into_existing_tables(spark: SparkSession, data_dir: str, out_dir: str
 
     def write_ticks() -> None:
         topic = FolderTopic(spark, f"{store.root}/{TOPIC_FOLDER}")
+        history = read_table(spark, data_dir, RAW_TICKS)
         concurrently(
             spark,
-            lambda: SerialLog(store, RAW_TICKS).append_once(read_table(spark, data_dir, RAW_TICKS), ["id"], "recording"),
+            lambda: SerialLog(store, RAW_TICKS).append_once(history, ["id"], "recording"),
             lambda: topic.publish(read_table(spark, data_dir, TRADE_MESSAGES)),
         )
         tick_archiver(topic.follow(), store, f"{store.root}/progress").catch_up()
