@@ -8,7 +8,7 @@ Texts are encoded as they are, without normalization, so with byte fallback deco
 A null text gives null and an empty text no pieces. Rows are independent, so null ids and repeated rows need no
 rule. Other columns are ignored, and no rows give no rows. Of equally good segmentations the best is the one with the
 shorter piece at the last place where they differ; equal runners-up come in the order in which the search meets them.
-A text takes about a hundred times its bytes, and a long run that no cut divides about three hundred.
+A text takes about 25 times its bytes. A long run that no cut divides takes about 150 times, and is slow.
 """
 
 from __future__ import annotations

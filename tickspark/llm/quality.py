@@ -9,7 +9,7 @@ one that separates the holdout best may be picked without weakening the guarante
 A null or empty text has no words, so all its counts are 0 and it fails the base rules. A null stratum is a
 stratum of its own. Null labels and null ids stay out of the holdout, equal texts count in it once, and a
 document labelled both ways counts as bad. Repeated rows get the same verdict each. Input columns named like a
-result are replaced, and no rows give no rows. A text is counted whole, in about twenty times its bytes.
+result are replaced, and no rows give no rows. A text of any length is counted whole, as a list of its words.
 """
 
 from __future__ import annotations
