@@ -298,7 +298,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     store.add_argument(
         "--sink", default=os.environ.get(SINK_VARIABLE, SINK_NAMES[0]), help=f"one of {', '.join(SINK_NAMES)}"
     )
-    store.add_argument("--store", default=location, required=not location, help="a folder, catalog database or JDBC URL")
+    store.add_argument("--store", default=location, required=not location, help="folder, catalog database or JDBC URL")
     store.add_argument(
         "--column",
         nargs=2,
