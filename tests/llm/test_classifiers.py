@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import ODD_ROWS, documents, in_order, no_documents, odd_documents, prose, tuples
 from tickspark.llm.language import LanguageModel, codewords
-from tickspark.llm.linear import bounded_sample
-from tickspark.llm.toxicity import ToxicityChain, fit_chain, labelled_texts, with_categories
+from tickspark.llm.linear import SparseRows, bounded_sample
+from tickspark.llm.toxicity import ToxicityChain, fit_chain, labelled_texts
 
 LANGUAGES = {
     f"l{number}": tuple("".join(random.Random(f"{number} {n}").choices("abdegiklmnorstuäж", k=2)) for n in range(14))
@@ -51,6 +55,25 @@ def test_a_wrong_bit_is_outvoted_and_a_tie_is_ambiguous(model):
     assert first == pytest.approx(second) and max(others) < first / 10
 
 
+def test_few_languages_get_every_split_as_a_bit():
+    assert [codewords(n).shape for n in (0, 1, 2, 4, 6, 7)] == [(0, 0), (1, 0), (2, 1), (4, 7), (6, 31), (7, 31)]
+
+
+def test_languages_and_scores_match_decoding_by_hand(spark, model):
+    def decode(text: str) -> tuple[str, float]:
+        data = re.sub(rb"[^a-z\x80-\xff]", b" ", f" {text} ".encode().lower())
+        grams = [data[at : at + n] for n in (1, 2, 3) for at in range(len(data) - n + 1) if data[at : at + n].strip()]
+        counts = Counter(int.from_bytes(gram, "big") * 0x9E3779B1 % 2**32 >> 20 for gram in grams)
+        margins = sum(math.sqrt(n / len(grams)) * model.bits.weights[at] for at, n in counts.items())
+        losses = model.trust * np.log1p(np.exp(-model.code * (margins + model.bits.intercepts)))
+        closeness = np.exp(-losses.sum(axis=1) * len(margins) / 2)
+        return model.languages[closeness.argmax()], pytest.approx(closeness.max() / closeness.sum(), abs=1e-3)
+
+    texts = [f"{prose(n, 3, LANGUAGES['l1']).title()}, 7 {prose(n, 3, LANGUAGES['l5'])}!" for n in range(40)]
+    found = tuples(model.predict(documents(spark, texts)), "doc_id", "lang_pred", "score")
+    assert found == [(n, *decode(text)) for n, text in enumerate(texts)]
+
+
 def test_the_whole_text_decides_and_not_its_start(spark, model):
     text = prose(1, 2_000, LANGUAGES["l1"]) + " " + prose(2, 40_000, LANGUAGES["l2"])
     assert tuples(model.predict(documents(spark, [text])), "lang_pred") == [("l2",)]
@@ -100,12 +123,13 @@ def chain(spark):
 def test_held_out_posts_get_their_categories(spark, chain):
     docs, truth = forum(spark, range(1_000, 1_300))
     assert tuples(chain.predict(docs), "doc_id", *CATEGORIES) == truth
-    assert (chain.links[2].weights[-2:] > 0).all()
+    assert (chain.links["toxic"].weights[-2:] > 0).all()
 
 
 def test_a_later_link_does_not_trust_what_an_earlier_one_only_memorized():
     marks = np.random.default_rng(5).integers(0, 2, (120, 1))
-    first, second = fit_chain(np.eye(120, dtype=np.float32), np.hstack([marks, marks]), folds=4, steps=300)
+    own_terms = SparseRows(np.arange(120), np.arange(120), np.ones(120), (120, 120))
+    first, second = fit_chain(own_terms, np.hstack([marks, marks]), folds=4, steps=300)
     assert ((first.margins(np.eye(120)) > 0) == marks).all()
     assert second.weights[-1, 0] <= 0
 
@@ -117,11 +141,57 @@ def test_labels_are_sampled_before_any_text_is_joined(spark):
     assert "SortMergeJoin" not in labelled._jdf.queryExecution().executedPlan().toString()
 
 
-def test_kinds_are_read_off_toxic_texts_only(spark):
-    rows = spark.createDataFrame(
-        [("A GRONK!", 1), ("a gronk", 0), ("gronky", 1), (None, 1), ("gronk", None)], "text string, toxic int"
-    )
-    assert [row.rude for row in with_categories(rows, {"rude": ["gronk"]}).collect()] == [1, 0, 0, 0, None]
+def test_probabilities_match_the_chain_worked_through_by_hand(spark, chain):
+    def chances(text: str) -> list[float]:
+        words = re.findall(rb"[0-9a-z\x80-\xff]+", text.lower().encode())
+        counts = np.bincount(chain.terms.features(pa.array(words)).columns, minlength=len(chain.terms.scales))
+        known = [scale * math.sqrt(min(100 * n / len(words), 1)) for scale, n in zip(chain.terms.scales, counts)]
+        for link in chain.links.values():
+            known.append(1 / (1 + math.exp(-np.dot(known, link.weights[:, 0]) - link.intercepts[0])))
+        return known[-len(CATEGORIES) :]
+
+    texts = [prose(n, 20 * n + 1) + " Gronk1" * (n % 3) + " smite0," * (n % 4) for n in range(24)]
+    found = tuples(chain.predict(documents(spark, texts)), "doc_id", *(f"p_{name}" for name in CATEGORIES))
+    assert found == [pytest.approx((n, *chances(text)), abs=1e-6) for n, text in enumerate(texts)]
+
+
+def test_every_one_of_hundreds_of_slurs_counts(spark):
+    slurs = [f"q{first}{second}" for first, second in itertools.product("abcdefghijklmnopqrstuvw", repeat=2)]
+    rows = [(prose(n, 20) + f" {slurs[n // 2 % len(slurs)]}" * (n % 2), n % 2) for n in range(16 * len(slurs))]
+    chain = ToxicityChain.fit(spark.createDataFrame(rows, "text string, toxic int"), ["toxic"])
+    texts = [f"{prose(slur, 20)} {slur}" for slur in slurs] + [prose(f"clean {n}", 20) for n in range(200)]
+    found = tuples(chain.predict(documents(spark, texts)), "doc_id", "toxic")
+    assert found == [(n, n < len(slurs)) for n in range(len(texts))]
+
+
+def test_kinds_are_found_in_the_toxic_texts_and_recognised_in_new_ones(spark):
+    def posts(seeds: range) -> list[tuple[str, int]]:
+        kinds = [(1, 1, 1, 2, 2, 3, 0, 0, 0, 0, 0, 0)[seed % 12] for seed in seeds]
+        picks = [random.Random(seed).sample(range(6), 3) for seed in seeds]
+        slurs = [" ".join(f"q{kind}{n}" for n in picked) for picked, kind in zip(picks, kinds)]
+        return [(f"{prose(seed, 40)} {said * (kind > 0)}", kind) for seed, said, kind in zip(seeds, slurs, kinds)]
+
+    chain = ToxicityChain.fit(spark.createDataFrame(posts(range(600)), "text string, toxic int"), ["toxic"], n_kinds=3)
+    texts, kinds = zip(*posts(range(1_000, 1_120)))
+    assert tuples(chain.predict(documents(spark, texts)), "doc_id", "kind_1", "kind_2", "kind_3", "toxic") == [
+        (n, kind == 1, kind == 2, kind == 3, kind > 0) for n, kind in enumerate(kinds)
+    ]
+
+
+def test_a_category_without_examples_gets_no_link(spark):
+    docs, truth = forum(spark, range(200))
+    labels = spark.createDataFrame([(n, int(rude), 0, int(rude)) for n, rude, *_ in truth], LABELS)
+    chain = ToxicityChain.fit(labelled_texts(docs, labels, CATEGORIES), CATEGORIES)
+    assert list(chain.links) == ["rude", "toxic"]
+    found = tuples(chain.predict(docs), "doc_id", "toxic", "menacing", "p_menacing")
+    assert found == [(n, rude, False, None) for n, rude, *_ in truth]
+
+
+@pytest.mark.parametrize("rows", [[("gronk", 1)], [("gronk", 1), (None, 1), ("kind words", 0)]])
+def test_too_few_toxic_texts_give_no_kinds(spark, rows):
+    chain = ToxicityChain.fit(spark.createDataFrame(rows, "text string, toxic int"), ["toxic"], n_kinds=3)
+    assert list(chain.links) == ["toxic"]
+    assert tuples(chain.predict(documents(spark, ["gronk"])), "kind_1", "p_kind_1") == [(False, None)]
 
 
 def test_odd_rows_are_scored_and_odd_labels_are_survived(spark, chain):

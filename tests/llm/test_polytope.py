@@ -35,8 +35,26 @@ def test_pairs_at_the_threshold_collide_and_probes_help():
     assert hits.any(axis=2).mean() > 1.5 * hits[:, :, 0].mean()
 
 
-@pytest.mark.parametrize("block", [512, 20])
-def test_links_match_brute_force_with_a_third_in_one_cluster(spark, block):
+@pytest.mark.parametrize("depth", [3, 4, 5])
+def test_every_depth_keeps_the_recall(depth):
+    chance = np.random.default_rng(depth)
+    first = unit(chance.normal(size=(500, 64)))
+    settings = CrossPolytope(hashes_per_table=depth).calibrated(64, max_missed=1e-4)
+    visits, homes = (settings.buckets(side) for side in (first, at_cosine(first, 0.95, chance)))
+    assert (visits == homes[:, :, :1]).any(axis=(1, 2)).mean() >= 0.998
+
+
+def test_the_depth_grows_with_the_table_unless_it_is_given(spark):
+    def depth(n_vectors: int, **options) -> int:
+        vectors = spark.range(n_vectors).selectExpr("array_repeat(1.0, 64) AS embedding")
+        return CrossPolytope.sized_for(vectors, **options).hashes_per_table
+
+    assert [depth(n) for n in (0, 10_000, 1_000_000, 10_000_000)] == [3, 3, 4, 5]
+    assert depth(1_000_000, hash_depth=2) == 2
+
+
+@pytest.mark.parametrize("block, depth, tables", [(512, 3, 16), (20, 3, 16), (512, 5, 48)])
+def test_links_match_brute_force_with_a_third_in_one_cluster(spark, block, depth, tables):
     chance = np.random.default_rng(1)
     lone = unit(chance.normal(size=(150, 48)))
     cluster = at_cosine(np.repeat(lone[:1], 120, axis=0), chance.uniform(0.97, 1, (120, 1)), chance)
@@ -44,7 +62,8 @@ def test_links_match_brute_force_with_a_third_in_one_cluster(spark, block):
     vectors = chance.permutation(np.vstack([lone, cluster, 7 * partners, lone[[0, 0, 3, 99]]])).astype(np.float32)
     linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.95
     roots = smallest_linked(len(vectors), np.argwhere(linked))
-    found = CrossPolytope(block_vectors=block).groups(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA))
+    settings = CrossPolytope(tables=tables, hashes_per_table=depth, block_vectors=block)
+    found = settings.groups(spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA))
     assert tuples(found) == [(n, linked[n].sum() - 1, root, n == root) for n, root in enumerate(roots)]
 
 
@@ -56,4 +75,5 @@ def test_unusable_vectors_link_with_nothing(spark):
     assert tuples(CrossPolytope().groups(vectors)) == [
         (None, 2, 20, False), *alone[:12], *[(20, 2, 20, True)] * 2, *alone[12:]
     ]
+    assert tuples(CrossPolytope.sized_for(vectors).groups(vectors)) == tuples(CrossPolytope().groups(vectors))
     assert CrossPolytope().groups(spark.createDataFrame([], SCHEMA)).count() == 0

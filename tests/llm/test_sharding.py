@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_ROWS, in_order, no_documents, odd_documents, tuples
+from tests.llm.corpora import CLASHING, ODD_ROWS, in_order, no_documents, odd_documents, tuples
 from tickspark.llm.sharding import assign_shards, write_shards
 
 
@@ -52,6 +52,24 @@ def test_odd_rows_all_get_a_slot(spark):
     assert_gapless(assigned)
 
 
+def test_shards_are_those_of_a_plain_sort_cut_at_even_shares(assigned):
+    rows = tuples(assigned, "group", "id", "bytes", "shard")
+    share, before = sum(size for _, _, size, _ in rows) / 8, 0
+    for _, _, size, shard in rows:
+        assert shard - 1 / 32 <= before / share and (before + size) / share <= shard + 1 + 1 / 32
+        before += size
+
+
+def test_columns_pass_through_whatever_their_names(spark):
+    names = [*CLASHING, "range", "_shard_key", "_shard_range"]
+    records = spark.range(9).selectExpr("id", *(f"'other' AS `{name}`" for name in names))
+    assigned = assign_shards(records, F.col("id"), F.lit(0), F.lit(1), n_shards=3)
+    assert assigned.columns == records.columns
+    assert [row.asDict() for row in assigned.orderBy("id").collect()] == [
+        {**dict.fromkeys(names, "other"), "id": n, "shard": n // 3, "slot": n % 3} for n in range(9)
+    ]
+
+
 def test_no_rows_and_all_equal_rows(spark):
     assert assign_shards(no_documents(spark), F.col("doc_id"), F.lit(0), F.lit(1), 4).count() == 0
     assert_gapless(assign_shards(spark.range(50), F.lit(1), F.lit(1), F.lit(None), 4))

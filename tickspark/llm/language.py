@@ -6,7 +6,8 @@ bits' losses, each weighted by how well its classifier knows that language. A fe
 
 A null text, or one without a letter, is ``und`` with score 0 and ambiguous; so is every text if there was
 nothing to learn from. Such texts and rows without a language are left out of training, and equal texts count
-once. Ties go to the language that sorts first. Other columns are ignored, and no rows give no rows.
+once. Ties go to the language that sorts first. Other columns are ignored, and no rows give no rows. A text of
+any length is counted whole, in pieces, and needs about ten bytes of memory per byte.
 """
 
 from __future__ import annotations
@@ -28,21 +29,20 @@ UNDETERMINED = "und"
 
 _LONGEST_GRAM = 3
 _BYTES_AT_ONCE = 2**17
-_EXHAUSTIVE_UP_TO = 6
 # Digits, punctuation and white space tell little about a language, so they all read as a space.
 _FOLDED = np.array([byte if byte > 0x7F or bytes([byte]).isalpha() else 0x20 for byte in range(256)], np.uint32)
 
 
-def codewords(n_languages: int) -> np.ndarray:
-    """One row of +1 and -1 per language. Any two rows differ in about half of their bits.
+def codewords(n_languages: int, min_order: int = 32) -> np.ndarray:
+    """One row of +1 and -1 per language. Any two rows differ in at least half of their bits.
 
-    Up to six languages every way to split them in two is a bit; beyond that the rows of a Hadamard matrix are used.
+    They are rows of the smallest Hadamard matrix of ``min_order`` or more that has one for each, less the columns that
+    are constant or repeated. Rows whose numbers have the fewest bits come first, as they leave the most columns.
     """
-    languages = np.arange(n_languages)[:, None]
-    if n_languages <= _EXHAUSTIVE_UP_TO:
-        return 1 - 2 * (np.arange(1, 2 ** max(n_languages - 1, 0)) >> languages & 1)
-    n_bits = 2 ** (n_languages - 1).bit_length()
-    return 1 - 2 * (np.bitwise_count(languages & np.arange(1, n_bits)).astype(int) & 1)
+    numbers = np.arange(2 ** (max(n_languages, min_order) - 1).bit_length())
+    rows = np.argsort(np.bitwise_count(numbers), kind="stable")[:n_languages, None]
+    splits = np.unique(np.bitwise_count(rows & numbers).astype(int) & 1, axis=1)
+    return 1 - 2 * splits[:, splits.any(axis=0)]
 
 
 def gram_profiles(texts: pa.Array, feature_bits: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,6 +29,46 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix given by the cells that are not zero. It multiplies with a dense matrix on either side."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    # Makes NumPy leave ``dense @ sparse`` to this class.
+    __array_ufunc__ = None
+
+    def __len__(self) -> int:
+        return self.shape[0]
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        sums = [np.bincount(self.rows, self.values * column[self.columns], len(self)) for column in dense.T]
+        return np.column_stack(sums).astype(np.float64)
+
+    def __rmatmul__(self, dense: np.ndarray) -> np.ndarray:
+        return (SparseRows(self.columns, self.rows, self.values, self.shape[::-1]) @ dense.T).T
+
+    def __getitem__(self, is_kept: np.ndarray) -> SparseRows:
+        cells = is_kept[self.rows]
+        rows = (np.cumsum(is_kept) - 1)[self.rows[cells]]
+        return SparseRows(rows, self.columns[cells], self.values[cells], (int(is_kept.sum()), self.shape[1]))
+
+    def with_column(self, values: np.ndarray) -> SparseRows:
+        height, width = self.shape
+        rows, columns = np.append(self.rows, np.arange(height)), np.append(self.columns, np.full(height, width))
+        return SparseRows(rows, columns, np.append(self.values, values), (height, width + 1))
+
+    def unit_rows(self) -> SparseRows:
+        lengths = np.sqrt(np.bincount(self.rows, np.square(self.values), len(self)))
+        return replace(self, values=self.values / lengths[self.rows])
+
+
+Features = np.ndarray | SparseRows
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Independent logistic regressions on the same features, one per column of ``weights``."""
@@ -36,33 +76,35 @@ class Logistic:
     weights: np.ndarray
     intercepts: np.ndarray
 
-    def margins(self, features: np.ndarray) -> np.ndarray:
+    def margins(self, features: Features) -> np.ndarray:
         return features @ self.weights + self.intercepts
 
     @classmethod
-    def fit(cls, features: np.ndarray, targets: np.ndarray, penalty: float, steps: int) -> Logistic:
+    def fit(cls, features: Features, targets: np.ndarray, penalty: float, steps: int) -> Logistic:
         """Minimize mean log loss plus ``penalty`` / 2 times the squared weights by accelerated gradient descent.
 
         Features are centred, and the step length follows from their largest variance in any direction.
         """
-        centre = features.mean(axis=0)
-        features, targets = (features - centre).astype(np.float32), targets.astype(np.float32)
-        rate = 1 / (_largest_variance(features) / 4 + penalty)
+        centre = np.full((1, len(features)), 1 / len(features), np.float32) @ features
+        targets = targets.astype(np.float32)
+        rate = 1 / (_largest_variance(features, centre) / 4 + penalty)
         base_rate = (targets.sum(axis=0) + 0.5) / (len(targets) + 1)
         current = np.vstack([np.zeros((features.shape[1], targets.shape[1])), np.log(base_rate / (1 - base_rate))])
         current = ahead = current.astype(np.float32)
         for step in range(steps):
-            errors = (sigmoid(features @ ahead[:-1] + ahead[-1]) - targets) / len(targets)
-            move = np.vstack([rate * ((errors.T @ features).T + penalty * ahead[:-1]), 2 * errors.sum(axis=0)])
+            errors = (sigmoid(features @ ahead[:-1] - centre @ ahead[:-1] + ahead[-1]) - targets) / len(targets)
+            slopes = (errors.T @ features).T - centre.T * errors.sum(axis=0)
+            move = np.vstack([rate * (slopes + penalty * ahead[:-1]), 2 * errors.sum(axis=0)])
             earlier, current = current, ahead - move
             ahead = current + step / (step + 3) * (current - earlier)
-        return cls(current[:-1], current[-1] - centre @ current[:-1])
+        return cls(current[:-1], current[-1] - centre[0] @ current[:-1])
 
 
-def _largest_variance(centred: np.ndarray) -> float:
+def _largest_variance(features: Features, centre: np.ndarray) -> float:
     """By power iteration, with a margin for what that leaves short."""
-    direction, variance = np.random.RandomState(0).standard_normal(centred.shape[1]).astype(np.float32), 0.0
+    direction, variance = np.random.RandomState(0).standard_normal(centre.T.shape).astype(np.float32), 0.0
     for _ in range(15):
-        direction = centred @ (direction / (np.linalg.norm(direction) or 1)) @ centred / len(centred)
+        direction = direction / (np.linalg.norm(direction) or 1)
+        direction = ((features @ direction - centre @ direction).T @ features).T / len(features)
         variance = float(np.linalg.norm(direction))
     return 1.2 * variance

@@ -17,12 +17,13 @@ from tickspark.llm.prefix_trie import BurstTrie
 from tickspark.llm.quality import judge_quality
 from tickspark.llm.repeats import RepeatRemover, remaining_bytes, remaining_text
 from tickspark.llm.sharding import assign_shards
-from tickspark.llm.toxicity import SEED_TERMS, ToxicityChain, labelled_texts, with_categories
+from tickspark.llm.toxicity import ToxicityChain, labelled_texts
 from tickspark.llm.warc import read_records, write_archives
 from tickspark.session import new_folder
 
 ANCHOR_EVERY = 100
 N_SHARDS = 24
+N_TOXIC_KINDS = 3
 # About forty words, so that any passage of fifty is well above it and a licence line is well below.
 PASSAGE_BYTES = 200
 RECORD_HEADER_BYTES = 8
@@ -90,10 +91,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is toxic and in which way, with probabilities. The kinds come first in the chain."""
+    """Whether each document is toxic and of which kind, with probabilities. The kinds are found in the toxic texts."""
     docs = read_table(spark, folder, "documents")
-    labelled = with_categories(labelled_texts(docs, read_table(spark, folder, "labels"), ["toxic"]))
-    return ToxicityChain.fit(labelled, [*SEED_TERMS, "toxic"]).predict(docs)
+    labelled = labelled_texts(docs, read_table(spark, folder, "labels"), ["toxic"])
+    return ToxicityChain.fit(labelled, ["toxic"], n_kinds=N_TOXIC_KINDS).predict(docs)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,9 +123,13 @@ def encoded_documents(spark: SparkSession, folder: str, model_path: str | None =
     return piece_encoding(read_table(spark, folder, "documents"), model_path)
 
 
-def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each embedding's number of neighbours at a cosine of 0.95 or more, and the group that such links form."""
-    return CrossPolytope(min_cosine=0.95).groups(read_table(spark, folder, "embeddings"))
+def embedding_duplicates(spark: SparkSession, folder: str, hash_depth: int | None = None) -> DataFrame:
+    """Each embedding's number of neighbours at a cosine of 0.95 or more, and the group that such links form.
+
+    ``hash_depth`` is the number of hashes per table. By default it grows with the embeddings, at the same recall.
+    """
+    vectors = read_table(spark, folder, "embeddings")
+    return CrossPolytope.sized_for(vectors, min_cosine=0.95, hash_depth=hash_depth).groups(vectors)
 
 
 def training_triplets(embeddings: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ columns are ignored, and no rows give no rows.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.llm.batches import list_array, matrix, scrambled, whole_groups
+from tickspark.llm.batches import list_array, scrambled, whole_groups
 from tickspark.llm.linking import components, smallest_reachable, with_component_ids
 from tickspark.llm.scratch import Workspace, saved
 
 _ROUNDS = 3
 _MIN_DIMENSIONS = 16
 _VALUES_AT_ONCE = 2**18
+_CALIBRATION_PAIRS = 1_000
 _TILE = ("table", "bucket", "visitor_block", "resident_block")
 
 
@@ -48,7 +50,8 @@ class CrossPolytope:
 
     With the defaults, all but about one in 10,000 pairs of 64 dimensions at a cosine of exactly 0.95 are found.
     Every further hash per table makes buckets about twice the dimension times smaller, and needs more tables for
-    the same recall.
+    the same recall. With a fixed number of hashes, chance candidates grow with the square of the vectors, so
+    :meth:`sized_for` chooses both from the table.
     """
 
     min_cosine: float = 0.95
@@ -58,6 +61,37 @@ class CrossPolytope:
     block_vectors: int = 512
     seed: int = 0
 
+    @classmethod
+    def sized_for(
+        cls, vectors: DataFrame, min_cosine: float = 0.95, hash_depth: int | None = None, max_missed: float = 1e-4
+    ) -> CrossPolytope:
+        """Settings for a table, by its number of vectors and their usual length. Recall is the same at every size.
+
+        Unless ``hash_depth`` fixes the hashes per table, they are the fewest with which a vector expects to meet at
+        most one other by chance, if directions are spread evenly.
+        """
+        lengths = vectors.select(F.array_size("embedding").alias("length")).where("length > 0")
+        n_vectors, dimensions = lengths.agg(F.count("*"), F.mode("length", deterministic=True)).first()
+        dimensions = max(dimensions or 0, _MIN_DIMENSIONS)
+        for depth in itertools.count(hash_depth or cls.hashes_per_table):
+            settings = cls(min_cosine, hashes_per_table=depth).calibrated(dimensions, max_missed)
+            if hash_depth or n_vectors * settings.tables * settings.probes <= (2 * dimensions) ** depth:
+                return settings
+
+    def calibrated(self, dimensions: int, max_missed: float) -> CrossPolytope:
+        """With enough tables to miss a share ``max_missed`` of the pairs at exactly ``min_cosine``.
+
+        The rotations are random, so one table's hit rate can be measured on random pairs and holds for any data.
+        """
+        chance, hits = np.random.RandomState(self.seed), []
+        at_once = max(1, _VALUES_AT_ONCE // (dimensions * self.tables))
+        for _ in range(math.ceil(_CALIBRATION_PAIRS / at_once)):
+            first, aside = np.linalg.qr(chance.standard_normal((at_once, dimensions, 2))).Q.transpose(2, 0, 1)
+            second = self.min_cosine * first + math.sqrt(1 - self.min_cosine**2) * aside
+            hits.append((self.buckets(first) == self.buckets(second)[:, :, :1]).any(axis=2))
+        hit_rate = (np.sum(hits) + 0.5) / (np.size(hits) + 1)
+        return replace(self, tables=math.ceil(math.log(max_missed) / math.log1p(-hit_rate)))
+
     def groups(self, vectors: DataFrame) -> DataFrame:
         """Per row of vec_id and embedding: vec_id, n_links, component_id (the smallest id reachable) and kept."""
         given = vectors.select("vec_id", F.col("embedding").cast("array<double>"))
@@ -72,6 +106,9 @@ class CrossPolytope:
             ]
             distinct = work.table(hashed.where("digest IS NOT NULL").groupBy("digest").agg(*one_of_each))
             filled = self._tiles(distinct, work).join(distinct.drop("digest"), "node")
+            # A tile asks only whether an earlier table found a pair, and half of each bucket id settles that.
+            earlier = F.slice("buckets", 1, F.col("table") * self._visits_per_table)
+            filled = filled.withColumn("buckets", F.transform(earlier, lambda at: F.shiftright(at, 32).cast("int")))
             filled = filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
             found = work.table(filled.mapInArrow(self._verify, "node long, other long, n_links long"))
             roots = components(found.where("node != other"), work)
@@ -105,18 +142,24 @@ class CrossPolytope:
         by_table = (self.tables, 1, self.hashes_per_table, n)
         labels = (dimensions * n_hashes + np.arange(n_hashes)[:, None]) * 2 * width
         nearest, second = (scrambled(labels + vertex).reshape(by_table) for vertex in vertices)
-        swaps = np.array(list(itertools.product([False, True], repeat=self.hashes_per_table)))[:, :, None]
+        swaps = np.array(list(itertools.product([False, True], repeat=self.hashes_per_table)))
+        # Every subset of some swaps costs less than they do, so larger sets are never among the cheapest.
+        swaps = swaps[2 ** swaps.sum(axis=1) <= self.probes][:, :, None]
         costs = (swaps * np.square(heights[0] - heights[1]).reshape(by_table)).sum(axis=2)
         cheapest = costs.argsort(axis=1, kind="stable")[:, : self.probes]
         probed = np.take_along_axis(np.where(swaps, second, nearest).sum(axis=2), cheapest, 1)
         return probed.transpose(2, 0, 1).view(np.int64)
 
+    @property
+    def _visits_per_table(self) -> int:
+        return min(self.probes, 2**self.hashes_per_table)
+
     def _tiles(self, distinct: DataFrame, work: Workspace) -> DataFrame:
         """Only ids are shuffled to find the buckets in which a visitor comes before some resident.
 
         Each block of such a bucket's visitors meets each block of its residents. A resident visits its own bucket too.
         """
-        per_table = min(self.probes, 2**self.hashes_per_table)
+        per_table = self._visits_per_table
         visits = distinct.select("node", F.posexplode("buckets").alias("place", "bucket")).select(
             "node",
             "bucket",
@@ -184,7 +227,7 @@ class CrossPolytope:
         for batch, offsets in whole_groups(batches, _TILE):
             nodes, copies, tables = (batch[name].to_numpy() for name in ("node", "copies", "table"))
             visits, hosts = (batch[name].to_numpy(zero_copy_only=False) for name in ("visits", "hosts"))
-            buckets = matrix(batch["buckets"]).reshape(batch.num_rows, self.tables, -1)
+            buckets, bucket_bounds = batch["buckets"].values.to_numpy(), batch["buckets"].offsets.to_numpy()
             values, bounds = batch["unit"].values.to_numpy(), batch["unit"].offsets.to_numpy()
             n_links, roots = np.zeros(batch.num_rows, np.int64), np.arange(batch.num_rows)
             for start, stop in itertools.pairwise(offsets.tolist()):
@@ -194,10 +237,12 @@ class CrossPolytope:
                 close = units[left] @ units[right].T >= self.min_cosine
                 close &= nodes[tile][left, None] < nodes[tile][right]
                 left, right = (side[index] for side, index in zip((left, right), close.nonzero()))
-                for table in range(tables[start]):
-                    if len(left):
-                        missed = (buckets[tile, table][left] != buckets[tile, table, :1][right]).all(axis=1)
-                        left, right = left[missed], right[missed]
+                earlier = buckets[bucket_bounds[start] : bucket_bounds[stop]]
+                for visited in earlier.reshape(stop - start, tables[start], self._visits_per_table).swapaxes(0, 1):
+                    if not len(left):
+                        break
+                    missed = (visited[left] != visited[right, :1]).all(axis=1)
+                    left, right = left[missed], right[missed]
                 if len(left):
                     np.add.at(n_links[tile], left, copies[tile][right])
                     np.add.at(n_links[tile], right, copies[tile][left])

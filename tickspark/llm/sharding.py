@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickspark.llm.columns import bind, constant, uniform
+from tickspark.llm.columns import bind, constant, uniform, whole_row
 from tickspark.llm.scratch import Workspace
 
 Key = tuple[int, int]
@@ -48,7 +48,8 @@ def assign_shards(
     larger. The first boundaries lie between groups; a group is only cut where it overfills a range, so one
     that holds a third of the data spreads over a third of the shards. Null keys sort first, and a size that is
     null or below 1 counts as 1. Rows that agree in both keys share a shard and get slots next to each other.
-    Existing ``shard`` and ``slot`` columns are replaced, all others kept. No rows give no rows.
+    Existing ``shard`` and ``slot`` columns are replaced, all others kept whatever their names. A record of any
+    length is only carried along. No rows give no rows.
     """
     lowest = F.lit(_LOWEST)
     key = F.struct(
@@ -58,14 +59,12 @@ def assign_shards(
         keys = work.table(records.select(key.alias("key"), F.greatest(size.cast("long"), F.lit(1)).alias("size")))
         splitters, ranges = _balanced_ranges(keys, n_shards * ranges_per_shard, samples_per_range)
     places = constant(_places(ranges, len(splitters) + 1, n_shards), "array<array<long>>")
-    place = places[F.col("_shard_range")]
-    rank = F.row_number().over(Window.partitionBy("_shard_range").orderBy("_shard_key")) - 1
-    return (
-        records.withColumn("_shard_key", key)
-        .withColumn("_shard_range", _range_of(F.col("_shard_key"), splitters))
-        .withColumns({"shard": place[0].cast("int"), "slot": place[1] + rank})
-        .drop("_shard_key", "_shard_range")
-    )
+    place = places[F.col("range")]
+    rank = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
+    keyed = records.select(whole_row(), key.alias("key")).withColumn("range", _range_of(F.col("key"), splitters))
+    placed = keyed.select("row", place[0].cast("int").alias("shard"), (place[1] + rank).alias("slot"))
+    row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    return placed.select(row.alias("row")).select("row.*")
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:

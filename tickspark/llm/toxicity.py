@@ -3,15 +3,21 @@
 Each category has a logistic regression on the terms of the whole text and on the probabilities of the categories
 before it. In training those probabilities come from models that never saw the row, so a link learns how far its
 predecessors can be trusted on new text and not on text they have memorized. Terms are words and their first few
-bytes, so that what is learned of one inflection or compound carries over to the others.
-
-A null or empty text has no words and gets each category's base probability for such texts. Rows with a null id or
-label are left out of training, a document labelled both ways counts as positive, and equal texts count once. A
-category without examples predicts next to nothing. Other columns are ignored, and no rows give no rows.
+bytes, so that what is learned of one inflection or compound carries over to the others. A text is a sparse vector over
+the hashes of its terms, each scaled by how strongly the labels tie it to a category (Wang and Manning 2012). There
+is no limit to the number of terms that count.
+
+A null or empty text has no words and gets each category's base probability for such texts. A text of any length is
+read whole, with memory in proportion to its words. Rows with a null id or label are left out of training, a document
+labelled both ways counts as positive, and equal texts count once. Terms with equal counts get equal scales, so no tie
+is broken. A category without examples gets no link: it applies to nothing and its probability is null. Other columns
+are ignored, and no rows give no rows.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,33 +30,17 @@ from pyspark.sql import functions as F
 
 from tickspark.llm.batches import flat_bytes, list_array, matrix, scrambled, small_batches, word_hashes, word_places
 from tickspark.llm.columns import text_bytes
-from tickspark.llm.linear import Logistic, bounded_sample, sigmoid
+from tickspark.llm.linear import Logistic, SparseRows, bounded_sample, sigmoid
 from tickspark.llm.scratch import Workspace
 
-# Common English terms of abuse by kind. They only say which kind a text is that annotators have already marked toxic.
-SEED_TERMS: Mapping[str, Sequence[str]] = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("beat", "hurt", "kill", "murder", "shoot", "stab"),
-}
-
 SAMPLE_ROWS = 12_000
 
 _IN_WORD = np.array([byte > 0x7F or bytes([byte]).isalnum() for byte in range(256)])
 _STEM_BYTES = (4, 6, 8)
 _PENALTY = 2e-5
 _PRIOR_TEXTS = 3
-
-
-def with_categories(labelled: DataFrame, seed_terms: Mapping[str, Sequence[str]] = SEED_TERMS) -> DataFrame:
-    """Where annotators gave only ``toxic``: add a 0 or 1 per kind, set if a toxic text holds one of its terms."""
-    tokens = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
-    toxic = F.col("toxic")
-    kinds = {
-        name: F.when(toxic > 0, F.arrays_overlap(tokens, F.lit(list(terms))).cast("int")).otherwise(toxic)
-        for name, terms in seed_terms.items()
-    }
-    return labelled.withColumns(kinds)
+_CLUSTERING_STARTS = 10
+_CLUSTERING_STEPS = 15
 
 
 def labelled_texts(
@@ -68,43 +58,75 @@ def labelled_texts(
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
+@dataclass(frozen=True)
+class TermScales:
+    """The sorted hashes of the terms whose scale is not zero, and those scales, the largest of which is 1."""
+
+    hashes: np.ndarray
+    scales: np.ndarray
+
+    def features(self, texts: pa.Array) -> SparseRows:
+        """Per text and term: its scale times the square root of how often it occurs per hundred words, at most 1.
+
+        A term that sets the tone of a text thus counts fully, and a single mention in a long text little.
+        """
+        hashes, rows, n_words = _terms(texts)
+        listed = np.flatnonzero(np.isin(hashes & 0xFFFFF, self.hashes & 0xFFFFF, kind="table"))
+        listed = listed[np.isin(hashes[listed], self.hashes)]
+        cells = rows[listed] * len(self.hashes) + np.searchsorted(self.hashes, hashes[listed])
+        cells, counts = np.unique(cells, return_counts=True)
+        rows, columns = np.divmod(cells, len(self.hashes))
+        values = self.scales[columns] * np.sqrt(np.minimum(100 * counts / n_words[rows], 1))
+        return SparseRows(rows, columns, values, (len(texts), len(self.hashes)))
+
+
 @dataclass(frozen=True)
 class ToxicityChain:
-    """The categories in chain order, the sorted hashes of the terms that are features, and one model per category."""
+    """The categories in chain order, the scales of the terms, and a model for each category that had examples."""
 
     categories: tuple[str, ...]
-    terms: np.ndarray
-    links: tuple[Logistic, ...]
+    terms: TermScales
+    links: Mapping[str, Logistic]
 
     @classmethod
     def fit(
         cls,
         labelled: DataFrame,
         categories: Sequence[str],
+        n_kinds: int = 0,
         sample_rows: int = SAMPLE_ROWS,
-        n_terms: int = 256,
+        max_chance: float = 0.01,
         folds: int = 4,
         steps: int = 300,
     ) -> ToxicityChain:
         """Learn from ``text`` and a 0 or 1 per category, on a sample of about ``sample_rows`` labelled texts.
 
-        The sample is balanced between texts with and without any category. Its ``n_terms`` most telling terms are
-        chosen on Spark, and only their counts are collected.
+        The sample is balanced between texts with and without any category. All its terms are counted on Spark, and
+        only the sparse vectors are collected. Where annotators named no kinds, ``n_kinds`` sorts the marked texts into
+        that many by their vocabulary. These lead the chain as ``kind_1``, the most frequent, ``kind_2`` and so on.
         """
+        names = (*(f"kind_{number + 1}" for number in range(n_kinds)), *categories)
         marks = F.array(*((F.col(name) > 0).cast("int") for name in categories))
         marked = labelled.dropna(subset=list(categories)).select("text", marks.alias("marks"))
         sample = bounded_sample(marked.withColumn("any", F.array_max("marks")), "any", sample_rows)
         with Workspace(labelled.sparkSession) as work:
             sample = work.table(sample.select("any", "draw", "marks", _lower_bytes().alias("data")))
-            terms = _telling_terms(sample, n_terms)
-            schema = "any int, draw double, marks array<int>, features array<float>"
+            terms = _term_scales(sample, max_chance)
+            schema = "any int, draw double, marks array<int>, columns array<int>, values array<float>"
             table = sample.mapInArrow(partial(_with_features, terms=terms), schema).toArrow()
         if not table.num_rows:
-            never = [Logistic(np.zeros((len(terms) + n, 1)), np.array([-20.0])) for n in range(len(categories))]
-            return cls(tuple(categories), terms, tuple(never))
+            return cls(names, terms, {})
         table = table.sort_by([("any", "ascending"), ("draw", "ascending")])
-        features, targets = (matrix(table[name].combine_chunks()) for name in ("features", "marks"))
-        return cls(tuple(categories), terms, fit_chain(features, targets, folds, steps))
+        given, columns, values = (table[name].combine_chunks() for name in ("marks", "columns", "values"))
+        cells = (part.to_numpy() for part in (columns.value_parent_indices(), columns.flatten(), values.flatten()))
+        features, targets = SparseRows(*cells, (table.num_rows, len(terms.hashes))), matrix(given)
+        kinds, is_marked = np.full(len(targets), -1), targets.any(axis=1)
+        if n_kinds and is_marked.any():
+            kinds[is_marked] = vocabulary_clusters(features[is_marked], n_kinds)
+        targets = np.hstack([kinds[:, None] == np.arange(n_kinds), targets])
+        has_examples = targets.any(axis=0)
+        links = fit_chain(features, targets[:, has_examples], folds, steps)
+        return cls(names, terms, dict(zip(itertools.compress(names, has_examples), links)))
 
     def predict(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Per row: doc_id, and for each category whether it applies and its probability ``p_<category>``."""
@@ -112,25 +134,27 @@ class ToxicityChain:
         scored = texts.mapInArrow(
             self._predict, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, p array<double>"
         )
-        last_first = list(enumerate(self.categories))[::-1]
+        learned = {name: F.col("p")[n] for n, name in enumerate(self.links)}
+        chances = {name: learned.get(name, F.lit(None).cast("double")) for name in reversed(self.categories)}
         return scored.select(
             "doc_id",
-            *((F.col("p")[n] >= threshold).alias(name) for n, name in last_first),
-            *(F.col("p")[n].alias(f"p_{name}") for n, name in last_first),
+            *(F.coalesce(chance >= threshold, F.lit(False)).alias(name) for name, chance in chances.items()),
+            *(chance.alias(f"p_{name}") for name, chance in chances.items()),
         )
 
     def _predict(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _text_batches(batches):
-            known = term_features(batch["data"], self.terms).astype(np.float64)
-            for link in self.links:
-                known = np.hstack([known, sigmoid(link.margins(known))])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "p": list_array(known[:, len(self.terms) :])})
+            known, chances = self.terms.features(batch["data"]), np.zeros((batch.num_rows, len(self.links)))
+            for number, link in enumerate(self.links.values()):
+                chances[:, number] = sigmoid(link.margins(known)).ravel()
+                known = known.with_column(chances[:, number])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "p": list_array(chances)})
 
 
-def fit_chain(features: np.ndarray, targets: np.ndarray, folds: int, steps: int) -> tuple[Logistic, ...]:
+def fit_chain(features: SparseRows, targets: np.ndarray, folds: int, steps: int) -> tuple[Logistic, ...]:
     """One model per column of ``targets``, each fed the out-of-fold probabilities of the columns before it."""
     fold, links = np.arange(len(features)) % folds, []
-    for target in np.hsplit(targets, targets.shape[1]):
+    for target in targets.T[:, :, None]:
         links.append(Logistic.fit(features, target, _PENALTY, steps))
         if len(links) < targets.shape[1]:
             unseen = np.zeros((len(features), 1), np.float32)
@@ -138,21 +162,28 @@ def fit_chain(features: np.ndarray, targets: np.ndarray, folds: int, steps: int)
                 if held.any() and not held.all():
                     model = Logistic.fit(features[~held], target[~held], _PENALTY, steps)
                     unseen[held] = sigmoid(model.margins(features[held]))
-            features = np.hstack([features, unseen])
+            features = features.with_column(unseen)
     return tuple(links)
 
 
-def term_features(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """Per text and listed term: the square root of how often it occurs per hundred words, at most 1.
+def vocabulary_clusters(features: SparseRows, n_clusters: int) -> np.ndarray:
+    """Each row's cluster by spherical k-means (Dhillon and Modha 2001), the best of a few seeded starts.
 
-    A term that sets the tone of a text thus counts fully, and a single mention in a long text little.
+    Clusters are numbered from the largest. A row that shares no term with any of them gets -1.
     """
-    hashes, rows, n_words = _terms(texts)
-    listed = np.flatnonzero(np.isin(hashes & 0xFFFF, terms & 0xFFFF, kind="table"))
-    listed = listed[np.isin(hashes[listed], terms)]
-    cells = rows[listed] * len(terms) + np.searchsorted(terms, hashes[listed])
-    counts = np.bincount(cells, minlength=len(texts) * len(terms)).reshape(len(texts), len(terms))
-    return np.sqrt(np.minimum(100 * counts / np.maximum(n_words, 1)[:, None], 1)).astype(np.float32)
+    units, chance = features.unit_rows(), np.random.RandomState(0)
+
+    def settle(clusters: np.ndarray) -> tuple[float, np.ndarray]:
+        for _ in range(_CLUSTERING_STEPS):
+            centres = (clusters == np.arange(n_clusters)[:, None]) @ units
+            cosines = units @ (centres.T / np.maximum(np.linalg.norm(centres, axis=1), 1e-12))
+            clusters = np.where(cosines.any(axis=1), cosines.argmax(axis=1), -1)
+        return cosines.max(axis=1).sum(), clusters
+
+    starts = (chance.permutation(len(units)) % n_clusters for _ in range(_CLUSTERING_STARTS))
+    _, clusters = max(map(settle, starts), key=lambda outcome: outcome[0])
+    by_size = np.argsort(-np.bincount(clusters[clusters >= 0], minlength=n_clusters), kind="stable")
+    return np.append(np.argsort(by_size), -1)[clusters]
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,20 +208,28 @@ def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return small_batches(batches, "data", 2**20, row_bytes=512)
 
 
-def _telling_terms(sample: DataFrame, n_terms: int) -> np.ndarray:
-    """The terms that are most over-represented in some category. Both rates get a few texts added, against chance."""
+def _term_scales(sample: DataFrame, max_chance: float) -> TermScales:
+    """The logarithm of how over-represented each term is in some category. Both rates get a few texts added.
+
+    It is zero unless the Chernoff bound on so many marked texts among the term's is below ``max_chance``.
+    """
     partial_counts = sample.mapInArrow(_term_presence, "term long, category int, texts long, marked long")
     counts = partial_counts.groupBy("term", "category").agg(
         F.sum("texts").alias("texts"), F.sum("marked").alias("marked")
     )
     totals = sample.select(F.posexplode("marks").alias("category", "mark")).groupBy("category")
-    totals = totals.agg(F.try_divide(F.sum("mark"), F.sum(1 - F.col("mark"))).alias("odds"))
-    expected = (F.col("texts") - F.col("marked")) * F.col("odds")
-    lift = (F.col("marked") + _PRIOR_TEXTS) / (expected + _PRIOR_TEXTS)
-    with_odds = counts.where("marked > 1").join(F.broadcast(totals), "category")
-    ranked = with_odds.groupBy("term").agg(F.max(lift).alias("lift"))
-    best = ranked.where("lift > 1").orderBy(F.desc("lift"), "term").limit(n_terms)
-    return np.sort(np.array([row.term for row in best.collect()], np.int64))
+    rates = totals.agg(F.avg("mark").alias("rate"))
+    texts, marked, rate = F.col("texts"), F.col("marked"), F.col("rate")
+
+    def surprise(found: Column, share: Column) -> Column:
+        return F.when(found > 0, found * F.log(F.try_divide(found, texts * share))).otherwise(0.0)
+
+    beyond_chance = surprise(marked, rate) + surprise(texts - marked, 1 - rate) > -math.log(max_chance)
+    lift = (marked + _PRIOR_TEXTS) / ((texts - marked) * F.try_divide(rate, 1 - rate) + _PRIOR_TEXTS)
+    tied = counts.where(marked > 1).join(F.broadcast(rates), "category").where(beyond_chance & (lift > 1))
+    found = tied.groupBy("term").agg(F.log(F.max(lift)).alias("scale")).toArrow().sort_by("term")
+    scales = found["scale"].to_numpy()
+    return TermScales(found["term"].to_numpy(), scales / scales.max(initial=0))
 
 
 def _term_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,6 +246,10 @@ def _term_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def _with_features(batches: Iterator[pa.RecordBatch], terms: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _with_features(batches: Iterator[pa.RecordBatch], terms: TermScales) -> Iterator[pa.RecordBatch]:
     for batch in _text_batches(batches):
-        yield batch.drop_columns("data").append_column("features", list_array(term_features(batch["data"], terms)))
+        features = terms.features(batch["data"])
+        offsets = np.searchsorted(features.rows, np.arange(batch.num_rows + 1)).astype(np.int32)
+        columns = pa.ListArray.from_arrays(offsets, features.columns.astype(np.int32))
+        values = pa.ListArray.from_arrays(offsets, features.values.astype(np.float32))
+        yield batch.drop_columns("data").append_column("columns", columns).append_column("values", values)
