@@ -17,7 +17,7 @@ from tests.llm.test_repeats import brute_force
 from tickspark.llm import plans
 from tickspark.llm.__main__ import main
 from tickspark.llm.specifications import EMBEDDING_DUPLICATES_SQL, NEAR_DUPLICATE_GROUPS_SQL
-from tickspark.llm.toxicity import SEED_TERMS, ToxicityChain, labelled_texts, with_categories
+from tickspark.llm.toxicity import ToxicityChain, labelled_texts
 
 
 def query(folder: str, sql: str) -> list[tuple]:
@@ -69,12 +69,15 @@ def test_repeated_passages_are_those_that_counting_all_windows_finds(spark, samp
 def test_toxic_documents_are_recognised_among_held_out_ones(spark, sample_dir):
     folder = str(Path(sample_dir).with_name("sf0.1"))
     docs, labels = (plans.read_table(spark, folder, name) for name in ("documents", "labels"))
-    labelled = with_categories(labelled_texts(docs, labels.where("doc_id % 3 != 0"), ["toxic"]))
-    predicted = ToxicityChain.fit(labelled, [*SEED_TERMS, "toxic"]).predict(docs)
+    labelled = labelled_texts(docs, labels.where("doc_id % 3 != 0"), ["toxic"])
+    predicted = ToxicityChain.fit(labelled, ["toxic"], n_kinds=plans.N_TOXIC_KINDS).predict(docs)
     held_out = labels.where("doc_id % 3 = 0").selectExpr("doc_id", "toxic > 0 AS truth")
     outcomes = tuples(predicted.join(held_out, "doc_id"), "truth", "toxic")
     caught, missed, accused = (outcomes.count(pair) for pair in [(True, True), (True, False), (False, True)])
     assert caught >= 9 * missed and caught >= 9 * accused and caught > 0
+    kinds = [name for name in predicted.columns if name.startswith("kind_")]
+    truth, *flags = np.array(tuples(predicted.join(held_out, "doc_id"), "truth", *kinds)).T
+    assert len(flags) == plans.N_TOXIC_KINDS and all(flag.sum() >= 10 and truth[flag].mean() >= 0.9 for flag in flags)
 
 
 def test_the_command_line_saves_a_plans_result(spark, sample_dir, tmp_path):
