@@ -5,43 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickspark.functions.clock import HOUR, MINUTE, bucket_start, shifted
+from tickspark.functions.clock import HOUR, MINUTE, bucket_start, shifted, utc_day
 from tickspark.jobs.anomaly_log import AnomalyLog
 from tickspark.jobs.loading import quarantine
-from tickspark.jobs.models import HOURLY_MODEL, SUMMARY_MODEL, check_models, publish_model, require_passed
+from tickspark.jobs.models import HOURLY_MODEL, SUMMARY_MODEL, check_models, refresh_model, require_passed
+from tickspark.jobs.rescoring import anomalies_around
 from tickspark.operators.anomaly_reports import FLAGGED_CANDLE
 from tickspark.operators.candles import build_candles
-from tickspark.operators.detector import DEFAULT_RULE, METRICS, Rule, rolling_anomalies
+from tickspark.operators.detector import DEFAULT_RULE, METRICS, Rule
 from tickspark.operators.frames import frames_to_trades
 from tickspark.operators.messages import accepted
-from tickspark.session import concurrently, materialize
-from tickspark.sources.store import Store
+from tickspark.session import concurrently, materialize, materialize_measured
+from tickspark.sources.store import Store, rows_per_day
 from tickspark.sources.tables import CANDLES, FEED_FRAMES, HOURLY_CANDLES
 
 
 def run_chain(store: Store, frames: DataFrame, pairs: DataFrame, rule: Rule = DEFAULT_RULE) -> DataFrame:
-    """Fill the store from frames, and return the hourly candles with their counts of anomalous minutes.
+    """Add frames to the store, and return the hours that they traded in with their counts of anomalous minutes.
 
+    Only the days that the frames touch are scored and rolled up again, so a run costs about what its frames cost.
     An anomaly is dated at the end of its candle, not by the clock, so a rerun gives the same tables.
     """
     screened = materialize(frames_to_trades(frames, pairs))
-    concurrently(
-        store.spark,
-        lambda: quarantine(store, FEED_FRAMES, screened),
-        lambda: store.upsert(CANDLES, materialize(build_candles(accepted(screened), ("trade_timestamp", "frame_id")))),
-    )
+
+    def write_candles() -> tuple[DataFrame, list[str]]:
+        built = build_candles(accepted(screened), ("trade_timestamp", "frame_id"))
+        built, measured = materialize_measured(built, days=F.collect_set(utc_day("window_start").cast("string")))
+        store.upsert(CANDLES, built)
+        return built, measured["days"]
+
+    _, (candles, days) = concurrently(store.spark, lambda: quarantine(store, FEED_FRAMES, screened), write_candles)
 
     def log_and_summarise() -> DataFrame:
-        found = rolling_anomalies(store.read(CANDLES), rule).withColumn("detected_at", shifted("ohlcv_ref", MINUTE))
+        found = anomalies_around(store, days, rule).withColumn("detected_at", shifted("ohlcv_ref", MINUTE))
         entries = AnomalyLog(store).record(found, same=FLAGGED_CANDLE).entries
-        publish_model(store, SUMMARY_MODEL)
+        refresh_model(store, SUMMARY_MODEL, list(rows_per_day(entries, "detected_at")))
         return entries
 
-    hours, entries = concurrently(store.spark, lambda: publish_model(store, HOURLY_MODEL), log_and_summarise)
+    hours, entries = concurrently(store.spark, lambda: refresh_model(store, HOURLY_MODEL, days), log_and_summarise)
     require_passed(check_models(store))
 
     counts = {f"{kind}_anomalies": F.count_if(F.col("anomaly_type") == kind) for kind in METRICS}
     per_hour = entries.groupBy("symbol", bucket_start("ohlcv_ref", HOUR).alias("hour_start")).agg(
         *(count.alias(name) for name, count in counts.items())
     )
-    return hours.join(per_hour, list(HOURLY_CANDLES.key), "left").fillna(0, list(counts))
+    key = list(HOURLY_CANDLES.key)
+    traded = candles.select("symbol", bucket_start("window_start", HOUR).alias("hour_start")).distinct()
+    return hours.join(traded, key, "left_semi").join(per_hour, key, "left").fillna(0, list(counts))

@@ -69,11 +69,11 @@ class ModelTestFailure(RuntimeError):
     """A published model has nulls in a column that must have none."""
 
 
-def publish(store: Store, model: Table, rows: DataFrame) -> DataFrame:
-    """Replace a model's table, and make it the relation of that name in this session, also if the write fails."""
+def publish(store: Store, model: Table, rows: DataFrame, days: Sequence[str] | None = None) -> DataFrame:
+    """Replace a model's table or some days of it, and give it its name in this session, also if the write fails."""
     store.create(model)
     try:
-        store.replace(model, rows)
+        store.replace(model, rows, days)
     finally:
         published = store.read(model)
         published.createOrReplaceTempView(model.name)
@@ -104,6 +104,16 @@ def publish_model(store: Store, model: Model) -> DataFrame:
     return store.read(model.table)
 
 
+def refresh_model(store: Store, model: Model, days: Sequence[str]) -> DataFrame:
+    """Like :func:`publish_model`, but a table is built only for the given UTC days and for those that it lacks."""
+    if isinstance(store, CatalogStore):
+        return publish_model(store, model)
+    store.create(model.table)
+    current = set(store.days(model.table)) - set(days)
+    due = [day for day in store.days(model.source) if day not in current]
+    return publish(store, model.table, model.derive(store.read(model.source, due)), due)
+
+
 def publish_models(store: Store) -> None:
     """Publish both models of the store's own tables. Publishing again replaces them."""
     concurrently(store.spark, *(partial(publish_model, store, model) for model in MODELS.values()))

@@ -92,6 +92,13 @@ class FileStore(Store):
             rows = without_keys(rows, newest, note.key).unionByName(newest)
         return rows if list(stored.columns.items()) == list(table.columns.items()) else table.conform(rows)
 
+    def days(self, table: Table) -> list[str]:
+        note = self._note(table)
+        if note.staged is not None:
+            return super().days(table)
+        listed = (path.rpartition("=")[2] for path in self._day_paths(self._folder / table.name))
+        return sorted(set(listed).union(*note.revised))
+
     def read_matching(self, table: Table, rows: DataFrame) -> DataFrame:
         if self._is_blank(table, self._note(table)):
             return table.empty(self.spark)
