@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,19 +81,47 @@ def smoothed_indicators(candles: DataFrame) -> DataFrame:
     )
 
 
-def _cusum(week, slack: float, limit: float) -> tuple:
-    """Run both sums through a week from its assumed start; report that start, the end and the alarms."""
-    up, down = week.assumed
-    alarms = []
-    for position, (start, score) in enumerate(zip(week.starts.tolist(), week.scores.tolist()), 1):
-        up, down = max(0.0, up + score - slack), max(0.0, down - score - slack)
-        peak = max(up, down)
-        if peak > limit and round(peak, COMPARED_DECIMALS) > limit:
-            alarms.append(
-                {"start": start, "position": position, "direction": "up" if up > down else "down", "score": peak}
-            )
-            up = down = 0.0
-    return len(week.starts), week.assumed, [up, down], alarms
+def _step_together(scores: np.ndarray, steps: np.ndarray, sums: np.ndarray, slack: float, limit: float) -> np.ndarray:
+    """Run weeks that lie end to end in ``scores`` side by side, advancing their up and down ``sums`` in place.
+
+    Return, per score, the sum that raised an alarm there, negative for down, or else 0.
+    """
+    longest_first = np.argsort(-steps, kind="stable")
+    firsts, state = (np.cumsum(steps) - steps)[longest_first], sums[longest_first]
+    signs, peaks = np.array([1.0, -1.0]), np.zeros(len(scores))
+    for step, running in enumerate(np.searchsorted(-steps[longest_first], -np.arange(steps.max())).tolist()):
+        at, live = firsts[:running] + step, state[:running]
+        np.maximum(live + scores[at, None] * signs - slack, 0.0, out=live)
+        if live.max() > limit:
+            week, side = np.nonzero(live.round(COMPARED_DECIMALS) > limit)
+            peaks[at[week]] = live[week, side] * signs[side]
+            live[week] = 0.0
+    sums[longest_first] = state
+    return peaks
+
+
+def _cusum(batches: Iterator[pa.RecordBatch], slack: float, limit: float) -> Iterator[pa.RecordBatch]:
+    """Run both sums through each week from its assumed start; report that start, the end and the alarms."""
+    for weeks in filter(len, batches):
+        steps = weeks["scores"].value_lengths().to_numpy().astype(np.int64)
+        sums = weeks["assumed"].flatten().to_numpy().reshape(-1, 2).copy()
+        peaks = _step_together(weeks["scores"].flatten().to_numpy(zero_copy_only=False), steps, sums, slack, limit)
+        bounds, raised = np.append(0, np.cumsum(steps)), np.flatnonzero(peaks)
+        alarms = {
+            "start": weeks["starts"].flatten().take(raised),
+            "position": raised - bounds[np.searchsorted(bounds, raised, "right") - 1] + 1,
+            "direction": pa.array(["down", "up"]).take((peaks[raised] > 0).astype(np.int8)),
+            "score": np.abs(peaks[raised]),
+        }
+        alarm_bounds = np.searchsorted(raised, bounds).astype(np.int32)
+        yield pa.record_batch(
+            {
+                **{name: weeks[name] for name in (*WEEK_KEY, "assumed")},
+                "steps": steps,
+                "final": pa.ListArray.from_arrays(np.arange(0, sums.size + 1, 2, np.int32), sums.ravel()),
+                "alarms": pa.ListArray.from_arrays(alarm_bounds, pa.record_batch(alarms).to_struct_array()),
+            }
+        )
 
 
 def cusum_drifts(candles: DataFrame, slack: float = 0.5, limit: float = 5.0, min_returns: int = 5) -> DataFrame:
@@ -106,13 +137,13 @@ def cusum_drifts(candles: DataFrame, slack: float = 0.5, limit: float = 5.0, min
     history = Window.partitionBy("symbol").orderBy("week")
     zero = F.array(F.lit(0.0), F.lit(0.0))
     fields = (
-        "steps bigint, assumed array<double>, final array<double>, "
+        "symbol string, week bigint, assumed array<double>, steps bigint, final array<double>, "
         "alarms array<struct<start: bigint, position: bigint, direction: string, score: double>>"
     )
     stale = F.col("assumed") != F.col("actual")
     pending, settled, scratch = weeks.withColumn("assumed", zero), None, unique_name("cusum")
     for turn in itertools.count():
-        runs = map_weeks(pending, lambda week: _cusum(week, slack, limit), fields)
+        runs = pending.mapInArrow(partial(_cusum, slack=slack, limit=limit), fields)
         runs = runs if settled is None else runs.unionByName(settled)
         runs, progress = materialize_measured(
             runs.withColumn("actual", F.coalesce(F.lag("final").over(history), zero)),
