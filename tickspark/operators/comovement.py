@@ -54,13 +54,13 @@ def _pair_sums(returns: pa.Table) -> pa.Table:
     )
 
 
-def return_correlations(candles: DataFrame, min_minutes: int = 20) -> DataFrame:
+def return_correlations(candles: DataFrame, min_minutes: int = 20, at_least: float | None = None) -> DataFrame:
     """Pearson correlation of one-minute returns for every two symbols, over the minutes that both have.
 
     Returns are not paired row by row. Symbols are hashed into tiles, a task multiplies two tiles'
     returns over a few days as matrices, and only the sums per pair of symbols leave it. Returns are
     measured from their symbol's median, so that the sums rarely cancel; the pairs for which they still do are
-    worked out again from the returns themselves.
+    worked out again from the returns themselves. With ``at_least``, weaker pairs go before anything is written.
     """
     returns = materialize(minute_returns(candles))
     medians = Lookup(returns.groupBy("symbol").agg(F.percentile_approx("log_return", 0.5, 100).alias("median")))
@@ -88,8 +88,11 @@ def return_correlations(candles: DataFrame, min_minutes: int = 20) -> DataFrame:
     trusted = (spread_x > DOUBTFUL_VARIANCE * xx) & (spread_y > DOUBTFUL_VARIANCE * yy)
     correlation = F.when(trusted, (xy - x * y / count) / F.sqrt(spread_x * spread_y))
     doubtful = ~trusted & (xx > 0) & (yy > 0)
-    pairs = materialize(sums.select("x", "y", "count", correlation.alias("correlation"), doubtful.alias("doubtful")))
-    pairs = pairs.where("NOT doubtful").drop("doubtful").unionByName(_from_returns(pairs.where("doubtful"), returns))
+    wanted = F.lit(True) if at_least is None else F.round("correlation", COMPARED_DECIMALS) >= at_least
+    pairs = sums.select("x", "y", "count", correlation.alias("correlation"), doubtful.alias("doubtful"))
+    pairs = materialize(pairs.where(F.col("doubtful") | wanted))
+    settled = _from_returns(pairs.where("doubtful"), returns).where(wanted)
+    pairs = pairs.where("NOT doubtful").drop("doubtful").unionByName(settled)
     bounded = F.greatest(F.least("correlation", F.lit(1.0)), F.lit(-1.0))
     return pairs.select(
         F.least("x", "y").alias("symbol_a"),
@@ -113,8 +116,7 @@ def _from_returns(pairs: DataFrame, returns: DataFrame) -> DataFrame:
 
 def comoving_groups(candles: DataFrame, min_correlation: float = 0.7) -> DataFrame:
     """Groups of symbols that chains of strong correlations connect, each named after its smallest symbol."""
-    strong = F.round("correlation", COMPARED_DECIMALS) >= min_correlation
-    links = materialize(return_correlations(candles).where(strong).select("symbol_a", "symbol_b"))
+    links = materialize(return_correlations(candles, at_least=min_correlation).select("symbol_a", "symbol_b"))
     link_counts = links.select(F.explode(F.array("symbol_a", "symbol_b")).alias("symbol")).groupBy("symbol").count()
     members = (
         candles.select("symbol")
