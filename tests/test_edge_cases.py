@@ -19,7 +19,7 @@ from tickspark.jobs import backfill, models
 from tickspark.jobs.loading import create_tables, quarantine
 from tickspark.jobs.outbox import Courier, Dispatch, Outbox
 from tickspark.learning.density import rank_missed_outliers
-from tickspark.operators import detector, lookup, revision_scores
+from tickspark.operators import cooldown, detector, lookup, revision_scores
 from tickspark.operators.candles import build_candles
 from tickspark.operators.comovement import return_correlations
 from tickspark.operators.messages import decode_messages, tick_id
@@ -153,8 +153,9 @@ def test_the_cooldown_counts_what_it_holds_back_across_chunks(chunk_rows):
     names = ("symbol", "anomaly_type", "id", "at", "held_back")
     rows = [("A", "price", None, 10, 4), ("A", "price", 1, 3, 0), ("A", "price", 2, 15, 2), ("A", "price", 3, 19, 0)]
     rows += [("A", "price", 4, 20, 0), ("A", "volume", 5, 0, 1), ("A", "volume", 6, 4, 0)]
-    chunks = pa.Table.from_pylist([dict(zip(names, row)) for row in rows]).to_batches(chunk_rows)
-    decided = [tuple(row.values())[1:] for chunk in alerting._throttle(chunks, 5) for row in chunk.to_pylist()]
+    instants = pa.Table.from_pylist([dict(zip(names, row), last_at=row[3], passed=0) for row in rows])
+    walked = cooldown._walk(instants.to_batches(chunk_rows), cooldown.CHANNEL, 5)
+    decided = [tuple(row[name] for name in names[1:]) for chunk in walked for row in chunk.to_pylist()]
     assert sorted(decided, key=str) == sorted(
         [
             ("price", 2, 15, 5),

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickspark.functions.amounts import AMOUNT, TOTAL, ratio
 from tickspark.functions.clock import DAY, MINUTE, SECOND, bucket_number, bucket_start, shifted
+from tickspark.operators.cooldown import CHANNEL, throttled
+from tickspark.session import unique_name
 from tickspark.sources.store import Store
 from tickspark.sources.tables import ANOMALY_SUMMARY, Table
 from tickspark.streaming.meter import WATERMARK_SHIFT
@@ -80,7 +77,6 @@ THROTTLED_ALERTS = Table(
 )
 # A batch's sent alerts, and with a null id each channel's cooldown: its last sending and the rows held since.
 _COOLDOWNS = THROTTLED_ALERTS.named("cooldowns")
-_CHANNEL = ("symbol", "anomaly_type")
 
 
 def summary_job(log: DataFrame, store: Store, progress: str) -> StreamJob:
@@ -164,67 +160,14 @@ def confirmation_job(
     return StreamJob(stream, progress, write, count_late, measured=True)
 
 
-def _sent_rows(opens_channel: np.ndarray, at: np.ndarray, cooldown: int) -> np.ndarray:
-    """The rows that are sent, in rows sorted by channel and time.
-
-    Each row points to the first one beyond its cooldown, which after a channel's last is the next channel's
-    first. The chain from row 0 is then followed by doubling the pointers.
-    """
-    instants, ranks = np.unique([at, at + cooldown], return_inverse=True)
-    now, free_again = ranks.reshape(2, -1) + np.cumsum(opens_channel) * len(instants)
-    jump = np.maximum(np.searchsorted(np.maximum.accumulate(now), free_again), np.arange(1, len(at) + 1))
-    jump, sent = np.append(jump, len(at)), np.zeros(1, np.int64)
-    while sent[-1] < len(at):
-        sent, jump = np.append(sent, jump[sent]), jump[jump]
-    return sent[sent < len(at)]
-
-
-def _throttle(instants: Iterator[pa.RecordBatch], cooldown: int) -> Iterator[pa.RecordBatch]:
-    """Decide on rows sorted by channel and time, one chunk at a time, and end each channel with its cooldown.
-
-    A row stands for all ``held_back`` + 1 detections of its instant. One with a null id is a saved cooldown.
-    """
-
-    def with_column(rows: pa.RecordBatch, name: str, values: np.ndarray | pa.Array) -> pa.RecordBatch:
-        return rows.set_column(rows.schema.get_field_index(name), rows.schema.field(name), pa.array(values))
-
-    unfinished = None
-    for chunk in filter(len, instants):
-        chunk = chunk if unfinished is None else pa.concat_batches([unfinished, chunk])
-        changes = [pc.not_equal(chunk[name][1:], chunk[name][:-1]).to_numpy(zero_copy_only=False) for name in _CHANNEL]
-        opens_channel = np.append(True, np.any(changes, axis=0))
-        sent = _sent_rows(opens_channel, chunk["at"].to_numpy(), cooldown)
-        held_after = np.add.reduceat(chunk["held_back"].to_numpy() + 1, sent) - 1
-        alerts = with_column(chunk.take(sent), "held_back", np.where(opens_channel[sent], 0, np.roll(held_after, 1)))
-        yield alerts.filter(pc.is_valid(alerts["id"]))
-        is_last = np.append(opens_channel[sent[1:]], True)
-        cooldowns = with_column(chunk.take(sent[is_last]), "held_back", held_after[is_last])
-        cooldowns = with_column(cooldowns, "id", pa.nulls(len(cooldowns), pa.int64()))
-        yield cooldowns[:-1]
-        unfinished = cooldowns[-1:]
-    if unfinished is not None:
-        yield unfinished
-
-
 def cooldown_job(log: DataFrame, store: Store, progress: str, cooldown: int = 5 * MINUTE) -> StreamJob:
-    """Send a symbol's alert of one type only if the last one sent is at least ``cooldown`` old.
-
-    Each decision depends on the one before, so a channel's part of a batch is read in order. It is first
-    reduced to one row per instant of detection, of which there is one per batch of the detector.
-    """
+    """Send a symbol's alert of one type only if the last one sent is at least ``cooldown`` old."""
     store.create(THROTTLED_ALERTS)
-    carried = CarriedTable(store.spark, progress, _COOLDOWNS)
+    carried, slot = CarriedTable(store.spark, progress, _COOLDOWNS), unique_name("cooldown")
 
     def write(batch: Batch) -> dict[str, int]:
-        instants = batch.rows.groupBy(*_CHANNEL, "detected_at").agg(
-            F.min("id").alias("id"), F.min_by("z_score", "id").alias("z_score"), (F.count("*") - 1).alias("held_back")
-        )
-        rows = instants.unionByName(carried.before(batch).where(F.col("id").isNull()))
-        rows = rows.withColumn("at", F.unix_micros("detected_at")).drop("detected_at")
-        ordered = rows.repartition(*_CHANNEL).sortWithinPartitions(*_CHANNEL, F.col("id").isNotNull(), "at")
-        walked = ordered.mapInArrow(lambda chunks: _throttle(chunks, cooldown), rows.schema.toNullable())
-        decided = carried.save(batch, walked.withColumn("detected_at", F.timestamp_micros("at")))
-        sent = decided.where(F.col("id").isNotNull())
+        cooldowns = carried.before(batch).where(F.col("id").isNull())
+        sent = carried.save(batch, throttled(batch.rows, cooldowns, cooldown, slot)).where(F.col("id").isNotNull())
         return {"alerts": store.append(THROTTLED_ALERTS, sent, known_new=batch.is_new)}
 
-    return StreamJob(log.dropna(subset=list(_CHANNEL)), progress, write, cache=False)
+    return StreamJob(log.dropna(subset=list(CHANNEL)), progress, write)
