@@ -215,6 +215,33 @@ def test_the_pattern_search_is_exact_among_many_symbols(spark, many_symbols_dir,
     assert share_of_true_neighbours(many_symbols_dir, matches) == 1
 
 
+@pytest.mark.parametrize(("reach", "recall"), [(1.0, 1.0), (0.4, 0.95)])
+def test_small_cells_keep_the_recall_of_their_reach(spark, many_symbols_dir, monkeypatch, reach, recall):
+    monkeypatch.setattr(patterns, "CANDIDATES_PER_CELL", 16)
+    matches = rows_of(cross_market.similar_price_patterns(spark, many_symbols_dir, reach))
+    assert share_of_true_neighbours(many_symbols_dir, matches) >= recall
+
+
+def test_a_query_whose_own_cell_has_too_few_matches_searches_all_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(patterns, "CANDIDATES_PER_CELL", 1)
+    monkeypatch.setattr(patterns, "SAMPLES_PER_CELL", 1)
+    chance = random.Random(3)
+    rows = [row for symbol in "ABCDEFGH" for row in flat_candles(symbol, chance.choices(range(1, 50), k=20))]
+    data_dir = write_recording(tmp_path, stored_candles=rows)
+    assert share_of_true_neighbours(data_dir, rows_of(cross_market.similar_price_patterns(spark, data_dir, 0.1))) == 1
+
+
+def test_no_pattern_of_a_cell_is_nearer_than_its_clearance_and_most_cells_are_ruled_out():
+    walks = np.random.default_rng(1).normal(size=(20_000, 20)).cumsum(axis=1)
+    shapes = (walks - walks.mean(axis=1, keepdims=True)) / walks.std(axis=1, keepdims=True)
+    queries, indexed = shapes[:100], shapes[100:]
+    cells = patterns.Cells.fit(indexed[:2_000], 200)
+    distances = np.array([np.linalg.norm(indexed - query, axis=1) for query in queries])
+    clearances = cells.clearance(queries)[:, cells.home(indexed)]
+    assert (clearances <= distances).all()
+    assert np.mean(clearances <= np.sort(distances)[:, 4:5]) < 0.5
+
+
 def test_a_drift_is_carried_through_many_nearly_empty_weeks(spark, tmp_path):
     chance = random.Random(5)
     rows = flat_candles("A", [100 * math.exp(chance.gauss(0, 0.001)) for _ in range(80)])

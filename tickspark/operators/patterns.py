@@ -2,29 +2,45 @@
 
 A pattern is a stretch of closes standardised by its own mean and deviation. All patterns of one
 length lie on a sphere, so the nearest are those with the largest dot product.
+
+The sphere is divided into cells around centres, and every stretch is indexed under its nearest centre. A query
+searches its own cell first. The last match found there bounds how far a better one can be, so it then visits only
+the cells that come that close.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickspark.operators.detector import newest_candles, offsets_from_last, steps_within, with_steps
+from tickspark.operators.lookup import Lookup
 from tickspark.operators.series import Series, first_rows
-from tickspark.session import concurrently, materialize_measured
+from tickspark.session import concurrently, materialize, materialize_measured
 from tickspark.sources.tables import CANDLE_KEY
 
-# A task compares one block of queries with one block of candidates, so many candidates at a time.
+# A task compares one block of a cell's queries with one block of its candidates, so many candidates at a time.
 QUERIES_PER_BLOCK = 4_096
 CANDIDATES_PER_BLOCK = 100_000
 CANDIDATES_PER_PRODUCT = 1_024
 
-_TILE = ("query_block", "candidate_block")
+# The centres are fitted on at most so many queries, which bounds their number at 4,096.
+SAMPLE_ROWS = 32_768
+SAMPLES_PER_CELL = 8
+CANDIDATES_PER_CELL = 2_048
+
+_FIT_ROUNDS = 6
+_NEIGHBOURS = 8
+_ROUNDING = 1e-9
+_BLOCKS = ("query_block", "candidate_block")
+_NEAREST_FIRST = ("distance", "match_symbol", "end")
 _MATCH_FIELDS = "symbol string, match_symbol string, end bigint, distance double"
 
 
@@ -66,27 +82,119 @@ def _nearest(queries: pa.Table, candidates: pa.Table, top: int) -> pa.Table:
     return pa.table({"symbol": queries["symbol"].take(query), **matches})
 
 
-def similar_patterns(candles: DataFrame, length: int = 20, top: int = 5) -> DataFrame:
+@dataclass(frozen=True)
+class Cells:
+    """A division of the sphere of patterns by centres of length 1."""
+
+    centres: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, count: int) -> Cells:
+        """At most ``count`` centres, by spherical k-means from distinct patterns of the sample."""
+        sums = np.random.default_rng(0).permutation(np.unique(sample.round(6), axis=0))[:count]
+        for _ in range(_FIT_ROUNDS):
+            cells = cls(sums / np.linalg.norm(sums, axis=1, keepdims=True))
+            sums = cells.centres.copy()
+            for part in np.array_split(sample, math.ceil(len(sample) / CANDIDATES_PER_PRODUCT)):
+                np.add.at(sums, cells.home(part), part)
+        return cells
+
+    def home(self, patterns: np.ndarray) -> np.ndarray:
+        return (patterns @ self.centres.T).argmax(axis=1)
+
+    def neighbours(self, patterns: np.ndarray) -> np.ndarray:
+        """The cells of each pattern's few nearest centres."""
+        return np.argsort(-patterns @ self.centres.T, axis=1)[:, :_NEIGHBOURS]
+
+    def clearance(self, patterns: np.ndarray) -> np.ndarray:
+        """For each pattern and cell, a distance that no point of the cell falls short of.
+
+        A cell lies wholly behind the wall halfway to any other centre. The pattern's nearest centres are tried.
+        """
+        likeness = patterns @ self.centres.T
+        bounds = np.zeros_like(likeness)
+        for near in self.neighbours(patterns).T:
+            apart = np.sqrt(2 - 2 * self.centres[near] @ self.centres.T + _ROUNDING)
+            bounds = np.maximum(bounds, (np.take_along_axis(likeness, near[:, None], axis=1) - likeness) / apart)
+        return bounds
+
+    def within(self, patterns: np.ndarray, radii: np.ndarray, reach: float) -> np.ndarray:
+        """Whether each cell comes within a pattern's radius. Beyond its neighbours only ``reach`` times that counts."""
+        shares = np.full((len(patterns), len(self.centres)), reach)
+        np.put_along_axis(shares, self.neighbours(patterns), 1, axis=1)
+        return self.clearance(patterns) <= shares * radii[:, None] + _ROUNDING
+
+
+def _fitted_cells(queries: DataFrame, n_queries: int, n_candidates: int, length: int) -> Cells:
+    if not n_queries:
+        return Cells(np.eye(1, length))
+    sample = queries.select("closes").sample(min(1.0, SAMPLE_ROWS / n_queries), seed=0).limit(SAMPLE_ROWS).toArrow()
+    count = min(len(sample) / SAMPLES_PER_CELL, n_candidates / CANDIDATES_PER_CELL)
+    return Cells.fit(_patterns(sample), math.ceil(count))
+
+
+def _in_cells(stretches: DataFrame, choose: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """One copy of a stretch for each ``cell`` that ``choose`` pairs with its row."""
+
+    def placed(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            for start in range(0, len(chunk), CANDIDATES_PER_PRODUCT):
+                part = chunk.slice(start, CANDIDATES_PER_PRODUCT)
+                rows, cells = choose(part)
+                yield part.select(["symbol", "end", "closes"]).take(rows).append_column("cell", pa.array(cells))
+
+    return materialize(stretches.mapInArrow(placed, "symbol string, end bigint, closes array<double>, cell bigint"))
+
+
+def _search(probes: DataFrame, index: DataFrame, top: int) -> DataFrame:
+    """The best matches in the cells that the probes name. A crowded cell is cut into as many tiles as it needs."""
+
+    def blocks(rows: DataFrame, name: str, size: int) -> DataFrame:
+        return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).cast("int").alias(f"{name}s"))
+
+    asked, held = map(blocks, (probes, index), _BLOCKS, (QUERIES_PER_BLOCK, CANDIDATES_PER_BLOCK))
+    grids = Lookup(asked.join(held, "cell"))
+
+    def tiled(stretches: DataFrame, own: str, other: str) -> GroupedData:
+        one = F.pmod(F.hash("symbol", "end"), F.col(f"{own}s")).alias(own)
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        columns = (F.col(name).alias(name) for name in stretches.columns)
+        return grids.joined_to(stretches, ["cell"]).select(*columns, one, every).groupBy("cell", *_BLOCKS)
+
+    tiles = tiled(probes, *_BLOCKS).cogroup(tiled(index, *_BLOCKS[::-1]))
+    return tiles.applyInArrow(lambda left, right: _nearest(left, right, top), _MATCH_FIELDS)
+
+
+def similar_patterns(candles: DataFrame, length: int = 20, top: int = 5, reach: float = 1.0) -> DataFrame:
     """For each symbol's newest closes, the nearest stretches in the history of the other symbols.
 
-    The search is exact at every size. Queries and candidates are hashed into blocks, every block of the few
-    queries meets every block of the candidates in one matrix product, and only each tile's best matches leave it.
+    A query visits the cells within ``reach`` times the distance of the last match in its own cell, and all cells if
+    that one has too few. At 1 the search is exact. A smaller reach visits far fewer cells and may miss a match.
     """
+    if not 0 < reach <= 1:
+        raise ValueError(f"The reach must be above 0 and at most 1, not {reach}.")
     closes = candles.where(F.col("close_price") > 0).select(*CANDLE_KEY, "close_price")
     newest = Series(newest_candles(closes, length).drop("recency"), ("symbol",), ("window_start",))
     (queries, size), n_closes = concurrently(
         candles.sparkSession, lambda: materialize_measured(_stretches(newest, length), count=F.count("*")), closes.count
     )
-    blocks = {
-        "query_block": max(1, math.ceil(size["count"] / QUERIES_PER_BLOCK)),
-        "candidate_block": max(1, math.ceil(n_closes / CANDIDATES_PER_BLOCK)),
-    }
-
-    def tiled(stretches: DataFrame, own: str, other: str):
-        rows = stretches.withColumn(own, F.pmod(F.hash("symbol", "end"), F.lit(blocks[own])))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))).groupBy(*_TILE)
-
-    tiles = tiled(queries, *_TILE).cogroup(tiled(_stretches(Series.of_minutes(closes), length), *_TILE[::-1]))
-    matches = tiles.applyInArrow(lambda left, right: _nearest(left, right, top), _MATCH_FIELDS)
-    ranked = first_rows(matches, ["symbol"], ["distance", "match_symbol", "end"], top)
+    cells = _fitted_cells(queries, size["count"], n_closes, length)
+
+    def own_cell(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return np.arange(len(rows)), cells.home(_patterns(rows))
+
+    def cells_in_reach(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        is_near = cells.within(_patterns(rows), rows["radius"].fill_null(math.inf).to_numpy(), reach)
+        is_near[np.arange(len(rows)), rows["cell"].to_numpy()] = False
+        return np.nonzero(is_near)
+
+    index, homes = concurrently(
+        candles.sparkSession,
+        lambda: _in_cells(_stretches(Series.of_minutes(closes), length), own_cell),
+        lambda: _in_cells(queries, own_cell),
+    )
+    nearby = materialize(first_rows(_search(homes, index, top), ["symbol"], _NEAREST_FIRST, top))
+    radii = nearby.where(F.col("place") == top).select("symbol", F.col("distance").alias("radius"))
+    further = _search(_in_cells(homes.join(radii, "symbol", "left"), cells_in_reach), index, top)
+    ranked = first_rows(nearby.drop("place").unionByName(further), ["symbol"], _NEAREST_FIRST, top)
     return ranked.select("symbol", "place", "match_symbol", F.timestamp_micros("end").alias("match_end"), "distance")

@@ -43,6 +43,6 @@ def leading_market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor.leading_factor(read_table(spark, data_dir, STORED_CANDLES))
 
 
-def similar_price_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_price_patterns(spark: SparkSession, data_dir: str, reach: float = 1.0) -> DataFrame:
     """For each symbol's newest 20 candles, the five most similar stretches in the history of the other symbols."""
-    return patterns.similar_patterns(read_table(spark, data_dir, STORED_CANDLES))
+    return patterns.similar_patterns(read_table(spark, data_dir, STORED_CANDLES), reach=reach)
