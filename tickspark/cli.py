@@ -15,8 +15,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickspark.functions.clock import MINUTE, shifted
 from tickspark.jobs import backfill, loading, models
 from tickspark.jobs.chain import run_chain
+from tickspark.jobs.digests import deliver_digests
 from tickspark.jobs.outbox import Outbox
 from tickspark.jobs.redrive import redrive_messages
 from tickspark.jobs.review import days_between, review_anomalies
@@ -252,11 +254,16 @@ def replay(spark: SparkSession, options: Options) -> None:
 
 
 def deliver(spark: SparkSession, options: Options) -> None:
-    """Send the alerts that are still pending in the outbox."""
+    """Send the alerts that are still pending in the outbox, the stale ones as one digest per symbol if asked."""
     transport = _transport(spark)
     if transport is None:
         raise SystemExit(f"Set {WEBHOOK_VARIABLE} to the webhook's address.")
-    Outbox(_store(spark, options)).deliver(transport)
+    store = _store(spark, options)
+    if options.digest_after is not None:
+        before = shifted(F.current_timestamp(), -options.digest_after * MINUTE)
+        if deliver_digests(store, transport, before).pending:
+            raise SystemExit("Some digests could not be sent, so the other alerts wait as well.")
+    Outbox(store).deliver(transport)
 
 
 def chain(spark: SparkSession, options: Options) -> None:
@@ -387,7 +394,8 @@ def build_parser() -> argparse.ArgumentParser:
     backfilling = command("backfill", run_backfill, "store", "rule")
     backfilling.add_argument("what", choices=["candles", "anomalies", "restatement"])
     command("replay", replay, "topic", "store")
-    command("deliver", deliver, "store")
+    delivering = command("deliver", deliver, "store")
+    delivering.add_argument("--digest-after", type=int, metavar="MINUTES", help="sum up the alerts that are older")
     command("chain", chain, "feed", "store", "rule")
     running = command("run", run, "result")
     running.add_argument("plan", choices=list(all_plans()), metavar="plan", help="one of %(choices)s")

@@ -1,4 +1,4 @@
-"""The text and JSON body of an alert."""
+"""The text and JSON body of an alert, and of a digest of several."""
 
 from __future__ import annotations
 
@@ -12,14 +12,37 @@ from tickspark.functions.clock import utc_text
 ALERT_TEXT = "Symbol: %s\nAnomaly Type: %s\nZ-Score: %s\nWindow Start: %s"
 BODY_FIELD = "content"
 
+DIGEST_TEXT = (
+    "Symbol: %s\nMissed Alerts: %d (%d price, %d volume)\nStrongest Z-Score: %s\nFirst Window: %s\nLast Window: %s"
+)
+
 ALERT_FIELDS = ("symbol", "anomaly_type", "z_score", "ohlcv_ref")
 
 
+def _body(template: str, *values: Column | str) -> Column:
+    return F.to_json(F.struct(F.format_string(template, *values).alias(BODY_FIELD)))
+
+
+def _score_text(score: Column) -> Column:
+    return plain_text(score.cast("decimal(38,6)"))
+
+
 def alert_body() -> Column:
     """The JSON body for an anomaly row, with the score to six decimals and the time in UTC."""
-    score = plain_text(F.col("z_score").cast("decimal(38,6)"))
-    text = F.format_string(ALERT_TEXT, "symbol", "anomaly_type", score, utc_text("ohlcv_ref"))
-    return F.to_json(F.struct(text.alias(BODY_FIELD)))
+    return _body(ALERT_TEXT, "symbol", "anomaly_type", _score_text(F.col("z_score")), utc_text("ohlcv_ref"))
+
+
+def alert_digests(alerts: DataFrame) -> DataFrame:
+    """One row per symbol, with the largest ``id`` of its alerts, their ``alert_count`` and a ``body`` for them all.
+
+    The strongest score keeps its sign; of two equally strong ones it is the positive one.
+    """
+    count, highest, lowest = F.count("*"), F.max("z_score"), F.min("z_score")
+    by_type = (F.count_if(F.col("anomaly_type") == kind) for kind in ("price", "volume"))
+    strongest = _score_text(F.when(highest >= -lowest, highest).otherwise(lowest))
+    windows = (utc_text(end("ohlcv_ref")) for end in (F.min, F.max))
+    body = _body(DIGEST_TEXT, "symbol", count, *by_type, strongest, *windows)
+    return alerts.groupBy("symbol").agg(F.max("id").alias("id"), count.alias("alert_count"), body.alias("body"))
 
 
 def body_content(body: Column | str) -> Column:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickspark.functions.clock import HOUR
 from tickspark.jobs import backfill
 from tickspark.jobs.anomaly_log import AnomalyLog
+from tickspark.jobs.digests import DIGESTED_ALERTS, deliver_digests
 from tickspark.jobs.loading import quarantine
-from tickspark.jobs.outbox import Outbox
+from tickspark.jobs.outbox import OUTBOX, Outbox
 from tickspark.operators import backtest, detector, indicators, outliers, tuning
 from tickspark.operators.alerts import body_content, screen_anomalies
 from tickspark.operators.messages import accepted
@@ -78,6 +81,24 @@ def deliver_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return webhook.received().distinct().select("id", body_content("body").alias("content"))
 
 
+def deliver_alerts_after_outage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Catch up a webhook that was down until the last detection: one digest per symbol for alerts over an hour old.
+
+    The other alerts are sent as they are. Return each message's text and the number of alerts that it stands for.
+    """
+    store = job_store(spark, out_dir)
+    outbox, webhook = Outbox(store), FolderTransport(spark, f"{store.root}/webhook")
+    screened = screen_anomalies(read_table(spark, data_dir, ANOMALY_LOG))
+    concurrently(spark, lambda: outbox.queue(accepted(screened)), lambda: quarantine(store, ANOMALIES, screened))
+    back_at = store.read(OUTBOX).agg(F.unix_micros(F.max("detected_at"))).first()[0] or 0
+    deliver_digests(store, webhook, F.timestamp_micros(F.lit(back_at - HOUR)))
+    outbox.deliver(webhook)
+    sizes = store.read(DIGESTED_ALERTS).groupBy(F.col("digest_id").alias("id")).count()
+    messages = webhook.received().distinct().join(sizes, "id", "left")
+    alert_count = F.coalesce("count", F.lit(1)).alias("alert_count")
+    return messages.select("id", alert_count, body_content("body").alias("content"))
+
+
 def robust_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles flagged by median and median absolute deviation, so that one outlier does not mask the next."""
     return outliers.robust_anomalies(read_table(spark, data_dir, STORED_CANDLES))
