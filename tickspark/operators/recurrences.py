@@ -8,6 +8,7 @@ state with which every week starts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from copy import copy
 from typing import Any
 
 import numpy as np
@@ -29,11 +30,14 @@ def pack_weeks(rows: DataFrame, *values: str, week: Column | None = None) -> Dat
 
 
 def map_weeks(weeks: DataFrame, compute: Callable[[Any], Sequence], fields: str) -> DataFrame:
-    """Keep each packed week's key and add the fields, in order, that ``compute`` derives from its row."""
+    """Keep each packed week's key and add the fields, in order, that ``compute`` derives from its row.
+
+    Results are copied at once, since a slice of a work array would keep that whole array alive.
+    """
 
     def apply(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks:
-            yield pd.DataFrame([(week.symbol, week.week, *compute(week)) for week in chunk.itertuples()])
+            yield pd.DataFrame([(week.symbol, week.week, *map(copy, compute(week))) for week in chunk.itertuples()])
 
     return weeks.mapInPandas(apply, f"symbol string, week bigint, {fields}")
 
