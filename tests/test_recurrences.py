@@ -34,3 +34,10 @@ def test_a_slice_of_a_work_array_does_not_keep_that_array_alive(spark):
     weeks, values, held = zip(*rows_of(mapped.select("week", F.array_min("values").alias("value"), "held")))
     assert weeks == values == tuple(range(50))
     assert max(held) < 8 * MEGABYTE
+
+
+def test_results_as_long_as_their_weeks_do_not_pile_up(spark):
+    mapped = traced_weeks(spark, 300, lambda week: np.full(MINUTES, float(week.week)))
+    found = rows_of(mapped.select("week", F.size("values").alias("size"), F.array_min("values").alias("value"), "held"))
+    assert [row[:3] for row in found] == [(week, MINUTES, week) for week in range(300)]
+    assert max(held for *_, held in found) < 8 * MEGABYTE

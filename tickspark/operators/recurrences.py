@@ -9,16 +9,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from copy import copy
+from types import SimpleNamespace
 from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickspark.functions.clock import WEEK, bucket_number
 
 WEEK_KEY = ("symbol", "week")
+RESULT_BATCH_BYTES = 2 * 1024 * 1024
 
 
 def pack_weeks(rows: DataFrame, *values: str, week: Column | None = None) -> DataFrame:
@@ -29,17 +34,43 @@ def pack_weeks(rows: DataFrame, *values: str, week: Column | None = None) -> Dat
     return packed.select(*WEEK_KEY, *(F.col("entries")[name].alias(name) for name in ("starts", *values)))
 
 
+def _unpacked(batch: pa.RecordBatch) -> Iterator[SimpleNamespace]:
+    """A batch's rows, one at a time, with their arrays read in place."""
+
+    def value(cell: pa.Scalar) -> Any:
+        return cell.values.to_numpy(zero_copy_only=False) if isinstance(cell, pa.ListScalar) else cell.as_py()
+
+    names = batch.schema.names
+    for cells in zip(*batch.columns):
+        yield SimpleNamespace(**dict(zip(names, map(value, cells))))
+
+
 def map_weeks(weeks: DataFrame, compute: Callable[[Any], Sequence], fields: str) -> DataFrame:
     """Keep each packed week's key and add the fields, in order, that ``compute`` derives from its row.
 
-    Results are copied at once, since a slice of a work array would keep that whole array alive.
+    Results are copied at once, since a slice of a work array would keep that whole array alive. They leave
+    in batches of about ``RESULT_BATCH_BYTES``, however many weeks Spark hands over at a time.
     """
-
-    def apply(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in chunks:
-            yield pd.DataFrame([(week.symbol, week.week, *map(copy, compute(week))) for week in chunk.itertuples()])
-
-    return weeks.mapInPandas(apply, f"symbol string, week bigint, {fields}")
+    schema = StructType.fromDDL(f"symbol string, week bigint, {fields}")
+    layout = to_arrow_schema(schema)
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(values, kind, from_pandas=True) for values, kind in zip(zip(*rows), layout.types)]
+        return pa.record_batch(columns, schema=layout)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, size = [], 0
+            for week in _unpacked(batch):
+                rows.append((week.symbol, week.week, *map(copy, compute(week))))
+                size += sum(np.asarray(value).nbytes for value in rows[-1])
+                if size >= RESULT_BATCH_BYTES:
+                    yield as_batch(rows)
+                    rows, size = [], 0
+            if rows:
+                yield as_batch(rows)
+
+    return weeks.mapInArrow(apply, schema)
 
 
 def linear_states(decays: np.ndarray, inputs: np.ndarray, incoming: np.ndarray) -> np.ndarray:
